@@ -12,6 +12,10 @@ from passagework.session import shared_folder
 
 MAX_BROADCAST_BYTES = 64 << 20
 
+# Less input than the first is not worth a task, and the second is a good size for one.
+MIN_TASK_BYTES = 256 << 10
+_TASK_BYTES = 32 << 20
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where the loss of an executor cannot undo it."""
@@ -32,62 +36,87 @@ class Measured:
         """The rows as one side of a join: broadcast if small, else left to a shuffle."""
         return F.broadcast(self.rows) if self.bytes <= max_bytes else self.rows
 
+    @property
+    def tasks(self) -> int:
+        """The number of tasks that this much data calls for."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(1, min(cores, self.bytes // MIN_TASK_BYTES), self.bytes // _TASK_BYTES)
+
 
 def measure(rows: DataFrame, **aggregates: Column) -> Measured:
     """Materialise ``rows``, and take their size and ``aggregates`` in the same pass."""
-    row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(8))
-    wanted = {"count": F.count("*"), "bytes": F.sum(row_bytes), **aggregates}
+    wanted = {"count": F.count("*"), "bytes": _total_bytes(rows.schema.fields), **aggregates}
     seen = Observation()
     saved = materialize(rows.observe(seen, *(value.alias(name) for name, value in wanted.items())))
     facts = seen.get
-    return Measured(saved, facts.pop("count"), facts.pop("bytes") or 0, facts)
+    return Measured(saved, facts.pop("count"), facts.pop("bytes"), facts)
 
 
-def _field_bytes(field: StructField) -> Column:
-    kind = field.dataType
-    if isinstance(kind, StringType | BinaryType):
-        length = F.octet_length(field.name)
-    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        length = F.array_size(field.name).cast("long") * 8
-    elif isinstance(kind, ArrayType | StructType):
-        length = F.octet_length(F.col(field.name).cast("string"))
-    else:
-        length = F.lit(0)
-    return F.coalesce(length.cast("long"), F.lit(0)) + 8
+def _total_bytes(fields: list[StructField]) -> Column:
+    """An aggregate for the size of ``fields``: eight bytes each, plus any variable-length content."""
+    terms = [f"{8 * (len(fields) + 1)}L"]
+    for field in fields:
+        name, kind = f"`{field.name}`", field.dataType
+        if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            terms.append(f"8L * coalesce(array_size({name}), 0)")
+        elif isinstance(kind, StringType | BinaryType | ArrayType | StructType):
+            terms.append(f"coalesce(octet_length(string({name})), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(terms)}), 0)")
 
 
+@dataclass(frozen=True)
 class KeySet:
     """The distinct keys of a batch, prepared for looking them up in a much larger table.
 
-    Keys that measure small are broadcast, so the table is not shuffled. The range of the first
+    Keys that measure small are broadcast, so the table is not shuffled. The ``span`` of the first
     column is pushed down, so a table that is roughly in that order is mostly skipped.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str]):
-        self.columns = list(columns)
-        first, kind = F.col(columns[0]), rows.schema[columns[0]].dataType
-        keys = measure(
-            rows.select(self.columns).distinct(),
-            low=F.min(first).cast("string"),
-            high=F.max(first).cast("string"),
-        )
-        self.count = keys.count
-        self._keys = keys.for_join()
-        self._in_range = first.between(*(F.lit(end).cast(kind) for end in keys.facts.values()))
+    keys: DataFrame
+    span: tuple[Column, Column]
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str]) -> "KeySet":
+        return materialize_with_keys(rows.select(*columns).distinct(), columns)[1]
+
+    @property
+    def columns(self) -> list[str]:
+        return self.keys.columns
+
+    def named(self, *columns: str) -> "KeySet":
+        """The same keys, for a table that calls their columns differently."""
+        return KeySet(self.keys.toDF(*columns), self.span)
 
     def select_from(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have one of the keys."""
-        found = table.where(self._in_range).join(self._keys, self.columns, "left_semi")
-        return found.select(table.columns)
+        in_span = table.where(F.col(self.columns[0]).between(*self.span))
+        return in_span.join(self.keys, self.columns, "left_semi").select(table.columns)
 
     def remove_from(self, table: DataFrame) -> DataFrame:
         """The other rows of ``table``."""
-        return table.join(self._keys, self.columns, "left_anti").select(table.columns)
+        return table.join(self.keys, self.columns, "left_anti").select(table.columns)
+
+
+def materialize_with_keys(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, KeySet]:
+    """Materialise a batch, and take the size and span of its keys in the same pass."""
+    fields = [rows.schema[name] for name in columns]
+    batch = measure(
+        rows,
+        key_bytes=_total_bytes(fields),
+        low=F.min(columns[0]).cast("string"),
+        high=F.max(columns[0]).cast("string"),
+    )
+    keys = batch.rows.select(*columns).distinct()
+    if batch.facts["key_bytes"] <= MAX_BROADCAST_BYTES:
+        keys = F.broadcast(keys)
+    low, high = (F.lit(batch.facts[end]).cast(fields[0].dataType) for end in ("low", "high"))
+    return batch.rows, KeySet(keys, (low, high))
 
 
 def unstored(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``table``, which may be far larger than they are."""
-    taken = KeySet(rows, key).select_from(table.select(*key)).distinct()
+    """The rows whose key is not in ``table``, which may be far larger. They are computed once."""
+    rows, offered = materialize_with_keys(rows, key)
+    taken = offered.select_from(table.select(*key)).distinct()
     return rows.join(taken, list(key), "left_anti").select(rows.columns)
 
 

@@ -1,5 +1,7 @@
 """Cleaning, splitting and counting of text."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,11 +18,11 @@ OTHER_DIGITS = (
     r"\x{10E60}-\x{10E68}\x{11052}-\x{1105A}\x{1F100}-\x{1F10A}"
 )
 
-# Java tries the ranges of a class one by one. Each class below therefore starts with a cheap test
-# that rules out ordinary text, which makes it several times faster without changing what matches.
-_DECIMAL = rf"[\P{{Alpha}}&&[{DECIMAL_DIGITS}]]"
-_DIGIT = rf"[\P{{Alpha}}&&[^ ]&&[{DECIMAL_DIGITS}{OTHER_DIGITS}]]"
-_OTHER_SPACE = rf"[\P{{Print}}&&[{WHITE_SPACE}]]"
+# Java tests the ranges of a class one by one, but passes quickly over a run of listed ASCII
+# characters. The functions below therefore consume ordinary text in runs, and test only the rest
+# against the Unicode classes.
+_PLAIN_RUN = f"[ {string.ascii_letters}.,]+"
+_DECIMAL = f"[{DECIMAL_DIGITS}]"
 
 # PDF parsers read rotated chart axes backwards, so "Apr-17" arrives as "71-rpA". The pattern has
 # no word boundaries and also turns "10-year" into "r"; WHOLE_DATE_CODE leaves such terms alone.
@@ -33,12 +35,23 @@ WHOLE_DATE_CODE = rf"(?<![\p{{L}}\p{{N}}]){CHART_DATE}(?![\p{{L}}\p{{N}}])"
 
 def strip_date_codes(text: Column | str, pattern: str = DATE_CODE) -> Column:
     """Delete date codes in one pass. A match that only a deletion creates stays."""
+    if pattern in (DATE_CODE, WHOLE_DATE_CODE):
+        return F.regexp_replace(text, f"({_PLAIN_RUN})|{pattern}", "$1")
     return F.regexp_replace(text, pattern, "")
 
 
+def _with_plain_spaces(text: Column | str) -> Column:
+    """The same words, separated by spaces alone."""
+    stretches = F.regexp_extract_all(text, F.lit(f"(?:[ -~]+|[^{WHITE_SPACE}])++"), 0)
+    return F.array_join(stretches, " ")
+
+
 def normalize_whitespace(text: Column | str) -> Column:
     """Turn every run of white space into one space and strip both ends."""
-    return F.trim(F.regexp_replace(F.regexp_replace(text, _OTHER_SPACE, " "), "  +", " "))
+    # No line feed is left, so one can mark every second space of a run. Three literal replacements
+    # then shorten runs of any length, in a fraction of the time that a pattern takes.
+    marked = F.replace(_with_plain_spaces(text), F.lit("  "), F.lit(" \n"))
+    return F.trim(F.replace(F.replace(marked, F.lit("\n ")), F.lit("\n")))
 
 
 def clean_text(text: Column | str, date_pattern: str | None = DATE_CODE) -> Column:
@@ -48,7 +61,7 @@ def clean_text(text: Column | str, date_pattern: str | None = DATE_CODE) -> Colu
 
 def words(text: Column | str) -> Column:
     """The words of a text, in order."""
-    return F.array_remove(F.split(F.regexp_replace(text, _OTHER_SPACE, " "), " "), "")
+    return F.array_remove(F.split(_with_plain_spaces(text), " "), "")
 
 
 def has_words(text: Column | str) -> Column:
@@ -70,7 +83,8 @@ def normalized_word_count(text: Column | str) -> Column:
 
 def digit_count(text: Column | str) -> Column:
     """The number of digits of any script, superscripts and circled digits included."""
-    return F.regexp_count(text, F.lit(_DIGIT)).cast("long")
+    rest = F.regexp_replace(text, _PLAIN_RUN, "")
+    return F.regexp_count(rest, F.lit(f"[0-9]|[{DECIMAL_DIGITS}{OTHER_DIGITS}]")).cast("long")
 
 
 def digest(text: Column | str) -> Column:
@@ -82,4 +96,4 @@ def word_windows(text: Column | str, size: int) -> Column:
     """Cut text with normalised white space into consecutive pieces of up to ``size`` words."""
     if size < 1:
         raise ValueError(f"a chunk must hold at least one word, not {size}")
-    return F.regexp_extract_all(text, F.lit(f"[^ ]++(?: [^ ]++){{0,{size - 1}}}+"), 0)
+    return F.regexp_extract_all(text, F.lit(f"[^ ]+(?: [^ ]+){{0,{size - 1}}}+"), 0)

@@ -2,8 +2,6 @@
 
 import math
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,4 +46,8 @@ def ranking_score(score: Column) -> Column:
 
 def sum_vectors(vector: str) -> Column:
     """Aggregate equally wide vectors into their sum, combining them before the shuffle."""
+    # Imported here because Python workers load this module too, and Spark ML is slow to load.
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
     return vector_to_array(Summarizer.sum(array_to_vector(F.col(vector))))

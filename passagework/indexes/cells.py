@@ -1,7 +1,7 @@
 """An inverted-file index: rows are laid out by their nearest centre, and a search reads few cells."""
 
 import math
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +14,10 @@ from passagework.frames import measure, unstored, write_counted
 from passagework.functions.vectors import is_usable
 from passagework.operators.blocks import DEFAULT_LIMITS, Limits
 from passagework.operators.clustering import fit_clusters, with_clusters
+from passagework.operators.encodings import PackedVectors
 from passagework.operators.search import nearest
 from passagework.schemas import CHUNK_KEY, DOUBLE, INT, LONG, STORE_WIDTH, VECTOR, struct
-from passagework.session import ship_package
+from passagework.session import limit_listing_tasks, ship_package
 from passagework.sources.filesystem import escape_glob
 from passagework.sources.tables import parquet_writer
 from passagework.sources.versions import VersionedFolder
@@ -32,7 +33,10 @@ class CellIndex:
         self._versions = VersionedFolder(spark, folder)
         self._version = self._versions.committed()
         self.width = self._version.properties["width"]
+        self._encoding = PackedVectors(self.width)
         self._schema = StructType.fromJson(self._version.properties["schema"])
+        self._listed: list[DataFrame] = []
+        limit_listing_tasks(spark)
 
     @classmethod
     def build(
@@ -43,20 +47,19 @@ class CellIndex:
         There are at most ``cells`` cells; by default, the square root of the number of rows.
         """
         spark = store.sparkSession
-        usable = measure(store.where(is_usable("embedding", width)))
-        cells = cells or math.ceil(math.sqrt(usable.count))
-        clusters = fit_clusters(usable.rows, usable.count, cells, width)
+        packed = measure(PackedVectors(width).pack(store))
+        clusters = fit_clusters(packed, cells or math.ceil(math.sqrt(packed.count)), width)
         summary = [
             np.arange(len(clusters.centres), dtype=np.int32),
             linalg.to_lists(clusters.centres),
             clusters.members,
             clusters.mean_cosines,
         ]
-        properties = {"width": width, "schema": store.schema.toNullable().jsonValue()}
+        properties = {"width": width, "schema": packed.rows.schema.jsonValue()}
         with VersionedFolder(spark, folder).replacing(**properties) as segment:
             described = spark.createDataFrame(pa.table(summary, _CELL.names), _CELL)
             described.coalesce(1).write.parquet(f"{segment}/cells")
-            _write_by_cell(usable.rows, clusters.centres, f"{segment}/rows")
+            _write_by_cell(packed.rows, clusters.centres, f"{segment}/rows")
         return cls(spark, folder)
 
     def cells(self) -> DataFrame:
@@ -64,21 +67,19 @@ class CellIndex:
         return self._read(self._version.paths[0], "cells", _CELL)
 
     def rows(self) -> DataFrame:
-        """The indexed rows, with whether they were ``added`` after the build, and their ``cell``."""
-        parts = [
-            self._read(segment, "rows", struct(self._schema, cell=INT)).select(
-                *self._schema.names, F.lit(number > 0).alias("added"), "cell"
-            )
-            for number, segment in enumerate(self._version.paths)
-        ]
-        return reduce(DataFrame.union, parts)
+        """The packed rows, with whether they were ``added`` after the build, and their ``cell``."""
+        for segment in self._version.paths[len(self._listed) :]:
+            rows = self._read(segment, "rows", struct(self._schema, cell=INT))
+            added = F.lit(bool(self._listed)).alias("added")
+            self._listed.append(rows.select(*self._schema.names, added, "cell"))
+        return reduce(DataFrame.union, self._listed)
 
     def add(self, rows: DataFrame) -> int:
         """Index the usable rows with new keys and return their number. Nothing else is written."""
-        usable = rows.select(self._schema.names).where(is_usable("embedding", self.width))
-        fresh = unstored(usable, self.rows(), CHUNK_KEY)
+        packed = self._encoding.pack(rows.select(self._schema.names))
+        fresh = unstored(packed, self.rows(), CHUNK_KEY)
         segment = self._versions.new_segment()
-        count = _write_by_cell(fresh, self._centres_and_sizes()[0], f"{segment}/rows")
+        count = _write_by_cell(fresh, self._centres_and_sizes[0], f"{segment}/rows")
         if count:
             self._versions.commit(self._version, [*self._version.paths, segment], {})
             self._version = self._versions.committed()
@@ -93,7 +94,7 @@ class CellIndex:
             raise ValueError(f"n_probe must be at least 1, not {n_probe}")
         ship_package(self._spark)
         questions = questions.where(is_usable("embedding", self.width))
-        centres, sizes = self._centres_and_sizes()
+        centres, sizes = self._centres_and_sizes
         if not len(centres):
             return questions.withColumn("cell", F.array(F.lit(0)))
         least = n_probe or math.ceil(2 * math.sqrt(len(centres)))
@@ -124,7 +125,7 @@ class CellIndex:
         it is twice the square root of that number.
         """
         probed = self.probe(questions, n_probe, min_rows=k)
-        return nearest(probed, self.rows(), k, self.width, within="cell", limits=limits)
+        return nearest(probed, self.rows(), k, self._encoding, within="cell", limits=limits)
 
     def recall_curve(self, questions: DataFrame, k: int, n_probes: list[int]) -> DataFrame:
         """For each search effort, the mean share of rows that it reads and of true hits it finds.
@@ -146,13 +147,13 @@ class CellIndex:
             .agg(F.sum("count").alias("scanned"))
         )
         truth = (
-            nearest(questions, rows, k, self.width)
+            nearest(questions, rows, k, self._encoding)
             .groupBy("query_id")
             .agg(F.min("score").alias("kth_score"), F.count("*").alias("true_hits"))
         )
         is_true_hit = F.col("score") >= F.col("kth_score") - 1e-6
         return (
-            nearest(trials, rows, k, self.width, within="cell")
+            nearest(trials, rows, k, self._encoding, within="cell")
             .join(truth, "query_id")
             .groupBy("query_id", "n_probe")
             .agg(F.count_if(is_true_hit).alias("found"), F.max("true_hits").alias("true_hits"))
@@ -165,6 +166,7 @@ class CellIndex:
             )
         )
 
+    @cached_property
     def _centres_and_sizes(self) -> tuple[np.ndarray, np.ndarray]:
         """Safe to collect, as clustering has bounded the number of centres."""
         cells = self.cells().toArrow().sort_by("cell")

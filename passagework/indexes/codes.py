@@ -1,17 +1,18 @@
 """A copy of the vectors at one bit per value, a 64th of their size, for picking short lists."""
 
 import math
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from passagework import linalg
 from passagework.frames import materialize
-from passagework.functions.vectors import is_usable, sum_vectors
-from passagework.operators.blocks import DenseVectors
+from passagework.functions.vectors import sum_vectors
+from passagework.operators.encodings import PackedVectors, Vectors
 from passagework.operators.search import nearest, score_pairs
 from passagework.schemas import CHUNK_KEY, STORE_WIDTH
 from passagework.session import ship_package
@@ -22,7 +23,7 @@ _ROW = [*CHUNK_KEY, "fingerprint"]
 
 
 @dataclass(frozen=True)
-class SignCodes(DenseVectors):
+class SignCodes(PackedVectors):
     """Each bit says whether a value of the unit vector lies above the corpus's ``mean`` there.
 
     A code stands for the vector that lies ``spread`` above or below the mean in every place.
@@ -31,12 +32,8 @@ class SignCodes(DenseVectors):
     mean: list[float]
     spread: list[float]
 
-    def encode(self, vectors: pa.Array) -> pa.Array:
-        above = linalg.unit_rows(linalg.to_matrix(vectors, self.width)) > self.mean
-        return pa.array(map(bytes, np.packbits(above, axis=1)), pa.binary())
-
-    def usable(self) -> Column:
-        return F.lit(True)
+    def to_bytes(self, matrix: np.ndarray) -> Iterable[bytes]:
+        return map(bytes, np.packbits(linalg.unit_rows(matrix) > self.mean, axis=1))
 
     def matrix(self, column: pa.ChunkedArray) -> np.ndarray:
         codes = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
@@ -57,11 +54,8 @@ class CodeIndex:
     def build(cls, store: DataFrame, folder: str, width: int = STORE_WIDTH) -> "CodeIndex":
         """Encode the usable rows of ``store`` in two scans and no shuffle."""
         spark = store.sparkSession
-        ship_package(spark)
-        usable = _identified(store).where(is_usable("embedding", width))
-        count, encoding = _fit(usable, width)
-        code = F.arrow_udf(lambda vectors: encoding.encode(vectors), "binary")("embedding")
-        codes = usable.select(*_ROW, code.alias("code"))
+        count, encoding = _fit(store, width)
+        codes = encoding.pack(_identified(store)).withColumnRenamed("embedding", "code")
         FolderTable(spark, folder).overwrite(codes, encoding=asdict(encoding), row_count=count)
         return cls(spark, folder)
 
@@ -98,14 +92,16 @@ def _identified(store: DataFrame) -> DataFrame:
 
 def _fit(vectors: DataFrame, width: int) -> tuple[int, SignCodes]:
     """The number of vectors, and the codes that fit them best if values are normally distributed."""
+    ship_package(vectors.sparkSession)
+    plain = Vectors(width)
 
     def moments(batches):
         for batch in batches:
-            units = linalg.unit_rows(linalg.to_matrix(batch["embedding"], width))
+            units = linalg.unit_rows(plain.usable(pa.table(batch))[1])
             sums = np.concatenate([[len(units)], units.sum(axis=0), np.square(units).sum(axis=0)])
             yield pa.record_batch({"sums": linalg.to_lists(sums[None])})
 
-    parts = vectors.select("embedding").mapInArrow(moments, "sums array<double>")
+    parts = vectors.select("embedding").where(plain.fits()).mapInArrow(moments, "sums array<double>")
     total = parts.groupBy(F.lit(True)).agg(sum_vectors("sums").alias("sums")).first()
     if total is None:
         return 0, SignCodes(width, [0.0] * width, [1.0] * width)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 # Number of values in the largest temporary matrix that a task builds at once.
-SLAB_VALUES = 1 << 21
+SLAB_VALUES = 1 << 22
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -53,6 +53,14 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / norms[:, None]
 
 
+def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The cosine between every row of ``left`` and every row of ``right``. No row may be zero."""
+    (left, left_norms), (right, right_norms) = with_norms(left), with_norms(right)
+    products = left @ right.T
+    products /= np.outer(left_norms, right_norms)
+    return products.clip(-1, 1, out=products)
+
+
 def paired_cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The cosine between each unit row of ``left`` and the unit row beside it in ``right``."""
     return np.einsum("ij,ij->i", left, right).clip(-1, 1)

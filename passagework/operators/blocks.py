@@ -16,41 +16,30 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from passagework import linalg
 from passagework.frames import MAX_BROADCAST_BYTES, Measured, is_one_of, measure, with_salt
-from passagework.functions.vectors import is_usable
+from passagework.operators.encodings import PackedVectors, Vectors
 from passagework.session import ship_package
 
+_MAX_TASKS = 200_000
+
 
 @dataclass(frozen=True)
 class Limits:
     """The most that is broadcast, and the average number of rows on each side of a tile."""
 
     broadcast_bytes: int = MAX_BROADCAST_BYTES
-    tile_questions: int = 8192
+    tile_questions: int = 16384
     tile_rows: int = 16384
 
 
 DEFAULT_LIMITS = Limits()
 
 
-@dataclass(frozen=True)
-class DenseVectors:
-    """How to read an ``embedding`` column of plain arrays. Compressed forms override this."""
-
-    width: int
-
-    def usable(self) -> Column:
-        return is_usable("embedding", self.width)
-
-    def matrix(self, column: pa.ChunkedArray) -> np.ndarray:
-        return linalg.to_matrix(column, self.width)
-
-
 @dataclass
 class Block:
     """Some rows and, line by line, their vectors."""
@@ -58,10 +47,6 @@ class Block:
     rows: pa.Table
     vectors: np.ndarray
 
-    @classmethod
-    def of(cls, table: pa.Table, encoding: DenseVectors) -> "Block":
-        return cls(table.drop_columns("embedding"), encoding.matrix(table["embedding"]))
-
     def __len__(self) -> int:
         return len(self.vectors)
 
@@ -76,71 +61,120 @@ class Block:
         return self.vectors[np.unique(numbers, return_index=True)[1]], numbers
 
 
-Kernel = Callable[[Block, Block], pa.Table]
-
+@dataclass(frozen=True)
+class BlockJoin:
+    """Runs ``kernel`` so that each usable question meets each usable stored row exactly once.
 
-def cosine_slabs(questions: np.ndarray, stored: np.ndarray) -> Iterator[np.ndarray]:
-    """The matrix of cosines, a bounded number of question lines at a time."""
-    questions, question_norms = linalg.with_norms(questions)
-    stored, stored_norms = linalg.with_norms(stored)
-    for lines in linalg.slabs(len(questions), len(stored)):
-        scores = questions[lines] @ stored.T
-        scores /= np.outer(question_norms[lines], stored_norms)
-        yield scores.clip(-1, 1, out=scores)
+    ``schema`` describes what the kernel returns, and ``encoding`` the store's vectors. With
+    ``within``, a question meets only the rows that share its value in that column. On the
+    questions that column may also be an array of distinct values.
+    """
 
+    kernel: Callable[[Block, Block], pa.Table]
+    schema: StructType
+    encoding: Vectors
+    within: str | None = None
+    limits: Limits = DEFAULT_LIMITS
+
+    def run(self, questions: DataFrame, store: DataFrame) -> DataFrame:
+        ship_package(store.sparkSession)
+        group = self.within
+        if group and not isinstance(questions.schema[group].dataType, ArrayType):
+            questions = questions.dropna(subset=group).withColumn(group, F.array(group))
+        asked = measure(questions.where(Vectors(self.encoding.width).fits()))
+        if asked.count == 0:
+            return store.sparkSession.createDataFrame([], self.schema).limit(0)
+        if asked.bytes <= self.limits.broadcast_bytes:
+            return self._scan(asked.rows.toArrow(), store)
+        return self._tile(asked, store)
+
+    def _scan(self, questions: pa.Table, store: DataFrame) -> DataFrame:
+        group = self.within
+        asked = Block(*Vectors(self.encoding.width).usable(questions.combine_chunks()))
+        askers = _positions_by_item(asked.rows[group]) if group else None
+        shared = store.sparkSession.sparkContext.broadcast((asked, askers))
+        if group:
+            store = store.where(is_one_of(group, askers))
+
+        def meetings(stored: Block) -> Iterator[tuple[Block, Block]]:
+            asked, askers = shared.value
+            if group:
+                for value, positions in _positions_by_value(stored.rows[group]).items():
+                    yield asked.take(askers[value]), stored.take(positions)
+            elif len(asked) and len(stored):
+                yield asked, stored
+
+        def score(batches):
+            for batch in batches:
+                stored = Block(*self.encoding.usable(pa.table(batch)))
+                if results := [self.kernel(*blocks) for blocks in meetings(stored)]:
+                    yield from pa.concat_tables(results).combine_chunks().to_batches()
+
+        return store.where(self.encoding.fits()).mapInArrow(score, self.schema)
+
+    def _tile(self, asked: Measured, store: DataFrame) -> DataFrame:
+        packed = PackedVectors(self.encoding.width)
+        questions = packed.pack(asked.rows)
+        if type(self.encoding) is Vectors:
+            encoding, stored = packed, packed.pack(store)
+        else:
+            encoding, stored = self.encoding, store.where(self.encoding.fits())
+
+        def score(left: pa.Table, right: pa.Table) -> pa.Table:
+            blocks = Block(*packed.usable(left)), Block(*encoding.usable(right))
+            return self.kernel(*blocks) if all(blocks) else pa.table({})
+
+        sides = [with_salt(side, "_salt") for side in (questions, stored)]
+        # Blocks are counted from the store as it was given, so that counting reads no vectors.
+        arrange = self._tiles_by_group if self.within else self._one_grid
+        left, right = arrange(asked, store, sides)
+        return left.cogroup(right).applyInArrow(score, self.schema)
+
+    def _one_grid(
+        self, asked: Measured, store: DataFrame, sides: list[DataFrame]
+    ) -> list[GroupedData]:
+        """Equal tiles, at least one for each core, and each in a task of its own."""
+        cores = store.sparkSession.sparkContext.defaultParallelism
+        across = math.ceil(asked.count / self.limits.tile_questions)
+        down = max(math.ceil(store.count() / self.limits.tile_rows), math.ceil(cores / across))
+        grid = {"_across": F.lit(across), "_down": F.lit(down)}
+        tasks = min(across * down, _MAX_TASKS)
+        task = ((F.col("_across") * down + F.col("_down")) % tasks).cast("int")
+        return [
+            side.withColumn("_task", task).repartitionById(tasks, "_task").groupBy("_task", *grid)
+            for side in _place(*(side.withColumns(grid) for side in sides))
+        ]
+
+    def _tiles_by_group(
+        self, asked: Measured, store: DataFrame, sides: list[DataFrame]
+    ) -> list[GroupedData]:
+        """A grid for each group that fits its size. Most groups make a single small tile."""
+        group, limits = self.within, self.limits
+        asked_sizes = asked.rows.select(F.explode(group).alias(group)).groupBy(group).count()
+        stored_sizes = store.groupBy(group).agg(F.count("*").alias("stored"))
+        grids = measure(
+            asked_sizes.join(stored_sizes, group)
+            .withColumn("_across", F.ceil(F.col("count") / limits.tile_questions))
+            .withColumn("_down", F.ceil(F.col("stored") / limits.tile_rows)),
+            moved=F.sum(F.col("count") * F.col("_down") + F.col("stored") * F.col("_across")),
+        )
+        cores = store.sparkSession.sparkContext.defaultParallelism
+        tasks = min(max(cores, (grids.facts["moved"] or 0) // limits.tile_rows), _MAX_TASKS)
+        grid = grids.for_join(limits.broadcast_bytes).select(group, "_across", "_down")
+        questions, stored = sides
+        questions = questions.withColumn(group, F.explode(group))
+        return [
+            side.repartition(tasks, *grid.columns).groupBy(grid.columns)
+            for side in _place(questions.join(grid, group), stored.join(grid, group))
+        ]
 
-def map_block_pairs(
-    questions: DataFrame,
-    store: DataFrame,
-    kernel: Kernel,
-    schema: StructType,
-    encoding: DenseVectors,
-    within: str | None = None,
-    limits: Limits = DEFAULT_LIMITS,
-) -> DataFrame:
-    """Run ``kernel`` so that each usable question meets each usable stored row exactly once.
 
-    With ``within``, a question meets only the rows that share its value in that column. On the
-    questions the column may also be an array of distinct values.
-    """
-    ship_package(store.sparkSession)
-    if within and not isinstance(questions.schema[within].dataType, ArrayType):
-        questions = questions.dropna(subset=within).withColumn(within, F.array(within))
-    asked = measure(questions.where(DenseVectors(encoding.width).usable()))
-    if asked.count == 0:
-        return store.sparkSession.createDataFrame([], schema).limit(0)
-    if asked.bytes <= limits.broadcast_bytes:
-        return _scan(asked.rows, store, kernel, schema, encoding, within)
-    return _tiles(asked, store, kernel, schema, encoding, within, limits)
-
-
-def _scan(
-    questions: DataFrame,
-    store: DataFrame,
-    kernel: Kernel,
-    schema: StructType,
-    encoding: DenseVectors,
-    within: str | None,
-) -> DataFrame:
-    collected = questions.toArrow()
-    shared = store.sparkSession.sparkContext.broadcast(collected)
-    if within:
-        wanted = pc.list_flatten(collected[within]).unique().to_pylist()
-        store = store.where(is_one_of(within, wanted))
-
-    def score(batches):
-        asked = Block.of(shared.value, DenseVectors(encoding.width))
-        askers = _positions_by_item(asked.rows[within]) if within else None
-        for batch in filter(len, batches):
-            stored = Block.of(pa.table(batch), encoding)
-            if within:
-                groups = _positions_by_value(stored.rows[within]).items()
-                results = [kernel(asked.take(askers[key]), stored.take(at)) for key, at in groups]
-            else:
-                results = [kernel(asked, stored)]
-            yield from pa.concat_tables(results).combine_chunks().to_batches()
-
-    return store.where(encoding.usable()).mapInArrow(score, schema)
+def _place(questions: DataFrame, stored: DataFrame) -> Iterator[DataFrame]:
+    """Turn both block counts into block numbers: one on a row's own side, all on the other."""
+    for rows, own, other in (questions, "_across", "_down"), (stored, "_down", "_across"):
+        every_block = F.sequence(F.lit(0).cast("long"), F.col(other) - 1)
+        placed = rows.withColumn(own, F.pmod("_salt", F.col(own))).drop("_salt")
+        yield placed.withColumn(other, F.explode(every_block))
 
 
 def _positions_by_value(column: pa.ChunkedArray) -> dict:
@@ -152,51 +186,3 @@ def _positions_by_value(column: pa.ChunkedArray) -> dict:
 def _positions_by_item(lists: pa.ChunkedArray) -> dict:
     owners = pc.list_parent_indices(lists.combine_chunks()).to_numpy()
     return {item: owners[at] for item, at in _positions_by_value(pc.list_flatten(lists)).items()}
-
-
-def _tiles(
-    asked: Measured,
-    store: DataFrame,
-    kernel: Kernel,
-    schema: StructType,
-    encoding: DenseVectors,
-    within: str | None,
-    limits: Limits,
-) -> DataFrame:
-    # The store is counted before unusable vectors are dropped, so that counting reads no vectors.
-    questions, stored = asked.rows, store.where(encoding.usable())
-    if within:
-        questions = questions.withColumn(within, F.explode(within))
-        across = _block_counts(questions, within, limits.tile_questions, "_across")
-        down = _block_counts(store, within, limits.tile_rows, "_down")
-        grid = measure(across.join(down, within)).for_join(limits.broadcast_bytes)
-        questions, stored = (with_salt(s, "_salt").join(grid, within) for s in (questions, stored))
-    else:
-        across = math.ceil(asked.count / limits.tile_questions)
-        cores = store.sparkSession.sparkContext.defaultParallelism
-        down = max(math.ceil(store.count() / limits.tile_rows), math.ceil(cores / across))
-        grid = {"_across": F.lit(across), "_down": F.lit(down)}
-        questions, stored = (with_salt(s, "_salt").withColumns(grid) for s in (questions, stored))
-
-    def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not (len(left) and len(right)):
-            return pa.table({})
-        return kernel(Block.of(left, DenseVectors(encoding.width)), Block.of(right, encoding))
-
-    tile = [*filter(None, [within]), "_across", "_down"]
-    left = _place(questions, own="_across", other="_down").groupBy(tile)
-    right = _place(stored, own="_down", other="_across").groupBy(tile)
-    return left.cogroup(right).applyInArrow(score, schema)
-
-
-def _block_counts(rows: DataFrame, group: str, block_rows: int, name: str) -> DataFrame:
-    return rows.groupBy(group).agg(F.ceil(F.count("*") / block_rows).alias(name))
-
-
-def _place(rows: DataFrame, own: str, other: str) -> DataFrame:
-    """Turn both block counts into block numbers: one on the row's own side, all on the other."""
-    return (
-        rows.withColumn(own, F.pmod("_salt", F.col(own)))
-        .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
-        .drop("_salt")
-    )

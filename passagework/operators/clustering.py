@@ -1,4 +1,4 @@
-"""Spherical k-means (Dhillon and Modha, 2001) over an ``embedding`` column.
+"""Spherical k-means (Dhillon and Modha, 2001) over packed vectors.
 
 Each pass assigns every row by a matrix product and sums the clusters in Spark. Only the centres
 and a bounded sample for the first guess are ever collected.
@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagework import linalg
+from passagework.frames import Measured
 from passagework.functions.vectors import sum_vectors
+from passagework.operators.encodings import PackedVectors
 from passagework.session import ship_package
 
 # Centres are broadcast, so their number is limited to what fits here. Clusters then grow instead.
 MAX_CENTRE_BYTES = 1 << 30
 
-_MAX_SEED_SAMPLE = 8192
+_MAX_SEED_SAMPLE = 4096
 _SEED_ROWS_PER_CLUSTER = 10
 _SAME_DIRECTION = 1e-12
 _MAX_PASSES = 100
@@ -54,22 +56,21 @@ def closest_centres(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def fit_clusters(
-    vectors: DataFrame,
-    row_count: int,
+    packed: Measured,
     cluster_count: int,
     width: int,
     min_gain: float = 0.004,
     max_moved: float | None = None,
 ) -> Clusters:
-    """Refine at most ``cluster_count`` centres over usable ``vectors`` until they are settled.
+    """Refine at most ``cluster_count`` centres over ``packed`` rows until they are settled.
 
     Settled means that one more step, which has been tried, raises the mean cosine by less than
     ``min_gain`` and, if ``max_moved`` is given, moves at most that share of the rows.
     """
+    vectors, row_count = packed.rows.select("embedding"), packed.count
     if row_count == 0:
         return Clusters(np.empty((0, width)), np.empty(0, np.int64), np.empty((0, width)))
     ship_package(vectors.sparkSession)
-    vectors = vectors.select("embedding")
     cluster_count = min(cluster_count, MAX_CENTRE_BYTES // (8 * width))
     current, _ = _assign(vectors, _first_guess(vectors, row_count, cluster_count, width))
     for _ in range(_MAX_PASSES):
@@ -83,13 +84,13 @@ def fit_clusters(
 
 
 def with_clusters(rows: DataFrame, centres: np.ndarray, targets: np.ndarray) -> DataFrame:
-    """Add each row's ``cluster`` by ``centres``, and its ``similarity`` to that one's target."""
+    """Add each packed row's ``cluster`` by ``centres``, and its ``similarity`` to that target."""
     ship_package(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast((centres, targets))
 
     def place(vectors: pa.Array) -> pa.Array:
         centres, targets = shared.value
-        units = linalg.unit_rows(linalg.to_matrix(vectors, centres.shape[1]))
+        units = _units(vectors, centres.shape[1])
         clusters = closest_centres(units, centres)
         columns = [clusters.astype(np.int32), linalg.paired_cosines(units, targets[clusters])]
         return pa.StructArray.from_arrays(columns, ["cluster", "similarity"])
@@ -108,7 +109,7 @@ def _assign(
     def summarize(batches):
         centres, previous = shared.value
         for batch in filter(len, batches):
-            units = linalg.unit_rows(linalg.to_matrix(batch["embedding"], width))
+            units = _units(batch["embedding"], width)
             now = closest_centres(units, centres)
             before = now if previous is None else closest_centres(units, previous)
             clusters, order, starts = linalg.runs(now)
@@ -166,9 +167,13 @@ def _distinct_sample(vectors: DataFrame, row_count: int, size: int, width: int)
         drawn = vectors.withColumn("draw", draw).where(F.col("draw") < share)
         sample = drawn.dropDuplicates(["draw"]).orderBy("draw").limit(size).toArrow()
         if len(sample) == size or share >= 1:
-            return linalg.unit_rows(linalg.to_matrix(sample["embedding"], width))
+            return _units(sample["embedding"], width)
         share *= 16
 
 
+def _units(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return linalg.unit_rows(PackedVectors(width).matrix(column))
+
+
 def _directions(sums: np.ndarray, fallback: np.ndarray) -> np.ndarray:
     return linalg.unit_rows(np.where(sums.any(axis=1, keepdims=True), sums, fallback))

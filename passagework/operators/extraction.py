@@ -12,13 +12,15 @@ def extract(files: DataFrame, extractor: Extractor = TEXT_LAYER) -> DataFrame:
     """Replace each file's ``path`` and ``content`` by ``source`` and ``page_texts``.
 
     If there are no pages, ``error`` says why, and ``detail`` may say more: ``missing`` (the
-    optional column ``found`` is false), ``unsupported`` (by its name), ``empty`` or ``corrupt``.
+    optional column ``found`` is false), ``unsupported`` (by its name), ``unreadable`` (too large,
+    or not permitted), ``empty`` or ``corrupt``.
     """
     ship_package(files.sparkSession)
     found = F.col("found") if "found" in files.columns else F.lit(True)
     error = (
         F.when(~found, "missing")
         .when(~F.col("path").endswith(extractor.suffix), "unsupported")
+        .when(F.col("content").isNull(), "unreadable")
         .when(F.octet_length("content") == 0, "empty")
         .when(F.col("page_texts").isNull(), "corrupt")
     )
@@ -55,4 +57,4 @@ def assemble(extracted: DataFrame) -> DataFrame:
 
 def failures(extracted: DataFrame) -> DataFrame:
     """The files to quarantine, with the reason."""
-    return extracted.where(F.col("error").isNotNull()).select("source", "error", "detail")
+    return extracted.dropna(subset="error").select("source", "error", "detail").hint("rebalance")

@@ -4,26 +4,19 @@ Questions and stored rows take part only if their ``embedding`` has the expected
 and is not zero.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagework import linalg
 from passagework.frames import measure
 from passagework.functions.text import digest
-from passagework.functions.vectors import SCORE_STEPS, is_usable, ranking_score
-from passagework.operators.blocks import (
-    DEFAULT_LIMITS,
-    Block,
-    DenseVectors,
-    Limits,
-    cosine_slabs,
-    map_block_pairs,
-)
+from passagework.functions.vectors import is_usable, ranking_score
+from passagework.operators.blocks import DEFAULT_LIMITS, BlockJoin, Limits
+from passagework.operators.encodings import Vectors
+from passagework.operators.kernels import BestRows, Histogram
 from passagework.schemas import DOUBLE, INT, LONG, STORE_WIDTH, struct
 from passagework.session import ship_package
 
@@ -35,7 +28,7 @@ def nearest(
     questions: DataFrame,
     store: DataFrame,
     k: int,
-    vectors: int | DenseVectors = STORE_WIDTH,
+    vectors: int | Vectors = STORE_WIDTH,
     *,
     within: str | None = None,
     one_per: str | None = None,
@@ -54,14 +47,14 @@ def nearest(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    encoding = DenseVectors(vectors) if isinstance(vectors, int) else vectors
+    encoding = Vectors(vectors) if isinstance(vectors, int) else vectors
     keys = [name for name in questions.columns if name not in ("embedding", within)]
     payload = [name for name in store.columns if name != "embedding"]
     schema = struct(questions.select(keys).schema, store.select(payload).schema, score=DOUBLE)
-    kernel = partial(_best_of_block, k=k, keys=keys, payload=payload, one_per=one_per)
-    hits = map_block_pairs(questions, store, kernel, schema.toNullable(), encoding, within, limits)
+    kernel = BestRows(k, keys, payload, one_per)
+    hits = BlockJoin(kernel, schema.toNullable(), encoding, within, limits).run(questions, store)
 
-    def rank_among(*group: str):
+    def rank_among(*group: str) -> Column:
         order = [ranking_score(F.col("score")).desc(), *payload]
         return F.row_number().over(Window.partitionBy(*group).orderBy(*order))
 
@@ -100,10 +93,8 @@ def score_histogram(
     """Per question, how many stored rows score in each bucket, and how many in it or above."""
     keys = [name for name in questions.columns if name != "embedding"]
     schema = struct(questions.select(keys).schema, bucket=INT, chunk_count=LONG).toNullable()
-    kernel = partial(_histogram_of_block, keys=keys, per_unit=buckets_per_unit)
-    counts = map_block_pairs(
-        questions, store.select("embedding"), kernel, schema, DenseVectors(width), limits=limits
-    )
+    join = BlockJoin(Histogram(keys, buckets_per_unit), schema, Vectors(width), limits=limits)
+    counts = join.run(questions, store.select("embedding"))
     from_the_top = Window.partitionBy(*keys).orderBy(F.desc("bucket"))
     return (
         counts.groupBy(*keys, "bucket")
@@ -128,35 +119,40 @@ def score_pairs(
     on = [name for name in pairs.columns if name != "query_id"]
     usable = is_usable("embedding", width)
     asked = measure(questions.select("query_id", "embedding").where(usable))
-    stored = store.select(*on, "embedding").where(usable)
+    stored = store.select(*on, "embedding")
     if asked.bytes <= limits.broadcast_bytes:
         scores = _score_against_broadcast(pairs, asked.rows, stored, on, width)
     else:
-        scores = _score_side_by_side(pairs, asked.rows, stored, on, width)
+        scores = _score_side_by_side(pairs, asked.rows, stored.where(usable), on, width)
     return scores.groupBy(pairs.columns).agg(F.max("score").alias("score"))
 
 
 def _score_against_broadcast(
     pairs: DataFrame, questions: DataFrame, store: DataFrame, on: list[str], width: int
 ) -> DataFrame:
+    plain = Vectors(width)
     shared = store.sparkSession.sparkContext.broadcast(questions.toArrow())
 
     def score(batches):
-        asked = linalg.unit_rows(linalg.to_matrix(shared.value["embedding"], width))
+        asked = linalg.unit_rows(plain.matrix(shared.value["embedding"]))
         for batch in batches:
-            stored = linalg.unit_rows(linalg.to_matrix(batch["embedding"], width))
-            ids, rows = batch["askers"].flatten(), batch["askers"].value_parent_indices().to_numpy()
-            lines = pc.index_in(ids, shared.value["query_id"]).to_numpy()
-            for part in linalg.slabs(len(rows), width):
-                scores = linalg.paired_cosines(asked[lines[part]], stored[rows[part]])
-                result = batch.select(on).take(rows[part]).append_column("query_id", ids[part])
-                yield result.append_column("score", pa.array(scores))
+            stored, vectors = plain.usable(pa.table(batch))
+            vectors, norms = linalg.with_norms(vectors)
+            askers = stored["askers"].combine_chunks()
+            ids, rows = askers.flatten(), askers.value_parent_indices().to_numpy()
+            lines, order, starts = linalg.runs(pc.index_in(ids, shared.value["query_id"]).to_numpy())
+            products = np.empty(len(rows))
+            for line, its_pairs in zip(lines, np.split(order, starts[1:])):
+                products[its_pairs] = vectors[rows[its_pairs]] @ asked[line]
+            scores = pa.array((products / norms[rows]).clip(-1, 1))
+            result = stored.select(on).take(rows).append_column("query_id", ids)
+            yield from result.append_column("score", scores).to_batches()
 
     # Each list is bounded by the number of questions, which has just been checked.
     known = pairs.join(F.broadcast(questions.select("query_id")), "query_id", "left_semi")
     askers = known.groupBy(on).agg(F.collect_set("query_id").alias("askers"))
     schema = struct(pairs.select(*on, "query_id").schema, score=DOUBLE).toNullable()
-    return store.join(askers, on).mapInArrow(score, schema)
+    return store.where(plain.fits()).join(askers, on).mapInArrow(score, schema)
 
 
 def _score_side_by_side(
@@ -169,47 +165,3 @@ def _score_side_by_side(
     asked = pairs.distinct().join(questions.withColumnRenamed("embedding", "asked"), "query_id")
     score = F.arrow_udf(cosine, DOUBLE)("asked", "embedding")
     return store.join(asked, on).withColumn("score", score)
-
-
-def _best_of_block(
-    asked: Block, stored: Block, k: int, keys: list[str], payload: list[str], one_per: str | None
-) -> pa.Table:
-    size = len(stored)
-    by_tie_rule = pc.sort_indices(
-        stored.rows, [(name, "ascending") for name in payload], null_placement="at_start"
-    ).to_numpy()
-    tie_place = np.argsort(by_tie_rule)
-    if one_per:
-        labels = stored.rows[one_per].combine_chunks().dictionary_encode("encode").indices
-        _, by_label, label_starts = linalg.runs(labels.to_numpy())
-
-    vectors, vector_of_question = asked.distinct
-    picks, picked_scores = [], []
-    for scores in cosine_slabs(vectors, stored.vectors):
-        # One exact whole number orders by score, then by the tie rule, and still names its row.
-        cost = tie_place - np.rint(scores * SCORE_STEPS).astype(np.int64) * size
-        if one_per:
-            cost = np.minimum.reduceat(cost[:, by_label], label_starts, axis=1)
-        if k < cost.shape[1]:
-            cost = np.partition(cost, k - 1, axis=1)[:, :k]
-        picks.append(by_tie_rule[cost % size])
-        picked_scores.append(np.take_along_axis(scores, picks[-1], axis=1))
-
-    rows, scores = (np.vstack(parts)[vector_of_question] for parts in (picks, picked_scores))
-    askers = asked.rows.select(keys).take(np.repeat(np.arange(len(asked)), rows.shape[1]))
-    found = stored.rows.select(payload).take(rows.ravel())
-    return pa.table([*askers.columns, *found.columns, scores.ravel()], [*keys, *payload, "score"])
-
-
-def _histogram_of_block(asked: Block, stored: Block, keys: list[str], per_unit: int) -> pa.Table:
-    vectors, vector_of_question = asked.distinct
-    histograms = []
-    for scores in cosine_slabs(vectors, stored.vectors):
-        buckets = np.floor(np.rint(scores * per_unit * SCORE_STEPS) / SCORE_STEPS)
-        slots = np.minimum(buckets, per_unit - 1).astype(np.intp) + per_unit
-        histograms += [np.bincount(line, minlength=2 * per_unit) for line in slots]
-    counts = np.array(histograms)[vector_of_question]
-    question, slot = counts.nonzero()
-    askers = asked.rows.select(keys).take(question)
-    columns = [*askers.columns, (slot - per_unit).astype(np.int32), counts[question, slot]]
-    return pa.table(columns, [*keys, "bucket", "chunk_count"])

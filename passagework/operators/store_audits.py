@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from passagework.frames import materialize
 from passagework.functions import vectors as V
 from passagework.functions.text import digest
 from passagework.operators import quality
@@ -21,10 +22,11 @@ def embedding_profile(store: DataFrame) -> DataFrame:
         .when(magnitude == 0, "zero")
         .otherwise("sound")
     )
+    is_sound, opening = F.col("state") == "sound", F.slice("embedding", 1, 5)
     return (
         store.withColumn("width", F.coalesce(F.array_size("embedding"), F.lit(-1)))
         .withColumn("state", state)
-        .withColumn("norm", F.when(F.col("state") == "sound", V.norm("embedding")))
+        .withColumn("norm", F.when(is_sound, V.norm("embedding")))
         .groupBy("width")
         .agg(
             F.count("*").alias("row_count"),
@@ -33,7 +35,7 @@ def embedding_profile(store: DataFrame) -> DataFrame:
             F.min("norm").alias("min_norm"),
             F.avg("norm").alias("mean_norm"),
             F.max("norm").alias("max_norm"),
-            F.min(F.slice("embedding", 1, 5)).alias("first_values"),
+            F.coalesce(F.min(F.when(is_sound, opening)), F.min(opening)).alias("first_values"),
         )
     )
 
@@ -80,7 +82,7 @@ def index_gaps(store: DataFrame, chunks: DataFrame, gate: quality.Gate = quality
     seen = quality.with_counts(chunks).select(
         *CHUNK_KEY, quality.passes(gate).cast("int").alias("stage")
     )
-    indexes = (
+    indexes = materialize(
         seen.union(store.select(*CHUNK_KEY, F.lit(2)))
         .where(F.col("source").isNotNull() & (F.col("chunk_index") >= 0))
         .groupBy(CHUNK_KEY)

@@ -123,7 +123,7 @@ def resume_build(
     pending = measure(store_rows.unfinished(wanted, store.read(), embedder.width))
     embedded = 0
     for rows, count in _embedded_instalments(pending, store, embedder, policy):
-        store.table.replace(KeySet(rows.where(F.col("reason") == "unusable"), CHUNK_KEY), rows)
+        store.table.replace(KeySet.of(rows.where(F.col("reason") == "unusable"), CHUNK_KEY), rows)
         embedded += count
     return report("resume", embedded=embedded, failed=pending.count - embedded)
 

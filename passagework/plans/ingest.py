@@ -6,7 +6,7 @@ Extraction is the costly step and feeds several outputs, so each job materialise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagework.frames import materialize, measure
+from passagework.frames import Measured, materialize, measure
 from passagework.models.extractors import TEXT_LAYER, Extractor
 from passagework.operators.chunking import DEFAULT_CHUNKING, Chunking, long_chunks
 from passagework.operators.extraction import assemble, extract, failures, split_pages
@@ -36,9 +36,9 @@ def ingest_folder(
     chunking: Chunking = DEFAULT_CHUNKING,
 ) -> Counts:
     """Turn the reports below ``input_folder`` into chunk files that replace any earlier ones."""
-    files = scan_folder(spark, input_folder, f"*{extractor.suffix}", include_empty=True)
+    files = scan_folder(spark, input_folder, f"*{extractor.suffix}", include_unread=True)
     documents = measure(assemble(extract(files, extractor)))
-    return report("ingest", files=documents.count, **_write(documents.rows, output_folder, chunking))
+    return report("ingest", files=documents.count, **_write(documents, output_folder, chunking))
 
 
 def ingest_paths(
@@ -54,7 +54,7 @@ def ingest_paths(
     """
     files = fetch_files(paths.select("path").distinct(), input_folder, extractor.suffix)
     documents = measure(assemble(extract(files, extractor)))
-    report("ingest", paths=documents.count, **_write(documents.rows, output_folder, chunking))
+    report("ingest", paths=documents.count, **_write(documents, output_folder, chunking))
     written = read_chunks(paths.sparkSession, output_folder).groupBy("source").count()
     outcome = F.when(F.col("count").isNull(), "no_chunks").otherwise("ingested")
     return documents.rows.join(written, "source", "left").select(
@@ -88,7 +88,11 @@ def save_documents(
     )
 
 
-def _write(documents: DataFrame, output_folder: str, chunking: Chunking) -> Counts:
+def _write(extracted: Measured, output_folder: str, chunking: Chunking) -> Counts:
+    documents = extracted.rows
     skipped = quarantine(documents.sparkSession, output_folder).overwrite(failures(documents))
     chunks = long_chunks(documents.select(DOCUMENT.names), chunking)
+    # Many small files are scanned in many small tasks, which would each write a tiny shard.
+    if documents.rdd.getNumPartitions() > 2 * extracted.tasks:
+        chunks = chunks.repartition(extracted.tasks)
     return {"quarantined": skipped, "chunks": write_chunks(chunks, output_folder)}

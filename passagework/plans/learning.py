@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from passagework.frames import materialize, measure
 from passagework.functions import records as R
 from passagework.functions.text import has_words
-from passagework.functions.vectors import is_usable, largest_magnitude
+from passagework.functions.vectors import largest_magnitude
 from passagework.operators.clustering import fit_clusters, with_clusters
 from passagework.operators.embedding import embed
+from passagework.operators.encodings import PackedVectors
 from passagework.operators.latent import LatentEmbedder, fit_latent_embedder
 from passagework.operators.logistic import LogisticModel, fit_logistic
 from passagework.operators.search import PASSAGE, nearest_passages, score_pairs
@@ -17,10 +18,10 @@ from passagework.schemas import STORE_WIDTH
 
 def group_into_topics(questions: DataFrame, topics: int = 12, width: int = STORE_WIDTH) -> DataFrame:
     """Give each usable question a ``topic`` and its ``similarity`` to that topic's mean direction."""
-    usable = measure(questions.where(is_usable("embedding", width)))
-    clusters = fit_clusters(usable.rows, usable.count, topics, width, max_moved=0.02)
-    grouped = with_clusters(usable.rows, clusters.centres, clusters.directions)
-    return grouped.withColumnRenamed("cluster", "topic")
+    packed = measure(PackedVectors(width).pack(questions))
+    clusters = fit_clusters(packed, topics, width, max_moved=0.02)
+    grouped = with_clusters(packed.rows, clusters.centres, clusters.directions)
+    return grouped.withColumnRenamed("cluster", "topic").drop("embedding")
 
 
 def search_with_corpus_model(

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passagework.frames import KeySet, unstored
+from passagework.frames import KeySet, materialize_with_keys, measure, unstored
 from passagework.functions.vectors import is_usable
 from passagework.operators import store_rows
 from passagework.operators.numbering import number_rows
@@ -31,15 +31,15 @@ def append(store: VectorStore, inserts: DataFrame) -> Counts:
 def upsert(store: VectorStore, inserts: DataFrame) -> Counts:
     """Replace all rows of each key by its newest insert, unless a still newer one is stored."""
     rejected = _reject_incomplete(store, inserts)
-    keys = _merge(store, store_rows.newest(inserts), CHUNK_KEY, store_rows.VERSION)
-    return report("upsert", keys=keys, rejected=rejected)
+    merged = _merge(store, store_rows.newest(inserts), CHUNK_KEY, store_rows.VERSION)
+    return report("upsert", merged=merged, rejected=rejected)
 
 
 def replace_sources(store: VectorStore, inserts: DataFrame) -> Counts:
     """Replace all rows of each report by its latest run, so a shorter report leaves none behind."""
     rejected = _reject_incomplete(store, inserts)
-    sources = _merge(store, store_rows.latest_runs(inserts), ["source"], ["run_at"])
-    return report("replace", sources=sources, rejected=rejected)
+    merged = _merge(store, store_rows.latest_runs(inserts), ["source"], ["run_at"])
+    return report("replace", merged=merged, rejected=rejected)
 
 
 def purge(store: VectorStore, notifications: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def purge(store: VectorStore, notifications: DataFrame) -> DataFrame:
     deleted = events.where(F.col("event_type") == "delete").select(
         F.col("path").alias("source"), F.col("event_time").alias("deleted_at")
     )
-    store.table.replace(KeySet(deleted, ["source"]))
+    store.table.replace(KeySet.of(deleted, ["source"]))
     return deleted
 
 
@@ -71,17 +71,20 @@ def export_snapshot(rows: DataFrame, snapshot: SplitSnapshot, width: int = STORE
 
 
 def _reject_incomplete(store: VectorStore, inserts: DataFrame) -> int:
-    """Set aside each incomplete insert once, and return how many were new."""
-    known = store.set_aside.read().select("insert_id")
-    rejected = store_rows.incomplete(inserts).dropDuplicates(["insert_id"])
-    return store.set_aside.append(rejected.join(known, "insert_id", "left_anti"))
+    """Count the incomplete inserts, and set aside those that an earlier run has not."""
+    rejected = measure(store_rows.incomplete(inserts).dropDuplicates(["insert_id"]))
+    if rejected.count:
+        known = store.set_aside.read().select("insert_id")
+        store.set_aside.append(rejected.rows.join(known, "insert_id", "left_anti"))
+    return rejected.count
 
 
 def _merge(store: VectorStore, rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> int:
-    """Put ``rows`` in place of the stored rows of their keys, and return the number of such keys."""
+    """Put ``rows`` in place of the stored rows of their keys, unless outdated, and count them."""
     stored = store.table.read()
+    rows, keys = materialize_with_keys(rows, key)
     if set(version) <= set(stored.columns):
-        rows = store_rows.not_outdated(rows, KeySet(rows, key).select_from(stored), key, version)
-    keys = KeySet(rows, key)
+        current = store_rows.not_outdated(rows, keys.select_from(stored), key, version)
+        rows, keys = materialize_with_keys(current, key)
     store.table.replace(keys, rows)
-    return keys.count
+    return rows.count()

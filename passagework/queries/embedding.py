@@ -44,7 +44,7 @@ WIDTH_PROFILE_SQL = """
 SELECT width::INT AS width, count(*) AS row_count, count(*) FILTER (broken) AS non_finite_rows,
        count(*) FILTER (zero) AS zero_rows,
        min(norm) AS min_norm, avg(norm) AS mean_norm, max(norm) AS max_norm,
-       first(embedding[1:5] ORDER BY [coalesce(x, '-inf') FOR x IN embedding[1:5]]) AS first_values
+       coalesce(min(embedding[1:5]) FILTER (norm NOT NULL), min(embedding[1:5])) AS first_values
 FROM (SELECT embedding, coalesce(len(embedding), -1) AS width,
              len([x FOR x IN embedding IF isfinite(x)]) < width AS broken,
              width > 0 AND len([x FOR x IN embedding IF x = 0]) = width AS zero,

@@ -10,7 +10,7 @@ from passagework.sources.datasets import read_requests, read_table
 
 def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming question's topic, one of twelve, and how typical of it the question is."""
-    return learning.group_into_topics(read_requests(spark, data_dir, "embedding")).drop("embedding")
+    return learning.group_into_topics(read_requests(spark, data_dir, "embedding"))
 
 
 def search_with_fitted_embedder(spark: SparkSession, data_dir: str) -> DataFrame:

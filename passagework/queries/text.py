@@ -128,10 +128,11 @@ THRESHOLD_SWEEP_SQL = f"""
 SELECT d AS max_digit_pct, w AS min_words, h AS max_hyphen_pct,
        count(*) FILTER (passes) AS kept_chunks, sum(if(passes, word_count, 0))::BIGINT AS kept_words,
        count(DISTINCT source) - count(DISTINCT source) FILTER (passes) AS lost_sources
-FROM (SELECT *, {sql.reject_reason("d", "w", "h")} IS NULL AS passes
+FROM (SELECT *, word_count > 0 AND {sql.reject_reason("d", "w", "h")} IS NULL AS passes
       FROM (SELECT *, unnest([0, 10, 20, 30]) AS d
             FROM (SELECT *, unnest([20, 40, 60]) AS w
-                  FROM (SELECT *, unnest([10, 30, 50]) AS h FROM {sql.counted("chunks")}))))
+                  FROM (SELECT unnest([10, 30, 50]) AS h)))
+      LEFT JOIN {sql.counted("chunks")} ON source IS NOT NULL)
 GROUP BY d, w, h"""
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from passagework.sources.filesystem import FileSystem
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _contexts_with_package = weakref.WeakSet()
 
 
@@ -52,6 +53,16 @@ def scratch_table_name(table: str) -> str:
     return f"passagework_{uuid.uuid4().hex}.{table}"
 
 
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """List folders with about one task per core, unless the session has chosen a number.
+
+    Spark's default is one task per path up to 10,000, and starting them takes far longer than
+    the listing.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, max(16, spark.sparkContext.defaultParallelism))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on which it is not installed."""
     context = spark.sparkContext

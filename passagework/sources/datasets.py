@@ -1,9 +1,11 @@
 """A data folder: one ``<name>.parquet`` file or folder for each table that the queries read."""
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from passagework import schemas
-from passagework.sources.filesystem import FileSystem, escape_glob
+from passagework.frames import MIN_TASK_BYTES
+from passagework.sources.filesystem import FileSystem, arrow_filesystem, escape_glob
 
 TABLES = {
     "raw_files": schemas.RAW_FILE,
@@ -22,27 +24,36 @@ TABLES = {
     "benchmark": schemas.struct(item_id=schemas.LONG, text=schemas.TEXT),
 }
 
-# Less than this is not worth a task, and more than this per core is split well by the scan alone.
-_MIN_TASK_BYTES = 256 << 10
-_ROW_GROUP_BYTES = 32 << 20
+# Spark's scans do not cut a file into smaller pieces than this.
+_MIN_SPLIT_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one table with its declared schema.
 
-    A scan cannot split a row group, so a table of few row groups leaves most cores idle. Ask for
-    ``spread`` before costly work per row to deal such a table out. Large tables are never moved.
+    A scan cannot split a row group, so a single file with few of them leaves most cores idle. Ask
+    for ``spread`` before costly work per row to deal such a file out. Other tables are not moved.
     """
     path = f"{data_dir}/{name}.parquet"
     table = spark.read.schema(TABLES[name]).parquet(escape_glob(path))
-    if not spread:
-        return table
-    size, cores = FileSystem(spark, path).size(path), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    return table.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else table
+    tasks = _useful_spread(spark, path) if spread else None
+    return table.repartition(tasks) if tasks else table
 
 
 def read_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``request_id`` and ``columns`` of the question feed, without redelivered copies."""
     feed = read_table(spark, data_dir, "question_feed").select("request_id", *columns)
     return feed.dropDuplicates(["request_id"])
+
+
+def _useful_spread(spark: SparkSession, path: str) -> int | None:
+    """How many tasks the table is worth, if it is one file that scans in at most half as many."""
+    hadoop = FileSystem(spark, path)
+    size = hadoop.file_size(path)
+    if size is None:
+        return None
+    filesystem, location = arrow_filesystem(hadoop.qualify(path))
+    row_groups = pq.read_metadata(location, filesystem=filesystem).num_row_groups
+    scan_tasks = min(row_groups, size // _MIN_SPLIT_BYTES + 1)
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    return tasks if tasks >= 2 * scan_tasks else None

@@ -3,44 +3,63 @@
 Scans follow Spark's convention that names starting with ``_`` or ``.`` are not data.
 """
 
+import errno
+
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from passagework.frames import measure
+from passagework.session import limit_listing_tasks, ship_package
+from passagework.sources.filesystem import FileSystem, arrow_filesystem, escape_glob
 
-from passagework.session import ship_package
-from passagework.sources.filesystem import FileSystem, escape_glob, task_filesystem
+MAX_FILE_BYTES = 2_000_000_000
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _FETCH_BATCH_BYTES = 16 << 20
+_FETCHES_PER_TASK = 1000
+_STREAM_BATCH_BYTES = 512 << 30
 
 
 def scan_folder(
-    spark: SparkSession, folder: str, pattern: str = "*", include_empty: bool = False
+    spark: SparkSession, folder: str, pattern: str = "*", include_unread: bool = False
 ) -> DataFrame:
     """The files at any depth whose names match ``pattern``; case matters.
 
-    Spark skips files of zero bytes. ``include_empty`` adds them back from the listing that the
-    scan has already made, so that an ingest can account for them.
+    Spark skips files of zero bytes, and cannot hold one of 2 GB in a row. So that an ingest can
+    account for both, ``include_unread`` lists the former with empty and the latter with null content.
     """
+    limit_listing_tasks(spark)
     root = FileSystem(spark, folder).qualify(folder)
     scan = _binary_files(spark.read, root, pattern)
     files = scan.select(_relative(F.col("path"), root), "length", "content")
-    if not include_empty:
+    if not include_unread:
         return files
     listed = _listing(scan).select(_relative(decode_file_uri(F.col("value")), root))
-    empty = listed.join(files.select("path"), "path", "left_anti")
-    return files.union(empty.select("path", F.lit(0).cast("long"), F.lit(b"")))
+    length = F.col("length")
+    unread = (
+        listed.join(files.drop("content"), "path", "left")
+        .fillna(0)
+        .where(~length.between(1, MAX_FILE_BYTES))
+        .withColumn("content", F.when(length == 0, F.lit(b"")))
+    )
+    return files.where(length <= MAX_FILE_BYTES).union(unread)
 
 
-def watch_folder(
-    spark: SparkSession, folder: str, pattern: str = "*", max_batch_bytes: int = 1 << 36
-) -> DataFrame:
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every new file, in batches of bounded size.
+
+    By default Spark ignores a new file that is a week older than the newest, as copies often are.
+    """
+    limit_listing_tasks(spark)
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=_STREAM_BATCH_BYTES)
+
+
+def watch_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """A stream of the non-empty files that appear in ``folder``. Each path is delivered once."""
     root = FileSystem(spark, folder).qualify(folder)
-    # By default Spark ignores a new file that is a week older than the newest, as copies often are.
-    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=max_batch_bytes)
-    scan = _binary_files(reader, root, pattern)
+    scan = _binary_files(arriving_files(spark), root, pattern)
     return scan.select(_relative(F.col("path"), root), "length", "content")
 
 
@@ -55,7 +74,7 @@ def fetch_files(paths: DataFrame, folder: str, suffix: str = "") -> DataFrame:
     root = FileSystem(spark, folder).qualify(folder)
 
     def fetch(batches):
-        filesystem, base = task_filesystem(root)
+        filesystem, base = arrow_filesystem(root)
         for batch in batches:
             start, size, found, contents = 0, 0, [], []
             for end, path in enumerate(batch["path"].to_pylist(), 1):
@@ -69,8 +88,9 @@ def fetch_files(paths: DataFrame, folder: str, suffix: str = "") -> DataFrame:
                     start, size, found, contents = end, 0, [], []
 
     schema = paths.withColumns({"found": F.lit(True), "content": F.lit(b"")}).schema.toNullable()
-    tasks = max(spark.sparkContext.defaultParallelism, _shuffle_partitions(spark))
-    return paths.repartition(tasks, "path").mapInArrow(fetch, schema)
+    listed = measure(paths)
+    tasks = max(spark.sparkContext.defaultParallelism, listed.count // _FETCHES_PER_TASK)
+    return listed.rows.repartition(tasks).mapInArrow(fetch, schema)
 
 
 def decode_file_uri(uri: Column) -> Column:
@@ -80,24 +100,22 @@ def decode_file_uri(uri: Column) -> Column:
 
 
 def _open(filesystem, base: str, path: str, suffix: str) -> tuple[bool, bytes | None]:
+    """Whether the file exists, and its content. A passing fault raises, so the task is retried."""
     if "\0" in path or {"", ".", ".."} & set(path.split("/")):
         return False, None
     location = f"{base}/{path}"
-    if filesystem.get_file_info(location).type != pyarrow.fs.FileType.File:
-        return False, None
-    if not path.endswith(suffix):
-        return True, None
     try:
+        status = filesystem.get_file_info(location)
+        if not status.is_file or not path.endswith(suffix) or status.size > MAX_FILE_BYTES:
+            return status.is_file, None
         with filesystem.open_input_file(location) as file:
             return True, file.read()
-    except FileNotFoundError:
-        return False, None
     except PermissionError:
         return True, None
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except OSError as error:
+        if error.errno in (errno.ENOENT, errno.ENAMETOOLONG, errno.ELOOP):
+            return False, None
+        raise
 
 
 def _binary_files(reader, root: str, pattern: str) -> DataFrame:

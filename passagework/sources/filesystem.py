@@ -6,6 +6,8 @@ import uuid
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
+_QUALIFIED = re.compile(r"(\w+):(?://([^/]*))?(.*)", re.DOTALL)
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``, for manifests and other small files."""
@@ -21,9 +23,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes of a file, or of all files below a folder."""
-        return self._hadoop.getContentSummary(self._path(path)).getLength()
+    def file_size(self, path: str) -> int | None:
+        """The bytes of a file. ``None`` for a folder."""
+        status = self._hadoop.getFileStatus(self._path(path))
+        return status.getLen() if status.isFile() else None
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The paths below ``folder`` that match ``pattern``, sorted."""
@@ -68,9 +71,9 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def task_filesystem(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Open a qualified folder from a Python task: its Arrow file system and its path there."""
-    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", folder, re.S).groups()
+def arrow_filesystem(qualified: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The Arrow file system of a qualified path, which Python tasks can use, and the path there."""
+    scheme, authority, path = _QUALIFIED.fullmatch(qualified).groups()
     if scheme == "file":
         return pyarrow.fs.LocalFileSystem(), path
     arrow_scheme = "s3" if scheme == "s3a" else scheme

@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from passagework.functions.text import has_words
 from passagework.schemas import DOUBLE, INT, LONG, TEXT, struct
+from passagework.sources.files import arriving_files
 from passagework.sources.filesystem import escape_glob
 from passagework.sources.versions import VersionedFolder
 
@@ -44,10 +45,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _named(spark.read.options(**_LINE_OPTIONS).text([escape_glob(path) for path in paths]))
 
 
-def watch_lines(spark: SparkSession, folder: str, max_batch_bytes: int = 1 << 36) -> DataFrame:
+def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``read_lines`` as a stream of the files that appear in ``folder``, however old they are."""
-    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=max_batch_bytes)
-    return _named(reader.options(**_LINE_OPTIONS).text(escape_glob(folder)))
+    return _named(arriving_files(spark).options(**_LINE_OPTIONS).text(escape_glob(folder)))
 
 
 def _named(text: DataFrame) -> DataFrame:

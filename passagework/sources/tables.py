@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from passagework.frames import KeySet, write_counted
 from passagework.schemas import struct
+from passagework.session import limit_listing_tasks
 from passagework.sources.files import decode_file_uri
 from passagework.sources.filesystem import FileSystem, escape_glob
 from passagework.sources.versions import Version, VersionedFolder, parent
@@ -73,6 +74,7 @@ class FolderTable:
         self._spark = spark
         self._declared = (schema or struct()).toNullable()
         self.versions = VersionedFolder(spark, folder)
+        limit_listing_tasks(spark)
 
     def read(self) -> DataFrame:
         version = self.versions.current()
@@ -154,6 +156,8 @@ class CatalogTable:
     def __init__(self, spark: SparkSession, name: str, folder: str, schema: StructType):
         if not re.fullmatch(r"\w+\.\w+", name, re.ASCII):
             raise ValueError(f"{name!r} is not of the form namespace.table")
+        if escape_glob(folder) != folder:
+            raise ValueError(f"the catalog would take the folder {folder!r} for a pattern")
         self._spark, self._name = spark, name
         self._folder = FileSystem(spark, folder).qualify(folder)
         namespace = name.partition(".")[0]

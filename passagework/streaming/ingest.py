@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from passagework.frames import KeySet, materialize, measure
+from passagework.frames import materialize, materialize_with_keys, measure
 from passagework.models.calls import IN_PROCESS, CallPolicy
 from passagework.models.embedders import Embedder
 from passagework.models.extractors import TEXT_LAYER, Extractor
@@ -13,13 +13,16 @@ from passagework.operators.chunking import DEFAULT_CHUNKING, Chunking, long_chun
 from passagework.operators.embedding import embed
 from passagework.operators.extraction import assemble, extract, failures
 from passagework.plans import maintenance
-from passagework.schemas import CHUNK, CHUNK_KEY, DOCUMENT, LONG, struct
+from passagework.schemas import CHUNK, CHUNK_KEY, DOCUMENT, LONG, TEXT, TIME, struct
 from passagework.sources.files import fetch_files, watch_folder
 from passagework.sources.tables import FolderTable, quarantine
 from passagework.sources.vector_store import VectorStore
 from passagework.streaming.batches import Batch, Schedule, start
 
 NOTIFIED_CHUNK = struct(CHUNK, event_id=LONG)
+_PATH_STATE = struct(
+    path=TEXT, event_time=TIME, event_id=LONG, event_type=TEXT, error=TEXT, detail=TEXT
+)
 
 
 def index_arriving_files(
@@ -42,8 +45,12 @@ def index_arriving_files(
     store.bind(embedder)
 
     def handle(batch: Batch) -> None:
-        documents = _readable_documents(batch, batch.rows, extractor, store_folder)
-        chunks = quality.clean_chunks(long_chunks(documents.select(DOCUMENT.names), chunking), gate)
+        documents = measure(assemble(extract(batch.rows, extractor)), failed=F.count("error"))
+        if documents.facts["failed"]:
+            batch.append_once(quarantine(spark, store_folder), failures(documents.rows))
+        chunks = long_chunks(documents.rows.select(DOCUMENT.names), chunking)
+        # Dealing the chunks out lets many tasks share the model work of one very long report.
+        chunks = quality.clean_chunks(chunks.repartition(documents.tasks), gate)
         rows = chunks.select(store_rows.doc_id(), *CHUNK_KEY, F.col("chunk").alias("chunk_text"))
         batch.append_once(store.table, embed(rows, "chunk_text", embedder, policy, "double"))
 
@@ -60,31 +67,36 @@ def follow_notifications(
 ) -> StreamingQuery:
     """Keep a table of the chunks of every file whose last event is a write.
 
-    The stream's state is one event per path, so a late or redelivered message cannot undo a newer
-    one. Only announced files are opened, and the folder is never listed.
+    ``path_ledger`` holds the event that each path last followed, so a late or redelivered message
+    neither undoes a newer one nor opens a file again. The folder is never listed.
     """
-    table = FolderTable(notifications.sparkSession, chunk_table_folder, NOTIFIED_CHUNK)
+    spark = notifications.sparkSession
+    table = FolderTable(spark, chunk_table_folder, NOTIFIED_CHUNK)
+    ledger = path_ledger(spark, chunk_table_folder)
 
     def handle(batch: Batch) -> None:
-        events = materialize(batch.rows)
-        written = events.where(F.col("event_type") == "finalize").select("path", "event_id")
-        files = fetch_files(written, input_folder, extractor.suffix)
-        documents = _readable_documents(batch, files, extractor, chunk_table_folder)
+        arrived, named = materialize_with_keys(store_rows.deciding_events(batch.rows), ["path"])
+        followed = named.select_from(ledger.read().select(arrived.columns))
+        latest = store_rows.deciding_events(arrived.union(followed))
+        news, changed = materialize_with_keys(latest.subtract(followed), ["path"])
+
+        is_write = F.col("event_type") == "finalize"
+        files = fetch_files(news.where(is_write), input_folder, extractor.suffix)
+        documents = materialize(assemble(extract(files, extractor)))
         chunks = long_chunks(documents.select(*DOCUMENT.names, "event_id"), chunking)
-        table.replace(KeySet(events.withColumnRenamed("path", "source"), ["source"]), chunks)
+        table.replace(changed.named("source"), chunks)
+        outcomes = documents.withColumnRenamed("source", "path").select(_PATH_STATE.names)
+        deletes = news.where(~is_write)
+        ledger.replace(changed, outcomes.unionByName(deletes, allowMissingColumns=True))
 
-    return start(store_rows.deciding_events(notifications), handle, schedule, "update")
+    return start(notifications, handle, schedule)
+
+
+def path_ledger(spark: SparkSession, chunk_table_folder: str) -> FolderTable:
+    """Each announced path's last event, with the ``error`` if its file could not be read."""
+    return FolderTable(spark, f"{chunk_table_folder}/paths", _PATH_STATE)
 
 
 def merge_arriving_rows(inserts: DataFrame, store: VectorStore, schedule: Schedule) -> StreamingQuery:
     """Upsert each batch of embedded rows. Versions are stored, so order and replays do not matter."""
     return start(inserts, lambda batch: maintenance.upsert(store, materialize(batch.rows)), schedule)
-
-
-def _readable_documents(
-    batch: Batch, files: DataFrame, extractor: Extractor, output_folder: str
-) -> DataFrame:
-    documents = measure(assemble(extract(files, extractor)), failed=F.count("error"))
-    if documents.facts["failed"]:
-        batch.append_once(quarantine(files.sparkSession, output_folder), failures(documents.rows))
-    return documents.rows.where(F.col("error").isNull())

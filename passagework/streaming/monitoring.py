@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from passagework.frames import KeySet, materialize, measure, unstored
+from passagework.frames import materialize_with_keys, measure, unstored
 from passagework.functions import records as R
 from passagework.functions.text import digest
 from passagework.functions.times import as_utc, utc_clock
@@ -96,8 +96,8 @@ def _keep_windows(
     """Replace each changed window in ``table``, or remove it if it is no longer ``wanted``."""
 
     def handle(batch: Batch) -> None:
-        changed = materialize(batch.rows)
-        table.replace(KeySet(changed, ["window_start"]), changed.where(wanted).hint("rebalance"))
+        changed, keys = materialize_with_keys(batch.rows, ["window_start"])
+        table.replace(keys, changed.where(wanted).hint("rebalance"))
 
     window_start = utc_clock(F.col("window.start")).alias("window_start")
     return start(windows.select(window_start, "*").drop("window"), handle, schedule, "update")
