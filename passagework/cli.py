@@ -197,9 +197,8 @@ def _add_table(options: Parser) -> None:
 
 
 def _add_embedder(options: Parser, width: int) -> None:
-    options.add_argument(
-        "--embedder", default="hashing", help="hashing, sentence:<model> or genai:<model>"
-    )
+    choices = "hashing, sentence:<model>, onnx:<folder> or genai:<model>"
+    options.add_argument("--embedder", default="hashing", help=choices)
     options.add_argument("--width", type=int, default=width, help="values in the model's vectors")
 
 

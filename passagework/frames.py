@@ -6,7 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from passagework.session import shared_folder
 
@@ -42,18 +49,23 @@ class Measured:
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         return max(1, min(cores, self.bytes // MIN_TASK_BYTES), self.bytes // _TASK_BYTES)
 
+    def spread(self) -> DataFrame:
+        """The rows for costly work, dealt out anew if they lie in too few partitions."""
+        too_few = 2 * self.rows.rdd.getNumPartitions() <= self.tasks
+        return self.rows.repartition(self.tasks) if too_few else self.rows
+
 
 def measure(rows: DataFrame, **aggregates: Column) -> Measured:
     """Materialise ``rows``, and take their size and ``aggregates`` in the same pass."""
-    wanted = {"count": F.count("*"), "bytes": _total_bytes(rows.schema.fields), **aggregates}
+    wanted = {"count": F.count("*"), "bytes": total_bytes(rows.schema.fields), **aggregates}
     seen = Observation()
     saved = materialize(rows.observe(seen, *(value.alias(name) for name, value in wanted.items())))
     facts = seen.get
     return Measured(saved, facts.pop("count"), facts.pop("bytes"), facts)
 
 
-def _total_bytes(fields: list[StructField]) -> Column:
-    """An aggregate for the size of ``fields``: eight bytes each, plus any variable-length content."""
+def total_bytes(fields: list[StructField]) -> Column:
+    """An aggregate for the size of ``fields``: eight bytes each, plus variable-length content."""
     terms = [f"{8 * (len(fields) + 1)}L"]
     for field in fields:
         name, kind = f"`{field.name}`", field.dataType
@@ -64,62 +76,6 @@ def _total_bytes(fields: list[StructField]) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(terms)}), 0)")
 
 
-@dataclass(frozen=True)
-class KeySet:
-    """The distinct keys of a batch, prepared for looking them up in a much larger table.
-
-    Keys that measure small are broadcast, so the table is not shuffled. The ``span`` of the first
-    column is pushed down, so a table that is roughly in that order is mostly skipped.
-    """
-
-    keys: DataFrame
-    span: tuple[Column, Column]
-
-    @classmethod
-    def of(cls, rows: DataFrame, columns: Sequence[str]) -> "KeySet":
-        return materialize_with_keys(rows.select(*columns).distinct(), columns)[1]
-
-    @property
-    def columns(self) -> list[str]:
-        return self.keys.columns
-
-    def named(self, *columns: str) -> "KeySet":
-        """The same keys, for a table that calls their columns differently."""
-        return KeySet(self.keys.toDF(*columns), self.span)
-
-    def select_from(self, table: DataFrame) -> DataFrame:
-        """The rows of ``table`` that have one of the keys."""
-        in_span = table.where(F.col(self.columns[0]).between(*self.span))
-        return in_span.join(self.keys, self.columns, "left_semi").select(table.columns)
-
-    def remove_from(self, table: DataFrame) -> DataFrame:
-        """The other rows of ``table``."""
-        return table.join(self.keys, self.columns, "left_anti").select(table.columns)
-
-
-def materialize_with_keys(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, KeySet]:
-    """Materialise a batch, and take the size and span of its keys in the same pass."""
-    fields = [rows.schema[name] for name in columns]
-    batch = measure(
-        rows,
-        key_bytes=_total_bytes(fields),
-        low=F.min(columns[0]).cast("string"),
-        high=F.max(columns[0]).cast("string"),
-    )
-    keys = batch.rows.select(*columns).distinct()
-    if batch.facts["key_bytes"] <= MAX_BROADCAST_BYTES:
-        keys = F.broadcast(keys)
-    low, high = (F.lit(batch.facts[end]).cast(fields[0].dataType) for end in ("low", "high"))
-    return batch.rows, KeySet(keys, (low, high))
-
-
-def unstored(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``table``, which may be far larger. They are computed once."""
-    rows, offered = materialize_with_keys(rows, key)
-    taken = offered.select_from(table.select(*key)).distinct()
-    return rows.join(taken, list(key), "left_anti").select(rows.columns)
-
-
 def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Run ``write`` on ``rows`` and return their number without a second pass."""
     written = Observation()
@@ -139,7 +95,10 @@ def with_salt(rows: DataFrame, name: str) -> DataFrame:
 
 def is_one_of(column: str, values: Iterable[int | str]) -> Column:
     """``Column.isin`` for thousands of values, without a call into the JVM for each of them."""
-    literals = [f"string(X'{v.encode().hex()}')" if isinstance(v, str) else f"{v:d}" for v in values]
+    literals = [
+        f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}"
+        for value in values
+    ]
     return F.expr(f"`{column}` IN ({', '.join(literals)})") if literals else F.lit(False)
 
 

@@ -1,4 +1,4 @@
-"""Facts about one query-log record, read from its ``retrieved_chunks``, ``question`` and ``answer``."""
+"""Facts about one query-log record, read from its hits, its question and its answer."""
 
 import string
 

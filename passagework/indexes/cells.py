@@ -1,4 +1,4 @@
-"""An inverted-file index: rows are laid out by their nearest centre, and a search reads few cells."""
+"""An inverted-file index: rows are laid out by nearest centre, and a search reads few cells."""
 
 import math
 from functools import cached_property, reduce
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from passagework import linalg
-from passagework.frames import measure, unstored, write_counted
+from passagework.frames import measure, write_counted
 from passagework.functions.vectors import is_usable
+from passagework.joins import KeyedBatch
 from passagework.operators.blocks import DEFAULT_LIMITS, Limits
 from passagework.operators.clustering import fit_clusters, with_clusters
 from passagework.operators.encodings import PackedVectors
@@ -77,7 +78,7 @@ class CellIndex:
     def add(self, rows: DataFrame) -> int:
         """Index the usable rows with new keys and return their number. Nothing else is written."""
         packed = self._encoding.pack(rows.select(self._schema.names))
-        fresh = unstored(packed, self.rows(), CHUNK_KEY)
+        fresh = KeyedBatch.of(packed, CHUNK_KEY).new_to(self.rows())
         segment = self._versions.new_segment()
         count = _write_by_cell(fresh, self._centres_and_sizes[0], f"{segment}/rows")
         if count:

@@ -91,7 +91,7 @@ def _identified(store: DataFrame) -> DataFrame:
 
 
 def _fit(vectors: DataFrame, width: int) -> tuple[int, SignCodes]:
-    """The number of vectors, and the codes that fit them best if values are normally distributed."""
+    """The number of vectors, and the codes that fit best if values are normally distributed."""
     ship_package(vectors.sparkSession)
     plain = Vectors(width)
 
@@ -101,7 +101,8 @@ def _fit(vectors: DataFrame, width: int) -> tuple[int, SignCodes]:
             sums = np.concatenate([[len(units)], units.sum(axis=0), np.square(units).sum(axis=0)])
             yield pa.record_batch({"sums": linalg.to_lists(sums[None])})
 
-    parts = vectors.select("embedding").where(plain.fits()).mapInArrow(moments, "sums array<double>")
+    readable = vectors.select("embedding").where(plain.fits())
+    parts = readable.mapInArrow(moments, "sums array<double>")
     total = parts.groupBy(F.lit(True)).agg(sum_vectors("sums").alias("sums")).first()
     if total is None:
         return 0, SignCodes(width, [0.0] * width, [1.0] * width)

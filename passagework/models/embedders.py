@@ -8,6 +8,7 @@ from typing import Protocol
 import numpy as np
 from numpy.typing import ArrayLike
 
+from passagework.models.onnx import OnnxEmbedder
 from passagework.models.optional import genai_client, genai_quota, require
 from passagework.schemas import SNAPSHOT_WIDTH, STORE_WIDTH
 
@@ -21,6 +22,17 @@ class Embedder(Protocol):
     def __call__(self, texts: list[str]) -> ArrayLike: ...
 
 
+def checked_vectors(embedder: Embedder, reply: ArrayLike, count: int) -> np.ndarray:
+    """A model's reply to ``count`` texts as a matrix. Any other shape would pair them wrongly."""
+    matrix = np.asarray(reply)
+    if matrix.shape != (count, embedder.width):
+        raise ValueError(
+            f"{embedder.name} was asked for {count} vectors of width {embedder.width} "
+            f"but returned the shape {matrix.shape}"
+        )
+    return matrix
+
+
 @dataclass(frozen=True)
 class HashingEmbedder:
     """Signed word hashing (Weinberger et al., ICML 2009), the stand-in that needs no weights.
@@ -89,7 +101,7 @@ class GenAIEmbedder:
         return [embedding.values for embedding in reply.embeddings]
 
 
-_FAMILIES = {"sentence": SentenceEmbedder, "genai": GenAIEmbedder}
+_FAMILIES = {"sentence": SentenceEmbedder, "onnx": OnnxEmbedder, "genai": GenAIEmbedder}
 
 
 def embedder_named(name: str, width: int) -> Embedder:

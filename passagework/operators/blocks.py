@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from passagework import linalg
 from passagework.frames import MAX_BROADCAST_BYTES, Measured, is_one_of, measure, with_salt
+from passagework.joins import Lookup
 from passagework.operators.encodings import PackedVectors, Vectors
 from passagework.session import ship_package
 
@@ -76,12 +77,15 @@ class BlockJoin:
     within: str | None = None
     limits: Limits = DEFAULT_LIMITS
 
-    def run(self, questions: DataFrame, store: DataFrame) -> DataFrame:
-        ship_package(store.sparkSession)
+    def prepare(self, questions: DataFrame) -> Measured:
+        """The questions of the right width, materialised and measured for ``run``."""
         group = self.within
         if group and not isinstance(questions.schema[group].dataType, ArrayType):
             questions = questions.dropna(subset=group).withColumn(group, F.array(group))
-        asked = measure(questions.where(Vectors(self.encoding.width).fits()))
+        return measure(questions.where(Vectors(self.encoding.width).fits()))
+
+    def run(self, asked: Measured, store: DataFrame) -> DataFrame:
+        ship_package(store.sparkSession)
         if asked.count == 0:
             return store.sparkSession.createDataFrame([], self.schema).limit(0)
         if asked.bytes <= self.limits.broadcast_bytes:
@@ -115,16 +119,16 @@ class BlockJoin:
     def _tile(self, asked: Measured, store: DataFrame) -> DataFrame:
         packed = PackedVectors(self.encoding.width)
         questions = packed.pack(asked.rows)
-        if type(self.encoding) is Vectors:
-            encoding, stored = packed, packed.pack(store)
+        if isinstance(self.encoding, PackedVectors):
+            encoding, stored = self.encoding, store
         else:
-            encoding, stored = self.encoding, store.where(self.encoding.fits())
+            encoding, stored = packed, packed.pack(store, self.encoding)
 
         def score(left: pa.Table, right: pa.Table) -> pa.Table:
             blocks = Block(*packed.usable(left)), Block(*encoding.usable(right))
             return self.kernel(*blocks) if all(blocks) else pa.table({})
 
-        sides = [with_salt(side, "_salt") for side in (questions, stored)]
+        sides = [with_salt(side, "_draw") for side in (questions, stored)]
         # Blocks are counted from the store as it was given, so that counting reads no vectors.
         arrange = self._tiles_by_group if self.within else self._one_grid
         left, right = arrange(asked, store, sides)
@@ -160,12 +164,13 @@ class BlockJoin:
         )
         cores = store.sparkSession.sparkContext.defaultParallelism
         tasks = min(max(cores, (grids.facts["moved"] or 0) // limits.tile_rows), _MAX_TASKS)
-        grid = grids.for_join(limits.broadcast_bytes).select(group, "_across", "_down")
+        tile = [group, "_across", "_down"]
+        grid = Lookup(grids.rows.select(tile), [group], grids.bytes <= limits.broadcast_bytes)
         questions, stored = sides
         questions = questions.withColumn(group, F.explode(group))
         return [
-            side.repartition(tasks, *grid.columns).groupBy(grid.columns)
-            for side in _place(questions.join(grid, group), stored.join(grid, group))
+            side.repartition(tasks, *tile).groupBy(tile)
+            for side in _place(grid.join(questions), grid.join(stored))
         ]
 
 
@@ -173,7 +178,7 @@ def _place(questions: DataFrame, stored: DataFrame) -> Iterator[DataFrame]:
     """Turn both block counts into block numbers: one on a row's own side, all on the other."""
     for rows, own, other in (questions, "_across", "_down"), (stored, "_down", "_across"):
         every_block = F.sequence(F.lit(0).cast("long"), F.col(other) - 1)
-        placed = rows.withColumn(own, F.pmod("_salt", F.col(own))).drop("_salt")
+        placed = rows.withColumn(own, F.pmod("_draw", F.col(own))).drop("_draw")
         yield placed.withColumn(other, F.explode(every_block))
 
 

@@ -18,7 +18,7 @@ from passagework.operators.encodings import PackedVectors
 from passagework.session import ship_package
 
 # Centres are broadcast, so their number is limited to what fits here. Clusters then grow instead.
-MAX_CENTRE_BYTES = 1 << 30
+MAX_CENTRE_BYTES = 512 << 20
 
 _MAX_SEED_SAMPLE = 4096
 _SEED_ROWS_PER_CLUSTER = 10
@@ -137,7 +137,8 @@ def _assign(
     shared.destroy()
     occupied = centres[summary["cluster"].to_numpy()]
     sums = linalg.to_matrix(summary["total"], width)
-    return Clusters(occupied, summary["members"].to_numpy(), sums), summary["moved"].to_numpy().sum()
+    members, moved = (summary[name].to_numpy() for name in ("members", "moved"))
+    return Clusters(occupied, members, sums), moved.sum()
 
 
 def _first_guess(vectors: DataFrame, row_count: int, count: int, width: int) -> np.ndarray:

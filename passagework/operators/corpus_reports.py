@@ -85,7 +85,7 @@ def threshold_sweep(chunks: DataFrame, gates: Sequence[Gate]) -> DataFrame:
 
 
 def date_code_damage(documents: DataFrame, date_pattern: str = T.DATE_CODE) -> DataFrame:
-    """Each distinct word that date cleaning changes, what is left of it, and whether it was a date."""
+    """Each word that date cleaning changes, what is left of it, and whether it was a date."""
     word = F.col("word")
     return (
         documents.select("source", F.explode(T.words("text")).alias("word"))

@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passagework.frames import materialize
+from passagework.joins import Lookup
 from passagework.linalg import to_lists
 from passagework.models.calls import IN_PROCESS, CallPolicy
-from passagework.models.embedders import Embedder
+from passagework.models.embedders import Embedder, checked_vectors
 from passagework.operators.numbering import number_rows
 from passagework.session import ship_package
 
@@ -67,8 +67,8 @@ def embed_distinct(
     rows: DataFrame, text: str, embedder: Embedder, policy: CallPolicy = IN_PROCESS
 ) -> DataFrame:
     """Add ``embedding``, sending each distinct text to the model once."""
-    vectors = materialize(embed(rows.select(text).distinct(), text, embedder, policy))
-    return rows.drop("embedding").join(vectors, text, "left")
+    vectors = embed(rows.select(text).distinct(), text, embedder, policy)
+    return Lookup.of(vectors, [text]).join(rows.drop("embedding"), "left")
 
 
 def embed_in_report_batches(chunks: DataFrame, embedder: Embedder, policy: CallPolicy) -> DataFrame:
@@ -130,13 +130,8 @@ def _call_model(
         attempts[positions], waits[positions] = reply.attempts, reply.waited_seconds
         errors[positions] = reply.error
         if reply.error is None:
-            matrix = np.asarray(reply.value)
-            if matrix.shape != (len(positions), embedder.width):
-                raise ValueError(
-                    f"{embedder.name} was asked for {len(positions)} vectors of width "
-                    f"{embedder.width} but returned the shape {matrix.shape}"
-                )
-            vectors[positions], answered[positions] = matrix, True
+            vectors[positions] = checked_vectors(embedder, reply.value, len(positions))
+            answered[positions] = True
     columns = {
         "embedding": to_lists(vectors, answered & _have_words(texts)),
         "error": pa.array(errors, pa.string()),

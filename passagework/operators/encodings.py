@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagework import linalg
+from passagework.models.calls import IN_PROCESS
+from passagework.models.embedders import Embedder, checked_vectors
 from passagework.schemas import BYTES, struct
 from passagework.session import ship_package
 
@@ -36,6 +39,24 @@ class Vectors:
         return (rows, matrix) if sound.all() else (rows.take(np.flatnonzero(sound)), matrix[sound])
 
 
+@dataclass(frozen=True)
+class EmbeddedTexts(Vectors):
+    """Texts that an in-process model embeds as they are read, so no vector enters the JVM."""
+
+    embedder: Embedder
+
+    def fits(self) -> Column:
+        return F.col("embedding").isNotNull()
+
+    def matrix(self, column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        texts, matrix = column.to_pylist(), np.zeros((len(column), self.width))
+        worded = (row for row, text in enumerate(texts) if text.strip())
+        for rows in map(list, batched(worded, IN_PROCESS.batch_size)):
+            reply = self.embedder([texts[row] for row in rows])
+            matrix[rows] = checked_vectors(self.embedder, reply, len(rows))
+        return matrix
+
+
 @dataclass(frozen=True)
 class PackedVectors(Vectors):
     """Usable vectors as raw bytes, in single precision wherever that loses nothing.
@@ -44,19 +65,19 @@ class PackedVectors(Vectors):
     many times are packed first.
     """
 
-    def pack(self, rows: DataFrame) -> DataFrame:
-        """The rows with a usable plain ``embedding``, which is replaced by its packed form."""
-        plain = Vectors(self.width)
+    def pack(self, rows: DataFrame, given: Vectors | None = None) -> DataFrame:
+        """The rows with a usable ``embedding``, which is converted from the ``given`` encoding."""
+        given = given or Vectors(self.width)
 
         def convert(batches):
             for batch in batches:
-                others, matrix = plain.usable(pa.table(batch))
+                others, matrix = given.usable(pa.table(batch))
                 columns = [*others.columns, pa.array(self.to_bytes(matrix), pa.binary())]
                 yield from pa.table(columns, [*others.column_names, "embedding"]).to_batches()
 
         ship_package(rows.sparkSession)
         schema = struct(rows.drop("embedding").schema, embedding=BYTES).toNullable()
-        return rows.where(plain.fits()).mapInArrow(convert, schema)
+        return rows.where(given.fits()).mapInArrow(convert, schema)
 
     def to_bytes(self, matrix: np.ndarray) -> Iterable[bytes]:
         with np.errstate(over="ignore"):

@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagework.frames import literal_array, literal_rows
+from passagework.functions import text as T
 from passagework.models.embedders import Embedder
-from passagework.operators.embedding import embed
-from passagework.operators.search import nearest
+from passagework.operators import quality
+from passagework.operators.chunking import Chunking, long_chunks
+from passagework.operators.search import nearest_texts
 from passagework.schemas import CHUNK_KEY
 
+CLEANING_VARIANTS = ("raw", "cleaned", "gated")
+
 _PAIR = ["query_id", "source"]
 
 
@@ -67,13 +71,29 @@ def retrieval_metrics(
     return grid.join(means, grid.columns, "left").fillna(0, "question_count")
 
 
-def stack_corpora(corpora: Mapping[str, DataFrame]) -> DataFrame:
-    """Several sets of chunks as one, told apart by ``variant``."""
-    parts = [
-        chunks.select(F.lit(name).alias("variant"), "source", "chunk")
-        for name, chunks in corpora.items()
+def corpora_by_size(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """The chunks of more than half of each size, with the size as ``variant``. Cleans only once."""
+    cuts = [
+        F.struct(F.lit(size).alias("size"), T.word_windows("text", size).alias("chunks"))
+        for size in sizes
     ]
-    return reduce(DataFrame.union, parts)
+    return (
+        documents.withColumn("text", T.clean_text("text"))
+        .select("source", F.inline(F.array(*cuts)))
+        .select("source", "size", F.explode("chunks").alias("chunk"))
+        .where(2 * T.normalized_word_count("chunk") > F.col("size"))
+        .select(F.col("size").cast("string").alias("variant"), "source", "chunk")
+    )
+
+
+def corpora_by_cleaning(documents: DataFrame, gate: quality.Gate = quality.LOCAL) -> DataFrame:
+    """The chunks with date codes, without them, and after the gate too, each as a ``variant``."""
+    raw, cleaned, gated = CLEANING_VARIANTS
+    untouched = long_chunks(documents, Chunking(date_pattern=None))
+    variants = F.when(quality.passes(gate), F.lit([cleaned, gated])).otherwise(F.lit([cleaned]))
+    return untouched.select(F.lit(raw).alias("variant"), "source", "chunk").union(
+        quality.with_counts(long_chunks(documents)).select(F.explode(variants), "source", "chunk")
+    )
 
 
 def compare_corpora(
@@ -86,13 +106,11 @@ def compare_corpora(
 ) -> DataFrame:
     """Embed, search and measure all variants of a corpus together, once, at the largest k."""
     corpus = F.col("variant").alias("corpus")
-    asked = (
-        embed(questions, "question", embedder)
-        .withColumn("variant", F.explode(F.lit(list(variants))))
-        .select("query_id", "variant", corpus, "embedding")
+    asked = questions.withColumn("variant", F.explode(F.lit(list(variants)))).select(
+        "query_id", "variant", corpus, F.col("question").alias("text")
     )
-    stored = embed(stacked, "chunk", embedder).select(corpus, "source", "embedding")
-    hits = nearest(asked, stored, max(ks), embedder.width, within="corpus")
+    stored = stacked.select(corpus, "source", F.col("chunk").alias("text"))
+    hits = nearest_texts(asked, stored, max(ks), embedder, within="corpus")
     return retrieval_metrics(hits, relevant, ks, variants)
 
 
@@ -101,7 +119,8 @@ def compare_hit_lists(
 ) -> DataFrame:
     """Per question, the chunks in each named list, those in all lists, and the relevant ones."""
     parts = [
-        hits.select("query_id", *CHUNK_KEY, F.lit(name).alias("list")) for name, hits in lists.items()
+        hits.select("query_id", *CHUNK_KEY, F.lit(name).alias("list"))
+        for name, hits in lists.items()
     ]
     listed = {name: F.array_contains("lists", name) for name in lists}
     conditions = {

@@ -46,7 +46,7 @@ def split_pages(extracted: DataFrame) -> DataFrame:
 
 
 def assemble(extracted: DataFrame) -> DataFrame:
-    """Replace ``page_texts`` by ``text``, the pages joined by spaces, and ``pages``, their number."""
+    """Replace ``page_texts`` by ``text``, the pages joined by spaces, and ``pages``."""
     return extracted.withColumns(
         {
             "text": F.array_join("page_texts", " ", null_replacement=""),

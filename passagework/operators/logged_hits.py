@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from passagework.functions import prompts
 from passagework.functions import records as R
 from passagework.functions.text import digest
+from passagework.joins import Lookup
 from passagework.schemas import CHUNK_KEY
 
 
@@ -16,8 +17,8 @@ def rebuild_prompts(log: DataFrame, store: DataFrame) -> DataFrame:
     )
     hit = F.struct("rank", "chunk_index", F.coalesce("full_text", "chunk").alias("chunk_text"))
     contexts = (
-        _ranked_hits(log)
-        .join(texts, [*CHUNK_KEY, "chunk"], "left")
+        Lookup.of(texts, [*CHUNK_KEY, "chunk"])
+        .join(_ranked_hits(log), "left")
         .groupBy("log_id")
         .agg(
             F.count("full_text").cast("int").alias("resolved_hits"),
@@ -42,7 +43,8 @@ def resolve_sources(log: DataFrame, store: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("candidates"), F.min("source").alias("candidate"))
     )
     unnamed = _ranked_hits(log).where(F.col("present") & F.col("source").isNull())
-    return unnamed.join(fitting, ["chunk_index", "chunk"], "left").select(
+    matched = Lookup.of(fitting, ["chunk_index", "chunk"]).join(unnamed, "left")
+    return matched.select(
         "log_id",
         "rank",
         "chunk_index",
@@ -53,10 +55,9 @@ def resolve_sources(log: DataFrame, store: DataFrame) -> DataFrame:
 
 def source_usage(store: DataFrame, log: DataFrame) -> DataFrame:
     """Per stored report, how much of it is retrieved, how often, and when it last was."""
-    stored = store.select(CHUNK_KEY).distinct()
+    stored = Lookup.of(store.select(CHUNK_KEY).distinct(), CHUNK_KEY)
     usage = (
-        log.select("log_id", "logged_at", F.inline(R.hit_keys()))
-        .join(stored, CHUNK_KEY, "left_semi")
+        stored.join(log.select("log_id", "logged_at", F.inline(R.hit_keys())), "left_semi")
         .groupBy("source")
         .agg(
             F.count_distinct("chunk_index").alias("used_chunks"),
@@ -65,7 +66,7 @@ def source_usage(store: DataFrame, log: DataFrame) -> DataFrame:
             F.max("logged_at").alias("last_retrieved"),
         )
     )
-    sizes = stored.groupBy("source").agg(F.count("*").alias("stored_chunks"))
+    sizes = stored.rows.groupBy("source").agg(F.count("*").alias("stored_chunks"))
     return sizes.join(usage, "source", "left").fillna(0)
 
 
@@ -75,52 +76,44 @@ def most_retrieved(log: DataFrame, top: int = 20) -> DataFrame:
     order = [F.desc("distinct_questions"), F.desc("queries"), *CHUNK_KEY]
     rank = F.row_number().over(Window.partitionBy("week").orderBy(*order))
     return (
-        log.select(
-            monday.alias("week"),
-            digest("question").alias("question"),
-            F.array_distinct(R.hit_keys()).alias("keys"),
-        )
-        .select("week", "question", F.inline_outer("keys"))
-        .dropna(subset="source")
+        log.withColumns({"week": monday, "question": digest("question"), "keys": R.hit_keys()})
+        .select("week", "question", F.inline(F.array_distinct("keys")))
         .groupBy("week", *CHUNK_KEY)
-        .agg(F.count_distinct("question").alias("distinct_questions"), F.count("*").alias("queries"))
+        .agg(
+            F.count_distinct("question").alias("distinct_questions"), F.count("*").alias("queries")
+        )
         .select("week", rank.alias("rank"), *CHUNK_KEY, "distinct_questions", "queries")
         .where(F.col("rank") <= top)
     )
 
 
 def replay(log: DataFrame, questions: DataFrame, hits: DataFrame, store: DataFrame) -> DataFrame:
-    """Compare each logged answer to a standing question with ``hits``, that question's hits today."""
+    """Compare each logged answer to a standing question with that question's ``hits`` today."""
     standing = questions.groupBy("question").agg(F.min("query_id").alias("query_id"))
     today = hits.groupBy("query_id").agg(
         F.collect_set(F.struct(*CHUNK_KEY)).alias("current_keys"),
         F.min_by("score", "rank").alias("current_top_score"),
     )
-    records = log.select(
-        "log_id",
-        "question",
-        F.array_distinct(R.hit_keys()).alias("keys"),
-        R.top_score().alias("logged_top_score"),
-    ).join(standing, "question")
-    still_stored = (
-        records.select("log_id", F.inline("keys"))
-        .join(store.select(CHUNK_KEY).distinct(), CHUNK_KEY, "left_semi")
-        .groupBy("log_id")
-        .agg(F.count("*").cast("int").alias("still_stored"))
+    logged = log.select(
+        "log_id", "question", R.hit_keys().alias("keys"), R.top_score().alias("logged_top_score")
+    )
+    keys = (
+        Lookup.of(standing.join(today, "query_id", "left"), ["question"])
+        .join(logged)
+        .withColumn("key", F.explode_outer(F.array_distinct("keys")))
+        .withColumn("is_retrieved", F.array_contains("current_keys", F.col("key")))
     )
+    stored = Lookup.of(store.groupBy(CHUNK_KEY).agg(F.count("*").alias("copies")), CHUNK_KEY)
+    record, scores = ["log_id", "query_id"], ["logged_top_score", "current_top_score"]
     return (
-        records.join(still_stored, "log_id", "left")
-        .join(today, "query_id", "left")
-        .select(
-            "log_id",
-            "query_id",
-            F.size("keys").alias("logged_keys"),
-            "still_stored",
-            F.array_size(F.array_intersect("keys", "current_keys")).alias("still_retrieved"),
-            "logged_top_score",
-            "current_top_score",
+        stored.join(keys.select(*record, *scores, "key.*", "is_retrieved"), "left")
+        .groupBy(record)
+        .agg(
+            F.count("source").cast("int").alias("logged_keys"),
+            F.count("copies").cast("int").alias("still_stored"),
+            F.count_if("is_retrieved").cast("int").alias("still_retrieved"),
+            *(F.max(name).alias(name) for name in scores),
         )
-        .fillna(0, ["still_stored", "still_retrieved"])
     )
 
 

@@ -44,7 +44,7 @@ def with_counts(chunks: DataFrame) -> DataFrame:
 
 
 def reject_reason(thresholds: dict | Column) -> Column:
-    """The first rule that counted chunks break, or null. ``thresholds`` has the fields of ``Gate``."""
+    """The first rule that a counted chunk breaks, if any. ``thresholds`` has a gate's fields."""
     characters, digits = F.col("char_count"), F.col("digit_count")
     all_words, labels = F.col("word_count"), F.col("hyphen_words")
     return (

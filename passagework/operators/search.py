@@ -7,15 +7,18 @@ and is not zero.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagework import linalg
 from passagework.frames import measure
 from passagework.functions.text import digest
 from passagework.functions.vectors import is_usable, ranking_score
+from passagework.joins import Lookup
+from passagework.models.embedders import Embedder
 from passagework.operators.blocks import DEFAULT_LIMITS, BlockJoin, Limits
-from passagework.operators.encodings import Vectors
+from passagework.operators.embedding import embed
+from passagework.operators.encodings import EmbeddedTexts, Vectors
 from passagework.operators.kernels import BestRows, Histogram
 from passagework.schemas import DOUBLE, INT, LONG, STORE_WIDTH, struct
 from passagework.session import ship_package
@@ -52,15 +55,21 @@ def nearest(
     payload = [name for name in store.columns if name != "embedding"]
     schema = struct(questions.select(keys).schema, store.select(payload).schema, score=DOUBLE)
     kernel = BestRows(k, keys, payload, one_per)
-    hits = BlockJoin(kernel, schema.toNullable(), encoding, within, limits).run(questions, store)
+    join = BlockJoin(kernel, schema.toNullable(), encoding, within, limits)
+    asked = join.prepare(questions)
+    hits = join.run(asked, store)
 
-    def rank_among(*group: str) -> Column:
-        order = [ranking_score(F.col("score")).desc(), *payload]
-        return F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    def best(rows: DataFrame, count: int, *group: str) -> DataFrame:
+        window = Window.partitionBy(*group).orderBy(ranking_score(F.col("score")).desc(), *payload)
+        return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= count)
 
     if one_per:
-        hits = hits.withColumn("rank", rank_among(*keys, one_per)).where(F.col("rank") == 1)
-    hits = hits.withColumn("rank", rank_among(*keys)).where(F.col("rank") <= k)
+        hits = best(hits, 1, *keys, one_per)
+    # With fewer questions than cores, merge in two steps, so no task gets every block's hits.
+    lanes = store.sparkSession.sparkContext.defaultParallelism // max(1, asked.count)
+    if lanes > 1:
+        hits = best(hits.withColumn("_lane", F.spark_partition_id() % lanes), k, *keys, "_lane")
+    hits = best(hits, k, *keys)
     return hits.select(*keys, "rank", *payload, "score", (1 - F.col("score")).alias("distance"))
 
 
@@ -72,6 +81,18 @@ def nearest_passages(
     return nearest(questions.select(key, "embedding"), store, k, width)
 
 
+def nearest_texts(
+    questions: DataFrame, store: DataFrame, k: int, embedder: Embedder, **options
+) -> DataFrame:
+    """``nearest`` for two sides that have a ``text`` column in place of ``embedding``.
+
+    The store is embedded by an in-process model while it is searched, and its vectors are not kept.
+    """
+    asked = embed(questions, "text", embedder, precision="double").drop("text")
+    stored = store.withColumnRenamed("text", "embedding")
+    return nearest(asked, stored, k, EmbeddedTexts(embedder.width, embedder), **options)
+
+
 def distinct_passages(
     questions: DataFrame, store: DataFrame, k: int, width: int = STORE_WIDTH
 ) -> DataFrame:
@@ -94,7 +115,7 @@ def score_histogram(
     keys = [name for name in questions.columns if name != "embedding"]
     schema = struct(questions.select(keys).schema, bucket=INT, chunk_count=LONG).toNullable()
     join = BlockJoin(Histogram(keys, buckets_per_unit), schema, Vectors(width), limits=limits)
-    counts = join.run(questions, store.select("embedding"))
+    counts = join.run(join.prepare(questions), store.select("embedding"))
     from_the_top = Window.partitionBy(*keys).orderBy(F.desc("bucket"))
     return (
         counts.groupBy(*keys, "bucket")
@@ -117,14 +138,17 @@ def score_pairs(
     """
     ship_package(store.sparkSession)
     on = [name for name in pairs.columns if name != "query_id"]
-    usable = is_usable("embedding", width)
-    asked = measure(questions.select("query_id", "embedding").where(usable))
+    asked = measure(questions.select("query_id", "embedding").where(is_usable("embedding", width)))
     stored = store.select(*on, "embedding")
     if asked.bytes <= limits.broadcast_bytes:
         scores = _score_against_broadcast(pairs, asked.rows, stored, on, width)
-    else:
-        scores = _score_side_by_side(pairs, asked.rows, stored.where(usable), on, width)
-    return scores.groupBy(pairs.columns).agg(F.max("score").alias("score"))
+        return scores.groupBy(pairs.columns).agg(F.max("score").alias("score"))
+
+    # Otherwise each pair is a question of its own, which searches only the rows that it names.
+    named = F.to_json(F.struct(*on)).alias("_named")
+    listed = Lookup(asked.rows, ["query_id"], is_small=False).join(pairs.dropna().distinct())
+    sides = listed.select("*", named), stored.select(named, "embedding")
+    return nearest(*sides, 1, width, within="_named", limits=limits).select(*pairs.columns, "score")
 
 
 def _score_against_broadcast(
@@ -140,7 +164,8 @@ def _score_against_broadcast(
             vectors, norms = linalg.with_norms(vectors)
             askers = stored["askers"].combine_chunks()
             ids, rows = askers.flatten(), askers.value_parent_indices().to_numpy()
-            lines, order, starts = linalg.runs(pc.index_in(ids, shared.value["query_id"]).to_numpy())
+            line_of_pair = pc.index_in(ids, shared.value["query_id"]).to_numpy()
+            lines, order, starts = linalg.runs(line_of_pair)
             products = np.empty(len(rows))
             for line, its_pairs in zip(lines, np.split(order, starts[1:])):
                 products[its_pairs] = vectors[rows[its_pairs]] @ asked[line]
@@ -152,16 +177,4 @@ def _score_against_broadcast(
     known = pairs.join(F.broadcast(questions.select("query_id")), "query_id", "left_semi")
     askers = known.groupBy(on).agg(F.collect_set("query_id").alias("askers"))
     schema = struct(pairs.select(*on, "query_id").schema, score=DOUBLE).toNullable()
-    return store.where(plain.fits()).join(askers, on).mapInArrow(score, schema)
-
-
-def _score_side_by_side(
-    pairs: DataFrame, questions: DataFrame, store: DataFrame, on: list[str], width: int
-) -> DataFrame:
-    def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
-        units = (linalg.unit_rows(linalg.to_matrix(side, width)) for side in (left, right))
-        return pa.array(linalg.paired_cosines(*units))
-
-    asked = pairs.distinct().join(questions.withColumnRenamed("embedding", "asked"), "query_id")
-    score = F.arrow_udf(cosine, DOUBLE)("asked", "embedding")
-    return store.join(asked, on).withColumn("score", score)
+    return Lookup.of(askers, on).join(store.where(plain.fits())).mapInArrow(score, schema)

@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from passagework.frames import materialize
 from passagework.functions import vectors as V
 from passagework.functions.text import digest
+from passagework.models.calls import RATE_LIMITED, CallPolicy
 from passagework.operators import quality
-from passagework.schemas import CHUNK_KEY
+from passagework.operators.search import PASSAGE, nearest
+from passagework.operators.store_rows import complete, unfinished
+from passagework.schemas import CHUNK_KEY, STORE_WIDTH
 
 # Gaps are traced within stretches of 2**16 indexes, so one huge report makes many small windows.
 _STRETCH_BITS = 16
 
 
 def embedding_profile(store: DataFrame) -> DataFrame:
-    """Per vector width (-1 for null): broken vectors, the others' lengths, and five sample values."""
+    """Per vector width (-1 for null): broken vectors, the others' lengths, and sample values."""
     magnitude = V.largest_magnitude("embedding")
     state = (
         F.when(F.col("width") <= 0, "absent")
@@ -72,7 +75,9 @@ def reconcile(chunks: DataFrame, store: DataFrame, gate: quality.Gate = quality.
     )
 
 
-def index_gaps(store: DataFrame, chunks: DataFrame, gate: quality.Gate = quality.CLOUD) -> DataFrame:
+def index_gaps(
+    store: DataFrame, chunks: DataFrame, gate: quality.Gate = quality.CLOUD
+) -> DataFrame:
     """Each run of indexes that a stored report lacks below its highest one.
 
     ``known_chunks`` of them exist in ``chunks``. ``lost_chunks`` of those pass the gate, so they
@@ -95,7 +100,8 @@ def index_gaps(store: DataFrame, chunks: DataFrame, gate: quality.Gate = quality
         window = Window.partitionBy(*group).orderBy(order)
         return F.max("stored_index").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    stretches = indexes.groupBy("source", "stretch").agg(F.max("stored_index").alias("stored_index"))
+    highest = F.max("stored_index").alias("stored_index")
+    stretches = indexes.groupBy("source", "stretch").agg(highest)
     carried = stretches.select(
         "source", "stretch", last_stored_before("source", order="stretch").alias("carried")
     )
@@ -128,3 +134,55 @@ def id_collisions(store: DataFrame) -> DataFrame:
         )
         .where(F.col("key_count") > 1)
     )
+
+
+def backlog(
+    chunks: DataFrame,
+    store: DataFrame,
+    policy: CallPolicy = RATE_LIMITED,
+    gate: quality.Gate = quality.CLOUD,
+    width: int = STORE_WIDTH,
+) -> DataFrame:
+    """Per report, the clean chunks without a usable vector, and what embedding them would take.
+
+    ``paused_seconds`` is summed over callers, so several of them share it.
+    """
+    lengths = (
+        quality.clean_chunks(chunks, gate)
+        .groupBy(CHUNK_KEY)
+        .agg(F.length(F.min("chunk")).alias("characters"))
+    )
+    calls = F.ceil(F.count("*") / policy.batch_size)
+    return (
+        unfinished(lengths, store, width)
+        .groupBy("source")
+        .agg(
+            F.count("*").alias("pending_chunks"),
+            F.sum("characters").alias("characters"),
+            calls.alias("calls"),
+            (calls * float(policy.pause_seconds)).alias("paused_seconds"),
+        )
+    )
+
+
+def drift(
+    inserts: DataFrame, store: DataFrame, min_cosine: float = 0.9, width: int = STORE_WIDTH
+) -> DataFrame:
+    """Per indexing run, the cosines between its vectors and the stored ones of unchanged chunks.
+
+    The same model gives the same text the same vector, so a mean below ``min_cosine`` marks the run
+    as ``drifted``. A chunk that is stored several times is compared with its closest copy.
+    """
+    content = F.sha2(F.to_json(F.struct(*PASSAGE)), 256).alias("content")
+    offered = complete(inserts).select("insert_id", "source", "run_at", content, "embedding")
+    stored = store.select(content, "embedding")
+    return (
+        nearest(offered.dropDuplicates(["insert_id"]), stored, 1, width, within="content")
+        .groupBy("source", "run_at")
+        .agg(
+            F.count("*").alias("compared_chunks"),
+            F.avg("score").alias("mean_cosine"),
+            F.min("score").alias("min_cosine"),
+        )
+        .withColumn("drifted", F.col("mean_cosine") < min_cosine)
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.vectors import is_usable
+from passagework.joins import KeyedBatch, Lookup
 from passagework.schemas import CHUNK_KEY
 
 REQUIRED = ("doc_id", "source", "chunk_index", "chunk_text")
@@ -52,23 +53,22 @@ def newest(inserts: DataFrame) -> DataFrame:
 def latest_runs(inserts: DataFrame) -> DataFrame:
     """Per source, the complete rows of its latest run, one for each chunk index."""
     latest = complete(inserts).groupBy("source").agg(F.max("run_at").alias("run_at"))
-    return newest(inserts.join(latest, ["source", "run_at"], "left_semi").select(inserts.columns))
+    return newest(Lookup.of(latest, ["source", "run_at"]).join(inserts, "left_semi"))
 
 
-def not_outdated(
-    rows: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]
-) -> DataFrame:
+def not_outdated(batch: KeyedBatch, stored: DataFrame, version: Sequence[str]) -> DataFrame:
     """The rows for whose key no greater ``version`` is stored. Any version beats a missing one."""
-    current = stored.groupBy(*key).agg(F.max(F.struct(*version)).alias("_current"))
+    rivals = batch.select_from(stored.select(*batch.keys.key, *version))
+    current = rivals.groupBy(batch.keys.key).agg(F.max(F.struct(*version)).alias("_current"))
     is_outdated = F.coalesce(F.struct(*version) < F.col("_current"), F.lit(False))
-    return rows.join(current, list(key), "left").where(~is_outdated).select(rows.columns)
+    return batch.join_per_key(current, "left").where(~is_outdated).drop("_current")
 
 
 def unfinished(wanted: DataFrame, stored: DataFrame, width: int) -> DataFrame:
-    """The wanted rows whose key has no usable vector yet. ``reason`` is ``absent`` or ``unusable``."""
+    """The wanted rows whose key has no usable vector yet, with the ``reason`` for that."""
     progress = stored.groupBy(CHUNK_KEY).agg(F.max(is_usable("embedding", width)).alias("_done"))
     reason = F.when(F.col("_done").isNull(), "absent").when(~F.col("_done"), "unusable")
-    marked = wanted.join(progress, CHUNK_KEY, "left").select(*wanted.columns, reason.alias("reason"))
+    marked = wanted.join(progress, CHUNK_KEY, "left").withColumn("reason", reason).drop("_done")
     return marked.dropna(subset="reason")
 
 

@@ -6,8 +6,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagework.frames import KeySet, Measured, measure, unstored
+from passagework.frames import Measured, measure
 from passagework.functions.text import has_words
+from passagework.joins import KeyedBatch, Lookup
 from passagework.models.calls import IN_PROCESS, RATE_LIMITED, CallPolicy
 from passagework.models.embedders import Embedder
 from passagework.operators import quality, store_rows
@@ -64,7 +65,8 @@ def embed_chunk_files(
 ) -> tuple[DataFrame, Counts]:
     """Embed the chunks in a folder of chunk files that pass the gate, and store nothing."""
     clean = quality.clean_chunks(validate_chunks(spark, chunk_folder).good, gate)
-    result = measure(embed(clean, "chunk", embedder, policy, "double"), vectors=F.count("embedding"))
+    embedded = embed(clean, "chunk", embedder, policy, "double")
+    result = measure(embedded, vectors=F.count("embedding"))
     return result.rows, report("embed", clean=result.count, embedded=result.facts["vectors"])
 
 
@@ -97,8 +99,8 @@ def build_store(
     """
     store.bind(embedder)
     chunks = load_chunk_files(spark, chunk_folder, store.folder)
-    clean = measure(quality.clean_chunks(chunks, gate).select(*CHUNK_KEY, "chunk"))
-    pending = measure(store_rows.from_chunks(unstored(clean.rows, store.read(), CHUNK_KEY)))
+    clean = KeyedBatch.of(quality.clean_chunks(chunks, gate).select(*CHUNK_KEY, "chunk"), CHUNK_KEY)
+    pending = measure(store_rows.from_chunks(clean.new_to(store.read())))
     embedded = uploaded = 0
     for rows, count in _embedded_instalments(pending, store, embedder, policy):
         embedded += count
@@ -123,7 +125,8 @@ def resume_build(
     pending = measure(store_rows.unfinished(wanted, store.read(), embedder.width))
     embedded = 0
     for rows, count in _embedded_instalments(pending, store, embedder, policy):
-        store.table.replace(KeySet.of(rows.where(F.col("reason") == "unusable"), CHUNK_KEY), rows)
+        broken = rows.where(F.col("reason") == "unusable").select(CHUNK_KEY)
+        store.table.replace(KeyedBatch.of(broken), rows)
         embedded += count
     return report("resume", embedded=embedded, failed=pending.count - embedded)
 
@@ -142,8 +145,8 @@ def reembed(
     wordless = texts.where(~has_words("chunk_text")).withColumn("reason", F.lit("no words"))
     set_aside = new.set_aside.overwrite(wordless)
 
-    finished = new.read().select(CHUNK_KEY).distinct()
-    pending = measure(texts.where(has_words("chunk_text")).join(finished, CHUNK_KEY, "left_anti"))
+    finished = Lookup.of(new.read().select(CHUNK_KEY).distinct(), CHUNK_KEY)
+    pending = measure(finished.join(texts.where(has_words("chunk_text")), "left_anti"))
     for part in _instalments(pending, policy.rows_per_commit):
         new.table.append(embed(part, "chunk_text", embedder, policy, "double"))
     new.table.set_properties(under_construction=False)
@@ -169,7 +172,7 @@ def _instalments(pending: Measured, size: int) -> Iterator[DataFrame]:
     """Split rows into parts of about ``size``, keeping the rows of a key together."""
     count = math.ceil(pending.count / size)
     if count == 1:
-        yield pending.rows
+        yield pending.spread()
     elif count > 1:
         spark = pending.rows.sparkSession
         folder = f"{scratch_folder(spark, 'instalments')}/rows"

@@ -24,7 +24,7 @@ def manifest(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 
 def announced_paths(notifications: DataFrame) -> DataFrame:
-    """A work list for ``ingest_paths``: every path that the object store has reported as written."""
+    """A work list for ``ingest_paths``: every path that the object store reported as written."""
     return notifications.where(F.col("event_type") == "finalize").select("path")
 
 

@@ -16,8 +16,10 @@ from passagework.operators.search import PASSAGE, nearest_passages, score_pairs
 from passagework.schemas import STORE_WIDTH
 
 
-def group_into_topics(questions: DataFrame, topics: int = 12, width: int = STORE_WIDTH) -> DataFrame:
-    """Give each usable question a ``topic`` and its ``similarity`` to that topic's mean direction."""
+def group_into_topics(
+    questions: DataFrame, topics: int = 12, width: int = STORE_WIDTH
+) -> DataFrame:
+    """Give each usable question a ``topic`` and its ``similarity`` to that topic's direction."""
     packed = measure(PackedVectors(width).pack(questions))
     clusters = fit_clusters(packed, topics, width, max_moved=0.02)
     grouped = with_clusters(packed.rows, clusters.centres, clusters.directions)
@@ -29,7 +31,7 @@ def search_with_corpus_model(
 ) -> DataFrame:
     """Learn and save an embedder from the store's texts, and search those texts with it."""
     spark = store.sparkSession
-    corpus = materialize(store.select(PASSAGE).where(has_words("chunk_text")).distinct())
+    corpus = measure(store.select(PASSAGE).where(has_words("chunk_text")).distinct()).spread()
     fit_latent_embedder(corpus, "chunk_text").save(spark, model_folder)
     model = LatentEmbedder.load(spark, model_folder)
 
@@ -42,7 +44,8 @@ def search_with_corpus_model(
         return embed(rows, text, model).withColumn("embedding", widened)
 
     asked = embedded(questions, "question", unknown, never)
-    return nearest_passages(asked, embedded(corpus, "chunk_text", never, unknown), k, model.width + 2)
+    stored = embedded(corpus, "chunk_text", never, unknown)
+    return nearest_passages(asked, stored, k, model.width + 2)
 
 
 def calibrate_scores(

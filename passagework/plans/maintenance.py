@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passagework.frames import KeySet, materialize_with_keys, measure, unstored
+from passagework.frames import measure
 from passagework.functions.vectors import is_usable
+from passagework.joins import KeyedBatch
 from passagework.operators import store_rows
 from passagework.operators.numbering import number_rows
 from passagework.plans.counts import Counts, report
@@ -22,7 +23,7 @@ from passagework.sources.vector_store import VectorStore
 def append(store: VectorStore, inserts: DataFrame) -> Counts:
     """Add the first row of each key that is not stored yet. Stored rows stay as they are."""
     rejected = _reject_incomplete(store, inserts)
-    fresh = store_rows.first_delivered(unstored(inserts, store.read(), CHUNK_KEY))
+    fresh = KeyedBatch.of(store_rows.first_delivered(inserts), CHUNK_KEY).new_to(store.read())
     accepted = store_rows.complete(inserts).select("insert_id").distinct().count()
     appended = store.table.append(fresh.drop(*store_rows.VERSION))
     return report("append", appended=appended, skipped=accepted - appended, rejected=rejected)
@@ -43,13 +44,14 @@ def replace_sources(store: VectorStore, inserts: DataFrame) -> Counts:
 
 
 def purge(store: VectorStore, notifications: DataFrame) -> DataFrame:
-    """Remove the reports whose last event is a delete. Returns their ``source`` and ``deleted_at``."""
+    """Remove the reports whose last event is a delete, and return each with its ``deleted_at``."""
     events = store_rows.deciding_events(notifications)
     deleted = events.where(F.col("event_type") == "delete").select(
         F.col("path").alias("source"), F.col("event_time").alias("deleted_at")
     )
-    store.table.replace(KeySet.of(deleted, ["source"]))
-    return deleted
+    batch = KeyedBatch.of(deleted, ["source"])
+    store.table.replace(batch)
+    return batch.rows
 
 
 def compact(store: VectorStore, width: int = STORE_WIDTH) -> Counts:
@@ -82,9 +84,8 @@ def _reject_incomplete(store: VectorStore, inserts: DataFrame) -> int:
 def _merge(store: VectorStore, rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> int:
     """Put ``rows`` in place of the stored rows of their keys, unless outdated, and count them."""
     stored = store.table.read()
-    rows, keys = materialize_with_keys(rows, key)
+    batch = KeyedBatch.of(rows, key)
     if set(version) <= set(stored.columns):
-        current = store_rows.not_outdated(rows, keys.select_from(stored), key, version)
-        rows, keys = materialize_with_keys(current, key)
-    store.table.replace(keys, rows)
-    return rows.count()
+        batch = KeyedBatch.of(store_rows.not_outdated(batch, stored, version), key)
+    store.table.replace(batch, batch.rows)
+    return batch.count

@@ -1,4 +1,4 @@
-"""Queries that answer the standing questions. The quoting stand-in answers unless a model is given."""
+"""Queries that answer the standing questions. A stand-in answers unless a model is given."""
 
 from datetime import datetime
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.models.embedders import Embedder, HashingEmbedder
-from passagework.operators.answering import OFFLINE_ANSWERER, Answerer
+from passagework.operators.answering import OFFLINE_ANSWERER, Answerer, prompt_sizes
+from passagework.operators.search import nearest_passages
 from passagework.plans.asking import ask, ask_snapshot
 from passagework.plans.indexing import save_snapshot
 from passagework.queries import sql_parts as sql
@@ -51,7 +52,7 @@ FROM questions LEFT JOIN hits USING (query_id) GROUP BY query_id, question"""
 def ask_store(
     spark: SparkSession, data_dir: str, answerer: Answerer = OFFLINE_ANSWERER
 ) -> DataFrame:
-    """Answer each question from its five nearest rows of the vector table, with a readable report."""
+    """Answer each question from its five nearest stored rows, with a readable report."""
     questions = read_table(spark, data_dir, "questions")
     return ask(questions, read_table(spark, data_dir, "vector_store"), answerer=answerer).select(
         "query_id",
@@ -101,3 +102,20 @@ SELECT unnest({[time.isoformat() for time in _LOG_TIMES]})::TIMESTAMP AS logged_
        substr(chunk_text, 1, 200) AS preview, answer
 FROM hits JOIN (SELECT query_id, {sql.QUOTED_ANSWER} AS answer FROM hits GROUP BY query_id)
 USING (query_id)"""
+
+
+def prompt_size_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a larger k costs in prompt length, to set against the recall that it gains."""
+    questions = read_table(spark, data_dir, "questions")
+    hits = nearest_passages(questions, read_table(spark, data_dir, "vector_store"), 10)
+    return prompt_sizes(questions, hits, [1, 3, 5, 8, 10])
+
+
+PROMPT_SIZES_SQL = f"""
+SELECT k, count(*) AS question_count, avg(size) AS mean_length, max(size) AS max_length,
+       avg(sources) AS mean_sources
+FROM (SELECT k, length({sql.PROMPT}) AS size, count(DISTINCT source) AS sources
+      FROM (SELECT query_id, question, unnest([1, 3, 5, 8, 10]) AS k FROM questions) q
+      LEFT JOIN {sql.TOP_TEN} h ON h.query_id = q.query_id AND rank <= k
+      GROUP BY k, q.query_id, question)
+GROUP BY k"""

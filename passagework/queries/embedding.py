@@ -51,3 +51,36 @@ FROM (SELECT embedding, coalesce(len(embedding), -1) AS width,
              if(broken OR zero, NULL, sqrt(list_sum([x * x FOR x IN embedding]))) AS norm
       FROM vector_store)
 GROUP BY width"""
+
+
+def embedding_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report, the chunks that still need a vector, and the calls and pauses that they cost."""
+    chunks = read_table(spark, data_dir, "chunks", spread=True)
+    return store_audits.backlog(chunks, read_table(spark, data_dir, "vector_store"))
+
+
+BACKLOG_SQL = f"""
+SELECT source, count(*) AS pending_chunks, sum(length(text))::BIGINT AS characters,
+       (count(*) + 4) // 5 AS calls, calls * 10::DOUBLE AS paused_seconds
+FROM (SELECT source, min(chunk) AS text
+      FROM {sql.gated("chunks", min_words=20)}
+      ANTI JOIN {sql.usable("vector_store")} USING (source, chunk_index)
+      GROUP BY source, chunk_index)
+GROUP BY source"""
+
+
+def embedding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per waiting run, whether unchanged chunks got other vectors, as after a change of model."""
+    inserts = read_table(spark, data_dir, "store_inserts")
+    return store_audits.drift(inserts, read_table(spark, data_dir, "vector_store"))
+
+
+_SAME_CHUNK = " AND ".join(f"q.{name} = s.{name}" for name in (*CHUNK_KEY, "chunk_text"))
+
+RUN_DRIFT_SQL = f"""
+WITH scores AS {sql.scored(sql.ACCEPTED_INSERTS, "vector_store", "insert_id", on=_SAME_CHUNK)}
+SELECT source, run_at, count(*) AS compared_chunks, avg(best) AS mean_cosine,
+       min(best) AS min_cosine, mean_cosine < 0.9 AS drifted
+FROM (SELECT insert_id, source, max(score) AS best FROM scores GROUP BY ALL)
+JOIN (SELECT DISTINCT insert_id, run_at FROM store_inserts) USING (insert_id)
+GROUP BY source, run_at"""

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagework.frames import materialize
+from passagework.frames import materialize, measure
 from passagework.models.embedders import HashingEmbedder
 from passagework.operators import evaluation
-from passagework.operators.chunking import Chunking, long_chunks
-from passagework.operators.embedding import embed
-from passagework.operators.quality import clean_chunks
-from passagework.operators.search import nearest_passages
+from passagework.operators.search import PASSAGE, nearest_passages, nearest_texts
 from passagework.queries import sql_parts as sql
 from passagework.sources.datasets import read_table
 
@@ -40,7 +37,8 @@ def _corpus_metrics_sql(chunks: str, ks: list[int]) -> str:
 
 
 def _distinct_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "extracted_docs").select("source", "text").distinct()
+    documents = read_table(spark, data_dir, "extracted_docs")
+    return measure(documents.select("source", "text").distinct()).spread()
 
 
 def _compare_corpora(
@@ -60,7 +58,8 @@ def top_k_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "relevance_labels")
     hits = nearest_passages(questions, store, 10).withColumn("variant", F.lit("stored"))
     relevant = evaluation.findable_pairs(labels, questions, store)
-    return evaluation.retrieval_metrics(hits, relevant, [1, 3, 5, 8, 10], ["stored"]).drop("variant")
+    metrics = evaluation.retrieval_metrics(hits, relevant, [1, 3, 5, 8, 10], ["stored"])
+    return metrics.drop("variant")
 
 
 METRICS_BY_K_SQL = f"SELECT * FROM {_metrics_sql(sql.TOP_TEN, 'vector_store', [1, 3, 5, 8, 10])}"
@@ -68,10 +67,9 @@ METRICS_BY_K_SQL = f"SELECT * FROM {_metrics_sql(sql.TOP_TEN, 'vector_store', [1
 
 def retrieval_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same measures after cutting and embedding the corpus anew at four chunk sizes."""
-    documents = _distinct_documents(spark, data_dir)
-    corpora = {str(size): long_chunks(documents, Chunking(size, size // 2)) for size in _CHUNK_SIZES}
-    stacked = evaluation.stack_corpora(corpora)
-    metrics = _compare_corpora(spark, data_dir, stacked, list(corpora), [3, 5, 8, 10])
+    stacked = evaluation.corpora_by_size(_distinct_documents(spark, data_dir), _CHUNK_SIZES)
+    variants = [str(size) for size in _CHUNK_SIZES]
+    metrics = _compare_corpora(spark, data_dir, stacked, variants, [3, 5, 8, 10])
     return metrics.select(F.col("variant").cast("int").alias("chunk_size"), "*").drop("variant")
 
 
@@ -84,15 +82,10 @@ METRICS_BY_CHUNK_SIZE_SQL = " UNION ALL ".join(
 
 def cleaning_effect_on_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures at k = 10 for raw text, for text without date codes, and after the gate too."""
-    documents = _distinct_documents(spark, data_dir)
-    corpora = {
-        "raw": long_chunks(documents, Chunking(date_pattern=None)),
-        "cleaned": long_chunks(documents),
-        "gated": clean_chunks(long_chunks(documents)),
-    }
-    stacked = materialize(evaluation.stack_corpora(corpora))
+    stacked = materialize(evaluation.corpora_by_cleaning(_distinct_documents(spark, data_dir)))
+    variants = list(evaluation.CLEANING_VARIANTS)
     sizes = stacked.groupBy("variant").agg(F.count("*").alias("chunk_count"))
-    metrics = _compare_corpora(spark, data_dir, stacked, list(corpora), [10]).drop("k")
+    metrics = _compare_corpora(spark, data_dir, stacked, variants, [10]).drop("k")
     return sizes.join(metrics, "variant", "right").fillna(0, "chunk_count")
 
 
@@ -111,19 +104,19 @@ def compare_embedders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per question, what the stored vectors and the hashing model retrieve from the same chunks."""
     questions = read_table(spark, data_dir, "questions")
     store = read_table(spark, data_dir, "vector_store")
-    local = HashingEmbedder()
+    asked = questions.select("query_id", F.col("question").alias("text"))
+    texts = store.select(*PASSAGE, F.col("chunk_text").alias("text"))
     lists = {
         "hosted": nearest_passages(questions, store, 10),
-        "local": nearest_passages(
-            embed(questions, "question", local), embed(store, "chunk_text", local), 10, local.width
-        ),
+        "local": nearest_texts(asked, texts, 10, HashingEmbedder()),
     }
     relevant = evaluation.relevant_pairs(read_table(spark, data_dir, "relevance_labels"))
     return evaluation.compare_hit_lists(questions, lists, relevant)
 
 
 EMBEDDER_OVERLAP_SQL = f"""
-WITH hashed AS {sql.embedded("(SELECT * EXCLUDE (embedding) FROM vector_store)", "chunk_text", 384)},
+WITH unembedded AS (SELECT * EXCLUDE (embedding) FROM vector_store),
+hashed AS {sql.embedded("unembedded", "chunk_text", 384)},
 hosted_hits AS (SELECT DISTINCT query_id, source, chunk_index, true AS h FROM {sql.TOP_TEN}),
 local_hits AS (
     SELECT DISTINCT query_id, source, chunk_index, true AS l

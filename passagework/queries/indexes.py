@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from passagework.frames import unstored
 from passagework.indexes.cells import CellIndex
 from passagework.indexes.codes import CodeIndex
+from passagework.joins import KeyedBatch
 from passagework.operators.store_rows import first_delivered
 from passagework.schemas import CHUNK_KEY
 from passagework.session import scratch_folder
@@ -17,7 +17,7 @@ def _cell_index(spark: SparkSession, data_dir: str, cells: int | None = None) ->
 
 
 def train_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settled centres of an index of the vector table, with the size and tightness of each cell."""
+    """The settled centres of an index of the vector table, and each cell's size and tightness."""
     return _cell_index(spark, data_dir).cells()
 
 
@@ -41,7 +41,7 @@ def extend_index(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     index = _cell_index(spark, data_dir)
     inserts = read_table(spark, data_dir, "store_inserts")
     store = read_table(spark, data_dir, "vector_store")
-    index.add(first_delivered(unstored(inserts, store, CHUNK_KEY)))
+    index.add(KeyedBatch.of(first_delivered(inserts), CHUNK_KEY).new_to(store))
     questions = read_table(spark, data_dir, "questions").select("query_id", "embedding")
     return index.search(questions, k).select("query_id", "rank", *CHUNK_KEY, "score", "added")
 

@@ -34,6 +34,6 @@ def calibrate_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the log's last week, the chance of a refusal as the earlier weeks would have predicted."""
+    """For the log's last week, the chance of a refusal as the earlier weeks predict it."""
     log = read_table(spark, data_dir, "query_log")
     return learning.forecast_refusals(log, scratch_folder(spark, "model"))

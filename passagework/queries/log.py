@@ -21,7 +21,8 @@ WITH hits AS (
     SELECT log_id, rank, h.chunk_index, min(chunk_text) AS found,
            coalesce(found, chunk) AS chunk_text
     FROM {sql.LOGGED_HITS} h LEFT JOIN vector_store s
-      ON s.source = h.source AND s.chunk_index = h.chunk_index AND substr(chunk_text, 1, 200) = chunk
+      ON s.source = h.source AND s.chunk_index = h.chunk_index
+         AND substr(chunk_text, 1, 200) = chunk
     GROUP BY log_id, rank, h.chunk_index, chunk)
 SELECT log_id, count(rank)::INT AS hit_count, count(found)::INT AS resolved_hits,
        {sql.PROMPT_BODY} AS prompt_body
@@ -55,7 +56,8 @@ CITATIONS_SQL = f"""
 WITH mentions AS (
     SELECT DISTINCT log_id, lower(regexp_extract(m, '^[a-zA-Z]+')) AS kind,
            regexp_extract(m, ' ([0-9]{{1,18}})$', 1) AS number
-    FROM (SELECT log_id, unnest(regexp_extract_all(answer, '[a-zA-Z]+ +[0-9]+')) AS m FROM query_log)
+    FROM (SELECT log_id, unnest(regexp_extract_all(answer, '[a-zA-Z]+ +[0-9]+')) AS m
+          FROM query_log)
     WHERE kind IN ('source', 'chunk') AND number <> '')
 SELECT c.log_id, kind, cited, count(rank)::INT AS matches,
        ['unmatched', 'matched', 'ambiguous'][least(matches, 2) + 1] AS status,

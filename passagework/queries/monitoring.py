@@ -24,7 +24,8 @@ def quality_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCORE_DROPS_SQL = f"""
-WITH tops AS (SELECT logged_at::DATE AS day, {sql.TOP_SCORE} AS top FROM query_log WHERE top NOT NULL)
+WITH tops AS (
+    SELECT logged_at::DATE AS day, {sql.TOP_SCORE} AS top FROM query_log WHERE top IS NOT NULL)
 SELECT d.*, count(t.top) AS baseline_queries, avg(t.top) AS baseline_score,
        coalesce(round(baseline_score - mean_top_score, 9) > 0.05, false) AS alert
 FROM (SELECT day, count(*) AS queries, avg(top) AS mean_top_score FROM tops GROUP BY day) d

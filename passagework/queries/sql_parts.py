@@ -1,4 +1,4 @@
-"""Pieces that the ``*_SQL`` statements share. A ``relation`` is a table name or a bracketed query."""
+"""Pieces that the ``*_SQL`` statements share. A ``relation`` is a name or a bracketed query."""
 
 from passagework.functions.prompts import INSTRUCTIONS, REFUSAL
 from passagework.functions.text import DECIMAL_DIGITS, OTHER_DIGITS, WHITE_SPACE
@@ -56,7 +56,7 @@ def without_date_codes(text: str) -> str:
 
 
 def chunks_of(relation: str, size: int = 100, cleaned: bool = True) -> str:
-    """``text`` replaced by ``chunk_index``, ``chunk_length`` and ``chunk``, short tails included."""
+    """``text`` replaced by ``chunk_index``, ``chunk_length`` and ``chunk``, short tails too."""
     return f"""(
     SELECT * EXCLUDE (piece), len(piece) AS chunk_length, array_to_string(piece, ' ') AS chunk
     FROM (
@@ -125,9 +125,12 @@ def usable(relation: str, width: int = 768) -> str:
 
 
 def scored(questions: str, store: str, key="query_id", width=768, on="true") -> str:
-    """The question's key and the stored row with their ``score``, for each pair that meets ``on``."""
+    """The question's key, the stored row and their ``score``, for each pair that meets ``on``."""
+    # DuckDB's cosine objects to nulls even in rows that were filtered out, so vectors are copied.
+    copied = "SELECT * REPLACE ([coalesce(x, 0) FOR x IN embedding] AS embedding)"
     return f"""(
-    WITH q AS MATERIALIZED {usable(questions, width)}, s AS MATERIALIZED {usable(store, width)}
+    WITH q AS MATERIALIZED ({copied} FROM {usable(questions, width)}),
+         s AS MATERIALIZED ({copied} FROM {usable(store, width)})
     SELECT q.{key}, s.* EXCLUDE (embedding),
            list_cosine_similarity(q.embedding, s.embedding) AS score
     FROM q JOIN s ON {on})"""

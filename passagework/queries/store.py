@@ -36,7 +36,7 @@ QUALIFY row_number() OVER (PARTITION BY source, chunk_index ORDER BY insert_id)
 
 
 def upsert_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store with only the newest version of each re-embedded chunk, and that one's insert id."""
+    """The store with only the newest version of each re-embedded chunk, and its insert id."""
     store = _copy_of_store(spark, data_dir)
     maintenance.upsert(store, read_table(spark, data_dir, "store_inserts"))
     return store.table.read().select(*STORE_ROW.names, "insert_id")
@@ -116,7 +116,7 @@ FROM {sql.embedded("pending", "chunk_text", 768)}"""
 def reembed_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """A second store with every row under the narrower hashing model, and that model's name."""
     new = VectorStore.open(spark, scratch_folder(spark, "store"))
-    indexing.reembed(read_table(spark, data_dir, "vector_store", spread=True), new, HashingEmbedder())
+    indexing.reembed(read_table(spark, data_dir, "vector_store"), new, HashingEmbedder())
     return new.read().withColumn("model_id", F.lit(new.embedder().name))
 
 

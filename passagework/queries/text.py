@@ -41,7 +41,7 @@ FROM (SELECT source, unnest(page_texts) AS page_text, generate_subscripts(page_t
 
 
 def assemble_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text report as one document with its page count, or with the error that set it aside."""
+    """Every text report as one document with its page count, or the error that set it aside."""
     folder = scratch_folder(spark, "documents")
     save_documents(_text_files(spark, data_dir), folder)
     failed = quarantine(spark, folder).read().select("source", "error")
@@ -89,7 +89,7 @@ LONG_CHUNKS_SQL = f"SELECT * FROM chunks WHERE len({sql.words('chunk')}) > 50"
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every chunk's counts of characters, digits, words and labels, and why it is rejected if so."""
+    """Every chunk's counts of characters, digits, words and labels, and any reason to reject it."""
     chunks = read_table(spark, data_dir, "chunks", spread=True)
     return quality.assess(chunks.select(*CHUNK_KEY, "chunk")).drop("chunk")
 
@@ -118,15 +118,17 @@ GROUP BY profile, verdict"""
 
 def gate_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks, words and whole reports that survive each of 36 settings of the gate."""
-    gates = [quality.Gate(*limits) for limits in product((0, 10, 20, 30), (20, 40, 60), (10, 30, 50))]
-    sweep = corpus_reports.threshold_sweep(read_table(spark, data_dir, "chunks", spread=True), gates)
+    settings = product((0, 10, 20, 30), (20, 40, 60), (10, 30, 50))
+    chunks = read_table(spark, data_dir, "chunks", spread=True)
+    sweep = corpus_reports.threshold_sweep(chunks, [quality.Gate(*limits) for limits in settings])
     percentages = ("max_digit_pct", "max_hyphen_pct")
     return sweep.withColumns({name: F.col(name).cast("int") for name in percentages})
 
 
 THRESHOLD_SWEEP_SQL = f"""
 SELECT d AS max_digit_pct, w AS min_words, h AS max_hyphen_pct,
-       count(*) FILTER (passes) AS kept_chunks, sum(if(passes, word_count, 0))::BIGINT AS kept_words,
+       count(*) FILTER (passes) AS kept_chunks,
+       sum(if(passes, word_count, 0))::BIGINT AS kept_words,
        count(DISTINCT source) - count(DISTINCT source) FILTER (passes) AS lost_sources
 FROM (SELECT *, word_count > 0 AND {sql.reject_reason("d", "w", "h")} IS NULL AS passes
       FROM (SELECT *, unnest([0, 10, 20, 30]) AS d

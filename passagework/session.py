@@ -13,6 +13,14 @@ from passagework.sources.filesystem import FileSystem
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Without this, a long-running stream would keep the intermediate results of every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 _contexts_with_package = weakref.WeakSet()
 
 
@@ -21,7 +29,7 @@ def build_session(master: str | None = None, conf: dict | None = None) -> SparkS
     builder = SparkSession.builder.appName("passagework")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.ui.enabled": "false", **(conf or {})}).getOrCreate()
+    return builder.config(map=_DEFAULTS | (conf or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -20,7 +20,8 @@ def write_chunks(chunks: DataFrame, folder: str) -> int:
     """
     with VersionedFolder(chunks.sparkSession, folder).replacing() as segment:
         return write_counted(
-            chunks.select(CHUNK.names), lambda rows: rows.write.json(segment, ignoreNullFields=False)
+            chunks.select(CHUNK.names),
+            lambda rows: rows.write.json(segment, ignoreNullFields=False),
         )
 
 

@@ -28,7 +28,7 @@ def scan_folder(
     """The files at any depth whose names match ``pattern``; case matters.
 
     Spark skips files of zero bytes, and cannot hold one of 2 GB in a row. So that an ingest can
-    account for both, ``include_unread`` lists the former with empty and the latter with null content.
+    account for both, ``include_unread`` lists them, with empty and with null content.
     """
     limit_listing_tasks(spark)
     root = FileSystem(spark, folder).qualify(folder)

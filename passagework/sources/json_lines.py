@@ -36,7 +36,7 @@ class Validated:
 
     @property
     def bad(self) -> DataFrame:
-        return self.lines.where(F.col("reason").isNotNull()).select("file", "line", "reason")
+        return self.lines.select("file", "line", "reason").dropna(subset="reason").hint("rebalance")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

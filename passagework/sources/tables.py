@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from passagework.frames import KeySet, write_counted
+from passagework.frames import write_counted
+from passagework.joins import KeyedBatch
 from passagework.schemas import struct
 from passagework.session import limit_listing_tasks
 from passagework.sources.files import decode_file_uri
@@ -22,6 +23,7 @@ from passagework.sources.versions import Version, VersionedFolder, parent
 
 # A merge rewrites whole files, so files of vectors are kept to a few hundred megabytes.
 _VECTORS_PER_FILE = 50_000
+_SMALL_FILE_BYTES = 16 << 20
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
@@ -40,11 +42,17 @@ def _new_fields(schema: StructType, other: StructType) -> StructType:
     return StructType([field for field in other.toNullable() if field.name not in schema.names])
 
 
-def _merged(stored: DataFrame, keys: KeySet, rows: DataFrame | None) -> DataFrame:
-    kept = keys.remove_from(stored)
+def _merged(stored: DataFrame, batch: KeyedBatch, rows: DataFrame | None) -> DataFrame:
+    kept = batch.remove_from(stored)
     return kept if rows is None else kept.unionByName(rows, allowMissingColumns=True)
 
 
+def _file_names(rows: DataFrame) -> set[str]:
+    """Collects at most one name for each file of a table, as planning its scan already does."""
+    files = rows.select("file_path").distinct().select(decode_file_uri(F.col("file_path")))
+    return {path for (path,) in files.collect()}
+
+
 class Table(Protocol):
     """What jobs need from a table."""
 
@@ -57,8 +65,11 @@ class Table(Protocol):
     def overwrite(self, rows: DataFrame) -> int:
         """Replace all rows by ``rows``, which may be derived from them, and return their number."""
 
-    def replace(self, keys: KeySet, rows: DataFrame | None = None) -> None:
-        """Remove the rows that have one of ``keys``, and add ``rows``."""
+    def replace(self, batch: KeyedBatch, rows: DataFrame | None = None) -> None:
+        """Remove the rows that have a key of ``batch``, and add ``rows``."""
+
+    def merge_small_files(self) -> None:
+        """Rewrite the small files that many appends leave behind as few larger ones."""
 
     def properties(self) -> dict:
         """The facts saved with the table."""
@@ -89,15 +100,25 @@ class FolderTable:
         """Replace all rows, and save ``properties`` in the same step."""
         return self._commit(self.versions.current(), [], rows, properties)
 
-    def replace(self, keys: KeySet, rows: DataFrame | None = None) -> None:
+    def replace(self, batch: KeyedBatch, rows: DataFrame | None = None) -> None:
         base = self.versions.current()
-        touched = self._files_holding(base, keys) if base.paths else set()
+        touched = self._files_holding(base, batch) if base.paths else set()
         if touched:
-            merged = _merged(self._scan(base, sorted(touched)), keys, rows)
+            merged = _merged(self._scan(base, sorted(touched)), batch, rows)
             self._commit(base, self._paths_without(base, touched), merged, {})
         elif rows is not None:
             self._commit(base, base.paths, rows, {})
 
+    def merge_small_files(self) -> None:
+        base = self.versions.current()
+        if len(base.paths) < 2:
+            return
+        files = self._scan(base, base.paths).where(F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
+        small = _file_names(files.select("_metadata.file_path"))
+        if len(small) > 1:
+            rows = self._scan(base, sorted(small)).hint("rebalance")
+            self._commit(base, self._paths_without(base, small), rows, {})
+
     def properties(self) -> dict:
         return self.versions.current().properties
 
@@ -116,11 +137,9 @@ class FolderTable:
             return self._spark.createDataFrame([], schema).limit(0)
         return self._spark.read.schema(schema).parquet(*map(escape_glob, paths))
 
-    def _files_holding(self, version: Version, keys: KeySet) -> set[str]:
-        """Scans only the key columns, and collects at most one name per file of the table."""
-        located = self._scan(version, version.paths).select(*keys.columns, "_metadata.file_path")
-        files = keys.select_from(located).select("file_path").distinct()
-        return {path for (path,) in files.select(decode_file_uri(F.col("file_path"))).collect()}
+    def _files_holding(self, version: Version, batch: KeyedBatch) -> set[str]:
+        keys = self._scan(version, version.paths).select(*batch.keys.key, "_metadata.file_path")
+        return _file_names(batch.select_from(keys))
 
     def _paths_without(self, version: Version, files: set[str]) -> list[str]:
         opened = {parent(file) for file in files}
@@ -184,8 +203,11 @@ class CatalogTable:
         self._spark.sql(f"ALTER TABLE {self._name} SET LOCATION :path", {"path": location})
         return count
 
-    def replace(self, keys: KeySet, rows: DataFrame | None = None) -> None:
-        self.overwrite(_merged(self.read(), keys, rows))
+    def replace(self, batch: KeyedBatch, rows: DataFrame | None = None) -> None:
+        self.overwrite(_merged(self.read(), batch, rows))
+
+    def merge_small_files(self) -> None:
+        self.overwrite(self.read())
 
     def properties(self) -> dict:
         saved = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._name}").collect())

@@ -1,12 +1,12 @@
 """What the streaming jobs share: starting a query, and writes that survive a replayed batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from passagework.sources.tables import FolderTable
+from passagework.sources.tables import FolderTable, Table
 
 
 @dataclass(frozen=True)
@@ -14,10 +14,12 @@ class Schedule:
     """Where a stream keeps its progress, and how often it looks for input.
 
     Without an ``interval``, such as ``"1 minute"``, it handles what has arrived and then stops.
+    After every ``tidy_every`` batches, it merges the small files that they have written.
     """
 
     checkpoint: str
     interval: str | None = None
+    tidy_every: int = 50
 
 
 @dataclass(frozen=True)
@@ -36,13 +38,20 @@ class Batch:
 
 
 def start(
-    stream: DataFrame, handle: Callable[[Batch], None], schedule: Schedule, mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[Batch], None],
+    schedule: Schedule,
+    tables: Sequence[Table],
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``handle`` for each micro-batch of ``stream``."""
+    """Call ``handle`` for each micro-batch of ``stream``, and now and then tidy its ``tables``."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(Batch(rows, stream_id or schedule.checkpoint, number))
+        if (number + 1) % schedule.tidy_every == 0:
+            for table in tables:
+                table.merge_small_files()
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(on_batch)

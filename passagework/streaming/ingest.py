@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from passagework.frames import materialize, materialize_with_keys, measure
+from passagework.frames import materialize, measure
+from passagework.joins import KeyedBatch
 from passagework.models.calls import IN_PROCESS, CallPolicy
 from passagework.models.embedders import Embedder
 from passagework.models.extractors import TEXT_LAYER, Extractor
@@ -43,18 +44,20 @@ def index_arriving_files(
     """
     store = VectorStore.open(spark, store_folder)
     store.bind(embedder)
+    unreadable = quarantine(spark, store_folder)
 
     def handle(batch: Batch) -> None:
         documents = measure(assemble(extract(batch.rows, extractor)), failed=F.count("error"))
         if documents.facts["failed"]:
-            batch.append_once(quarantine(spark, store_folder), failures(documents.rows))
+            batch.append_once(unreadable, failures(documents.rows))
         chunks = long_chunks(documents.rows.select(DOCUMENT.names), chunking)
         # Dealing the chunks out lets many tasks share the model work of one very long report.
         chunks = quality.clean_chunks(chunks.repartition(documents.tasks), gate)
         rows = chunks.select(store_rows.doc_id(), *CHUNK_KEY, F.col("chunk").alias("chunk_text"))
         batch.append_once(store.table, embed(rows, "chunk_text", embedder, policy, "double"))
 
-    return start(watch_folder(spark, input_folder, f"*{extractor.suffix}"), handle, schedule)
+    files = watch_folder(spark, input_folder, f"*{extractor.suffix}")
+    return start(files, handle, schedule, [store.table, unreadable])
 
 
 def follow_notifications(
@@ -75,21 +78,21 @@ def follow_notifications(
     ledger = path_ledger(spark, chunk_table_folder)
 
     def handle(batch: Batch) -> None:
-        arrived, named = materialize_with_keys(store_rows.deciding_events(batch.rows), ["path"])
-        followed = named.select_from(ledger.read().select(arrived.columns))
-        latest = store_rows.deciding_events(arrived.union(followed))
-        news, changed = materialize_with_keys(latest.subtract(followed), ["path"])
+        arrived = KeyedBatch.of(store_rows.deciding_events(batch.rows), ["path"])
+        followed = arrived.select_from(ledger.read().select(arrived.rows.columns))
+        latest = store_rows.deciding_events(arrived.rows.union(followed))
+        news = KeyedBatch.of(latest.subtract(followed), ["path"])
 
         is_write = F.col("event_type") == "finalize"
-        files = fetch_files(news.where(is_write), input_folder, extractor.suffix)
+        files = fetch_files(news.rows.where(is_write), input_folder, extractor.suffix)
         documents = materialize(assemble(extract(files, extractor)))
         chunks = long_chunks(documents.select(*DOCUMENT.names, "event_id"), chunking)
-        table.replace(changed.named("source"), chunks)
+        table.replace(news.keyed_as("source"), chunks)
         outcomes = documents.withColumnRenamed("source", "path").select(_PATH_STATE.names)
-        deletes = news.where(~is_write)
-        ledger.replace(changed, outcomes.unionByName(deletes, allowMissingColumns=True))
+        deletes = news.rows.where(~is_write)
+        ledger.replace(news, outcomes.unionByName(deletes, allowMissingColumns=True))
 
-    return start(notifications, handle, schedule)
+    return start(notifications, handle, schedule, [table, ledger])
 
 
 def path_ledger(spark: SparkSession, chunk_table_folder: str) -> FolderTable:
@@ -97,6 +100,12 @@ def path_ledger(spark: SparkSession, chunk_table_folder: str) -> FolderTable:
     return FolderTable(spark, f"{chunk_table_folder}/paths", _PATH_STATE)
 
 
-def merge_arriving_rows(inserts: DataFrame, store: VectorStore, schedule: Schedule) -> StreamingQuery:
-    """Upsert each batch of embedded rows. Versions are stored, so order and replays do not matter."""
-    return start(inserts, lambda batch: maintenance.upsert(store, materialize(batch.rows)), schedule)
+def merge_arriving_rows(
+    inserts: DataFrame, store: VectorStore, schedule: Schedule
+) -> StreamingQuery:
+    """Upsert each batch of embedded rows. Stored versions make order and replays harmless."""
+
+    def handle(batch: Batch) -> None:
+        maintenance.upsert(store, batch.rows)
+
+    return start(inserts, handle, schedule, [store.table, store.set_aside])

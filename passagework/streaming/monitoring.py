@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from passagework.frames import materialize_with_keys, measure, unstored
 from passagework.functions import records as R
 from passagework.functions.text import digest
 from passagework.functions.times import as_utc, utc_clock
+from passagework.joins import KeyedBatch
 from passagework.operators.monitoring import quality_by
 from passagework.schemas import BYTES, LOGGED_HITS, TEXT, TIME, struct
 from passagework.sources.json_lines import Validated, watch_lines
@@ -36,18 +36,18 @@ def load_arriving_log_files(
     A repeated line has the time of its first copy, so only that span of the table is searched.
     """
     table = FolderTable(spark, table_folder, LOADED_LINE)
+    bad_lines = quarantine(spark, table_folder)
     parsed = validate_log(watch_lines(spark, log_folder))
 
     def handle(batch: Batch) -> None:
-        arrived = measure(batch.rows, bad=F.count("reason"))
-        lines = Validated(arrived.rows, LOADED_LINE.names)
-        if arrived.facts["bad"]:
-            batch.append_once(quarantine(spark, table_folder), lines.bad)
-        new = unstored(lines.good, table.read(), _LINE_KEY)
+        arrived = KeyedBatch.of(batch.rows, _LINE_KEY)
+        batch.append_once(bad_lines, Validated(arrived.rows, LOADED_LINE.names).bad)
+        new = Validated(arrived.new_to(table.read()), LOADED_LINE.names).good
         table.append(new.dropDuplicates(_LINE_KEY))
 
     identified = parsed.lines.withColumn("line_digest", digest("line"))
-    return start(identified.select("file", "line", "reason", *LOADED_LINE.names), handle, schedule)
+    lines = identified.select("file", "line", "reason", *LOADED_LINE.names)
+    return start(lines, handle, schedule, [table, bad_lines])
 
 
 def track_quality(
@@ -96,11 +96,12 @@ def _keep_windows(
     """Replace each changed window in ``table``, or remove it if it is no longer ``wanted``."""
 
     def handle(batch: Batch) -> None:
-        changed, keys = materialize_with_keys(batch.rows, ["window_start"])
-        table.replace(keys, changed.where(wanted).hint("rebalance"))
+        changed = KeyedBatch.of(batch.rows, ["window_start"])
+        table.replace(changed, changed.rows.where(wanted).hint("rebalance"))
 
     window_start = utc_clock(F.col("window.start")).alias("window_start")
-    return start(windows.select(window_start, "*").drop("window"), handle, schedule, "update")
+    updates = windows.select(window_start, "*").drop("window")
+    return start(updates, handle, schedule, [table], "update")
 
 
 def _with_event_time(log: DataFrame, forget_after: str | None) -> DataFrame:

@@ -20,9 +20,11 @@ from passagework.sources.datasets import TABLES
 START = datetime(2025, 3, 9, 1)
 
 SOURCES = ["a.txt", "a.txt", "a.txt", "A.txt", "b c/%20+[1].txt", "é\\x.txt", "￮", "😀", ""]
-VOCABULARY = "rate Rate bank, loan risk. debt yield bond 10-year 71-rpA q-o-q x² ٧١-beF 2024 😀".split()
-SPACES = [" "] * 12 + ["  ", "\n", "\xa0", "\x1f", " ", " \t "]
-QUESTIONS = [None, "", " ", "bank loan", "Bank\xa0 LOAN", "risk. %s {x}", "ÉTÉ yield", "bond debt rate"]
+VOCABULARY = "rate Rate bank, loan risk. debt yield bond".split()
+VOCABULARY += "10-year 71-rpA q-o-q x² ٧١-beF 2024 😀".split()
+SPACES = [" "] * 12 + ["  ", "\n", "\xa0", "\x1f", "\u2028", " \t "]
+QUESTIONS = [None, "", " ", "bank loan", "Bank\xa0 LOAN"]
+QUESTIONS += ["risk. %s {x}", "ÉTÉ yield", "bond debt rate"]
 ANSWERS = [
     None,
     "",
@@ -56,7 +58,8 @@ class _Draws(random.Random):
         return self.choice(self.broken if self.random() < 0.3 else self.sound)
 
     def time(self) -> datetime:
-        return START + timedelta(days=self.choice([0] * 8 + [1, 7, 9]), minutes=5 * self.randrange(30))
+        day = self.choice([0] * 8 + [1, 7, 9])
+        return START + timedelta(days=day, minutes=5 * self.randrange(30))
 
     def index(self) -> int:
         return self.choice([-1, 0, 1, 2, 2, 5, 6, 70_000, 70_002, 2**40])
@@ -72,7 +75,8 @@ class _Draws(random.Random):
         def hit(rank: int) -> dict:
             _, source, index, text, _ = self.choice(store)
             score = self.choice([0.03125, -0.00001, 0.5, math.nan, math.inf, self.random()])
-            fields = dict(rank=rank, source=source, chunk_index=index, score=score, chunk=text[:200])
+            fields = {"rank": rank, "source": source, "chunk_index": index, "score": score}
+            fields["chunk"] = text[:200]
             return {name: self.maybe(value) for name, value in fields.items()}
 
         return self.maybe([self.maybe(hit(rank)) for rank in range(self.randrange(5))])
@@ -80,17 +84,21 @@ class _Draws(random.Random):
     def lines(self, records: list[dict]) -> list:
         lines = ["", "  ", "null", "42", "{}", "[]", "worker restarted"]
         for record in records:
-            spoilt = {**record, self.choice(list(record)): self.choice([None, "7", 7, 1.0, [], True])}
-            line = json.dumps(self.choice([record, record, spoilt]), ensure_ascii=self.random() < 0.5)
-            lines.append(self.choice([line] * 9 + [line[:-9], line + line, f" {line}\r", f"[{line}]"]))
-        return [(f"logs/{n % 3}.jsonl", n + 1, line) for n, line in enumerate(self.with_copies(lines))]
+            field, value = self.choice(list(record)), self.choice([None, "7", 7, 1.0, [], True])
+            chosen = self.choice([record, record, {**record, field: value}])
+            line = json.dumps(chosen, ensure_ascii=self.random() < 0.5)
+            damaged = [line[:-9], line + line, f" {line}\r", f"[{line}]"]
+            lines.append(self.choice([line] * 9 + damaged))
+        numbered = enumerate(self.with_copies(lines))
+        return [(f"logs/{n % 3}.jsonl", n + 1, line) for n, line in numbered]
 
 
 def write_awkward_tables(folder: Path) -> str:
     draw = _Draws()
     store = draw.with_copies([draw.store_row() for _ in range(60)])
     chunks = [
-        (draw.choice(SOURCES), draw.maybe(3), draw.index(), 100, draw.maybe(draw.choice(draw.texts)))
+        (draw.choice(SOURCES), draw.maybe(3), draw.index(), 100)
+        + (draw.maybe(draw.choice(draw.texts)),)
         for _ in range(90)
     ]
     texts = [None, "", "\x1c", "71-rpA", "1212-abc-def", *map(draw.text, (50, 110, 170, 260, 480))]
@@ -98,7 +106,9 @@ def write_awkward_tables(folder: Path) -> str:
     paths = [f"raw/{n % 3} x=1/{n}%20+[é].txt" for n in range(len(contents))] + ["u.TXT", "v.pdf"]
     log_lines = [
         {
-            "timestamp": draw.choice([draw.time().isoformat()] * 6 + ["2025-02-30T00:00:00", "2025"]),
+            "timestamp": draw.choice(
+                [draw.time().isoformat()] * 6 + ["2025-02-30T00:00:00", "2025"]
+            ),
             "question": draw.choice(QUESTIONS),
             draw.choice(["retrieved_chunks", "retrived_chunks"]): draw.hits(store),
             "answer": draw.choice(ANSWERS),
@@ -114,11 +124,14 @@ def write_awkward_tables(folder: Path) -> str:
         "raw_files": [(p, draw.time(), len(c), c) for p, c in zip(paths, contents + contents[-2:])],
         "file_notifications": draw.with_copies(
             [
-                (n, draw.choice(paths + SOURCES + ["raw"]), draw.choice(events), draw.time(), draw.time())
+                (n, draw.choice(paths + SOURCES + ["raw"]), draw.choice(events))
+                + (draw.time(), draw.time())
                 for n in range(90)
             ]
         ),
-        "extracted_docs": draw.with_copies([(draw.choice(SOURCES), t, draw.maybe(2)) for t in texts]),
+        "extracted_docs": draw.with_copies(
+            [(draw.choice(SOURCES), text, draw.maybe(2)) for text in texts]
+        ),
         "chunk_lines": draw.lines(chunk_lines),
         "chunks": draw.with_copies(chunks),
         "vector_store": store,
@@ -131,12 +144,14 @@ def write_awkward_tables(folder: Path) -> str:
         "questions": [(n, draw.choice(QUESTIONS), draw.vector()) for n in range(16)],
         "question_feed": draw.with_copies(
             [
-                (n, draw.time(), draw.choice(QUESTIONS), draw.maybe(draw.choice(SOURCES)), draw.vector())
+                (n, draw.time(), draw.choice(QUESTIONS))
+                + (draw.maybe(draw.choice(SOURCES)), draw.vector())
                 for n in range(24)
             ]
         ),
         "relevance_labels": [
-            (draw.randrange(18), draw.choice([*SOURCES, "nowhere"]), draw.randrange(3)) for _ in range(90)
+            (draw.randrange(18), draw.choice([*SOURCES, "nowhere"]), draw.randrange(3))
+            for _ in range(90)
         ],
         "query_log": [
             (n, draw.time(), draw.time(), draw.maybe(draw.randrange(26)), draw.choice(QUESTIONS))

@@ -20,7 +20,8 @@ def frame(spark: SparkSession, rows, schema, partitions: int = 2) -> DataFrame:
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns, or all, as sorted tuples."""
-    return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=_null_first)
+    chosen = rows.select(*columns) if columns else rows
+    return sorted(map(tuple, chosen.collect()), key=_null_first)
 
 
 def _null_first(row: tuple) -> list:

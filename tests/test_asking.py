@@ -31,7 +31,8 @@ SKIPPED_HOUR = datetime(2025, 3, 9, 2, 30, 0, 123)
 
 
 def ask_three(spark, **options):
-    return ask(frame(spark, QUESTIONS, QUESTION), frame(spark, STORED, STORE_ROW), 3, width=2, **options)
+    questions, store = frame(spark, QUESTIONS, QUESTION), frame(spark, STORED, STORE_ROW)
+    return ask(questions, store, 3, width=2, **options)
 
 
 def test_context_prompt_answer_and_report(spark):
@@ -41,7 +42,8 @@ def test_context_prompt_answer_and_report(spark):
         "Source 3 (chunk 3):\ngamma\n\n"
     )
     assert first.prompt == (
-        f"{prompts.INSTRUCTIONS}\n\nContext:\n{first.context}\n\nQuestion: 100%s of {{x}}?\n\nAnswer:"
+        f"{prompts.INSTRUCTIONS}\n\nContext:\n{first.context}"
+        "\n\nQuestion: 100%s of {x}?\n\nAnswer:"
     )
     assert first.report == (
         "Question: 100%s of {x}?\n\nRetrieved chunks:\n"
@@ -88,7 +90,7 @@ def test_the_log_grows_by_nested_records_and_loads_again(spark, folder):
 def test_log_lines_of_both_spellings_load_and_bad_ones_are_quarantined(spark, folder):
     stamp = SKIPPED_HOUR.isoformat()
     old = [{"rank": 1, "chunk_index": 4, "score": 1, "chunk": "é"}, 7]
-    mistyped = [{"rank": 2**31, "source": 5, "chunk_index": 1.0, "score": float("nan"), "chunk": "m"}]
+    mistyped = [{"rank": 2**31, "source": 5, "chunk_index": 1.0, "score": np.nan, "chunk": "m"}]
     records = [
         {"timestamp": stamp, "question": "old", "retrieved_chunks": "[]", "retrived_chunks": old},
         {"timestamp": stamp, "question": "empty", "retrieved_chunks": [], "retrived_chunks": old},

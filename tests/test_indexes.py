@@ -37,7 +37,7 @@ def index(store, tmp_path_factory):
 
 
 def share_of_true_hits(hits, key: str, asked: list[dict], stored: list[dict], k: int) -> float:
-    """Also checks that every question has k ranked, truly scored rows, none more often than stored."""
+    """Also checks that each question has k ranked, truly scored rows, none too often."""
     asked, questions = with_unit_vectors(list({row[key]: row for row in asked}.values()))
     stored, vectors = with_unit_vectors(stored)
     places, found = defaultdict(list), defaultdict(list)
@@ -89,7 +89,8 @@ def test_approximate_searches_find_nine_in_ten_true_hits(spark, data_dir, query,
 def test_an_extended_index_finds_old_and_added_rows(spark, data_dir):
     hits = queries.extend_index(spark, data_dir)
     stored = run_sql(data_dir, STORE_AFTER_APPEND_SQL).to_pylist()
-    assert share_of_true_hits(hits, "query_id", sample_rows(data_dir, "questions"), stored, 10) >= 0.9
+    asked = sample_rows(data_dir, "questions")
+    assert share_of_true_hits(hits, "query_id", asked, stored, 10) >= 0.9
     old = {(row["source"], row["chunk_index"]) for row in sample_rows(data_dir, "vector_store")}
     flags = {((hit.source, hit.chunk_index) in old, hit.added) for hit in hits.collect()}
     assert flags == {(True, False), (False, True)}

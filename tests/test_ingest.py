@@ -18,7 +18,7 @@ from tests.support import frame, prose, sample_rows, tuples, write_files
 # The damaged files are made up for the test.
 REPORTS = {
     "a b/year=1/x%20+[1].txt": f"{prose(60)}\f\f71-rpA {prose(91)}",
-    "copy/é.txt": f"﻿{prose(51)}",
+    "copy/é.txt": f"\ufeff{prose(51)}",
     "short.txt": prose(50),
     "deep/er/no +%20bytes.txt": b"",
     "cut.txt": prose(60).encode() + b"\xc3",
@@ -55,7 +55,7 @@ def test_ingest_writes_chunks_and_quarantines_the_rest(spark, folder):
     assert tuples(read_chunks(spark, output)) == [
         ("a b/year=1/x%20+[1].txt", 3, 0, 100, prose(100)),
         ("a b/year=1/x%20+[1].txt", 3, 1, 51, prose(51)),
-        ("copy/é.txt", 1, 0, 51, f"﻿{prose(51)}"),
+        ("copy/é.txt", 1, 0, 51, f"\ufeff{prose(51)}"),
     ]
     assert tuples(quarantine(spark, output).read(), "source", "error") == [
         ("cut.txt", "corrupt"),

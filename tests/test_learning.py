@@ -26,7 +26,8 @@ def area_under_curve(ranking, positive) -> float:
 
 def log_of(spark, days, scores, refused):
     records = [
-        (n, datetime(2025, 3, day), None, None, "q", [(1, "r", 0, score, "")], REFUSAL if no else "ok")
+        (n, datetime(2025, 3, day), None, None, "q", [(1, "r", 0, score, "")])
+        + (REFUSAL if no else "ok",)
         for n, (day, score, no) in enumerate(zip(days, scores, refused))
     ]
     return frame(spark, records, LOG_RECORD)
@@ -122,7 +123,8 @@ def test_the_fitted_embedder_beats_word_hashing(spark, sample_dir):
         for row, line in zip(asked, scores / np.linalg.norm(hashed, axis=1))
         for rank, place in enumerate(np.argsort(-line, kind="stable")[:10], 1)
     ]
-    hits = tuples(queries.search_with_fitted_embedder(spark, sample_dir), "query_id", "rank", "source")
+    found = queries.search_with_fitted_embedder(spark, sample_dir)
+    hits = tuples(found, "query_id", "rank", "source")
     assert len(hits) == len(baseline)
     assert summed_reciprocal_ranks(hits) > 1.5 * summed_reciprocal_ranks(baseline)
 
@@ -130,7 +132,8 @@ def test_the_fitted_embedder_beats_word_hashing(spark, sample_dir):
 def test_texts_without_known_terms_score_zero(spark, folder):
     texts = ["Bank loan.", "bond yield", "?!", " ", "bond yield"]
     store = frame(spark, [("id", "r", texts.index(text), text, None) for text in texts], STORE_ROW)
-    questions = frame(spark, [(1, "LOAN bank", None), (2, "unheard", None), (3, "", None)], QUESTION)
+    asked = [(1, "LOAN bank", None), (2, "unheard", None), (3, "", None)]
+    questions = frame(spark, asked, QUESTION)
     hits = learning.search_with_corpus_model(questions, store, folder)
     assert tuples(hits, "query_id", "chunk_index", "score") == [
         (query_id, index, pytest.approx(float((query_id, index) == (1, 0)), abs=1e-6))

@@ -27,7 +27,8 @@ def test_quantiles_lie_within_one_percent_in_rank(spark, data_dir):
         scores = groups[row.day, row.rank]
         for share, value in (0.05, row.p05), (0.5, row.p50), (0.95, row.p95):
             places = [place for place, score in enumerate(scores, 1) if score == value]
-            assert min(abs(place - share * len(scores)) for place in places) <= len(scores) / 100 + 1
+            error = min(abs(place - share * len(scores)) for place in places)
+            assert error <= len(scores) / 100 + 1
 
 
 def test_distinct_counts_lie_within_five_percent(spark, data_dir):
@@ -52,7 +53,8 @@ def test_the_baseline_spans_calendar_days_and_a_drop_on_the_limit_is_no_alert(sp
         for n, (day, score) in enumerate(scores)
     ]
     alerts = monitoring.score_drop_alerts(frame(spark, records, LOG_RECORD))
-    assert [(day.day, *rest) for day, *rest in tuples(alerts, "day", "baseline_queries", "alert")] == [
+    rows = tuples(alerts, "day", "baseline_queries", "alert")
+    assert [(day.day, *rest) for day, *rest in rows] == [
         (1, 0, False),
         (2, 1, True),
         (9, 2, False),

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from passagework.functions.vectors import is_usable
+from passagework.models.embedders import HashingEmbedder
 from passagework.operators.blocks import Block, BlockJoin, Limits
+from passagework.operators.embedding import embed
 from passagework.operators.encodings import PackedVectors, Vectors
 from passagework.operators.kernels import BestRows
-from passagework.operators.search import nearest, score_histogram, score_pairs
+from passagework.operators.search import nearest, nearest_texts, score_histogram, score_pairs
 from passagework.schemas import LONG, struct
 from tests.support import frame, plan_of, tuples
 
@@ -109,8 +111,9 @@ def test_sides_without_usable_vectors_give_no_hits(questions, store, limits):
 
 @pytest.mark.parametrize("within", [None, "source"])
 def test_tiles_stay_small_although_a_third_of_the_rows_are_copies(questions, store, within):
-    join = BlockJoin(block_sizes, struct(questions=LONG, rows=LONG), Vectors(3), within, Limits(0, 8, 20))
-    tiles = tuples(join.run(questions, store))
+    schema = struct(questions=LONG, rows=LONG)
+    join = BlockJoin(block_sizes, schema, Vectors(3), within, Limits(0, 8, 20))
+    tiles = tuples(join.run(join.prepare(questions), store))
     pairs = sum(not within or asked[1] == row[0] for asked in ASKED for row in STORED)
     assert sum(asked * rows for asked, rows in tiles) == pairs
     assert max(rows for _, rows in tiles) <= 40
@@ -124,6 +127,22 @@ def test_scale_does_not_matter_even_where_squares_overflow(spark):
     assert hits == [(n + 1, n, pytest.approx(0.6), pytest.approx(0.4)) for n in range(5)]
 
 
+def test_one_question_is_merged_in_two_steps_to_the_same_hits(questions, store):
+    hits = nearest(questions.where("query_id = 0").drop("source"), store.repartition(9), 7, 3)
+    rounded = hits.withColumn("score", F.round("score", 9)).drop("distance")
+    assert tuples(rounded) == brute_force(7, False, False)[:7]
+
+
+@both_plans
+def test_embedding_while_searching_equals_embedding_first(store, limits):
+    model = HashingEmbedder(6)
+    texts = store.select("source", "chunk_index", F.col("chunk_text").alias("text"))
+    asked = texts.where("source = 's1'").select(F.col("chunk_index").alias("query_id"), "text")
+    sides = (embed(side, "text", model).drop("text") for side in (asked, texts))
+    hits = nearest_texts(asked, texts, 9, model, limits=limits)
+    assert tuples(hits) == tuples(nearest(*sides, 9, 6))
+
+
 def test_k_must_be_positive(questions, store):
     with pytest.raises(ValueError, match="at least 1"):
         nearest(questions, store, 0, 3)

@@ -3,7 +3,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from passagework.frames import KeySet, is_one_of, measure, with_salt
+from passagework.frames import is_one_of, measure, with_salt
+from passagework.joins import KeyedBatch
 from passagework.session import scratch_folder, shared_folder
 from tests.support import frame, plan_of, tuples
 
@@ -29,13 +30,14 @@ def test_rows_are_broadcast_only_if_they_measure_small(spark, settings):
 
 def test_salts_differ_between_copies_and_ignore_the_order_of_arrival(spark):
     values = [("a",), ("b",), ("a",), (None,), ("c",)]
-    salted = [tuples(with_salt(frame(spark, v, "x string", 1), "s")) for v in (values, values[::-1])]
+    orders = [frame(spark, rows, "x string", 1) for rows in (values, values[::-1])]
+    salted = [tuples(with_salt(rows, "salt")) for rows in orders]
     assert salted[0] == salted[1] and len({salt for _, salt in salted[0]}) == len(values)
 
 
 def test_a_key_range_reaches_the_scan(spark, tmp_path):
     spark.range(100).write.parquet(str(tmp_path / "ids"))
-    keys = KeySet.of(frame(spark, [(9,), (40,), (40,), (None,)], "id long"), ["id"])
+    keys = KeyedBatch.of(frame(spark, [(9,), (40,), (40,), (None,)], "id long"), ["id"])
     found = keys.select_from(spark.read.parquet(str(tmp_path / "ids")))
     assert "GreaterThanOrEqual(id,9), LessThanOrEqual(id,40)" in plan_of(found)
     assert tuples(found) == [(9,), (40,)]

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from passagework.frames import KeySet
+from passagework.joins import KeyedBatch
 from passagework.models.calls import IN_PROCESS, RATE_LIMITED
 from passagework.models.embedders import HashingEmbedder
 from passagework.operators import store_rows
@@ -73,7 +73,8 @@ def test_append_skips_stored_keys_and_rejects_incomplete_rows(spark, store):
 def test_an_older_run_never_overwrites_a_newer_one_even_after_compaction(spark, store):
     maintenance.upsert(store, inserts(spark, (1, LATE, "a", 0, "new"), (2, EARLY, "a", 0, "stale")))
     assert maintenance.compact(store, width=2) == {"set_aside": 1, "kept": 2}
-    maintenance.upsert(store, inserts(spark, (3, EARLY, "a", 0, "late"), (4, EARLY, "c", 0, "more")))
+    older = inserts(spark, (3, EARLY, "a", 0, "late"), (4, EARLY, "c", 0, "more"))
+    maintenance.upsert(store, older)
     assert tuples(store.table.read(), *TEXTS, "insert_id") == [
         ("a", 0, "new", 1),
         ("a", 1, "old tail", None),
@@ -100,7 +101,7 @@ def test_a_merge_that_stops_leaves_the_old_rows(spark, store):
     rows = frame(spark, STORED, STORE_ROW)
     failure = F.when(F.col("source") == "b", F.raise_error("stopped")).otherwise("new")
     with pytest.raises(Exception, match="stopped"):
-        store.table.replace(KeySet.of(rows, ["source"]), rows.withColumn("chunk_text", failure))
+        store.table.replace(KeyedBatch.of(rows, ["source"]), rows.withColumn("chunk_text", failure))
     assert tuples(store.read(), *TEXTS) == [row[1:4] for row in STORED]
 
 
@@ -117,7 +118,7 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, folder):
     table = FolderTable(spark, folder)
     table.append(spark.range(0, 40, numPartitions=4))
     before = table.read()
-    table.replace(KeySet.of(spark.range(12, 15), ["id"]), spark.range(13, 14, numPartitions=1))
+    table.replace(KeyedBatch.of(spark.range(12, 15), ["id"]), spark.range(13, 14, numPartitions=1))
 
     assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 3
     assert tuples(table.read()) == [(n,) for n in range(40) if n not in (12, 14)]
@@ -169,10 +170,13 @@ def test_resuming_replaces_broken_rows_and_then_has_nothing_to_do(spark, store,
     assert reasons == [("a", None)] * 3 + [("b", "unusable"), ("c", "absent")]
 
 
-def test_reembedding_resumes_and_serves_nothing_until_it_is_whole(spark, folder, tmp_path, monkeypatch):
+def test_reembedding_resumes_and_serves_nothing_until_it_is_whole(
+    spark, folder, tmp_path, monkeypatch
+):
     rows = [("id", "r", n % 9, f"text{n}", None) for n in range(12)] + [("id", "r", 0, " ", None)]
     old, new = frame(spark, rows, STORE_ROW), VectorStore.open(spark, folder)
-    model, policy = WatchedEmbedder(Journal(tmp_path / "calls")), replace(IN_PROCESS, rows_per_commit=4)
+    model = WatchedEmbedder(Journal(tmp_path / "calls"))
+    policy = replace(IN_PROCESS, rows_per_commit=4)
 
     def append_and_stop(rows):
         FolderTable.append(new.table, rows)
@@ -198,7 +202,8 @@ def test_a_snapshot_is_replaced_whole_and_remembers_its_model(spark, folder):
     counts = indexing.build_snapshot(spark, chunks, saved, HashingEmbedder(8))
     assert counts == {"embedded": 2, "width": 8}
     snapshot = Snapshot(spark, saved)
-    assert tuples(snapshot.read(), "embedding") == [(HashingEmbedder(8)([prose(40)])[0].tolist(),)] * 2
+    (vector,) = HashingEmbedder(8)([prose(40)]).tolist()
+    assert tuples(snapshot.read(), "embedding") == [(vector,)] * 2
     assert snapshot.embedder() == HashingEmbedder(8)
     with pytest.raises(ModelMismatch):
         snapshot.embedder(HashingEmbedder(4))

@@ -1,4 +1,4 @@
-"""Each stream is stopped after every delivery, and made to repeat its last batch as after a crash."""
+"""Each stream is stopped after every delivery, and repeats its last batch as after a crash."""
 
 import json
 import os
@@ -44,7 +44,7 @@ def topic(spark, tmp_path):
 
 @pytest.fixture
 def catch_up(tmp_path, monkeypatch, settings):
-    """Runs a stream until it has caught up. With ``crash``, it first dies just before it commits."""
+    """Runs a stream until it has caught up. With ``crash``, it first dies before it commits."""
     settings({"spark.sql.shuffle.partitions": 2})
     schedule = batches.Schedule(str(tmp_path / "checkpoint"))
 
@@ -71,7 +71,8 @@ def test_each_arriving_file_is_indexed_once(spark, folder, tmp_path, catch_up):
     model = WatchedEmbedder(Journal(tmp_path / "calls"))
     start = partial(ingest.index_arriving_files, spark, reports, f"{folder}/store", embedder=model)
     catch_up(start)
-    later = {"a [1].txt": prose(60, "new"), "d/b%20.txt": prose(60, "b"), "noise.txt": prose(60, "1")}
+    words = {"a [1].txt": "new", "d/b%20.txt": "b", "noise.txt": "1"}
+    later = {path: prose(60, word) for path, word in words.items()}
     write_files(reports, {**later, "bad.txt": b"\xff"})
     os.utime(f"{reports}/d/b%20.txt", (1e9, 1e9))
     catch_up(start, crash=True)
@@ -93,7 +94,8 @@ def test_late_notifications_cannot_undo_newer_ones(spark, folder, topic, catch_u
     first = [event(1, "a", "finalize", 5), event(2, "b", "delete", 5), event(3, "c", "finalize", 5)]
     events.send(*first, event(4, "gone", "finalize", 5))
     catch_up(start)
-    events.send(event(5, "a", "delete", 1), event(6, "b", "finalize", 1), event(7, "c", "delete", 5))
+    events.send(event(5, "a", "delete", 1), event(6, "b", "finalize", 1))
+    events.send(event(7, "c", "delete", 5))
     events.send(*first, event(4, "gone", "finalize", 5))
     catch_up(start, crash=True)
 
@@ -197,3 +199,13 @@ def test_later_records_undo_an_alert(spark, folder, topic, catch_up):
     log.send(record(9, 180))
     catch_up(start, crash=True)
     assert tuples(alerts.read()) == [(at(minute), 6, 3) for minute in (105, 120)]
+
+
+def test_a_stream_merges_its_small_files(spark, folder, tmp_path):
+    schedule = batches.Schedule(str(tmp_path / "checkpoint"), tidy_every=2)
+    for minute in range(2):
+        line = json.dumps({"timestamp": at(minute).isoformat()})
+        logs = write_files(f"{folder}/in", {f"{minute}.jsonl": line})
+        monitoring.load_arriving_log_files(spark, logs, folder, schedule).awaitTermination()
+    loaded = FolderTable(spark, folder).read()
+    assert tuples(loaded, "logged_at") == [(at(0),), (at(1),)] and len(loaded.inputFiles()) == 1

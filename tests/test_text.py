@@ -22,7 +22,7 @@ CLEANED = {
     "٧١-rpA z": "z",
     "x\xa0y\x1fz": "x y z",
     " a  b   c    d \n \n e ": "a b c d e",
-    "$1 \\ ​": "$1 \\ ​",
+    "$1 \\ \u200b": "$1 \\ \u200b",
     "71-rpA": "",
     "": "",
     None: None,
@@ -44,7 +44,7 @@ VERDICTS = {
     prose(40, "abc-def"): (None, None, None),
     prose(40, "a–b"): (None, None, None),
     "": ("empty",) * 3,
-    " 　": ("empty",) * 3,
+    " \u3000": ("empty",) * 3,
     None: ("empty",) * 3,
 }
 
