@@ -77,7 +77,8 @@ def ask(spark: SparkSession, args: Arguments) -> None:
     """Answer questions from a snapshot or from the vector table."""
     if args.questions and not (args.output or args.log):
         raise SystemExit("a table of questions needs --output or --log")
-    options = {"answerer": Answerer(generator_named(args.generator)), "log_folder": args.log}
+    answerer = Answerer(generator_named(args.generator), policy=_policy(args))
+    options = {"answerer": answerer, "policy": _policy(args), "log_folder": args.log}
     if args.k is not None:
         options["k"] = args.k
     if args.snapshot:
@@ -174,6 +175,7 @@ def _parser() -> Parser:
     options.add_argument("-k", type=int, help="hits per question: 10 in a snapshot, 5 in a table")
     options.add_argument("--log", help="folder of the query log to append to")
     options.add_argument("--output", help="new folder for the answers, as Parquet")
+    _add_callers(options)
     _add_table(options)
     _add_questions(options)
 
@@ -205,6 +207,10 @@ def _add_embedder(options: Parser, width: int) -> None:
 def _add_indexing(options: Parser, width: int, gate: str) -> None:
     _add_embedder(options, width)
     options.add_argument("--gate", choices=PROFILES, default=gate, help=f"default: {gate}")
+    _add_callers(options)
+
+
+def _add_callers(options: Parser) -> None:
     options.add_argument("--callers", type=int, help="pace and retry calls, from this many tasks")
 
 

@@ -25,6 +25,9 @@ from passagework.sources.versions import VersionedFolder
 
 _CELL = struct(cell=INT, centre=VECTOR, members=LONG, mean_cosine=DOUBLE)
 
+# Unless told how many cells to read, a search weighs at least this many rows for each hit.
+_ROWS_PER_HIT = 32
+
 
 class CellIndex:
     """A saved index. Each cell is a folder of its own, and later additions are further folders."""
@@ -122,10 +125,10 @@ class CellIndex:
     ) -> DataFrame:
         """Each question's best ``k`` rows in its nearest cells, as ``nearest`` returns them.
 
-        Scores are exact. So are the hits once ``n_probe`` reaches the number of cells; by default
-        it is twice the square root of that number.
+        Scores are exact. So are the hits once ``n_probe`` reaches the number of cells. By default
+        it is twice the square root of that number, or more if the cells are tiny.
         """
-        probed = self.probe(questions, n_probe, min_rows=k)
+        probed = self.probe(questions, n_probe, min_rows=k if n_probe else k * _ROWS_PER_HIT)
         return nearest(probed, self.rows(), k, self._encoding, within="cell", limits=limits)
 
     def recall_curve(self, questions: DataFrame, k: int, n_probes: list[int]) -> DataFrame:

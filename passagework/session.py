@@ -5,6 +5,8 @@ import tempfile
 import uuid
 import weakref
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from importlib import resources
 
 from pyspark.sql import SparkSession
@@ -12,6 +14,7 @@ from pyspark.sql import SparkSession
 from passagework.sources.filesystem import FileSystem
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -61,6 +64,17 @@ def scratch_table_name(table: str) -> str:
     return f"passagework_{uuid.uuid4().hex}.{table}"
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Change the number of shuffle partitions for a moment. A stream started meanwhile keeps it."""
+    before = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+
+
 def limit_listing_tasks(spark: SparkSession) -> None:
     """List folders with about one task per core, unless the session has chosen a number.
 

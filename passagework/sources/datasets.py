@@ -1,11 +1,10 @@
 """A data folder: one ``<name>.parquet`` file or folder for each table that the queries read."""
 
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from passagework import schemas
 from passagework.frames import MIN_TASK_BYTES
-from passagework.sources.filesystem import FileSystem, arrow_filesystem, escape_glob
+from passagework.sources.filesystem import FileSystem, escape_glob
 
 TABLES = {
     "raw_files": schemas.RAW_FILE,
@@ -48,12 +47,10 @@ def read_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
 
 def _useful_spread(spark: SparkSession, path: str) -> int | None:
     """How many tasks the table is worth, if it is one file that scans in at most half as many."""
-    hadoop = FileSystem(spark, path)
-    size = hadoop.file_size(path)
+    filesystem = FileSystem(spark, path)
+    size = filesystem.file_size(path)
     if size is None:
         return None
-    filesystem, location = arrow_filesystem(hadoop.qualify(path))
-    row_groups = pq.read_metadata(location, filesystem=filesystem).num_row_groups
-    scan_tasks = min(row_groups, size // _MIN_SPLIT_BYTES + 1)
+    scan_tasks = min(filesystem.row_groups(path), size // _MIN_SPLIT_BYTES + 1)
     tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
     return tasks if tasks >= 2 * scan_tasks else None

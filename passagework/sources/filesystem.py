@@ -13,7 +13,8 @@ class FileSystem:
     """The Hadoop file system that holds ``location``, for manifests and other small files."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualify(self, path: str) -> str:
@@ -28,6 +29,11 @@ class FileSystem:
         status = self._hadoop.getFileStatus(self._path(path))
         return status.getLen() if status.isFile() else None
 
+    def row_groups(self, path: str) -> int:
+        """The number of row groups in a Parquet file."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._hadoop.getConf(), self._path(path)).getBlocks().size()
+
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The paths below ``folder`` that match ``pattern``, sorted."""
         return [status.getPath().toString() for status in self._matches(folder, pattern)]

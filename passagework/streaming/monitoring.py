@@ -17,6 +17,7 @@ from passagework.functions.times import as_utc, utc_clock
 from passagework.joins import KeyedBatch
 from passagework.operators.monitoring import quality_by
 from passagework.schemas import BYTES, LOGGED_HITS, TEXT, TIME, struct
+from passagework.session import shuffle_partitions
 from passagework.sources.json_lines import Validated, watch_lines
 from passagework.sources.log_files import validate_log
 from passagework.sources.tables import FolderTable, quarantine
@@ -27,6 +28,9 @@ LOADED_LINE = struct(
 )
 _LINE_KEY = ["logged_at", "line_digest"]
 
+# Records are summed per window before the shuffle, so the state is tiny however busy the log is.
+_STATE_PARTITIONS = 2
+
 
 def load_arriving_log_files(
     spark: SparkSession, log_folder: str, table_folder: str, schedule: Schedule
@@ -101,7 +105,8 @@ def _keep_windows(
 
     window_start = utc_clock(F.col("window.start")).alias("window_start")
     updates = windows.select(window_start, "*").drop("window")
-    return start(updates, handle, schedule, [table], "update")
+    with shuffle_partitions(windows.sparkSession, _STATE_PARTITIONS):
+        return start(updates, handle, schedule, [table], "update")
 
 
 def _with_event_time(log: DataFrame, forget_after: str | None) -> DataFrame:

@@ -64,3 +64,12 @@ class WatchedGenerator:
         if f"Question: {self.fail_on}" in prompt:
             raise TimeoutError("no reply")
         return "See Source 1."
+
+
+class EmbedderThatLosesTasks(HashingEmbedder):
+    """Fails the first attempt of every task, as the loss of its executor would."""
+
+    def __call__(self, texts: list[str]):
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor is gone")
+        return super().__call__(texts)

@@ -120,6 +120,12 @@ def test_a_store_is_asked_only_with_its_own_model(spark, folder):
     assert tuples(ask_store(questions, store), "answer") == [(prompts.REFUSAL,)] * 3
 
 
+def test_each_question_is_embedded_once(spark, folder, tmp_path):
+    model, store = WatchedEmbedder(Journal(tmp_path / "calls")), VectorStore.open(spark, folder)
+    ask_store(frame(spark, QUESTIONS, QUESTION), store, embedder=model).collect()
+    assert model.texts() == ["100%s of {x}?", "hard"]
+
+
 def test_the_whole_job_resumes_after_each_stage(spark, folder, tmp_path):
     reports = write_files(f"{folder}/in", {"a.txt": prose(60, "hard"), "b.txt": b"\xff"})
     calls = Journal(tmp_path / "embedded")

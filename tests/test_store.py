@@ -19,7 +19,7 @@ from passagework.sources.snapshots import Snapshot, SplitSnapshot
 from passagework.sources.tables import FolderTable, quarantine
 from passagework.sources.vector_store import ModelMismatch, VectorStore
 from passagework.sources.versions import VersionedFolder
-from tests.fakes import Journal, WatchedEmbedder
+from tests.fakes import EmbedderThatLosesTasks, Journal, WatchedEmbedder
 from tests.support import frame, prose, tuples, write_files
 
 EARLY, LATE = datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 3, 10)
@@ -160,6 +160,16 @@ def test_a_rerun_of_the_store_build_embeds_only_what_failed(spark, open_store, f
         indexing.build_store(spark, chunks, open_store(), HashingEmbedder(16), policy)
 
 
+def test_lost_tasks_change_neither_rows_nor_counts(spark, folder):
+    chunks = chunk_files(folder, [prose(40, letter) for letter in "abcdefghijkl"])
+    store, model = VectorStore.open(spark, folder), EmbedderThatLosesTasks(8)
+    counts = indexing.build_store(spark, chunks, store, model, RATE_LIMITED.without_waiting(3))
+    assert counts == {"clean": 13, "embedded": 12, "failed": 0, "uploaded": 12}
+    assert tuples(store.read(), "chunk_index") == list(zip(range(12)))
+    assert indexing.build_snapshot(spark, chunks, f"{folder}/snapshot", model)["embedded"] == 13
+    assert Snapshot(spark, f"{folder}/snapshot").read().count() == 13
+
+
 def test_resuming_replaces_broken_rows_and_then_has_nothing_to_do(spark, store, tmp_path):
     chunks = frame(spark, [(source, 1, 0, 20, prose(20, source)) for source in "abc"], CHUNK)
     model = WatchedEmbedder(Journal(tmp_path / "calls"), width=2)
