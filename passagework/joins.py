@@ -16,6 +16,27 @@ from passagework.frames import MAX_BROADCAST_BYTES, measure, total_bytes, with_s
 HEAVY_KEY_ROWS = 200_000
 
 
+@dataclass(frozen=True)
+class HeavyKeys:
+    """The ``count`` keys of a table that have too many rows for one task, known by their hashes."""
+
+    key: list[str]
+    count: int
+    parts: DataFrame
+
+    @classmethod
+    def of(cls, table: DataFrame, key: Sequence[str]) -> "HeavyKeys":
+        parts = F.ceil(F.count("*") / HEAVY_KEY_ROWS).alias("_parts")
+        sizes = table.groupBy(F.xxhash64(*key).alias("_hash")).agg(parts)
+        heavy = measure(sizes.where(F.col("_parts") > 1))
+        return cls(list(key), heavy.count, heavy.for_join())
+
+    def with_parts(self, rows: DataFrame) -> DataFrame:
+        """Add ``_parts``, the number of tasks that each row's key needs."""
+        hashed = rows.withColumn("_hash", F.xxhash64(*self.key))
+        return hashed.join(self.parts, "_hash", "left").fillna(1, "_parts").drop("_hash")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """At most one row for each value of ``key``, and whether those rows are known to be small."""
@@ -40,17 +61,14 @@ class Lookup:
         return joined.select(*table.columns, *added)
 
     def _join_with_heavy_keys_split(self, table: DataFrame, how: str) -> DataFrame:
-        hashed = F.xxhash64(*self.key).alias("_hash")
-        sizes = table.groupBy(hashed).agg(F.ceil(F.count("*") / HEAVY_KEY_ROWS).alias("_parts"))
-        heavy = measure(sizes.where(F.col("_parts") > 1)).for_join()
-
-        def with_part(rows: DataFrame, part: Column) -> DataFrame:
-            sized = rows.select("*", hashed).join(heavy, "_hash", "left").fillna(1, "_parts")
-            return sized.withColumn("_part", part).drop("_hash", "_parts", "_salt")
-
-        dealt = with_part(with_salt(table, "_salt"), F.pmod("_salt", F.col("_parts")))
-        every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))
-        return dealt.join(with_part(self.rows, every_part), [*self.key, "_part"], how).drop("_part")
+        if table.select(self.key).dtypes != self.rows.select(self.key).dtypes:
+            raise TypeError(f"{self.key} must have the same types on both sides to hash alike")
+        heavy, parts = HeavyKeys.of(table, self.key), F.col("_parts")
+        one_part = F.pmod("_salt", parts)
+        every_part = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+        dealt = heavy.with_parts(with_salt(table, "_salt")).withColumn("_part", one_part)
+        copied = heavy.with_parts(self.rows).withColumn("_part", every_part)
+        return dealt.join(copied, [*self.key, "_part"], how).drop("_salt", "_part", "_parts")
 
 
 @dataclass(frozen=True)
@@ -78,7 +96,9 @@ class KeyedBatch:
             high=F.max(key[0]).cast("string"),
         )
         is_small = batch.facts["key_bytes"] <= MAX_BROADCAST_BYTES
-        keys = Lookup(batch.rows.select(key).distinct(), key, is_small)
+        # Repeats cannot change a semi or anti join, so only keys that get shuffled are reduced.
+        values = batch.rows.select(key)
+        keys = Lookup(values if is_small else values.distinct(), key, is_small)
         low, high = (F.lit(batch.facts[end]).cast(fields[0].dataType) for end in ("low", "high"))
         return cls(batch.rows, batch.count, keys, (low, high))
 

@@ -32,8 +32,8 @@ class CallPolicy:
     ``max_callers * batch_size / pause_seconds`` texts per second, however large the cluster is.
     Turn speculative execution off for such jobs, as it would start further callers.
 
-    Jobs that fill a store commit about every ``rows_per_commit`` rows, which is the most model
-    work that a stop can waste.
+    Jobs that fill a store commit whenever each caller has done about ``rows_per_commit`` rows,
+    which is the most model work that a stop can waste.
     """
 
     batch_size: int = 32

@@ -88,7 +88,7 @@ def embed_in_report_batches(chunks: DataFrame, embedder: Embedder, policy: CallP
     ship_package(chunks.sparkSession)
     outcomes = F.arrow_udf(embed_batches, f"array<{_OUTCOME.format('double')}>")
     texts = chunks.where(F.col("chunk").isNotNull()).select("source", "chunk_index", "chunk")
-    numbered = number_rows(texts, ["chunk_index", "chunk"], within=["source"]).withColumn(
+    numbered = number_rows(texts, ["chunk_index"], ties=["chunk"], within=["source"]).withColumn(
         "batch_no", F.call_function("div", F.col("position"), F.lit(policy.batch_size))
     )
     members = F.sort_array(F.collect_list(F.struct("position", "chunk_index", "chunk")))

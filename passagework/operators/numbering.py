@@ -6,20 +6,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagework.frames import materialize, measure, with_salt
+from passagework.joins import HeavyKeys
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Add ``position``: from 0 without gaps in ascending ``order``, anew in each ``within`` group.
+def number_rows(
+    rows: DataFrame, order: Sequence[str], ties: Sequence[str] = (), within: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``position``: from 0 without gaps, ascending by ``order`` and then by ``ties``.
 
-    Rows are sorted into ranges of equal size, with a salt that splits even a run of equal rows.
-    Each range counts its own rows, and is then shifted by the rows in the ranges before it.
-    The ``within`` columns must not be null.
+    ``order`` names narrow columns, which identify a row if there are no ``ties``. Those may be as
+    wide as texts or vectors. Numbers start anew for each value of the non-null ``within`` columns.
+
+    Rows are sorted into ranges of equal size. Each range counts its own rows, and is then shifted
+    by the rows in the ranges before it.
     """
-    keys = [*within, *order]
     ranged = materialize(
-        with_salt(rows, "_salt")
-        .repartitionByRange(*keys, "_salt")
-        .sortWithinPartitions(*keys)
+        _in_ranges(rows, [*within, *order], ties)
+        .sortWithinPartitions(*within, *order, *ties)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
     earlier = Window.partitionBy(F.lit(0), *within).orderBy("_range")
@@ -34,3 +37,15 @@ def number_rows(rows: DataFrame, order: Sequence[str], within: Sequence[str] = (
     )
     shifted = ranged.join(measure(shifts).for_join(), [*within, "_range"])
     return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias("position"))
+
+
+def _in_ranges(rows: DataFrame, key: list[str], ties: Sequence[str]) -> DataFrame:
+    """Spark collects a sample of the columns that it ranges by, so wide ones are left out.
+
+    Only the rows of a heavy key are told apart further: by ``ties``, and by a salt among copies.
+    """
+    if not ties or not (heavy := HeavyKeys.of(rows, key)).count:
+        return rows.repartitionByRange(*key)
+    finer = F.when(F.col("_parts") > 1, F.struct(*ties, "_salt"))
+    marked = heavy.with_parts(with_salt(rows, "_salt"))
+    return marked.repartitionByRange(*key, finer).select(rows.columns)

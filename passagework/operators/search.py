@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from passagework import linalg
 from passagework.frames import measure
-from passagework.functions.text import digest
 from passagework.functions.vectors import is_usable, ranking_score
-from passagework.joins import Lookup
+from passagework.joins import KeyedBatch, Lookup
 from passagework.models.embedders import Embedder
 from passagework.operators.blocks import DEFAULT_LIMITS, BlockJoin, Limits
 from passagework.operators.embedding import embed
@@ -98,10 +97,9 @@ def distinct_passages(
 ) -> DataFrame:
     """Each question's ``k`` best different texts, with the number of ``copies`` that are stored."""
     hits = nearest(questions, store.select(*PASSAGE, "embedding"), k, width, one_per="chunk_text")
-    text = digest("chunk_text").alias("_text")
-    usable = store.where(is_usable("embedding", width))
-    copies = usable.groupBy(text).agg(F.count("*").alias("copies"))
-    return hits.select("*", text).join(copies, "_text").drop("_text")
+    found = KeyedBatch.of(hits, ["chunk_text"])
+    copies = F.count_if(is_usable("embedding", width)).alias("copies")
+    return found.join_per_key(found.select_from(store).groupBy("chunk_text").agg(copies), "inner")
 
 
 def score_histogram(

@@ -147,7 +147,7 @@ def reembed(
 
     finished = Lookup.of(new.read().select(CHUNK_KEY).distinct(), CHUNK_KEY)
     pending = measure(finished.join(texts.where(has_words("chunk_text")), "left_anti"))
-    for part in _instalments(pending, policy.rows_per_commit):
+    for part in _instalments(pending, policy):
         new.table.append(embed(part, "chunk_text", embedder, policy, "double"))
     new.table.set_properties(under_construction=False)
     return report("reembed", embedded=pending.count, set_aside=set_aside)
@@ -157,7 +157,7 @@ def _embedded_instalments(
     pending: Measured, store: VectorStore, embedder: Embedder, policy: CallPolicy
 ) -> Iterator[tuple[DataFrame, int]]:
     """Each instalment's embedded rows and their number. Rows whose tries ran out are set aside."""
-    for part in _instalments(pending, policy.rows_per_commit):
+    for part in _instalments(pending, policy):
         outcome = measure(
             try_embed(part, "chunk_text", embedder, policy, "double"), failed=F.count("error")
         )
@@ -168,9 +168,9 @@ def _embedded_instalments(
         yield embedded, outcome.count - outcome.facts["failed"]
 
 
-def _instalments(pending: Measured, size: int) -> Iterator[DataFrame]:
-    """Split rows into parts of about ``size``, keeping the rows of a key together."""
-    count = math.ceil(pending.count / size)
+def _instalments(pending: Measured, policy: CallPolicy) -> Iterator[DataFrame]:
+    """Split rows into parts that are committed one by one, keeping the rows of a key together."""
+    count = math.ceil(pending.count / (policy.rows_per_commit * (policy.max_callers or 1)))
     if count == 1:
         yield pending.spread()
     elif count > 1:

@@ -52,7 +52,8 @@ def ingest_paths(
 
     The status is the error that ``extract`` gives, or else ``no_chunks`` or ``ingested``.
     """
-    files = fetch_files(paths.select("path").distinct(), input_folder, extractor.suffix)
+    listed = measure(paths.select("path").distinct())
+    files = fetch_files(listed.rows, listed.count, input_folder, extractor.suffix)
     documents = measure(assemble(extract(files, extractor)))
     report("ingest", paths=documents.count, **_write(documents, output_folder, chunking))
     written = read_chunks(paths.sparkSession, output_folder).groupBy("source").count()

@@ -68,7 +68,7 @@ def compact(store: VectorStore, width: int = STORE_WIDTH) -> Counts:
 def export_snapshot(rows: DataFrame, snapshot: SplitSnapshot, width: int = STORE_WIDTH) -> Counts:
     """Number the usable store rows in an order that their content fixes, and save them."""
     usable = rows.where(is_usable("embedding", width))
-    numbered = number_rows(usable, [*CHUNK_KEY, "chunk_text", "doc_id", "embedding"])
+    numbered = number_rows(usable, CHUNK_KEY, ties=["chunk_text", "doc_id", "embedding"])
     return report("export", rows=snapshot.save(numbered))
 
 

@@ -48,9 +48,9 @@ def read_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
 def _useful_spread(spark: SparkSession, path: str) -> int | None:
     """How many tasks the table is worth, if it is one file that scans in at most half as many."""
     filesystem = FileSystem(spark, path)
-    size = filesystem.file_size(path)
-    if size is None:
+    if not filesystem.is_file(path):
         return None
+    size = filesystem.size(path)
     scan_tasks = min(filesystem.row_groups(path), size // _MIN_SPLIT_BYTES + 1)
     tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
     return tasks if tasks >= 2 * scan_tasks else None

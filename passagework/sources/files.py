@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from passagework.frames import measure
 from passagework.session import limit_listing_tasks, ship_package
 from passagework.sources.filesystem import FileSystem, arrow_filesystem, escape_glob
 
@@ -63,8 +62,8 @@ def watch_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFr
     return scan.select(_relative(F.col("path"), root), "length", "content")
 
 
-def fetch_files(paths: DataFrame, folder: str, suffix: str = "") -> DataFrame:
-    """Add ``found`` and ``content`` for each row's ``path``, without listing the folder.
+def fetch_files(paths: DataFrame, count: int, folder: str, suffix: str = "") -> DataFrame:
+    """Add ``found`` and ``content`` for the ``path`` of about ``count`` rows, without a listing.
 
     Only files whose names end in ``suffix`` are opened. Paths match exactly, so one that leads
     out of the folder is not found. A file that is found but cannot be opened has null content.
@@ -88,9 +87,8 @@ def fetch_files(paths: DataFrame, folder: str, suffix: str = "") -> DataFrame:
                     start, size, found, contents = end, 0, [], []
 
     schema = paths.withColumns({"found": F.lit(True), "content": F.lit(b"")}).schema.toNullable()
-    listed = measure(paths)
-    tasks = max(spark.sparkContext.defaultParallelism, listed.count // _FETCHES_PER_TASK)
-    return listed.rows.repartition(tasks).mapInArrow(fetch, schema)
+    tasks = max(1, min(count, spark.sparkContext.defaultParallelism), count // _FETCHES_PER_TASK)
+    return paths.repartition(tasks).mapInArrow(fetch, schema)
 
 
 def decode_file_uri(uri: Column) -> Column:

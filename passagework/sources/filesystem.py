@@ -24,10 +24,12 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def file_size(self, path: str) -> int | None:
-        """The bytes of a file. ``None`` for a folder."""
-        status = self._hadoop.getFileStatus(self._path(path))
-        return status.getLen() if status.isFile() else None
+    def is_file(self, path: str) -> bool:
+        return self._hadoop.getFileStatus(self._path(path)).isFile()
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
 
     def row_groups(self, path: str) -> int:
         """The number of row groups in a Parquet file."""

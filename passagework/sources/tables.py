@@ -25,6 +25,9 @@ from passagework.sources.versions import Version, VersionedFolder, parent
 _VECTORS_PER_FILE = 50_000
 _SMALL_FILE_BYTES = 16 << 20
 
+# Rewriting a table smaller than this takes less time than finding the files that a merge touches.
+TINY_TABLE_BYTES = 1 << 20
+
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A Parquet writer that suits rows with or without an ``embedding``."""
@@ -102,8 +105,10 @@ class FolderTable:
 
     def replace(self, batch: KeyedBatch, rows: DataFrame | None = None) -> None:
         base = self.versions.current()
-        touched = self._files_holding(base, batch) if base.paths else set()
-        if touched:
+        if len(base.paths) == 1 and self.versions.filesystem.size(base.paths[0]) < TINY_TABLE_BYTES:
+            merged = _merged(self._scan(base, base.paths).coalesce(1), batch, rows)
+            self._commit(base, [], merged, {})
+        elif base.paths and batch.count and (touched := self._files_holding(base, batch)):
             merged = _merged(self._scan(base, sorted(touched)), batch, rows)
             self._commit(base, self._paths_without(base, touched), merged, {})
         elif rows is not None:

@@ -2,7 +2,8 @@
 
 Spark writes data into a new subfolder of ``data``. A numbered manifest in ``_versions`` then names
 the paths that count. A job that stops early has changed nothing, and a running reader keeps its
-version. Nothing is deleted: ``unused_segments`` tells a retention job what it may remove.
+version. Nothing is deleted: ``unused_segments`` tells a retention job which data it may remove,
+and only the latest manifest is ever read.
 
 One job at a time may write a folder. A second one fails when it finds its number taken.
 """

@@ -79,12 +79,14 @@ def follow_notifications(
 
     def handle(batch: Batch) -> None:
         arrived = KeyedBatch.of(store_rows.deciding_events(batch.rows), ["path"])
-        followed = arrived.select_from(ledger.read().select(arrived.rows.columns))
-        latest = store_rows.deciding_events(arrived.rows.union(followed))
-        news = KeyedBatch.of(latest.subtract(followed), ["path"])
+        order = F.struct("event_time", "event_id")
+        followed = arrived.select_from(ledger.read().select("path", order.alias("followed")))
+        is_newer = F.col("followed").isNull() | (order > F.col("followed"))
+        newer = arrived.join_per_key(followed, "left").where(is_newer).drop("followed")
+        news = KeyedBatch.of(newer, ["path"])
 
         is_write = F.col("event_type") == "finalize"
-        files = fetch_files(news.rows.where(is_write), input_folder, extractor.suffix)
+        files = fetch_files(news.rows.where(is_write), news.count, input_folder, extractor.suffix)
         documents = materialize(assemble(extract(files, extractor)))
         chunks = long_chunks(documents.select(*DOCUMENT.names, "event_id"), chunking)
         table.replace(news.keyed_as("source"), chunks)

@@ -20,6 +20,8 @@ def spark():
             # A zone whose clocks change within the sample data shows any dependence on it.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
+            # The tests are too short for the JVM's optimising compiler to pay for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from passagework import joins
 from passagework.joins import Lookup
+from passagework.operators.numbering import number_rows
 from passagework.queries import embedding, log, monitoring, store
+from passagework.sources import tables
 from tests.comparison import assert_matches_sql
 from tests.support import frame, plan_of, tuples
 from tests.test_queries_against_sql import STATEMENTS
@@ -16,6 +18,7 @@ def nothing_is_small(monkeypatch, settings):
     """Makes joins of tiny tables take the way that joins of huge ones take."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "HEAVY_KEY_ROWS", 3)
+    monkeypatch.setattr(tables, "TINY_TABLE_BYTES", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
 
 
@@ -47,6 +50,25 @@ def test_copies_of_one_row_and_null_keys_spread_over_all_tasks(
     assert max(sizes.values()) < 1.4 * 1800 / 8
 
 
+@pytest.mark.parametrize("within", [[], ["group"]])
+@pytest.mark.parametrize("heavy_from", [100, 1000])
+def test_numbering_runs_on_through_copies_that_span_many_ranges(
+    spark, settings, monkeypatch, within, heavy_from
+):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    monkeypatch.setattr(joins, "HEAVY_KEY_ROWS", heavy_from)
+    groups = ("a", "hot", "z")
+    varied = [(group, n, "") for group in groups for n in range(60)]
+    rows = sorted([("hot", 5, tie) for tie in "xyyyz" * 80] + varied)
+    unordered = frame(spark, rows[::-1], "group string, n int, tie string", 5)
+    numbered = number_rows(unordered, ["group", "n"], ["tie"], within)
+
+    starts = {group: rows.index((group, 0, "")) if within else 0 for group in groups}
+    assert tuples(numbered) == [(*row, place - starts[row[0]]) for place, row in enumerate(rows)]
+    largest_range = max(Counter(numbered.select(F.spark_partition_id()).collect()).values())
+    assert largest_range < 1.5 * heavy_from
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -56,6 +78,7 @@ def test_copies_of_one_row_and_null_keys_spread_over_all_tasks(
         monitoring.source_usage,
         store.append_store,
         store.replace_reindexed_sources,
+        store.snapshot_store,
     ],
     ids=lambda query: query.__name__,
 )

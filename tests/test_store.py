@@ -15,6 +15,7 @@ from passagework.operators import store_rows
 from passagework.plans import indexing, maintenance
 from passagework.schemas import CHUNK, NOTIFICATION, STORE_INSERT, STORE_ROW
 from passagework.session import scratch_table_name
+from passagework.sources import tables
 from passagework.sources.snapshots import Snapshot, SplitSnapshot
 from passagework.sources.tables import FolderTable, quarantine
 from passagework.sources.vector_store import ModelMismatch, VectorStore
@@ -32,8 +33,16 @@ STORED = [
 TEXTS = ("source", "chunk_index", "chunk_text")
 
 
-@pytest.fixture(params=["folder", "catalog"])
+@pytest.fixture
+def merge_by_file(monkeypatch):
+    """Makes tiny tables merge as large ones do."""
+    monkeypatch.setattr(tables, "TINY_TABLE_BYTES", 0)
+
+
+@pytest.fixture(params=["tiny folder", "large folder", "catalog"])
 def open_store(request, spark, folder, tmp_path):
+    if request.param == "large folder":
+        request.getfixturevalue("merge_by_file")
     if request.param == "catalog":
         return partial(VectorStore.open, spark, f"{tmp_path}/5% 'x", scratch_table_name("chunks"))
     return partial(VectorStore.open, spark, f"{folder}/store")
@@ -114,7 +123,7 @@ def test_a_catalog_store_is_a_five_column_sql_table(spark, folder, tmp_path):
     assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == len(STORED)
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, folder):
+def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, folder, merge_by_file):
     table = FolderTable(spark, folder)
     table.append(spark.range(0, 40, numPartitions=4))
     before = table.read()
