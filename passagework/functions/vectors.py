@@ -14,24 +14,30 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < math.inf
 
 
-def largest_magnitude(vector: Column | str) -> Column:
-    """The largest absolute value: NaN if any value is, null for an empty vector."""
-    return F.greatest(F.array_max(vector), -F.array_min(vector))
+def is_zero(vector: Column | str) -> Column:
+    """Whether a vector has values and all of them are zero. Never null."""
+    bounds_are_zero = F.array_max(vector).eqNullSafe(0) & F.array_min(vector).eqNullSafe(0)
+    return bounds_are_zero & ~_has_null_or_minus_infinity(vector)
 
 
-def has_null_or_nan(vector: Column | str) -> Column:
-    """Whether a value is missing. A fruitless search of an array with a null is itself null."""
-    return F.coalesce(F.array_contains(vector, F.lit(math.nan).cast("float")), F.lit(True))
+def has_direction(vector: Column | str) -> Column:
+    """Whether a vector's values are all finite and not all zero. Never null.
+
+    The maximum shows any NaN or infinity. A logarithm of zero is null, so the minimum is looked for
+    only if the maximum is zero.
+    """
+    magnitude = F.coalesce(F.log(F.abs(F.array_max(vector))), F.log(-F.array_min(vector)))
+    return ~_has_null_or_minus_infinity(vector) & (magnitude < math.inf).eqNullSafe(True)
 
 
 def is_usable(vector: Column | str, width: int) -> Column:
-    """Whether a vector has a direction: ``width`` finite values, not all zero. Never null."""
-    magnitude = largest_magnitude(vector)
-    return (
-        F.array_size(vector).eqNullSafe(width)
-        & ~has_null_or_nan(vector)
-        & F.coalesce(F.log(magnitude) < math.inf, F.lit(False))
-    )
+    """Whether a vector has ``width`` values and a direction. Never null."""
+    return F.array_size(vector).eqNullSafe(width) & has_direction(vector)
+
+
+def _has_null_or_minus_infinity(vector: Column | str) -> Column:
+    """A fruitless search of an array with a null is itself null, so one search finds both."""
+    return F.coalesce(F.array_contains(vector, F.lit(-math.inf).cast("float")), F.lit(True))
 
 
 def norm(vector: Column | str) -> Column:

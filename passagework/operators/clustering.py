@@ -142,11 +142,22 @@ def _assign(
 
 
 def _first_guess(vectors: DataFrame, row_count: int, count: int, width: int) -> np.ndarray:
-    """Different directions to start from: by greedy k-means++ if they are few, else at random."""
+    """``count`` directions to start from, or all that there are. Very many are drawn at random."""
     size = max(count, min(_SEED_ROWS_PER_CLUSTER * count, _MAX_SEED_SAMPLE))
     sample = _distinct_sample(vectors, row_count, size, width)
-    if count > _MAX_SEED_SAMPLE // 2:
+    if count > _MAX_SEED_SAMPLE // 2 or not len(sample):
         return sample
+    seeds = _spread_seeds(sample, count)
+    if len(seeds) == count or len(sample) < size:
+        return seeds
+    # The sample was full of multiples of a few vectors, so look for directions that it missed.
+    others = with_clusters(vectors, seeds, seeds).where(1 - F.col("similarity") > _SAME_DIRECTION)
+    more = _first_guess(others.select("embedding"), row_count, count - len(seeds), width)
+    return np.vstack([seeds, more])
+
+
+def _spread_seeds(sample: np.ndarray, count: int) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007), and one step towards the means."""
     random = np.random.default_rng(0)
     distances = 1 - sample @ sample.T
     distances[distances < _SAME_DIRECTION] = 0
@@ -155,7 +166,7 @@ def _first_guess(vectors: DataFrame, row_count: int, count: int, width: int) ->
         candidates = random.choice(len(sample), 8, p=gaps / gaps.sum())
         chosen.append(candidates[np.minimum(gaps, distances[candidates]).sum(axis=1).argmin()])
         gaps = np.minimum(gaps, distances[chosen[-1]])
-    sums = np.zeros((len(chosen), width))
+    sums = np.zeros_like(sample[chosen])
     np.add.at(sums, distances[chosen].argmin(axis=0), sample)
     return _directions(sums, sample[chosen])
 

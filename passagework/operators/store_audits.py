@@ -18,12 +18,11 @@ _STRETCH_BITS = 16
 
 def embedding_profile(store: DataFrame) -> DataFrame:
     """Per vector width (-1 for null): broken vectors, the others' lengths, and sample values."""
-    magnitude = V.largest_magnitude("embedding")
     state = (
         F.when(F.col("width") <= 0, "absent")
-        .when(V.has_null_or_nan("embedding") | ~V.is_finite(magnitude), "non_finite")
-        .when(magnitude == 0, "zero")
-        .otherwise("sound")
+        .when(V.has_direction("embedding"), "sound")
+        .when(V.is_zero("embedding"), "zero")
+        .otherwise("non_finite")
     )
     is_sound, opening = F.col("state") == "sound", F.slice("embedding", 1, 5)
     return (

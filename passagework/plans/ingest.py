@@ -12,10 +12,14 @@ from passagework.operators.chunking import DEFAULT_CHUNKING, Chunking, long_chun
 from passagework.operators.extraction import assemble, extract, failures, split_pages
 from passagework.plans.counts import Counts, report
 from passagework.schemas import DOCUMENT
+from passagework.session import setting
 from passagework.sources.chunk_files import read_chunks, write_chunks
 from passagework.sources.files import fetch_files, scan_folder
 from passagework.sources.tables import FolderTable, quarantine
 
+# Spark reckons every file as 4 MB at least, which would give each task only 32 short reports.
+_SMALL_FILE_BYTES = 256 << 10
+
 
 def manifest(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The ``path``, ``length`` and ``sha256`` of each non-empty file that matches ``pattern``."""
@@ -37,7 +41,8 @@ def ingest_folder(
 ) -> Counts:
     """Turn the reports below ``input_folder`` into chunk files that replace any earlier ones."""
     files = scan_folder(spark, input_folder, f"*{extractor.suffix}", include_unread=True)
-    documents = measure(assemble(extract(files, extractor)))
+    with setting(spark, "spark.sql.files.openCostInBytes", _SMALL_FILE_BYTES):
+        documents = measure(assemble(extract(files, extractor)))
     return report("ingest", files=documents.count, **_write(documents, output_folder, chunking))
 
 
@@ -90,10 +95,11 @@ def save_documents(
 
 
 def _write(extracted: Measured, output_folder: str, chunking: Chunking) -> Counts:
-    documents = extracted.rows
-    skipped = quarantine(documents.sparkSession, output_folder).overwrite(failures(documents))
-    chunks = long_chunks(documents.select(DOCUMENT.names), chunking)
-    # Many small files are scanned in many small tasks, which would each write a tiny shard.
-    if documents.rdd.getNumPartitions() > 2 * extracted.tasks:
-        chunks = chunks.repartition(extracted.tasks)
-    return {"quarantined": skipped, "chunks": write_chunks(chunks, output_folder)}
+    spark, documents = extracted.rows.sparkSession, extracted.rows.select(DOCUMENT.names)
+    # Small files are shared out by their number rather than their text, and would make tiny shards.
+    if extracted.bytes < extracted.count * _SMALL_FILE_BYTES:
+        documents = documents.repartition(extracted.tasks)
+    return {
+        "quarantined": quarantine(spark, output_folder).overwrite(failures(extracted.rows)),
+        "chunks": write_chunks(long_chunks(documents, chunking), output_folder),
+    }

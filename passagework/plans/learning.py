@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from passagework.frames import materialize, measure
 from passagework.functions import records as R
 from passagework.functions.text import has_words
-from passagework.functions.vectors import largest_magnitude
+from passagework.functions.vectors import is_zero
 from passagework.operators.clustering import fit_clusters, with_clusters
 from passagework.operators.embedding import embed
 from passagework.operators.encodings import PackedVectors
@@ -37,7 +37,7 @@ def search_with_corpus_model(
 
     # A text without known terms has no direction. One spare axis for such questions and another
     # for such chunks makes them score 0 against everything, rather than drop out.
-    unknown, never = (largest_magnitude("embedding") == 0).cast("float"), F.lit(0).cast("float")
+    unknown, never = is_zero("embedding").cast("float"), F.lit(0).cast("float")
 
     def embedded(rows: DataFrame, text: str, *spare_axes) -> DataFrame:
         widened = F.concat("embedding", F.array(*spare_axes))

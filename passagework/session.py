@@ -14,7 +14,6 @@ from pyspark.sql import SparkSession
 from passagework.sources.filesystem import FileSystem
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -65,14 +64,14 @@ def scratch_table_name(table: str) -> str:
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Change the number of shuffle partitions for a moment. A stream started meanwhile keeps it."""
-    before = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+def setting(spark: SparkSession, key: str, value: int | str) -> Iterator[None]:
+    """Change a session setting for the length of a block. A stream started meanwhile keeps it."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+        spark.conf.set(key, before)
 
 
 def limit_listing_tasks(spark: SparkSession) -> None:

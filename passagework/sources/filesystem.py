@@ -66,11 +66,14 @@ class FileSystem:
         if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
+    def make_folder(self, path: str) -> None:
+        self._hadoop.mkdirs(self._path(path))
+
     def make_temporary_folder(self, path: str) -> None:
         """Make a folder that is removed when the application ends. It must not exist yet."""
         if self.exists(path):
             raise FileExistsError(path)
-        self._hadoop.mkdirs(self._path(path))
+        self.make_folder(path)
         self._hadoop.deleteOnExit(self._path(path))
 
 

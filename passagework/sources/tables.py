@@ -4,10 +4,8 @@ A merge or a replacement becomes visible in one step, so a stop leaves the old o
 Rows that bring new columns add them to the table; older rows read as null there.
 """
 
-import json
 import re
-import uuid
-from typing import Protocol
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +16,7 @@ from passagework.joins import KeyedBatch
 from passagework.schemas import struct
 from passagework.session import limit_listing_tasks
 from passagework.sources.files import decode_file_uri
-from passagework.sources.filesystem import FileSystem, escape_glob
+from passagework.sources.filesystem import escape_glob
 from passagework.sources.versions import Version, VersionedFolder, parent
 
 # A merge rewrites whole files, so files of vectors are kept to a few hundred megabytes.
@@ -56,40 +54,51 @@ def _file_names(rows: DataFrame) -> set[str]:
     return {path for (path,) in files.collect()}
 
 
-class Table(Protocol):
-    """What jobs need from a table."""
+class Table(ABC):
+    """Rows in a versioned folder, and some facts that are saved with them."""
 
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | None = None):
+        limit_listing_tasks(spark)
+        self._spark = spark
+        self._declared = (schema or struct()).toNullable()
+        self.versions = VersionedFolder(spark, folder)
+
+    @abstractmethod
     def read(self) -> DataFrame:
         """The table's rows."""
 
+    @abstractmethod
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` and return their number."""
 
+    @abstractmethod
     def overwrite(self, rows: DataFrame) -> int:
         """Replace all rows by ``rows``, which may be derived from them, and return their number."""
 
+    @abstractmethod
     def replace(self, batch: KeyedBatch, rows: DataFrame | None = None) -> None:
         """Remove the rows that have a key of ``batch``, and add ``rows``."""
 
+    @abstractmethod
     def merge_small_files(self) -> None:
         """Rewrite the small files that many appends leave behind as few larger ones."""
 
     def properties(self) -> dict:
-        """The facts saved with the table."""
+        return self.versions.current().properties
 
     def set_properties(self, **properties) -> None:
-        """Save further facts with the table."""
+        base = self.versions.current()
+        self.versions.commit(base, base.paths, properties)
+
+    def _schema(self, version: Version) -> StructType:
+        saved = version.properties.get("schema")
+        schema = StructType.fromJson(saved) if saved else struct()
+        return struct(schema, _new_fields(schema, self._declared))
 
 
-class FolderTable:
+class FolderTable(Table):
     """A table that needs no metastore. A merge rewrites only the files that hold its keys."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | None = None):
-        self._spark = spark
-        self._declared = (schema or struct()).toNullable()
-        self.versions = VersionedFolder(spark, folder)
-        limit_listing_tasks(spark)
-
     def read(self) -> DataFrame:
         version = self.versions.current()
         return self._scan(version, version.paths)
@@ -124,18 +133,6 @@ class FolderTable:
             rows = self._scan(base, sorted(small)).hint("rebalance")
             self._commit(base, self._paths_without(base, small), rows, {})
 
-    def properties(self) -> dict:
-        return self.versions.current().properties
-
-    def set_properties(self, **properties) -> None:
-        base = self.versions.current()
-        self.versions.commit(base, base.paths, properties)
-
-    def _schema(self, version: Version) -> StructType:
-        saved = version.properties.get("schema")
-        schema = StructType.fromJson(saved) if saved else struct()
-        return struct(schema, _new_fields(schema, self._declared))
-
     def _scan(self, version: Version, paths: list[str]) -> DataFrame:
         schema = self._schema(version)
         if not paths:
@@ -163,35 +160,23 @@ class FolderTable:
         return count
 
 
-def quarantine(spark: SparkSession, output_folder: str) -> FolderTable:
-    """The table in which the job that writes ``output_folder`` keeps the input it could not use."""
-    return FolderTable(spark, f"{output_folder}/quarantine")
-
-
-class CatalogTable:
+class CatalogTable(Table):
     """A table that SQL users find as ``namespace.table``. Both are created if they are absent.
 
     The catalog knows one folder per table, so a merge rewrites the whole table into a new folder
-    and then points the catalog there. Prefer ``FolderTable`` where merges are frequent.
+    and then points the catalog there. Prefer ``FolderTable`` where merges are frequent. A catalog
+    that has forgotten the table, as an in-memory one does, learns of its latest version again.
     """
 
-    _PROPERTIES = "passagework.properties"
-
     def __init__(self, spark: SparkSession, name: str, folder: str, schema: StructType):
         if not re.fullmatch(r"\w+\.\w+", name, re.ASCII):
             raise ValueError(f"{name!r} is not of the form namespace.table")
         if escape_glob(folder) != folder:
             raise ValueError(f"the catalog would take the folder {folder!r} for a pattern")
-        self._spark, self._name = spark, name
-        self._folder = FileSystem(spark, folder).qualify(folder)
-        namespace = name.partition(".")[0]
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :path", {"path": self._folder}
-        )
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet LOCATION :path",
-            {"path": f"{self._folder}/initial"},
-        )
+        super().__init__(spark, folder, schema)
+        self._name = name
+        if not spark.catalog.tableExists(name):
+            self._create()
 
     def read(self) -> DataFrame:
         self._spark.catalog.refreshTable(self._name)
@@ -203,9 +188,10 @@ class CatalogTable:
         )
 
     def overwrite(self, rows: DataFrame) -> int:
-        location = f"{self._folder}/{uuid.uuid4().hex}"
-        count = _write(self._conform(rows), location)
-        self._spark.sql(f"ALTER TABLE {self._name} SET LOCATION :path", {"path": location})
+        rows = self._conform(rows)
+        with self.versions.replacing(schema=rows.schema.toNullable().jsonValue()) as segment:
+            count = _write(rows, segment)
+        self._spark.sql(f"ALTER TABLE {self._name} SET LOCATION :path", {"path": segment})
         return count
 
     def replace(self, batch: KeyedBatch, rows: DataFrame | None = None) -> None:
@@ -214,18 +200,31 @@ class CatalogTable:
     def merge_small_files(self) -> None:
         self.overwrite(self.read())
 
-    def properties(self) -> dict:
-        saved = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._name}").collect())
-        return json.loads(saved.get(self._PROPERTIES, "{}"))
-
-    def set_properties(self, **properties) -> None:
+    def _create(self) -> None:
+        version = self.versions.current()
+        location, *others = version.paths or [self.versions.new_segment()]
+        if others:
+            raise ValueError(f"{self.versions.root} is in several parts; overwrite it to join them")
+        if not version.paths:
+            self.versions.filesystem.make_folder(location)
+            self.versions.commit(version, [location], {})
+        namespace, columns = self._name.partition(".")[0], self._schema(version).toDDL()
+        self._spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :path",
+            {"path": self.versions.root},
+        )
         self._spark.sql(
-            f"ALTER TABLE {self._name} SET TBLPROPERTIES ('{self._PROPERTIES}' = :saved)",
-            {"saved": json.dumps({**self.properties(), **properties})},
+            f"CREATE TABLE IF NOT EXISTS {self._name} ({columns}) USING parquet LOCATION :path",
+            {"path": location},
         )
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        added = _new_fields(self.read().schema, rows.schema)
-        if added:
+        schema = self.read().schema
+        if added := _new_fields(schema, rows.schema):
             self._spark.sql(f"ALTER TABLE {self._name} ADD COLUMNS ({added.toDDL()})")
-        return rows.to(self.read().schema)
+        return rows.to(struct(schema, added))
+
+
+def quarantine(spark: SparkSession, output_folder: str) -> FolderTable:
+    """The table in which the job that writes ``output_folder`` keeps the input it could not use."""
+    return FolderTable(spark, f"{output_folder}/quarantine")

@@ -17,7 +17,7 @@ from passagework.functions.times import as_utc, utc_clock
 from passagework.joins import KeyedBatch
 from passagework.operators.monitoring import quality_by
 from passagework.schemas import BYTES, LOGGED_HITS, TEXT, TIME, struct
-from passagework.session import shuffle_partitions
+from passagework.session import setting
 from passagework.sources.json_lines import Validated, watch_lines
 from passagework.sources.log_files import validate_log
 from passagework.sources.tables import FolderTable, quarantine
@@ -105,7 +105,7 @@ def _keep_windows(
 
     window_start = utc_clock(F.col("window.start")).alias("window_start")
     updates = windows.select(window_start, "*").drop("window")
-    with shuffle_partitions(windows.sparkSession, _STATE_PARTITIONS):
+    with setting(windows.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
         return start(updates, handle, schedule, [table], "update")
 
 

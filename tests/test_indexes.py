@@ -132,10 +132,10 @@ def test_an_index_of_nothing_can_be_extended(store, questions, folder):
 
 
 def test_copies_and_multiples_of_one_vector_share_a_cell(spark, folder):
-    rows = [("r", n, [n + 1.0, 0.0]) for n in range(400)] + [("r", -1, [0.0, 1.0])]
+    rows = [("r", n, [n + 1.0, 0.0]) for n in range(4000)] + [("r", -1, [0.0, 1.0])]
     rows += [("r", -2, [-1.0, 0.0])] * 500
     index = CellIndex.build(frame(spark, rows, ROWS), folder, width=2)
-    assert tuples(index.cells(), "members") == [(1,), (400,), (500,)]
+    assert tuples(index.cells(), "members") == [(1,), (500,), (4000,)]
 
 
 def test_codes_take_a_bit_per_value_and_a_full_short_list_is_exact(spark, store, questions, folder):

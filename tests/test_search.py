@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from passagework.functions.vectors import is_usable
+from passagework.functions.vectors import is_usable, is_zero
 from passagework.models.embedders import HashingEmbedder
 from passagework.operators.blocks import Block, BlockJoin, Limits
 from passagework.operators.embedding import embed
@@ -154,6 +154,13 @@ def test_the_jvm_and_numpy_agree_on_usable_vectors(store):
     assert PackedVectors(3).pack(store).count() == len(STORED)
 
 
+def test_a_vector_whose_largest_value_is_zero_may_have_a_direction(spark):
+    vectors = [[0.0, -1.0], [-2.0, -1.0], [0.0, -0.0], [0.0, None], [math.inf, 0.0]]
+    rows = frame(spark, zip(vectors), "v array<float>").select(is_usable("v", 2), is_zero("v"))
+    expected = [(True, False), (True, False), (False, True), (False, False), (False, False)]
+    assert list(map(tuple, rows.collect())) == expected
+
+
 def test_packing_loses_nothing(spark):
     vectors = [[0.5, -2.0], [0.1, 1.0], [1e300, 1.0]]
     encoding = PackedVectors(2)

@@ -1,11 +1,15 @@
+import sys
+import zipfile
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+import passagework
 from passagework.frames import is_one_of, measure, with_salt
 from passagework.joins import KeyedBatch
-from passagework.session import scratch_folder, shared_folder
+from passagework.session import scratch_folder, shared_folder, ship_package
 from tests.support import frame, plan_of, tuples
 
 
@@ -20,6 +24,18 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first != second and shared_folder(spark) in second
 
 
+def test_workers_receive_the_whole_package_once(spark):
+    def shipped_modules(_):
+        archives = {path for path in sys.path if Path(path).match("passagework-*.zip")}
+        return [name for path in archives for name in zipfile.ZipFile(path).namelist()]
+
+    ship_package(spark)
+    ship_package(spark)
+    root = Path(passagework.__file__).parent
+    modules = sorted(path.relative_to(root.parent).as_posix() for path in root.rglob("*.py"))
+    assert sorted(spark.sparkContext.range(1).flatMap(shipped_modules).collect()) == modules
+
+
 def test_rows_are_broadcast_only_if_they_measure_small(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     rows = measure(spark.range(10).withColumn("text", F.lit("é" * 500)))

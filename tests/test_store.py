@@ -123,6 +123,17 @@ def test_a_catalog_store_is_a_five_column_sql_table(spark, folder, tmp_path):
     assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == len(STORED)
 
 
+def test_a_catalog_that_forgot_a_store_finds_its_latest_rows_and_model(spark, tmp_path):
+    store = VectorStore.open(spark, str(tmp_path), scratch_table_name("chunks"))
+    store.bind(HashingEmbedder(2))
+    store.table.append(frame(spark, STORED, STORE_ROW))
+    maintenance.compact(store, width=2)
+    for name in scratch_table_name("chunks"), None:
+        again = VectorStore.open(spark, str(tmp_path), name)
+        assert tuples(again.table.read(), "doc_id", "merged_rows") == [("a_0", 2), ("a_1", 1)]
+        assert again.embedder() == HashingEmbedder(2)
+
+
 def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, folder, merge_by_file):
     table = FolderTable(spark, folder)
     table.append(spark.range(0, 40, numPartitions=4))
