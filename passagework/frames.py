@@ -24,10 +24,17 @@ MIN_TASK_BYTES = 256 << 10
 _TASK_BYTES = 32 << 20
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where the loss of an executor cannot undo it."""
+def materialize(rows: DataFrame, *, free_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` once into shared storage, where the loss of an executor cannot undo it.
+
+    With ``free_shuffles``, the shuffle files behind them give up their disk space at once, rather
+    than at some later garbage collection.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    if free_shuffles:
+        rows.rdd.cleanShuffleDependencies(blocking=True)
+    return saved
 
 
 @dataclass(frozen=True)
@@ -55,11 +62,12 @@ class Measured:
         return self.rows.repartition(self.tasks) if too_few else self.rows
 
 
-def measure(rows: DataFrame, **aggregates: Column) -> Measured:
+def measure(rows: DataFrame, *, free_shuffles: bool = False, **aggregates: Column) -> Measured:
     """Materialise ``rows``, and take their size and ``aggregates`` in the same pass."""
     wanted = {"count": F.count("*"), "bytes": total_bytes(rows.schema.fields), **aggregates}
     seen = Observation()
-    saved = materialize(rows.observe(seen, *(value.alias(name) for name, value in wanted.items())))
+    observed = rows.observe(seen, *(value.alias(name) for name, value in wanted.items()))
+    saved = materialize(observed, free_shuffles=free_shuffles)
     facts = seen.get
     return Measured(saved, facts.pop("count"), facts.pop("bytes"), facts)
 

@@ -51,22 +51,26 @@ class Lookup:
         measured = measure(rows)
         return cls(measured.rows, list(key), measured.bytes <= MAX_BROADCAST_BYTES)
 
-    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        """``table`` joined to these rows by an inner, left, left semi or left anti join."""
+    def join(self, table: DataFrame, how: str = "inner", salt: Column | None = None) -> DataFrame:
+        """``table`` joined to these rows by an inner, left, left semi or left anti join.
+
+        ``salt`` is a hash that tells the rows of a heavy key apart. Giving it spares a sort.
+        """
         if self.is_small:
             joined = table.join(F.broadcast(self.rows), self.key, how)
         else:
-            joined = self._join_with_heavy_keys_split(table, how)
+            joined = self._join_split(table, how, salt)
         added = [name for name in joined.columns if name not in table.columns]
         return joined.select(*table.columns, *added)
 
-    def _join_with_heavy_keys_split(self, table: DataFrame, how: str) -> DataFrame:
+    def _join_split(self, table: DataFrame, how: str, salt: Column | None) -> DataFrame:
         if table.select(self.key).dtypes != self.rows.select(self.key).dtypes:
             raise TypeError(f"{self.key} must have the same types on both sides to hash alike")
         heavy, parts = HeavyKeys.of(table, self.key), F.col("_parts")
         one_part = F.pmod("_salt", parts)
         every_part = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
-        dealt = heavy.with_parts(with_salt(table, "_salt")).withColumn("_part", one_part)
+        salted = with_salt(table, "_salt") if salt is None else table.withColumn("_salt", salt)
+        dealt = heavy.with_parts(salted).withColumn("_part", one_part)
         copied = heavy.with_parts(self.rows).withColumn("_part", every_part)
         return dealt.join(copied, [*self.key, "_part"], how).drop("_salt", "_part", "_parts")
 

@@ -1,6 +1,7 @@
 """A data folder: one ``<name>.parquet`` file or folder for each table that the queries read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from passagework import schemas
 from passagework.frames import MIN_TASK_BYTES
@@ -33,8 +34,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     A scan cannot split a row group, so a single file with few of them leaves most cores idle. Ask
     for ``spread`` before costly work per row to deal such a file out. Other tables are not moved.
     """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(TABLES[name]).parquet(escape_glob(path))
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name], spread)
+
+
+def read_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, spread: bool = False
+) -> DataFrame:
+    """Read any Parquet file or folder as ``read_table`` does."""
+    table = spark.read.schema(schema).parquet(escape_glob(path))
     tasks = _useful_spread(spark, path) if spread else None
     return table.repartition(tasks) if tasks else table
 
