@@ -17,6 +17,7 @@ from passagework.operators.numbering import number_rows
 from passagework.plans.counts import Counts, report
 from passagework.schemas import CHUNK_KEY, STORE_WIDTH
 from passagework.sources.snapshots import SplitSnapshot
+from passagework.sources.tables import clustered
 from passagework.sources.vector_store import VectorStore
 
 
@@ -55,14 +56,15 @@ def purge(store: VectorStore, notifications: DataFrame) -> DataFrame:
 
 
 def compact(store: VectorStore, width: int = STORE_WIDTH) -> Counts:
-    """Rewrite the store with one searchable row and a unique id per chunk."""
+    """Rewrite the store in key order, with one searchable row and a unique id per chunk."""
     rows, usable = store.table.read(), is_usable("embedding", width)
     broken = rows.where(~usable).withColumn("reason", F.lit("unusable vector"))
-    return report(
-        "compact",
-        set_aside=store.set_aside.append(broken),
-        kept=store.table.overwrite(store_rows.one_per_chunk(rows.where(usable))),
-    )
+    # The rows of one version are set aside once, even if the job stops before its rewrite.
+    version, set_aside = store.table.versions.current().number, 0
+    if store.set_aside.properties().get("compacted_version") != version:
+        set_aside = store.set_aside.append(broken, compacted_version=version)
+    kept = clustered(store_rows.one_per_chunk(rows.where(usable)), CHUNK_KEY)
+    return report("compact", set_aside=set_aside, kept=store.table.overwrite(kept))
 
 
 def export_snapshot(rows: DataFrame, snapshot: SplitSnapshot, width: int = STORE_WIDTH) -> Counts:

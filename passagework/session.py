@@ -37,14 +37,16 @@ def build_session(master: str | None = None, conf: dict | None = None) -> SparkS
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset, and then gets a folder that is removed when
+    the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {_CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="passagework-")
+        folder = f"file:{tempfile.gettempdir()}/passagework-{uuid.uuid4().hex}"
+        FileSystem(spark, folder).make_temporary_folder(folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -38,15 +38,8 @@ class FileSystem:
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The paths below ``folder`` that match ``pattern``, sorted."""
-        return [status.getPath().toString() for status in self._matches(folder, pattern)]
-
-    def last_match(self, folder: str, pattern: str) -> str | None:
-        """The greatest path below ``folder`` that matches ``pattern``."""
-        matches = self._matches(folder, pattern)
-        return matches[-1].getPath().toString() if matches else None
-
-    def _matches(self, folder: str, pattern: str):
-        return self._hadoop.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
+        matches = self._hadoop.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
+        return [status.getPath().toString() for status in matches]
 
     def read(self, path: str) -> bytes:
         stream = self._hadoop.open(self._path(path))

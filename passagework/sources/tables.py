@@ -6,6 +6,7 @@ Rows that bring new columns add them to the table; older rows read as null there
 
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from passagework.frames import write_counted
 from passagework.joins import KeyedBatch
-from passagework.schemas import struct
+from passagework.schemas import CHUNK_KEY, struct
 from passagework.session import limit_listing_tasks
 from passagework.sources.files import decode_file_uri
 from passagework.sources.filesystem import escape_glob
@@ -23,9 +24,6 @@ from passagework.sources.versions import Version, VersionedFolder, parent
 _VECTORS_PER_FILE = 50_000
 _SMALL_FILE_BYTES = 16 << 20
 
-# Rewriting a table smaller than this takes less time than finding the files that a merge touches.
-TINY_TABLE_BYTES = 1 << 20
-
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A Parquet writer that suits rows with or without an ``embedding``."""
@@ -35,6 +33,15 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return writer
 
 
+def clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows`` in ranges of ``key``, so that a later merge finds each key in few files.
+
+    A report's chunks are ordered as well, which lets a huge report span several tasks.
+    """
+    order = CHUNK_KEY if list(key) == CHUNK_KEY[:1] and set(CHUNK_KEY) <= set(rows.columns) else key
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _write(rows: DataFrame, path: str) -> int:
     return write_counted(rows, lambda counted: parquet_writer(counted).save(path))
 
@@ -97,7 +104,11 @@ class Table(ABC):
 
 
 class FolderTable(Table):
-    """A table that needs no metastore. A merge rewrites only the files that hold its keys."""
+    """A table that needs no metastore.
+
+    A merge rewrites only the files that hold its keys. It writes in the order of those keys, and
+    ``merge_small_files`` keeps to that order.
+    """
 
     def read(self) -> DataFrame:
         version = self.versions.current()
@@ -114,14 +125,12 @@ class FolderTable(Table):
 
     def replace(self, batch: KeyedBatch, rows: DataFrame | None = None) -> None:
         base = self.versions.current()
-        if len(base.paths) == 1 and self.versions.filesystem.size(base.paths[0]) < TINY_TABLE_BYTES:
-            merged = _merged(self._scan(base, base.paths).coalesce(1), batch, rows)
-            self._commit(base, [], merged, {})
-        elif base.paths and batch.count and (touched := self._files_holding(base, batch)):
-            merged = _merged(self._scan(base, sorted(touched)), batch, rows)
-            self._commit(base, self._paths_without(base, touched), merged, {})
-        elif rows is not None:
-            self._commit(base, base.paths, rows, {})
+        kept, key = base.paths, batch.keys.key
+        if base.paths and batch.count and (touched := self._files_holding(base, batch)):
+            rows = _merged(self._scan(base, sorted(touched)), batch, rows)
+            kept = self._paths_without(base, touched)
+        if rows is not None:
+            self._commit(base, kept, clustered(rows, key), {"order": key})
 
     def merge_small_files(self) -> None:
         base = self.versions.current()
@@ -130,7 +139,8 @@ class FolderTable(Table):
         files = self._scan(base, base.paths).where(F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
         small = _file_names(files.select("_metadata.file_path"))
         if len(small) > 1:
-            rows = self._scan(base, sorted(small)).hint("rebalance")
+            rows, order = self._scan(base, sorted(small)), base.properties.get("order")
+            rows = clustered(rows, order) if order else rows.hint("rebalance")
             self._commit(base, self._paths_without(base, small), rows, {})
 
     def _scan(self, version: Version, paths: list[str]) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Spark writes data into a new subfolder of ``data``. A numbered manifest in ``_versions`` then names
 the paths that count. A job that stops early has changed nothing, and a running reader keeps its
-version. Nothing is deleted: ``unused_segments`` tells a retention job which data it may remove,
-and only the latest manifest is ever read.
+version. Nothing is deleted: ``unused_paths`` tells a retention job which data it may remove. The
+manifests must stay, as the latest is found by a binary search on their numbers.
 
 One job at a time may write a folder. A second one fails when it finds its number taken.
 """
@@ -32,13 +32,18 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self.filesystem = FileSystem(spark, folder)
         self.root = self.filesystem.qualify(folder)
+        self._latest = 0
 
     def current(self) -> Version:
         """The latest version."""
-        manifest = self.filesystem.last_match(self.root, "_versions/*.json")
-        if manifest is None:
+        step = 1
+        while step:
+            is_there = self.filesystem.exists(self._manifest(self._latest + step))
+            self._latest += step if is_there else 0
+            step = 2 * step if is_there else step // 2
+        if not self._latest:
             return Version()
-        saved = json.loads(self.filesystem.read(manifest))
+        saved = json.loads(self.filesystem.read(self._manifest(self._latest)))
         paths = [f"{self.root}/{path}" for path in saved["paths"]]
         return Version(saved["number"], paths, saved["properties"])
 
@@ -60,8 +65,7 @@ class VersionedFolder:
             "paths": [path.removeprefix(f"{self.root}/") for path in paths],
             "properties": {**base.properties, **properties},
         }
-        path = f"{self.root}/_versions/{manifest['number']:012d}.json"
-        self.filesystem.create(path, json.dumps(manifest).encode())
+        self.filesystem.create(self._manifest(manifest["number"]), json.dumps(manifest).encode())
 
     @contextmanager
     def replacing(self, **properties) -> Iterator[str]:
@@ -70,10 +74,18 @@ class VersionedFolder:
         yield segment
         self.commit(base, [segment], properties)
 
-    def unused_segments(self) -> list[str]:
-        """Data folders of which the latest version reads nothing. Ask only between writes."""
-        used = {segment for path in self.current().paths for segment in (path, parent(path))}
-        return [path for path in self.filesystem.glob(self.root, "data/*") if path not in used]
+    def unused_paths(self) -> Iterator[str]:
+        """The data folders and files that the latest version does not read. Ask between writes."""
+        used = set(self.current().paths)
+        partly_used = set(map(parent, used))
+        for segment in self.filesystem.glob(self.root, "data/*"):
+            if segment in partly_used:
+                yield from sorted(set(self.filesystem.glob(segment, "*.parquet")) - used)
+            elif segment not in used:
+                yield segment
+
+    def _manifest(self, number: int) -> str:
+        return f"{self.root}/_versions/{number:012d}.json"
 
 
 def parent(path: str) -> str:

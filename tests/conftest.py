@@ -7,7 +7,7 @@ pytest.register_assert_rewrite("tests.comparison")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     from passagework.session import build_session
 
     # Workers unpickle the fake models of these tests, so they must be able to import them.
@@ -17,6 +17,7 @@ def spark():
         "local[*,2]",
         {
             "spark.sql.shuffle.partitions": 8,
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone whose clocks change within the sample data shows any dependence on it.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
@@ -30,6 +31,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -7,7 +7,6 @@ from passagework import joins
 from passagework.joins import Lookup
 from passagework.operators.numbering import number_rows
 from passagework.queries import embedding, log, monitoring, store
-from passagework.sources import tables
 from tests.comparison import assert_matches_sql
 from tests.support import frame, plan_of, tuples
 from tests.test_queries_against_sql import STATEMENTS
@@ -18,7 +17,6 @@ def nothing_is_small(monkeypatch, settings):
     """Makes joins of tiny tables take the way that joins of huge ones take."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "HEAVY_KEY_ROWS", 3)
-    monkeypatch.setattr(tables, "TINY_TABLE_BYTES", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
 
 

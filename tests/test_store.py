@@ -15,7 +15,6 @@ from passagework.operators import store_rows
 from passagework.plans import indexing, maintenance
 from passagework.schemas import CHUNK, NOTIFICATION, STORE_INSERT, STORE_ROW
 from passagework.session import scratch_table_name
-from passagework.sources import tables
 from passagework.sources.snapshots import Snapshot, SplitSnapshot
 from passagework.sources.tables import FolderTable, quarantine
 from passagework.sources.vector_store import ModelMismatch, VectorStore
@@ -33,16 +32,8 @@ STORED = [
 TEXTS = ("source", "chunk_index", "chunk_text")
 
 
-@pytest.fixture
-def merge_by_file(monkeypatch):
-    """Makes tiny tables merge as large ones do."""
-    monkeypatch.setattr(tables, "TINY_TABLE_BYTES", 0)
-
-
-@pytest.fixture(params=["tiny folder", "large folder", "catalog"])
+@pytest.fixture(params=["folder", "catalog"])
 def open_store(request, spark, folder, tmp_path):
-    if request.param == "large folder":
-        request.getfixturevalue("merge_by_file")
     if request.param == "catalog":
         return partial(VectorStore.open, spark, f"{tmp_path}/5% 'x", scratch_table_name("chunks"))
     return partial(VectorStore.open, spark, f"{folder}/store")
@@ -134,7 +125,7 @@ def test_a_catalog_that_forgot_a_store_finds_its_latest_rows_and_model(spark, tm
         assert again.embedder() == HashingEmbedder(2)
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, folder, merge_by_file):
+def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, folder):
     table = FolderTable(spark, folder)
     table.append(spark.range(0, 40, numPartitions=4))
     before = table.read()
@@ -143,9 +134,43 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, folder, merge
     assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 3
     assert tuples(table.read()) == [(n,) for n in range(40) if n not in (12, 14)]
     assert before.count() == 40
-    assert table.versions.unused_segments() == []
+    (replaced,) = set(before.inputFiles()) - set(table.read().inputFiles())
+    assert [Path(path).name for path in table.versions.unused_paths()] == [Path(replaced).name]
     table.overwrite(table.read())
-    assert len(table.versions.unused_segments()) == 2
+    assert len(list(table.versions.unused_paths())) == 2
+
+
+def test_after_compaction_a_report_lies_in_the_files_of_its_range(spark, folder, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    store = VectorStore.open(spark, folder)
+    rows = [("id", f"report {n % 40:02}", n, "text", [1.0, 0.0]) for n in range(400)]
+    store.table.append(frame(spark, rows, STORE_ROW, 4))
+    maintenance.compact(store, width=2)
+    before = set(store.read().inputFiles())
+    maintenance.replace_sources(store, inserts(spark, (1, LATE, "report 17", 0, "new")))
+    assert len(before) == 8 and len(before - set(store.read().inputFiles())) == 1
+
+    store.table.merge_small_files()
+    files = store.table.read().select("source", "_metadata.file_path").distinct()
+    assert files.count() < 40 + 8
+
+
+def test_a_stopped_compaction_sets_no_row_aside_twice(spark, store, monkeypatch):
+    def stop(rows):
+        raise InterruptedError()
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(store.table, "overwrite", stop)
+        maintenance.compact(store, width=2)
+    maintenance.compact(store, width=2)
+    assert tuples(store.set_aside.read(), "chunk_text") == [("broken",)]
+
+
+def test_the_latest_of_many_versions_is_found(spark, folder):
+    writer = VersionedFolder(spark, folder)
+    for number in range(1, 21):
+        writer.commit(writer.current(), [], {})
+        assert VersionedFolder(spark, folder).current().number == number
 
 
 def test_a_second_writer_is_refused(spark, folder):
