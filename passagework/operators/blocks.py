@@ -3,7 +3,8 @@
 No row is ever made for a pair of question and stored vector. A kernel receives two blocks and
 returns only what it needs of their scores. There are two plans:
 
-* Questions that measure small are broadcast, and the store is scanned where it lies.
+* Questions that measure small are broadcast, in a few slices if need be, and the store is scanned
+  where it lies. Each task merges its results as it goes, and emits them once.
 * Otherwise both sides are cut into blocks of bounded size, and a shuffle forms one tile for each
   pair of blocks. A large group gets many blocks, and copies of a row go to different ones.
 """
@@ -11,7 +12,7 @@ returns only what it needs of their scores. There are two plans:
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,12 @@ _MAX_TASKS = 200_000
 
 @dataclass(frozen=True)
 class Limits:
-    """The most that is broadcast, and the average number of rows on each side of a tile."""
+    """The most in one broadcast, the average rows on each side of a tile, and the most scans."""
 
     broadcast_bytes: int = MAX_BROADCAST_BYTES
-    tile_questions: int = 16384
+    tile_questions: int = 32768
     tile_rows: int = 16384
+    scans: int = 32
 
 
 DEFAULT_LIMITS = Limits()
@@ -68,7 +70,8 @@ class BlockJoin:
 
     ``schema`` describes what the kernel returns, and ``encoding`` the store's vectors. With
     ``within``, a question meets only the rows that share its value in that column. On the
-    questions that column may also be an array of distinct values.
+    questions that column may also be an array of distinct values. ``merge`` shrinks several of
+    the kernel's results to what a single call on all their rows would have returned.
     """
 
     kernel: Callable[[Block, Block], pa.Table]
@@ -76,6 +79,7 @@ class BlockJoin:
     encoding: Vectors
     within: str | None = None
     limits: Limits = DEFAULT_LIMITS
+    merge: Callable[[pa.Table], pa.Table] | None = None
 
     def prepare(self, questions: DataFrame) -> Measured:
         """The questions of the right width, materialised and measured for ``run``."""
@@ -88,9 +92,13 @@ class BlockJoin:
         ship_package(store.sparkSession)
         if asked.count == 0:
             return store.sparkSession.createDataFrame([], self.schema).limit(0)
-        if asked.bytes <= self.limits.broadcast_bytes:
-            return self._scan(asked.rows.toArrow(), store)
-        return self._tile(asked, store)
+        if asked.bytes > self.limits.scans * self.limits.broadcast_bytes:
+            return self._tile(asked, store)
+        count = math.ceil(asked.bytes / self.limits.broadcast_bytes)
+        # The questions are checkpointed, so every read numbers them alike.
+        turn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(count))
+        slices = (asked.rows.where(turn == number).toArrow() for number in range(count))
+        return reduce(DataFrame.union, (self._scan(some, store) for some in slices if len(some)))
 
     def _scan(self, questions: pa.Table, store: DataFrame) -> DataFrame:
         group = self.within
@@ -108,11 +116,19 @@ class BlockJoin:
             elif len(asked) and len(stored):
                 yield asked, stored
 
+        def merged(results: list[pa.Table]) -> pa.Table:
+            together = pa.concat_tables(results).combine_chunks()
+            return self.merge(together) if self.merge and len(results) > 1 else together
+
         def score(batches):
+            results = []
             for batch in batches:
                 stored = Block(*self.encoding.usable(pa.table(batch)))
-                if results := [self.kernel(*blocks) for blocks in meetings(stored)]:
-                    yield from pa.concat_tables(results).combine_chunks().to_batches()
+                results += [self.kernel(*blocks) for blocks in meetings(stored)]
+                if results and sum(map(len, results)) > 2 * len(results[0]):
+                    results = [merged(results)]
+            if results:
+                yield from merged(results).to_batches()
 
         return store.where(self.encoding.fits()).mapInArrow(score, self.schema)
 

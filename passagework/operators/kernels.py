@@ -52,6 +52,21 @@ class BestRows:
         names = [*self.keys, *self.payload, "score"]
         return pa.table([*askers.columns, *found.columns, scores.ravel()], names)
 
+    def merge(self, hits: pa.Table) -> pa.Table:
+        """Each question's ``k`` best of the hits from several blocks."""
+        cost = -np.rint(hits["score"].to_numpy() * SCORE_STEPS)
+        ranking = pa.table({"question": _group_labels(hits, self.keys), "cost": cost})
+        for place, name in enumerate(self.payload):
+            ranking = ranking.append_column(f"tie_{place}", hits[name])
+        rule = [(name, "ascending") for name in ranking.column_names]
+        order = pc.sort_indices(ranking, rule, null_placement="at_start").to_numpy()
+        if self.one_per:
+            rivals = _group_labels(hits, [*self.keys, self.one_per])[order]
+            order = order[np.sort(np.unique(rivals, return_index=True)[1])]
+        questions = ranking["question"].to_numpy()[order]
+        ranks = np.arange(len(order)) - np.searchsorted(questions, questions)
+        return hits.take(order[ranks < self.k])
+
     def _contenders(
         self, questions: np.ndarray, stored: np.ndarray, labels: np.ndarray | None
     ) -> Iterator[tuple[np.ndarray, np.ndarray | slice]]:
@@ -105,6 +120,21 @@ class Histogram:
         columns = [*askers.columns, (slot - per_unit).astype(np.int32), counts[question, slot]]
         return pa.table(columns, [*self.keys, "bucket", "chunk_count"])
 
+    def merge(self, counts: pa.Table) -> pa.Table:
+        """The counts of several blocks, added up."""
+        groups = _group_labels(counts, [*self.keys, "bucket"])
+        totals = np.bincount(groups, counts["chunk_count"].to_numpy()).astype(np.int64)
+        distinct = counts.drop_columns("chunk_count").take(np.unique(groups, return_index=True)[1])
+        return distinct.append_column("chunk_count", pa.array(totals))
+
+
+def _group_labels(rows: pa.Table, names: list[str]) -> np.ndarray:
+    """Numbers from 0 that are equal for the rows that agree in these columns."""
+    groups = np.zeros(len(rows), np.int64)
+    for name in names:
+        groups = np.unique(groups << 32 | _labels(rows[name]), return_inverse=True)[1]
+    return groups
+
 
 def _labels(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().dictionary_encode("encode").indices.to_numpy()

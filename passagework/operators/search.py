@@ -45,7 +45,7 @@ def nearest(
     ``vectors`` is the width of the vectors, or their encoding. ``within`` names a column on which
     question and row must agree. Of rows that agree in the column ``one_per``, only the best counts.
 
-    Each block gives its own best ``k`` per question, and Spark merges those before the shuffle.
+    Each task keeps a running best ``k`` per question, and only those are shuffled.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
@@ -54,7 +54,7 @@ def nearest(
     payload = [name for name in store.columns if name != "embedding"]
     schema = struct(questions.select(keys).schema, store.select(payload).schema, score=DOUBLE)
     kernel = BestRows(k, keys, payload, one_per)
-    join = BlockJoin(kernel, schema.toNullable(), encoding, within, limits)
+    join = BlockJoin(kernel, schema.toNullable(), encoding, within, limits, kernel.merge)
     asked = join.prepare(questions)
     hits = join.run(asked, store)
 
@@ -112,7 +112,8 @@ def score_histogram(
     """Per question, how many stored rows score in each bucket, and how many in it or above."""
     keys = [name for name in questions.columns if name != "embedding"]
     schema = struct(questions.select(keys).schema, bucket=INT, chunk_count=LONG).toNullable()
-    join = BlockJoin(Histogram(keys, buckets_per_unit), schema, Vectors(width), limits=limits)
+    kernel = Histogram(keys, buckets_per_unit)
+    join = BlockJoin(kernel, schema, Vectors(width), limits=limits, merge=kernel.merge)
     counts = join.run(join.prepare(questions), store.select("embedding"))
     from_the_top = Window.partitionBy(*keys).orderBy(F.desc("bucket"))
     return (

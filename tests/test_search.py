@@ -14,7 +14,7 @@ from passagework.operators.embedding import embed
 from passagework.operators.encodings import PackedVectors, Vectors
 from passagework.operators.kernels import BestRows
 from passagework.operators.search import nearest, nearest_texts, score_histogram, score_pairs
-from passagework.schemas import LONG, struct
+from passagework.schemas import DOUBLE, LONG, struct
 from tests.support import frame, plan_of, tuples
 
 QUESTIONS = "query_id long, source string, embedding array<double>"
@@ -119,6 +119,29 @@ def test_tiles_stay_small_although_a_third_of_the_rows_are_copies(questions, sto
     assert max(rows for _, rows in tiles) <= 40
 
 
+@pytest.mark.parametrize("within, one_per", [(None, None), ("source", None), (None, "chunk_text")])
+def test_many_batches_and_sliced_questions_give_the_same_hits(
+    questions, store, settings, within, one_per
+):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 9})
+    asked = questions if within else questions.drop("source")
+    hits = nearest(asked, store, 7, 3, within=within, one_per=one_per, limits=Limits(500))
+    assert plan_of(hits).count("MapInArrow") > 1
+    rounded = hits.withColumn("score", F.round("score", 9)).drop("distance")
+    assert tuples(rounded) == brute_force(7, bool(within), bool(one_per))
+
+
+def test_a_task_emits_at_most_k_rows_per_question(questions, store, settings):
+    histogram = tuples(score_histogram(questions.drop("source"), store, 3))
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 9})
+    kernel = BestRows(5, ["query_id"], ["chunk_index"])
+    schema = struct(query_id=LONG, chunk_index=LONG, score=DOUBLE)
+    join = BlockJoin(kernel, schema, Vectors(3), merge=kernel.merge)
+    emitted = join.run(join.prepare(questions), store).select("query_id", F.spark_partition_id())
+    assert set(Counter(emitted.collect()).values()) == {5}
+    assert tuples(score_histogram(questions.drop("source"), store, 3)) == histogram
+
+
 def test_scale_does_not_matter_even_where_squares_overflow(spark):
     scales = [1e-320, 1e-170, 1.0, 1e170, 4e307]
     rows = frame(spark, [("s", n, "", [3 * s, 4 * s]) for n, s in enumerate(scales)], STORE)
