@@ -5,35 +5,38 @@ from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from passagework import linalg
 from passagework.frames import measure, write_counted
 from passagework.functions.vectors import is_usable
 from passagework.joins import KeyedBatch
 from passagework.operators.blocks import DEFAULT_LIMITS, Limits
-from passagework.operators.clustering import fit_clusters, with_clusters
+from passagework.operators.centres import Centres, collect_slices
+from passagework.operators.clustering import fit_clusters
 from passagework.operators.encodings import PackedVectors
 from passagework.operators.search import nearest
 from passagework.schemas import CHUNK_KEY, DOUBLE, INT, LONG, STORE_WIDTH, VECTOR, struct
-from passagework.session import limit_listing_tasks, ship_package
+from passagework.session import limit_listing_tasks
 from passagework.sources.filesystem import escape_glob
 from passagework.sources.tables import parquet_writer
 from passagework.sources.versions import VersionedFolder
 
 _CELL = struct(cell=INT, centre=VECTOR, members=LONG, mean_cosine=DOUBLE)
+_PROBES = struct(cell=ArrayType(INT), cosine=VECTOR)
 
-# Unless told how many cells to read, a search weighs at least this many rows for each hit.
-_ROWS_PER_HIT = 32
+# Unless told otherwise, a search reads this many times the square root of the number of cells.
+_EFFORT = 3
 
 
 class CellIndex:
     """A saved index. Each cell is a folder of its own, and later additions are further folders."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
+        self._spark, self.folder = spark, folder
         self._versions = VersionedFolder(spark, folder)
         self._version = self._versions.committed()
         self.width = self._version.properties["width"]
@@ -53,17 +56,11 @@ class CellIndex:
         spark = store.sparkSession
         packed = measure(PackedVectors(width).pack(store))
         clusters = fit_clusters(packed, cells or math.ceil(math.sqrt(packed.count)), width)
-        summary = [
-            np.arange(len(clusters.centres), dtype=np.int32),
-            linalg.to_lists(clusters.centres),
-            clusters.members,
-            clusters.mean_cosines,
-        ]
-        properties = {"width": width, "schema": packed.rows.schema.jsonValue()}
+        schema = packed.rows.schema.jsonValue()
+        properties = {"width": width, "cells": clusters.directions.count, "schema": schema}
         with VersionedFolder(spark, folder).replacing(**properties) as segment:
-            described = spark.createDataFrame(pa.table(summary, _CELL.names), _CELL)
-            described.coalesce(1).write.parquet(f"{segment}/cells")
-            _write_by_cell(packed.rows, clusters.centres, f"{segment}/rows")
+            clusters.describe(spark).toDF(*_CELL.names).write.parquet(f"{segment}/cells")
+            write_by_cell(clusters.label(packed.rows), f"{segment}/rows")
         return cls(spark, folder)
 
     def cells(self) -> DataFrame:
@@ -83,7 +80,7 @@ class CellIndex:
         packed = self._encoding.pack(rows.select(self._schema.names))
         fresh = KeyedBatch.of(packed, CHUNK_KEY).new_to(self.rows())
         segment = self._versions.new_segment()
-        count = _write_by_cell(fresh, self._centres_and_sizes[0], f"{segment}/rows")
+        count = write_by_cell(self._centres.assign(fresh), f"{segment}/rows")
         if count:
             self._versions.commit(self._version, [*self._version.paths, segment], {})
             self._version = self._versions.committed()
@@ -96,25 +93,32 @@ class CellIndex:
         """
         if n_probe is not None and n_probe < 1:
             raise ValueError(f"n_probe must be at least 1, not {n_probe}")
-        ship_package(self._spark)
         questions = questions.where(is_usable("embedding", self.width))
-        centres, sizes = self._centres_and_sizes
-        if not len(centres):
+        if not self._centres.count:
             return questions.withColumn("cell", F.array(F.lit(0)))
-        least = n_probe or math.ceil(2 * math.sqrt(len(centres)))
-        shared = self._spark.sparkContext.broadcast((centres, sizes))
-
-        def nearest_cells(vectors: pa.Array) -> pa.Array:
-            centres, sizes = shared.value
-            units = linalg.unit_rows(linalg.to_matrix(vectors, centres.shape[1]))
-            chosen = []
-            for part in linalg.slabs(len(units), len(centres)):
-                ranked = np.argsort(-(units[part] @ centres.T), axis=1)
-                needed = (sizes[ranked].cumsum(axis=1) < min_rows).sum(axis=1) + 1
-                chosen += [cells[: max(least, n)].copy() for cells, n in zip(ranked, needed)]
-            return pa.array(chosen, pa.list_(pa.int32()))
-
-        return questions.withColumn("cell", F.arrow_udf(nearest_cells, "array<int>")("embedding"))
+        least = n_probe or math.ceil(_EFFORT * math.sqrt(self._centres.count))
+        sizes = self._centres_and_sizes[1]
+
+        def with_slice(rows: DataFrame, shared: Broadcast) -> DataFrame:
+            def nearest_cells(vectors: pa.Array, so_far: pa.Array) -> pa.Array:
+                first, centres = shared.value
+                units = linalg.unit_rows(linalg.to_matrix(vectors, centres.shape[1]))
+                numbers, chosen = np.arange(first, first + len(centres), dtype=np.int32), []
+                for part in linalg.slabs(len(units), len(centres)):
+                    for cosines, known in zip(units[part] @ centres.T, so_far[part]):
+                        cells = np.append(known["cell"].values, numbers)
+                        cosines = np.append(known["cosine"].values, cosines)
+                        ranked = np.argsort(-cosines)
+                        needed = np.searchsorted(sizes[cells[ranked]].cumsum(), min_rows) + 1
+                        ranked = ranked[: max(least, needed)]
+                        chosen.append((cells[ranked], cosines[ranked]))
+                return pa.array(chosen, so_far.type)
+
+            probes = F.arrow_udf(nearest_cells, _PROBES)("embedding", "cell")
+            return rows.withColumn("cell", probes)
+
+        unprobed = questions.withColumn("cell", F.struct(F.array(), F.array()).cast(_PROBES))
+        return self._centres.fold(unprobed, with_slice).withColumn("cell", F.col("cell.cell"))
 
     def search(
         self,
@@ -126,9 +130,9 @@ class CellIndex:
         """Each question's best ``k`` rows in its nearest cells, as ``nearest`` returns them.
 
         Scores are exact. So are the hits once ``n_probe`` reaches the number of cells. By default
-        it is twice the square root of that number, or more if the cells are tiny.
+        it is three times the square root of that number.
         """
-        probed = self.probe(questions, n_probe, min_rows=k if n_probe else k * _ROWS_PER_HIT)
+        probed = self.probe(questions, n_probe, min_rows=k)
         return nearest(probed, self.rows(), k, self._encoding, within="cell", limits=limits)
 
     def recall_curve(self, questions: DataFrame, k: int, n_probes: list[int]) -> DataFrame:
@@ -170,23 +174,26 @@ class CellIndex:
             )
         )
 
+    @property
+    def _centres(self) -> Centres:
+        return self._centres_and_sizes[0]
+
     @cached_property
-    def _centres_and_sizes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Safe to collect, as clustering has bounded the number of centres."""
-        cells = self.cells().toArrow().sort_by("cell")
-        return linalg.to_matrix(cells["centre"], self.width), cells["members"].to_numpy()
+    def _centres_and_sizes(self) -> tuple[Centres, np.ndarray]:
+        centres, count = Centres(self.width), self._version.properties["cells"]
+        sizes = np.zeros(count, np.int64)
+        for cells in collect_slices(self.cells(), "cell", count, self.width):
+            centres = centres.extended(self._spark, linalg.to_matrix(cells["centre"], self.width))
+            sizes[np.asarray(cells["cell"])] = cells["members"]
+        return centres, sizes
 
     def _read(self, segment: str, name: str, schema: StructType) -> DataFrame:
         return self._spark.read.schema(schema).parquet(escape_glob(f"{segment}/{name}"))
 
 
-def _write_by_cell(rows: DataFrame, centres: np.ndarray, path: str) -> int:
-    """Rebalancing gives a small cell one file and spreads a large one over several tasks."""
-    if len(centres):
-        placed = with_clusters(rows, centres, centres).withColumnRenamed("cluster", "cell")
-    else:
-        placed = rows.withColumn("cell", F.lit(0))
+def write_by_cell(placed: DataFrame, path: str) -> int:
+    """Write rows by their ``cluster``: one file for a small cell, and several for a large one."""
     return write_counted(
-        placed.drop("similarity").hint("rebalance", "cell"),
+        placed.withColumnRenamed("cluster", "cell").drop("similarity").hint("rebalance", "cell"),
         lambda counted: parquet_writer(counted).partitionBy("cell").save(path),
     )

@@ -67,12 +67,12 @@ class CodeIndex:
     ) -> DataFrame:
         """Pick ``short_list`` rows per question from the codes, and rank them by their true score.
 
-        By default the list holds a thousandth of the rows, but from 200 to 1,000 of them. The
-        result is exact once it holds all.
+        By default the list holds a thousandth of the rows, and at least 200. The result is
+        exact once it holds all.
         """
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
-        short_list = max(k, short_list or min(max(200, self._rows // 1000), 1000))
+        short_list = max(k, short_list or max(200, self._rows // 1000))
         questions = questions.select("query_id", "embedding")
         codes = self.codes().withColumnRenamed("code", "embedding")
         picked = nearest(questions, codes, short_list, self.encoding)

@@ -1,58 +1,71 @@
-"""Spherical k-means (Dhillon and Modha, 2001) over packed vectors.
+"""Spherical k-means (Dhillon and Modha, 2001) over packed vectors, by one method at every size.
 
-Each pass assigns every row by a matrix product and sums the clusters in Spark. Only the centres
-and a bounded sample for the first guess are ever collected.
+Seeds are drawn in a few passes over all rows, each row with a chance that grows with its distance
+from the seeds so far (after Bahmani and others, 2012). Each further pass assigns every row by a
+matrix product and sums the clusters in Spark.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework import linalg
 from passagework.frames import Measured
-from passagework.functions.vectors import sum_vectors
-from passagework.operators.encodings import PackedVectors
-from passagework.session import ship_package
+from passagework.operators.centres import Centres, collect_slices, slice_size, unit_vectors
 
-# Centres are broadcast, so their number is limited to what fits here. Clusters then grow instead.
-MAX_CENTRE_BYTES = 512 << 20
-
-_MAX_SEED_SAMPLE = 4096
-_SEED_ROWS_PER_CLUSTER = 10
-_SAME_DIRECTION = 1e-12
+_SEEDING_PASSES = 2
+_SAME_DIRECTION = 1e-11
 _MAX_PASSES = 100
 
 
 @dataclass(frozen=True)
 class Clusters:
-    """Unit ``centres``, and the number and sum of the unit rows nearest to each. None is empty."""
+    """``centres``, with the number of rows nearest to each and the sum of their ``cosines``.
 
-    centres: np.ndarray
-    members: np.ndarray
-    sums: np.ndarray
+    Only centres with members count as clusters, and they are numbered without gaps. ``directions``
+    holds the direction of each cluster's sum under that number.
+    """
 
-    @property
-    def mean_cosines(self) -> np.ndarray:
-        """Per cluster, the mean cosine of its rows to its centre."""
-        return np.einsum("ij,ij->i", self.centres, self.sums) / self.members
+    centres: Centres
+    members: np.ndarray
+    cosines: np.ndarray
+    directions: Centres
+    moved: int = 0
 
     @property
     def mean_cosine(self) -> float:
-        return np.average(self.mean_cosines, weights=self.members)
+        return self.cosines.sum() / self.members.sum()
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add each clustered row's ``cluster``, and its ``similarity`` to the centre."""
+        placed = self.centres.assign(rows)
+        if self.members.all():
+            return placed
+        numbers = F.from_json(F.lit(str(self._numbers.tolist())), "array<int>")
+        return placed.withColumn("cluster", numbers[F.col("cluster")])
+
+    def describe(self, spark: SparkSession) -> DataFrame:
+        """``cluster``, ``centre``, ``members`` and ``mean_cosine``."""
+        numbers, members, cosines = self._numbers, self.members, self.cosines
+
+        def add_counts(batches):
+            for batch in batches:
+                batch = batch.filter(members[np.asarray(batch["cluster"])] > 0)
+                at = np.asarray(batch["cluster"])
+                columns = [numbers[at], batch["centre"], members[at], cosines[at] / members[at]]
+                yield pa.record_batch(columns, ["cluster", "centre", "members", "mean_cosine"])
+
+        schema = "cluster int, centre array<double>, members long, mean_cosine double"
+        return self.centres.rows(spark).mapInArrow(add_counts, schema)
 
     @property
-    def directions(self) -> np.ndarray:
-        """The direction of each cluster's sum, or its centre if the rows cancel out."""
-        return _directions(self.sums, self.centres)
-
-
-def closest_centres(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each row, the number of the centre with the highest cosine; the lowest among equals."""
-    parts = linalg.slabs(len(units), len(centres))
-    return np.concatenate([(units[part] @ centres.T).round(12).argmax(axis=1) for part in parts])
+    def _numbers(self) -> np.ndarray:
+        return np.cumsum(self.members > 0, dtype=np.int32) - 1
 
 
 def fit_clusters(
@@ -67,125 +80,73 @@ def fit_clusters(
     Settled means that one more step, which has been tried, raises the mean cosine by less than
     ``min_gain`` and, if ``max_moved`` is given, moves at most that share of the rows.
     """
-    vectors, row_count = packed.rows.select("embedding"), packed.count
-    if row_count == 0:
-        return Clusters(np.empty((0, width)), np.empty(0, np.int64), np.empty((0, width)))
-    ship_package(vectors.sparkSession)
-    cluster_count = min(cluster_count, MAX_CENTRE_BYTES // (8 * width))
-    current, _ = _assign(vectors, _first_guess(vectors, row_count, cluster_count, width))
+    if packed.count == 0:
+        return Clusters(Centres(width), np.empty(0, np.int64), np.empty(0), Centres(width))
+    vectors = packed.rows.select("embedding")
+    current = _step(vectors, _seeds(vectors, cluster_count, width))
     for _ in range(_MAX_PASSES):
-        previous = None if max_moved is None else current.centres
-        following, moved = _assign(vectors, current.directions, previous)
+        following = _step(vectors, current.directions, None if max_moved is None else current)
         gain = following.mean_cosine - current.mean_cosine
-        if gain < min_gain and moved <= (max_moved or 0) * row_count:
+        if gain < min_gain and following.moved <= (max_moved or 0) * packed.count:
             return current
         current = following
     raise RuntimeError(f"the centres did not settle in {_MAX_PASSES} passes")
 
 
-def with_clusters(rows: DataFrame, centres: np.ndarray, targets: np.ndarray) -> DataFrame:
-    """Add each packed row's ``cluster`` by ``centres``, and its ``similarity`` to that target."""
-    ship_package(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast((centres, targets))
-
-    def place(vectors: pa.Array) -> pa.Array:
-        centres, targets = shared.value
-        units = _units(vectors, centres.shape[1])
-        clusters = closest_centres(units, centres)
-        columns = [clusters.astype(np.int32), linalg.paired_cosines(units, targets[clusters])]
-        return pa.StructArray.from_arrays(columns, ["cluster", "similarity"])
-
-    placed = F.arrow_udf(place, "struct<cluster: int, similarity: double>")("embedding")
-    return rows.withColumn("_placed", placed).select(*rows.columns, "_placed.*")
-
-
-def _assign(
-    vectors: DataFrame, centres: np.ndarray, previous: np.ndarray | None = None
-) -> tuple[Clusters, int]:
+def _step(vectors: DataFrame, centres: Centres, previous: Clusters | None = None) -> Clusters:
     """One pass: the clusters of ``centres``, and how many rows ``previous`` put elsewhere."""
-    width = centres.shape[1]
-    shared = vectors.sparkSession.sparkContext.broadcast((centres, previous))
-
-    def summarize(batches):
-        centres, previous = shared.value
-        for batch in filter(len, batches):
-            units = _units(batch["embedding"], width)
-            now = closest_centres(units, centres)
-            before = now if previous is None else closest_centres(units, previous)
-            clusters, order, starts = linalg.runs(now)
-            groups = np.split(order, starts[1:])
-            yield pa.record_batch(
-                {
-                    "cluster": clusters,
-                    "members": [len(group) for group in groups],
-                    "moved": [np.count_nonzero(now[group] != before[group]) for group in groups],
-                    "total": linalg.to_lists(np.array([units[group].sum(0) for group in groups])),
-                }
-            )
-
-    summary = (
-        vectors.mapInArrow(summarize, "cluster long, members long, moved long, total array<double>")
-        .groupBy("cluster")
-        .agg(
-            F.sum("members").alias("members"),
-            F.sum("moved").alias("moved"),
-            sum_vectors("total").alias("total"),
-        )
-        .toArrow()
-        .sort_by("cluster")
-    )
-    shared.destroy()
-    occupied = centres[summary["cluster"].to_numpy()]
-    sums = linalg.to_matrix(summary["total"], width)
-    members, moved = (summary[name].to_numpy() for name in ("members", "moved"))
-    return Clusters(occupied, members, sums), moved.sum()
-
-
-def _first_guess(vectors: DataFrame, row_count: int, count: int, width: int) -> np.ndarray:
-    """``count`` directions to start from, or all that there are. Very many are drawn at random."""
-    size = max(count, min(_SEED_ROWS_PER_CLUSTER * count, _MAX_SEED_SAMPLE))
-    sample = _distinct_sample(vectors, row_count, size, width)
-    if count > _MAX_SEED_SAMPLE // 2 or not len(sample):
-        return sample
-    seeds = _spread_seeds(sample, count)
-    if len(seeds) == count or len(sample) < size:
-        return seeds
-    # The sample was full of multiples of a few vectors, so look for directions that it missed.
-    others = with_clusters(vectors, seeds, seeds).where(1 - F.col("similarity") > _SAME_DIRECTION)
-    more = _first_guess(others.select("embedding"), row_count, count - len(seeds), width)
-    return np.vstack([seeds, more])
-
-
-def _spread_seeds(sample: np.ndarray, count: int) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007), and one step towards the means."""
-    random = np.random.default_rng(0)
-    distances = 1 - sample @ sample.T
-    distances[distances < _SAME_DIRECTION] = 0
-    chosen, gaps = [0], distances[0]
-    while len(chosen) < count and gaps.any():
-        candidates = random.choice(len(sample), 8, p=gaps / gaps.sum())
-        chosen.append(candidates[np.minimum(gaps, distances[candidates]).sum(axis=1).argmin()])
-        gaps = np.minimum(gaps, distances[chosen[-1]])
-    sums = np.zeros_like(sample[chosen])
-    np.add.at(sums, distances[chosen].argmin(axis=0), sample)
-    return _directions(sums, sample[chosen])
-
-
-def _distinct_sample(vectors: DataFrame, row_count: int, size: int, width: int) -> np.ndarray:
-    """Up to ``size`` unit vectors, picked by their hash, so that copies count once."""
-    draw = F.pmod(F.xxhash64("embedding"), F.lit(1 << 52)) / (1 << 52)
-    share = 2 * size / row_count
-    while True:
-        drawn = vectors.withColumn("draw", draw).where(F.col("draw") < share)
-        sample = drawn.dropDuplicates(["draw"]).orderBy("draw").limit(size).toArrow()
-        if len(sample) == size or share >= 1:
-            return _units(sample["embedding"], width)
-        share *= 16
-
-
-def _units(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    return linalg.unit_rows(PackedVectors(width).matrix(column))
-
-
-def _directions(sums: np.ndarray, fallback: np.ndarray) -> np.ndarray:
-    return linalg.unit_rows(np.where(sums.any(axis=1, keepdims=True), sums, fallback))
+    if previous is None:
+        sums = centres.summarize(vectors)
+    else:
+        labelled = previous.label(vectors).select("embedding", F.col("cluster").alias("before"))
+        sums = centres.summarize(labelled, marked=F.col("cluster") != F.col("before"))
+    members, cosines = np.zeros(centres.count, np.int64), np.zeros(centres.count)
+    directions, moved = Centres(centres.width), 0
+    for part in collect_slices(sums, "cluster", centres.count, centres.width):
+        at = np.asarray(part["cluster"])
+        members[at], cosines[at] = part["members"], part["cosines"]
+        moved += np.asarray(part["marked"]).sum()
+        totals = linalg.to_matrix(part["total"], centres.width)
+        # Rows that cancel out have no direction, and any will do as well as another.
+        totals = np.where(totals.any(axis=1, keepdims=True), totals, 1.0)
+        directions = directions.extended(vectors.sparkSession, linalg.unit_rows(totals))
+    return Clusters(centres, members, cosines, directions, moved)
+
+
+def _seeds(vectors: DataFrame, count: int, width: int) -> Centres:
+    """``count`` different directions of the rows, or all that there are."""
+    seeds = Centres(width)
+    while seeds.count < count:
+        size = min(math.ceil(count / _SEEDING_PASSES), slice_size(width), count - seeds.count)
+        drawn = _draw(seeds.assign(vectors), size, width, len(seeds.slices))
+        if not len(drawn):
+            break
+        seeds = seeds.extended(vectors.sparkSession, drawn)
+    return seeds
+
+
+def _draw(placed: DataFrame, size: int, width: int, seed: int) -> np.ndarray:
+    """Up to ``size`` directions, by a race in which rows far from their centre run faster.
+
+    A row's luck is a hash of its direction, so copies and multiples of a vector enter once. Each
+    task sends a few times its share of the winners.
+    """
+    share = min(size, math.ceil(8 * size / max(1, placed.rdd.getNumPartitions())))
+
+    def first_of(rows: pa.Table, count: int) -> pa.Table:
+        return rows.take(np.unique(np.asarray(rows["time"]), return_index=True)[1][:count])
+
+    def race(batches):
+        leaders = []
+        for batch in batches:
+            batch = batch.filter(1 - np.asarray(batch["similarity"]) > _SAME_DIRECTION)
+            directions = unit_vectors(batch["embedding"], width).round(9) + 0.0
+            luck = np.array([xxhash.xxh3_64_intdigest(row, seed) + 1.0 for row in directions])
+            time = -np.log(luck / 2**64) / (1 - np.asarray(batch["similarity"])) ** 2
+            entrants = pa.table({"embedding": batch["embedding"], "time": time})
+            leaders = [first_of(pa.concat_tables([*leaders, entrants]), share)]
+        return (batch for table in leaders for batch in table.to_batches())
+
+    leaders = placed.mapInArrow(race, "embedding binary, time double")
+    winners = first_of(leaders.orderBy("time").limit(2 * size).toArrow(), size)
+    return unit_vectors(winners["embedding"], width)

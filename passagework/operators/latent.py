@@ -1,12 +1,13 @@
 """An embedding model learned from the corpus itself: latent semantic analysis on TF-IDF weights.
 
 The leading singular vectors come from subspace iteration (Halko, Martinsson and Tropp, 2011).
-Each iteration is one pass over the texts whose result is summed in Spark. The model's size
-depends on its vocabulary and width alone, not on the corpus.
+Each iteration is one pass over the texts whose result is summed in Spark. Terms are hashed into a
+fixed number of features, so every word counts and the model's size is bounded all the same.
 """
 
 import hashlib
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass, replace
 
@@ -20,16 +21,17 @@ from passagework.functions.vectors import sum_vectors
 from passagework.session import ship_package
 from passagework.sources.tables import FolderTable
 
-# A term is a run of letters and digits in lower case, here in Python's and in Java's notation.
-_TERM = re.compile(r"[^\W_]+")
-_JVM_TERM = r"[\p{L}\p{N}]+"
+FEATURES = 1 << 17
+
+# A term is a run of letters and digits in lower case, or a whole word that has none.
+_TERM = re.compile(r"[^\W_]+|(?<!\S)(?:[^\w\s]|_)++(?!\S)")
 
 
 @dataclass(frozen=True)
 class LatentEmbedder:
-    """Row ``terms[term]`` of ``idf`` and of ``basis`` is that term's weight and its vector."""
+    """Row ``features[f]`` of ``idf`` and of ``basis`` is the weight and the vector of ``f``."""
 
-    terms: dict[str, int]
+    features: dict[int, int]
     idf: np.ndarray
     basis: np.ndarray
 
@@ -48,7 +50,7 @@ class LatentEmbedder:
 
     def weigh(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The rows of a text's known terms, and their TF-IDF weights scaled to length 1."""
-        counts = Counter(map(self.terms.get, _TERM.findall(text.lower())))
+        counts = Counter(map(self.features.get, _features(text)))
         counts.pop(None, None)
         rows = np.fromiter(counts, np.intp)
         weights = (1 + np.log(np.fromiter(counts.values(), float))) * self.idf[rows]
@@ -56,7 +58,7 @@ class LatentEmbedder:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         columns = {
-            "term": pa.array(self.terms.keys(), pa.string()),
+            "feature": pa.array(self.features.keys(), pa.int64()),
             "idf": self.idf,
             "vector": linalg.to_lists(self.basis),
         }
@@ -67,35 +69,41 @@ class LatentEmbedder:
     def load(cls, spark: SparkSession, folder: str) -> "LatentEmbedder":
         table = FolderTable(spark, folder)
         width = table.versions.committed().properties["width"]
-        saved = table.read().toArrow().sort_by("term")
+        saved = table.read().toArrow().sort_by("feature")
         basis = linalg.to_matrix(saved["vector"], width).astype(np.float32)
-        return cls(_numbered(saved["term"]), saved["idf"].to_numpy(), basis)
+        return cls(_numbered(saved["feature"]), saved["idf"].to_numpy(), basis)
 
 
 def fit_latent_embedder(
-    rows: DataFrame, text: str, width: int = 128, vocabulary_size: int = 65536, passes: int = 2
+    rows: DataFrame, text: str, width: int = 128, passes: int = 2
 ) -> LatentEmbedder:
-    """Learn a model of the ``vocabulary_size`` terms that occur in the most texts."""
+    """Learn a model of all terms in the column ``text``."""
     ship_package(rows.sparkSession)
     texts = rows.select(F.col(text).alias("text")).dropna()
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_JVM_TERM), 0))
-    vocabulary = (
-        texts.select(F.explode(terms).alias("term"))
-        .groupBy("term")
-        .count()
-        .orderBy(F.desc("count"), "term")
-        .limit(vocabulary_size)
-        .toArrow()
-        .sort_by("term")
-    )
-    idf = np.log((texts.count() + 1) / vocabulary["count"].to_numpy())
-    start = np.random.default_rng(0).standard_normal((len(vocabulary), width), np.float32)
-    model = LatentEmbedder(_numbered(vocabulary["term"]), idf, start)
-    for _ in range(passes if model.terms else 0):
+    counts = texts.mapInArrow(_count_features, "feature long, texts long").groupBy("feature")
+    used = counts.agg(F.sum("texts").alias("texts")).toArrow().sort_by("feature")
+    idf = np.log((texts.count() + 1) / used["texts"].to_numpy())
+    start = np.random.default_rng(0).standard_normal((len(used), width), np.float32)
+    model = LatentEmbedder(_numbered(used["feature"]), idf, start)
+    for _ in range(passes if model.features else 0):
         model = replace(model, basis=_orthonormal(_through_corpus(texts, model)))
     return model
 
 
+def _features(text: str) -> list[int]:
+    return [zlib.crc32(term.encode()) % FEATURES for term in _TERM.findall(text.lower())]
+
+
+def _count_features(batches):
+    """How many of a partition's texts have each feature."""
+    counts = np.zeros(FEATURES, np.int64)
+    for batch in batches:
+        for text in batch["text"].to_pylist():
+            counts[_features(text)] += 1
+    used = np.flatnonzero(counts)
+    yield pa.record_batch({"feature": used, "texts": counts[used]})
+
+
 def _through_corpus(texts: DataFrame, model: LatentEmbedder) -> np.ndarray:
     """``A.T @ A @ basis``, where each line of ``A`` holds the weights of one text."""
     shared = texts.sparkSession.sparkContext.broadcast(model)
@@ -125,5 +133,5 @@ def _orthonormal(matrix: np.ndarray) -> np.ndarray:
     return basis
 
 
-def _numbered(terms: pa.ChunkedArray) -> dict[str, int]:
-    return {term: row for row, term in enumerate(terms.to_pylist())}
+def _numbered(features: pa.ChunkedArray) -> dict[int, int]:
+    return {feature: row for row, feature in enumerate(features.to_pylist())}

@@ -7,7 +7,7 @@ from passagework.frames import materialize, measure
 from passagework.functions import records as R
 from passagework.functions.text import has_words
 from passagework.functions.vectors import is_zero
-from passagework.operators.clustering import fit_clusters, with_clusters
+from passagework.operators.clustering import fit_clusters
 from passagework.operators.embedding import embed
 from passagework.operators.encodings import PackedVectors
 from passagework.operators.latent import LatentEmbedder, fit_latent_embedder
@@ -22,7 +22,7 @@ def group_into_topics(
     """Give each usable question a ``topic`` and its ``similarity`` to that topic's direction."""
     packed = measure(PackedVectors(width).pack(questions))
     clusters = fit_clusters(packed, topics, width, max_moved=0.02)
-    grouped = with_clusters(packed.rows, clusters.centres, clusters.directions)
+    grouped = clusters.directions.similarity(clusters.label(packed.rows))
     return grouped.withColumnRenamed("cluster", "topic").drop("embedding")
 
 

@@ -4,10 +4,12 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from passagework.indexes.cells import CellIndex
 from passagework.indexes.codes import CodeIndex
+from passagework.operators import centres
 from passagework.operators.blocks import Limits
 from passagework.operators.search import nearest
 from passagework.queries import indexes as queries
@@ -58,7 +60,9 @@ def share_of_true_hits(hits, key: str, asked: list[dict], stored: list[dict], k:
     return right / (k * len(asked))
 
 
-def test_centres_are_settled_and_describe_their_cells(spark, data_dir):
+@pytest.mark.parametrize("per_slice", [1000, 8])
+def test_centres_are_settled_and_describe_their_cells(spark, data_dir, monkeypatch, per_slice):
+    monkeypatch.setattr(centres, "SLICE_BYTES", per_slice * 8 * 768)
     _, vectors = with_unit_vectors(sample_rows(data_dir, "vector_store"))
     cells = sorted(queries.train_index_cells(spark, data_dir).collect())
     wanted = min(math.ceil(math.sqrt(len(vectors))), len(np.unique(vectors, axis=0)))
@@ -95,6 +99,39 @@ def test_an_extended_index_finds_old_and_added_rows(spark, data_dir):
     flags = {((hit.source, hit.chunk_index) in old, hit.added) for hit in hits.collect()}
     assert flags == {(True, False), (False, True)}
 
+    (asked, questions), (stored, vectors) = with_unit_vectors(asked), with_unit_vectors(stored)
+    deserving = {
+        (question["query_id"], stored[place]["source"], stored[place]["chunk_index"])
+        for question, scores in zip(asked, questions @ vectors.T)
+        for place in np.flatnonzero(scores > np.sort(scores)[-10])
+    }
+    added = {pair for pair in deserving if pair[1:] not in old}
+    assert len(added & set(tuples(hits, "query_id", "source", "chunk_index"))) >= 0.8 * len(added)
+
+
+def test_the_default_effort_reads_a_small_part_and_finds_nine_in_ten(spark, folder):
+    random = np.random.default_rng(0)
+    subjects = random.normal(size=(500, 32))
+    vectors = subjects[random.integers(500, size=40_100)] + random.normal(0, 0.7, (40_100, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    asked, stored = (
+        spark.createDataFrame(pa.table({key: range(len(part)), "embedding": list(part)}))
+        for key, part in (("query_id", vectors[:100]), ("row", vectors[100:]))
+    )
+    index = CellIndex.build(stored, folder, width=32)
+    sizes = dict(tuples(index.cells(), "cell", "members"))
+    read = [sum(map(sizes.get, cells)) for (cells,) in tuples(index.probe(asked, None), "cell")]
+    assert 190 <= len(sizes) <= 200 and np.mean(read) < 0.25 * 40_000
+    tenth = np.sort(vectors[:100] @ vectors[100:].T)[:, -10]
+    hits = index.search(asked, 10).collect()
+    assert sum(hit.score >= tenth[hit.query_id] - 1e-6 for hit in hits) >= 0.9 * 1000
+
+
+def test_centres_in_slices_are_probed_as_if_they_were_one(spark, index, questions, monkeypatch):
+    whole = tuples(index.probe(questions, 3, min_rows=60))
+    monkeypatch.setattr(centres, "SLICE_BYTES", 5 * 8 * 8)
+    assert tuples(CellIndex(spark, index.folder).probe(questions, 3, min_rows=60)) == whole
+
 
 def test_recall_and_work_rise_to_one(spark, data_dir):
     n_probes, _, scanned, recall = zip(*tuples(queries.index_recall_curve(spark, data_dir)))

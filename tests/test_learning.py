@@ -140,4 +140,13 @@ def test_texts_without_known_terms_score_zero(spark, folder):
         for query_id in (1, 2)
         for index in range(3)
     ]
-    assert set(LatentEmbedder.load(spark, folder).terms) == {"bank", "loan", "bond", "yield"}
+    assert len(LatentEmbedder.load(spark, folder).features) == 5
+
+
+def test_rare_terms_and_symbols_count_in_a_large_vocabulary(spark, folder):
+    texts = [" ".join(f"t{chunk}x{word}" for word in range(101)) for chunk in range(700)]
+    texts[3] += " ✂✂"
+    store = frame(spark, [("id", "r", n, text, None) for n, text in enumerate(texts)], STORE_ROW)
+    asked = [(699, " ".join(texts[699].split()[-20:]), None), (3, "✂✂", None)]
+    hits = learning.search_with_corpus_model(frame(spark, asked, QUESTION), store, folder, k=3)
+    assert {(699, 699), (3, 3)} <= set(tuples(hits.where("score > 0.3"), "query_id", "chunk_index"))
