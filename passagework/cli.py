@@ -121,7 +121,7 @@ def quality(spark: SparkSession, args: Arguments) -> None:
 
 
 def _extractor(args: Arguments) -> Extractor:
-    return pdf_extractor() if args.format == "pdf" else TEXT_LAYER
+    return pdf_extractor(args.pdf_parser) if args.format == "pdf" else TEXT_LAYER
 
 
 def _policy(args: Arguments) -> CallPolicy:
@@ -192,6 +192,12 @@ def _parser() -> Parser:
 
 def _add_format(options: Parser) -> None:
     options.add_argument("--format", choices=["pdf", "txt"], default="pdf", help="default: pdf")
+    options.add_argument(
+        "--pdf-parser",
+        choices=["pdfplumber", "simple"],
+        default="pdfplumber",
+        help="default: pdfplumber; simple needs no library, and reads only plain one-column files",
+    )
 
 
 def _add_table(options: Parser) -> None:

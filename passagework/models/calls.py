@@ -32,8 +32,8 @@ class CallPolicy:
     ``max_callers * batch_size / pause_seconds`` texts per second, however large the cluster is.
     Turn speculative execution off for such jobs, as it would start further callers.
 
-    Jobs that fill a store commit whenever each caller has done about ``rows_per_commit`` rows,
-    which is the most model work that a stop can waste.
+    Jobs that fill a store or a log commit whenever each caller has done about ``rows_per_commit``
+    rows, which is the most model work that a stop can waste.
     """
 
     batch_size: int = 32
@@ -50,6 +50,11 @@ class CallPolicy:
             if value is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value}")
 
+    @property
+    def instalment_rows(self) -> int:
+        """About how many rows all callers together handle between two commits."""
+        return self.rows_per_commit * (self.max_callers or 1)
+
     def call(self, model: Callable, request: Any) -> Reply:
         """Call ``model``, retrying quota errors. Any other error propagates."""
         for failures in range(self.max_attempts):

@@ -1,6 +1,5 @@
 """Text extractors, which turn the bytes of a file into the text of its pages."""
 
-import importlib.util
 import io
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -10,16 +9,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from passagework.models import simple_pdf
+from passagework.models.optional import require
 
-_PAGES = pa.struct([("page_texts", pa.list_(pa.string())), ("detail", pa.string())])
+_PAGES = pa.struct(
+    {"page_texts": pa.list_(pa.string()), "detail": pa.string(), "is_unsupported": pa.bool_()}
+)
 
 
 @dataclass(frozen=True)
 class Extractor:
     """Reads the files whose names end in ``suffix``.
 
-    ``read`` maps a binary column to a struct of ``page_texts`` and ``detail``. For a file that it
-    cannot read, ``page_texts`` is null and ``detail`` says why.
+    ``read`` maps a binary column to a struct of ``page_texts``, ``detail`` and ``is_unsupported``.
+    For a file that it cannot read, the first is null, the second says why, and the third tells a
+    file beyond its abilities from a damaged one.
     """
 
     suffix: str
@@ -27,7 +30,10 @@ class Extractor:
 
 
 def python_extractor(suffix: str, read_pages: Callable[[bytes], list[str | None]]) -> Extractor:
-    """An extractor from a Python function. Whatever it raises fails that one file only."""
+    """An extractor from a Python function. Whatever it raises fails that one file only.
+
+    ``NotImplementedError`` marks the file as unsupported, and any other error as corrupt.
+    """
 
     def read_file(content: bytes | None) -> pa.StructScalar:
         try:
@@ -35,13 +41,14 @@ def python_extractor(suffix: str, read_pages: Callable[[bytes], list[str | None]
         except (ImportError, MemoryError):
             raise
         except Exception as error:
-            return pa.scalar({"detail": ascii(error)}, _PAGES)
+            is_unsupported = isinstance(error, NotImplementedError)
+            return pa.scalar({"detail": ascii(error), "is_unsupported": is_unsupported}, _PAGES)
 
     def read_files(contents: pa.Array) -> pa.Array:
         return pa.array([read_file(content.as_py()) for content in contents], _PAGES)
 
     def read(content: Column) -> Column:
-        schema = "struct<page_texts: array<string>, detail: string>"
+        schema = "struct<page_texts: array<string>, detail: string, is_unsupported: boolean>"
         return F.arrow_udf(read_files, schema)(content)
 
     return Extractor(suffix, read)
@@ -52,6 +59,7 @@ def _read_text_layer(content: Column) -> Column:
     return F.struct(
         F.when(F.is_valid_utf8(text), F.split(text, "\f")).alias("page_texts"),
         F.when(~F.is_valid_utf8(text), "not valid UTF-8").alias("detail"),
+        F.lit(False).alias("is_unsupported"),
     )
 
 
@@ -59,12 +67,19 @@ def _read_text_layer(content: Column) -> Column:
 TEXT_LAYER = Extractor(".txt", _read_text_layer)
 
 
-def pdf_extractor() -> Extractor:
-    """Reads PDF files with ``pdfplumber`` if it is installed, and else only simple ones."""
-    installed = importlib.util.find_spec("pdfplumber") is not None
-    return python_extractor(".pdf", _read_with_pdfplumber if installed else simple_pdf.read_pages)
+def pdf_extractor(parser: str) -> Extractor:
+    """Reads PDF files with ``"pdfplumber"``, or with ``"simple"``, which needs no library.
+
+    The two may give different text, so the choice never depends on what is installed.
+    """
+    if parser == "simple":
+        return python_extractor(".pdf", simple_pdf.read_pages)
+    if parser != "pdfplumber":
+        raise ValueError(f"{parser!r} is not a PDF parser; choose 'pdfplumber' or 'simple'")
+    require("pdfplumber", "pdfplumber")
+    return python_extractor(".pdf", _read_with_pdfplumber)
 
 
 def _read_with_pdfplumber(content: bytes) -> list[str | None]:
-    with importlib.import_module("pdfplumber").open(io.BytesIO(content)) as document:
+    with require("pdfplumber", "pdfplumber").open(io.BytesIO(content)) as document:
         return [page.extract_text() for page in document.pages]

@@ -1,7 +1,8 @@
 """The text layer of simple one-column PDF files, for machines without a PDF library.
 
-It reads plain or deflated page streams in the standard Latin encoding. It raises on anything
-else, so such a file is quarantined rather than indexed as nonsense.
+It reads plain or deflated page streams in the standard Latin encoding that show each line in one
+go. On anything else it raises ``NotImplementedError``, so such a file is quarantined as unsupported
+rather than indexed as nonsense. Any other error means that the file is damaged.
 """
 
 import re
@@ -9,7 +10,11 @@ import zlib
 from collections.abc import Iterator
 
 _OBJECT = re.compile(rb"\b(\d+)\s+\d+\s+obj\b(.*?)(?:\bstream\r?\n(.*?)endstream\s*)?endobj", re.S)
-_UNSUPPORTED = re.compile(rb"/(?:ObjStm|Type0|Type3|Differences|MacRomanEncoding|Form)\b")
+_UNSUPPORTED = re.compile(
+    rb"/(?:ObjStm|Form|Type0|Type3|ToUnicode|Differences|Mac\w+Encoding|FontFile\d?"
+    rb"|Symbol|ZapfDingbats)\b"
+)
+_NO_LATIN_TEXT = re.compile(r"[\0-\x08\x0e-\x1f\x7f\ufffd]")
 _LINK = rb"(\d+)\s+\d+\s+R"
 
 _TOKEN = re.compile(rb"\(|<<|<[0-9A-Fa-f\s]*>|%[^\r\n]*|/?[^\s()<>\[\]/%]+")
@@ -34,7 +39,7 @@ def read_pages(content: bytes) -> list[str]:
     for number, entry, stream in _OBJECT.findall(content):
         entries[int(number)], streams[int(number)] = entry, stream
     if _links(content, b"Encrypt") or any(map(_UNSUPPORTED.search, entries.values())):
-        raise ValueError("this PDF file needs a full parser; install pdfplumber")
+        raise NotImplementedError("its fonts, objects or encryption need a full parser")
 
     catalog = entries[_links(content[content.rindex(b"/Root") :], b"Root")[0]]
     return [
@@ -60,13 +65,14 @@ def _pages(entries: dict[int, bytes], number: int) -> Iterator[bytes]:
 def _decode(entry: bytes, stream: bytes) -> bytes:
     for name in re.findall(rb"/(\w+)Decode\b", entry):
         if name != b"Flate":
-            raise ValueError(f"unsupported stream filter {name.decode()}; install pdfplumber")
+            raise NotImplementedError(f"the stream filter {name.decode()} needs a full parser")
         stream = zlib.decompress(stream)
     return stream
 
 
 def _page_text(stream: bytes) -> str:
     shown, operands, position = [], [], 0
+    number = line = None
     while match := _TOKEN.search(stream, position):
         token, position = match[0], match.end()
         if token == b"(":
@@ -77,15 +83,25 @@ def _page_text(stream: bytes) -> str:
             digits = b"".join(token[1:-1].split()).decode()
             operands.append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
         elif _NUMBER.fullmatch(token):
-            if operands and float(token) <= _WORD_GAP:
+            number = float(token)
+            if operands and number <= _WORD_GAP:
                 operands.append(b" ")
         else:
+            # Only the font's widths could tell whether a move along the line parts two words.
+            is_sideways = token in (b"Td", b"TD") and not number or token == b"Tm" and number == line
+            if is_sideways and shown and not shown[-1][-1:].isspace():
+                raise NotImplementedError("text that is placed within a line needs a full parser")
+            if token == b"Tm":
+                line = number
             if token in _MOVES and shown[-1:] != [b"\n"]:
                 shown.append(b"\n")
             if token in _SHOWS:
                 shown.extend(operands)
             operands = []
-    return b"".join(shown).decode("cp1252", errors="replace").strip("\n")
+    text = b"".join(shown).decode("cp1252", errors="replace").strip("\n")
+    if _NO_LATIN_TEXT.search(text):
+        raise NotImplementedError("its character codes need a full parser")
+    return text
 
 
 def _closing_parenthesis(stream: bytes, start: int) -> int:

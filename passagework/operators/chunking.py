@@ -1,8 +1,8 @@
-"""From documents to clean text and chunks. Every row is handled alone, so nothing is shuffled."""
+"""From documents to clean text and chunks. Every row is handled alone, so no text is shuffled."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagework.functions import text as T
@@ -52,3 +52,34 @@ def cut(documents: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFram
 def long_chunks(documents: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
     """The chunks that ingest keeps."""
     return cut(documents, chunking).where("kept").drop("kept")
+
+
+def chunk_pages(extracted: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+    """For each kept chunk and each page that it has words from, which of its words those are.
+
+    ``extracted`` has one row per ``source``, with its ``page_texts``. Only the pages' word counts
+    are needed: they place every page, like every chunk, on the report's run of words.
+    """
+    pages = extracted.select("source", F.posexplode("page_texts").alias("position", "text"))
+    pattern, size = chunking.date_pattern, F.lit(chunking.size)
+    words = T.word_count(T.strip_date_codes("text", pattern) if pattern else "text")
+    report = Window.partitionBy("source")
+    end = F.sum("words").over(report.orderBy("position"))
+    placed = pages.select("source", "position", words.alias("words")).withColumns(
+        {"start": end - F.col("words"), "end": end, "total": F.sum("words").over(report)}
+    )
+    first, last = (F.call_function("div", at, size) for at in (F.col("start"), F.col("end") - 1))
+    indexes = F.when(F.col("words") > 0, F.sequence(first, last))
+    chunk_start = F.col("chunk_index") * size
+    start = F.greatest("start", chunk_start)
+    return (
+        placed.withColumn("chunk_index", F.explode(indexes))
+        .where(F.least(size, F.col("total") - chunk_start) > chunking.longer_than)
+        .select(
+            "source",
+            "chunk_index",
+            (F.col("position") + 1).alias("page_no"),
+            (start - chunk_start + 1).cast("int").alias("first_word"),
+            (F.least("end", chunk_start + size) - start).cast("int").alias("word_count"),
+        )
+    )

@@ -11,15 +11,17 @@ from passagework.session import ship_package
 def extract(files: DataFrame, extractor: Extractor = TEXT_LAYER) -> DataFrame:
     """Replace each file's ``path`` and ``content`` by ``source`` and ``page_texts``.
 
-    If there are no pages, ``error`` says why, and ``detail`` may say more: ``missing`` (the
-    optional column ``found`` is false), ``unsupported`` (by its name), ``unreadable`` (too large,
-    or not permitted), ``empty`` or ``corrupt``.
+    If there are no pages, ``error`` says why, and ``detail`` may say more: ``unreadable`` (the
+    storage failed), ``missing`` (a listed file has no length), ``unsupported`` (by its name, or by
+    the extractor), ``empty`` or ``corrupt``.
     """
     ship_package(files.sparkSession)
-    found = F.col("found") if "found" in files.columns else F.lit(True)
+    is_listed = "fault" in files.columns
+    fault = F.col("fault") if is_listed else F.lit(None)
     error = (
-        F.when(~found, "missing")
-        .when(~F.col("path").endswith(extractor.suffix), "unsupported")
+        F.when(fault.isNotNull(), "unreadable")
+        .when(F.col("length").isNull() if is_listed else F.lit(False), "missing")
+        .when(~F.col("path").endswith(extractor.suffix) | F.col("is_unsupported"), "unsupported")
         .when(F.col("content").isNull(), "unreadable")
         .when(F.octet_length("content") == 0, "empty")
         .when(F.col("page_texts").isNull(), "corrupt")
@@ -27,10 +29,10 @@ def extract(files: DataFrame, extractor: Extractor = TEXT_LAYER) -> DataFrame:
     # Inlining a single value keeps later filters from being pushed down, each with its own read.
     read = files.select("*", F.inline(F.array(extractor.read(F.col("content")))))
     return (
-        read.withColumn("error", error)
+        read.withColumns({"error": error, "detail": F.coalesce(fault, "detail")})
         .withColumn("page_texts", F.when(F.col("error").isNull(), F.col("page_texts")))
         .withColumnRenamed("path", "source")
-        .drop("content", "found")
+        .drop("content", "fault", "is_unsupported")
     )
 
 

@@ -1,6 +1,5 @@
 """Indexing: from chunks, through the quality gate and a model, to searchable vectors."""
 
-import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,8 @@ from passagework.operators import quality, store_rows
 from passagework.operators.embedding import embed, embed_in_report_batches, try_embed
 from passagework.operators.quality import Gate
 from passagework.plans.counts import Counts, report
+from passagework.plans.instalments import instalments
 from passagework.schemas import CHUNK_KEY
-from passagework.session import scratch_folder
 from passagework.sources.chunk_files import validate_chunks
 from passagework.sources.snapshots import Snapshot
 from passagework.sources.tables import quarantine
@@ -131,6 +130,19 @@ def resume_build(
     return report("resume", embedded=embedded, failed=pending.count - embedded)
 
 
+def retry_set_aside(
+    store: VectorStore, embedder: Embedder, policy: CallPolicy = RATE_LIMITED
+) -> Counts:
+    """Embed and append the chunks that were set aside for want of quota and are not stored yet."""
+    store.bind(embedder)
+    waiting = store.set_aside.read().where("reason = 'quota'").select(*store_rows.REQUIRED)
+    waiting = KeyedBatch.of(waiting.dropDuplicates(CHUNK_KEY), CHUNK_KEY)
+    pending = measure(waiting.new_to(store.read()))
+    done = _embedded_instalments(pending, store, embedder, policy)
+    embedded = sum(store.table.append(rows) for rows, _ in done)
+    return report("retry", embedded=embedded, failed=pending.count - embedded)
+
+
 def reembed(
     old_rows: DataFrame, new: VectorStore, embedder: Embedder, policy: CallPolicy = IN_PROCESS
 ) -> Counts:
@@ -147,7 +159,7 @@ def reembed(
 
     finished = Lookup.of(new.read().select(CHUNK_KEY).distinct(), CHUNK_KEY)
     pending = measure(finished.join(texts.where(has_words("chunk_text")), "left_anti"))
-    for part in _instalments(pending, policy):
+    for part in instalments(pending, policy, CHUNK_KEY):
         new.table.append(embed(part, "chunk_text", embedder, policy, "double"))
     new.table.set_properties(under_construction=False)
     return report("reembed", embedded=pending.count, set_aside=set_aside)
@@ -157,7 +169,7 @@ def _embedded_instalments(
     pending: Measured, store: VectorStore, embedder: Embedder, policy: CallPolicy
 ) -> Iterator[tuple[DataFrame, int]]:
     """Each instalment's embedded rows and their number. Rows whose tries ran out are set aside."""
-    for part in _instalments(pending, policy):
+    for part in instalments(pending, policy, CHUNK_KEY):
         outcome = measure(
             try_embed(part, "chunk_text", embedder, policy, "double"), failed=F.count("error")
         )
@@ -166,18 +178,3 @@ def _embedded_instalments(
             store.set_aside.append(failed.withColumnRenamed("error", "reason"))
         embedded = outcome.rows.where(F.col("error").isNull()).drop("error")
         yield embedded, outcome.count - outcome.facts["failed"]
-
-
-def _instalments(pending: Measured, policy: CallPolicy) -> Iterator[DataFrame]:
-    """Split rows into parts that are committed one by one, keeping the rows of a key together."""
-    count = math.ceil(pending.count / (policy.rows_per_commit * (policy.max_callers or 1)))
-    if count == 1:
-        yield pending.spread()
-    elif count > 1:
-        spark = pending.rows.sparkSession
-        folder = f"{scratch_folder(spark, 'instalments')}/rows"
-        dealt = pending.rows.withColumn("part", F.pmod(F.xxhash64(*CHUNK_KEY), F.lit(count)))
-        dealt.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
-        parts = spark.read.schema(dealt.schema).parquet(folder)
-        for number in range(count):
-            yield parts.where(F.col("part") == number).drop("part")

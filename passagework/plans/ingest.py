@@ -1,30 +1,34 @@
-"""Ingest: from report files to chunk files. Unreadable files go to the output's quarantine.
+"""Ingest: from report files to chunk files. Unreadable files go to the output's quarantine."""
 
-Extraction is the costly step and feeds several outputs, so each job materialises it once.
-"""
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagework.frames import Measured, materialize, measure
+from passagework.frames import materialize, measure
 from passagework.models.extractors import TEXT_LAYER, Extractor
-from passagework.operators.chunking import DEFAULT_CHUNKING, Chunking, long_chunks
+from passagework.operators.chunking import DEFAULT_CHUNKING, Chunking
 from passagework.operators.extraction import assemble, extract, failures, split_pages
 from passagework.plans.counts import Counts, report
 from passagework.schemas import DOCUMENT
-from passagework.session import setting
-from passagework.sources.chunk_files import read_chunks, write_chunks
-from passagework.sources.files import fetch_files, scan_folder
+from passagework.sources.chunk_files import read_chunks, read_outcomes, write_reports
+from passagework.sources.files import Folder
+from passagework.sources.reports import read_reports
 from passagework.sources.tables import FolderTable, quarantine
+from passagework.sources.versions import VersionedFolder
 
-# Spark reckons every file as 4 MB at least, which would give each task only 32 short reports.
-_SMALL_FILE_BYTES = 256 << 10
+Extractors = Extractor | Sequence[Extractor]
 
 
-def manifest(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The ``path``, ``length`` and ``sha256`` of each non-empty file that matches ``pattern``."""
-    files = scan_folder(spark, folder, pattern)
-    return files.select("path", "length", F.sha2("content", 256).alias("sha256"))
+def manifest(spark: SparkSession, folder: str | Folder, pattern: str) -> DataFrame:
+    """The ``path``, ``length`` and ``sha256`` of each non-empty file that matches ``pattern``.
+
+    A file or subfolder that cannot be read is listed without a checksum.
+    """
+    folder = Folder.at(spark, folder)
+    listing = folder.find(spark, pattern)
+    files = listing.rows.where(~F.col("length").eqNullSafe(0))
+    return folder.checksums(files, listing.tasks).select("path", "length", "sha256")
 
 
 def announced_paths(notifications: DataFrame) -> DataFrame:
@@ -34,43 +38,81 @@ def announced_paths(notifications: DataFrame) -> DataFrame:
 
 def ingest_folder(
     spark: SparkSession,
-    input_folder: str,
+    input_folder: str | Folder,
     output_folder: str,
-    extractor: Extractor = TEXT_LAYER,
+    extractor: Extractors = TEXT_LAYER,
     chunking: Chunking = DEFAULT_CHUNKING,
 ) -> Counts:
     """Turn the reports below ``input_folder`` into chunk files that replace any earlier ones."""
-    files = scan_folder(spark, input_folder, f"*{extractor.suffix}", include_unread=True)
-    with setting(spark, "spark.sql.files.openCostInBytes", _SMALL_FILE_BYTES):
-        documents = measure(assemble(extract(files, extractor)))
-    return report("ingest", files=documents.count, **_write(documents, output_folder, chunking))
+    folder, extractors = Folder.at(spark, input_folder), _all(extractor)
+    listing = folder.find(spark, *(f"*{each.suffix}" for each in extractors))
+    chunks = write_reports(read_reports(folder, listing, extractors, chunking), output_folder)
+    quarantined = _update_quarantine(spark, output_folder)
+    return report("ingest", files=listing.count, quarantined=quarantined, chunks=chunks)
+
+
+def retry_unreadable(
+    spark: SparkSession,
+    input_folder: str | Folder,
+    output_folder: str,
+    extractor: Extractors = TEXT_LAYER,
+    chunking: Chunking = DEFAULT_CHUNKING,
+) -> Counts:
+    """After a storage fault, ingest just the files that are in quarantine as ``unreadable``.
+
+    Their chunks are added to the earlier ones, and only files that fail again stay in quarantine.
+    """
+    folder, extractors = Folder.at(spark, input_folder), _all(extractor)
+    held, version = quarantine(spark, output_folder), VersionedFolder(spark, output_folder).current()
+    if held.properties().get("as_of") != version.number:
+        _update_quarantine(spark, output_folder)
+    is_folder = F.col("path").endswith("/")
+    unreadable = held.read().where("error = 'unreadable'").select(F.col("source").alias("path"))
+    paths = measure(unreadable, folders=F.count_if(is_folder))
+    listing = folder.look_up(paths.rows.where(~is_folder), paths.count)
+    if paths.facts["folders"]:
+        patterns = (f"*{each.suffix}" for each in extractors)
+        listing += folder.find(spark, *patterns, below=paths.rows.where(is_folder))
+    reports = read_reports(folder, listing, extractors, chunking)
+    chunks = write_reports(reports, output_folder, keep_earlier=True)
+    quarantined = _update_quarantine(spark, output_folder)
+    return report("retry", files=listing.count, quarantined=quarantined, chunks=chunks)
 
 
 def ingest_paths(
     paths: DataFrame,
-    input_folder: str,
+    input_folder: str | Folder,
     output_folder: str,
-    extractor: Extractor = TEXT_LAYER,
+    extractor: Extractors = TEXT_LAYER,
     chunking: Chunking = DEFAULT_CHUNKING,
 ) -> DataFrame:
     """Ingest each listed ``path`` once, and return its ``status``, ``pages`` and ``chunk_count``.
 
     The status is the error that ``extract`` gives, or else ``no_chunks`` or ``ingested``.
     """
-    listed = measure(paths.select("path").distinct())
-    files = fetch_files(listed.rows, listed.count, input_folder, extractor.suffix)
-    documents = measure(assemble(extract(files, extractor)))
-    report("ingest", paths=documents.count, **_write(documents, output_folder, chunking))
-    written = read_chunks(paths.sparkSession, output_folder).groupBy("source").count()
-    outcome = F.when(F.col("count").isNull(), "no_chunks").otherwise("ingested")
-    return documents.rows.join(written, "source", "left").select(
+    spark, listed = paths.sparkSession, measure(paths.select("path").distinct())
+    folder = Folder.at(spark, input_folder)
+    listing = folder.look_up(listed.rows, listed.count)
+    chunks = write_reports(read_reports(folder, listing, _all(extractor), chunking), output_folder)
+    quarantined = _update_quarantine(spark, output_folder)
+    report("ingest", paths=listing.count, quarantined=quarantined, chunks=chunks)
+    outcome = F.when(F.col("chunk_count") == 0, "no_chunks").otherwise("ingested")
+    return file_accounts(spark, output_folder).select(
         F.col("source").alias("path"),
         F.coalesce("error", outcome).alias("status"),
-        "pages",
-        F.coalesce("count", F.lit(0)).alias("chunk_count"),
+        F.col("pages_count").alias("pages"),
+        "chunk_count",
     )
 
 
+def file_accounts(spark: SparkSession, output_folder: str) -> DataFrame:
+    """Each file's latest outcome in ``output_folder``, its ``runs`` and its ``chunk_count``."""
+    chunks = read_chunks(spark, output_folder).groupBy("source")
+    written = chunks.agg(F.count("*").alias("chunk_count"))
+    outcomes = read_outcomes(spark, output_folder)
+    return outcomes.join(written, "source", "left").fillna(0, "chunk_count")
+
+
 def save_pages(files: DataFrame, output_folder: str, extractor: Extractor = TEXT_LAYER) -> Counts:
     """Write a table with the text of every page of ``files``."""
     spark, extracted = files.sparkSession, materialize(extract(files, extractor))
@@ -94,12 +136,12 @@ def save_documents(
     )
 
 
-def _write(extracted: Measured, output_folder: str, chunking: Chunking) -> Counts:
-    spark, documents = extracted.rows.sparkSession, extracted.rows.select(DOCUMENT.names)
-    # Small files are shared out by their number rather than their text, and would make tiny shards.
-    if extracted.bytes < extracted.count * _SMALL_FILE_BYTES:
-        documents = documents.repartition(extracted.tasks)
-    return {
-        "quarantined": quarantine(spark, output_folder).overwrite(failures(extracted.rows)),
-        "chunks": write_chunks(long_chunks(documents, chunking), output_folder),
-    }
+def _all(extractor: Extractors) -> list[Extractor]:
+    return [extractor] if isinstance(extractor, Extractor) else list(extractor)
+
+
+def _update_quarantine(spark: SparkSession, output_folder: str) -> int:
+    """The quarantine notes which chunk files it describes, so a stop between the two shows."""
+    version = VersionedFolder(spark, output_folder).committed().number
+    failed = failures(read_outcomes(spark, output_folder))
+    return quarantine(spark, output_folder).overwrite(failed, as_of=version)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.functions.text import MONTHS, word_count
-from passagework.models.extractors import TEXT_LAYER
+from passagework.models.extractors import TEXT_LAYER, Extractor, pdf_extractor
 from passagework.operators import chunking, corpus_reports, quality
+from passagework.operators.extraction import extract
 from passagework.plans.ingest import save_documents, save_pages
 from passagework.queries import sql_parts as sql
 from passagework.schemas import CHUNK_KEY
@@ -22,15 +23,15 @@ TEXT_FILES_SQL = """(
     FROM raw_files WHERE suffix(path, '.txt'))"""
 
 
-def _text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def _files(spark: SparkSession, data_dir: str, extractor: Extractor = TEXT_LAYER) -> DataFrame:
     files = read_table(spark, data_dir, "raw_files").select("path", "content")
-    return files.where(F.col("path").endswith(TEXT_LAYER.suffix))
+    return files.where(F.col("path").endswith(extractor.suffix))
 
 
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page of every readable text report, and whether search can see anything on it."""
     folder = scratch_folder(spark, "pages")
-    save_pages(_text_files(spark, data_dir), folder)
+    save_pages(_files(spark, data_dir), folder)
     return FolderTable(spark, folder).read()
 
 
@@ -43,7 +44,7 @@ FROM (SELECT source, unnest(page_texts) AS page_text, generate_subscripts(page_t
 def assemble_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text report as one document with its page count, or the error that set it aside."""
     folder = scratch_folder(spark, "documents")
-    save_documents(_text_files(spark, data_dir), folder)
+    save_documents(_files(spark, data_dir), folder)
     failed = quarantine(spark, folder).read().select("source", "error")
     return FolderTable(spark, folder).read().unionByName(failed, allowMissingColumns=True)
 
@@ -166,3 +167,10 @@ SELECT word, {sql.without_date_codes("word")} AS remainder, count(*) AS occurren
        length(word) = 6 AND lower(reverse(word[4:])) IN {MONTHS} AS is_chart_date
 FROM (SELECT source, unnest({sql.words("text")}) AS word FROM extracted_docs)
 WHERE regexp_matches(word, '{sql.DATE_CODE}') GROUP BY word"""
+
+
+def locate_chunk_pages(spark: SparkSession, data_dir: str, pdf_parser: str = "simple") -> DataFrame:
+    """The pages of the text and PDF reports that each chunk came from, for looking up citations."""
+    extractors = (TEXT_LAYER, pdf_extractor(pdf_parser))
+    texts, pdfs = (extract(_files(spark, data_dir, each), each) for each in extractors)
+    return chunking.chunk_pages(texts.unionByName(pdfs))

@@ -1,16 +1,20 @@
 """Chunks as sharded JSON-lines files, the format in which ingest hands them to indexing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.frames import write_counted
-from passagework.schemas import CHUNK, LONG, struct
+from passagework.schemas import CHUNK, LONG, TEXT, struct
+from passagework.session import setting
 from passagework.sources.filesystem import escape_glob
 from passagework.sources.json_lines import Validated, parse_objects, read_lines
-from passagework.sources.versions import VersionedFolder
+from passagework.sources.versions import VersionedFolder, parent
 
 # Older ingests misspelt the length field.
 _CHUNK_LINE = struct(CHUNK, chunk_lenght=LONG)
+_OUTCOME = struct(source=TEXT, pages_count=LONG, error=TEXT, detail=TEXT)
 
 
 def write_chunks(chunks: DataFrame, folder: str) -> int:
@@ -25,16 +29,58 @@ def write_chunks(chunks: DataFrame, folder: str) -> int:
         )
 
 
+def write_reports(reports: DataFrame, folder: str, keep_earlier: bool = False) -> int:
+    """Write what ``read_reports`` gives in one pass, and return the number of chunks.
+
+    The files' outcomes go beside the chunk files, and both become visible in one step.
+    """
+    spark, seen = reports.sparkSession, Observation()
+    versions = VersionedFolder(spark, folder)
+    base, segment = versions.current(), versions.new_segment()
+    kind = F.when(F.col("chunk").isNull(), "outcomes").otherwise("chunks").alias("kind")
+    rows = reports.select(*CHUNK.names, "error", "detail", kind)
+    # With a writer for each kind, Spark need not sort the rows by it.
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", 3):
+        writer = rows.observe(seen, F.count("chunk").alias("chunks")).write.partitionBy("kind")
+        writer.json(segment, ignoreNullFields=True)
+    for name in ("chunks", "outcomes"):
+        versions.filesystem.make_folder(f"{segment}/kind={name}")
+    versions.commit(base, [*(base.paths if keep_earlier else []), f"{segment}/kind=chunks"], {})
+    return seen.get["chunks"]
+
+
 def read_chunks(spark: SparkSession, folder: str) -> DataFrame:
-    """Read back what ``write_chunks`` wrote. A damaged line fails the job."""
-    (segment,) = VersionedFolder(spark, folder).committed().paths
-    return spark.read.json(escape_glob(segment), CHUNK, mode="FAILFAST")
+    """Read back the chunks that were written to ``folder``. A damaged line fails the job."""
+    paths = VersionedFolder(spark, folder).committed().paths
+    return spark.read.json(list(map(escape_glob, paths)), CHUNK, mode="FAILFAST")
+
+
+def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's latest outcome from ``write_reports``, and the number of ``runs`` that tried it.
+
+    A subfolder that could not be listed has a row only as long as the latest run failed on it too.
+    """
+    runs = [
+        spark.read.json(escape_glob(f"{parent(path)}/kind=outcomes"), _OUTCOME, mode="FAILFAST")
+        .withColumn("runs", F.lit(number))
+        for number, path in enumerate(VersionedFolder(spark, folder).committed().paths, 1)
+    ]
+    if len(runs) == 1:
+        return runs[0]
+    latest = F.max_by(F.struct(*_OUTCOME.names), "runs").alias("latest")
+    return (
+        reduce(DataFrame.union, runs)
+        .groupBy("source")
+        .agg(latest, F.count("*").cast("int").alias("runs"), F.max("runs").alias("last_run"))
+        .where(~F.col("source").endswith("/") | (F.col("last_run") == len(runs)))
+        .select("latest.*", "runs")
+    )
 
 
 def validate_chunks(spark: SparkSession, folder: str) -> Validated:
     """Read chunk files of any origin, telling good records from lines to quarantine."""
     reason = (
-        F.when(~F.col("is_object"), "not_one_json_object")
+        F.when(F.col("flaw").isNotNull(), F.col("flaw"))
         .when(F.col("source").isNull(), "source_not_a_string")
         .when(F.col("chunk_index").isNull(), "chunk_index_not_an_integer")
         .when(F.col("chunk").isNull(), "chunk_not_a_string")

@@ -1,49 +1,211 @@
-"""Report files as rows of ``path``, ``length`` and ``content``, with paths relative to a folder.
+"""The files of a folder as rows, with paths relative to it.
 
-Scans follow Spark's convention that names starting with ``_`` or ``.`` are not data.
+Tasks do all listing and reading, through Arrow's file systems. Unlike in Spark's own scans, no
+file is passed over for its name or size, and a file that cannot be read becomes a row whose
+``fault`` says why.
 """
 
 import errno
+import hashlib
+import re
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from fnmatch import fnmatchcase
+from functools import cached_property, partial
+from itertools import batched
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import BooleanType
 
+from passagework.frames import MIN_TASK_BYTES, Measured, literal_rows, measure
+from passagework.schemas import LONG, TEXT, struct
 from passagework.session import limit_listing_tasks, ship_package
-from passagework.sources.filesystem import FileSystem, arrow_filesystem, escape_glob
+from passagework.sources.filesystem import FileSystem, arrow_filesystem
 
+# Spark holds no larger value in a row. Text of any size can be read in pieces instead.
 MAX_FILE_BYTES = 2_000_000_000
+PIECE_BYTES = 32 << 20
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_FETCH_BATCH_BYTES = 16 << 20
-_FETCHES_PER_TASK = 1000
+# A task hands the folders that it has not reached after this many back, to be shared out.
+FOLDERS_PER_TASK = 1000
+
+_FILES_PER_TASK = 1000
+_BATCH_BYTES = 16 << 20
+_READ_ATTEMPTS = 3
 _STREAM_BATCH_BYTES = 512 << 30
+_NO_SUCH_FILE = (errno.ENOENT, errno.ENAMETOOLONG, errno.ELOOP)
+_STATUS = struct(length=LONG, fault=TEXT)
+_ENTRY = struct(struct(path=TEXT), _STATUS, is_left=BooleanType())
 
 
-def scan_folder(
-    spark: SparkSession, folder: str, pattern: str = "*", include_unread: bool = False
-) -> DataFrame:
-    """The files at any depth whose names match ``pattern``; case matters.
+@dataclass(frozen=True)
+class Listing:
+    """Materialised rows with ``path``, ``length`` and ``fault``. A missing file has neither."""
 
-    Spark skips files of zero bytes, and cannot hold one of 2 GB in a row. So that an ingest can
-    account for both, ``include_unread`` lists them, with empty and with null content.
-    """
-    limit_listing_tasks(spark)
-    root = FileSystem(spark, folder).qualify(folder)
-    scan = _binary_files(spark.read, root, pattern)
-    files = scan.select(_relative(F.col("path"), root), "length", "content")
-    if not include_unread:
-        return files
-    listed = _listing(scan).select(_relative(decode_file_uri(F.col("value")), root))
-    length = F.col("length")
-    unread = (
-        listed.join(files.drop("content"), "path", "left")
-        .fillna(0)
-        .where(~length.between(1, MAX_FILE_BYTES))
-        .withColumn("content", F.when(length == 0, F.lit(b"")))
-    )
-    return files.where(length <= MAX_FILE_BYTES).union(unread)
+    rows: DataFrame
+    count: int
+    bytes: int
+    largest: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Listing":
+        files = _measure_files(rows)
+        return cls(files.rows, files.count, files.facts["size"], files.facts["largest"])
+
+    def __add__(self, other: "Listing") -> "Listing":
+        rows, largest = self.rows.unionByName(other.rows), max(self.largest, other.largest)
+        return Listing(rows, self.count + other.count, self.bytes + other.bytes, largest)
+
+    @property
+    def tasks(self) -> int:
+        """The number of tasks that reading these files calls for."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(cores, self.bytes // MIN_TASK_BYTES)
+        return max(1, worthwhile, self.bytes // PIECE_BYTES, self.count // _FILES_PER_TASK)
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A qualified ``root``, and the function by which tasks connect to its storage."""
+
+    root: str
+    connect: Callable[[str], tuple] = arrow_filesystem
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: "str | Folder") -> "Folder":
+        ship_package(spark)
+        return folder if isinstance(folder, cls) else cls(FileSystem(spark, folder).qualify(folder))
+
+    def find(
+        self,
+        spark: SparkSession,
+        *patterns: str,
+        where: Column | None = None,
+        below: DataFrame | None = None,
+    ) -> Listing:
+        """The files at any depth whose names match one of ``patterns``; case matters.
+
+        A subfolder that cannot be listed gets a row too, with a path that ends in a slash. Such
+        paths may be given as ``below`` to list only them. ``where`` may narrow down the paths.
+        """
+        budget = FOLDERS_PER_TASK
+
+        def walk(batches):
+            folders = [path for batch in batches for path in batch["path"].to_pylist()]
+            for entries in batched(self._walk(folders, patterns, budget), 10_000):
+                yield pa.RecordBatch.from_pylist(entries, to_arrow_schema(_ENTRY))
+
+        folders = literal_rows(spark, [{"path": ""}], "path string") if below is None else below
+        found = None
+        while True:
+            entries = folders.mapInArrow(walk, _ENTRY)
+            entries = entries if where is None else entries.where(F.col("is_left") | where)
+            entries = _measure_files(entries, left=F.count("is_left"))
+            size, largest, left = (entries.facts[name] for name in ("size", "largest", "left"))
+            files = entries.rows.where(F.col("is_left").isNull()).drop("is_left")
+            level = Listing(files, entries.count - left, size, largest)
+            found = found + level if found else level
+            if not left:
+                return found
+            folders = _shared_out(entries.rows.where("is_left").select("path"), left)
+
+    def look_up(self, paths: DataFrame, count: int) -> Listing:
+        """The files that about ``count`` rows name by ``path``, without listing any folder.
+
+        Paths match exactly, so one that leads out of the folder is missing.
+        """
+
+        def statuses(some: pa.Array) -> pa.Array:
+            return pa.array(map(self._status, some.to_pylist()), to_arrow_type(_STATUS))
+
+        status = F.arrow_udf(statuses, _STATUS)("path").alias("_status")
+        rows = _shared_out(paths, count).select("*", status)
+        return Listing.of(rows.select(*paths.columns, "_status.*"))
+
+    def fetch(self, files: DataFrame, tasks: int, suffix: str = "") -> DataFrame:
+        """Add the ``content`` of those listed ``files`` whose names end in ``suffix``."""
+        return self._read(files, tasks, _whole, suffix)
+
+    def fetch_pieces(self, files: DataFrame, tasks: int, breaks: bytes) -> DataFrame:
+        """A row with ``piece``, from 0, and ``content`` for every ``PIECE_BYTES`` of each file.
+
+        A piece goes on to the next of the bytes in ``breaks``, so nothing between two is cut.
+        """
+        last = F.call_function("div", F.greatest(F.col("length") - 1, F.lit(0)), F.lit(PIECE_BYTES))
+        pieces = files.withColumn("piece", F.explode(F.sequence(F.lit(0), last)))
+        return self._read(pieces, tasks, partial(_piece, PIECE_BYTES, re.compile(b"[%s]" % breaks)))
+
+    def checksums(self, files: DataFrame, tasks: int) -> DataFrame:
+        """Add each listed file's ``sha256``. Files of any size are hashed as they stream by."""
+        digests = self._read(files, tasks, _digest)
+        return digests.withColumn("sha256", F.lower(F.hex("content"))).drop("content")
+
+    @cached_property
+    def _storage(self) -> tuple:
+        return self.connect(self.root)
+
+    def _walk(self, folders: list[str], patterns: tuple[str, ...], budget: int) -> Iterator[dict]:
+        storage, base = self._storage
+        for _ in range(budget):
+            if not folders:
+                return
+            folder = folders.pop()
+            try:
+                entries = storage.get_file_info(FileSelector(f"{base}/{folder}"))
+            except OSError as error:
+                if not folder:
+                    raise
+                yield {"path": folder, "fault": ascii(error)}
+                continue
+            for entry in entries:
+                if entry.type == FileType.Directory:
+                    folders.append(f"{folder}{entry.base_name}/")
+                elif any(fnmatchcase(entry.base_name, pattern) for pattern in patterns):
+                    yield {"path": folder + entry.base_name, "length": entry.size}
+        yield from ({"path": folder, "is_left": True} for folder in folders)
+
+    def _status(self, path: str) -> dict:
+        if "\0" in path or {"", ".", ".."} & set(path.split("/")):
+            return {}
+        storage, base = self._storage
+        try:
+            return {"length": storage.get_file_info(f"{base}/{path}").size}
+        except OSError as error:
+            return {} if error.errno in _NO_SUCH_FILE else {"fault": ascii(error)}
+
+    def _read(self, files: DataFrame, tasks: int, reader: Callable, suffix: str = "") -> DataFrame:
+        def outcome(row: dict) -> tuple[str | None, bytes | None]:
+            if row["length"] is None or not row["path"].endswith(suffix):
+                return row["fault"], None
+            storage, base = self._storage
+            for _ in range(_READ_ATTEMPTS):
+                try:
+                    with storage.open_input_file(f"{base}/{row['path']}") as file:
+                        return None, reader(file, row)
+                except OSError as error:
+                    fault = ascii(error)
+            return fault, None
+
+        def read(batches):
+            for batch in batches:
+                start, size, outcomes = 0, 0, []
+                for end, row in enumerate(batch.to_pylist(), 1):
+                    outcomes.append(outcome(row))
+                    size += len(outcomes[-1][1] or b"")
+                    if size >= _BATCH_BYTES or end == batch.num_rows:
+                        faults, contents = zip(*outcomes)
+                        rows = batch[start:end].drop_columns("fault")
+                        rows = rows.append_column("fault", pa.array(faults, pa.string()))
+                        yield rows.append_column("content", pa.array(contents, pa.binary()))
+                        start, size, outcomes = end, 0, []
+
+        schema = files.drop("fault").withColumns({"fault": F.lit(""), "content": F.lit(b"")}).schema
+        return files.repartition(tasks).mapInArrow(read, schema.toNullable())
 
 
 def arriving_files(spark: SparkSession) -> DataStreamReader:
@@ -55,79 +217,47 @@ def arriving_files(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=_STREAM_BATCH_BYTES)
 
 
-def watch_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """A stream of the non-empty files that appear in ``folder``. Each path is delivered once."""
-    root = FileSystem(spark, folder).qualify(folder)
-    scan = _binary_files(arriving_files(spark), root, pattern)
-    return scan.select(_relative(F.col("path"), root), "length", "content")
+def decode_file_uri(uri: Column) -> Column:
+    """A file's plain path from the URI under which Spark lists it."""
+    plain = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(plain, r"^(\w+):///", "$1:/")
 
 
-def fetch_files(paths: DataFrame, count: int, folder: str, suffix: str = "") -> DataFrame:
-    """Add ``found`` and ``content`` for the ``path`` of about ``count`` rows, without a listing.
+def _measure_files(rows: DataFrame, **more: Column) -> Measured:
+    size, largest = (F.coalesce(total("length"), F.lit(0)) for total in (F.sum, F.max))
+    return measure(rows, size=size, largest=largest, **more)
 
-    Only files whose names end in ``suffix`` are opened. Paths match exactly, so one that leads
-    out of the folder is not found. A file that is found but cannot be opened has null content.
-    """
-    spark = paths.sparkSession
-    ship_package(spark)
-    root = FileSystem(spark, folder).qualify(folder)
-
-    def fetch(batches):
-        filesystem, base = arrow_filesystem(root)
-        for batch in batches:
-            start, size, found, contents = 0, 0, [], []
-            for end, path in enumerate(batch["path"].to_pylist(), 1):
-                exists, content = _open(filesystem, base, path, suffix)
-                found.append(exists)
-                contents.append(content)
-                size += len(content or b"")
-                if size >= _FETCH_BATCH_BYTES or end == batch.num_rows:
-                    rows = batch[start:end].append_column("found", pa.array(found))
-                    yield rows.append_column("content", pa.array(contents, pa.binary()))
-                    start, size, found, contents = end, 0, [], []
-
-    schema = paths.withColumns({"found": F.lit(True), "content": F.lit(b"")}).schema.toNullable()
-    tasks = max(1, min(count, spark.sparkContext.defaultParallelism), count // _FETCHES_PER_TASK)
-    return paths.repartition(tasks).mapInArrow(fetch, schema)
 
+def _shared_out(paths: DataFrame, count: int) -> DataFrame:
+    cores = paths.sparkSession.sparkContext.defaultParallelism
+    return paths.repartition(max(1, min(count, cores), count // _FILES_PER_TASK))
 
-def decode_file_uri(uri: Column) -> Column:
-    """A file's plain path from the URI under which Spark lists it."""
-    plain = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(plain, r"^(\w+):///", "$1:/")
+
+def _range(file, start: int, end: int) -> bytes:
+    if end - start > MAX_FILE_BYTES:
+        raise OSError(errno.EFBIG, "too large to be read in one piece")
+    file.seek(start)
+    return file.read(end - start)
+
+
+def _whole(file, row: dict) -> bytes:
+    return _range(file, 0, file.size())
+
+
+def _piece(size: int, breaks: re.Pattern, file, row: dict) -> bytes:
+    def border(number: int) -> int:
+        position = file.seek(min(number * size, row["length"]))
+        while number and (block := file.read(1 << 16)):
+            if found := breaks.search(block):
+                return position + found.end()
+            position += len(block)
+        return position
+
+    return _range(file, border(row["piece"]), border(row["piece"] + 1))
 
 
-def _open(filesystem, base: str, path: str, suffix: str) -> tuple[bool, bytes | None]:
-    """Whether the file exists, and its content. A passing fault raises, so the task is retried."""
-    if "\0" in path or {"", ".", ".."} & set(path.split("/")):
-        return False, None
-    location = f"{base}/{path}"
-    try:
-        status = filesystem.get_file_info(location)
-        if not status.is_file or not path.endswith(suffix) or status.size > MAX_FILE_BYTES:
-            return status.is_file, None
-        with filesystem.open_input_file(location) as file:
-            return True, file.read()
-    except PermissionError:
-        return True, None
-    except OSError as error:
-        if error.errno in (errno.ENOENT, errno.ENAMETOOLONG, errno.ELOOP):
-            return False, None
-        raise
-
-
-def _binary_files(reader, root: str, pattern: str) -> DataFrame:
-    reader = reader.format("binaryFile").schema(_BINARY_FILE)
-    return reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(escape_glob(root))
-
-
-def _relative(path: Column, root: str) -> Column:
-    return F.substr(path, F.lit(len(root.rstrip("/")) + 2)).alias("path")
-
-
-def _listing(scan: DataFrame) -> DataFrame:
-    """``scan.inputFiles()`` as a DataFrame, without passing the names through Python."""
-    spark = scan.sparkSession
-    names = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
-    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(names, encoder).toDF(), spark)
+def _digest(file, row: dict) -> bytes:
+    digest = hashlib.sha256()
+    while block := file.read(1 << 20):
+        digest.update(block)
+    return digest.digest()

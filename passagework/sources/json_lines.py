@@ -13,12 +13,17 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from passagework.functions.text import has_words
 from passagework.schemas import DOUBLE, INT, LONG, TEXT, struct
-from passagework.sources.files import arriving_files
+from passagework.sources.files import Folder, arriving_files
 from passagework.sources.filesystem import escape_glob
 from passagework.sources.versions import VersionedFolder
 
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
+# Spark's readers pass over names that start with "_" or ".". Of those, only the folders in which
+# writers keep unfinished files and their own records really hold no data.
+_HIDDEN = r"(^|/)(\.|_[^/=]*(/|\z))"
+_BOOKKEEPING = r"(^|/)(_temporary|_versions|_spark_metadata|\.spark-staging[^/]*)/"
+
 # The variant types that each declared type accepts. A number with a fraction is no integer.
 _JSON_TYPES = {TEXT: "STRING", INT: "BIGINT", LONG: "BIGINT", DOUBLE: "BIGINT|DECIMAL|DOUBLE"}
 
@@ -40,13 +45,33 @@ class Validated:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file`` and ``line`` of every line below ``folder``, or in its latest version."""
-    paths = VersionedFolder(spark, folder).current().paths or [folder]
-    return _named(spark.read.options(**_LINE_OPTIONS).text([escape_glob(path) for path in paths]))
+    """The ``file`` and ``line`` of every line below ``folder``, or in its latest version.
+
+    A file with a hidden name is read too if it ends in ``.json`` or ``.jsonl``.
+    """
+    paths = VersionedFolder(spark, folder).current().paths
+    reader = spark.read.options(**_LINE_OPTIONS)
+    lines = _named(reader.text([escape_glob(path) for path in paths or [folder]]))
+    return lines if paths else _with_hidden_shards(lines, Folder.at(spark, folder))
+
+
+def _with_hidden_shards(lines: DataFrame, folder: Folder) -> DataFrame:
+    is_missed = F.col("path").rlike(_HIDDEN) & ~F.col("path").rlike(_BOOKKEEPING)
+    shards = folder.find(lines.sparkSession, "*.json", "*.jsonl", where=is_missed)
+    if not shards.count:
+        return lines
+    file = F.concat(F.lit(f"{folder.root}/"), "path")
+    text = F.when(F.col("fault").isNull(), F.col("content").cast("string"))
+    text = text.otherwise(F.raise_error(F.concat_ws(": ", file, "fault")))
+    pieces = folder.fetch_pieces(shards.rows, shards.tasks, b"\n")
+    return lines.union(pieces.select(file, F.explode(F.split(text, "\n"))))
 
 
 def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_lines`` as a stream of the files that appear in ``folder``, however old they are."""
+    """The lines of the files that appear in ``folder``, however old they are.
+
+    A stream reads each file once, so here a hidden name marks a file that is still being written.
+    """
     return _named(arriving_files(spark).options(**_LINE_OPTIONS).text(escape_glob(folder)))
 
 
@@ -55,36 +80,41 @@ def _named(text: DataFrame) -> DataFrame:
 
 
 def parse_objects(lines: DataFrame, schema: StructType, allow_nan: bool = False) -> DataFrame:
-    """Drop blank lines, and add ``is_object`` and the fields of ``schema`` to the others.
+    """Drop blank lines, and add ``flaw`` and the fields of ``schema`` to the others.
 
-    ``is_object`` tells whether the line is exactly one JSON object. A field that is absent or has
-    another JSON type is null.
+    ``flaw`` is null, ``not_one_json_object``, or ``repeated_key`` if an object within one of the
+    fields has a key twice. A field that is absent or has another JSON type is null.
     """
     # The line is parsed as the first item of a list that ends with the line's own hash. The parser
     # reaches that hash as the second item only if the line holds one value and nothing else.
     seal = F.xxhash64("line")
     wrapped = F.concat(F.lit('{"items":['), "line", F.lit(',{"_seal":'), seal, F.lit("}]}"))
-    item = struct(**dict.fromkeys([*schema.names, "_seal"], VariantType()))
-    envelope = F.from_json(
-        wrapped,
-        struct(items=ArrayType(item), malformed=TEXT),
-        {
+
+    def envelope(names: list[str]) -> Column:
+        item = struct(**dict.fromkeys([*names, "_seal"], VariantType()))
+        options = {
             "columnNameOfCorruptRecord": "malformed",
             "allowSingleQuotes": False,
             "allowNonNumericNumbers": allow_nan,
-        },
-    )
+        }
+        return F.from_json(wrapped, struct(items=ArrayType(item), malformed=TEXT), options)
+
+    def is_sealed(parsed: Column) -> Column:
+        record, last = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
+        is_whole = parsed["malformed"].isNull() & record.isNotNull()
+        return is_whole & last["_seal"].try_cast(LONG).eqNullSafe(seal)
+
     # Exploding a single value keeps later filters from being pushed down, each with its own parse.
-    parsed = lines.where(has_words("line")).withColumn("_parsed", F.explode(F.array(envelope)))
-
-    record, last = F.get("_parsed.items", 0), F.get("_parsed.items", 1)
-    is_object = (
-        F.col("_parsed.malformed").isNull()
-        & record.isNotNull()
-        & last["_seal"].try_cast(LONG).eqNullSafe(seal)
-    )
+    once = F.explode(F.array(envelope(schema.names)))
+    parsed = lines.where(has_words("line")).withColumn("_parsed", once)
+
+    # A variant cannot hold a repeated key, but a parse that skips the fields does not mind one.
+    is_json = F.exists(F.array(envelope([])), is_sealed)
+    flaw = F.when(is_json, "repeated_key").otherwise("not_one_json_object")
+    flaw = F.when(~is_sealed(F.col("_parsed")), flaw).alias("flaw")
+    record = F.get("_parsed.items", 0)
     fields = [_typed(record[field.name], field.dataType).alias(field.name) for field in schema]
-    return parsed.select(*lines.columns, is_object.alias("is_object"), *fields)
+    return parsed.select(*lines.columns, flaw, *fields)
 
 
 def _typed(value: Column, kind: DataType) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from passagework.sources.tables import FolderTable, Table
@@ -30,11 +30,22 @@ class Batch:
     stream_id: str
     number: int
 
+    def has_appended(self, table: FolderTable) -> bool:
+        return table.properties().get(self._marker, -1) >= self.number
+
     def append_once(self, table: FolderTable, rows: DataFrame) -> None:
         """Append ``rows`` unless this batch already has. The table commits that fact with them."""
-        marker = f"last batch of {self.stream_id}"
-        if table.properties().get(marker, -1) < self.number:
-            table.append(rows, **{marker: self.number})
+        if not self.has_appended(table):
+            table.append(rows, **{self._marker: self.number})
+
+    @property
+    def _marker(self) -> str:
+        return f"last batch of {self.stream_id}"
+
+
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one batch for every trigger, for a job that finds its own input."""
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
 
 
 def start(

@@ -10,17 +10,19 @@ from passagework.models.calls import IN_PROCESS, CallPolicy
 from passagework.models.embedders import Embedder
 from passagework.models.extractors import TEXT_LAYER, Extractor
 from passagework.operators import quality, store_rows
-from passagework.operators.chunking import DEFAULT_CHUNKING, Chunking, long_chunks
-from passagework.operators.embedding import embed
-from passagework.operators.extraction import assemble, extract, failures
+from passagework.operators.chunking import DEFAULT_CHUNKING, Chunking
+from passagework.operators.embedding import try_embed
+from passagework.operators.extraction import failures
 from passagework.plans import maintenance
-from passagework.schemas import CHUNK, CHUNK_KEY, DOCUMENT, LONG, TEXT, TIME, struct
-from passagework.sources.files import fetch_files, watch_folder
+from passagework.schemas import CHUNK, CHUNK_KEY, LONG, TEXT, TIME, struct
+from passagework.sources.files import Folder, Listing
+from passagework.sources.reports import read_reports
 from passagework.sources.tables import FolderTable, quarantine
 from passagework.sources.vector_store import VectorStore
-from passagework.streaming.batches import Batch, Schedule, start
+from passagework.streaming.batches import Batch, Schedule, start, ticks
 
 NOTIFIED_CHUNK = struct(CHUNK, event_id=LONG)
+_TAKEN_FILE = struct(path=TEXT, length=LONG, fault=TEXT, batch=TEXT)
 _PATH_STATE = struct(
     path=TEXT, event_time=TIME, event_id=LONG, event_type=TEXT, error=TEXT, detail=TEXT
 )
@@ -40,24 +42,42 @@ def index_arriving_files(
 ) -> StreamingQuery:
     """Ingest, embed and store each report that appears in a folder, once per path.
 
-    A batch only appends, so its cost does not grow with the store.
+    Tasks list the folder for each batch. The new paths are noted before any work on them, so a
+    repeated batch takes the same files. Chunks whose tries at the model ran out go to the store's
+    ``set_aside``, where ``indexing.retry_set_aside`` finds them.
     """
-    store = VectorStore.open(spark, store_folder)
+    folder, store = Folder.at(spark, input_folder), VectorStore.open(spark, store_folder)
     store.bind(embedder)
     unreadable = quarantine(spark, store_folder)
+    taken = FolderTable(spark, f"{store_folder}/files", _TAKEN_FILE)
+
+    def take_new_files(batch: Batch) -> Listing:
+        name = F.lit(f"{batch.stream_id}/{batch.number}")
+        if batch.has_appended(taken):
+            return Listing.of(taken.read().where(F.col("batch") == name).drop("batch"))
+        new = folder.find(spark, f"*{extractor.suffix}")
+        if taken.versions.current().paths:
+            new = Listing.of(new.rows.join(taken.read(), "path", "left_anti"))
+        if new.count:
+            batch.append_once(taken, new.rows.withColumn("batch", name))
+        return new
 
     def handle(batch: Batch) -> None:
-        documents = measure(assemble(extract(batch.rows, extractor)), failed=F.count("error"))
-        if documents.facts["failed"]:
-            batch.append_once(unreadable, failures(documents.rows))
-        chunks = long_chunks(documents.rows.select(DOCUMENT.names), chunking)
-        # Dealing the chunks out lets many tasks share the model work of one very long report.
-        chunks = quality.clean_chunks(chunks.repartition(documents.tasks), gate)
+        files = take_new_files(batch)
+        if not files.count or batch.has_appended(store.table):
+            return
+        read = measure(read_reports(folder, files, [extractor], chunking), failed=F.count("error"))
+        if read.facts["failed"]:
+            batch.append_once(unreadable, failures(read.rows))
+        chunks = quality.clean_chunks(read.spread().select(CHUNK.names), gate)
         rows = chunks.select(store_rows.doc_id(), *CHUNK_KEY, F.col("chunk").alias("chunk_text"))
-        batch.append_once(store.table, embed(rows, "chunk_text", embedder, policy, "double"))
+        embedded = try_embed(rows, "chunk_text", embedder, policy, "double")
+        embedded = measure(embedded.withColumnRenamed("error", "reason"), failed=F.count("reason"))
+        if embedded.facts["failed"]:
+            store.set_aside.append(embedded.rows.dropna(subset="reason"))
+        batch.append_once(store.table, embedded.rows.where("reason IS NULL").drop("reason"))
 
-    files = watch_folder(spark, input_folder, f"*{extractor.suffix}")
-    return start(files, handle, schedule, [store.table, unreadable])
+    return start(ticks(spark), handle, schedule, [store.table, store.set_aside, unreadable, taken])
 
 
 def follow_notifications(
@@ -74,6 +94,7 @@ def follow_notifications(
     neither undoes a newer one nor opens a file again. The folder is never listed.
     """
     spark = notifications.sparkSession
+    folder = Folder.at(spark, input_folder)
     table = FolderTable(spark, chunk_table_folder, NOTIFIED_CHUNK)
     ledger = path_ledger(spark, chunk_table_folder)
 
@@ -86,11 +107,12 @@ def follow_notifications(
         news = KeyedBatch.of(newer, ["path"])
 
         is_write = F.col("event_type") == "finalize"
-        files = fetch_files(news.rows.where(is_write), news.count, input_folder, extractor.suffix)
-        documents = materialize(assemble(extract(files, extractor)))
-        chunks = long_chunks(documents.select(*DOCUMENT.names, "event_id"), chunking)
+        files = folder.look_up(news.rows.where(is_write), news.count)
+        read = materialize(read_reports(folder, files, [extractor], chunking))
+        chunks = read.dropna(subset="chunk").select(NOTIFIED_CHUNK.names)
         table.replace(news.keyed_as("source"), chunks)
-        outcomes = documents.withColumnRenamed("source", "path").select(_PATH_STATE.names)
+        outcomes = read.where("chunk IS NULL").withColumnRenamed("source", "path")
+        outcomes = outcomes.select(_PATH_STATE.names)
         deletes = news.rows.where(~is_write)
         ledger.replace(news, outcomes.unionByName(deletes, allowMissingColumns=True))
 

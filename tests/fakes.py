@@ -1,4 +1,4 @@
-"""Models that note their calls and fail on request."""
+"""Models and storage that note their calls and fail on request."""
 
 import json
 import uuid
@@ -9,6 +9,7 @@ from pyspark import TaskContext
 
 from passagework.models.calls import QuotaExceeded
 from passagework.models.embedders import HashingEmbedder
+from passagework.sources.filesystem import arrow_filesystem
 
 
 @dataclass(frozen=True)
@@ -73,3 +74,26 @@ class EmbedderThatLosesTasks(HashingEmbedder):
         if TaskContext.get().attemptNumber() == 0:
             raise ConnectionError("the executor is gone")
         return super().__call__(texts)
+
+
+@dataclass(frozen=True)
+class FaultyStorage:
+    """The local files, noting every open. Those with ``fail_on`` in their path cannot be reached."""
+
+    opened: Journal
+    fail_on: str = "nothing at all"
+
+    def __call__(self, root: str) -> tuple:
+        return self, arrow_filesystem(root)[1]
+
+    def get_file_info(self, wanted):
+        return self._reach(getattr(wanted, "base_dir", wanted)).get_file_info(wanted)
+
+    def open_input_file(self, path: str):
+        self.opened.note(Path(path).name)
+        return self._reach(path).open_input_file(path)
+
+    def _reach(self, path: str):
+        if self.fail_on in path:
+            raise OSError("checksum mismatch")
+        return arrow_filesystem("file:/")[0]

@@ -6,13 +6,16 @@ from pathlib import Path
 import pytest
 
 from passagework.models import simple_pdf
-from passagework.models.extractors import python_extractor
+from passagework.models.extractors import pdf_extractor, python_extractor
+from passagework.operators.chunking import chunk_pages
 from passagework.operators.extraction import assemble, extract, split_pages
-from passagework.plans.ingest import ingest_folder, ingest_paths, manifest
+from passagework.plans import ingest
+from passagework.plans.ingest import ingest_folder, ingest_paths, manifest, retry_unreadable
 from passagework.schemas import CHUNK
 from passagework.sources import files
 from passagework.sources.chunk_files import read_chunks, validate_chunks, write_chunks
 from passagework.sources.tables import quarantine
+from tests.fakes import FaultyStorage, Journal
 from tests.support import frame, prose, sample_rows, tuples, write_files
 
 # The damaged files are made up for the test.
@@ -64,11 +67,76 @@ def test_ingest_writes_chunks_and_quarantines_the_rest(spark, folder):
     ]
 
 
-def test_a_file_too_large_for_a_row_is_quarantined(spark, folder, monkeypatch):
-    monkeypatch.setattr(files, "MAX_FILE_BYTES", 400)
-    write_files(folder, {"fits.txt": prose(60), "huge.txt": prose(100)})
-    extracted = extract(files.scan_folder(spark, folder, include_unread=True))
-    assert tuples(extracted, "source", "error") == [("fits.txt", None), ("huge.txt", "unreadable")]
+def test_no_file_is_passed_over_for_its_name_or_depth(spark, folder, monkeypatch):
+    monkeypatch.setattr(files, "FOLDERS_PER_TASK", 2)
+    names = [".c.txt", "_2024/d.txt", "_b.txt", "a.txt", "report 10:30.txt", "v/w/x/y/z.txt"]
+    reports = write_files(f"{folder}/in", dict.fromkeys(names, prose(60)))
+    counts = ingest_folder(spark, reports, f"{folder}/out")
+    assert counts == {"files": 6, "quarantined": 0, "chunks": 6}
+    assert tuples(read_chunks(spark, f"{folder}/out"), "source") == list(zip(names))
+    assert tuples(manifest(spark, reports, "*.txt"), "path") == list(zip(names))
+
+
+def test_long_files_give_the_same_chunks_in_pieces(spark, folder, monkeypatch):
+    long = "\f".join(f"é{n} 71-rpA\u2003{prose(n % 9, 'wörd')}\n" for n in range(150))
+    extra = {"long.txt": f"{long} {'x' * 900} {' ' * 900} {long}", "late.txt": long.encode() + b"\xff"}
+    reports = write_files(f"{folder}/in", {**REPORTS, **extra})
+    whole = ingest_folder(spark, reports, f"{folder}/whole")
+    monkeypatch.setattr(files, "PIECE_BYTES", 257)
+    assert ingest_folder(spark, reports, f"{folder}/pieces") == whole
+    for read in (read_chunks, ingest.file_accounts):
+        assert tuples(read(spark, f"{folder}/pieces")) == tuples(read(spark, f"{folder}/whole"))
+
+
+def test_storage_faults_are_quarantined_and_only_they_are_retried(
+    spark, folder, tmp_path, monkeypatch
+):
+    texts = dict.fromkeys(["good.txt", "lost.txt", "lost for good.txt", "lost/in.txt"], prose(60))
+    root = f"file:{write_files(f'{folder}/in', {**texts, 'bad.txt': bytes([255])})}"
+    during = files.Folder(root, FaultyStorage(Journal(tmp_path / "first"), "/lost"))
+    after = files.Folder(root, FaultyStorage(Journal(tmp_path / "second"), "for good"))
+    assert ingest_folder(spark, during, folder) == {"files": 5, "quarantined": 4, "chunks": 1}
+
+    def stop(*arguments):
+        raise InterruptedError()
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ingest, "_update_quarantine", stop)
+        retry_unreadable(spark, after, folder)
+    assert retry_unreadable(spark, after, folder) == {"files": 1, "quarantined": 2, "chunks": 0}
+    assert set(after.connect.opened.entries()) == {"lost.txt", "in.txt"}
+    assert tuples(ingest.file_accounts(spark, folder), "source", "runs", "error", "chunk_count") == [
+        ("bad.txt", 1, "corrupt", 0),
+        ("good.txt", 1, None, 1),
+        ("lost for good.txt", 3, "unreadable", 0),
+        ("lost.txt", 2, None, 1),
+        ("lost/in.txt", 1, None, 1),
+    ]
+    assert tuples(quarantine(spark, folder).read(), "source", "detail") == [
+        ("bad.txt", "not valid UTF-8"),
+        ("lost for good.txt", "OSError('checksum mismatch')"),
+    ]
+
+
+def test_an_empty_folder_gives_no_chunks_and_an_absent_one_fails(spark, folder, tmp_path):
+    assert ingest_folder(spark, str(tmp_path), folder) == {"files": 0, "quarantined": 0, "chunks": 0}
+    assert read_chunks(spark, folder).isEmpty()
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        ingest_folder(spark, f"{folder}/absent", folder)
+
+
+def test_chunks_are_traced_to_their_pages(spark):
+    pages = [prose(30), "", f"71-rpA {prose(190)}", "71-rpA", prose(30)]
+    rows = [("tail.txt", "\f".join(pages).encode()), ("bad.txt", b"\xff")]
+    rows += [("kept.txt", f"{prose(100)}\f{prose(50)}\f10-year".encode())]
+    assert tuples(chunk_pages(extract(frame(spark, rows, "path string, content binary")))) == [
+        ("kept.txt", 0, 1, 1, 100),
+        ("kept.txt", 1, 2, 1, 50),
+        ("kept.txt", 1, 3, 51, 1),
+        ("tail.txt", 0, 1, 1, 30),
+        ("tail.txt", 0, 3, 31, 70),
+        ("tail.txt", 1, 3, 1, 100),
+    ]
 
 
 def test_listed_paths_are_each_accounted_for(spark, folder):
@@ -117,14 +185,21 @@ def test_simple_pdf_text(deflate):
     assert simple_pdf.read_pages(document) == ["a (b) (c) \\ é\nkerned gap\nz", "", "last"]
 
 
-@pytest.mark.parametrize(
-    "document",
-    [b"text", pdf(b"(a) Tj")[:-20], pdf(b"(open Tj"), pdf(b"<0041> Tj", font=b"/Type0")],
-    ids=["not a PDF", "cut off", "unclosed string", "composite font"],
-)
-def test_simple_pdf_refuses_what_it_cannot_read(document):
-    with pytest.raises(ValueError):
-        simple_pdf.read_pages(document)
+def test_unsupported_pdfs_are_told_from_damaged_ones_and_give_no_text(spark):
+    damaged = [b"text", pdf(b"(a) Tj")[:-20], pdf(b"(open Tj")]
+    unsupported = [
+        pdf(b"<0041> Tj", font=b"/Type0"),
+        pdf(b"(abc) Tj", font=b"/TrueType /ToUnicode 9 0 R"),
+        pdf(b"<010203> Tj"),
+        pdf(b"BT (infl) Tj 18 0 Td (ation) Tj ET"),
+        pdf(b"BT 1 0 0 1 9 700 Tm (infl) Tj 1 0 0 1 27 700 Tm (ation) Tj ET"),
+    ]
+    rows = [(f"{n}.pdf", content) for n, content in enumerate(damaged + unsupported)]
+    extracted = extract(frame(spark, rows, "path string, content binary"), pdf_extractor("simple"))
+    outcomes = [row[1:] for row in tuples(extracted, "source", "error", "page_texts")]
+    assert outcomes == [("corrupt", None)] * 3 + [("unsupported", None)] * 5
+    with pytest.raises(ValueError, match="not a PDF parser"):
+        pdf_extractor("whichever")
 
 
 def test_sample_pdfs_are_ingested_unless_they_are_cut_off(spark, sample_dir, folder):
@@ -168,6 +243,7 @@ def test_chunk_lines_are_validated_strictly(spark, folder):
         good.replace("}", ', "extra": NaN}'): "not_one_json_object",
         f"[{good}]": "not_one_json_object",
         "null": "not_one_json_object",
+        good.replace("}", ', "pages_count": {"a": 1, "a": 2}}'): "repeated_key",
         good.replace("source", "Source"): "source_not_a_string",
         good.replace("1", "1.0"): "chunk_index_not_an_integer",
         good.replace("1", "1e0"): "chunk_index_not_an_integer",
@@ -184,3 +260,11 @@ def test_chunk_lines_are_validated_strictly(spark, folder):
     lines = validate_chunks(spark, folder)
     assert dict(tuples(lines.bad, "line", "reason")) == bad
     assert tuples(lines.good) == [("a", None, 1, length, "x") for length in (None, 5, 6)]
+
+
+def test_shards_with_hidden_names_are_read_but_unfinished_ones_are_not(spark, folder):
+    shards = ["a.jsonl", "_t.jsonl", ".u.json", "_old/v.jsonl", "_day=1/w.jsonl"]
+    others = ["_SUCCESS", "_temporary/0/part.json"]
+    line = '{"source": "%s", "chunk_index": 1, "chunk": "x"}\n'
+    write_files(folder, {name: line % name for name in shards + others})
+    assert tuples(validate_chunks(spark, folder).good, "source") == sorted(zip(shards))
