@@ -54,11 +54,37 @@ def prompt(passages: Column, question: Column, instructions: str = INSTRUCTIONS)
 
 
 def four_decimals(value: Column) -> Column:
-    """A double printed to four decimals, halves to even; ``nan`` if null or not finite."""
+    """A double's exact value to four decimals, halves to even; ``nan`` if null or not finite."""
+    size = F.abs(value)
     # Java takes the double nearest to 0.00005 for an exact half, although it lies just above.
-    nudged = F.when(F.abs(value) == 0.00005, value * 2).otherwise(value)
-    printed = F.call_function("format_number", nudged, F.lit("0.0000"))
-    return F.when(is_finite(value), printed).otherwise("nan")
+    nudged = F.when(size == 0.00005, value * 2).otherwise(value)
+    # It also prints only 17 digits, so the whole part and the fraction of a large value go apart.
+    fraction = _java_format(size % 1)
+    whole = _exact_digits(size - size % 1 + F.left(fraction, F.lit(1)).cast("int"))
+    large = F.concat_ws("", F.when(value < 0, "-"), whole, F.substring(fraction, 2, 5))
+    return F.when(size < 1e9, _java_format(nudged)).when(is_finite(value), large).otherwise("nan")
+
+
+def _java_format(value: Column) -> Column:
+    return F.call_function("format_number", value, F.lit("0.0000"))
+
+
+def _exact_digits(whole: Column) -> Column:
+    """All digits of a positive whole double: its leading bits, doubled in limbs of 18 digits."""
+    base = 10**18
+    doublings = F.greatest(F.floor(F.log2(whole)).cast("int") - 55, F.lit(0))
+    leading = (whole / F.pow(F.lit(2), doublings)).cast("long")
+
+    def doubled(limbs: Column, _: Column) -> Column:
+        def limb(digits: Column, at: Column) -> Column:
+            return digits * 2 % base + F.when(F.get(limbs, at + 1) * 2 >= base, 1).otherwise(0)
+
+        return F.transform(limbs, limb)
+
+    start = F.array_append(F.array_repeat(F.lit(0).cast("long"), 17), leading)
+    limbs = F.aggregate(F.array_repeat(F.lit(0), doublings), start, doubled)
+    digits = F.concat_ws("", F.transform(limbs, lambda part: F.lpad(part.cast("string"), 18, "0")))
+    return F.ltrim(digits, F.lit("0"))
 
 
 def hit_lines(hits: Column, metric: str = "score") -> Column:

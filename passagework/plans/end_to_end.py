@@ -10,7 +10,7 @@ from passagework.plans.counts import Counts, report
 from passagework.plans.indexing import save_snapshot
 from passagework.plans.ingest import ingest_folder
 from passagework.sources.chunk_files import read_chunks
-from passagework.sources.log_files import append_log, read_log
+from passagework.sources.log_files import read_log
 from passagework.sources.versions import VersionedFolder
 
 
@@ -41,6 +41,8 @@ def answer_from_files(
             progress.commit(done, [], {name: run()})
 
     unlogged = questions.join(read_log(spark, log).select("query_id"), "query_id", "left_anti")
-    answers = ask_snapshot(unlogged, snapshot, k, embedder=embedder, answerer=answerer)
-    asked = report("ask", logged=append_log(answers, log))
+    answers = ask_snapshot(
+        unlogged, snapshot, k, embedder=embedder, answerer=answerer, log_folder=log
+    )
+    asked = report("log", logged=answers.dropna(subset="answer").count())
     return read_log(spark, log), {**progress.current().properties, "ask": asked}

@@ -52,9 +52,14 @@ FROM questions LEFT JOIN hits USING (query_id) GROUP BY query_id, question"""
 def ask_store(
     spark: SparkSession, data_dir: str, answerer: Answerer = OFFLINE_ANSWERER
 ) -> DataFrame:
-    """Answer each question from its five nearest stored rows, with a readable report."""
+    """Answer each question from its five nearest stored rows, with a readable report.
+
+    Where the model fails, the answer is null and the report ends with the reason.
+    """
     questions = read_table(spark, data_dir, "questions")
-    return ask(questions, read_table(spark, data_dir, "vector_store"), answerer=answerer).select(
+    answers = ask(questions, read_table(spark, data_dir, "vector_store"), answerer=answerer)
+    failure = F.concat(F.lit("(failed: "), "error", F.lit(")"))
+    return answers.withColumn("report", F.concat_ws("", "report", failure)).select(
         "query_id",
         F.size("hits").alias("hit_count"),
         F.get("hits.distance", 0).alias("best_distance"),

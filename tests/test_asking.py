@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from passagework.functions import prompts
+from passagework.models.calls import CallPolicy
 from passagework.models.embedders import HashingEmbedder
 from passagework.operators.answering import Answerer
-from passagework.plans.asking import ask, ask_store
+from passagework.plans.asking import NoAnswers, answer_missed, ask, ask_store, failed_questions
 from passagework.plans.end_to_end import answer_from_files
 from passagework.plans.log_loading import load_log_files
-from passagework.schemas import QUESTION, STORE_ROW
+from passagework.schemas import QUESTION, REQUEST, STORE_ROW
 from passagework.sources.log_files import append_log, read_log
 from passagework.sources.tables import FolderTable, quarantine
 from passagework.sources.vector_store import ModelMismatch, VectorStore
@@ -57,7 +58,8 @@ def test_context_prompt_answer_and_report(spark):
 
 def test_scores_print_as_python_prints_them(spark):
     halves = ((np.arange(-10_000, 10_000) + 0.5) / 1e4).tolist()
-    values = [*halves, 0.03125, -0.0, -1e-9, 12345.5, None, float("nan"), float("-inf")]
+    large = [2.0**60, -1e23, 1.7976931348623157e308, 2.0**40 + 0.03125, -9999999999.99999, 1e15 / 3]
+    values = [*halves, *large, 0.03125, -0.0, -1e-9, 12345.5, None, float("nan"), float("-inf")]
     printed = frame(spark, zip(values), "x double").select(prompts.four_decimals(F.col("x")))
     assert [row[0] for row in printed.collect()] == [f"{x:.4f}" for x in values[:-3]] + ["nan"] * 3
 
@@ -69,6 +71,38 @@ def test_each_prompt_is_sent_once_and_a_failure_is_not_logged(spark, folder, tmp
     assert errors == [(1, None), (2, None), (3, "TimeoutError('no reply')")]
     assert sorted(zip(model.calls.entries())) == tuples(answers, "prompt")
     assert tuples(read_log(spark, folder), "query_id") == [(1,), (2,)]
+    assert tuples(failed_questions(spark, folder).read()) == [(3, "hard", errors[2][1])]
+    assert tuples(read_log(spark, folder), "logged_at") == tuples(answers, "answered_at")[1:]
+
+
+def test_the_job_fails_if_every_call_does(spark, tmp_path):
+    with pytest.raises(NoAnswers, match="all 3 calls failed, one with TimeoutError"):
+        ask_three(spark, answerer=Answerer(WatchedGenerator(Journal(tmp_path), fail_on="")))
+
+
+def test_a_run_stopped_halfway_sends_no_logged_request_again(spark, folder, tmp_path):
+    feed = frame(spark, [(n, None, f"q{n % 4}.{n}", None, [1.0, 0.0]) for n in range(12)] * 2, REQUEST)
+    loaded = frame(spark, [(0, "yes"), (1, None), (None, "yes")], "request_id long, answer string")
+    inputs = (feed, loaded, frame(spark, STORED, STORE_ROW), folder)
+    flaky = WatchedGenerator(Journal(tmp_path / "first"), fail_on="q3")
+
+    def stop(counts):
+        if counts["failed"]:
+            raise InterruptedError()
+
+    with pytest.raises(InterruptedError):
+        answerer = Answerer(flaky, policy=CallPolicy(rows_per_commit=4))
+        answer_missed(*inputs, width=2, answerer=answerer, on_progress=stop)
+    logged = read_log(spark, folder, "request_id").count()
+    assert 0 < logged < 8 and not failed_questions(spark, folder, "request_id").read().isEmpty()
+
+    working = WatchedGenerator(Journal(tmp_path / "second"))
+    counts = answer_missed(*inputs, width=2, answerer=Answerer(working))
+    assert counts == {"answered": 11 - logged, "failed": 0}
+    assert len(working.calls.entries()) == 11 - logged
+    ids, times = zip(*tuples(read_log(spark, folder, "request_id"), "request_id", "logged_at"))
+    assert ids == tuple(range(1, 12)) and len(set(times)) == 11
+    assert failed_questions(spark, folder, "request_id").read().isEmpty()
 
 
 def test_the_log_grows_by_nested_records_and_loads_again(spark, folder):
