@@ -8,12 +8,16 @@ from functools import partial
 import pytest
 
 from passagework.functions.prompts import REFUSAL
+from passagework.indexes.live import LiveIndex
+from passagework.models.calls import CallPolicy
 from passagework.operators.answering import Answerer
+from passagework.plans.indexing import retry_set_aside
 from passagework.schemas import LOG_RECORD, NOTIFICATION, REQUEST, STORE_INSERT, STORE_ROW
+from passagework.sources.files import Folder
 from passagework.sources.tables import FolderTable, quarantine
 from passagework.sources.vector_store import VectorStore
-from passagework.streaming import asking, batches, ingest, monitoring
-from tests.fakes import Journal, WatchedEmbedder, WatchedGenerator
+from passagework.streaming import asking, batches, indexes, ingest, monitoring
+from tests.fakes import FaultyStorage, Journal, WatchedEmbedder, WatchedGenerator
 from tests.support import frame, prose, tuples, write_files
 
 
@@ -58,7 +62,7 @@ def catch_up(tmp_path, monkeypatch, settings):
     def run(start, crash=False):
         if crash:
             with monkeypatch.context() as patch, pytest.raises(Exception, match="lost before"):
-                for module in asking, ingest, monitoring:
+                for module in asking, indexes, ingest, monitoring:
                     patch.setattr(module, "start", start_and_die)
                 start(schedule).awaitTermination()
         start(schedule).awaitTermination()
@@ -83,6 +87,57 @@ def test_each_arriving_file_is_indexed_once(spark, folder, tmp_path, catch_up):
     assert tuples(quarantine(spark, store.folder).read(), "source") == [("bad.txt",)]
 
 
+def test_a_stream_loses_no_file_to_its_name_and_no_chunk_to_a_quota(
+    spark, folder, tmp_path, catch_up
+):
+    words = {"_b.txt": "b", ".c.txt": "c", "_2024/d.txt": "d", "report 10:30.txt": "stuck"}
+    texts = {path: prose(60, word) for path, word in words.items()}
+    root = write_files(f"{folder}/in", {**texts, "empty.txt": "", "broken.txt": "text"})
+    reports = Folder(f"file:{root}", FaultyStorage(Journal(tmp_path / "opened"), "broken"))
+    model = WatchedEmbedder(Journal(tmp_path / "calls"), over_quota_on="stuck")
+    policy = CallPolicy(batch_size=1)
+    start = partial(ingest.index_arriving_files, spark, reports, folder, embedder=model, policy=policy)
+    catch_up(start, crash=True)
+    write_files(root, {"later.txt": prose(60)})
+    catch_up(start)
+
+    store = VectorStore.open(spark, folder)
+    assert store.read().count() == 4
+    failures = tuples(quarantine(spark, folder).read(), "source", "error")
+    assert failures == [("broken.txt", "unreadable"), ("empty.txt", "empty")]
+    rested = WatchedEmbedder(Journal(tmp_path / "later"))
+    assert [retry_set_aside(store, rested, policy)["embedded"] for _ in range(2)] == [1, 0]
+    assert tuples(store.read(), "source") == sorted(zip([*words, "later.txt"]))
+
+
+def test_an_index_follows_inserts_deletes_and_restores(spark, folder, tmp_path, topic, catch_up):
+    rows = [("a", 0, [1.0, 0.0]), ("a", 1, [2.0, 0.0]), ("b", 0, [0.0, 1.0]), ("b", 1, [0.0, 3.0])]
+    stored = frame(spark, rows, "source string, chunk_index long, embedding array<double>")
+    index = LiveIndex.build(stored, folder, width=2)
+    inserts, events = topic(STORE_INSERT), topic(NOTIFICATION)
+    start = partial(indexes.follow_changes, inserts.stream, events.stream, folder)
+    columns = ("centre", "built_members", "members", "inserted", "mean_cosine", "drift", "rebuild")
+
+    inserts.send((1, at(9), "id", "a", 0, "", [4.0, 3.0]), (2, at(9), "id", "a", 1, "", None))
+    inserts.send((3, at(9), None, "c", 0, "rejected", [1.0, 0.0]))
+    events.send((1, "b", "delete", at(5), at(5)))
+    catch_up(start)
+    assert tuples(index.health(), *columns) == [
+        ([0, 1], 2, 0, 0, None, None, True),
+        ([1, 0], 2, 1, 1, pytest.approx(0.8), pytest.approx(0.2), True),
+    ]
+
+    inserts.send((4, at(1), "id", "a", 0, "older", [0.0, 1.0]))
+    events.send((2, "b", "finalize", at(6), at(6)), (1, "b", "delete", at(5), at(5)))
+    catch_up(start, crash=True)
+    question = frame(spark, [(1, [0.0, 1.0])], "query_id long, embedding array<double>")
+    hits = tuples(index.search(question, 9), "rank", "source", "added")
+    assert hits == [(1, "b", False), (2, "b", False), (3, "a", True)]
+    history = tuples(indexes.drift_history(spark, folder).read(), "batch", "mean_drift")
+    assert history == [(0, pytest.approx(0.2)), (1, pytest.approx(0.2 / 3))]
+    assert tuples(quarantine(spark, folder).read(), "insert_id", "reason") == [(3, "missing doc_id")]
+
+
 def test_late_notifications_cannot_undo_newer_ones(spark, folder, topic, catch_up):
     reports = write_files(f"{folder}/in", {f"{name}.txt": prose(60) for name in "abcd"})
     events = topic(NOTIFICATION)
@@ -152,6 +207,7 @@ def test_requests_meet_their_log_records_whichever_comes_first(spark, folder, to
         (1, True, 2, 600_000_000),
         (2, False, None, None),
     ]
+    assert tuples(FolderTable(spark, f"{folder}/waiting").read(), "request_id") == [(9,)]
 
 
 def test_log_lines_shipped_twice_are_loaded_once(spark, folder, catch_up):
