@@ -60,6 +60,11 @@ def question_key() -> Column:
     return F.translate(spaced, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def answer_without_citations() -> Column:
+    """The answer with a space in place of each citation."""
+    return F.regexp_replace("answer", _CITATION, " ")
+
+
 def citations() -> Column:
     """The answer's distinct citations as (kind, cited, ranks).
 

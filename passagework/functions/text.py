@@ -64,6 +64,12 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.split(_with_plain_spaces(text), " "), "")
 
 
+def terms(text: Column) -> Column:
+    """The distinct runs of letters, marks and numbers, with A-Z in lower case. None for null."""
+    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+
+
 def has_words(text: Column | str) -> Column:
     """Whether a text holds anything but white space. False for null."""
     return F.coalesce(F.regexp_like(text, F.lit(f"[^{WHITE_SPACE}]")), F.lit(False))

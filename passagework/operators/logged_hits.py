@@ -1,23 +1,20 @@
 """The hits in the query log, traced back to the chunks in the vector table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagework.functions import prompts
 from passagework.functions import records as R
-from passagework.functions.text import digest
+from passagework.functions.text import digest, terms
 from passagework.joins import Lookup
 from passagework.schemas import CHUNK_KEY
 
 
 def rebuild_prompts(log: DataFrame, store: DataFrame) -> DataFrame:
     """Each record's prompt, with a hit's full text if the store still has it, else its preview."""
-    texts = store.groupBy(*CHUNK_KEY, prompts.preview("chunk_text").alias("chunk")).agg(
-        F.min("chunk_text").alias("full_text")
-    )
     hit = F.struct("rank", "chunk_index", F.coalesce("full_text", "chunk").alias("chunk_text"))
     contexts = (
-        Lookup.of(texts, [*CHUNK_KEY, "chunk"])
+        _full_texts(log, store)
         .join(_ranked_hits(log), "left")
         .groupBy("log_id")
         .agg(
@@ -34,6 +31,39 @@ def rebuild_prompts(log: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def answer_support(log: DataFrame, store: DataFrame) -> DataFrame:
+    """How many of each answer's distinct terms occur in its hits, and in the hits that it cites.
+
+    Refusals and absent answers are left out, and citations are no terms. A hit's text is the one
+    that ``rebuild_prompts`` uses. Low ``support`` marks an answer that goes beyond its context.
+    """
+    answered = log.where(F.col("answer").isNotNull() & ~R.is_refusal())
+    matched = F.filter(R.citations().ranks, lambda ranks: F.size(ranks) == 1)
+    entries = answered.select(
+        "log_id", terms(R.answer_without_citations()), F.flatten(matched), "retrieved_chunks"
+    ).toDF("log_id", "terms", "cited", "hits")
+    hits = entries.select("*", F.posexplode_outer("hits").alias("position", "hit"))
+    hits = hits.select("log_id", "terms", "cited", "position", "hit.*")
+
+    def distinct_count(lists: Column) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(lists))))
+
+    is_cited = F.array_contains("cited", F.col("position") + 1)
+    return (
+        _full_texts(answered, store)
+        .join(hits, "left")
+        .withColumn("shared", F.array_intersect("terms", terms(F.coalesce("full_text", "chunk"))))
+        .groupBy("log_id")
+        .agg(
+            (F.count("position") - F.count("full_text")).cast("int").alias("unresolved_hits"),
+            F.max(F.size("terms")).alias("terms"),
+            distinct_count(F.col("shared")).alias("in_context"),
+            distinct_count(F.when(is_cited, F.col("shared"))).alias("in_cited"),
+        )
+        .withColumn("support", F.try_divide("in_context", "terms"))
+    )
+
+
 def resolve_sources(log: DataFrame, store: DataFrame) -> DataFrame:
     """For each hit without a source, how many reports fit it, and the report if only one does."""
     fitting = (
@@ -117,6 +147,17 @@ def replay(log: DataFrame, questions: DataFrame, hits: DataFrame, store: DataFra
     )
 
 
+def _full_texts(log: DataFrame, store: DataFrame) -> Lookup:
+    """The stored text behind each key and preview. Only chunks that the log names are shuffled."""
+    named = Lookup.of(log.select(F.inline(R.hit_keys())).distinct(), CHUNK_KEY)
+    texts = (
+        named.join(store.select(*CHUNK_KEY, "chunk_text"), "left_semi")
+        .groupBy(*CHUNK_KEY, prompts.preview("chunk_text").alias("chunk"))
+        .agg(F.min("chunk_text").alias("full_text"))
+    )
+    return Lookup.of(texts, [*CHUNK_KEY, "chunk"])
+
+
 def _ranked_hits(log: DataFrame) -> DataFrame:
     """One row per list entry. The list's order gives the rank, whatever the entry says."""
     entries = log.select("log_id", F.posexplode("retrieved_chunks").alias("position", "hit"))

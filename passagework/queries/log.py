@@ -68,6 +68,12 @@ LEFT JOIN {sql.LOGGED_HITS} h
 GROUP BY c.log_id, kind, cited"""
 
 
+def answer_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each logged answer's wording occurs in its retrieved and its cited chunks."""
+    log = read_table(spark, data_dir, "query_log", spread=True)
+    return logged_hits.answer_support(log, read_table(spark, data_dir, "vector_store"))
+
+
 def resolve_hit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report behind each logged hit without a source, where index and preview single it out."""
     log = read_table(spark, data_dir, "query_log")
