@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from passagework.llm import arrays
 from passagework.llm.arrays import bucket_of, bucket_rows, flat, mix, offsets_of, ranges, runs
 from passagework.llm.corpus import Corpus, group_count, save
-from passagework.llm.texts import Texts, small_batches
+from passagework.llm.texts import Texts, small_batches, struct_of
 
 _MIN_CROWD = 8
+# The lower bits of a crowd's id hash its members. The others are alike within one batch.
+_CROWD_BITS = 44
 _BYTES_PER_SHINGLE = 6
 _POSTINGS = "bucket long, value array<long>, holder array<long>, members array<int>, kind long"
 _FACTS = "kind long, holder long, value long, frequency long, weight long"
+_TOKENS = "doc long, tokens array<struct<frequency: long, value: long, weight: long>>"
 
 
 class _Kind(IntEnum):
@@ -48,23 +51,23 @@ def shingle_sets(corpus: Corpus, width: int) -> DataFrame:
     weight = F.sum("weight").alias("weight")
     facts = save(found.groupBy("kind", "holder", "value", "frequency").agg(weight)).rows
 
-    def of_kind(kind: _Kind) -> DataFrame:
-        return facts.where(F.col("kind") == kind.value)
+    def of_kind(*kinds: _Kind) -> DataFrame:
+        return facts.where(F.col("kind").isin([kind.value for kind in kinds]))
 
     doc, token = F.col("holder").alias("doc"), F.struct("frequency", "value", "weight")
-    members = of_kind(_Kind.MEMBER).select("holder", F.col("value").alias("doc"))
+    crowds = of_kind(_Kind.CROWD_HAS, _Kind.MEMBER)
+    batches = crowds.withColumn("batch", F.shiftright("holder", _CROWD_BITS)).groupBy("batch")
     entries = (
         of_kind(_Kind.HAS)
-        .select(doc, token.alias("token"))
-        .union(of_kind(_Kind.CROWD_HAS).join(members, "holder").select("doc", token))
+        .select(doc, F.array(token).alias("tokens"))
+        .union(batches.applyInArrow(_tell_members, _TOKENS))
         .unionByName(of_kind(_Kind.SIZE).select(doc, "value"), allowMissingColumns=True)
     )
-    listed = F.sort_array(F.collect_set("token"))
-    return entries.groupBy("doc").agg(
-        F.max("value").alias("size"),
-        listed["value"].alias("tokens"),
-        listed["weight"].alias("weights"),
-    )
+    listed = F.sort_array(F.flatten(F.collect_list("tokens"))).alias("listed")
+    sets = entries.groupBy("doc").agg(F.max("value").alias("size"), listed)
+    # A repeated row may have heard of a token twice.
+    once = F.filter("listed", lambda token, at: ~token.eqNullSafe(F.get("listed", at - 1)))
+    return sets.select("doc", "size", once["value"].alias("tokens"), once["weight"].alias("weights"))
 
 
 def _shingles(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -111,7 +114,8 @@ def _post(batches: Iterable[pa.RecordBatch], width: int, buckets: int) -> Iterat
 
         common, holders, docs = shingles[first[is_crowd]], holders[is_crowd], docs[in_crowd]
         starts = offsets_of(holders)[:-1]
-        crowds = np.add.reduceat(mix(docs), starts)
+        batch = mix(counted).sum() >> _CROWD_BITS << _CROWD_BITS
+        crowds = batch | np.add.reduceat(mix(docs), starts) >> 64 - _CROWD_BITS
         yield rows(_Kind.CROWD_HAS, common, common, crowds, holders)
         crowds, once = np.unique(crowds, return_index=True)
         members = docs[ranges(starts[once], holders[once])]
@@ -143,3 +147,19 @@ def _name_tokens(rows: pa.Table) -> pa.Table:
             "weight": np.append(np.repeat(weights, sizes[once]), 0 * notes),
         }
     )
+
+
+def _tell_members(facts: pa.Table) -> pa.Table:
+    """For each document of one batch, the tokens of all the crowds that it is in."""
+    is_member = np.asarray(facts["kind"]) == _Kind.MEMBER
+    members = facts.filter(is_member).sort_by("value")
+    tokens = facts.filter(~is_member).sort_by("holder")
+    first, end = (
+        np.searchsorted(np.asarray(tokens["holder"]), np.asarray(members["holder"]), side)
+        for side in ("left", "right")
+    )
+    docs = np.repeat(np.asarray(members["value"]), end - first)
+    starts, counts = runs(docs)
+    fields = {name: np.asarray(tokens[name]) for name in ("frequency", "value", "weight")}
+    told = struct_of(**fields).take(ranges(first, end - first))
+    return pa.table({"doc": docs[starts], "tokens": arrays.lists_of(told, counts)})
