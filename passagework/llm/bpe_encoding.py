@@ -3,8 +3,9 @@
 Spark splits the texts, and each distinct word of the whole corpus is encoded once. Shuffling a row
 for every word of every text would move several times the corpus, though. So the texts are stored
 in blocks, as a list of the block's words and, for each position, the slot of its word in that list.
-Only the lists are joined to the table, and each block then puts the ids back by position. However
-frequent a word is, it takes one row per block.
+Only the lists are shuffled, by word. Each bucket builds its part of the word table and joins the
+lists to it, and each block then puts the ids back by position. However frequent a word is, it
+takes one entry per block.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,26 +16,39 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from passagework.llm.arrays import flat, gathered, list_lengths, lists_of, offsets_of, ranges, runs
+from passagework.frames import Measured
+from passagework.llm.arrays import bucket_of, flat, list_lengths, lists_of, offsets_of, runs
 from passagework.llm.byte_bpe import ByteBpe
-from passagework.llm.corpus import column, row_hash, save, spare_name
-from passagework.llm.texts import Texts, row_slices, struct_of
+from passagework.llm.corpus import column, group_count, row_hash, save
+from passagework.llm.texts import Texts, binary_of, row_slices, struct_of
+from passagework.schemas import BYTES, INT, TEXT
 from passagework.session import setting
 
-_BLOCKS = "block long, words binary, slots binary, rows binary"
-_USES = "word string, block long, slot int"
+_BLOCKS = "block long, size long, words binary, slots binary, rows binary"
+_USES = "bucket long, block long, slots array<int>, lengths array<int>, words array<tinyint>"
 _ANSWERS = "block long, slots array<int>, counts array<int>, ids array<tinyint>"
 _WORDS_AT_A_TIME = 1 << 17
 
 
-def encode(docs: DataFrame, tokenizer: ByteBpe, text_column: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame,
+    tokenizer: ByteBpe,
+    text_column: str = "text",
+    *,
+    packed: bool = False,
+    round_trip: bool = False,
+) -> DataFrame:
     """``docs`` with ``token_ids`` in place of the text.
 
     The ids are those that the ``tokenizers`` library gives the whole text, without added special
     tokens, truncation or padding. A null or empty text has none. No id column is needed, and
     every row comes back, repeated or not.
+
+    With ``packed``, the ids are binary: little-endian 32-bit integers, as training jobs read them.
+    With ``round_trip``, the text column stays and holds what ``decode`` makes of the ids. That is
+    done in the task that places them, so they pass between Spark and Python only once.
     """
     others = docs.withColumn(text_column, F.lit(False)).schema
     fields = (F.lit(False) if name == text_column else column(name) for name in others.names)
@@ -44,31 +58,29 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, text_column: str = "text") -> Da
     split = ordered.select(row, tokenizer.words(column(text_column)).alias("words"))
     blocks = _by_block(split.mapInArrow(_pack_blocks, _BLOCKS))
 
-    uses = blocks.select("block", "words").mapInArrow(_list_words, _USES)
+    buckets = group_count(docs, blocks.facts["words"] or 0, _WORDS_AT_A_TIME)
     id_type = np.min_scalar_type(tokenizer.size - 1)
     answers = save(
-        uses.join(word_table(uses, tokenizer), "word")
-        .select("block", "slot", "ids")
-        .mapInArrow(lambda rows: _pack_answers(rows, id_type), _ANSWERS)
+        blocks.rows.select("block", "words")
+        .mapInArrow(lambda rows: _list_words(rows, buckets), _USES)
+        .groupBy("bucket")
+        .applyInArrow(lambda uses: _join_word_table(uses, tokenizer, id_type), _ANSWERS)
     )
     parts = F.collect_list(F.struct("slots", "counts", "ids")).alias("answers")
-    answered = blocks.drop("words").join(answers.rows.groupBy("block").agg(parts), "block", "left")
-
-    ids = spare_name(docs, "ids")
-    schema = StructType([split.schema["row"]]).add(ids, ArrayType(IntegerType()))
-    encoded = answered.mapInArrow(lambda rows: _unpack_blocks(rows, id_type, ids), schema)
-    encoded = encoded.select("row.*", ids).drop(text_column)
-    return encoded.withColumn("token_ids", F.col(ids)).drop(ids)
-
+    per_block = answers.rows.groupBy("block").agg(parts)
+    answered = blocks.rows.drop("words").join(per_block, "block", "left")
 
-def word_table(words: DataFrame, tokenizer: ByteBpe) -> DataFrame:
-    """Each distinct ``word`` with its ``ids``."""
+    def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, ids in _unpack_blocks(batches, id_type):
+            text = _join_pieces(ids, tokenizer.pieces()) if round_trip else pa.repeat("", len(ids))
+            ids = _packed(ids) if packed else ids
+            yield pa.record_batch({"row": rows, "ids": ids, "text": text})
 
-    def encode_words(some: pa.Array) -> pa.Array:
-        return tokenizer.encode_words(some)
-
-    ids = F.arrow_udf(encode_words, "array<int>")("word")
-    return words.select("word").distinct().withColumn("ids", ids)
+    schema = StructType([split.schema["row"]]).add("ids", BYTES if packed else ArrayType(INT))
+    encoded = answered.mapInArrow(finish, schema.add("text", TEXT))
+    row = F.col("row").withField(f"`{text_column}`", F.col("text"))
+    encoded = encoded.select(row.withField("token_ids", F.col("ids")).alias("row")).select("row.*")
+    return encoded if round_trip else encoded.drop(text_column)
 
 
 def decode(token_ids: Column, tokenizer: ByteBpe) -> Column:
@@ -94,11 +106,15 @@ def _join_pieces(lists: pa.ListArray, pieces: pa.Table) -> pa.StringArray:
     return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
-def _by_block(blocks: DataFrame) -> DataFrame:
+def _packed(ids: pa.ListArray) -> pa.BinaryArray:
+    return binary_of(flat(ids).astype("<u4"), 4 * offsets_of(list_lengths(ids)))
+
+
+def _by_block(blocks: DataFrame) -> Measured:
     """Checkpoint the blocks, partitioned so that the last join need not move them again."""
     # A checkpoint forgets the partitioning of an adaptive plan.
     with setting(blocks.sparkSession, "spark.sql.adaptive.enabled", "false"):
-        return save(blocks.repartition("block")).rows
+        return save(blocks.repartition("block"), words=F.sum("size"))
 
 
 def _pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,6 +128,7 @@ def _pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = np.argsort(by_frequency).astype("<i4")[slots]
         block = {
             "block": task << 32 | index,
+            "size": len(coded.dictionary),
             "words": _freeze(coded.dictionary.take(by_frequency)),
             "slots": _freeze(slots.view(np.uint8).reshape(-1, 4).T.ravel()),
             "rows": _freeze(struct_of(row=batch["row"], words=list_lengths(batch["words"]))),
@@ -119,53 +136,63 @@ def _pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([block])
 
 
-def _list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_words(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """For each block and bucket, the block's words that hash to it, and their slots."""
     for batch in batches:
         for block, frozen in zip(batch["block"], batch["words"]):
             words = _thaw(frozen)
-            blocks, slots = pa.repeat(block, len(words)), np.arange(len(words), dtype=np.int32)
-            yield pa.record_batch({"word": words, "block": blocks, "slot": slots})
-
-
-def _pack_answers(batches: Iterable[pa.RecordBatch], id_type: np.dtype) -> Iterator[pa.RecordBatch]:
-    """Gather joined rows into arrays per block, with the ids in as few bytes as they need."""
-    chunks = (
-        (np.asarray(b["block"]), np.asarray(b["slot"]), list_lengths(b["ids"]), flat(b["ids"]))
-        for b in batches
+            texts = Texts.of(words)
+            bucket = bucket_of(texts.hashes(texts.offsets[:-1], texts.offsets[1:]), buckets)
+            slots = np.argsort(bucket, kind="stable").astype(np.int32)
+            first, counts = runs(bucket[slots])
+            texts = Texts.of(words.take(slots))
+            sizes = np.diff(texts.offsets[offsets_of(counts)])
+            yield pa.record_batch(
+                {
+                    "bucket": bucket[slots[first]].astype(np.int64),
+                    "block": pa.repeat(block, len(first)),
+                    "slots": lists_of(slots, counts),
+                    "lengths": lists_of(np.diff(texts.offsets).astype(np.int32), counts),
+                    "words": lists_of(np.frombuffer(texts.data, np.int8), sizes),
+                }
+            )
+
+
+def _join_word_table(uses: pa.Table, tokenizer: ByteBpe, id_type: np.dtype) -> pa.Table:
+    """Encode a bucket's distinct words, and answer each block with ids of as few bytes as fit."""
+    words = binary_of(flat(uses["words"]), offsets_of(flat(uses["lengths"])))
+    words = words.view(pa.string()).dictionary_encode()
+    ids = tokenizer.encode_words(words.dictionary).take(words.indices)
+    counts, per_block = list_lengths(ids), list_lengths(uses["slots"])
+    id_bytes = np.diff(offsets_of(counts)[offsets_of(per_block)]) * id_type.itemsize
+    return pa.table(
+        {
+            "block": uses["block"],
+            "slots": uses["slots"],
+            "counts": lists_of(counts, per_block),
+            "ids": lists_of(flat(ids).astype(id_type).view(np.int8), id_bytes),
+        }
     )
-    for block, slot, counts, ids in gathered(chunks):
-        order = np.lexsort((slot, block))
-        ids = ids[ranges(offsets_of(counts)[order], counts[order])].astype(id_type)
-        first, words = runs(block[order])
-        id_bytes = np.add.reduceat(counts[order], first) * id_type.itemsize
-        yield pa.record_batch(
-            {
-                "block": block[order[first]],
-                "slots": lists_of(slot[order], words),
-                "counts": lists_of(counts[order], words),
-                "ids": lists_of(ids.view(np.int8), id_bytes),
-            }
-        )
 
 
 def _unpack_blocks(
-    batches: Iterable[pa.RecordBatch], id_type: np.dtype, name: str
-) -> Iterator[pa.RecordBatch]:
-    for block in (block for batch in batches for block in batch.to_struct_array()):
-        answers = pa.array([block["answers"]]).flatten()
+    batches: Iterable[pa.RecordBatch], id_type: np.dtype
+) -> Iterator[tuple[pa.StructArray, pa.ListArray]]:
+    """A few rows at a time, with the ids of their words put together by position."""
+    for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        answers = block["answers"].flatten()
         ids = flat(answers.field("ids")).view(id_type).astype(np.int32)
         by_slot = lists_of(ids, flat(answers.field("counts")))
         by_slot = by_slot.take(np.argsort(flat(answers.field("slots"))))
 
-        planes, rows = np.asarray(_thaw(block["slots"])).reshape(4, -1), _thaw(block["rows"])
+        planes, rows = np.asarray(_thaw(block["slots"][0])).reshape(4, -1), _thaw(block["rows"][0])
         words = np.asarray(rows.field("words"))
         first_word = offsets_of(words)
         for some in row_slices(words, _WORDS_AT_A_TIME):
             slots = planes[:, first_word[some.start] : first_word[some.stop]].T.ravel().view("<i4")
             placed = by_slot.take(slots)
             lengths = np.diff(np.asarray(placed.offsets)[offsets_of(words[some])])
-            found = lists_of(placed.flatten(), lengths)
-            yield pa.record_batch({"row": rows.field("row")[some], name: found})
+            yield rows.field("row")[some], lists_of(placed.flatten(), lengths)
 
 
 def _freeze(values: pa.Array | np.ndarray) -> bytes:

@@ -1,14 +1,9 @@
 """Each operator applied, with its default settings, to a whole table of a data folder."""
 
-import hashlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagework.llm.arrays import flat, list_lengths, offsets_of
-from passagework.llm.bpe_encoding import decode, encode
+from passagework.llm.bpe_encoding import encode
 from passagework.llm.byte_bpe import ByteBpe
 from passagework.llm.decontamination import flag_leaks
 from passagework.llm.html_extraction import MainTextExtractor
@@ -45,21 +40,15 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of their decoded text."""
-    tokenizer, ids = ByteBpe.load(spark), F.col("token_ids")
-    encoded = encode(read(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
-    return encoded.select(
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return encode(docs, ByteBpe.load(spark), packed=True, round_trip=True).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")(ids).alias("ids_sha256"),
-        F.sha2(decode(ids, tokenizer), 256).alias("decoded_sha256"),
+        F.expr("length(token_ids) DIV 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 
-def _id_digests(lists: pa.Array) -> pa.Array:
-    each = np.split(flat(lists).astype("<i4", copy=False), offsets_of(list_lengths(lists))[1:-1])
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in each])
-
-
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its counts, and whether the rules of its language and source keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -85,8 +85,7 @@ class Texts:
         kept = np.frombuffer(self.data, np.uint8)[~covered_by(bounds, len(self.data))]
         starts, ends = bounds[::2], bounds[1::2]
         offsets = self.offsets - offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)]
-        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(kept)]
-        return pa.Array.from_buffers(pa.binary(), len(self), buffers)
+        return binary_of(kept, offsets)
 
 
 @dataclass(frozen=True)
@@ -151,5 +150,11 @@ def text_function(function: Callable[..., pa.Array], returns: str) -> Callable[.
     return F.arrow_udf(on_slices, returns)
 
 
+def binary_of(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The bytes of ``data``, cut at ``offsets``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
