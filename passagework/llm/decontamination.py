@@ -9,7 +9,7 @@ Edits are counted in words. Case, punctuation and spacing are ignored, and in sc
 without spaces each character is a word.
 """
 
-from collections.abc import Hashable, Iterable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Sequence
 from fractions import Fraction
 from functools import reduce
 

@@ -24,13 +24,16 @@ _BLOCKS = set(
     " ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _FURNITURE = set(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer label menu nav object select svg template"
+    " video".split()
 )
 # An element of these kinds is closed by the start of its next sibling.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}}
 
+# An element whose content is no markup, any other tag, a comment, or a declaration.
 _MARKUP = re.compile(
-    r"<(?:(script|style|title|textarea|noscript|iframe)(?=[\s/>])(?:[^>]*+(?<=/)>|.*?(?:</\1[^>]*+>?|\Z))"
+    r"<(?:(script|style|title|textarea|noscript|iframe)(?=[\s/>])"
+    r"(?:[^>]*+(?<=/)>|.*?(?:</\1[^>]*+>?|\Z))"
     r"""|(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""
     r"|!--.*?(?:-->|\Z)|[!?][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,

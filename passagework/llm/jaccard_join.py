@@ -160,7 +160,7 @@ def _split(members: DataFrame, threshold: Fraction) -> DataFrame:
         for pivot, inside, bits in space.split(indexes[candidates:], settled, indexes[:candidates]):
             pivots = np.full(len(inside), space.docs[pivot])
             region = mix(parent[inside] + mix(pivots)).view(np.int64)
-            added = {"region": region, "settled": bits, "pivot": pivots, "parent_load": load[inside]}
+            added = dict(region=region, settled=bits, pivot=pivots, parent_load=load[inside])
             regions.append(pa.table({name: rows[name].take(inside) for name in _SET} | added))
         return pa.concat_tables(regions)
 

@@ -1,5 +1,7 @@
 """Each operator applied, with its default settings, to a whole table of a data folder."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ TABLES = {
 
 MIN_QUALITY_SCORE = 0.7
 
+_WORD = r"'[^\x20\x09-\x0D]+'"
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{table}.parquet", TABLES[table], spread=True)
@@ -64,6 +68,25 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = f"""
+WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_WORD}) AS w FROM documents),
+windows AS (
+    SELECT doc_id, unnest(range(1, len(w) - 18)) AS start,
+           unnest([w[i : i + 19] FOR i IN range(1, len(w) - 18)]) AS phrase
+    FROM texts),
+later AS (
+    SELECT doc_id, start FROM windows
+    QUALIFY row_number() OVER (PARTITION BY phrase ORDER BY doc_id, start) > 1),
+kept AS (
+    SELECT doc_id, count(*) AS words, string_agg(word, ' ' ORDER BY place) AS text
+    FROM (SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS place FROM texts)
+    ANTI JOIN (SELECT doc_id, unnest(range(start, start + 20)) AS place FROM later)
+    USING (doc_id, place) GROUP BY doc_id)
+SELECT doc_id, len(w) AS n_words, len(w) - coalesce(words, 0) AS n_removed,
+       sha256(coalesce(text, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (doc_id)"""
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the bytes in strings of 200 that occur twice, and a digest of the others."""
     cut = remove_repeated_bytes(read(spark, data_dir, "documents").select("doc_id", "text"))
@@ -88,12 +111,50 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_boilerplate_lines(docs)
 
 
+TEXTS_WITHOUT_BOILERPLATE_SQL = """
+WITH lines AS (
+    SELECT *, trim(line, ' \t\v\f\r') AS content
+    FROM (SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+          FROM (SELECT *, string_split(text, '\n') AS parts FROM documents))),
+sites AS (SELECT source, count(*) AS pages FROM documents GROUP BY source),
+judged AS (
+    SELECT doc_id, line, place, content <> '' AND holders >= 3 AND holders / pages > 0.02 AS goes
+    FROM (SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, content) AS holders
+          FROM lines) l
+    JOIN sites s ON l.source IS NOT DISTINCT FROM s.source)
+SELECT doc_id, source,
+       if(d.text IS NULL, NULL,
+          coalesce(string_agg(line, '\n' ORDER BY place) FILTER (NOT goes), '')) AS text,
+       count(place) AS n_lines, count(*) FILTER (goes) AS n_removed_lines
+FROM documents d LEFT JOIN judged USING (doc_id) GROUP BY doc_id, source, d.text"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of shingles, and the first document of its group of near copies."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return near_duplicate_groups(docs).drop("text")
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS lowered,
+           regexp_extract_all(lowered, {_WORD}) AS w
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([w[i : i + 4] FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
+    FROM texts WHERE len(w) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id AS a, b.doc_id AS b FROM sized a JOIN sized b USING (s)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(other) AS component_id
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY doc_id"""
+
+
 def is_held_out(doc_id: Column) -> Column:
     """A fixed quarter of the ids, whose labels are kept out of training."""
     return F.crc32(doc_id.cast("string")) % 4 == 2

@@ -67,7 +67,8 @@ def shingle_sets(corpus: Corpus, width: int) -> DataFrame:
     sets = entries.groupBy("doc").agg(F.max("value").alias("size"), listed)
     # A repeated row may have heard of a token twice.
     once = F.filter("listed", lambda token, at: ~token.eqNullSafe(F.get("listed", at - 1)))
-    return sets.select("doc", "size", once["value"].alias("tokens"), once["weight"].alias("weights"))
+    tokens, weights = once["value"].alias("tokens"), once["weight"].alias("weights")
+    return sets.select("doc", "size", tokens, weights)
 
 
 def _shingles(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, ...]]:

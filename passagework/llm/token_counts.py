@@ -84,7 +84,7 @@ class TokenRollup:
         """The standing counts that the batch deletes or revises, with their signs reversed."""
         if not base.paths:
             return self._journal(base)
-        revised = added.select("doc_id", F.col("tokenizer").alias("only"), F.lit(False).alias("all"))
+        revised = added.select("doc_id", "tokenizer", F.lit(False)).toDF("doc_id", "only", "all")
         named = revised.union(deleted.select("doc_id", F.lit(None), F.lit(True)).distinct())
         batch = KeyedBatch.of(named.where(F.col("doc_id").isNotNull()), ["doc_id"])
         standing = _netted(batch.select_from(self._journal(base)))
@@ -105,7 +105,7 @@ class TokenRollup:
 
 
 def _one_per_document(counts: DataFrame) -> DataFrame:
-    """Journal rows for ``counts``. Equal rows without an id become one, with their number as sign."""
+    """Journal rows for ``counts``. Equal rows without an id become one, signed by their number."""
     source, lang, tokenizer = (F.col(name).cast("string").alias(name) for name in GROUP)
     tokens = F.coalesce(F.col("n_tokens").cast("long"), F.lit(0)).alias("n_tokens")
     ident, entry = F.col("doc_id").cast("long"), F.struct(tokens, source, lang)

@@ -40,7 +40,8 @@ class MetricSpace:
 
     def compare(self, one: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distances from one set to ``others``, and, in whole numbers, which are links."""
-        own, lengths = self._tokens[self._starts[one] : self._starts[one + 1]], self._lengths[others]
+        own = self._tokens[self._starts[one] : self._starts[one + 1]]
+        lengths = self._lengths[others]
         entries = ranges(self._starts[others], lengths)
         self._is_held[own] = True
         common = self._weights[entries] * self._is_held[self._tokens[entries]]
