@@ -7,7 +7,7 @@ the last return the columns of ``docs``. ``sf_dir`` holds ``labels`` and ``bench
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagework.llm.bpe_encoding import decode, encode
+from passagework.llm.bpe_encoding import encode
 from passagework.llm.byte_bpe import ByteBpe
 from passagework.llm.decontamination import flag_leaks
 from passagework.llm.jaccard_join import drop_near_duplicates
@@ -55,11 +55,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``. ``text`` is decoded from the ids, so a null turns empty."""
-    tokenizer, ids = ByteBpe.load(spark), F.col("token_ids")
-    return encode(docs, tokenizer).withColumns(
-        {"n_tokens": F.size(ids).cast("long"), "text": decode(ids, tokenizer)}
-    )
+    """Add ``token_ids`` and ``n_tokens``. ``text`` is decoded from the ids; a null turns empty."""
+    encoded = encode(docs, ByteBpe.load(spark), round_trip=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
