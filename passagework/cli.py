@@ -20,7 +20,7 @@ from passagework.operators.quality import PROFILES
 from passagework.operators.store_audits import embedding_profile
 from passagework.plans import asking, indexing
 from passagework.plans.end_to_end import answer_from_files
-from passagework.plans.ingest import ingest_folder
+from passagework.plans.ingest import ingest_folder, retry_unreadable
 from passagework.plans.log_loading import load_log_files
 from passagework.schemas import SNAPSHOT_WIDTH, STORE_WIDTH
 from passagework.session import build_session
@@ -43,8 +43,12 @@ def main(argv: list[str] | None = None) -> None:
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Turn a folder of reports into chunk files."""
-    chunking = Chunking(args.chunk_size, args.chunk_size // 2)
-    ingest_folder(spark, args.reports, args.chunks, _extractor(args), chunking)
+    ingest_folder(spark, args.reports, args.chunks, _extractor(args), _chunking(args))
+
+
+def retry(spark: SparkSession, args: Arguments) -> None:
+    """Ingest the reports that an earlier run could not open or read."""
+    retry_unreadable(spark, args.reports, args.chunks, _extractor(args), _chunking(args))
 
 
 def snapshot(spark: SparkSession, args: Arguments) -> None:
@@ -120,6 +124,10 @@ def quality(spark: SparkSession, args: Arguments) -> None:
     daily.orderBy("day", ascending=False).show(args.days, truncate=False)
 
 
+def _chunking(args: Arguments) -> Chunking:
+    return Chunking(args.chunk_size, args.chunk_size // 2)
+
+
 def _extractor(args: Arguments) -> Extractor:
     return pdf_extractor(args.pdf_parser) if args.format == "pdf" else TEXT_LAYER
 
@@ -153,9 +161,10 @@ def _parser() -> Parser:
             options.add_argument(folder, help="a folder")
         return options
 
-    options = command(ingest, "reports", "chunks")
-    options.add_argument("--chunk-size", type=int, default=DEFAULT_CHUNKING.size, help="in words")
-    _add_format(options)
+    for action in (ingest, retry):
+        options = command(action, "reports", "chunks")
+        options.add_argument("--chunk-size", type=int, default=DEFAULT_CHUNKING.size, help="words")
+        _add_format(options)
 
     _add_indexing(command(snapshot, "chunks", "snapshot"), SNAPSHOT_WIDTH, "local")
 

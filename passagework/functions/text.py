@@ -66,7 +66,8 @@ def words(text: Column | str) -> Column:
 
 def terms(text: Column) -> Column:
     """The distinct runs of letters, marks and numbers, with A-Z in lower case. None for null."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.coalesce(text, F.lit(""))
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.array_distinct(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 

@@ -24,7 +24,8 @@ _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
 _NUMBER = re.compile(rb"[-+]?(?:\d+\.?\d*|\.\d+)")
 
 # Operators that move to another place on the page, and operators that show text.
-_MOVES = {b"T*", b"Td", b"TD", b"Tm", b"ET", b"'", b'"'}
+_STEPS = {b"Td", b"TD"}
+_MOVES = {*_STEPS, b"T*", b"Tm", b"ET", b"'", b'"'}
 _SHOWS = {b"Tj", b"TJ", b"'", b'"'}
 
 # A shift between two strings, in thousandths of the font size, that is wide enough to be a space.
@@ -88,7 +89,7 @@ def _page_text(stream: bytes) -> str:
                 operands.append(b" ")
         else:
             # Only the font's widths could tell whether a move along the line parts two words.
-            is_sideways = token in (b"Td", b"TD") and not number or token == b"Tm" and number == line
+            is_sideways = number == line if token == b"Tm" else token in _STEPS and not number
             if is_sideways and shown and not shown[-1][-1:].isspace():
                 raise NotImplementedError("text that is placed within a line needs a full parser")
             if token == b"Tm":

@@ -78,7 +78,7 @@ class Centres:
         return indexes.mapInArrow(unfold, "cluster int, centre array<double>")
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the ``cluster`` of highest cosine, the lowest among equals, and that ``similarity``."""
+        """Add the ``cluster`` of highest cosine, the lowest of equals, and that ``similarity``."""
         return self.fold(rows.withColumns({k: F.lit(v) for k, v in _UNPLACED.items()}), _improved)
 
     def similarity(self, rows: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ def retry_unreadable(
     Their chunks are added to the earlier ones, and only files that fail again stay in quarantine.
     """
     folder, extractors = Folder.at(spark, input_folder), _all(extractor)
-    held, version = quarantine(spark, output_folder), VersionedFolder(spark, output_folder).current()
+    held = quarantine(spark, output_folder)
+    version = VersionedFolder(spark, output_folder).current()
     if held.properties().get("as_of") != version.number:
         _update_quarantine(spark, output_folder)
     is_folder = F.col("path").endswith("/")

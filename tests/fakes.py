@@ -78,7 +78,7 @@ class EmbedderThatLosesTasks(HashingEmbedder):
 
 @dataclass(frozen=True)
 class FaultyStorage:
-    """The local files, noting every open. Those with ``fail_on`` in their path cannot be reached."""
+    """The local files, noting every open. Paths that hold ``fail_on`` cannot be reached."""
 
     opened: Journal
     fail_on: str = "nothing at all"

@@ -81,7 +81,8 @@ def test_the_job_fails_if_every_call_does(spark, tmp_path):
 
 
 def test_a_run_stopped_halfway_sends_no_logged_request_again(spark, folder, tmp_path):
-    feed = frame(spark, [(n, None, f"q{n % 4}.{n}", None, [1.0, 0.0]) for n in range(12)] * 2, REQUEST)
+    requests = [(n, None, f"q{n % 4}.{n}", None, [1.0, 0.0]) for n in range(12)]
+    feed = frame(spark, requests * 2, REQUEST)
     loaded = frame(spark, [(0, "yes"), (1, None), (None, "yes")], "request_id long, answer string")
     inputs = (feed, loaded, frame(spark, STORED, STORE_ROW), folder)
     flaky = WatchedGenerator(Journal(tmp_path / "first"), fail_on="q3")

@@ -79,7 +79,8 @@ def test_no_file_is_passed_over_for_its_name_or_depth(spark, folder, monkeypatch
 
 def test_long_files_give_the_same_chunks_in_pieces(spark, folder, monkeypatch):
     long = "\f".join(f"é{n} 71-rpA\u2003{prose(n % 9, 'wörd')}\n" for n in range(150))
-    extra = {"long.txt": f"{long} {'x' * 900} {' ' * 900} {long}", "late.txt": long.encode() + b"\xff"}
+    extra = {"long.txt": f"{long} {'x' * 900} {' ' * 900} {long}"}
+    extra["late.txt"] = long.encode() + b"\xff"
     reports = write_files(f"{folder}/in", {**REPORTS, **extra})
     whole = ingest_folder(spark, reports, f"{folder}/whole")
     monkeypatch.setattr(files, "PIECE_BYTES", 257)
@@ -105,7 +106,8 @@ def test_storage_faults_are_quarantined_and_only_they_are_retried(
         retry_unreadable(spark, after, folder)
     assert retry_unreadable(spark, after, folder) == {"files": 1, "quarantined": 2, "chunks": 0}
     assert set(after.connect.opened.entries()) == {"lost.txt", "in.txt"}
-    assert tuples(ingest.file_accounts(spark, folder), "source", "runs", "error", "chunk_count") == [
+    accounts = ingest.file_accounts(spark, folder)
+    assert tuples(accounts, "source", "runs", "error", "chunk_count") == [
         ("bad.txt", 1, "corrupt", 0),
         ("good.txt", 1, None, 1),
         ("lost for good.txt", 3, "unreadable", 0),
@@ -119,7 +121,8 @@ def test_storage_faults_are_quarantined_and_only_they_are_retried(
 
 
 def test_an_empty_folder_gives_no_chunks_and_an_absent_one_fails(spark, folder, tmp_path):
-    assert ingest_folder(spark, str(tmp_path), folder) == {"files": 0, "quarantined": 0, "chunks": 0}
+    counts = ingest_folder(spark, str(tmp_path), folder)
+    assert counts == {"files": 0, "quarantined": 0, "chunks": 0}
     assert read_chunks(spark, folder).isEmpty()
     with pytest.raises(Exception, match="FileNotFoundError"):
         ingest_folder(spark, f"{folder}/absent", folder)

@@ -96,7 +96,8 @@ def test_a_stream_loses_no_file_to_its_name_and_no_chunk_to_a_quota(
     reports = Folder(f"file:{root}", FaultyStorage(Journal(tmp_path / "opened"), "broken"))
     model = WatchedEmbedder(Journal(tmp_path / "calls"), over_quota_on="stuck")
     policy = CallPolicy(batch_size=1)
-    start = partial(ingest.index_arriving_files, spark, reports, folder, embedder=model, policy=policy)
+    start = partial(ingest.index_arriving_files, spark, reports, folder)
+    start = partial(start, embedder=model, policy=policy)
     catch_up(start, crash=True)
     write_files(root, {"later.txt": prose(60)})
     catch_up(start)
@@ -135,7 +136,8 @@ def test_an_index_follows_inserts_deletes_and_restores(spark, folder, tmp_path,
     assert hits == [(1, "b", False), (2, "b", False), (3, "a", True)]
     history = tuples(indexes.drift_history(spark, folder).read(), "batch", "mean_drift")
     assert history == [(0, pytest.approx(0.2)), (1, pytest.approx(0.2 / 3))]
-    assert tuples(quarantine(spark, folder).read(), "insert_id", "reason") == [(3, "missing doc_id")]
+    rejected = tuples(quarantine(spark, folder).read(), "insert_id", "reason")
+    assert rejected == [(3, "missing doc_id")]
 
 
 def test_late_notifications_cannot_undo_newer_ones(spark, folder, topic, catch_up):

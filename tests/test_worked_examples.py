@@ -136,7 +136,8 @@ def test_rebuild_prompts(run):
     head = "😀" * 200
     rows = [stored("a", 0, head + "z"), *[stored("a", 0, head + "b")] * 2, stored("a", 1, "new")]
     hits = [hit("a", 0, head), hit("a", 1, "old"), hit(None, None, None)]
-    context = f"Source 1 (chunk 0):\n{head}b\n\nSource 2 (chunk 1):\nold\n\nSource 3 (chunk ):\n\n\n"
+    context = f"Source 1 (chunk 0):\n{head}b\n\nSource 2 (chunk 1):\nold\n\n"
+    context += "Source 3 (chunk ):\n\n\n"
     records = [record(1, hits), record(2, None, question=None)]
     assert run(log.rebuild_prompts, vector_store=rows, query_log=records) == [
         (1, 3, 1, f"Context:\n{context}\n\nQuestion: q\n\nAnswer:"),
