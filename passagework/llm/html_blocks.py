@@ -5,16 +5,22 @@ import re
 from collections import Counter
 from enum import StrEnum
 from functools import lru_cache
+from itertools import groupby
 from typing import NamedTuple
 
 
 class Zone(StrEnum):
-    """Where the markup says that a block lies. A later zone is likelier to be the main text."""
+    """Where the markup says that a block lies. A later zone is likelier to be the main text.
+
+    In a page without marks, ``TITLED`` is the smallest element with the title and the longest run
+    of sibling blocks.
+    """
 
     FURNITURE = "0"
     UNMARKED = "1"
-    MAIN = "2"
-    ARTICLE = "3"
+    TITLED = "2"
+    MAIN = "3"
+    ARTICLE = "4"
 
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -45,6 +51,16 @@ _FURNITURE_NAMES = re.compile(
     r"|header|masthead|menu|modal|nav(bar|igation)?|newsletter|notice|pagination|popup|promo"
     r"|related|replie|reply|share|sidebar|social|sponsor(ed)?|subscribe|widget)s?(?![a-z])"
 )
+_COMMENTS_HEADING = re.compile(r"(?i)[\d ]*(readers?'? )?(comments|responses|replies)[\d ():]*")
+
+
+class _Block(NamedTuple):
+    """``joint`` is the depth of the innermost element that also holds the block before."""
+
+    zone: Zone
+    tag: str
+    text: str
+    joint: int
 
 
 class _Element(NamedTuple):
@@ -79,10 +95,10 @@ def _element(name: str, attributes: str, parent: _Element) -> _Element:
 
 class _Outline:
     def __init__(self):
-        self.lines: list[str] = []
+        self.blocks: list[_Block] = []
         self._open, self._open_names = [_Element("body")], Counter()
         self._parts: list[str] = []
-        self._link_chars = 0
+        self._link_chars = self._joint = 0
         self._place = self._open[0]
 
     def text(self, text: str) -> None:
@@ -121,6 +137,7 @@ class _Outline:
             self._open_names[closed] -= 1
             if closed == name:
                 break
+        self._joint = min(self._joint, len(self._open))
 
     def end_block(self) -> None:
         if not self._parts:
@@ -128,12 +145,33 @@ class _Outline:
         place, text = self._place, " ".join("".join(self._parts).split())
         is_prose = place.zone is Zone.ARTICLE or self._open_names["h1"]
         is_links = not is_prose and 3 * self._link_chars > 2 * len(text)
+        if place.name in ("h2", "h3", "h4") and _COMMENTS_HEADING.fullmatch(text):
+            self._open[-2:] = [element._replace(is_suspect=True) for element in self._open[-2:]]
+            place = self._open[-1]
         zone = Zone.FURNITURE if place.is_furniture or place.is_suspect or is_links else place.zone
         if text:
-            self.lines.append(f"{zone}<{place.name}> {text} </>")
+            tag = "h1" if self._open_names["h1"] else place.name
+            self.blocks.append(_Block(zone, tag, text, self._joint))
+            self._joint = len(self._open)
         self._parts, self._link_chars = [], 0
 
 
+def _titled_part(blocks: list[_Block]) -> range:
+    """The blocks of the zone ``TITLED``; none if the page has marks or no title."""
+    if len(blocks) < 2 or any(block.zone > Zone.UNMARKED for block in blocks):
+        return range(0)
+    sizes = [len(block.text) if block.zone is Zone.UNMARKED else 0 for block in blocks]
+    runs = (list(run) for _, run in groupby(range(1, len(blocks)), lambda at: blocks[at].joint))
+    body = max(runs, key=lambda run: sum(sizes[run[0] - 1 : run[-1] + 1]))
+    titles = [at for at in range(body[-1]) if blocks[at].tag == "h1" and sizes[at]]
+    if not titles:
+        return range(0)
+    first = min(titles[-1], body[0] - 1)
+    depth = min(block.joint for block in blocks[first + 1 : body[-1] + 1])
+    breaks = [0, *(at for at, block in enumerate(blocks) if block.joint < depth), len(blocks)]
+    return range(max(at for at in breaks if at <= first), min(at for at in breaks if at > first))
+
+
 def outline(page: str | None) -> str:
     """A line for each block with text: its zone and start tag, its text, and an end tag.
 
@@ -150,4 +188,8 @@ def outline(page: str | None) -> str:
             result.start(name.lower(), attributes)
     result.text(parts[-1])
     result.end_block()
-    return "\n".join(result.lines)
+    blocks = result.blocks
+    for at in _titled_part(blocks):
+        if blocks[at].zone is Zone.UNMARKED:
+            blocks[at] = blocks[at]._replace(zone=Zone.TITLED)
+    return "\n".join(f"{zone}<{tag}> {text} </>" for zone, tag, text, _ in blocks)

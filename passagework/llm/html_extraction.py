@@ -36,6 +36,8 @@ from passagework.llm.suffix_arrays import doubling_sort
 from passagework.llm.texts import Texts, Words, struct_of, text_function
 
 COHORT_BYTES = 1 << 20
+# In fewer pages than these, runs that are rare in the host would often seem frequent.
+MIN_COHORT_PAGES = 64
 
 _NOT_LINE_END = bytes(byte != ord("\n") for byte in range(256))
 _RESULT = "text string, n_blocks long, n_template_blocks long, n_kept_blocks long"
@@ -61,7 +63,7 @@ class MainTextExtractor:
     """
 
     run_tokens: int = 6
-    template: Frequency = Frequency(share=0.2, pages=2)
+    template: Frequency = Frequency(share=0.2, pages=3)
     fixture: Frequency = Frequency(share=0.6, pages=5)
     min_cover: float = 0.7
     url_column: str = "url"
@@ -89,7 +91,8 @@ class MainTextExtractor:
         """The templates: ``host``, the hash of a ``run``, its ``pages``, and ``is_fixture``."""
         pages = pages.select(self._host(), self._html(), row_hash(pages))
         pages = pages.toDF("host", "html", "salt")
-        cohorts = F.greatest(F.ceil(F.sum(F.octet_length("html")) / COHORT_BYTES), F.lit(1))
+        by_size = F.ceil(F.sum(F.octet_length("html")) / COHORT_BYTES)
+        cohorts = F.greatest(F.least(by_size, F.floor(F.count("*") / MIN_COHORT_PAGES)), F.lit(1))
         sizes = pages.groupBy("host").agg(
             F.count("*").alias("host_pages"), cohorts.alias("cohorts")
         )
@@ -124,7 +127,7 @@ class MainTextExtractor:
 
     def _frequent_runs(self, cohort: pa.Table) -> pa.Table:
         """The runs that the suffix array of a cohort shows on the template's share of its pages."""
-        tokens = Texts.of(cohort["outline"].combine_chunks()).words()
+        tokens, _, _ = _read(cohort["outline"].combine_chunks())
         order, ranks = doubling_sort(tokens.hashes, self.run_tokens)
         page = tokens.rows[order]
         is_whole = order + self.run_tokens <= tokens.offsets[page + 1]
@@ -147,7 +150,7 @@ class MainTextExtractor:
         """Count the pages of whole hosts that have the runs ``found`` in any of their cohorts."""
 
         def present(html: pa.Array, wanted: pa.Array) -> pa.Array:
-            tokens = Texts.of(_outlines(html)).words()
+            tokens, _, _ = _read(_outlines(html))
             starts, hashes = self._find(tokens, wanted)
             return lists_of(hashes, np.bincount(tokens.rows[starts], minlength=len(html)))
 
@@ -166,8 +169,8 @@ class MainTextExtractor:
         return starts[is_wanted], hashes[is_wanted]
 
     def _extract(self, html: pa.Array, template: pa.Array, fixtures: pa.Array) -> pa.StructArray:
-        texts = Texts.of(_outlines(html))
-        tokens, blocks = texts.words(), texts.words(_NOT_LINE_END)
+        tokens, blocks, zones = _read(_outlines(html))
+        texts = tokens.texts
         first_word = np.searchsorted(tokens.starts, blocks.starts) + 1
         end_tag = np.searchsorted(tokens.starts, blocks.ends) - 1
 
@@ -177,10 +180,13 @@ class MainTextExtractor:
             before = offsets_of(is_covered)
             return before[end_tag] - before[first_word] >= self.min_cover * (end_tag - first_word)
 
-        zones = np.frombuffer(texts.data, np.uint8)[blocks.starts]
+        is_template, is_fixture = covered_by(template), covered_by(fixtures)
+        # A titled part that is all template is the site's masthead, unless the page is a copy.
+        has_own_text = blocks.total((zones >= ord(Zone.UNMARKED)) & ~is_template) > 0
+        is_masthead = (zones == ord(Zone.TITLED)) & is_template & has_own_text[blocks.rows]
+        zones[is_masthead] = ord(Zone.UNMARKED)
         best = np.full(len(texts), ord(Zone.UNMARKED), np.uint8)
         np.maximum.at(best, blocks.rows, zones)
-        is_template, is_fixture = covered_by(template), covered_by(fixtures)
         kept = zones == best[blocks.rows]
         for repeated in (is_fixture, is_template & (zones != ord(Zone.ARTICLE))):
             has_own_text = blocks.total(kept & ~repeated) > 0
@@ -198,3 +204,12 @@ class MainTextExtractor:
 
 def _outlines(html: pa.Array) -> pa.Array:
     return pa.array([outline(page) for page in html.to_pylist()], pa.string())
+
+
+def _read(outlines: pa.Array) -> tuple[Words, Words, np.ndarray]:
+    """The tokens, the blocks, and the blocks' zones, which are no part of any token."""
+    texts = Texts.of(outlines)
+    blocks, data = texts.words(_NOT_LINE_END), np.frombuffer(texts.data, np.uint8).copy()
+    zones = data[blocks.starts]
+    data[blocks.starts] = ord(" ")
+    return Texts(data.tobytes(), texts.offsets).words(), blocks, zones

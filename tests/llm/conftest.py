@@ -22,6 +22,7 @@ def cramped(monkeypatch, settings):
     monkeypatch.setattr(jaccard_join, "REGION_LOAD", 5000)
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 600)
     monkeypatch.setattr(html_extraction, "COHORT_BYTES", 3000)
+    monkeypatch.setattr(html_extraction, "MIN_COHORT_PAGES", 1)
     monkeypatch.setattr(quality_classifier, "SHARD_BYTES", 200_000)
 
 

@@ -42,6 +42,7 @@ def unmarked_page(site: str, number: int, body: str) -> str:
         ("<article><header><h1>T</h1>by me</header><p>x</article>", ["T", "x"]),
         ('<form><div class="has-sidebar"><article><h1>T</h1>x</article></div></form>', ["T", "x"]),
         ('<article>x<section id="comments"><article>y</article></section></article>', ["x"]),
+        ("<p>x<div><h3>2 Comments</h3><div><p>y</div></div><p>z", ["x", "z"]),
     ],
 )
 def test_blocks_of_a_page(page, blocks):
@@ -69,6 +70,7 @@ def test_cohorts_learn_the_same_template_as_one_suffix_array(spark, monkeypatch)
     rows = [(n, "//a.example", unmarked_page("a", n, prose(n % 5 or -n, 12))) for n in range(40)]
     whole = sorted(MainTextExtractor().learn(table(spark, rows, PAGES)).collect())
     monkeypatch.setattr(html_extraction, "COHORT_BYTES", 2500)
+    monkeypatch.setattr(html_extraction, "MIN_COHORT_PAGES", 1)
     assert sorted(MainTextExtractor().learn(table(spark, rows, PAGES)).collect()) == whole
     assert {8, 13, 14, 40} <= {row.pages for row in whole}
 
@@ -84,6 +86,21 @@ def test_a_marked_article_loses_only_what_most_pages_have(spark):
     assert {row.page_id: row.text.split("\n") for row in found} == texts
 
 
+def test_unmarked_comments_and_teasers_outside_the_titled_part_go(spark):
+    def page(number: int, paragraphs: list[str]) -> str:
+        title, *body = paragraphs
+        return (
+            f"<div><h1>The Paper</h1><p>{prose('motto', 70)}</p></div>"
+            f"<div><div><h1>{title}</h1></div><div><p>{'<p>'.join(body)}</div></div>"
+            f"<div><div><p>{prose(f'remark {number}', 20 * bool(number))}</div></div>"
+        )
+
+    texts = {n: [prose(f"{n} {part}", 30 if n else 5) for part in range(5)] for n in range(6)}
+    rows = [(n, "//a.example", page(n, text)) for n, text in texts.items()]
+    found = MainTextExtractor().extract(table(spark, rows, PAGES)).collect()
+    assert {row.page_id: row.text.split("\n") for row in found} == texts
+
+
 def test_odd_pages(spark):
     long, copied = prose(0, 100_000), prose(1, 30)
     texts = {None: "", "": "", "<nav>menu</nav>": "", "\0 é": "\0 é", "<div>" * 9000 + long: long}
