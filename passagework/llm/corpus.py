@@ -1,5 +1,6 @@
 """Tables of documents: a sound key for each row, and joins that leave other columns alone."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -106,6 +107,17 @@ class Corpus:
         """Just ``doc``, the key, and ``text``."""
         return self.rows.select(F.col(self.key).alias("doc"), self.text.alias("text"))
 
+    def map_texts(self, function: Callable, schema: str, only: Measured | None = None) -> DataFrame:
+        """``mapInArrow`` over the ``texts``, or over those joined to a row of ``only``.
+
+        What a task sends where depends on which texts it sees together. They are therefore put in
+        a fixed order, so that a task that is repeated after a loss sends exactly the same again.
+        """
+        texts = self.texts()
+        if only is not None:
+            texts = lookup(only, "doc").join(texts, salt=F.xxhash64("text"))
+        return texts.sortWithinPartitions("doc").mapInArrow(function, schema)
+
     def with_facts(self, facts: Measured) -> tuple[DataFrame, str]:
         """The rows with a struct of what ``facts`` holds for each ``doc``, and its name."""
         name = spare_name(self.rows, "facts")

@@ -46,7 +46,7 @@ def shingle_sets(corpus: Corpus, width: int) -> DataFrame:
     """
     shingles = corpus.text_bytes // _BYTES_PER_SHINGLE
     buckets = group_count(corpus.rows, shingles, arrays.BUCKET_RECORDS)
-    postings = corpus.texts().mapInArrow(lambda rows: _post(rows, width, buckets), _POSTINGS)
+    postings = corpus.map_texts(lambda rows: _post(rows, width, buckets), _POSTINGS)
     found = postings.groupBy("bucket").applyInArrow(_name_tokens, _FACTS)
     weight = F.sum("weight").alias("weight")
     facts = save(found.groupBy("kind", "holder", "value", "frequency").agg(weight)).rows

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagework.llm.arrays import list_lengths, mix, ranges, window_hashes
-from passagework.llm.corpus import Corpus, lookup, with_fields
+from passagework.llm.corpus import Corpus, with_fields
 from passagework.llm.repeats import (
     SPAN_LIST,
     SUBMISSIONS,
@@ -113,12 +113,11 @@ def remove_repeated_passages(
 
     screen = RepeatSearch.sized(docs, words * len(COVERS[cover.period]) // cover.period)
     anchored = screen.repeats(
-        corpus.texts().mapInArrow(lambda rows: screen.submit(cover.anchors(rows)), SUBMISSIONS)
+        corpus.map_texts(lambda rows: screen.submit(cover.anchors(rows)), SUBMISSIONS)
     )
-    candidates = lookup(anchored, "doc").join(corpus.texts(), salt=F.xxhash64("text"))
     search = RepeatSearch.sized(docs, words, spare_first=True)
     repeats = search.repeats(
-        candidates.mapInArrow(lambda rows: search.submit(cover.extensions(rows)), SUBMISSIONS)
+        corpus.map_texts(lambda rows: search.submit(cover.extensions(rows)), SUBMISSIONS, anchored)
     )
     rows, found = corpus.with_facts(repeats)
     result = text_function(_cut_words, _RESULT)(corpus.text, F.col(found)["bounds"])

@@ -136,10 +136,9 @@ def remove_repeated_bytes(
     corpus, cutter = Corpus.of(docs, id_column, text_column), _Cutter(length)
     screen = RepeatSearch.sized(docs, 2 * corpus.text_bytes // cutter.seeds)
     shared = screen.repeats(
-        corpus.texts().mapInArrow(lambda rows: screen.submit(cutter.minimizers(rows)), SUBMISSIONS)
+        corpus.map_texts(lambda rows: screen.submit(cutter.minimizers(rows)), SUBMISSIONS)
     )
-    candidates = lookup(shared, "doc").join(corpus.texts(), salt=F.xxhash64("text"))
-    pieces = save(candidates.mapInArrow(cutter.pieces, _PIECES))
+    pieces = save(corpus.map_texts(cutter.pieces, _PIECES, only=shared))
     rows, found = corpus.with_facts(_search_shards(pieces, length))
     result = text_function(_cut_bytes, _RESULT)(corpus.text, F.col(found)["bounds"])
     return with_fields(rows, result).drop(corpus.key, found)

@@ -42,3 +42,9 @@ def test_only_null_and_shared_ids_get_stand_ins(spark):
     keys = {row.text: row.doc for row in corpus.texts().collect()}
     assert (keys.pop("a"), keys.pop("b"), corpus.text_bytes) == (-5, 1, 6)
     assert len(set(keys.values())) == 4 and min(keys.values()) >= FIRST_STAND_IN
+
+
+def test_a_task_sees_its_texts_in_a_fixed_order(spark):
+    corpus = Corpus.of(table(spark, [(3, "c"), (1, "a"), (2, "b")], partitions=1))
+    seen = corpus.map_texts(lambda batches: batches, "doc long, text string").collect()
+    assert seen == [(1, "a"), (2, "b"), (3, "c")]
