@@ -1,6 +1,7 @@
 """Session setup: shared scratch space, and the package on the Python workers."""
 
 import io
+import os
 import tempfile
 import uuid
 import weakref
@@ -21,6 +22,9 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Without this, a long-running stream would keep the intermediate results of every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Over TCP, every Python task waits for delayed packets. A socket's path must be short.
+    "spark.python.unix.domain.socket.enabled": os.name == "posix",
+    "spark.python.unix.domain.socket.dir": "/tmp",
 }
 
 _contexts_with_package = weakref.WeakSet()
