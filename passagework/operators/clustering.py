@@ -1,8 +1,8 @@
 """Spherical k-means (Dhillon and Modha, 2001) over packed vectors, by one method at every size.
 
-Seeds are drawn in a few passes over all rows, each row with a chance that grows with its distance
-from the seeds so far (after Bahmani and others, 2012). Each further pass assigns every row by a
-matrix product and sums the clusters in Spark.
+A pass over all rows draws candidates for seeds, each row with a chance that grows with its distance
+from the seeds so far (after Bahmani and others, 2012), and the most spread out of them are kept.
+Once there are enough, each pass assigns every row by a matrix product and sums the clusters.
 """
 
 import math
@@ -18,7 +18,7 @@ from passagework import linalg
 from passagework.frames import Measured
 from passagework.operators.centres import Centres, collect_slices, slice_size, unit_vectors
 
-_SEEDING_PASSES = 2
+_CANDIDATES_PER_SEED = 4
 _SAME_DIRECTION = 1e-11
 _MAX_PASSES = 100
 
@@ -117,16 +117,27 @@ def _seeds(vectors: DataFrame, count: int, width: int) -> Centres:
     """``count`` different directions of the rows, or all that there are."""
     seeds = Centres(width)
     while seeds.count < count:
-        size = min(math.ceil(count / _SEEDING_PASSES), slice_size(width), count - seeds.count)
+        size = min(_CANDIDATES_PER_SEED * (count - seeds.count), slice_size(width))
         drawn = _draw(seeds.assign(vectors), size, width, len(seeds.slices))
         if not len(drawn):
             break
-        seeds = seeds.extended(vectors.sparkSession, drawn)
+        chosen = _farthest_first(drawn, math.ceil(size / _CANDIDATES_PER_SEED), width)
+        seeds = seeds.extended(vectors.sparkSession, chosen)
     return seeds
 
 
-def _draw(placed: DataFrame, size: int, width: int, seed: int) -> np.ndarray:
-    """Up to ``size`` directions, by a race in which rows far from their centre run faster.
+def _farthest_first(drawn: pa.Table, count: int, width: int) -> np.ndarray:
+    """Up to ``count`` candidates, each the farthest from all seeds before it."""
+    units, similarity = unit_vectors(drawn["embedding"], width), np.asarray(drawn["similarity"])
+    chosen = []
+    while len(chosen) < count and 1 - similarity.min() > _SAME_DIRECTION:
+        chosen.append(similarity.argmin())
+        similarity = np.maximum(similarity, units @ units[chosen[-1]])
+    return units[chosen]
+
+
+def _draw(placed: DataFrame, size: int, width: int, seed: int) -> pa.Table:
+    """Up to ``size`` placed rows, by a race in which rows far from their centre run faster.
 
     A row's luck is a hash of its direction, so copies and multiples of a vector enter once. Each
     task sends a few times its share of the winners.
@@ -143,10 +154,9 @@ def _draw(placed: DataFrame, size: int, width: int, seed: int) -> np.ndarray:
             directions = unit_vectors(batch["embedding"], width).round(9) + 0.0
             luck = np.array([xxhash.xxh3_64_intdigest(row, seed) + 1.0 for row in directions])
             time = -np.log(luck / 2**64) / (1 - np.asarray(batch["similarity"])) ** 2
-            entrants = pa.table({"embedding": batch["embedding"], "time": time})
+            entrants = pa.table(batch).append_column("time", pa.array(time))
             leaders = [first_of(pa.concat_tables([*leaders, entrants]), share)]
         return (batch for table in leaders for batch in table.to_batches())
 
-    leaders = placed.mapInArrow(race, "embedding binary, time double")
-    winners = first_of(leaders.orderBy("time").limit(2 * size).toArrow(), size)
-    return unit_vectors(winners["embedding"], width)
+    leaders = placed.mapInArrow(race, f"{placed.schema.toNullable().toDDL()}, time double")
+    return first_of(leaders.orderBy("time").limit(size).toArrow(), size)
