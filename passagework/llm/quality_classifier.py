@@ -36,6 +36,8 @@ _SHAPES = bytes.maketrans(
     b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * 128,
 )
 _BIAS = 0
+# Shards report their changes in whole multiples of this, which add up alike in any order.
+_UNIT = 2.0**-32
 
 
 class _Vectors(NamedTuple):
@@ -168,17 +170,15 @@ class FtrlTrainer:
         start = examples.sparkSession.sparkContext.broadcast(state)
 
         def train(rows: pa.Table) -> pa.Table:
-            z, n = self._train(rows, start.value) - start.value
+            z, n = np.rint((self._train(rows, start.value) - start.value) / _UNIT).astype(np.int64)
             changed = np.flatnonzero((z != 0) | (n != 0))
             return pa.table({"feature": changed, "z": z[changed], "n": n[changed]})
 
-        changes = examples.groupBy("shard").applyInArrow(train, "feature long, z double, n double")
-        # Decimals add up alike in any order.
-        sums = (F.sum(F.col(x).cast("decimal(28, 12)")).cast("double").alias(x) for x in "zn")
-        found = changes.groupBy("feature").agg(*sums).toArrow()
+        changes = examples.groupBy("shard").applyInArrow(train, "feature long, z long, n long")
+        found = changes.groupBy("feature").agg(*(F.sum(x).alias(x) for x in "zn")).toArrow()
         total = np.zeros_like(state)
         total[:, np.asarray(found["feature"])] = np.asarray(found["z"]), np.asarray(found["n"])
-        return total
+        return total * _UNIT
 
     def _train(self, rows: pa.Table, state: np.ndarray) -> np.ndarray:
         """Update ``z``, the adjusted sums of gradients, and ``n``, the sums of their squares."""
