@@ -34,9 +34,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, and the documents that held nothing else.
 
+    A much copied text is no boilerplate: its copies stay, and the next stage keeps one of them.
     ``n_chars`` follows the text. Texts that were null or blank already are passed on.
     """
-    cut = remove_boilerplate_lines(_packed(docs, "source", "text"))
+    cut = remove_boilerplate_lines(_packed(docs, "source", "text"), spare_copies=True)
     cut = cut.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))
     row = F.col("row").withField("text", F.col("text"))
     row = row.withField("n_chars", F.length("text").cast("long"))

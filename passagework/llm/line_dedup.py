@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from passagework.joins import Lookup
 from passagework.llm.corpus import (
     attach,
     column,
@@ -22,6 +23,9 @@ from passagework.llm.corpus import (
 # A site's boilerplate is filed under this many slots, so that a line is compared with little of it.
 _SLOTS = 256
 
+# Beside a page's own lines, fewer characters of frequent ones than this are no copied text.
+MIN_COPIED_CHARS = 256
+
 
 def host_of(url: Column) -> Column:
     """The lower-cased host of a URL, or null if it has none."""
@@ -37,28 +41,14 @@ def _slot(line_hash: Column) -> Column:
     return F.pmod(line_hash, F.lit(_SLOTS))
 
 
-def line_shares(docs: DataFrame, site: Column, text: Column, min_pages: int = 1) -> DataFrame:
-    """``site``, ``line_hash``, the ``pages`` with that line, and their ``share`` of the site's."""
-    pages = docs.select(site.alias("site"), text.alias("text"))
-    totals = save(pages.groupBy("site").agg(F.count("*").alias("site_pages")))
-    lines = F.array_remove(F.transform(F.split("text", "\n"), _trimmed), "")
-    hashes = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
-    counts = (
-        pages.select("site", F.explode(hashes).alias("line_hash"))
-        .groupBy("site", "line_hash")
-        .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min_pages)
-    )
-    counts = lookup(totals, "site").join(counts, salt=F.col("line_hash"))
-    return counts.withColumn("share", F.col("pages") / F.col("site_pages")).drop("site_pages")
-
-
 def remove_boilerplate_lines(
     docs: DataFrame,
     site: Column | str = "source",
     ratio: float = 0.02,
     min_pages: int = 3,
     text_column: str = "text",
+    *,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Drop each line that is on more than ``ratio`` of its site's pages, and on ``min_pages``.
 
@@ -66,35 +56,82 @@ def remove_boilerplate_lines(
     ``\\n`` and are compared without the white space around them. Replaces the text by its
     remaining lines, and adds ``n_lines`` and ``n_removed_lines``.
 
+    A text that a site holds in many copies is as frequent as a menu, and vanishes from all of them.
+    With ``spare_copies``, a line must be that frequent without the copies: the pages that consist
+    of frequent lines wholly, or mostly and to ``MIN_COPIED_CHARS``. These then lose only what the
+    site's other pages repeat, so that a later dedup can keep one of them.
+
     Every row is a page and is returned, repeated or not. A line counts once per page, and blank
     lines always stay. Rows without a site form one site. A null text stays null and has no lines.
     """
     if not 0 < ratio <= 1:
         raise ValueError("ratio must be above 0 and at most 1")
-    site, text = null_safe_key(column(site) if isinstance(site, str) else site), column(text_column)
+    site = null_safe_key(column(site) if isinstance(site, str) else site)
+    lines, kept = F.split(column(text_column), "\n"), spare_name(docs, "kept")
+    totals = save(docs.groupBy(site.alias("site")).agg(F.count("*").alias("site_pages")))
+
+    def without_lines_frequent_in(pages: DataFrame) -> DataFrame:
+        counts = _line_counts(pages, site, lines).where(F.col("pages") >= min_pages)
+        counts = lookup(totals, "site").join(counts, salt=F.col("line_hash"))
+        frequent = _filed(counts.where(F.col("pages") / F.col("site_pages") > ratio))
+        rows = attach(docs, site, frequent, kept)
+        return rows.withColumn(kept, _other_lines(lines, F.col(kept)["slots"]))
+
+    rows = without_lines_frequent_in(docs)
+    if spare_copies:
+        rows = without_lines_frequent_in(rows.where(~_is_copy(lines, F.col(kept))))
+    before, after = (F.coalesce(F.array_size(x), F.lit(0)).cast("long") for x in (lines, kept))
+    result = F.struct(
+        F.array_join(kept, "\n").alias(text_column),
+        before.alias("n_lines"),
+        (before - after).alias("n_removed_lines"),
+    )
+    return with_fields(rows, result).drop(kept)
+
+
+def _line_counts(pages: DataFrame, site: Column, lines: Column) -> DataFrame:
+    """``site``, ``line_hash``, and the number of ``pages`` with that line."""
+    filled = F.array_remove(F.transform("lines", _trimmed), "")
+    hashes = F.array_distinct(F.transform(filled, lambda line: F.xxhash64(line)))
+    return (
+        pages.select(site.alias("site"), lines.alias("lines"))
+        .select("site", F.explode(hashes).alias("line_hash"))
+        .groupBy("site", "line_hash")
+        .agg(F.count("*").alias("pages"))
+    )
+
+
+def _filed(frequent: DataFrame) -> Lookup:
+    """For each ``site``, its line hashes in a map of ``slots``."""
     per_site = save(
-        line_shares(docs, site, text, min_pages)
-        .where(F.col("share") > ratio)
-        .groupBy("site", _slot(F.col("line_hash")).alias("slot"))
+        frequent.groupBy("site", _slot(F.col("line_hash")).alias("slot"))
         .agg(F.collect_list("line_hash").alias("hashes"))
         .groupBy("site")
         .agg(F.collect_list(F.struct("slot", "hashes")).alias("slots"))
     )
-    filed = replace(per_site, rows=per_site.rows.withColumn("slots", F.map_from_entries("slots")))
-    boilerplate, kept = spare_name(docs, "boilerplate"), spare_name(docs, "kept")
+    maps = per_site.rows.withColumn("slots", F.map_from_entries("slots"))
+    return lookup(replace(per_site, rows=maps), "site")
+
+
+def _other_lines(lines: Column, slots: Column) -> Column:
+    """The ``lines`` that are not filed in ``slots``."""
 
     def stays(line: Column) -> Column:
         line_hash = F.xxhash64(_trimmed(line))
-        hashes = F.try_element_at(F.col(boilerplate)["slots"], _slot(line_hash))
+        hashes = F.try_element_at(slots, _slot(line_hash))
         return ~F.coalesce(F.array_contains(hashes, line_hash), F.lit(False))
 
-    lines = F.split(text, "\n")
-    rows = attach(docs, site, lookup(filed, "site"), boilerplate)
-    rows = rows.withColumn(kept, F.filter(lines, stays))
-    before, after = (F.coalesce(F.array_size(x), F.lit(0)).cast("long") for x in (lines, kept))
-    result = F.struct(
-        F.array_join(kept, "\n").alias(text_column),
-        before.alias("n_lines"),
-        (before - after).alias("n_removed_lines"),
-    )
-    return with_fields(rows, result).drop(boilerplate, kept)
+    return F.filter(lines, stays)
+
+
+def _is_copy(lines: Column, own_lines: Column) -> Column:
+    def chars(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0), lambda total, line: total + F.length(_trimmed(line)))
+
+    def judge(size: Column) -> Column:
+        own, copied = size["own"], size["all"] - size["own"]
+        return (own == 0) | (copied > own) & (copied >= MIN_COPIED_CHARS)
+
+    # As an array's only item, the sizes are worked out once however often the rule names them.
+    sizes = F.struct(chars(lines).alias("all"), chars(own_lines).alias("own"))
+    return F.exists(F.array(sizes), judge)

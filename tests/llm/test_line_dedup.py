@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from passagework.llm.line_dedup import host_of, remove_boilerplate_lines
-from tests.llm.support import collect_unharmed, table, with_clashing_columns
+from tests.llm.support import collect_unharmed, prose, table, with_clashing_columns
 from tests.support import plan_of
 
 PAGES = "doc_id long, source string, text string"
@@ -31,6 +31,19 @@ def test_a_line_goes_only_where_its_share_exceeds_the_ratio(spark, any_limits):
     assert sorted(results, key=repr) == sorted(((r[:2], expected[r]) for r in rows), key=repr)
 
 
+def test_spared_copies_lose_only_what_other_pages_repeat(spark, any_limits):
+    article = [prose(f"paragraph {n}", 30) for n in range(5)]
+    near_copies = [[*article[: n % 5], f"edit {n}", *article[n % 5 + 1 :]] for n in range(20)]
+    bodies = ["\n".join(lines) for lines in [*[article] * 20, *near_copies]]
+    bodies += [*["a short copied text"] * 20, *map(str, range(20))]
+    expected = [*((f"the site's menu\n{body}", body) for body in bodies), ("the site's menu", "")]
+    expected += [(None, None), ("", "")]
+    rows = [(number, "site", text) for number, (text, _) in enumerate(expected)]
+    docs = with_clashing_columns(table(spark, rows, PAGES))
+    found = collect_unharmed(remove_boilerplate_lines(docs, ratio=0.1, spare_copies=True))
+    assert [row.text for row in sorted(found)] == [text for _, text in expected]
+
+
 def test_hosts_of_urls(spark):
     hosts = {
         "HTTPS://user@WWW.Example.com:8080/a?b#c": "www.example.com",

@@ -44,6 +44,15 @@ def test_only_clean_documents_come_out_and_a_rerun_resumes(spark, tables, folder
     assert sorted(first) == sorted(again)
 
 
+def test_one_whole_document_is_left_of_copies_that_fill_a_third_of_a_source(spark, tables):
+    text = "\n".join(prose(f"paragraph {n}", 60) for n in range(6))
+    copies = {n: text if n < 550 else edited(text, n, 1) for n in range(500, 600)}
+    docs = documents(spark, {**CLEAN, **DECORATED, **copies}.items())
+    for stage in corpus_pipeline.strip_boilerplate, corpus_pipeline.keep_one_of_each_group:
+        docs = stage(spark, docs, tables)
+    assert {row.doc_id: row.text for row in docs.collect()} == {**CLEAN, 500: text}
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, tables, name, stage):
     pairs = [*enumerate(ODD_TEXTS, 400), *CLEAN.items(), (None, prose(-2, 60_000)), (1, CLEAN[1])]
