@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from passagework.functions.text import has_words
 from passagework.schemas import DOUBLE, INT, LONG, TEXT, struct
-from passagework.sources.files import Folder, arriving_files
+from passagework.sources.files import Folder, Listing, arriving_files
 from passagework.sources.filesystem import escape_glob
 from passagework.sources.versions import VersionedFolder
 
@@ -56,21 +56,31 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_hidden_shards(lines: DataFrame, folder: Folder) -> DataFrame:
-    is_missed = F.col("path").rlike(_HIDDEN) & ~F.col("path").rlike(_BOOKKEEPING)
-    shards = folder.find(lines.sparkSession, "*.json", "*.jsonl", where=is_missed)
+    shards = hidden_shards(lines.sparkSession, folder)
     if not shards.count:
         return lines
-    file = F.concat(F.lit(f"{folder.root}/"), "path")
-    text = F.when(F.col("fault").isNull(), F.col("content").cast("string"))
-    text = text.otherwise(F.raise_error(F.concat_ws(": ", file, "fault")))
-    pieces = folder.fetch_pieces(shards.rows, shards.tasks, b"\n")
-    return lines.union(pieces.select(file, F.explode(F.split(text, "\n"))))
+    failure = F.raise_error(F.concat_ws(": ", "file", "fault"))
+    line = F.when(F.col("fault").isNull(), F.col("line")).otherwise(failure)
+    return lines.union(shard_lines(folder, shards).select("file", line))
+
+
+def hidden_shards(spark: SparkSession, folder: Folder) -> Listing:
+    """The ``.json`` and ``.jsonl`` files that Spark's readers pass over for their names."""
+    is_missed = F.col("path").rlike(_HIDDEN) & ~F.col("path").rlike(_BOOKKEEPING)
+    return folder.find(spark, "*.json", "*.jsonl", where=is_missed)
+
+
+def shard_lines(folder: Folder, shards: Listing) -> DataFrame:
+    """``file`` and ``line`` for each line of ``shards``, or the ``fault`` that hid some of them."""
+    file = F.concat(F.lit(f"{folder.root}/"), "path").alias("file")
+    line = F.explode_outer(F.split(F.col("content").cast("string"), "\n")).alias("line")
+    return folder.fetch_pieces(shards.rows, shards.tasks, b"\n").select(file, line, "fault")
 
 
 def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files that appear in ``folder``, however old they are.
 
-    A stream reads each file once, so here a hidden name marks a file that is still being written.
+    Each file is read once. The ``hidden_shards`` are not among them.
     """
     return _named(arriving_files(spark).options(**_LINE_OPTIONS).text(escape_glob(folder)))
 

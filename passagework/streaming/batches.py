@@ -21,26 +21,32 @@ class Schedule:
     interval: str | None = None
     tidy_every: int = 50
 
+    def tidies_after(self, batch_number: int) -> bool:
+        return (batch_number + 1) % self.tidy_every == 0
+
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. After a failure, Spark delivers the last one again."""
+    """One micro-batch, or a ``part`` of it. After a failure, Spark delivers the last one again."""
 
     rows: DataFrame
     stream_id: str
     number: int
+    part: int = 0
 
     def has_appended(self, table: FolderTable) -> bool:
-        return table.properties().get(self._marker, -1) >= self.number
+        saved = table.properties()
+        last = saved.get(self._marker("batch"), -1), saved.get(self._marker("part"), 0)
+        return last >= (self.number, self.part)
 
-    def append_once(self, table: FolderTable, rows: DataFrame) -> None:
+    def append_once(self, table: FolderTable, rows: DataFrame, **properties) -> None:
         """Append ``rows`` unless this batch already has. The table commits that fact with them."""
         if not self.has_appended(table):
-            table.append(rows, **{self._marker: self.number})
+            markers = {self._marker("batch"): self.number, self._marker("part"): self.part}
+            table.append(rows, **markers, **properties)
 
-    @property
-    def _marker(self) -> str:
-        return f"last batch of {self.stream_id}"
+    def _marker(self, unit: str) -> str:
+        return f"last {unit} of {self.stream_id}"
 
 
 def ticks(spark: SparkSession) -> DataFrame:
@@ -60,7 +66,7 @@ def start(
     def on_batch(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(Batch(rows, stream_id or schedule.checkpoint, number))
-        if (number + 1) % schedule.tidy_every == 0:
+        if schedule.tidies_after(number):
             for table in tables:
                 table.merge_small_files()
 

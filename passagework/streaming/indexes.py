@@ -21,7 +21,8 @@ def follow_changes(
     """Apply arriving rows and deletes to a saved index, which stays searchable throughout.
 
     Incomplete rows go to the index's quarantine, and each batch adds a row to ``drift_history``.
-    Order, redelivery and restarts do not change the index.
+    Order, redelivery and restarts do not change the index. Whenever the stream tidies up, it folds
+    the index's layers, so that reading it does not slow down with every batch.
     """
     spark = inserts.sparkSession
     index, rejected = LiveIndex(spark, index_folder), quarantine(spark, index_folder)
@@ -32,6 +33,8 @@ def follow_changes(
         rows = changes.dropna(subset="insert_id").select(inserts.columns)
         batch.append_once(rejected, store_rows.incomplete(rows).dropDuplicates(["insert_id"]))
         index.apply(rows, changes.select(notifications.columns))
+        if schedule.tidies_after(batch.number):
+            index.fold_layers()
         verdict = index.health(max_drift).select("mean_drift", "rebuild").limit(1)
         batch.append_once(history, verdict.withColumn("batch", F.lit(batch.number).cast("long")))
 

@@ -1,5 +1,7 @@
 """Streams that keep chunks and vectors in step with arriving reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,10 +21,10 @@ from passagework.sources.files import Folder, Listing
 from passagework.sources.reports import read_reports
 from passagework.sources.tables import FolderTable, quarantine
 from passagework.sources.vector_store import VectorStore
+from passagework.streaming.arrivals import INSTALMENT_BYTES, Arrivals
 from passagework.streaming.batches import Batch, Schedule, start, ticks
 
 NOTIFIED_CHUNK = struct(CHUNK, event_id=LONG)
-_TAKEN_FILE = struct(path=TEXT, length=LONG, fault=TEXT, batch=TEXT)
 _PATH_STATE = struct(
     path=TEXT, event_time=TIME, event_id=LONG, event_type=TEXT, error=TEXT, detail=TEXT
 )
@@ -39,33 +41,21 @@ def index_arriving_files(
     chunking: Chunking = DEFAULT_CHUNKING,
     gate: quality.Gate = quality.LOCAL,
     policy: CallPolicy = IN_PROCESS,
+    instalment_bytes: int = INSTALMENT_BYTES,
 ) -> StreamingQuery:
     """Ingest, embed and store each report that appears in a folder, once per path.
 
-    Tasks list the folder for each batch. The new paths are noted before any work on them, so a
-    repeated batch takes the same files. Chunks whose tries at the model ran out go to the store's
-    ``set_aside``, where ``indexing.retry_set_aside`` finds them.
+    Tasks list the folder for each batch, and its new files are committed about ``instalment_bytes``
+    at a time. Chunks whose tries at the model ran out go to the store's ``set_aside``, where
+    ``indexing.retry_set_aside`` finds them.
     """
     folder, store = Folder.at(spark, input_folder), VectorStore.open(spark, store_folder)
     store.bind(embedder)
     unreadable = quarantine(spark, store_folder)
-    taken = FolderTable(spark, f"{store_folder}/files", _TAKEN_FILE)
-
-    def take_new_files(batch: Batch) -> Listing:
-        name = F.lit(f"{batch.stream_id}/{batch.number}")
-        if batch.has_appended(taken):
-            return Listing.of(taken.read().where(F.col("batch") == name).drop("batch"))
-        new = folder.find(spark, f"*{extractor.suffix}")
-        if taken.versions.current().paths:
-            new = Listing.of(new.rows.join(taken.read(), "path", "left_anti"))
-        if new.count:
-            batch.append_once(taken, new.rows.withColumn("batch", name))
-        return new
+    find = partial(folder.find, spark, f"*{extractor.suffix}")
+    arrivals = Arrivals(spark, store_folder, find, instalment_bytes)
 
-    def handle(batch: Batch) -> None:
-        files = take_new_files(batch)
-        if not files.count or batch.has_appended(store.table):
-            return
+    def index(batch: Batch, files: Listing) -> None:
         read = measure(read_reports(folder, files, [extractor], chunking), failed=F.count("error"))
         if read.facts["failed"]:
             batch.append_once(unreadable, failures(read.rows))
@@ -77,7 +67,12 @@ def index_arriving_files(
             store.set_aside.append(embedded.rows.dropna(subset="reason"))
         batch.append_once(store.table, embedded.rows.where("reason IS NULL").drop("reason"))
 
-    return start(ticks(spark), handle, schedule, [store.table, store.set_aside, unreadable, taken])
+    def handle(batch: Batch) -> None:
+        for part, files in arrivals.instalments(batch, store.table):
+            index(part, files)
+
+    tables = [store.table, store.set_aside, unreadable, arrivals.taken]
+    return start(ticks(spark), handle, schedule, tables)
 
 
 def follow_notifications(

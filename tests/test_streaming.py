@@ -14,8 +14,10 @@ from passagework.operators.answering import Answerer
 from passagework.plans.indexing import retry_set_aside
 from passagework.schemas import LOG_RECORD, NOTIFICATION, REQUEST, STORE_INSERT, STORE_ROW
 from passagework.sources.files import Folder
+from passagework.sources.reports import read_reports
 from passagework.sources.tables import FolderTable, quarantine
 from passagework.sources.vector_store import VectorStore
+from passagework.sources.versions import VersionedFolder
 from passagework.streaming import asking, batches, indexes, ingest, monitoring
 from tests.fakes import FaultyStorage, Journal, WatchedEmbedder, WatchedGenerator
 from tests.support import frame, prose, tuples, write_files
@@ -111,6 +113,52 @@ def test_a_stream_loses_no_file_to_its_name_and_no_chunk_to_a_quota(
     assert tuples(store.read(), "source") == sorted(zip([*words, "later.txt"]))
 
 
+def test_a_stop_within_a_backlog_keeps_its_finished_instalments(
+    spark, folder, tmp_path, catch_up, monkeypatch
+):
+    texts = {f"{word}.txt": prose(60, word) for word in "abcdefgh"}
+    reports = write_files(f"{folder}/in", {**texts, "bad.txt": b"\xff", "empty.txt": ""})
+    model, store = WatchedEmbedder(Journal(tmp_path / "calls")), VectorStore.open(spark, folder)
+    start = partial(ingest.index_arriving_files, spark, reports, folder, embedder=model)
+
+    def read_once(*arguments):
+        if store.table.versions.current().paths:
+            raise InterruptedError("stopped halfway")
+        return read_reports(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped halfway"):
+        patch.setattr(ingest, "read_reports", read_once)
+        catch_up(partial(start, instalment_bytes=500))
+    assert 0 < store.read().count() < len(texts)
+    catch_up(start)
+    assert tuples(store.read(), "source") == list(zip(texts))
+    assert model.texts() == list(texts.values())
+    assert tuples(quarantine(spark, folder).read(), "source") == [("bad.txt",), ("empty.txt",)]
+
+
+def test_folding_an_index_keeps_its_versions_and_deleted_reports(spark, folder, tmp_path, topic):
+    rows = [("a", 0, [1.0, 0.0]), ("a", 1, [0.0, 1.0])]
+    stored = frame(spark, rows, "source string, chunk_index long, embedding array<double>")
+    index = LiveIndex.build(stored, folder, width=2)
+    inserts, events = topic(STORE_INSERT), topic(NOTIFICATION)
+    schedule = batches.Schedule(str(tmp_path / "checkpoint"), tidy_every=2)
+
+    def deliver(number: int, minute: int, event_type: str, vectors: dict) -> None:
+        keyed = enumerate(vectors.items(), 10 * number)
+        inserts.send(*((n, at(minute), "id", *key, "", vector) for n, (key, vector) in keyed))
+        events.send((number, "b", event_type, at(number), at(number)))
+        indexes.follow_changes(inserts.stream, events.stream, folder, schedule).awaitTermination()
+
+    deliver(0, 5, "finalize", {("a", 0): [0.0, 1.0], ("a", 1): None, ("b", 0): [0.0, 2.0]})
+    deliver(1, 9, "delete", {("a", 0): [4.0, 3.0]})
+    (built,) = VersionedFolder(spark, folder).current().paths
+    assert len(VersionedFolder(spark, f"{built}/changes").current().paths) == 1
+    assert tuples(index.rows(), "source", "chunk_index", "added") == [("a", 0, True)]
+    deliver(2, 7, "finalize", {("a", 0): [0.0, 1.0]})
+    cells = tuples(index.health(), "centre", "members", "mean_cosine")
+    assert cells == [([0, 1], 1, pytest.approx(1)), ([1, 0], 1, pytest.approx(0.8))]
+
+
 def test_an_index_follows_inserts_deletes_and_restores(spark, folder, tmp_path, topic, catch_up):
     rows = [("a", 0, [1.0, 0.0]), ("a", 1, [2.0, 0.0]), ("b", 0, [0.0, 1.0]), ("b", 1, [0.0, 3.0])]
     stored = frame(spark, rows, "source string, chunk_index long, embedding array<double>")
@@ -226,6 +274,21 @@ def test_log_lines_shipped_twice_are_loaded_once(spark, folder, catch_up):
     assert tuples(quarantine(spark, f"{folder}/table").read(), "line") == [(line[:-1],)]
 
 
+def test_log_shards_with_hidden_names_are_loaded_once(spark, folder, tmp_path, catch_up):
+    lines = [json.dumps({"timestamp": at(minute).isoformat()}) for minute in range(4)]
+    root = write_files(f"{folder}/in", {"_t.jsonl": f"{lines[0]}\nstray", "_broken.jsonl": "{}"})
+    logs = Folder(f"file:{root}", FaultyStorage(Journal(tmp_path / "opened"), "broken"))
+    start = partial(monitoring.load_arriving_log_files, spark, logs, folder)
+    catch_up(start, crash=True)
+    write_files(root, {".u.json": lines[1], "_2025/v.jsonl": f"{lines[0]}\n{lines[2]}\n"})
+    write_files(root, {"_temporary/0/w.jsonl": lines[3], ".x.jsonl.tmp": lines[3]})
+    catch_up(start)
+
+    assert tuples(FolderTable(spark, folder).read(), "logged_at") == [(at(n),) for n in range(3)]
+    flaws = tuples(quarantine(spark, folder).read(), "line", "reason")
+    assert flaws == [(None, "unreadable"), ("stray", "not_one_json_object")]
+
+
 def test_only_its_load_time_makes_a_record_late(spark, folder, topic, catch_up):
     log = topic(LOG_RECORD)
     start = partial(monitoring.track_quality, log.stream, folder)
