@@ -8,12 +8,14 @@ segment, the new totals and the batch's number. A batch thus counts wholly or no
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from passagework.joins import KeyedBatch
 from passagework.llm.byte_bpe import ByteBpe
 from passagework.llm.corpus import save
 from passagework.sources.filesystem import escape_glob
 from passagework.sources.versions import Version, VersionedFolder
+from passagework.streaming.batches import Batch, Schedule, start
 
 GROUP = ["source", "lang", "tokenizer"]
 
@@ -23,10 +25,10 @@ _JOURNAL = f"doc_id long, {_GROUP_FIELDS}, n_tokens long, sign long"
 _TOTALS = f"{_GROUP_FIELDS}, n_documents long, n_tokens long"
 
 
-def count_tokens(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
-    """``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens``; a null text has none."""
+def count_tokens(docs: DataFrame, tokenizer: ByteBpe, *keep: str) -> DataFrame:
+    """``doc_id``, the ``GROUP``, ``n_tokens`` and the columns in ``keep``. Null texts are empty."""
     version, tokens = F.lit(tokenizer.version), tokenizer.count(F.col("text"))
-    return docs.select("doc_id", "source", "lang", version, tokens).toDF(*_COUNT)
+    return docs.select("doc_id", "source", "lang", version, tokens, *keep).toDF(*_COUNT, *keep)
 
 
 class TokenRollup:
@@ -45,9 +47,13 @@ class TokenRollup:
         return standing.withColumn("copy", F.explode(F.sequence(F.lit(1), "sign"))).select(_COUNT)
 
     def commit(
-        self, batch_id: int, counts: DataFrame | None = None, deleted: DataFrame | None = None
+        self,
+        batch_id: int,
+        counts: DataFrame | None = None,
+        deleted: DataFrame | None = None,
+        feed: str | None = None,
     ) -> bool:
-        """Apply a batch, unless one of this number was applied before. Tell if it was new.
+        """Apply a batch, unless its ``feed`` has sent this number before. Tell if it was new.
 
         First the documents whose ``doc_id`` is in ``deleted`` go, under every tokenizer; unknown
         ones are ignored. Then each row of ``counts`` is inserted, or revises the count, source and
@@ -55,8 +61,8 @@ class TokenRollup:
         tokenizer, the largest count wins. A null count is zero, and a null source, language or
         tokenizer is a group like any other. A row without an id is added and cannot be taken back.
         """
-        base = self.versions.current()
-        done = base.properties.get("batches", [])
+        base, marker = self.versions.current(), f"batches of {feed}" if feed else "batches"
+        done = base.properties.get(marker, [])
         if any(first <= batch_id <= last for first, last in done):
             return False
         nothing = self._read([], _JOURNAL)
@@ -71,9 +77,27 @@ class TokenRollup:
         updated = self._totals(base).union(signed).groupBy(GROUP).agg(*sums)
         updated.where("n_documents > 0").write.parquet(totals)
         paths = [totals, *base.paths[1:], journal]
-        self.versions.commit(base, paths, {"batches": _with_number(done, batch_id)})
+        self.versions.commit(base, paths, {marker: _with_number(done, batch_id)})
         return True
 
+    def follow(self, changes: DataFrame, tokenizer: ByteBpe, schedule: Schedule) -> StreamingQuery:
+        """Commit each micro-batch of a change feed, and now and then ``compact`` the journal.
+
+        ``changes`` are documents with ``is_deleted`` and a rising ``change_id``, and must arrive in
+        that order. A document's last change in a batch counts; of tied ones, a delete. A null
+        ``is_deleted`` is false, and a null ``change_id`` comes first.
+        """
+
+        def handle(batch: Batch) -> None:
+            counted = count_tokens(batch.rows, tokenizer, "change_id", "is_deleted")
+            last = _last_changes(save(counted.fillna(False, "is_deleted")).rows)
+            written, deleted = last.where("NOT is_deleted"), last.where("is_deleted")
+            self.commit(batch.number, written, deleted, batch.stream_id)
+            if schedule.tidies_after(batch.number):
+                self.compact()
+
+        return start(changes, handle, schedule, [])
+
     def compact(self) -> None:
         """Rewrite the journal as one segment, without the rows that cancel each other."""
         base, journal = self.versions.committed(), self.versions.new_segment()
@@ -104,6 +128,13 @@ class TokenRollup:
         return self._spark.read.schema(schema).parquet(*map(escape_glob, paths))
 
 
+def _last_changes(changes: DataFrame) -> DataFrame:
+    """Each document's last change, and all those without an id."""
+    change = F.struct("change_id", "is_deleted", "n_tokens", *GROUP)
+    last = changes.dropna(subset="doc_id").groupBy("doc_id").agg(F.max(change).alias("last"))
+    return last.select("doc_id", "last.*").unionByName(changes.where("doc_id IS NULL"))
+
+
 def _one_per_document(counts: DataFrame) -> DataFrame:
     """Journal rows for ``counts``. Equal rows without an id become one, signed by their number."""
     source, lang, tokenizer = (F.col(name).cast("string").alias(name) for name in GROUP)
