@@ -163,7 +163,11 @@ class FtrlTrainer:
         vector = text_function(vectors, "features array<int>, values array<float>")("text")
         turn = F.xxhash64("id", "label", "text").alias("turn")
         rows = rows.select(turn, "label", vector.alias("vector"))
-        return save(rows.select("turn", "label", "vector.*"))
+        examples = save(rows.select("turn", "label", "vector.*"))
+        if examples.count <= self.max_examples:
+            return examples
+        # Training skips repeated rows, but all repeats of one would first go to the same shard.
+        return save(examples.rows.dropDuplicates(["turn"]))
 
     def _epoch(self, examples: DataFrame, state: np.ndarray) -> np.ndarray:
         """The sum of the changes that the shards make to ``state``."""
