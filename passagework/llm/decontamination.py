@@ -9,21 +9,22 @@ Edits are counted in words. Case, punctuation and spacing are ignored, and in sc
 without spaces each character is a word.
 """
 
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from fractions import Fraction
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from passagework.llm.arrays import ranges, window_hashes
-from passagework.llm.corpus import Corpus, column, save, with_fields
+from passagework.llm.corpus import Corpus, column, save, spare_name, with_fields
 from passagework.llm.repeats import Spans
-from passagework.llm.texts import Texts, Words, small_batches
+from passagework.llm.texts import Texts, Words, small_batches, struct_of, text_function
 from passagework.session import ship_package
 
 BLOCK_BYTES = 16 << 20
@@ -85,7 +86,21 @@ class _PieceIndex:
         self.may_hold[hashes >> 64 - _FILTER_BITS] = True
 
     def matches(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        words, best = _plain_words(docs["text"]), {}
+        row, item, edits = self._search(docs["text"])
+        found = [docs["doc_id"].take(row), self.ids.take(item), self.sizes[item], edits]
+        return pa.record_batch(found, ["doc_id", "item_id", "item_words", "edits"])
+
+    def tally(self, texts: pa.Array) -> pa.StructArray:
+        """For each text, the number of ``items`` in it, and the least ``edits`` of any, or null."""
+        row, _, edits = self._search(texts)
+        items = np.bincount(row, minlength=len(texts))
+        least = np.full(len(texts), np.iinfo(np.int64).max)
+        np.minimum.at(least, row, edits)
+        return struct_of(items=items, edits=pa.array(least, mask=items == 0))
+
+    def _search(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, the item and the least edits of every match."""
+        words, best = _plain_words(texts), {}
         for pair, start, length in zip(*(values.tolist() for values in self._around_hits(words))):
             item = pair % len(self.ids)
             pattern = self.words[self.offsets[item] : self.offsets[item + 1]]
@@ -93,9 +108,7 @@ class _PieceIndex:
             if edits <= best.get(pair, self.budgets[item]):
                 best[pair] = edits
         row, item = np.divmod(np.fromiter(best, np.int64), len(self.ids))
-        found = [docs["doc_id"].take(row), self.ids.take(item), self.sizes[item]]
-        edits = np.fromiter(best.values(), np.int64)
-        return pa.record_batch([*found, edits], ["doc_id", "item_id", "item_words", "edits"])
+        return row, item, np.fromiter(best.values(), np.int64)
 
     def _around_hits(self, words: Words) -> Spans:
         """The stretches that could hold an item, with a number for each pair of text and item."""
@@ -112,6 +125,33 @@ class _PieceIndex:
         return Spans(*np.concatenate(found, axis=1)).merged()
 
 
+class _Blocks:
+    """The distinct items of a benchmark, in ``count`` blocks that each fit a broadcast."""
+
+    def __init__(self, benchmark: DataFrame, error_rate: float):
+        if not 0 <= error_rate < 1:
+            raise ValueError("error_rate must be at least 0 and below 1")
+        ship_package(benchmark.sparkSession)
+        text = F.make_valid_utf8("text").alias("text")
+        items = save(benchmark.select("item_id", text).distinct())
+        self._items, self._rate = items.rows, Fraction(error_rate).limit_denominator(10_000)
+        self.count = max(1, -(-items.bytes // BLOCK_BYTES))
+
+    def broadcast(self, number: int) -> Broadcast:
+        """The ``_PieceIndex`` of one block."""
+        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(self.count))
+        index = _PieceIndex(self._items.where(block == number).toArrow(), self._rate)
+        return self._items.sparkSession.sparkContext.broadcast(index)
+
+    def scan(self, search: Callable[[Broadcast], DataFrame]) -> DataFrame:
+        """All that ``search`` finds. Executors hold only one block at a time."""
+        found = []
+        for index in map(self.broadcast, range(self.count)):
+            found.append(save(search(index)).rows)
+            index.unpersist()
+        return reduce(DataFrame.union, found)
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -125,26 +165,15 @@ def find_leaks(
     rounded down. Texts and items without words match nothing. Ids are passed on as they are, null
     or not. A repeated document row is reported each time, and a repeated item row once.
     """
-    if not 0 <= error_rate < 1:
-        raise ValueError("error_rate must be at least 0 and below 1")
-    spark, rate = docs.sparkSession, Fraction(error_rate).limit_denominator(10_000)
-    ship_package(spark)
     text = F.make_valid_utf8(column(text_column)).alias("text")
     texts = docs.select(column(id_column).alias("doc_id"), text)
-    items = save(benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).distinct())
-    schema = StructType([texts.schema["doc_id"], items.rows.schema["item_id"]]).toNullable()
+    schema = StructType([texts.schema["doc_id"], benchmark.schema["item_id"]]).toNullable()
     schema = schema.add("item_words", LongType()).add("edits", LongType())
 
-    def scan(block: DataFrame) -> DataFrame:
-        index = spark.sparkContext.broadcast(_PieceIndex(block.toArrow(), rate))
-        found = texts.mapInArrow(lambda rows: map(index.value.matches, small_batches(rows)), schema)
-        saved = save(found).rows
-        index.unpersist()
-        return saved
+    def search(index: Broadcast) -> DataFrame:
+        return texts.mapInArrow(lambda rows: map(index.value.matches, small_batches(rows)), schema)
 
-    blocks = max(1, -(-items.bytes // BLOCK_BYTES))
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return reduce(DataFrame.union, (scan(items.rows.where(block == b)) for b in range(blocks)))
+    return _Blocks(benchmark, error_rate).scan(search)
 
 
 def flag_leaks(
@@ -156,17 +185,39 @@ def flag_leaks(
 ) -> DataFrame:
     """Add ``contaminated``, the ``n_items`` found, and the ``least_edits`` of any, or null.
 
-    Every row is returned and judged by its own text, also where ids are null or shared.
+    Every row is returned and judged by its own text, also where ids are null or shared. With a
+    benchmark of one block, rows are judged as they pass, in one scan and without a join. The finds
+    of several blocks are added up by id and joined back.
     """
-    corpus = Corpus.of(docs, id_column, text_column)
-    leaks = find_leaks(corpus.texts(), benchmark, error_rate, "doc").distinct()
-    per_doc = leaks.groupBy(F.col("doc_id").alias("doc"))
-    rows, found = corpus.with_facts(
-        save(per_doc.agg(F.count("*").alias("items"), F.min("edits").alias("edits")))
-    )
+    blocks, text = _Blocks(benchmark, error_rate), F.make_valid_utf8(column(text_column))
+
+    def tally(index: Broadcast) -> Column:
+        return text_function(lambda texts: index.value.tally(texts), "items long, edits long")(text)
+
+    if blocks.count == 1:
+        found = spare_name(docs, "facts")
+        rows = docs.withColumn(found, tally(blocks.broadcast(0)))
+    else:
+        rows, found = _with_summed_tallies(Corpus.of(docs, id_column, text_column), blocks, tally)
+    items = F.coalesce(F.col(found)["items"], F.lit(0))
     result = F.struct(
-        F.col(found).isNotNull().alias("contaminated"),
-        F.coalesce(F.col(found)["items"], F.lit(0)).alias("n_items"),
+        (items > 0).alias("contaminated"),
+        items.alias("n_items"),
         F.col(found)["edits"].alias("least_edits"),
     )
-    return with_fields(rows, result).drop(corpus.key, found)
+    return with_fields(rows, result).drop(found)
+
+
+def _with_summed_tallies(
+    corpus: Corpus, blocks: _Blocks, tally: Callable[[Broadcast], Column]
+) -> tuple[DataFrame, str]:
+    """The rows with a struct of their tally over all blocks, null if clean, and its name."""
+
+    def search(index: Broadcast) -> DataFrame:
+        tallies = corpus.rows.select(corpus.key, tally(index)).toDF("doc", "tally")
+        # Exploding a single value keeps the filter from being pushed down with a search of its own.
+        return tallies.select("doc", F.inline(F.array("tally"))).where("items > 0").distinct()
+
+    totals = F.sum("items").alias("items"), F.min("edits").alias("edits")
+    rows, name = corpus.with_facts(save(blocks.scan(search).groupBy("doc").agg(*totals)))
+    return rows.drop(corpus.key), name
