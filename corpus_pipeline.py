@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: filter, clean, dedup, decontaminate, encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of ``docs``. ``sf_dir`` holds ``labels`` and ``benchmark``.
+the last return the columns of ``docs``. ``sf_dir`` holds ``documents``, their ``labels``, and the
+``benchmark``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +26,13 @@ def _packed(docs: DataFrame, *needed: str) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier learned from the labels rejects. Null texts score as empty ones.
 
-    Without any labelled document, every score is one half and nothing is kept.
+    It learns from the folder's own documents, which the labels describe, so ``docs`` may be any
+    others. Where there is nothing to learn from, nothing is rejected.
     """
-    score = fit_quality_model(spark, docs, sf_dir).score(F.col("text"))
-    return docs.where(score >= MIN_QUALITY_SCORE)
+    model = fit_quality_model(spark, sf_dir)
+    if not model.weights.any():
+        return docs
+    return docs.where(model.score(F.col("text")) >= MIN_QUALITY_SCORE)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

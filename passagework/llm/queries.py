@@ -160,16 +160,16 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 4 == 2
 
 
-def fit_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
+def fit_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """A classifier learned from those labels of the folder that are not held out."""
     labels = read(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
-    return FtrlTrainer().fit(docs, labels)
+    return FtrlTrainer().fit(read(spark, data_dir, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the probability that it is of good quality, and the verdict that follows."""
     docs = read(spark, data_dir, "documents")
-    score = fit_quality_model(spark, docs, data_dir).score(F.col("text")).alias("score")
+    score = fit_quality_model(spark, data_dir).score(F.col("text")).alias("score")
     scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY_SCORE).cast("int"))
 

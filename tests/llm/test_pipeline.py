@@ -11,6 +11,7 @@ from tests.llm.support import (
     table,
     with_clashing_columns,
 )
+from tests.support import tuples
 
 ITEM = prose("item", 30)
 CLEAN = {n: prose(n, 120) for n in range(200)}
@@ -53,6 +54,14 @@ def test_one_whole_document_is_left_of_copies_that_fill_a_third_of_a_source(spar
     assert {row.doc_id: row.text for row in docs.collect()} == {**CLEAN, 500: text}
 
 
+def test_unlabelled_documents_are_judged_by_what_the_folder_teaches(spark, tables, tmp_path):
+    docs = documents(spark, [(900, prose(900, 120)), (901, prose(901, 120).replace(" ", "$$$ "))])
+    assert tuples(corpus_pipeline.keep_good_quality(spark, docs, tables), "doc_id") == [(900,)]
+    for name in "documents", "labels":
+        table(spark, [], TABLES[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).count() == 2
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, tables, name, stage):
     pairs = [*enumerate(ODD_TEXTS, 400), *CLEAN.items(), (None, prose(-2, 60_000)), (1, CLEAN[1])]
