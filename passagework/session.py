@@ -22,6 +22,10 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Without this, a long-running stream would keep the intermediate results of every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs outgrow the default of 100 generated classes and compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    # These jobs share one package, and a class loader for each session slows that compiling down.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Over TCP, every Python task waits for delayed packets. A socket's path must be short.
     "spark.python.unix.domain.socket.enabled": os.name == "posix",
     "spark.python.unix.domain.socket.dir": "/tmp",
