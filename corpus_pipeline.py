@@ -5,6 +5,8 @@ the last return the columns of ``docs``. ``sf_dir`` holds ``documents``, their `
 ``benchmark``.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,15 @@ from passagework.llm.decontamination import flag_leaks
 from passagework.llm.jaccard_join import drop_near_duplicates
 from passagework.llm.line_dedup import remove_boilerplate_lines
 from passagework.llm.queries import MIN_QUALITY_SCORE, fit_quality_model, read
-from passagework.session import scratch_folder
+from passagework.session import scratch_folder, setting
 from passagework.sources.tables import FolderTable
 
 
+def _small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Send Python less at a time. All stages share executors, which keep their largest buffers."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
+
+
 def _packed(docs: DataFrame, *needed: str) -> DataFrame:
     """The ``needed`` columns, and all columns in a struct ``row`` where no result replaces them."""
     return docs.select(*needed, F.struct("*").alias("row"))
@@ -29,7 +36,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     It learns from the folder's own documents, which the labels describe, so ``docs`` may be any
     others. Where there is nothing to learn from, nothing is rejected.
     """
-    model = fit_quality_model(spark, sf_dir)
+    with _small_batches(spark):
+        model = fit_quality_model(spark, sf_dir)
     if not model.weights.any():
         return docs
     return docs.where(model.score(F.col("text")) >= MIN_QUALITY_SCORE)
@@ -50,7 +58,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of near copies, and one of repeated rows. Blank texts stay."""
-    return drop_near_duplicates(docs)
+    with _small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +70,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``. ``text`` is decoded from the ids; a null turns empty."""
-    encoded = encode(docs, ByteBpe.load(spark), round_trip=True)
+    with _small_batches(spark):
+        encoded = encode(docs, ByteBpe.load(spark), round_trip=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
