@@ -5,6 +5,9 @@ the last return the columns of ``docs``. ``sf_dir`` holds ``documents``, their `
 ``benchmark``.
 """
 
+import argparse
+import json
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +19,8 @@ from passagework.llm.decontamination import flag_leaks
 from passagework.llm.jaccard_join import drop_near_duplicates
 from passagework.llm.line_dedup import remove_boilerplate_lines
 from passagework.llm.queries import MIN_QUALITY_SCORE, fit_quality_model, read
-from passagework.session import scratch_folder, setting
+from passagework.session import build_session, scratch_folder, setting
+from passagework.sources.filesystem import FileSystem
 from passagework.sources.tables import FolderTable
 
 
@@ -88,13 +92,37 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     """Apply the stages to ``documents``, writing each result as Parquet and reading it back.
 
     The results go to a scratch folder, or to ``folder``. Stages that have finished there are not
-    run again, so a stopped run goes on where it was.
+    run again, so a stopped run goes on where it was. Results of another ``sf_dir`` are refused.
     """
     folder = folder or scratch_folder(spark, "corpus")
+    origin = FileSystem(spark, sf_dir).qualify(sf_dir)
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = FolderTable(spark, f"{folder}/{name}")
-        if not result.versions.current().number:
-            result.overwrite(stage(spark, docs, sf_dir))
+        made_from = result.properties().get("origin")
+        if made_from is None:
+            result.overwrite(stage(spark, docs, sf_dir), origin=origin)
+        elif made_from != origin:
+            raise ValueError(f"{folder} holds the results of {made_from}, not of {origin}")
         docs = result.read()
     return docs
+
+
+def documents_left(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The number of documents after each stage that has finished in ``folder``."""
+    results = {name: FolderTable(spark, f"{folder}/{name}") for name, _ in STAGES}
+    return {name: rows.read().count() for name, rows in results.items() if rows.properties()}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("tables", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for each stage's result; a rerun resumes there")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    run(spark, options.tables, options.output)
+    print(json.dumps(documents_left(spark, options.output)))
+
+
+if __name__ == "__main__":
+    main()

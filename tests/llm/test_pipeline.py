@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 import corpus_pipeline
@@ -45,6 +47,29 @@ def test_only_clean_documents_come_out_and_a_rerun_resumes(spark, tables, folder
     assert sorted(first) == sorted(again)
 
 
+def test_a_stopped_run_goes_on_but_only_with_its_own_input(
+    spark, tables, folder, tmp_path, monkeypatch, capsys
+):
+    def halve(spark, docs, sf_dir):
+        return docs.where("doc_id < 100")
+
+    def stop(spark, docs, sf_dir):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, tables, folder)
+    assert corpus_pipeline.documents_left(spark, folder) == {"first": 100}
+
+    documents(spark, JUNK.items()).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ValueError, match="holds the results of"):
+        corpus_pipeline.run(spark, str(tmp_path), folder)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stop), ("second", halve)])
+    corpus_pipeline.main([f"{tables}/", folder])
+    assert json.loads(capsys.readouterr().out) == {"first": 100, "second": 100}
+
+
 def test_one_whole_document_is_left_of_copies_that_fill_a_third_of_a_source(spark, tables):
     text = "\n".join(prose(f"paragraph {n}", 60) for n in range(6))
     copies = {n: text if n < 550 else edited(text, n, 1) for n in range(500, 600)}
