@@ -64,11 +64,21 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.split(_with_plain_spaces(text), " "), "")
 
 
-def terms(text: Column) -> Column:
-    """The distinct runs of letters, marks and numbers, with A-Z in lower case. None for null."""
-    text = F.coalesce(text, F.lit(""))
+def lower_ascii(text: Column | str) -> Column:
+    """A-Z in lower case, and all else as it is. Text that is all ASCII takes a faster way."""
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(lowered)
+
+
+def all_terms(text: Column) -> Column:
+    """The runs of letters, marks and numbers in order, with A-Z in lower case. None for null."""
+    lowered = lower_ascii(F.coalesce(text, F.lit("")))
+    return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def terms(text: Column) -> Column:
+    """``all_terms`` without repeats."""
+    return F.array_distinct(all_terms(text))
 
 
 def has_words(text: Column | str) -> Column:

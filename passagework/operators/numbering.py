@@ -1,13 +1,34 @@
-"""Row numbers without a window, so that no table or group has to pass through one task."""
+"""Row numbers and ranks for which no table or group has to pass through one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagework.frames import materialize, measure, with_salt
 from passagework.joins import HeavyKeys
 
+# The winners of this many heats meet in the next one.
+HEATS_MERGED = 16
+
+
+def first_per_group(
+    rows: DataFrame, k: int, group: Sequence[str], order: Sequence[Column | str], heats: int
+) -> DataFrame:
+    """Each group's first ``k`` rows in ``order``, with their ``rank`` from 1.
+
+    A group is first ranked in ``heats`` separate parts. Their winners meet in ever fewer heats, so
+    no later task gets more than ``HEATS_MERGED`` times ``k`` rows of a group.
+    """
+    rows = rows.withColumn("_heat", F.spark_partition_id())
+    while True:
+        rows = rows.withColumn("_heat", F.col("_heat") % heats if heats > 1 else F.lit(0))
+        rank = F.row_number().over(Window.partitionBy(*group, "_heat").orderBy(*order))
+        rows = rows.withColumn("rank", rank).where(F.col("rank") <= k)
+        if heats <= 1:
+            return rows.drop("_heat")
+        heats = -(-heats // HEATS_MERGED)
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[str], ties: Sequence[str] = (), within: Sequence[str] = ()
