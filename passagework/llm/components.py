@@ -17,7 +17,7 @@ def smallest_reachable(links: DataFrame) -> Measured:
     links, roots = save(_downwards(links.toDF("a", "b"))), None
     while True:
         hooks = links.rows.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
-        trees = _flattened(save(hooks))
+        trees = flattened(save(hooks))
         if roots is None:
             roots = trees
         else:
@@ -43,8 +43,8 @@ def _moved(rows: DataFrame, name: str, trees: Measured) -> DataFrame:
     return moved.drop("parent")
 
 
-def _flattened(trees: Measured) -> Measured:
-    """Point every node at its root, halving the depth in each step."""
+def flattened(trees: Measured) -> Measured:
+    """Point every ``node`` of a forest at its ``root``, halving the depth in each step."""
     while True:
         jumped = save(_with_parent(trees.rows, "root", trees), moved=F.count("parent"))
         if not jumped.facts["moved"]:
