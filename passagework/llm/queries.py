@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from passagework.llm.bpe_encoding import encode
 from passagework.llm.byte_bpe import ByteBpe
+from passagework.llm.collocations import score_phrases, top_collocations
 from passagework.llm.decontamination import flag_leaks
 from passagework.llm.html_extraction import MainTextExtractor
 from passagework.llm.jaccard_join import near_duplicate_groups
+from passagework.llm.license_notices import NAMES
+from passagework.llm.license_scan import WORD, LicenseScanner
 from passagework.llm.line_dedup import remove_boilerplate_lines
 from passagework.llm.quality_classifier import FtrlTrainer, QualityModel
 from passagework.llm.quality_rules import QualityRules
+from passagework.llm.spelling_variants import spelling_variants
 from passagework.llm.substring_dedup import remove_repeated_passages
 from passagework.llm.suffix_dedup import remove_repeated_bytes
 from passagework.llm.token_counts import TokenRollup, count_tokens
@@ -29,6 +33,7 @@ TABLES = {
 MIN_QUALITY_SCORE = 0.7
 
 _WORD = r"'[^\x20\x09-\x0D]+'"
+LOWERED_TEXT_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -179,3 +184,95 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     extracted = MainTextExtractor().extract(read(spark, data_dir, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "n_blocks", "n_template_blocks")
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each long word of the documents with the far more usual spelling that it is a form of."""
+    return spelling_variants(read(spark, data_dir, "documents"))
+
+
+def spelling_groups_sql(occurrences: str) -> str:
+    """The groups of the words in a relation, whose near words are found by deleting letters."""
+    return f"""
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n FROM {occurrences}
+    WHERE length(word) >= 7 GROUP BY word HAVING n >= 2),
+gaps AS (
+    SELECT word, place, word[: place - 1] || word[place + 1 :] AS rest
+    FROM (SELECT word, unnest(range(1, length(word) + 1)) AS place FROM words)),
+near AS (
+    SELECT a.word, b.word AS other FROM gaps a JOIN gaps b USING (place, rest)
+    WHERE a.word <> b.word
+    UNION SELECT word, rest FROM gaps WHERE rest IN (SELECT word FROM words)
+    UNION SELECT rest, word FROM gaps WHERE rest IN (SELECT word FROM words)),
+best AS (
+    SELECT near.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS best, max(n) AS top
+    FROM near JOIN words ON other = words.word GROUP BY 1),
+forms AS (
+    SELECT word, n, coalesce(n_near, 0) AS n_near, if(top >= 10 * n, best, NULL) AS form,
+           if(top >= 10 * n, top, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)),
+rooted AS (
+    SELECT word, word AS root FROM forms WHERE form IS NULL
+    UNION ALL SELECT forms.word, root FROM forms JOIN rooted ON form = rooted.word)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN rooted USING (word)"""
+
+
+LATIN_WORDS_SQL = f"""(
+    SELECT doc_id, unnest(regexp_extract_all({LOWERED_TEXT_SQL}, '[a-zÀ-ÿ]+')) AS word
+    FROM documents)"""
+SPELLING_GROUPS_SQL = spelling_groups_sql(LATIN_WORDS_SQL)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the 2,000 phrases of two to four words whose parts are most rarely apart."""
+    return top_collocations(score_phrases(read(spark, data_dir, "documents")))
+
+
+TOP_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(
+        unnest(regexp_split_to_array({LOWERED_TEXT_SQL}, '[.,;:!?\x0A-\x0D]')), '[^ \x09]+') AS w
+    FROM documents),
+totals AS (SELECT lang, sum(len(w))::BIGINT AS n FROM pieces GROUP BY lang),
+counts AS (
+    SELECT lang, p, count(*) AS f
+    FROM (SELECT lang, unnest([w[i : i + size - 1] FOR i IN range(1, len(w) - size + 2)]) AS p
+          FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM pieces))
+    GROUP BY ALL HAVING f >= 30),
+extended AS (
+    SELECT lang, p[i : j] AS p, max(f) AS extension
+    FROM counts, range(1, 5) starts(i), range(1, 5) ends(j)
+    WHERE i < j AND j <= len(counts.p) AND j - i + 1 < len(counts.p) GROUP BY 1, 2),
+scored AS (
+    SELECT c.lang, c.p, c.f AS a, x.f AS l, y.f AS r, cut::INT AS cut,
+           (2000000 * c.f::HUGEINT // (x.f + y.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(p))) AS cut FROM counts) c
+    JOIN counts x ON x.lang = c.lang AND x.p = c.p[: cut]
+    JOIN counts y ON y.lang = c.lang AND y.p = c.p[cut + 1 :]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.p ORDER BY score, cut) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score, cut, coalesce(extension, 0) AS extension
+FROM (SELECT *, array_to_string(p, ' ') AS phrase FROM scored)
+JOIN totals USING (lang) LEFT JOIN extended USING (lang, p)
+WHERE 100 * coalesce(extension, 0) < 80 * a QUALIFY rank <= 2000"""
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: where it names a license, and the licenses whose notices it holds."""
+    scanned = LicenseScanner().scan(read(spark, data_dir, "documents").select("doc_id", "text"))
+    joined = {name: F.array_join(name, ",") for name in ("base_labels", "labels")}
+    return scanned.withColumns(joined).drop("text")
+
+
+NAMED_LICENSES_SQL = f"""
+WITH texts AS (SELECT doc_id, regexp_extract_all({LOWERED_TEXT_SQL}, '{WORD}') AS w FROM documents),
+places AS (
+    SELECT doc_id, label,
+           unnest([i FOR i IN range(len(w)) IF w[i + 1 : i + len(name)] = name]) AS place
+    FROM texts, (SELECT string_split(unnest({list(NAMES)}), ' ') AS name,
+                        unnest({list(NAMES.values())}) AS label))
+SELECT doc_id, any_value(len(w)) AS n_words, count(place) AS n_base, min(place) AS first_word,
+       max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN places USING (doc_id) GROUP BY doc_id"""

@@ -6,7 +6,9 @@ from passagework.llm import (
     decontamination,
     html_extraction,
     jaccard_join,
+    phrase_streams,
     quality_classifier,
+    spelling_variants,
     suffix_dedup,
 )
 
@@ -24,6 +26,9 @@ def cramped(monkeypatch, settings):
     monkeypatch.setattr(html_extraction, "COHORT_BYTES", 3000)
     monkeypatch.setattr(html_extraction, "MIN_COHORT_PAGES", 1)
     monkeypatch.setattr(quality_classifier, "SHARD_BYTES", 200_000)
+    monkeypatch.setattr(spelling_variants, "SHARD_LETTERS", 800)
+    monkeypatch.setattr(phrase_streams, "RUN_BYTES", 500)
+    monkeypatch.setattr(phrase_streams, "BLOCK_PHRASES", 11)
 
 
 @pytest.fixture(params=["roomy", "cramped"])

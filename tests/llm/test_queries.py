@@ -16,6 +16,8 @@ STATEMENTS = {
     queries.repeated_passages: queries.REPEATED_PASSAGES_SQL,
     queries.boilerplate_lines: queries.TEXTS_WITHOUT_BOILERPLATE_SQL,
     queries.near_duplicates: queries.NEAR_DUPLICATE_GROUPS_SQL,
+    queries.spelling_groups: queries.SPELLING_GROUPS_SQL,
+    queries.collocations: queries.TOP_COLLOCATIONS_SQL,
 }
 
 
@@ -88,3 +90,11 @@ def test_main_texts_are_the_articles(spark, sample_dir):
 
     expected = {page["page_id"]: article(page["html"]) for page in sample_rows(sample_dir, "pages")}
     assert dict(tuples(queries.main_texts(spark, sample_dir), "page_id", "text")) == expected
+
+
+def test_license_labels_add_versions_to_the_names(spark, sample_dir, texts):
+    labelled = queries.license_labels(spark, sample_dir)
+    assert_matches_sql(labelled.drop("labels", "score"), sample_dir, queries.NAMED_LICENSES_SQL)
+    for notice, label in ("CC BY-NC 4.0", "cc-by-nc-4.0"), ("License, version 3", "gpl-3.0"):
+        found = [label in labels.split(",") for _, labels in tuples(labelled, "doc_id", "labels")]
+        assert found == [notice in text for text in texts] and any(found)
