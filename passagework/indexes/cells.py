@@ -1,6 +1,7 @@
 """An inverted-file index: rows are laid out by nearest centre, and a search reads few cells."""
 
 import math
+from collections.abc import Callable
 from functools import cached_property, reduce
 
 import numpy as np
@@ -16,20 +17,23 @@ from passagework.functions.vectors import is_usable
 from passagework.joins import KeyedBatch
 from passagework.operators.blocks import DEFAULT_LIMITS, Limits
 from passagework.operators.centres import Centres, collect_slices
-from passagework.operators.clustering import fit_clusters
+from passagework.operators.clustering import SAMPLE_PER_CLUSTER, fit_clusters
 from passagework.operators.encodings import PackedVectors
 from passagework.operators.search import nearest
 from passagework.schemas import CHUNK_KEY, DOUBLE, INT, LONG, STORE_WIDTH, VECTOR, struct
 from passagework.session import limit_listing_tasks
 from passagework.sources.filesystem import escape_glob
-from passagework.sources.tables import parquet_writer
+from passagework.sources.tables import FolderTable, parquet_writer
 from passagework.sources.versions import VersionedFolder
 
 _CELL = struct(cell=INT, centre=VECTOR, members=LONG, mean_cosine=DOUBLE)
 _PROBES = struct(cell=ArrayType(INT), cosine=VECTOR)
 
-# Unless told otherwise, a search reads this many times the square root of the number of cells.
+# Unless told otherwise, a search reads the cells whose cosine is at least this share of the best
+# one, up to this many times the root of their number, and at least this many rows for each hit.
+_CLOSENESS = 0.5
 _EFFORT = 3
+_ROWS_PER_HIT = 30
 
 
 class CellIndex:
@@ -42,7 +46,7 @@ class CellIndex:
         self.width = self._version.properties["width"]
         self._encoding = PackedVectors(self.width)
         self._schema = StructType.fromJson(self._version.properties["schema"])
-        self._listed: list[DataFrame] = []
+        self._listed: dict[str, DataFrame] = {}
         limit_listing_tasks(spark)
 
     @classmethod
@@ -51,16 +55,23 @@ class CellIndex:
     ) -> "CellIndex":
         """Index the usable rows of ``store``, with all its columns, replacing any earlier index.
 
-        There are at most ``cells`` cells; by default, the square root of the number of rows.
+        There are at most ``cells`` cells; by default, the square root of the number of rows. The
+        centres are fitted to a sample and settled on all rows. ``store`` is read about five times
+        rather than copied, so save one that is costly to compute.
         """
-        spark = store.sparkSession
-        packed = measure(PackedVectors(width).pack(store))
-        clusters = fit_clusters(packed, cells or math.ceil(math.sqrt(packed.count)), width)
-        schema = packed.rows.schema.jsonValue()
+        spark, packed = store.sparkSession, PackedVectors(width).pack(store)
+        if store.count() <= (2 * SAMPLE_PER_CLUSTER) ** 2:
+            # So few rows are their own sample, which is read often enough to be worth a copy.
+            copy = measure(packed)
+            packed, count = copy.rows, copy.count
+        else:
+            count = packed.count()
+        clusters = fit_clusters(packed, count, cells or math.ceil(math.sqrt(count)), width)
+        schema = packed.schema.jsonValue()
         properties = {"width": width, "cells": clusters.directions.count, "schema": schema}
         with VersionedFolder(spark, folder).replacing(**properties) as segment:
             clusters.describe(spark).toDF(*_CELL.names).write.parquet(f"{segment}/cells")
-            write_by_cell(clusters.label(packed.rows), f"{segment}/rows")
+            write_by_cell(clusters.label(packed), f"{segment}/rows")
         return cls(spark, folder)
 
     def cells(self) -> DataFrame:
@@ -69,11 +80,13 @@ class CellIndex:
 
     def rows(self) -> DataFrame:
         """The packed rows, with whether they were ``added`` after the build, and their ``cell``."""
-        for segment in self._version.paths[len(self._listed) :]:
-            rows = self._read(segment, "rows", struct(self._schema, cell=INT))
-            added = F.lit(bool(self._listed)).alias("added")
-            self._listed.append(rows.select(*self._schema.names, added, "cell"))
-        return reduce(DataFrame.union, self._listed)
+        parts = (
+            self._rows_in(segment, struct(self._schema, cell=INT)).select(
+                *self._schema.names, F.lit(number > 0).alias("added"), "cell"
+            )
+            for number, segment in enumerate(self._version.paths)
+        )
+        return reduce(DataFrame.union, parts)
 
     def add(self, rows: DataFrame) -> int:
         """Index the usable rows with new keys and return their number. Nothing else is written."""
@@ -89,36 +102,48 @@ class CellIndex:
     def probe(self, questions: DataFrame, n_probe: int | None, min_rows: int = 0) -> DataFrame:
         """Add ``cell``: the ``n_probe`` cells nearest to each usable question, nearest first.
 
-        Further cells are listed until together they hold ``min_rows`` rows.
+        Without ``n_probe``, each question gets the cells that are close to it: few if it has a
+        clear subject, and more if not. Further cells are listed until they hold ``min_rows`` rows.
         """
         if n_probe is not None and n_probe < 1:
             raise ValueError(f"n_probe must be at least 1, not {n_probe}")
         questions = questions.where(is_usable("embedding", self.width))
-        if not self._centres.count:
+        centres, sizes = self._centres_and_sizes
+        if not centres.count:
             return questions.withColumn("cell", F.array(F.lit(0)))
-        least = n_probe or math.ceil(_EFFORT * math.sqrt(self._centres.count))
-        sizes = self._centres_and_sizes[1]
+        most = n_probe or math.ceil(_EFFORT * math.sqrt(centres.count))
+        enough = max(most, np.searchsorted(np.sort(sizes).cumsum(), min_rows) + 1)
 
         def with_slice(rows: DataFrame, shared: Broadcast) -> DataFrame:
             def nearest_cells(vectors: pa.Array, so_far: pa.Array) -> pa.Array:
-                first, centres = shared.value
-                units = linalg.unit_rows(linalg.to_matrix(vectors, centres.shape[1]))
-                numbers, chosen = np.arange(first, first + len(centres), dtype=np.int32), []
-                for part in linalg.slabs(len(units), len(centres)):
-                    for cosines, known in zip(units[part] @ centres.T, so_far[part]):
-                        cells = np.append(known["cell"].values, numbers)
-                        cosines = np.append(known["cosine"].values, cosines)
-                        ranked = np.argsort(-cosines)
-                        needed = np.searchsorted(sizes[cells[ranked]].cumsum(), min_rows) + 1
-                        ranked = ranked[: max(least, needed)]
-                        chosen.append((cells[ranked], cosines[ranked]))
-                return pa.array(chosen, so_far.type)
+                tree = shared.value
+                units = linalg.unit_rows(linalg.to_matrix(vectors, tree.vectors.shape[1]))
+                known = (np.asarray(lists.flatten()) for lists in so_far.flatten())
+                cells, cosines = (
+                    np.hstack([before.reshape(len(units), -1), found])
+                    for before, found in zip(known, tree.nearest(units, enough))
+                )
+                order = np.argsort(-cosines, axis=1, kind="stable")[:, :enough]
+                cells, cosines = (np.take_along_axis(table, order, 1) for table in (cells, cosines))
+                is_kept = np.ones(cells.shape, bool)
+                if tree.first + len(tree.vectors) == len(sizes):
+                    is_kept[:, most:] = False
+                    if n_probe is None:
+                        is_kept[:, 1:] &= cosines[:, 1:] >= _CLOSENESS * cosines[:, :1]
+                    is_kept |= sizes[cells].cumsum(axis=1) - sizes[cells] < min_rows
+                offsets = pa.array(np.append(0, is_kept.sum(axis=1).cumsum()), pa.int32())
+                lists = [pa.ListArray.from_arrays(offsets, x[is_kept]) for x in (cells, cosines)]
+                return pa.StructArray.from_arrays(lists, _PROBES.names)
 
             probes = F.arrow_udf(nearest_cells, _PROBES)("embedding", "cell")
             return rows.withColumn("cell", probes)
 
         unprobed = questions.withColumn("cell", F.struct(F.array(), F.array()).cast(_PROBES))
-        return self._centres.fold(unprobed, with_slice).withColumn("cell", F.col("cell.cell"))
+        return centres.fold(unprobed, with_slice).withColumn("cell", F.col("cell.cell"))
+
+    def probe_for_hits(self, questions: DataFrame, k: int, n_probe: int | None = None) -> DataFrame:
+        """``probe`` as a search for ``k`` hits does."""
+        return self.probe(questions, n_probe, min_rows=k if n_probe else _ROWS_PER_HIT * k)
 
     def search(
         self,
@@ -129,12 +154,17 @@ class CellIndex:
     ) -> DataFrame:
         """Each question's best ``k`` rows in its nearest cells, as ``nearest`` returns them.
 
-        Scores are exact. So are the hits once ``n_probe`` reaches the number of cells. By default
-        it is three times the square root of that number.
+        Scores are exact. So are the hits once ``n_probe`` reaches the number of cells.
         """
-        probed = self.probe(questions, n_probe, min_rows=k)
+        probed = self.probe_for_hits(questions, k, n_probe)
         return nearest(probed, self.rows(), k, self._encoding, within="cell", limits=limits)
 
+    def assignment_work(self) -> DataFrame:
+        """One row: the ``cells``, the ``rows``, and the dot products that placing a row takes."""
+        placed = self._centres.assign_counting(self.rows().select("embedding"))
+        cells = F.lit(self._centres.count).alias("cells")
+        return placed.agg(cells, F.count("*").alias("rows"), F.avg("products").alias("products"))
+
     def recall_curve(self, questions: DataFrame, k: int, n_probes: list[int]) -> DataFrame:
         """For each search effort, the mean share of rows that it reads and of true hits it finds.
 
@@ -174,6 +204,40 @@ class CellIndex:
             )
         )
 
+    def _learned(self, name: str, learn: Callable[[], np.ndarray]) -> np.ndarray:
+        """A small matrix that is learned once for each build, and saved with it."""
+        table = FolderTable(self._spark, f"{self._version.paths[0]}/{name}")
+        if not table.properties():
+            matrix = learn()
+            lines = pa.table({"line": range(len(matrix)), "values": linalg.to_lists(matrix)})
+            table.overwrite(self._spark.createDataFrame(lines).coalesce(1), width=matrix.shape[1])
+        lines = table.read().toArrow().sort_by("line")
+        return linalg.to_matrix(lines["values"], table.properties()["width"])
+
+    def _derived(
+        self, name: str, schema: StructType, derive: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Another form of the rows, which is derived once for the build and for each addition."""
+        parts = []
+        for segment in self._version.paths:
+            saved = VersionedFolder(self._spark, f"{segment}/{name}")
+            if not saved.current().number:
+                rows = derive(self._rows_in(segment, struct(self._schema, cell=INT)))
+                with saved.replacing() as folder:
+                    write_by_cell(rows.toDF(*schema.names), f"{folder}/rows")
+            parts.append(self._rows_in(*saved.current().paths, schema))
+        return reduce(DataFrame.union, parts)
+
+    def _sample(self, size: int) -> DataFrame:
+        """``embedding`` and ``cell`` of up to about ``size`` different vectors of the build."""
+        turn = F.pmod(F.xxhash64("embedding"), F.lit(max(1, -(-self._built_rows // size))))
+        chosen = self.rows().where(~F.col("added") & (turn == 0))
+        return chosen.select("embedding", "cell").distinct()
+
+    @property
+    def _built_rows(self) -> int:
+        return int(self._centres_and_sizes[1].sum())
+
     @property
     def _centres(self) -> Centres:
         return self._centres_and_sizes[0]
@@ -187,6 +251,12 @@ class CellIndex:
             sizes[np.asarray(cells["cell"])] = cells["members"]
         return centres, sizes
 
+    def _rows_in(self, segment: str, schema: StructType) -> DataFrame:
+        """Written rows never change, so their many folders are listed only once."""
+        if segment not in self._listed:
+            self._listed[segment] = self._read(segment, "rows", schema)
+        return self._listed[segment]
+
     def _read(self, segment: str, name: str, schema: StructType) -> DataFrame:
         return self._spark.read.schema(schema).parquet(escape_glob(f"{segment}/{name}"))
 

@@ -8,6 +8,10 @@ import pyarrow as pa
 # Number of values in the largest temporary matrix that a task builds at once.
 SLAB_VALUES = 1 << 22
 
+_DRAWS_PER_PICK = 4
+# Points at a smaller squared distance differ only by rounding.
+_SAME_POINT = 1e-11
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A double-precision matrix from non-null lists of ``width`` values each."""
@@ -71,3 +75,45 @@ def runs(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.argsort(labels, kind="stable")
     distinct, starts = np.unique(labels[order], return_index=True)
     return distinct, order, starts
+
+
+def angles(cosines: np.ndarray) -> np.ndarray:
+    """The angles that have these cosines, which rounding may have put beyond 1."""
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
+def sums_by_label(rows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct label in ascending order, the sum and the number of its rows."""
+    _, order, starts = runs(labels)
+    groups = np.split(order, starts[1:])
+    return np.array([rows[group].sum(axis=0) for group in groups]), np.diff([*starts, len(rows)])
+
+
+def directions_of(sums: np.ndarray) -> np.ndarray:
+    """``unit_rows`` of sums. Rows that cancel out have no direction, and any will do for them."""
+    return unit_rows(np.where(sums.any(axis=1, keepdims=True), sums, 1.0))
+
+
+def spread_rows(rows: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` different rows near to all others (greedy k-means++; Arthur, 2007).
+
+    Each is the best of a few that are drawn in proportion to their squared distance so far.
+    """
+    random, squares = np.random.default_rng(0), np.einsum("ij,ij->i", rows, rows)
+    chosen, gaps = [], np.full(len(rows), 4 * squares.max() + 1)
+    while len(chosen) < count and gaps.any():
+        drawn = random.choice(len(rows), _DRAWS_PER_PICK, p=gaps / gaps.sum())
+        left = np.minimum(gaps, squares[drawn, None] + squares - 2 * rows[drawn] @ rows.T)
+        best = left.sum(axis=1).argmin()
+        chosen.append(drawn[best])
+        gaps = np.where(left[best] > _SAME_POINT, left[best], 0)
+    return rows[chosen]
+
+
+def refined_directions(units: np.ndarray, centres: np.ndarray, steps: int) -> np.ndarray:
+    """Move each centre to the direction of its nearest unit rows, and drop those without any."""
+    for _ in range(steps):
+        parts = slabs(len(units), len(centres))
+        labels = np.concatenate([(units[part] @ centres.T).argmax(axis=1) for part in parts])
+        centres = directions_of(sums_by_label(units, labels)[0])
+    return centres

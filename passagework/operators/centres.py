@@ -1,12 +1,12 @@
 """Numbered unit vectors that tasks compare packed rows with, one slice of bounded size at a time.
 
-There is no limit to their number. Each further slice costs one more pass over the rows, which carry
-their best result so far through a checkpoint.
+A slice is broadcast as a ``CentreTree``, and there is no limit to their number. Each further one
+costs a pass over the rows, which carry their best result so far through a checkpoint. That result
+rules out most of the later trees.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,25 +17,19 @@ from pyspark.sql import functions as F
 from passagework import linalg
 from passagework.frames import materialize
 from passagework.functions.vectors import sum_vectors
+from passagework.operators.centre_tree import MAX_CENTRES, CentreTree
 from passagework.operators.encodings import PackedVectors
 from passagework.session import ship_package
 
 SLICE_BYTES = 256 << 20
 
-_UNPLACED = {"cluster": 0, "similarity": -2.0}
+_UNPLACED = {"cluster": 0, "similarity": -2.0, "products": 0}
 _SUMS = "cluster int, members long, cosines double, marked long, total array<double>"
 
 
-class Slice(NamedTuple):
-    """Consecutive centres, and the number of the first."""
-
-    first: int
-    vectors: np.ndarray
-
-
 def slice_size(width: int) -> int:
     """The number of centres in a full slice."""
-    return max(1, SLICE_BYTES // (8 * width))
+    return max(1, min(SLICE_BYTES // (8 * width), MAX_CENTRES))
 
 
 def collect_slices(rows: DataFrame, number: str, count: int, width: int) -> Iterator[pa.Table]:
@@ -61,7 +55,7 @@ class Centres:
         if not len(vectors):
             return self
         ship_package(spark)
-        shared = spark.sparkContext.broadcast(Slice(self.count, vectors))
+        shared = spark.sparkContext.broadcast(CentreTree(self.count, vectors))
         return Centres(self.width, (*self.slices, shared), self.count + len(vectors))
 
     def rows(self, spark: SparkSession) -> DataFrame:
@@ -70,17 +64,29 @@ class Centres:
 
         def unfold(batches):
             for index in (index for batch in batches for index in batch["id"].to_pylist()):
-                first, vectors = slices[index].value
-                numbers = np.arange(first, first + len(vectors), dtype=np.int32)
-                yield pa.record_batch({"cluster": numbers, "centre": linalg.to_lists(vectors)})
+                tree = slices[index].value
+                numbers = tree.first + np.arange(len(tree.vectors), dtype=np.int32)
+                yield pa.record_batch({"cluster": numbers, "centre": linalg.to_lists(tree.vectors)})
 
         indexes = spark.range(len(slices), numPartitions=max(1, len(slices)))
         return indexes.mapInArrow(unfold, "cluster int, centre array<double>")
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``cluster`` of highest cosine, the lowest of equals, and that ``similarity``."""
+        return self.assign_counting(rows).drop("products")
+
+    def assign_counting(self, rows: DataFrame) -> DataFrame:
+        """``assign``, with the number of dot ``products`` that each row took."""
         return self.fold(rows.withColumns({k: F.lit(v) for k, v in _UNPLACED.items()}), _improved)
 
+    def vectors(self, numbers: np.ndarray) -> np.ndarray:
+        """Within a task, the centres with these numbers, and zeros for those that do not exist."""
+        found = np.zeros((len(numbers), self.width))
+        for tree in (shared.value for shared in self.slices):
+            is_own = (numbers >= tree.first) & (numbers < tree.first + len(tree.vectors))
+            found[is_own] = tree.vectors[numbers[is_own] - tree.first]
+        return found
+
     def similarity(self, rows: DataFrame) -> DataFrame:
         """Set ``similarity`` to the cosine of each row to the centre of its given ``cluster``."""
         return self.fold(rows, _compared)
@@ -97,7 +103,7 @@ class Centres:
                 best = [np.full(len(units), value) for value in _UNPLACED.values()]
                 for shared in slices:
                     best = _closer(units, shared.value, *best)
-                yield units, *best, np.zeros(len(units))
+                yield units, *best[:2], np.zeros(len(units))
 
         return _added_up(rows.mapInArrow(lambda batches: _running_sums(place(batches)), _SUMS))
 
@@ -155,33 +161,35 @@ def _added_up(parts: DataFrame) -> DataFrame:
 
 
 def _closer(
-    units: np.ndarray, centres: Slice, cluster: np.ndarray, similarity: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    cluster, similarity = cluster.astype(np.int32), similarity.copy()
-    for part in linalg.slabs(len(units), len(centres.vectors)):
-        cosines = (units[part] @ centres.vectors.T).round(12)
-        is_closer = cosines.max(axis=1) > similarity[part]
-        cluster[part] = np.where(is_closer, centres.first + cosines.argmax(axis=1), cluster[part])
-        similarity[part] = np.maximum(similarity[part], cosines.max(axis=1))
-    return cluster, similarity
+    units: np.ndarray,
+    tree: CentreTree,
+    cluster: np.ndarray,
+    similarity: np.ndarray,
+    products: np.ndarray,
+) -> list[np.ndarray]:
+    found = tree.nearest(units, floors=similarity)
+    numbers, cosines = found.numbers[:, 0], found.cosines[:, 0]
+    cluster = np.where(cosines > similarity, numbers, cluster).astype(np.int32)
+    return [cluster, np.maximum(similarity, cosines), products + found.products]
 
 
 def _improved(rows: DataFrame, shared: Broadcast) -> DataFrame:
-    def improve(packed: pa.Array, cluster: pa.Array, similarity: pa.Array) -> pa.Array:
+    def improve(packed: pa.Array, *so_far: pa.Array) -> pa.Array:
         units = unit_vectors(packed, shared.value.vectors.shape[1])
-        best = _closer(units, shared.value, np.asarray(cluster), np.asarray(similarity))
+        best = _closer(units, shared.value, *map(np.asarray, so_far))
         return pa.StructArray.from_arrays(best, list(_UNPLACED))
 
-    best = F.arrow_udf(improve, "cluster int, similarity double")("embedding", *_UNPLACED)
+    schema = "cluster int, similarity double, products long"
+    best = F.arrow_udf(improve, schema)("embedding", *_UNPLACED)
     return rows.withColumn("_best", best).select(*rows.drop(*_UNPLACED).columns, "_best.*")
 
 
 def _compared(rows: DataFrame, shared: Broadcast) -> DataFrame:
     def compare(packed: pa.Array, cluster: pa.Array, similarity: pa.Array) -> pa.Array:
-        first, vectors = shared.value
-        line = np.asarray(cluster) - first
+        vectors, line = shared.value.vectors, np.asarray(cluster) - shared.value.first
         own = vectors.take(line, axis=0, mode="clip")
         cosines = linalg.paired_cosines(unit_vectors(packed, vectors.shape[1]), own)
         return pa.array(np.where((line >= 0) & (line < len(vectors)), cosines, similarity))
 
-    return rows.withColumn("similarity", F.arrow_udf(compare, "double")("embedding", *_UNPLACED))
+    compared = F.arrow_udf(compare, "double")("embedding", "cluster", "similarity")
+    return rows.withColumn("similarity", compared)

@@ -1,25 +1,23 @@
 """Spherical k-means (Dhillon and Modha, 2001) over packed vectors, by one method at every size.
 
-A pass over all rows draws candidates for seeds, each row with a chance that grows with its distance
-from the seeds so far (after Bahmani and others, 2012), and the most spread out of them are kept.
-Once there are enough, each pass assigns every row by a matrix product and sums the clusters.
+Tasks find the first centres in two levels, from a sample of ``SAMPLE_PER_CLUSTER`` rows for each.
+Every further pass assigns rows exactly, through a tree of the centres, and sums the clusters. The
+centres settle on the sample first, so that all rows are usually read just twice more.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework import linalg
-from passagework.frames import Measured
-from passagework.operators.centres import Centres, collect_slices, slice_size, unit_vectors
+from passagework.operators.centres import Centres, collect_slices
+from passagework.operators.seeding import sample_directions, seed_centres
+
+SAMPLE_PER_CLUSTER = 128
 
-_CANDIDATES_PER_SEED = 4
-_SAME_DIRECTION = 1e-11
 _MAX_PASSES = 100
 
 
@@ -69,25 +67,36 @@ class Clusters:
 
 
 def fit_clusters(
-    packed: Measured,
+    packed: DataFrame,
+    row_count: int,
     cluster_count: int,
     width: int,
     min_gain: float = 0.004,
     max_moved: float | None = None,
 ) -> Clusters:
-    """Refine at most ``cluster_count`` centres over ``packed`` rows until they are settled.
+    """Refine at most ``cluster_count`` centres over all ``packed`` rows until they are settled.
 
     Settled means that one more step, which has been tried, raises the mean cosine by less than
     ``min_gain`` and, if ``max_moved`` is given, moves at most that share of the rows.
     """
-    if packed.count == 0:
+    if row_count == 0:
         return Clusters(Centres(width), np.empty(0, np.int64), np.empty(0), Centres(width))
-    vectors = packed.rows.select("embedding")
-    current = _step(vectors, _seeds(vectors, cluster_count, width))
+    vectors, size = packed.select("embedding"), SAMPLE_PER_CLUSTER * cluster_count
+    sample = sample_directions(vectors, row_count, size, width)
+    centres = seed_centres(sample, cluster_count, width)
+    if row_count > 2 * size:
+        centres = _settled(sample.rows.select("embedding"), centres, min_gain).directions
+    return _settled(vectors, centres, min_gain, max_moved)
+
+
+def _settled(
+    vectors: DataFrame, centres: Centres, min_gain: float, max_moved: float | None = None
+) -> Clusters:
+    current = _step(vectors, centres)
     for _ in range(_MAX_PASSES):
         following = _step(vectors, current.directions, None if max_moved is None else current)
         gain = following.mean_cosine - current.mean_cosine
-        if gain < min_gain and following.moved <= (max_moved or 0) * packed.count:
+        if gain < min_gain and following.moved <= (max_moved or 0) * current.members.sum():
             return current
         current = following
     raise RuntimeError(f"the centres did not settle in {_MAX_PASSES} passes")
@@ -107,56 +116,5 @@ def _step(vectors: DataFrame, centres: Centres, previous: Clusters | None = None
         members[at], cosines[at] = part["members"], part["cosines"]
         moved += np.asarray(part["marked"]).sum()
         totals = linalg.to_matrix(part["total"], centres.width)
-        # Rows that cancel out have no direction, and any will do as well as another.
-        totals = np.where(totals.any(axis=1, keepdims=True), totals, 1.0)
-        directions = directions.extended(vectors.sparkSession, linalg.unit_rows(totals))
+        directions = directions.extended(vectors.sparkSession, linalg.directions_of(totals))
     return Clusters(centres, members, cosines, directions, moved)
-
-
-def _seeds(vectors: DataFrame, count: int, width: int) -> Centres:
-    """``count`` different directions of the rows, or all that there are."""
-    seeds = Centres(width)
-    while seeds.count < count:
-        size = min(_CANDIDATES_PER_SEED * (count - seeds.count), slice_size(width))
-        drawn = _draw(seeds.assign(vectors), size, width, len(seeds.slices))
-        if not len(drawn):
-            break
-        chosen = _farthest_first(drawn, math.ceil(size / _CANDIDATES_PER_SEED), width)
-        seeds = seeds.extended(vectors.sparkSession, chosen)
-    return seeds
-
-
-def _farthest_first(drawn: pa.Table, count: int, width: int) -> np.ndarray:
-    """Up to ``count`` candidates, each the farthest from all seeds before it."""
-    units, similarity = unit_vectors(drawn["embedding"], width), np.asarray(drawn["similarity"])
-    chosen = []
-    while len(chosen) < count and 1 - similarity.min() > _SAME_DIRECTION:
-        chosen.append(similarity.argmin())
-        similarity = np.maximum(similarity, units @ units[chosen[-1]])
-    return units[chosen]
-
-
-def _draw(placed: DataFrame, size: int, width: int, seed: int) -> pa.Table:
-    """Up to ``size`` placed rows, by a race in which rows far from their centre run faster.
-
-    A row's luck is a hash of its direction, so copies and multiples of a vector enter once. Each
-    task sends a few times its share of the winners.
-    """
-    share = min(size, math.ceil(8 * size / max(1, placed.rdd.getNumPartitions())))
-
-    def first_of(rows: pa.Table, count: int) -> pa.Table:
-        return rows.take(np.unique(np.asarray(rows["time"]), return_index=True)[1][:count])
-
-    def race(batches):
-        leaders = []
-        for batch in batches:
-            batch = batch.filter(1 - np.asarray(batch["similarity"]) > _SAME_DIRECTION)
-            directions = unit_vectors(batch["embedding"], width).round(9) + 0.0
-            luck = np.array([xxhash.xxh3_64_intdigest(row, seed) + 1.0 for row in directions])
-            time = -np.log(luck / 2**64) / (1 - np.asarray(batch["similarity"])) ** 2
-            entrants = pa.table(batch).append_column("time", pa.array(time))
-            leaders = [first_of(pa.concat_tables([*leaders, entrants]), share)]
-        return (batch for table in leaders for batch in table.to_batches())
-
-    leaders = placed.mapInArrow(race, f"{placed.schema.toNullable().toDDL()}, time double")
-    return first_of(leaders.orderBy("time").limit(size).toArrow(), size)

@@ -21,7 +21,7 @@ def group_into_topics(
 ) -> DataFrame:
     """Give each usable question a ``topic`` and its ``similarity`` to that topic's direction."""
     packed = measure(PackedVectors(width).pack(questions))
-    clusters = fit_clusters(packed, topics, width, max_moved=0.02)
+    clusters = fit_clusters(packed.rows, packed.count, topics, width, max_moved=0.02)
     grouped = clusters.directions.similarity(clusters.label(packed.rows))
     return grouped.withColumnRenamed("cluster", "topic").drop("embedding")
 

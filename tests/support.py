@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,3 +57,17 @@ def with_unit_vectors(rows: list[dict], width: int = 768) -> tuple[list[dict], n
     usable = [row for row in rows if is_usable(row["embedding"])]
     matrix = np.array([row["embedding"] for row in usable])
     return usable, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def clustered_vectors(count: int, subjects: int, noise: float, width: int = 32) -> np.ndarray:
+    """Unit vectors that scatter around some random subjects."""
+    random = np.random.default_rng(0)
+    centres = random.normal(size=(subjects, width))[random.integers(subjects, size=count)]
+    vectors = centres + random.normal(0, noise, centres.shape)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def vector_frame(spark: SparkSession, key: str, vectors: np.ndarray) -> DataFrame:
+    """The vectors as ``embedding``, numbered in the column ``key``."""
+    rows = pa.table({key: range(len(vectors)), "embedding": list(vectors)})
+    return spark.createDataFrame(rows).coalesce(3)

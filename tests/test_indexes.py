@@ -120,8 +120,9 @@ def test_the_default_effort_reads_a_small_part_and_finds_nine_in_ten(spark, fold
     )
     index = CellIndex.build(stored, folder, width=32)
     sizes = dict(tuples(index.cells(), "cell", "members"))
-    read = [sum(map(sizes.get, cells)) for (cells,) in tuples(index.probe(asked, None), "cell")]
-    assert 190 <= len(sizes) <= 200 and np.mean(read) < 0.25 * 40_000
+    probed = index.probe_for_hits(asked, 10)
+    read = [sum(map(sizes.get, cells)) for (cells,) in tuples(probed, "cell")]
+    assert 190 <= len(sizes) <= 200 and np.mean(read) < 0.1 * 40_000
     tenth = np.sort(vectors[:100] @ vectors[100:].T)[:, -10]
     hits = index.search(asked, 10).collect()
     assert sum(hit.score >= tenth[hit.query_id] - 1e-6 for hit in hits) >= 0.9 * 1000
