@@ -6,14 +6,15 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework import linalg
 from passagework.frames import materialize
 from passagework.functions.vectors import sum_vectors
 from passagework.operators.encodings import PackedVectors, Vectors
-from passagework.operators.search import nearest, score_pairs
+from passagework.operators.search import rescore
+from passagework.operators.selection import select_best
 from passagework.schemas import CHUNK_KEY, STORE_WIDTH
 from passagework.session import ship_package
 from passagework.sources.tables import FolderTable
@@ -75,15 +76,10 @@ class CodeIndex:
         short_list = max(k, short_list or max(200, self._rows // 1000))
         questions = questions.select("query_id", "embedding")
         codes = self.codes().withColumnRenamed("code", "embedding")
-        picked = nearest(questions, codes, short_list, self.encoding)
+        picked = select_best(questions, codes, short_list, self.encoding)
         pairs = materialize(picked.select("query_id", *_ROW))
-        scores = score_pairs(pairs, questions, _identified(store), self.encoding.width)
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), *_ROW)
-        return (
-            pairs.join(scores, pairs.columns)
-            .select("query_id", F.row_number().over(best_first).alias("rank"), *CHUNK_KEY, "score")
-            .where(F.col("rank") <= k)
-        )
+        hits = rescore(pairs, questions, _identified(store), k, self.encoding.width)
+        return hits.select("query_id", "rank", *CHUNK_KEY, "score")
 
 
 def _identified(store: DataFrame) -> DataFrame:

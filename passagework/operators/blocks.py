@@ -13,6 +13,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,10 @@ class Limits:
     broadcast_bytes: int = MAX_BROADCAST_BYTES
     tile_questions: int = 32768
     tile_rows: int = 16384
-    scans: int = 32
+    scans: int = 8
+
+    def call_for_tiles(self, asked: Measured) -> bool:
+        return asked.bytes > self.scans * self.broadcast_bytes
 
 
 DEFAULT_LIMITS = Limits()
@@ -92,7 +96,7 @@ class BlockJoin:
         ship_package(store.sparkSession)
         if asked.count == 0:
             return store.sparkSession.createDataFrame([], self.schema).limit(0)
-        if asked.bytes > self.limits.scans * self.limits.broadcast_bytes:
+        if self.limits.call_for_tiles(asked):
             return self._tile(asked, store)
         count = math.ceil(asked.bytes / self.limits.broadcast_bytes)
         # The questions are checkpointed, so every read numbers them alike.
@@ -118,15 +122,20 @@ class BlockJoin:
 
         def merged(results: list[pa.Table]) -> pa.Table:
             together = pa.concat_tables(results).combine_chunks()
-            return self.merge(together) if self.merge and len(results) > 1 else together
+            return self.merge(together) if len(results) > 1 else together
 
         def score(batches):
-            results = []
+            results, waiting = [], 0
             for batch in batches:
                 stored = Block(*self.encoding.usable(pa.table(batch)))
-                results += [self.kernel(*blocks) for blocks in meetings(stored)]
-                if results and sum(map(len, results)) > 2 * len(results[0]):
-                    results = [merged(results)]
+                for result in starmap(self.kernel, meetings(stored)):
+                    if not self.merge:
+                        yield from result.combine_chunks().to_batches()
+                        continue
+                    results.append(result)
+                    waiting += len(result)
+                    if waiting > 3 * len(results[0]):
+                        results, waiting = [merged(results)], 0
             if results:
                 yield from merged(results).to_batches()
 

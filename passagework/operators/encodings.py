@@ -22,6 +22,11 @@ class Vectors:
 
     width: int
 
+    @classmethod
+    def of(cls, given: "int | Vectors") -> "Vectors":
+        """An encoding, or plain arrays if only their width is given."""
+        return cls(given) if isinstance(given, int) else given
+
     def fits(self) -> Column:
         """Whether ``matrix`` can read a row's ``embedding``."""
         return F.array_size("embedding") == self.width
@@ -29,6 +34,10 @@ class Vectors:
     def matrix(self, column: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return linalg.to_matrix(column, self.width)
 
+    def scores(self, questions: np.ndarray, rows: pa.Table, matrix: np.ndarray) -> np.ndarray:
+        """The cosine between every question and every row that ``usable`` gave."""
+        return linalg.cosines(questions, matrix)
+
     def usable(self, table: pa.Table) -> tuple[pa.Table, np.ndarray]:
         """The rows whose vectors are finite and not zero, split from those vectors.
 

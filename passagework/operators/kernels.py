@@ -54,7 +54,12 @@ class BestRows:
 
     def merge(self, hits: pa.Table) -> pa.Table:
         """Each question's ``k`` best of the hits from several blocks."""
-        cost = -np.rint(hits["score"].to_numpy() * SCORE_STEPS)
+        order, ranking = self._ranked(hits)
+        return hits.take(order[_places_in_runs(ranking, 1) < self.k])
+
+    def _ranked(self, hits: pa.Table) -> tuple[np.ndarray, pa.Table]:
+        """The competing hits in order, and what they are ordered by: question, cost and payload."""
+        cost = -np.rint(hits["score"].to_numpy() * SCORE_STEPS).astype(np.int64)
         ranking = pa.table({"question": _group_labels(hits, self.keys), "cost": cost})
         for place, name in enumerate(self.payload):
             ranking = ranking.append_column(f"tie_{place}", hits[name])
@@ -63,9 +68,7 @@ class BestRows:
         if self.one_per:
             rivals = _group_labels(hits, [*self.keys, self.one_per])[order]
             order = order[np.sort(np.unique(rivals, return_index=True)[1])]
-        questions = ranking["question"].to_numpy()[order]
-        ranks = np.arange(len(order)) - np.searchsorted(questions, questions)
-        return hits.take(order[ranks < self.k])
+        return order, ranking.take(order)
 
     def _contenders(
         self, questions: np.ndarray, stored: np.ndarray, labels: np.ndarray | None
@@ -98,6 +101,29 @@ class BestRows:
         return np.partition(cost, k - 1, axis=1)[:, :k]
 
 
+class BestRowsAndTies(BestRows):
+    """``BestRows`` whose last payload column is a hash of wide columns that are fetched later.
+
+    A hash cannot settle a tie, so rows that equal the k-th in all else are kept too. Of copies of
+    one row, no more than ``k`` are.
+    """
+
+    def __call__(self, asked: Block, stored: Block) -> pa.Table:
+        alike = _group_labels(stored.rows, self.payload[:-1])
+        _, originals = np.unique(_group_labels(stored.rows, self.payload), return_index=True)
+        most_tied = np.bincount(alike)[np.bincount(alike[originals]) > 1].max(initial=1)
+        wider = BestRows(self.k + most_tied - 1, self.keys, self.payload, self.one_per)
+        if most_tied == 1:
+            return wider(asked, stored)
+        parts = (np.arange(len(asked))[part] for part in linalg.slabs(len(asked), 8 * wider.k))
+        return pa.concat_tables(self.merge(wider(asked.take(part), stored)) for part in parts)
+
+    def merge(self, hits: pa.Table) -> pa.Table:
+        order, ranking = self._ranked(hits)
+        rank, tied, copies = (_places_in_runs(ranking, count) for count in (1, -1, None))
+        return hits.take(order[(rank - tied < self.k) & (copies < self.k)])
+
+
 @dataclass(frozen=True)
 class Histogram:
     """For each question, its ``keys`` and the number of rows in each bucket of scores."""
@@ -128,6 +154,12 @@ class Histogram:
         return distinct.append_column("chunk_count", pa.array(totals))
 
 
+def _places_in_runs(rows: pa.Table, columns: int | None) -> np.ndarray:
+    """For sorted rows, how many earlier ones agree with each in that many first ``columns``."""
+    groups = _group_labels(rows, rows.column_names[:columns])
+    return np.arange(len(rows)) - np.unique(groups, return_index=True)[1][groups]
+
+
 def _group_labels(rows: pa.Table, names: list[str]) -> np.ndarray:
     """Numbers from 0 that are equal for the rows that agree in these columns."""
     groups = np.zeros(len(rows), np.int64)

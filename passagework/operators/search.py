@@ -4,27 +4,33 @@ Questions and stored rows take part only if their ``embedding`` has the expected
 and is not zero.
 """
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagework import linalg
-from passagework.frames import measure
+from passagework.frames import Measured, materialize, measure
 from passagework.functions.vectors import is_usable, ranking_score
 from passagework.joins import KeyedBatch, Lookup
 from passagework.models.embedders import Embedder
 from passagework.operators.blocks import DEFAULT_LIMITS, BlockJoin, Limits
 from passagework.operators.embedding import embed
 from passagework.operators.encodings import EmbeddedTexts, Vectors
-from passagework.operators.kernels import BestRows, Histogram
+from passagework.operators.kernels import BestRows, BestRowsAndTies, Histogram
+from passagework.operators.selection import rank_hits, select_best
 from passagework.schemas import DOUBLE, INT, LONG, STORE_WIDTH, struct
 from passagework.session import ship_package
 
 # What a hit says about its chunk, in the order that settles equal scores.
 PASSAGE = ["source", "chunk_index", "chunk_text"]
 
+# For a larger k, Spark no longer cuts a ranking short before its shuffle.
+MAX_RUNNING_K = 1000
+
 
 def nearest(
     questions: DataFrame,
@@ -45,31 +51,74 @@ def nearest(
     ``vectors`` is the width of the vectors, or their encoding. ``within`` names a column on which
     question and row must agree. Of rows that agree in the column ``one_per``, only the best counts.
 
-    Each task keeps a running best ``k`` per question, and only those are shuffled.
+    Each task keeps a running best ``k`` per question, and only those are shuffled. For many
+    questions, ``chunk_text`` and the columns after it stay behind, and are fetched for the winners.
+    A very large ``k`` is left to ``select_best``. The result is the same in all three ways.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    encoding = Vectors(vectors) if isinstance(vectors, int) else vectors
+    encoding = Vectors.of(vectors)
     keys = [name for name in questions.columns if name not in ("embedding", within)]
     payload = [name for name in store.columns if name != "embedding"]
-    schema = struct(questions.select(keys).schema, store.select(payload).schema, score=DOUBLE)
-    kernel = BestRows(k, keys, payload, one_per)
-    join = BlockJoin(kernel, schema.toNullable(), encoding, within, limits, kernel.merge)
-    asked = join.prepare(questions)
-    hits = join.run(asked, store)
-
-    def best(rows: DataFrame, count: int, *group: str) -> DataFrame:
-        window = Window.partitionBy(*group).orderBy(ranking_score(F.col("score")).desc(), *payload)
-        return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= count)
-
-    if one_per:
-        hits = best(hits, 1, *keys, one_per)
+    if k > MAX_RUNNING_K and not one_per:
+        pairs = select_best(questions, store, k, encoding, within=within, limits=limits)
+        hits = rank_hits(pairs, keys, payload, k)
+    else:
+        join = BlockJoin(BestRows(k, keys, payload, one_per), struct(), encoding, within, limits)
+        asked = join.prepare(questions)
+        is_bulk = limits.call_for_tiles(asked) or asked.count * k > limits.tile_rows
+        late = payload[payload.index("chunk_text") :] if "chunk_text" in payload[1:] else []
+        if is_bulk and late and (not one_per or late == [one_per]):
+            hits = first_hits(_with_late_columns(join, asked, store, late), k, keys, payload)
+        else:
+            hits = _running_best(join, asked, store, payload, F.row_number())
+    return hits.select(*keys, "rank", *payload, "score", (1 - F.col("score")).alias("distance"))
+
+
+def first_hits(
+    hits: DataFrame, k: int, keys: list[str], ties: list[str], rank: Column | None = None
+) -> DataFrame:
+    """The hits whose ``rank`` by score and ``ties``, by default their number, is at most ``k``."""
+    window = Window.partitionBy(*keys).orderBy(ranking_score(F.col("score")).desc(), *ties)
+    ranked = hits.withColumn("rank", (F.row_number() if rank is None else rank).over(window))
+    return ranked.where(F.col("rank") <= k)
+
+
+def _running_best(
+    join: BlockJoin, asked: Measured, store: DataFrame, ties: list[str], rank: Column
+) -> DataFrame:
+    kernel = join.kernel
+    k, keys = kernel.k, kernel.keys
+    sides = asked.rows.select(keys).schema, store.select(kernel.payload).schema
+    schema = struct(*sides, score=DOUBLE).toNullable()
+    hits = replace(join, schema=schema, merge=kernel.merge).run(asked, store)
+    if kernel.one_per:
+        hits = first_hits(hits, 1, [*keys, kernel.one_per], ties)
     # With fewer questions than cores, merge in two steps, so no task gets every block's hits.
     lanes = store.sparkSession.sparkContext.defaultParallelism // max(1, asked.count)
     if lanes > 1:
-        hits = best(hits.withColumn("_lane", F.spark_partition_id() % lanes), k, *keys, "_lane")
-    hits = best(hits, k, *keys)
-    return hits.select(*keys, "rank", *payload, "score", (1 - F.col("score")).alias("distance"))
+        hits = hits.withColumn("_lane", F.spark_partition_id() % lanes)
+        hits = first_hits(hits, k, [*keys, "_lane"], ties, rank)
+    return first_hits(hits, k, keys, ties, rank)
+
+
+def _with_late_columns(
+    join: BlockJoin, asked: Measured, store: DataFrame, late: list[str]
+) -> DataFrame:
+    """The winners and their ties at the cut, found with a hash in place of the ``late`` columns."""
+    k, keys, early = join.kernel.k, join.kernel.keys, join.kernel.payload[: -len(late)]
+    rest = F.xxhash64(*late, *map(F.isnull, late)).alias("_rest")
+    narrow = store.select(*early, *{join.within} & {*late}, rest, "embedding")
+    kernel = BestRowsAndTies(k, keys, [*early, "_rest"], join.kernel.one_per and "_rest")
+    hits = _running_best(replace(join, kernel=kernel), asked, narrow, early, F.rank())
+    hits = first_hits(hits, k, [*keys, *kernel.payload], [])
+    hits = materialize(hits.select(*keys, "score", F.struct(*kernel.payload).alias("_row")))
+
+    wanted = Lookup.of(hits.select("_row").distinct(), ["_row"])
+    rows = store.select(F.struct(*early, rest).alias("_row"), *late)
+    fetched = wanted.join(rows, "left_semi").dropDuplicates(["_row"])
+    found = Lookup.of(fetched, ["_row"]).join(hits, salt=F.xxhash64(*keys))
+    return found.select(*keys, "_row.*", *late, "score")
 
 
 def nearest_passages(
@@ -123,11 +172,24 @@ def score_histogram(
     )
 
 
+def rescore(
+    short_lists: DataFrame, questions: DataFrame, store: DataFrame, k: int, vectors: int | Vectors
+) -> DataFrame:
+    """Each question's first ``k`` of materialised pairs by their true ``score``, with ``rank``.
+
+    The pairs are as for ``score_pairs``, and one that is listed twice can take two ranks.
+    """
+    scores = score_pairs(short_lists, questions, store, vectors)
+    ties = short_lists.drop("query_id").columns
+    best = first_hits(scores, k, ["query_id"], ties)
+    return first_hits(short_lists.join(best, short_lists.columns), k, ["query_id"], ties)
+
+
 def score_pairs(
     pairs: DataFrame,
     questions: DataFrame,
     store: DataFrame,
-    width: int = STORE_WIDTH,
+    vectors: int | Vectors = STORE_WIDTH,
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Give each distinct listed pair the ``score`` of its question's best matching stored row.
@@ -137,29 +199,30 @@ def score_pairs(
     """
     ship_package(store.sparkSession)
     on = [name for name in pairs.columns if name != "query_id"]
-    asked = measure(questions.select("query_id", "embedding").where(is_usable("embedding", width)))
-    stored = store.select(*on, "embedding")
+    encoding, stored = Vectors.of(vectors), store.select(*on, "embedding")
+    usable = questions.where(is_usable("embedding", encoding.width))
+    asked = measure(usable.select("query_id", "embedding"))
     if asked.bytes <= limits.broadcast_bytes:
-        scores = _score_against_broadcast(pairs, asked.rows, stored, on, width)
+        scores = _score_against_broadcast(pairs, asked.rows, stored, on, encoding)
         return scores.groupBy(pairs.columns).agg(F.max("score").alias("score"))
 
     # Otherwise each pair is a question of its own, which searches only the rows that it names.
     named = F.to_json(F.struct(*on)).alias("_named")
     listed = Lookup(asked.rows, ["query_id"], is_small=False).join(pairs.dropna().distinct())
     sides = listed.select("*", named), stored.select(named, "embedding")
-    return nearest(*sides, 1, width, within="_named", limits=limits).select(*pairs.columns, "score")
+    best = nearest(*sides, 1, encoding, within="_named", limits=limits)
+    return best.select(*pairs.columns, "score")
 
 
 def _score_against_broadcast(
-    pairs: DataFrame, questions: DataFrame, store: DataFrame, on: list[str], width: int
+    pairs: DataFrame, questions: DataFrame, store: DataFrame, on: list[str], encoding: Vectors
 ) -> DataFrame:
-    plain = Vectors(width)
     shared = store.sparkSession.sparkContext.broadcast(questions.toArrow())
 
     def score(batches):
-        asked = linalg.unit_rows(plain.matrix(shared.value["embedding"]))
+        asked = linalg.unit_rows(linalg.to_matrix(shared.value["embedding"], encoding.width))
         for batch in batches:
-            stored, vectors = plain.usable(pa.table(batch))
+            stored, vectors = encoding.usable(pa.table(batch))
             vectors, norms = linalg.with_norms(vectors)
             askers = stored["askers"].combine_chunks()
             ids, rows = askers.flatten(), askers.value_parent_indices().to_numpy()
@@ -176,4 +239,4 @@ def _score_against_broadcast(
     known = pairs.join(F.broadcast(questions.select("query_id")), "query_id", "left_semi")
     askers = known.groupBy(on).agg(F.collect_set("query_id").alias("askers"))
     schema = struct(pairs.select(*on, "query_id").schema, score=DOUBLE).toNullable()
-    return Lookup.of(askers, on).join(store.where(plain.fits())).mapInArrow(score, schema)
+    return Lookup.of(askers, on).join(store.where(encoding.fits())).mapInArrow(score, schema)

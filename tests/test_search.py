@@ -7,12 +7,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from passagework import joins
 from passagework.functions.vectors import is_usable, is_zero
 from passagework.models.embedders import HashingEmbedder
 from passagework.operators.blocks import Block, BlockJoin, Limits
 from passagework.operators.embedding import embed
 from passagework.operators.encodings import PackedVectors, Vectors
-from passagework.operators.kernels import BestRows
+from passagework.operators.kernels import BestRows, BestRowsAndTies
 from passagework.operators.search import nearest, nearest_texts, score_histogram, score_pairs
 from passagework.schemas import DOUBLE, LONG, struct
 from tests.support import frame, plan_of, tuples
@@ -217,3 +218,41 @@ def test_few_questions_search_without_shuffling_the_store(questions, store):
         "Partial",
         "MapInArrow",
     ]
+
+
+# Each key has several texts with one direction, so the text decides most cuts.
+REVISED = [
+    (source, n % 3, text, [scale * value for value in vector])
+    for n, vector in enumerate(small_vectors(4, 12))
+    for source in ("hot", None)
+    for scale, text in enumerate(["b", None, "é", "b", "", f"text {n}", "b"], 1)
+]
+
+
+@pytest.mark.parametrize("limits", [Limits(tile_rows=1), TILED], ids=["broadcast", "tiled"])
+@pytest.mark.parametrize("k, one_per", [(1, None), (4, None), (4, "chunk_text")])
+def test_texts_that_are_fetched_late_still_settle_ties(
+    spark, questions, settings, monkeypatch, limits, k, one_per
+):
+    asked, stored = questions.drop("source"), frame(spark, REVISED, STORE, 3)
+    expected = tuples(nearest(asked, stored, k, 3, one_per=one_per).drop("score", "distance"))
+    scanned, run = [], BlockJoin.run
+
+    def watched_run(join, prepared, rows):
+        scanned.extend(rows.columns)
+        return run(join, prepared, rows)
+
+    monkeypatch.setattr(BlockJoin, "run", watched_run)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limits.broadcast_bytes)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 17})
+    hits = nearest(asked, stored, k, 3, one_per=one_per, limits=limits)
+    assert tuples(hits.drop("score", "distance")) == expected
+    assert "embedding" in scanned and "chunk_text" not in scanned
+
+
+def test_only_ties_at_the_cut_join_the_winners():
+    rows = pa.table({"key": [0] * 50 + [1] * 4 + [2] * 9, "hash": [7] * 50 + [*range(13)]})
+    stored = Block(rows, np.array([[1.0, 0.0]] * 50 + [[0.0, 1.0]] * 13))
+    kernel = BestRowsAndTies(2, ["id"], ["key", "hash"])
+    hits = kernel(Block(pa.table({"id": [0, 1]}), np.eye(2)), stored)
+    assert Counter(zip(hits["id"].to_pylist(), hits["key"].to_pylist())) == {(0, 0): 2, (1, 1): 4}
