@@ -1,10 +1,16 @@
 """Queries that build an index and search part of it. Tests compare them with exact search."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from passagework.indexes.bounded import BoundedIndex
 from passagework.indexes.cells import CellIndex
 from passagework.indexes.codes import CodeIndex
+from passagework.indexes.quantized import QuantizedIndex
 from passagework.joins import KeyedBatch
+from passagework.operators.search import PASSAGE
 from passagework.operators.store_rows import first_delivered
 from passagework.schemas import CHUNK_KEY
 from passagework.session import scratch_folder
@@ -51,3 +57,30 @@ def compressed_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     store = read_table(spark, data_dir, "vector_store")
     index = CodeIndex.build(store, scratch_folder(spark, "codes"))
     return index.search(read_table(spark, data_dir, "questions"), store, k)
+
+
+def index_assignment_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dot products that placing a row takes as an index grows from 16 cells to 1,024."""
+    sizes = (_cell_index(spark, data_dir, cells).assignment_work() for cells in (16, 128, 1024))
+    return reduce(DataFrame.union, sizes)
+
+
+def pruned_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each request's exactly nearest chunks, and the share of the store that it never scored."""
+    store = read_table(spark, data_dir, "vector_store").select(*PASSAGE, "doc_id", "embedding")
+    index = BoundedIndex.build(store, scratch_folder(spark, "index"))
+    found = index.search_exactly(read_requests(spark, data_dir, "embedding"), k)
+    skipped = (1 - F.col("scored") / F.col("rows")).alias("skipped_share")
+    hits = found.hits.join(found.work, "request_id")
+    return hits.select("request_id", "rank", "doc_id", *PASSAGE, "distance", skipped)
+
+
+def quantize_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored vector as 48 learned bytes, with what they decode to and how far that is off.
+
+    The standing questions search the codes, and the index keeps a record of their recall.
+    """
+    store = read_table(spark, data_dir, "vector_store").select(*CHUNK_KEY, "embedding")
+    index = QuantizedIndex.build(store, scratch_folder(spark, "index"))
+    index.record_quality(read_table(spark, data_dir, "questions"))
+    return index.decoded()
