@@ -7,40 +7,59 @@ file is passed over for its name or size, and a file that cannot be read becomes
 
 import errno
 import hashlib
+import io
+import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import cached_property, partial
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileSelector, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BooleanType
 
 from passagework.frames import MIN_TASK_BYTES, Measured, literal_rows, measure
-from passagework.schemas import LONG, TEXT, struct
-from passagework.session import limit_listing_tasks, ship_package
+from passagework.schemas import BYTES, LONG, TEXT, struct
+from passagework.session import ship_package
 from passagework.sources.filesystem import FileSystem, arrow_filesystem
 
 # Spark holds no larger value in a row. Text of any size can be read in pieces instead.
 MAX_FILE_BYTES = 2_000_000_000
 PIECE_BYTES = 32 << 20
 
-# A task hands the folders that it has not reached after this many back, to be shared out.
+# After listing this many folders, or asking for the lengths of this many files, a task hands the
+# names of all others back to be shared out.
 FOLDERS_PER_TASK = 1000
+LENGTHS_PER_TASK = 10_000
 
 _FILES_PER_TASK = 1000
 _BATCH_BYTES = 16 << 20
 _READ_ATTEMPTS = 3
-_STREAM_BATCH_BYTES = 512 << 30
 _NO_SUCH_FILE = (errno.ENOENT, errno.ENAMETOOLONG, errno.ELOOP)
 _STATUS = struct(length=LONG, fault=TEXT)
 _ENTRY = struct(struct(path=TEXT), _STATUS, is_left=BooleanType())
+_PIECE = struct(path=TEXT, fault=TEXT, content=BYTES)
+
+
+@dataclass(frozen=True)
+class Names:
+    """Which paths count: by glob ``patterns`` for their last part, and a regular expression.
+
+    Case matters. A folder that cannot be listed may hide any name, so it matches every pattern.
+    """
+
+    patterns: Sequence[str] = ("*",)
+    path_regex: str = ""
+
+    def accept(self, path: str) -> bool:
+        name = path.rpartition("/")[2]
+        fits = not name or any(fnmatchcase(name, pattern) for pattern in self.patterns)
+        return fits and bool(re.match(self.path_regex, path, re.DOTALL))
 
 
 @dataclass(frozen=True)
@@ -85,27 +104,25 @@ class Folder:
         self,
         spark: SparkSession,
         *patterns: str,
-        where: Column | None = None,
+        path_regex: str = "",
         below: DataFrame | None = None,
     ) -> Listing:
         """The files at any depth whose names match one of ``patterns``; case matters.
 
         A subfolder that cannot be listed gets a row too, with a path that ends in a slash. Such
-        paths may be given as ``below`` to list only them. ``where`` may narrow down the paths.
+        paths may be given as ``below`` to list only them. ``path_regex`` may narrow down the paths.
         """
-        budget = FOLDERS_PER_TASK
+        names, budgets = Names(patterns, path_regex), (FOLDERS_PER_TASK, LENGTHS_PER_TASK)
 
         def walk(batches):
-            folders = [path for batch in batches for path in batch["path"].to_pylist()]
-            for entries in batched(self._walk(folders, patterns, budget), 10_000):
+            paths = (path for batch in batches for path in batch["path"].to_pylist())
+            for entries in batched(self._walk(paths, names, *budgets), 10_000):
                 yield pa.RecordBatch.from_pylist(entries, to_arrow_schema(_ENTRY))
 
         folders = literal_rows(spark, [{"path": ""}], "path string") if below is None else below
         found = None
         while True:
-            entries = folders.mapInArrow(walk, _ENTRY)
-            entries = entries if where is None else entries.where(F.col("is_left") | where)
-            entries = _measure_files(entries, left=F.count("is_left"))
+            entries = _measure_files(folders.mapInArrow(walk, _ENTRY), left=F.count("is_left"))
             size, largest, left = (entries.facts[name] for name in ("size", "largest", "left"))
             files = entries.rows.where(F.col("is_left").isNull()).drop("is_left")
             level = Listing(files, entries.count - left, size, largest)
@@ -140,34 +157,76 @@ class Folder:
         pieces = files.withColumn("piece", F.explode(F.sequence(F.lit(0), last)))
         return self._read(pieces, tasks, partial(_piece, PIECE_BYTES, re.compile(b"[%s]" % breaks)))
 
+    def fetch_unpacked(self, files: DataFrame, tasks: int) -> DataFrame:
+        """``path``, ``fault`` and ``content`` for each piece of whole lines of compressed files."""
+
+        def pieces(path: str) -> Iterator[dict]:
+            storage, base = self._storage
+            try:
+                with storage.open_input_file(f"{base}/{path}") as file:
+                    text = io.BufferedReader(pa.input_stream(file, pa.Codec.detect(path).name))
+                    while content := text.read(PIECE_BYTES) + text.readline():
+                        yield {"path": path, "content": content}
+            except OSError as error:
+                yield {"path": path, "fault": ascii(error)}
+
+        def read(batches):
+            for path in (path for batch in batches for path in batch["path"].to_pylist()):
+                for piece in pieces(path):
+                    yield pa.RecordBatch.from_pylist([piece], to_arrow_schema(_PIECE))
+
+        return files.repartition(tasks).mapInArrow(read, _PIECE)
+
     def checksums(self, files: DataFrame, tasks: int) -> DataFrame:
         """Add each listed file's ``sha256``. Files of any size are hashed as they stream by."""
         digests = self._read(files, tasks, _digest)
         return digests.withColumn("sha256", F.lower(F.hex("content"))).drop("content")
 
+    def entries(self, folder: str) -> Iterator[dict]:
+        """Within a task, what lies directly in a subfolder, or that subfolder with its ``fault``.
+
+        Each entry has a ``path``, which for a folder ends in a slash, and a ``length`` if the
+        listing tells it. Mounted storage is read name by name, so its folders may be of any size.
+        """
+        storage, base = self._storage
+        try:
+            if isinstance(storage, LocalFileSystem):
+                with os.scandir(f"{base}/{folder}") as found:
+                    for entry in found:
+                        is_folder = os.path.isdir(entry) if entry.is_symlink() else entry.is_dir()
+                        name = os.fsencode(entry.name).decode(errors="replace")
+                        yield {"path": folder + name + "/" * is_folder}
+            else:
+                for entry in storage.get_file_info(FileSelector(f"{base}/{folder}")):
+                    path = folder + entry.base_name + "/" * (entry.type == FileType.Directory)
+                    yield {"path": path, "length": entry.size}
+        except OSError as error:
+            if not folder:
+                raise
+            yield {"path": folder, "length": None, "fault": ascii(error)}
+
+    def described(self, entry: dict) -> dict:
+        """Within a task, one of ``entries`` as a row of a ``Listing``."""
+        return entry if "length" in entry else entry | self._status(entry["path"])
+
     @cached_property
     def _storage(self) -> tuple:
         return self.connect(self.root)
 
-    def _walk(self, folders: list[str], patterns: tuple[str, ...], budget: int) -> Iterator[dict]:
-        storage, base = self._storage
-        for _ in range(budget):
-            if not folders:
-                return
-            folder = folders.pop()
-            try:
-                entries = storage.get_file_info(FileSelector(f"{base}/{folder}"))
-            except OSError as error:
-                if not folder:
-                    raise
-                yield {"path": folder, "fault": ascii(error)}
-                continue
-            for entry in entries:
-                if entry.type == FileType.Directory:
-                    folders.append(f"{folder}{entry.base_name}/")
-                elif any(fnmatchcase(entry.base_name, pattern) for pattern in patterns):
-                    yield {"path": folder + entry.base_name, "length": entry.size}
-        yield from ({"path": folder, "is_left": True} for folder in folders)
+    def _walk(
+        self, paths: Iterator[str], names: Names, folders: int, lengths: int
+    ) -> Iterator[dict]:
+        waiting = [({"path": path} for path in paths)]
+        while waiting:
+            for entry in waiting.pop():
+                if entry["path"][-1:] in ("", "/") and "fault" not in entry:
+                    if (folders := folders - 1) >= 0:
+                        waiting.append(self.entries(entry["path"]))
+                    else:
+                        yield {"path": entry["path"], "is_left": True}
+                elif names.accept(entry["path"]):
+                    is_done = "length" in entry or (lengths := lengths - 1) >= 0
+                    yield self.described(entry) if is_done else entry | {"is_left": True}
 
     def _status(self, path: str) -> dict:
         if "\0" in path or {"", ".", ".."} & set(path.split("/")):
@@ -208,15 +267,6 @@ class Folder:
         return files.repartition(tasks).mapInArrow(read, schema.toNullable())
 
 
-def arriving_files(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that takes every new file, in batches of bounded size.
-
-    By default Spark ignores a new file that is a week older than the newest, as copies often are.
-    """
-    limit_listing_tasks(spark)
-    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=_STREAM_BATCH_BYTES)
-
-
 def decode_file_uri(uri: Column) -> Column:
     """A file's plain path from the URI under which Spark lists it."""
     plain = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

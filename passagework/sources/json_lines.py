@@ -13,16 +13,23 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from passagework.functions.text import has_words
 from passagework.schemas import DOUBLE, INT, LONG, TEXT, struct
-from passagework.sources.files import Folder, Listing, arriving_files
+from passagework.sources.files import Folder, Listing, Names
 from passagework.sources.filesystem import escape_glob
 from passagework.sources.versions import VersionedFolder
 
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
-# Spark's readers pass over names that start with "_" or ".". Of those, only the folders in which
-# writers keep unfinished files and their own records really hold no data.
-_HIDDEN = r"(^|/)(\.|_[^/=]*(/|\z))"
-_BOOKKEEPING = r"(^|/)(_temporary|_versions|_spark_metadata|\.spark-staging[^/]*)/"
+# Spark's readers pass over names that start with "_" or ".". Of those, only the markers, checksums
+# and unfinished files of known writers really hold no data.
+_HIDDEN = r"(.*/)?(\.|_[^/=]*(/|\Z))"
+_BOOKKEEPING = (
+    r"(.*/)?((_temporary|_versions|_spark_metadata|\.spark-staging[^/]*|_failed/data)/"
+    r"|(_SUCCESS|_metadata|_common_metadata|_(started|committed)_\d+"
+    r"|\.[^/]*\.(crc|tmp)|[^/]*\._COPYING_)\Z)"
+)
+SHARDS = Names(path_regex=f"(?!{_BOOKKEEPING})")
+
+_COMPRESSED = r"\.(gz|bz2|zst|lz4)\z"
 
 # The variant types that each declared type accepts. A number with a fraction is no integer.
 _JSON_TYPES = {TEXT: "STRING", INT: "BIGINT", LONG: "BIGINT", DOUBLE: "BIGINT|DECIMAL|DOUBLE"}
@@ -47,7 +54,7 @@ class Validated:
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file`` and ``line`` of every line below ``folder``, or in its latest version.
 
-    A file with a hidden name is read too if it ends in ``.json`` or ``.jsonl``.
+    Every file is read whatever its name, except the bookkeeping of known writers.
     """
     paths = VersionedFolder(spark, folder).current().paths
     reader = spark.read.options(**_LINE_OPTIONS)
@@ -56,7 +63,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_hidden_shards(lines: DataFrame, folder: Folder) -> DataFrame:
-    shards = hidden_shards(lines.sparkSession, folder)
+    shards = folder.find(lines.sparkSession, "*", path_regex=SHARDS.path_regex + _HIDDEN)
     if not shards.count:
         return lines
     failure = F.raise_error(F.concat_ws(": ", "file", "fault"))
@@ -64,25 +71,15 @@ def _with_hidden_shards(lines: DataFrame, folder: Folder) -> DataFrame:
     return lines.union(shard_lines(folder, shards).select("file", line))
 
 
-def hidden_shards(spark: SparkSession, folder: Folder) -> Listing:
-    """The ``.json`` and ``.jsonl`` files that Spark's readers pass over for their names."""
-    is_missed = F.col("path").rlike(_HIDDEN) & ~F.col("path").rlike(_BOOKKEEPING)
-    return folder.find(spark, "*.json", "*.jsonl", where=is_missed)
-
-
 def shard_lines(folder: Folder, shards: Listing) -> DataFrame:
     """``file`` and ``line`` for each line of ``shards``, or the ``fault`` that hid some of them."""
+    is_compressed = F.col("path").rlike(_COMPRESSED)
+    pieces = folder.fetch_pieces(shards.rows.where(~is_compressed), shards.tasks, b"\n")
+    unpacked = folder.fetch_unpacked(shards.rows.where(is_compressed), shards.tasks)
     file = F.concat(F.lit(f"{folder.root}/"), "path").alias("file")
-    line = F.explode_outer(F.split(F.col("content").cast("string"), "\n")).alias("line")
-    return folder.fetch_pieces(shards.rows, shards.tasks, b"\n").select(file, line, "fault")
-
-
-def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files that appear in ``folder``, however old they are.
-
-    Each file is read once. The ``hidden_shards`` are not among them.
-    """
-    return _named(arriving_files(spark).options(**_LINE_OPTIONS).text(escape_glob(folder)))
+    text = F.ltrim(F.col("content").cast("string"), F.lit("\N{BYTE ORDER MARK}"))
+    line = F.explode_outer(F.split(text, "\n")).alias("line")
+    return unpacked.union(pieces.select(unpacked.columns)).select(file, line, "fault")
 
 
 def _named(text: DataFrame) -> DataFrame:

@@ -1,58 +1,36 @@
-"""Which files a stream has taken, where tasks list its folder rather than Spark's file source."""
+"""The new files of a batch, in parts that are committed one by one."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from passagework.schemas import LONG, TEXT, struct
 from passagework.sources.files import Listing
 from passagework.sources.tables import FolderTable
 from passagework.streaming.batches import Batch
 
 INSTALMENT_BYTES = 64 << 30
 
-_TAKEN_FILE = struct(path=TEXT, length=LONG, fault=TEXT, batch=TEXT)
 
-
-class Arrivals:
-    """Gives each path that ``find`` lists to one batch, and notes that in the table ``taken``."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_folder: str,
-        find: Callable[[], Listing],
-        instalment_bytes: int = INSTALMENT_BYTES,
-    ):
-        self.taken = FolderTable(spark, f"{output_folder}/files", _TAKEN_FILE)
-        self._find, self._instalment_bytes = find, instalment_bytes
-
-    def files_of(self, batch: Batch) -> Listing:
-        """The new files. They are noted before any work, so a repeated batch gets the same ones."""
-        name = F.lit(f"{batch.stream_id}/{batch.number}")
-        if batch.has_appended(self.taken):
-            return Listing.of(self.taken.read().where(F.col("batch") == name).drop("batch"))
-        new = self._find()
-        if new.count and self.taken.versions.current().paths:
-            new = Listing.of(new.rows.join(self.taken.read(), "path", "left_anti"))
-        if new.count:
-            parts = max(1, -(-new.bytes // self._instalment_bytes))
-            batch.append_once(self.taken, new.rows.withColumn("batch", name), parts=parts)
-        return new
-
-    def instalments(self, batch: Batch, output: FolderTable) -> Iterator[tuple[Batch, Listing]]:
-        """The new files in parts of about ``instalment_bytes``, except those already in ``output``.
-
-        A backlog is thus committed bit by bit, and a stop repeats only the part that was running.
-        """
-        files = self.files_of(batch)
-        count = self.taken.properties().get("parts", 1) if files.count else 0
-        turn = F.pmod(F.xxhash64("path"), F.lit(count))
-        for number in range(count):
-            part = replace(batch, part=number)
-            if not part.has_appended(output):
-                some = files if count == 1 else Listing.of(files.rows.where(turn == number))
-                if some.count:
-                    yield part, some
+def file_instalments(
+    batch: Batch, output: FolderTable, instalment_bytes: int = INSTALMENT_BYTES
+) -> Iterator[tuple[Batch, Listing]]:
+    """The batch's files in parts of about ``instalment_bytes``, except those already in ``output``.
+
+    A backlog is thus committed bit by bit, and a stop repeats only the part that was running. The
+    number of parts is noted first, so a replay cuts alike even under another setting.
+    """
+    files = Listing.of(batch.rows)
+    if not files.count:
+        return
+    marker = f"parts of {batch.stream_id}"
+    number, count = output.properties().get(marker, (None, None))
+    if number != batch.number:
+        count = max(1, -(-files.bytes // instalment_bytes))
+        output.set_properties(**{marker: (batch.number, count)})
+    turn = F.pmod(F.xxhash64("path"), F.lit(count))
+    for part in (replace(batch, part=number) for number in range(count)):
+        if not part.has_appended(output):
+            some = files if count == 1 else Listing.of(files.rows.where(turn == part.part))
+            if some.count:
+                yield part, some

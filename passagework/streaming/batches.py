@@ -3,11 +3,15 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from passagework.session import setting
 from passagework.sources.tables import FolderTable, Table
 
+# Without this, a Python source that is to catch up and stop only replays an interrupted batch.
+_CATCH_UP_WITH_ANY_SOURCE = "spark.sql.streaming.triggerAvailableNowWrapper.enabled"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -49,11 +53,6 @@ class Batch:
         return f"last {unit} of {self.stream_id}"
 
 
-def ticks(spark: SparkSession) -> DataFrame:
-    """A stream with one batch for every trigger, for a job that finds its own input."""
-    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-
-
 def start(
     stream: DataFrame,
     handle: Callable[[Batch], None],
@@ -72,4 +71,5 @@ def start(
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(on_batch)
-    return writer.option("checkpointLocation", schedule.checkpoint).start()
+    with setting(stream.sparkSession, _CATCH_UP_WITH_ANY_SOURCE, "true"):
+        return writer.option("checkpointLocation", schedule.checkpoint).start()

@@ -1,7 +1,5 @@
 """Streams that keep chunks and vectors in step with arriving reports."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,12 +15,13 @@ from passagework.operators.embedding import try_embed
 from passagework.operators.extraction import failures
 from passagework.plans import maintenance
 from passagework.schemas import CHUNK, CHUNK_KEY, LONG, TEXT, TIME, struct
-from passagework.sources.files import Folder, Listing
+from passagework.sources.discovery import DEFAULT_SHARDING, Sharding, watch_folder
+from passagework.sources.files import Folder, Listing, Names
 from passagework.sources.reports import read_reports
 from passagework.sources.tables import FolderTable, quarantine
 from passagework.sources.vector_store import VectorStore
-from passagework.streaming.arrivals import INSTALMENT_BYTES, Arrivals
-from passagework.streaming.batches import Batch, Schedule, start, ticks
+from passagework.streaming.arrivals import INSTALMENT_BYTES, file_instalments
+from passagework.streaming.batches import Batch, Schedule, start
 
 NOTIFIED_CHUNK = struct(CHUNK, event_id=LONG)
 _PATH_STATE = struct(
@@ -42,18 +41,19 @@ def index_arriving_files(
     gate: quality.Gate = quality.LOCAL,
     policy: CallPolicy = IN_PROCESS,
     instalment_bytes: int = INSTALMENT_BYTES,
+    sharding: Sharding = DEFAULT_SHARDING,
 ) -> StreamingQuery:
     """Ingest, embed and store each report that appears in a folder, once per path.
 
-    Tasks list the folder for each batch, and its new files are committed about ``instalment_bytes``
+    Tasks find the new files as ``sharding`` says. Those are committed about ``instalment_bytes``
     at a time. Chunks whose tries at the model ran out go to the store's ``set_aside``, where
     ``indexing.retry_set_aside`` finds them.
     """
     folder, store = Folder.at(spark, input_folder), VectorStore.open(spark, store_folder)
     store.bind(embedder)
     unreadable = quarantine(spark, store_folder)
-    find = partial(folder.find, spark, f"*{extractor.suffix}")
-    arrivals = Arrivals(spark, store_folder, find, instalment_bytes)
+    names = Names([f"*{extractor.suffix}"])
+    arriving = watch_folder(spark, folder, names, f"{store_folder}/arrivals", sharding)
 
     def index(batch: Batch, files: Listing) -> None:
         read = measure(read_reports(folder, files, [extractor], chunking), failed=F.count("error"))
@@ -64,15 +64,14 @@ def index_arriving_files(
         embedded = try_embed(rows, "chunk_text", embedder, policy, "double")
         embedded = measure(embedded.withColumnRenamed("error", "reason"), failed=F.count("reason"))
         if embedded.facts["failed"]:
-            store.set_aside.append(embedded.rows.dropna(subset="reason"))
+            batch.append_once(store.set_aside, embedded.rows.dropna(subset="reason"))
         batch.append_once(store.table, embedded.rows.where("reason IS NULL").drop("reason"))
 
     def handle(batch: Batch) -> None:
-        for part, files in arrivals.instalments(batch, store.table):
+        for part, files in file_instalments(batch, store.table, instalment_bytes):
             index(part, files)
 
-    tables = [store.table, store.set_aside, unreadable, arrivals.taken]
-    return start(ticks(spark), handle, schedule, tables)
+    return start(arriving, handle, schedule, [store.table, store.set_aside, unreadable])
 
 
 def follow_notifications(

@@ -6,7 +6,6 @@ older windows, and records for them are ignored.
 """
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +19,13 @@ from passagework.joins import KeyedBatch
 from passagework.operators.monitoring import quality_by
 from passagework.schemas import BYTES, LOGGED_HITS, TEXT, TIME, struct
 from passagework.session import setting
+from passagework.sources.discovery import DEFAULT_SHARDING, Sharding, watch_folder
 from passagework.sources.files import Folder
-from passagework.sources.json_lines import Validated, hidden_shards, shard_lines, watch_lines
+from passagework.sources.json_lines import SHARDS, Validated, shard_lines
 from passagework.sources.log_files import validate_log
 from passagework.sources.tables import FolderTable, quarantine
-from passagework.streaming.arrivals import Arrivals
-from passagework.streaming.batches import Batch, Schedule, start, ticks
+from passagework.streaming.arrivals import file_instalments
+from passagework.streaming.batches import Batch, Schedule, start
 
 LOADED_LINE = struct(
     logged_at=TIME, question=TEXT, retrieved_chunks=LOGGED_HITS, answer=TEXT, line_digest=BYTES
@@ -37,38 +37,33 @@ _STATE_PARTITIONS = 2
 
 
 def load_arriving_log_files(
-    spark: SparkSession, log_folder: str | Folder, table_folder: str, schedule: Schedule
+    spark: SparkSession,
+    log_folder: str | Folder,
+    table_folder: str,
+    schedule: Schedule,
+    sharding: Sharding = DEFAULT_SHARDING,
 ) -> StreamingQuery:
     """Append each distinct good line of arriving log files to a table, and quarantine bad lines.
 
     A repeated line has the time of its first copy, so only that span of the table is searched.
-    Spark's file source passes over shards with hidden names, so tasks look for those at every
-    trigger. One that cannot be read is quarantined as ``unreadable``.
+    Tasks find the new files as ``sharding`` says, whatever their names. One that cannot be read is
+    quarantined as ``unreadable``.
     """
     folder, table = Folder.at(spark, log_folder), FolderTable(spark, table_folder, LOADED_LINE)
     bad_lines = quarantine(spark, table_folder)
-    hidden = Arrivals(spark, table_folder, partial(hidden_shards, spark, folder))
-
-    def parsed_lines(batch: Batch) -> DataFrame:
-        shards = hidden.files_of(batch)
-        if not shards.count:
-            return _identified(batch.rows)
-        read = materialize(shard_lines(folder, shards))
-        faults = read.dropna(subset="fault").select("file", F.lit("unreadable").alias("reason"))
-        lines = _identified(batch.rows.union(read.drop("fault")))
-        return lines.unionByName(faults.distinct(), allowMissingColumns=True)
 
     def handle(batch: Batch) -> None:
-        arrived = KeyedBatch.of(parsed_lines(batch), _LINE_KEY)
-        if not arrived.count:
-            return
-        batch.append_once(bad_lines, Validated(arrived.rows, LOADED_LINE.names).bad)
-        new = Validated(arrived.new_to(table.read()), LOADED_LINE.names).good
-        table.append(new.dropDuplicates(_LINE_KEY))
-
-    blank_lines = ticks(spark).select(F.lit(folder.root), F.lit(""))
-    lines = watch_lines(spark, folder.root).union(blank_lines)
-    return start(lines, handle, schedule, [table, bad_lines, hidden.taken])
+        for part, shards in file_instalments(batch, table):
+            read = materialize(shard_lines(folder, shards))
+            faults = read.dropna(subset="fault").select("file", F.lit("unreadable").alias("reason"))
+            lines = _identified(read).unionByName(faults.distinct(), allowMissingColumns=True)
+            arrived = KeyedBatch.of(lines, _LINE_KEY)
+            part.append_once(bad_lines, Validated(arrived.rows, LOADED_LINE.names).bad)
+            new = Validated(arrived.new_to(table.read()), LOADED_LINE.names).good
+            part.append_once(table, new.dropDuplicates(_LINE_KEY))
+
+    arriving = watch_folder(spark, folder, SHARDS, f"{table_folder}/arrivals", sharding)
+    return start(arriving, handle, schedule, [table, bad_lines])
 
 
 def _identified(lines: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
+import gzip
 import hashlib
 import json
 import zlib
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from passagework.models import simple_pdf
 from passagework.models.extractors import pdf_extractor, python_extractor
@@ -267,7 +269,18 @@ def test_chunk_lines_are_validated_strictly(spark, folder):
 
 def test_shards_with_hidden_names_are_read_but_unfinished_ones_are_not(spark, folder):
     shards = ["a.jsonl", "_t.jsonl", ".u.json", "_old/v.jsonl", "_day=1/w.jsonl"]
-    others = ["_SUCCESS", "_temporary/0/part.json"]
+    shards += ["b.log", "_d.log", "_e.jsonl.1", "_part-0", "_SUCCESS.jsonl", "_failed/x"]
+    others = ["_SUCCESS", "_temporary/0/part.json", ".gone.crc", "c.jsonl._COPYING_"]
     line = '{"source": "%s", "chunk_index": 1, "chunk": "x"}\n'
     write_files(folder, {name: line % name for name in shards + others})
-    assert tuples(validate_chunks(spark, folder).good, "source") == sorted(zip(shards))
+    write_files(folder, {"_z.gz": gzip.compress(f"\N{BYTE ORDER MARK}{line % 'z'}".encode())})
+    assert tuples(validate_chunks(spark, folder).good, "source") == sorted(zip([*shards, "z"]))
+
+
+def test_the_files_of_one_large_folder_are_shared_out(spark, folder, monkeypatch):
+    monkeypatch.setattr(files, "LENGTHS_PER_TASK", 10)
+    contents = {f"{number}.txt": "x" * number for number in range(60)}
+    listing = files.Folder.at(spark, write_files(folder, contents)).find(spark, "*.txt")
+    assert dict(tuples(listing.rows, "path", "length")) == {k: len(v) for k, v in contents.items()}
+    per_task = listing.rows.groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in per_task.collect()) <= 10

@@ -105,7 +105,7 @@ def test_a_stream_loses_no_file_to_its_name_and_no_chunk_to_a_quota(
     catch_up(start)
 
     store = VectorStore.open(spark, folder)
-    assert store.read().count() == 4
+    assert (store.read().count(), store.set_aside.read().count()) == (4, 1)
     failures = tuples(quarantine(spark, folder).read(), "source", "error")
     assert failures == [("broken.txt", "unreadable"), ("empty.txt", "empty")]
     rested = WatchedEmbedder(Journal(tmp_path / "later"))
