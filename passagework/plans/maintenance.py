@@ -16,6 +16,7 @@ from passagework.operators import store_rows
 from passagework.operators.numbering import number_rows
 from passagework.plans.counts import Counts, report
 from passagework.schemas import CHUNK_KEY, STORE_WIDTH
+from passagework.sources.key_summary import Screened
 from passagework.sources.snapshots import SplitSnapshot
 from passagework.sources.tables import clustered
 from passagework.sources.vector_store import VectorStore
@@ -23,11 +24,36 @@ from passagework.sources.vector_store import VectorStore
 
 def append(store: VectorStore, inserts: DataFrame) -> Counts:
     """Add the first row of each key that is not stored yet. Stored rows stay as they are."""
+    if store.key_summary.exists():
+        return append_screened(store, inserts)[1]
+    batch = KeyedBatch.of(store_rows.first_delivered(inserts), CHUNK_KEY)
+    return report("append", **_append(store, inserts, batch.new_to(store.read())))
+
+
+def append_screened(store: VectorStore, inserts: DataFrame) -> tuple[Screened, Counts]:
+    """``append`` through the store's key summary, which is made if there is none, and extended.
+
+    Also returns how the arriving keys were judged beforehand.
+    """
+    batch = KeyedBatch.of(store_rows.first_delivered(inserts), CHUNK_KEY)
+    screened = store.key_summary.screen(batch.rows)
+    taken = screened.keys.where("stored").select(CHUNK_KEY)
+    counts = _append(store, inserts, batch.join_per_key(taken, "left_anti"))
+    store.key_summary.refresh()
+    return screened, report(
+        "append",
+        **counts,
+        keys_read=screened.keys_read,
+        percent_read=round(100 * screened.read_share),
+        summary_bytes=store.key_summary.size(),
+    )
+
+
+def _append(store: VectorStore, inserts: DataFrame, fresh: DataFrame) -> Counts:
     rejected = _reject_incomplete(store, inserts)
-    fresh = KeyedBatch.of(store_rows.first_delivered(inserts), CHUNK_KEY).new_to(store.read())
     accepted = store_rows.complete(inserts).select("insert_id").distinct().count()
     appended = store.table.append(fresh.drop(*store_rows.VERSION))
-    return report("append", appended=appended, skipped=accepted - appended, rejected=rejected)
+    return {"appended": appended, "skipped": accepted - appended, "rejected": rejected}
 
 
 def upsert(store: VectorStore, inserts: DataFrame) -> Counts:

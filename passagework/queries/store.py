@@ -7,14 +7,16 @@ from passagework.models.embedders import HashingEmbedder
 from passagework.operators import store_audits
 from passagework.plans import indexing, maintenance
 from passagework.queries import sql_parts as sql
-from passagework.schemas import STORE_ROW, STORE_WIDTH, TEXT, struct
+from passagework.schemas import CHUNK_KEY, STORE_ROW, STORE_WIDTH, TEXT, struct
 from passagework.session import scratch_folder, scratch_table_name
 from passagework.sources.datasets import read_table
 from passagework.sources.snapshots import SplitSnapshot
+from passagework.sources.tables import clustered
 from passagework.sources.vector_store import VectorStore
 
 
-def _copy_of_store(spark: SparkSession, data_dir: str, name: str | None = None) -> VectorStore:
+def copy_of_store(spark: SparkSession, data_dir: str, name: str | None = None) -> VectorStore:
+    """The vector table in a scratch folder, where a query may change it."""
     store = VectorStore.open(spark, scratch_folder(spark, "store"), name)
     store.table.append(read_table(spark, data_dir, "vector_store", spread=True))
     return store
@@ -22,7 +24,7 @@ def _copy_of_store(spark: SparkSession, data_dir: str, name: str | None = None)
 
 def append_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store, as a catalog table, after appending the complete inserts with new keys."""
-    store = _copy_of_store(spark, data_dir, scratch_table_name("chunks"))
+    store = copy_of_store(spark, data_dir, scratch_table_name("chunks"))
     maintenance.append(store, read_table(spark, data_dir, "store_inserts"))
     return store.read()
 
@@ -35,9 +37,17 @@ FROM {sql.ACCEPTED_INSERTS} ANTI JOIN vector_store USING (source, chunk_index)
 QUALIFY row_number() OVER (PARTITION BY source, chunk_index ORDER BY insert_id) = 1"""
 
 
+def screen_insert_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the store's key summary takes each arriving key for stored, and whether it is."""
+    store = VectorStore.open(spark, scratch_folder(spark, "store"))
+    store.table.append(clustered(read_table(spark, data_dir, "vector_store"), CHUNK_KEY))
+    screened, _ = maintenance.append_screened(store, read_table(spark, data_dir, "store_inserts"))
+    return screened.keys
+
+
 def upsert_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store with only the newest version of each re-embedded chunk, and its insert id."""
-    store = _copy_of_store(spark, data_dir)
+    store = copy_of_store(spark, data_dir)
     maintenance.upsert(store, read_table(spark, data_dir, "store_inserts"))
     return store.table.read().select(*STORE_ROW.names, "insert_id")
 
@@ -51,7 +61,7 @@ SELECT *, NULL FROM vector_store ANTI JOIN winners USING (source, chunk_index)""
 
 def replace_reindexed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store with each re-indexed report replaced by its latest run, and that run's time."""
-    store = _copy_of_store(spark, data_dir)
+    store = copy_of_store(spark, data_dir)
     maintenance.replace_sources(store, read_table(spark, data_dir, "store_inserts"))
     return store.table.read().select(*STORE_ROW.names, "run_at")
 
@@ -66,7 +76,7 @@ SELECT *, NULL FROM vector_store ANTI JOIN runs USING (source)"""
 
 def purge_deleted_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored report's rows before and after the reports deleted upstream are removed."""
-    store = _copy_of_store(spark, data_dir)
+    store = copy_of_store(spark, data_dir)
     before = store.read().groupBy("source").agg(F.count("*").alias("rows_before"))
     deleted = maintenance.purge(store, read_table(spark, data_dir, "file_notifications"))
     after = store.read().groupBy("source").agg(F.count("*").alias("rows_after"))
@@ -82,7 +92,7 @@ GROUP BY source"""
 
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store rewritten with one usable row and a unique id per chunk."""
-    store = _copy_of_store(spark, data_dir)
+    store = copy_of_store(spark, data_dir)
     maintenance.compact(store)
     return store.table.read()
 
@@ -96,7 +106,7 @@ QUALIFY row_number() OVER (PARTITION BY source, chunk_index ORDER BY chunk_text,
 
 def resume_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that finish a stopped index build, each with the reason that it was needed."""
-    store = _copy_of_store(spark, data_dir)
+    store = copy_of_store(spark, data_dir)
     chunks = read_table(spark, data_dir, "chunks", spread=True)
     indexing.resume_build(chunks, store, HashingEmbedder(STORE_WIDTH))
     return store.table.read().to(struct(STORE_ROW, reason=TEXT)).dropna(subset="reason")

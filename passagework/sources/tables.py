@@ -42,8 +42,8 @@ def clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def _write(rows: DataFrame, path: str) -> int:
-    return write_counted(rows, lambda counted: parquet_writer(counted).save(path))
+def _write(rows: DataFrame, path: str, **options: str) -> int:
+    return write_counted(rows, lambda counted: parquet_writer(counted).save(path, **options))
 
 
 def _new_fields(schema: StructType, other: StructType) -> StructType:
@@ -107,9 +107,19 @@ class FolderTable(Table):
     """A table that needs no metastore.
 
     A merge rewrites only the files that hold its keys. It writes in the order of those keys, and
-    ``merge_small_files`` keeps to that order.
+    ``merge_small_files`` keeps to that order. ``options`` go to the Parquet writer.
     """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | None = None,
+        options: dict[str, str] | None = None,
+    ):
+        super().__init__(spark, folder, schema)
+        self._options = options or {}
+
     def read(self) -> DataFrame:
         version = self.versions.current()
         return self._scan(version, version.paths)
@@ -164,7 +174,7 @@ class FolderTable(Table):
         schema = self._schema(base) if kept else self._declared
         schema = struct(schema, _new_fields(schema, rows.schema))
         segment = self.versions.new_segment()
-        count = _write(rows.to(schema), segment)
+        count = _write(rows.to(schema), segment, **self._options)
         paths = [*kept, segment] if count else kept
         self.versions.commit(base, paths, {**properties, "schema": schema.jsonValue()})
         return count

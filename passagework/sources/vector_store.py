@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from passagework.models.embedders import Embedder, embedder_named
 from passagework.schemas import STORE_INSERT, STORE_ROW, TEXT, struct
+from passagework.sources.key_summary import KeySummary
 from passagework.sources.tables import CatalogTable, FolderTable, Table
 
 
@@ -34,11 +35,15 @@ def matching_embedder(properties: dict, embedder: Embedder | None) -> Embedder:
 
 @dataclass(frozen=True)
 class VectorStore:
-    """``table`` holds the searchable rows, and ``set_aside`` other rows with a ``reason``."""
+    """``table`` holds the searchable rows, and ``set_aside`` other rows with a ``reason``.
+
+    Once ``key_summary`` has been refreshed, appends use it and keep it up to date.
+    """
 
     folder: str
     table: Table
     set_aside: FolderTable
+    key_summary: KeySummary
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, name: str | None = None) -> "VectorStore":
@@ -53,7 +58,7 @@ class VectorStore:
             else FolderTable(spark, rows, STORE_ROW)
         )
         set_aside = FolderTable(spark, f"{folder}/set_aside", struct(STORE_INSERT, reason=TEXT))
-        return cls(folder, table, set_aside)
+        return cls(folder, table, set_aside, KeySummary(spark, f"{folder}/keys", table))
 
     def read(self) -> DataFrame:
         """The five columns of every row."""
