@@ -8,18 +8,24 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagework.joins import Lookup
 from passagework.linalg import to_lists
-from passagework.models.calls import IN_PROCESS, CallPolicy
+from passagework.models.calls import IN_PROCESS, CallPolicy, QuotaExceeded
 from passagework.models.embedders import Embedder, checked_vectors
+from passagework.models.pacing import AdaptivePolicy
 from passagework.operators.numbering import number_rows
+from passagework.schemas import DOUBLE, INT, LONG, VECTOR, struct
 from passagework.session import ship_package
 
 _DTYPES = {"float": np.float32, "double": np.float64}
 _OUTCOME = "struct<embedding: array<{}>, error: string, attempts: int, waited_seconds: int>"
+_SENT = struct(
+    embedding=VECTOR, caller=INT, call_no=LONG, sent_at=DOUBLE, refusals=LONG, waited=DOUBLE
+)
 
 
 def try_embed(
@@ -109,6 +115,35 @@ def embed_in_report_batches(chunks: DataFrame, embedder: Embedder, policy: CallP
     )
 
 
+def embed_with_schedule(
+    rows: DataFrame, text: str, embedder: Embedder, policy: AdaptivePolicy
+) -> DataFrame:
+    """Put ``embedding`` in place of a ``text`` with words, and tell how each row got through.
+
+    That is its ``caller``, that caller's ``call_no`` from 0, the time it was ``sent_at``, and the
+    caller's ``refusals`` and seconds ``waited`` so far. The job fails if any row's tries run out.
+    """
+    others = rows.drop(text).schema
+
+    def send(calls: pa.RecordBatch) -> pa.RecordBatch:
+        reply, caller = policy.call(embedder, calls[text].to_pylist()), policy.caller
+        if reply.error:
+            raise QuotaExceeded(f"{reply.attempts} calls in a row were refused")
+        vectors = checked_vectors(embedder, reply.value, len(calls)).astype(np.float64)
+        task = np.int32(TaskContext.get().partitionId())
+        facts = task, caller.calls - 1, float(caller.sent_at), caller.refusals, caller.waited
+        added = to_lists(vectors), *(np.full(len(calls), fact) for fact in facts)
+        return pa.record_batch([*calls.select(others.names), *added], others.names + _SENT.names)
+
+    def send_all(batches):
+        for batch in batches:
+            starts = range(0, len(batch), policy.batch_size)
+            yield pa.concat_batches([send(batch.slice(at, policy.batch_size)) for at in starts])
+
+    ship_package(rows.sparkSession)
+    return policy.assign_callers(rows).mapInArrow(send_all, struct(others, _SENT).toNullable())
+
+
 def _have_words(texts: list[str | None]) -> np.ndarray:
     return np.array([bool(text) and not text.isspace() for text in texts], bool)
 

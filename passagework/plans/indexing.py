@@ -10,8 +10,14 @@ from passagework.functions.text import has_words
 from passagework.joins import KeyedBatch, Lookup
 from passagework.models.calls import IN_PROCESS, RATE_LIMITED, CallPolicy
 from passagework.models.embedders import Embedder
+from passagework.models.pacing import AdaptivePolicy
 from passagework.operators import quality, store_rows
-from passagework.operators.embedding import embed, embed_in_report_batches, try_embed
+from passagework.operators.embedding import (
+    embed,
+    embed_in_report_batches,
+    embed_with_schedule,
+    try_embed,
+)
 from passagework.operators.quality import Gate
 from passagework.plans.counts import Counts, report
 from passagework.plans.instalments import instalments
@@ -84,6 +90,23 @@ def embed_and_keep_failures(
     return outcomes.rows
 
 
+def embed_under_quota(
+    chunks: DataFrame, embedder: Embedder, policy: AdaptivePolicy, gate: Gate = quality.CLOUD
+) -> tuple[DataFrame, Counts]:
+    """Embed the chunks that pass the gate as fast as a changing quota lets the callers.
+
+    Returns each chunk's key and ``words`` with what ``embed_with_schedule`` adds. To commit as it
+    goes, give the same policy to ``build_store`` instead.
+    """
+    clean = quality.with_counts(chunks).where(quality.passes(gate))
+    texts = clean.select(*CHUNK_KEY, "chunk", F.col("word_count").alias("words"))
+    sent = measure(embed_with_schedule(texts, "chunk", embedder, policy))
+    totals = ("refusals", "waited")
+    per_caller = sent.rows.groupBy("caller").agg(*(F.max(name).alias(name) for name in totals))
+    refusals, waited = (round(total or 0) for total in per_caller.agg(*map(F.sum, totals)).first())
+    return sent.rows, report("embed", embedded=sent.count, refusals=refusals, seconds_waited=waited)
+
+
 def build_store(
     spark: SparkSession,
     chunk_folder: str,

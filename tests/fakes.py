@@ -2,13 +2,15 @@
 
 import json
 import uuid
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, field
 from pathlib import Path
 
 from pyspark import TaskContext
 
 from passagework.models.calls import QuotaExceeded
 from passagework.models.embedders import HashingEmbedder
+from passagework.models.pacing import SimulatedClock
 from passagework.sources.filesystem import arrow_filesystem
 
 
@@ -53,6 +55,26 @@ class WatchedEmbedder:
         return sorted(text for call in self.calls.entries() for text in call)
 
 
+@dataclass(frozen=True)
+class MeteredEmbedder:
+    """Refuses calls once a minute's words have reached that minute's turn of the ``quotas``."""
+
+    clock: SimulatedClock
+    quotas: list[int]
+    used: Counter = field(default_factory=Counter)
+    name, width = "hashing", 8
+
+    def admit(self, texts: list[str]) -> list[str]:
+        minute = int(self.clock.now() // 60)
+        if self.used[minute] >= self.quotas[minute % len(self.quotas)]:
+            raise QuotaExceeded()
+        self.used[minute] += sum(len(text.split()) for text in texts)
+        return texts
+
+    def __call__(self, texts: list[str]):
+        return HashingEmbedder(self.width)(self.admit(texts))
+
+
 @dataclass(frozen=True)
 class WatchedGenerator:
     """Gives a fixed answer, noting every call, and fails on one question."""
