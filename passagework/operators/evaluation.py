@@ -6,20 +6,23 @@ Judgments name a report, not a chunk, so they stay valid when the corpus is cut
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagework.frames import literal_array, literal_rows
 from passagework.functions import text as T
 from passagework.models.embedders import Embedder
 from passagework.operators import quality
+from passagework.operators.bootstrap import mean_intervals
 from passagework.operators.chunking import Chunking, long_chunks
 from passagework.operators.search import nearest_texts
 from passagework.schemas import CHUNK_KEY
 
 CLEANING_VARIANTS = ("raw", "cleaned", "gated")
+MEASURES = ("hit_rate", "recall", "mrr")
 
 _PAIR = ["query_id", "source"]
+_SETTING = "variant string, k int"
 
 
 def relevant_pairs(labels: DataFrame) -> DataFrame:
@@ -36,16 +39,13 @@ def findable_pairs(labels: DataFrame, questions: DataFrame, corpus: DataFrame) -
     )
 
 
-def retrieval_metrics(
+def question_metrics(
     hits: DataFrame, relevant: DataFrame, ks: Sequence[int], variants: Sequence[str]
 ) -> DataFrame:
-    """Hit rate, recall and mean reciprocal rank for each variant and k.
+    """The ``MEASURES`` for each variant, k and question in ``relevant``; 0 for one without hits.
 
-    ``hits`` has ``variant``, ``query_id``, ``rank`` and ``source``. The means run over every
-    question in ``relevant``, so one without hits scores 0.
+    ``hits`` has ``variant``, ``query_id``, ``rank`` and ``source``.
     """
-    settings = [{"variant": variant, "k": k} for variant in variants for k in ks]
-    fields = "variant string, k int"
     found = (
         hits.join(relevant, _PAIR, "left_semi")
         .withColumn("k", F.explode(F.lit(list(ks))))
@@ -53,24 +53,76 @@ def retrieval_metrics(
         .groupBy("variant", "k", "query_id")
         .agg(F.size(F.collect_set("source")).alias("found"), F.min("rank").alias("first_rank"))
     )
-    means = (
+    return (
         relevant.groupBy("query_id")
         .agg(F.count("*").alias("wanted"))
-        .select("*", F.inline(literal_array(settings, fields)))
+        .select("*", F.inline(literal_array(_settings(variants, ks), _SETTING)))
         .join(found, ["variant", "k", "query_id"], "left")
         .fillna(0, "found")
-        .groupBy("variant", "k")
-        .agg(
-            F.count("*").alias("question_count"),
-            F.avg((F.col("found") > 0).cast("int")).alias("hit_rate"),
-            F.avg(F.col("found") / F.col("wanted")).alias("recall"),
-            F.avg(F.coalesce(1 / F.col("first_rank"), F.lit(0.0))).alias("mrr"),
+        .select(
+            "variant",
+            "k",
+            "query_id",
+            (F.col("found") > 0).cast("double").alias("hit_rate"),
+            (F.col("found") / F.col("wanted")).alias("recall"),
+            F.coalesce(1 / F.col("first_rank"), F.lit(0.0)).alias("mrr"),
         )
     )
-    grid = literal_rows(hits.sparkSession, settings, fields)
+
+
+def retrieval_metrics(
+    hits: DataFrame, relevant: DataFrame, ks: Sequence[int], variants: Sequence[str]
+) -> DataFrame:
+    """Hit rate, recall and mean reciprocal rank: the means of ``question_metrics``."""
+    settings = question_metrics(hits, relevant, ks, variants).groupBy("variant", "k")
+    averages = (F.avg(name).alias(name) for name in MEASURES)
+    means = settings.agg(F.count("*").alias("question_count"), *averages)
+    grid = literal_rows(hits.sparkSession, _settings(variants, ks), _SETTING)
     return grid.join(means, grid.columns, "left").fillna(0, "question_count")
 
 
+def gains_over(
+    baseline: str,
+    hits: DataFrame,
+    relevant: DataFrame,
+    ks: Sequence[int],
+    variants: Sequence[str],
+    resamples: int = 1000,
+) -> DataFrame:
+    """For each other variant, k and ``measure``, its mean ``difference`` from ``baseline``.
+
+    ``low`` and ``high`` bound a 95% interval over resampled questions, and all three have nine
+    decimals. The ``verdict`` is ``better`` or ``worse`` if the interval excludes 0, or ``unclear``.
+    """
+    others = _settings([variant for variant in variants if variant != baseline], ks)
+    compared = [setting | {"measure": name} for setting in others for name in MEASURES]
+    entry = F.struct(F.concat_ws(" ", "k", "variant"), F.struct(*MEASURES))
+    questions = question_metrics(hits, relevant, ks, variants).groupBy("query_id")
+    questions = questions.agg(F.map_from_entries(F.collect_list(entry)).alias("results"))
+
+    def gain(variant: str, k: int, measure: str) -> Column:
+        own, base = (F.col("results")[f"{k} {name}"][measure] for name in (variant, baseline))
+        return own - base
+
+    intervals = mean_intervals(questions, "query_id", [gain(**row) for row in compared], resamples)
+    numbered = [row | {"position": position} for position, row in enumerate(compared)]
+    grid = literal_rows(hits.sparkSession, numbered, f"{_SETTING}, measure string, position int")
+    difference, low, high = (F.round(name, 9) for name in ("mean", "low", "high"))
+    verdict = F.when(low > 0, "better").when(high < 0, "worse").otherwise("unclear")
+    return grid.join(intervals, "position", "left").select(
+        *grid.drop("position").columns,
+        F.coalesce("count", F.lit(0)).alias("question_count"),
+        difference.alias("difference"),
+        low.alias("low"),
+        high.alias("high"),
+        verdict.alias("verdict"),
+    )
+
+
+def _settings(variants: Sequence[str], ks: Sequence[int]) -> list[dict]:
+    return [{"variant": variant, "k": k} for variant in variants for k in ks]
+
+
 def corpora_by_size(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """The chunks of more than half of each size, with the size as ``variant``. Cleans only once."""
     cuts = [
@@ -96,22 +148,16 @@ def corpora_by_cleaning(documents: DataFrame, gate: quality.Gate = quality.LOCAL
     )
 
 
-def compare_corpora(
-    stacked: DataFrame,
-    variants: Sequence[str],
-    questions: DataFrame,
-    relevant: DataFrame,
-    embedder: Embedder,
-    ks: Sequence[int],
+def search_corpora(
+    stacked: DataFrame, variants: Sequence[str], questions: DataFrame, embedder: Embedder, k: int
 ) -> DataFrame:
-    """Embed, search and measure all variants of a corpus together, once, at the largest k."""
+    """Embed and search all variants of a corpus together, for each question's hits in each."""
     corpus = F.col("variant").alias("corpus")
     asked = questions.withColumn("variant", F.explode(F.lit(list(variants)))).select(
         "query_id", "variant", corpus, F.col("question").alias("text")
     )
     stored = stacked.select(corpus, "source", F.col("chunk").alias("text"))
-    hits = nearest_texts(asked, stored, max(ks), embedder, within="corpus")
-    return retrieval_metrics(hits, relevant, ks, variants)
+    return nearest_texts(asked, stored, k, embedder, within="corpus")
 
 
 def compare_hit_lists(

@@ -1,39 +1,52 @@
 """Queries that measure retrieval against the analysts' judgments."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.frames import materialize, measure
 from passagework.models.embedders import HashingEmbedder
 from passagework.operators import evaluation
+from passagework.operators.bootstrap import POISSON_CDF
 from passagework.operators.search import PASSAGE, nearest_passages, nearest_texts
 from passagework.queries import sql_parts as sql
 from passagework.sources.datasets import read_table
 
 _CHUNK_SIZES = (50, 100, 200, 400)
+_KS = [3, 5, 8, 10]
 _DOCUMENTS = "(SELECT DISTINCT source, text FROM extracted_docs)"
 _RELEVANT = "(SELECT DISTINCT query_id, source FROM relevance_labels WHERE relevant = 1)"
 
 
-def _metrics_sql(hits: str, corpus: str, ks: list[int]) -> str:
+def _question_metrics_sql(hits: str, corpus: str, ks: list[int]) -> str:
     return f"""(
     WITH ranks AS (
         SELECT query_id, source, min(rank) AS rank
         FROM {_RELEVANT} LEFT JOIN {hits} USING (query_id, source)
         WHERE source IN (SELECT source FROM {corpus})
-          AND query_id IN (SELECT query_id FROM questions) GROUP BY ALL),
-    per_question AS (
-        SELECT k, query_id, avg(coalesce(rank <= k, false)::INT) AS recall,
-               max(if(rank <= k, 1 / rank, 0)) AS reciprocal
-        FROM (SELECT *, unnest({ks}) AS k FROM ranks) GROUP BY k, query_id)
-    SELECT k, count(query_id) AS question_count, avg((recall > 0)::INT) AS hit_rate,
-           avg(recall) AS recall, avg(reciprocal) AS mrr
-    FROM (SELECT unnest({ks}) AS k) LEFT JOIN per_question USING (k) GROUP BY k)"""
+          AND query_id IN (SELECT query_id FROM questions) GROUP BY ALL)
+    SELECT k, query_id, max(coalesce(rank <= k, false)::DOUBLE) AS hit_rate,
+           avg(coalesce(rank <= k, false)::INT) AS recall, max(if(rank <= k, 1 / rank, 0)) AS mrr
+    FROM (SELECT *, unnest({ks}) AS k FROM ranks) GROUP BY k, query_id)"""
 
 
-def _corpus_metrics_sql(chunks: str, ks: list[int]) -> str:
+def _metrics_sql(hits: str, corpus: str, ks: list[int]) -> str:
+    return f"""(
+    SELECT k, count(query_id) AS question_count, avg(hit_rate) AS hit_rate,
+           avg(recall) AS recall, avg(mrr) AS mrr
+    FROM (SELECT unnest({ks}) AS k)
+    LEFT JOIN {_question_metrics_sql(hits, corpus, ks)} USING (k) GROUP BY k)"""
+
+
+def _corpus_hits_sql(chunks: str) -> str:
     scores = sql.scored(sql.EMBEDDED_QUESTIONS, sql.embedded(chunks, "chunk", 384), width=384)
-    return _metrics_sql(sql.best(scores, 10, ties="source"), "extracted_docs", ks)
+    return sql.best(scores, 10, ties="source")
+
+
+def _corpus_metrics_sql(chunks: str, ks: list[int]) -> str:
+    return _metrics_sql(_corpus_hits_sql(chunks), "extracted_docs", ks)
 
 
 def _distinct_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +54,21 @@ def _distinct_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure(documents.select("source", "text").distinct()).spread()
 
 
-def _compare_corpora(
-    spark: SparkSession, data_dir: str, stacked: DataFrame, variants: list[str], ks: list[int]
-) -> DataFrame:
+def _hits_and_judgments(
+    spark: SparkSession, data_dir: str, stacked: DataFrame, variants: list[str]
+) -> tuple[DataFrame, DataFrame]:
     questions = read_table(spark, data_dir, "questions")
     labels = read_table(spark, data_dir, "relevance_labels")
     documents = read_table(spark, data_dir, "extracted_docs")
     relevant = evaluation.findable_pairs(labels, questions, documents)
-    return evaluation.compare_corpora(stacked, variants, questions, relevant, HashingEmbedder(), ks)
+    return evaluation.search_corpora(stacked, variants, questions, HashingEmbedder(), 10), relevant
+
+
+def _by_chunk_size(spark: SparkSession, data_dir: str, compare: Callable) -> DataFrame:
+    stacked = evaluation.corpora_by_size(_distinct_documents(spark, data_dir), _CHUNK_SIZES)
+    variants = [str(size) for size in _CHUNK_SIZES]
+    compared = compare(*_hits_and_judgments(spark, data_dir, stacked, variants), _KS, variants)
+    return compared.select(F.col("variant").cast("int").alias("chunk_size"), "*").drop("variant")
 
 
 def top_k_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,25 +87,62 @@ METRICS_BY_K_SQL = f"SELECT * FROM {_metrics_sql(sql.TOP_TEN, 'vector_store', [1
 
 def retrieval_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same measures after cutting and embedding the corpus anew at four chunk sizes."""
-    stacked = evaluation.corpora_by_size(_distinct_documents(spark, data_dir), _CHUNK_SIZES)
-    variants = [str(size) for size in _CHUNK_SIZES]
-    metrics = _compare_corpora(spark, data_dir, stacked, variants, [3, 5, 8, 10])
-    return metrics.select(F.col("variant").cast("int").alias("chunk_size"), "*").drop("variant")
+    return _by_chunk_size(spark, data_dir, evaluation.retrieval_metrics)
 
 
 METRICS_BY_CHUNK_SIZE_SQL = " UNION ALL ".join(
     f"""SELECT {size} AS chunk_size, *
-        FROM {_corpus_metrics_sql(sql.long_chunks_of(_DOCUMENTS, size), [3, 5, 8, 10])}"""
+        FROM {_corpus_metrics_sql(sql.long_chunks_of(_DOCUMENTS, size), _KS)}"""
     for size in _CHUNK_SIZES
 )
 
 
+def chunk_size_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether other chunk sizes really beat 100 words, with a 95% interval for each difference."""
+    return _by_chunk_size(spark, data_dir, partial(evaluation.gains_over, "100"))
+
+
+_QUESTIONS_BY_CHUNK_SIZE = " UNION ALL ".join(
+    f"SELECT {size} AS chunk_size, * FROM {_question_metrics_sql(hits, 'extracted_docs', _KS)}"
+    for size in _CHUNK_SIZES
+    for hits in [_corpus_hits_sql(sql.long_chunks_of(_DOCUMENTS, size))]
+)
+
+CHUNK_SIZE_INTERVALS_SQL = f"""
+WITH measured AS MATERIALIZED (
+    UNPIVOT ({_QUESTIONS_BY_CHUNK_SIZE}) ON hit_rate, recall, mrr INTO NAME measure VALUE value),
+gains AS (
+    SELECT own.chunk_size, k, measure, query_id, own.value - base.value AS gain
+    FROM measured own JOIN measured base USING (k, measure, query_id)
+    WHERE base.chunk_size = 100 AND own.chunk_size <> 100),
+weights AS (
+    SELECT *, ('0x' || md5(b || ':' || query_id)[1:8])::BIGINT / 4294967296 AS draw,
+           len([p FOR p IN {POISSON_CDF}::DOUBLE[] IF p <= draw]) AS weight
+    FROM (SELECT DISTINCT query_id FROM gains), range(1, 1001) resamples(b)),
+resampled AS (
+    SELECT chunk_size, k, measure, list(mean ORDER BY mean) AS means
+    FROM (SELECT chunk_size, k, measure, b, sum(weight * gain) / sum(weight) AS mean
+          FROM gains JOIN weights USING (query_id) WHERE weight > 0 GROUP BY ALL)
+    GROUP BY ALL),
+observed AS (
+    SELECT chunk_size, k, measure, count(*) AS n, avg(gain) AS gain FROM gains GROUP BY ALL)
+SELECT chunk_size, k, measure, coalesce(n, 0) AS question_count, round(gain, 9) AS difference,
+       round(means[(len(means) + 39) // 40], 9) AS low,
+       round(means[(39 * len(means) + 39) // 40], 9) AS high,
+       CASE WHEN low > 0 THEN 'better' WHEN high < 0 THEN 'worse' ELSE 'unclear' END AS verdict
+FROM (FROM unnest([50, 200, 400]) a(chunk_size), unnest({_KS}) b(k),
+           unnest({list(evaluation.MEASURES)}) c(measure))
+LEFT JOIN observed USING (chunk_size, k, measure)
+LEFT JOIN resampled USING (chunk_size, k, measure)"""
+
+
 def cleaning_effect_on_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures at k = 10 for raw text, for text without date codes, and after the gate too."""
     stacked = materialize(evaluation.corpora_by_cleaning(_distinct_documents(spark, data_dir)))
     variants = list(evaluation.CLEANING_VARIANTS)
     sizes = stacked.groupBy("variant").agg(F.count("*").alias("chunk_count"))
-    metrics = _compare_corpora(spark, data_dir, stacked, variants, [10]).drop("k")
+    judged = _hits_and_judgments(spark, data_dir, stacked, variants)
+    metrics = evaluation.retrieval_metrics(*judged, [10], variants).drop("k")
     return sizes.join(metrics, "variant", "right").fillna(0, "chunk_count")
 
 
