@@ -1,5 +1,7 @@
 """Pieces that the ``*_SQL`` statements share. A ``relation`` is a name or a bracketed query."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from passagework.functions.prompts import INSTRUCTIONS, REFUSAL
 from passagework.functions.text import DECIMAL_DIGITS, OTHER_DIGITS, WHITE_SPACE
 
@@ -51,6 +53,11 @@ def words(text: str) -> str:
     return f"regexp_extract_all(coalesce({text}, ''), '[^{WHITE_SPACE}]+')"
 
 
+def all_terms(text: str) -> str:
+    lowered = f"translate(coalesce({text}, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+    return rf"regexp_extract_all({lowered}, '[\p{{L}}\p{{M}}\p{{N}}]+')"
+
+
 def without_date_codes(text: str) -> str:
     return f"regexp_replace({text}, '{DATE_CODE}', '', 'g')"
 
