@@ -13,8 +13,10 @@ from passagework.models.calls import IN_PROCESS, RATE_LIMITED, CallPolicy
 from passagework.models.embedders import embedder_named
 from passagework.models.extractors import TEXT_LAYER, Extractor, pdf_extractor
 from passagework.models.generators import generator_named
+from passagework.models.pacing import AdaptivePolicy
 from passagework.operators.answering import Answerer
 from passagework.operators.chunking import DEFAULT_CHUNKING, Chunking
+from passagework.operators.embedding import embed
 from passagework.operators.monitoring import quality_by
 from passagework.operators.quality import PROFILES
 from passagework.operators.store_audits import embedding_profile
@@ -22,6 +24,7 @@ from passagework.plans import asking, indexing
 from passagework.plans.end_to_end import answer_from_files
 from passagework.plans.ingest import ingest_folder, retry_unreadable
 from passagework.plans.log_loading import load_log_files
+from passagework.plans.standing import StandingAnswers
 from passagework.schemas import SNAPSHOT_WIDTH, STORE_WIDTH
 from passagework.session import build_session
 from passagework.sources.json_lines import read_lines
@@ -81,8 +84,7 @@ def ask(spark: SparkSession, args: Arguments) -> None:
     """Answer questions from a snapshot or from the vector table."""
     if args.questions and not (args.output or args.log):
         raise SystemExit("a table of questions needs --output or --log")
-    answerer = Answerer(generator_named(args.generator), policy=_policy(args))
-    options = {"answerer": answerer, "policy": _policy(args), "log_folder": args.log}
+    options = {"answerer": _answerer(args), "policy": _policy(args), "log_folder": args.log}
     if args.k is not None:
         options["k"] = args.k
     if args.snapshot:
@@ -96,6 +98,17 @@ def ask(spark: SparkSession, args: Arguments) -> None:
             print(row.report, f"(failed: {row.error})" if row.error else "", sep="", end="\n\n")
 
 
+def refresh(spark: SparkSession, args: Arguments) -> None:
+    """Answer new standing questions, and again those whose evidence in the store has changed."""
+    store = _store(spark, args)
+    model = store.embedder()
+    standing = StandingAnswers(spark, args.answers, width=model.width)
+    if args.questions:
+        new = _questions(spark, args).join(standing.table.read(), "query_id", "left_anti")
+        standing.add(embed(new, "question", model, _policy(args), "double"))
+    standing.refresh(store.read_for(model), _answerer(args))
+
+
 def run(spark: SparkSession, args: Arguments) -> None:
     """Ingest, index and answer in one job that resumes when started again."""
     answer_from_files(
@@ -133,9 +146,16 @@ def _extractor(args: Arguments) -> Extractor:
 
 
 def _policy(args: Arguments) -> CallPolicy:
+    if args.adaptive:
+        return AdaptivePolicy(max_callers=args.callers or 1)
     return replace(RATE_LIMITED, max_callers=args.callers) if args.callers else IN_PROCESS
 
 
+def _answerer(args: Arguments) -> Answerer:
+    policy = replace(_policy(args), rows_per_commit=Answerer.policy.rows_per_commit)
+    return Answerer(generator_named(args.generator), policy=policy)
+
+
 def _store(spark: SparkSession, args: Arguments) -> VectorStore:
     return VectorStore.open(spark, args.store, args.table)
 
@@ -188,6 +208,12 @@ def _parser() -> Parser:
     _add_table(options)
     _add_questions(options)
 
+    options = command(refresh, "store", "answers")
+    options.add_argument("--questions", help="Parquet table of query_id and question, to add")
+    _add_generator(options)
+    _add_callers(options)
+    _add_table(options)
+
     options = command(run, "reports", "run_folder")
     _add_embedder(options, SNAPSHOT_WIDTH)
     _add_format(options)
@@ -227,12 +253,17 @@ def _add_indexing(options: Parser, width: int, gate: str) -> None:
 
 def _add_callers(options: Parser) -> None:
     options.add_argument("--callers", type=int, help="pace and retry calls, from this many tasks")
+    options.add_argument("--adaptive", action="store_true", help="learn the pace from refusals")
 
 
 def _add_questions(options: Parser) -> None:
     asked = options.add_mutually_exclusive_group(required=True)
     asked.add_argument("--question", action="append", help="may be given several times")
     asked.add_argument("--questions", help="Parquet table of query_id and question")
+    _add_generator(options)
+
+
+def _add_generator(options: Parser) -> None:
     options.add_argument(
         "--generator", default="quote", help="quote, ollama:<model> or genai:<model>"
     )

@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 from passagework.session import shared_folder
+from passagework.sources.filesystem import escape_glob
 
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -62,12 +63,21 @@ class Measured:
         return self.rows.repartition(self.tasks) if too_few else self.rows
 
 
-def measure(rows: DataFrame, *, free_shuffles: bool = False, **aggregates: Column) -> Measured:
-    """Materialise ``rows``, and take their size and ``aggregates`` in the same pass."""
+def measure(
+    rows: DataFrame, *, free_shuffles: bool = False, folder: str | None = None, **aggregates: Column
+) -> Measured:
+    """Materialise ``rows``, and take their size and ``aggregates`` in the same pass.
+
+    Given a new ``folder``, they are written there as Parquet rather than checkpointed.
+    """
     wanted = {"count": F.count("*"), "bytes": total_bytes(rows.schema.fields), **aggregates}
     seen = Observation()
     observed = rows.observe(seen, *(value.alias(name) for name, value in wanted.items()))
-    saved = materialize(observed, free_shuffles=free_shuffles)
+    if folder:
+        observed.write.parquet(folder)
+        saved = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+    else:
+        saved = materialize(observed, free_shuffles=free_shuffles)
     facts = seen.get
     return Measured(saved, facts.pop("count"), facts.pop("bytes"), facts)
 

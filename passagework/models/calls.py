@@ -50,11 +50,6 @@ class CallPolicy:
             if value is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value}")
 
-    @property
-    def instalment_rows(self) -> int:
-        """About how many rows all callers together handle between two commits."""
-        return self.rows_per_commit * (self.max_callers or 1)
-
     def call(self, model: Callable, request: Any) -> Reply:
         """Call ``model``, retrying quota errors. Any other error propagates."""
         for failures in range(self.max_attempts):

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from passagework.models.embedders import Embedder, HashingEmbedder
 from passagework.operators.answering import OFFLINE_ANSWERER, Answerer, prompt_sizes
 from passagework.operators.search import nearest_passages
+from passagework.plans import maintenance
 from passagework.plans.asking import ask, ask_snapshot
 from passagework.plans.indexing import save_snapshot
+from passagework.plans.standing import StandingAnswers
 from passagework.queries import sql_parts as sql
+from passagework.queries.store import STORE_AFTER_UPSERT_SQL, copy_of_store
 from passagework.schemas import CHUNK_KEY
 from passagework.session import scratch_folder
 from passagework.sources.datasets import read_table
@@ -124,3 +127,39 @@ FROM (SELECT k, length({sql.PROMPT}) AS size, count(DISTINCT source) AS sources
       LEFT JOIN {sql.TOP_TEN} h ON h.query_id = q.query_id AND rank <= k
       GROUP BY k, q.query_id, question)
 GROUP BY k"""
+
+
+def refresh_standing_answers(
+    spark: SparkSession, data_dir: str, answerer: Answerer = OFFLINE_ANSWERER
+) -> DataFrame:
+    """The standing answers after the waiting inserts and deletes, and which were asked again."""
+    store = copy_of_store(spark, data_dir)
+    standing = StandingAnswers(spark, scratch_folder(spark, "standing"))
+    standing.add(read_table(spark, data_dir, "questions"))
+    standing.refresh(store.read(), answerer)
+    maintenance.upsert(store, read_table(spark, data_dir, "store_inserts"))
+    maintenance.purge(store, read_table(spark, data_dir, "file_notifications"))
+    standing.refresh(store.read(), answerer)
+    findings = ["refreshed", "gained", "lost", "best_distance", "context"]
+    return standing.table.read().select("query_id", *findings, "answer")
+
+
+def _evidence_sql(store: str) -> str:
+    return f"""(
+    SELECT query_id, arg_min(distance, rank) AS best_distance, {sql.CONTEXT} AS context,
+           coalesce(list((source, chunk_index, chunk_text) ORDER BY rank) FILTER (rank > 0), [])
+               AS evidence,
+           {sql.QUOTED_ANSWER} AS answer
+    FROM questions LEFT JOIN {sql.best(sql.scored("questions", store), 5)} USING (query_id)
+    GROUP BY query_id)"""
+
+
+REFRESHED_ANSWERS_SQL = f"""
+WITH updated AS (
+    SELECT * FROM ({STORE_AFTER_UPSERT_SQL})
+    WHERE source NOT IN (SELECT path FROM {sql.DECIDING_EVENTS} WHERE event_type = 'delete'))
+SELECT query_id, now.evidence <> was.evidence AS refreshed,
+       list_unique([p FOR p IN now.evidence IF NOT list_contains(was.evidence, p)])::INT AS gained,
+       list_unique([p FOR p IN was.evidence IF NOT list_contains(now.evidence, p)])::INT AS lost,
+       now.best_distance, now.context, now.answer
+FROM {_evidence_sql("vector_store")} was JOIN {_evidence_sql("updated")} now USING (query_id)"""

@@ -6,19 +6,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from passagework.frames import MIN_TASK_BYTES, Measured
 from passagework.functions import prompts
 from passagework.models.calls import CallPolicy
 from passagework.models.embedders import HashingEmbedder
 from passagework.operators.answering import Answerer
 from passagework.plans.asking import NoAnswers, answer_missed, ask, ask_store, failed_questions
 from passagework.plans.end_to_end import answer_from_files
+from passagework.plans.instalments import instalments
 from passagework.plans.log_loading import load_log_files
+from passagework.plans.standing import StandingAnswers
 from passagework.schemas import QUESTION, REQUEST, STORE_ROW
 from passagework.sources.log_files import append_log, read_log
 from passagework.sources.tables import FolderTable, quarantine
 from passagework.sources.vector_store import ModelMismatch, VectorStore
 from tests.fakes import Journal, WatchedEmbedder, WatchedGenerator
-from tests.support import frame, prose, tuples, write_files
+from tests.support import frame, plan_of, prose, tuples, write_files
 
 # The questions and answers in this module are made up for the tests.
 QUESTIONS = [(1, "100%s of {x}?", [1.0, 0.0]), (2, None, None), (3, "hard", [0.0, 1.0])]
@@ -184,3 +187,37 @@ def test_the_whole_job_resumes_after_each_stage(spark, folder, tmp_path):
     }
     assert tuples(log, "query_id") == [(1,), (2,), (3,)]
     assert calls.entries().count([prose(60, "hard")]) == 1 and len(working.calls.entries()) == 1
+
+
+def test_the_answers_of_many_instalments_are_read_back_by_one_scan(spark):
+    questions = frame(spark, [(n, "q", [1.0, 0.0]) for n in range(40)], QUESTION)
+    one_by_one = Answerer(policy=CallPolicy(rows_per_commit=1))
+    answers = ask(questions, frame(spark, STORED, STORE_ROW), width=2, answerer=one_by_one)
+    assert tuples(answers, "query_id") == list(zip(range(40)))
+    assert len(answers.inputFiles()) >= 40 and plan_of(answers).count("Scan") == 1
+
+
+def test_instalments_grow_with_the_cores_that_the_rows_keep_busy(spark):
+    cores, policy = spark.sparkContext.defaultParallelism, CallPolicy(rows_per_commit=50)
+    pending = Measured(spark.range(150 * cores), 150 * cores, 3 * cores * MIN_TASK_BYTES, {})
+    parts = list(instalments(pending, policy, ["id"]))
+    assert [part.rdd.getNumPartitions() for part in parts] == [cores] * 3
+
+
+def test_standing_answers_are_asked_again_only_if_their_evidence_changes(spark, folder, tmp_path):
+    standing = StandingAnswers(spark, folder, k=2, width=2)
+    assert [standing.add(frame(spark, QUESTIONS, QUESTION)) for _ in range(2)] == [3, 0]
+
+    def refresh(rows, fail_on="nothing at all") -> tuple:
+        calls = Journal(tmp_path / f"calls {standing.table.versions.current().number}")
+        answerer = Answerer(WatchedGenerator(calls, fail_on))
+        counts = standing.refresh(frame(spark, rows, STORE_ROW), answerer)
+        return len(calls.entries()), counts["failed"]
+
+    assert refresh(STORED) == (3, 0)
+    assert refresh([*STORED[:2], ("id", "r", 3, "gamma", [3.0, 5.0])]) == (0, 0)
+    revised = [*STORED[:2], ("id", "r", 3, "Gamma", [3.0, 4.0])]
+    assert [refresh(revised, fail_on="hard"), refresh(revised)] == [(1, 1), (1, 0)]
+    findings = tuples(standing.table.read(), "query_id", "refreshed", "gained", "lost")
+    assert findings == [(1, False, 0, 0), (2, False, 0, 0), (3, True, 1, 1)]
+    assert tuples(read_log(spark, standing.log_folder), "query_id") == [(1,), (2,), (3,), (3,)]
