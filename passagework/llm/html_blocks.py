@@ -3,26 +3,10 @@
 import html
 import re
 from collections import Counter
-from enum import StrEnum
 from functools import lru_cache
-from itertools import groupby
+from itertools import batched
 from typing import NamedTuple
 
-
-class Zone(StrEnum):
-    """Where the markup says that a block lies. A later zone is likelier to be the main text.
-
-    In a page without marks, ``TITLED`` is the smallest element with the title and the longest run
-    of sibling blocks.
-    """
-
-    FURNITURE = "0"
-    UNMARKED = "1"
-    TITLED = "2"
-    MAIN = "3"
-    ARTICLE = "4"
-
-
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = set(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset"
@@ -46,92 +30,177 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _FURNITURE_ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "navigation"}
-_FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(ad|advert(isement|ising)?|banner|breadcrumb|comment|consent|cookie|disqus|footer"
-    r"|header|masthead|menu|modal|nav(bar|igation)?|newsletter|notice|pagination|popup|promo"
-    r"|related|replie|reply|share|sidebar|social|sponsor(ed)?|subscribe|widget)s?(?![a-z])"
+_COMMENTS_HEADING = re.compile(
+    r"(?i)[\d ]*(readers?'? )?comments[\d ():]*|\d+ (responses?|repl(y|ies)):?"
+    r"|(responses|replies) \(\d+\)"
+)
+# Eight digits already lie beyond Unicode, and Python refuses to read thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+# Words in class names and ids. The first kind points to furniture, and the second does so only
+# beside words of these three kinds: "related-posts" is furniture, and "related-work" is not.
+_COMMENT_WORDS = {"comment", "disqus", "replie", "reply"}
+_TELLING_WORDS = set(
+    "ad advert advertisement advertising breadcrumb comment consent cookie disqus footer masthead"
+    " modal nav navbar navigation newsletter pagination popup promo sidebar sponsor sponsored"
+    " subscribe widget".split()
 )
-_COMMENTS_HEADING = re.compile(r"(?i)[\d ]*(readers?'? )?(comments|responses|replies)[\d ():]*")
+_VAGUE_WORDS = set("banner header menu notice related replie reply share social".split())
+_LAYOUT_WORDS = set(
+    "area article bar block bottom box button container content entry form global icon inner item"
+    " left link list main media page panel post primary right section site slot storie tool top"
+    " wrap wrapper".split()
+)
+# A name that begins with one of these describes its element's content or surroundings.
+_DESCRIBING_WORDS = {"category", "has", "no", "tag", "topic", "with", "without"}
 
 
-class _Block(NamedTuple):
-    """``joint`` is the depth of the innermost element that also holds the block before."""
+class Block(NamedTuple):
+    """A block's text, and what the markup says about it.
+
+    ``joint`` is the depth of the innermost element that also holds the block before. ``suspect``
+    and ``article`` number the innermost suspect and the outermost article around it, or are 0.
+    """
 
-    zone: Zone
     tag: str
     text: str
     joint: int
+    is_furniture: bool
+    suspect: int
+    article: int
+    in_main: bool
 
 
-class _Element(NamedTuple):
-    """An open element and what holds within it.
+class Suspect(NamedTuple):
+    """An element that only looks like furniture, and may as well wrap the whole page."""
+
+    parent: int
+    is_comments: bool
 
-    It is ``suspect`` if it only looks like furniture. Such looks often belong to a wrapper of the
-    whole page, as in ``class="has-sidebar"``, so the main text's own start clears the suspicion.
-    """
+
+class _Element(NamedTuple):
+    """An open element and what holds within it. A ``muted`` one is furniture inside a paragraph."""
 
     name: str
-    zone: Zone = Zone.UNMARKED
     is_furniture: bool = False
-    is_suspect: bool = False
+    suspect: int = 0
+    article: int = 0
+    in_main: bool = False
+    is_muted: bool = False
+    title_suspect: int = 0
+
+
+class _Marks(NamedTuple):
+    is_furniture: bool
+    is_article: bool
+    is_main: bool
+    is_suspect: bool
+    is_comments: bool
 
 
 @lru_cache(maxsize=4096)
-def _element(name: str, attributes: str, parent: _Element) -> _Element:
+def _marks(name: str, attributes: str) -> _Marks:
     values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
-    role, zone = values.get("role"), parent.zone
-    is_main = "main" in (name, role)
-    if name == "article" or values.get("itemprop") == "articlebody":
-        zone = Zone.ARTICLE
-    elif is_main:
-        zone = max(zone, Zone.MAIN)
+    role, words = values.get("role"), set()
+    for key in "class", "id":
+        for given in values.get(key, "").split():
+            # Ids are often made from headings, and inline names from what the text is about.
+            words |= _furniture_words(given, strictly=key == "id" or name not in _BLOCKS)
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    is_furniture = is_hidden or name in _FURNITURE or role in _FURNITURE_ROLES
-    names = f"{values.get('class', '')} {values.get('id', '')}"
-    is_suspect = parent.is_suspect or name in ("form", "header") or _FURNITURE_NAMES.search(names)
-    is_suspect = bool(is_suspect) and not is_main and name not in ("html", "body")
-    return _Element(name, zone, parent.is_furniture or is_furniture, is_suspect)
+    return _Marks(
+        is_furniture=is_hidden or name in _FURNITURE or role in _FURNITURE_ROLES,
+        is_article=name == "article" or values.get("itemprop") == "articlebody",
+        is_main="main" in (name, role),
+        is_suspect=name in ("form", "header") or bool(words) and name not in ("html", "body"),
+        is_comments=bool(words & _COMMENT_WORDS),
+    )
 
 
-class _Outline:
-    def __init__(self):
-        self.blocks: list[_Block] = []
+def _furniture_words(given: str, strictly: bool) -> set[str]:
+    first, *others = re.findall("[a-z]+", given) or [""]
+    words = {word.removesuffix("s") for word in (first, *others)} - _LAYOUT_WORDS
+    if first in _DESCRIBING_WORDS:
+        return set()
+    if words <= _TELLING_WORDS | _VAGUE_WORDS:
+        return words
+    return set() if strictly else words & _TELLING_WORDS
+
+
+class Page:
+    """The ``blocks`` of some HTML, its ``suspects``, and the ``plain_articles`` outside of those.
+
+    Character references are decoded and white space becomes single spaces. Scripts, styles,
+    comments, and controls within a paragraph leave no text. The time is linear in the page's size.
+    """
+
+    def __init__(self, markup: str | None):
+        self.blocks: list[Block] = []
+        self.suspects, self.plain_articles = [Suspect(0, False)], set()
         self._open, self._open_names = [_Element("body")], Counter()
         self._parts: list[str] = []
-        self._link_chars = self._joint = 0
+        self._link_chars = self._joint = self._articles = 0
         self._place = self._open[0]
 
-    def text(self, text: str) -> None:
-        element = self._open[-1]
-        if element.is_furniture or element.is_suspect:
-            block = next(e for e in reversed(self._open) if e.name in _BLOCKS)
-            if not (block.is_furniture or block.is_suspect):
-                return
+        parts = _MARKUP.split(markup or "")
+        for text, _, is_end, name, attributes in batched(parts[:-1], 5):
+            if text:
+                self._text(text)
+            if is_end:
+                self._end(name.lower())
+            elif name:
+                self._start(name.lower(), attributes)
+        self._text(parts[-1])
+        self._end_block()
+
+    def outline(self) -> str:
+        """A line for each block: its start tag, its text and an end tag."""
+        return "\n".join(f"<{block.tag}> {block.text} </>" for block in self.blocks)
+
+    def _text(self, text: str) -> None:
+        if self._open[-1].is_muted:
+            return
         if not self._parts:
-            self._place = element
-        self._parts.append(html.unescape(text))
+            self._place = self._open[-1]
+        self._parts.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
         if self._open_names["a"]:
             self._link_chars += len(" ".join(self._parts[-1].split()))
 
-    def start(self, name: str, attributes: str) -> None:
+    def _start(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:
-            self.end_block()
+            self._end_block()
             if name != "br":
-                self.end("p")
+                self._end("p")
             if self._open[-1].name in _SIBLINGS.get(name, ()):
-                self.end(self._open[-1].name)
-        if name in _VOID or attributes.endswith("/") and name not in _BLOCKS:
-            return
-        if name == "h1" and self._open[-1].zone > Zone.UNMARKED:
-            self._open = [e._replace(is_suspect=e.name == "header") for e in self._open]
-            self._open.append(self._open[-1]._replace(name=name, is_suspect=False))
-        else:
-            self._open.append(_element(name, attributes, self._open[-1]))
-        self._open_names[name] += 1
-
-    def end(self, name: str) -> None:
+                self._end(self._open[-1].name)
+        if name not in _VOID and (name in _BLOCKS or not attributes.endswith("/")):
+            self._open.append(self._element(name, _marks(name, attributes)))
+            self._open_names[name] += 1
+
+    def _element(self, name: str, marks: _Marks) -> _Element:
+        _, is_furniture, suspect, article, in_main, is_muted, title_suspect = self._open[-1]
+        if marks.is_main:
+            suspect, in_main = 0, True
+        elif name == "h1" and (article or in_main):
+            suspect = title_suspect
+        elif marks.is_suspect:
+            suspect, is_muted = self._new_suspect(suspect, marks.is_comments), True
+        if marks.is_article or marks.is_main:
+            title_suspect = suspect
+        if marks.is_article and not article:
+            article = self._articles = self._articles + 1
+            if not (suspect or is_furniture):
+                self.plain_articles.add(article)
+        is_muted = name not in _BLOCKS and (is_muted or marks.is_furniture)
+        is_furniture |= marks.is_furniture
+        return _Element(name, is_furniture, suspect, article, in_main, is_muted, title_suspect)
+
+    def _new_suspect(self, parent: int, is_comments: bool) -> int:
+        self.suspects.append(Suspect(parent, is_comments or self.suspects[parent].is_comments))
+        return len(self.suspects) - 1
+
+    def _end(self, name: str) -> None:
         if name in _BLOCKS:
-            self.end_block()
+            self._end_block()
         while self._open_names[name]:
             closed = self._open.pop().name
             self._open_names[closed] -= 1
@@ -139,57 +208,18 @@ class _Outline:
                 break
         self._joint = min(self._joint, len(self._open))
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if not self._parts:
             return
         place, text = self._place, " ".join("".join(self._parts).split())
-        is_prose = place.zone is Zone.ARTICLE or self._open_names["h1"]
-        is_links = not is_prose and 3 * self._link_chars > 2 * len(text)
-        if place.name in ("h2", "h3", "h4") and _COMMENTS_HEADING.fullmatch(text):
-            self._open[-2:] = [element._replace(is_suspect=True) for element in self._open[-2:]]
+        tag = "h1" if self._open_names["h1"] else place.name
+        is_links = not place.article and tag != "h1" and 3 * self._link_chars > 2 * len(text)
+        if tag in ("h2", "h3", "h4") and _COMMENTS_HEADING.fullmatch(text):
+            comments = self._new_suspect(place.suspect, is_comments=True)
+            self._open[-2:] = [element._replace(suspect=comments) for element in self._open[-2:]]
             place = self._open[-1]
-        zone = Zone.FURNITURE if place.is_furniture or place.is_suspect or is_links else place.zone
         if text:
-            tag = "h1" if self._open_names["h1"] else place.name
-            self.blocks.append(_Block(zone, tag, text, self._joint))
+            marks = place.is_furniture or is_links, place.suspect, place.article, place.in_main
+            self.blocks.append(Block(tag, text, self._joint, *marks))
             self._joint = len(self._open)
         self._parts, self._link_chars = [], 0
-
-
-def _titled_part(blocks: list[_Block]) -> range:
-    """The blocks of the zone ``TITLED``; none if the page has marks or no title."""
-    if len(blocks) < 2 or any(block.zone > Zone.UNMARKED for block in blocks):
-        return range(0)
-    sizes = [len(block.text) if block.zone is Zone.UNMARKED else 0 for block in blocks]
-    runs = (list(run) for _, run in groupby(range(1, len(blocks)), lambda at: blocks[at].joint))
-    body = max(runs, key=lambda run: sum(sizes[run[0] - 1 : run[-1] + 1]))
-    titles = [at for at in range(body[-1]) if blocks[at].tag == "h1" and sizes[at]]
-    if not titles:
-        return range(0)
-    first = min(titles[-1], body[0] - 1)
-    depth = min(block.joint for block in blocks[first + 1 : body[-1] + 1])
-    breaks = [0, *(at for at, block in enumerate(blocks) if block.joint < depth), len(blocks)]
-    return range(max(at for at in breaks if at <= first), min(at for at in breaks if at > first))
-
-
-def outline(page: str | None) -> str:
-    """A line for each block with text: its zone and start tag, its text, and an end tag.
-
-    Character references are decoded and white space becomes single spaces. Scripts, styles,
-    comments, and controls within a paragraph leave no text.
-    """
-    result, parts = _Outline(), _MARKUP.split(page or "")
-    for text, is_end, name, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
-        if text:
-            result.text(text)
-        if is_end:
-            result.end(name.lower())
-        elif name:
-            result.start(name.lower(), attributes)
-    result.text(parts[-1])
-    result.end_block()
-    blocks = result.blocks
-    for at in _titled_part(blocks):
-        if blocks[at].zone is Zone.UNMARKED:
-            blocks[at] = blocks[at]._replace(zone=Zone.TITLED)
-    return "\n".join(f"{zone}<{tag}> {text} </>" for zone, tag, text, _ in blocks)

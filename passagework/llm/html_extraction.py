@@ -3,7 +3,7 @@
 The tokens of a host's pages, tags and words alike, are concatenated and their suffixes sorted.
 Neighbouring suffixes with a long common prefix are a repeated run, and a run on enough distinct
 pages belongs to the template. Blocks that such runs cover are removed, and the unique ones stay.
-Repetition cannot reveal reader comments or changing adverts, so the markup's own hints count too.
+Only then does the markup choose among those, as ``main_text`` describes.
 
 A large host is dealt into cohorts, each with its own suffix array. A run on some share of the
 host's pages has that share in at least one cohort, so the cohorts' finds, counted once more over
@@ -30,8 +30,9 @@ from passagework.llm.corpus import (
     spare_name,
     with_fields,
 )
-from passagework.llm.html_blocks import Zone, outline
+from passagework.llm.html_blocks import Page
 from passagework.llm.line_dedup import host_of
+from passagework.llm.main_text import main_blocks
 from passagework.llm.suffix_arrays import doubling_sort
 from passagework.llm.texts import Texts, Words, struct_of, text_function
 
@@ -75,6 +76,9 @@ class MainTextExtractor:
         ``templates`` are learned from ``pages`` unless given. Null HTML gives an empty text, and
         pages without a host form one host. Every row is a page and is returned. If repetition
         would take a page's whole text, the page is a copy of others, and keeps it.
+
+        A page of any length is read whole, and an empty table gives an empty one. A result column
+        replaces an input column of its name, and all others pass through.
         """
         templates = self.learn(pages) if templates is None else templates
         lists = (
@@ -127,7 +131,7 @@ class MainTextExtractor:
 
     def _frequent_runs(self, cohort: pa.Table) -> pa.Table:
         """The runs that the suffix array of a cohort shows on the template's share of its pages."""
-        tokens, _, _ = _read(cohort["outline"].combine_chunks())
+        tokens = Texts.of(cohort["outline"].combine_chunks()).words()
         order, ranks = doubling_sort(tokens.hashes, self.run_tokens)
         page = tokens.rows[order]
         is_whole = order + self.run_tokens <= tokens.offsets[page + 1]
@@ -150,7 +154,7 @@ class MainTextExtractor:
         """Count the pages of whole hosts that have the runs ``found`` in any of their cohorts."""
 
         def present(html: pa.Array, wanted: pa.Array) -> pa.Array:
-            tokens, _, _ = _read(_outlines(html))
+            tokens = Texts.of(_outlines(html)).words()
             starts, hashes = self._find(tokens, wanted)
             return lists_of(hashes, np.bincount(tokens.rows[starts], minlength=len(html)))
 
@@ -169,8 +173,9 @@ class MainTextExtractor:
         return starts[is_wanted], hashes[is_wanted]
 
     def _extract(self, html: pa.Array, template: pa.Array, fixtures: pa.Array) -> pa.StructArray:
-        tokens, blocks, zones = _read(_outlines(html))
-        texts = tokens.texts
+        pages = [Page(markup) for markup in html.to_pylist()]
+        outlines = Texts.of(pa.array([page.outline() for page in pages], pa.string()))
+        tokens, blocks = outlines.words(), outlines.words(_NOT_LINE_END)
         first_word = np.searchsorted(tokens.starts, blocks.starts) + 1
         end_tag = np.searchsorted(tokens.starts, blocks.ends) - 1
 
@@ -180,36 +185,20 @@ class MainTextExtractor:
             before = offsets_of(is_covered)
             return before[end_tag] - before[first_word] >= self.min_cover * (end_tag - first_word)
 
-        is_template, is_fixture = covered_by(template), covered_by(fixtures)
-        # A titled part that is all template is the site's masthead, unless the page is a copy.
-        has_own_text = blocks.total((zones >= ord(Zone.UNMARKED)) & ~is_template) > 0
-        is_masthead = (zones == ord(Zone.TITLED)) & is_template & has_own_text[blocks.rows]
-        zones[is_masthead] = ord(Zone.UNMARKED)
-        best = np.full(len(texts), ord(Zone.UNMARKED), np.uint8)
-        np.maximum.at(best, blocks.rows, zones)
-        kept = zones == best[blocks.rows]
-        for repeated in (is_fixture, is_template & (zones != ord(Zone.ARTICLE))):
-            has_own_text = blocks.total(kept & ~repeated) > 0
-            kept &= ~(repeated & has_own_text[blocks.rows])
-
-        bounds = np.column_stack([tokens.starts[first_word], tokens.ends[end_tag - 1]])[kept]
-        lines = pa.array([texts.data[start:end] for start, end in bounds.tolist()], pa.string())
+        in_article = [block.article for page in pages for block in page.blocks]
+        is_repeated = np.where(in_article, covered_by(fixtures), covered_by(template))
+        texts, is_kept = [], np.zeros(len(blocks), bool)
+        for page, first, end in zip(pages, blocks.offsets, blocks.offsets[1:]):
+            kept = main_blocks(page, is_repeated[first:end].tolist())
+            texts.append("\n".join(page.blocks[at].text for at in kept))
+            is_kept[first:end][kept] = True
         return struct_of(
-            text=pc.binary_join(lists_of(lines, blocks.total(kept)), "\n"),
+            text=pa.array(texts, pa.string()),
             n_blocks=blocks.counts,
-            n_template_blocks=blocks.total(is_template & ~kept),
-            n_kept_blocks=blocks.total(kept),
+            n_template_blocks=blocks.total(is_repeated & ~is_kept),
+            n_kept_blocks=blocks.total(is_kept),
         )
 
 
 def _outlines(html: pa.Array) -> pa.Array:
-    return pa.array([outline(page) for page in html.to_pylist()], pa.string())
-
-
-def _read(outlines: pa.Array) -> tuple[Words, Words, np.ndarray]:
-    """The tokens, the blocks, and the blocks' zones, which are no part of any token."""
-    texts = Texts.of(outlines)
-    blocks, data = texts.words(_NOT_LINE_END), np.frombuffer(texts.data, np.uint8).copy()
-    zones = data[blocks.starts]
-    data[blocks.starts] = ord(" ")
-    return Texts(data.tobytes(), texts.offsets).words(), blocks, zones
+    return pa.array([Page(markup).outline() for markup in html.to_pylist()], pa.string())

@@ -1,21 +1,31 @@
 """The pages in this module are made up for the tests."""
 
+import time
+from collections import Counter
+
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from passagework.llm import html_extraction
-from passagework.llm.html_blocks import Zone, outline
+from passagework.llm.arrays import window_hashes
+from passagework.llm.html_blocks import Page
 from passagework.llm.html_extraction import MainTextExtractor
+from passagework.llm.main_text import main_blocks
+from passagework.llm.queries import main_texts
+from passagework.llm.texts import Texts
 from tests.llm.support import collect_unharmed, prose, table, with_clashing_columns
+from tests.support import tuples
 
 PAGES = "page_id long, url string, html string"
 FRAGMENTS = [*"<>=\"'x& \n", "</", "<p>", "</p>", "<h1>", "<main>", "<a", "<!--", "<nav>"]
+FRAGMENTS += ["<article>", "</article>", "<form>", "<div>", "</div>", "<h2>Comments</h2>"]
 
 
-def visible(page: str) -> list[str]:
-    lines = (line for line in outline(page).splitlines() if line[0] != Zone.FURNITURE)
-    return [" ".join(line.split(" ")[1:-1]) for line in lines]
+def visible(markup: str) -> list[str]:
+    page = Page(markup)
+    return [page.blocks[at].text for at in main_blocks(page, [False] * len(page.blocks))]
 
 
 def unmarked_page(site: str, number: int, body: str) -> str:
@@ -51,8 +61,66 @@ def test_blocks_of_a_page(page, blocks):
 
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_well_formed_lines(parts):
-    for line in outline("".join(parts)).splitlines():
-        assert line[0] in Zone and line.endswith(" </>") and len(line.split(" ")) > 2
+    page = Page("".join(parts))
+    for line, block in zip(page.outline().splitlines(), page.blocks, strict=True):
+        assert " ".join(line.split(" ")[1:-1]) == block.text != ""
+    kept = main_blocks(page, [at % 3 == 0 for at in range(len(page.blocks))])
+    assert kept == sorted(set(kept))
+
+
+STORY = "<p>The first paragraph of the story.</p><p>The second one, which ends it.</p>"
+TEASER = "<article><h2>Also</h2><p>Read on.</p></article>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="has-sidebar">{STORY}<div class="sidebar">More</div></div>',
+        f'<div class="layout-sidebar-wide">{STORY}<div class="ad">Buy</div></div>',
+        f'<form>{STORY}<div id="comments">{"<p>A long remark." * 30}</div></form>',
+        f'<article class="post category-social">{STORY}</article>',
+        f'<article class="sponsored">{STORY}</article>',
+        f'<article><section id="related-work">{STORY}</section><p id="related-posts">x</article>',
+        f"<div>{STORY}</div>{TEASER}",
+        f"<main>{TEASER}<div>{STORY}</div></main>",
+        f"{TEASER}<article>{STORY}</article>{TEASER}",
+    ],
+)
+def test_no_name_and_no_teaser_takes_a_pages_own_story_away(page):
+    assert visible(page) == visible(STORY)
+
+
+def test_an_article_keeps_a_section_on_responses_and_an_empty_one_stays_empty():
+    assert visible("<article><p>a<h2>Responses</h2><p>b</article>") == ["a", "Responses", "b"]
+    assert visible('<div class="ad">Buy this now</div><article><h1></h1></article>') == []
+
+
+def test_endless_references_and_unclosed_tags_do_no_harm():
+    assert visible(f"a&#{'9' * 5000};&#{'0' * 5000}66;") == ["a\N{REPLACEMENT CHARACTER}B"]
+    started = time.process_time()
+    assert visible(f"<nav>{'<b>x' * 50_000}</nav><main>{'<div><h1></h1>' * 20_000}y") == ["y"]
+    assert time.process_time() - started < 5
+
+
+def test_templates_equal_a_plain_count_of_repeated_runs(spark, any_limits):
+    pages = [unmarked_page("a", n, prose(n, 30, vocabulary=2)) for n in range(25)]
+    holders = Counter()
+    for tokens in (Page(markup).outline().split() for markup in pages):
+        holders.update({" ".join(tokens[at : at + 6]) for at in range(len(tokens) - 5)})
+    frequent = {run: count for run, count in holders.items() if count >= 5}
+    hashes = window_hashes(Texts.of(pa.array(list(frequent))).words().hashes, 6)[::6].view("i8")
+    learned = MainTextExtractor().learn(table(spark, [(0, "//a", page) for page in pages], PAGES))
+    assert tuples(learned, "run", "pages") == sorted(zip(hashes.tolist(), frequent.values()))
+
+
+def test_the_query_needs_its_suffix_arrays_where_nothing_is_marked(spark, tmp_path, monkeypatch):
+    bodies = {n: prose(n, 40) for n in range(12)}
+    rows = [(n, "//a.example", unmarked_page("a", n, body)) for n, body in bodies.items()]
+    table(spark, rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    assert dict(tuples(main_texts(spark, str(tmp_path)), "page_id", "text")) == bodies
+    learn = MainTextExtractor.learn
+    monkeypatch.setattr(MainTextExtractor, "learn", lambda *given: learn(*given).limit(0))
+    assert all("Copyright" in row.text for row in main_texts(spark, str(tmp_path)).collect())
 
 
 def test_each_hosts_template_is_learned_and_removed(spark, any_limits):
