@@ -2,6 +2,10 @@
 
 Only line hashes are shuffled, and each task counts its own first. A site's boilerplate is small
 however many pages it has: at most ``1 / ratio`` times the lines of its average page.
+
+A much copied article is as frequent as a menu, but it is one page, so equal texts count once.
+Edited copies give themselves away by their original, a page that has frequent lines only: they have
+as many lines as it has, and mostly the same. A page that adds its own text to a menu has more.
 """
 
 from dataclasses import replace
@@ -15,6 +19,7 @@ from passagework.llm.corpus import (
     column,
     lookup,
     null_safe_key,
+    row_hash,
     save,
     spare_name,
     with_fields,
@@ -23,9 +28,6 @@ from passagework.llm.corpus import (
 # A site's boilerplate is filed under this many slots, so that a line is compared with little of it.
 _SLOTS = 256
 
-# Beside a page's own lines, fewer characters of frequent ones than this are no copied text.
-MIN_COPIED_CHARS = 256
-
 
 def host_of(url: Column) -> Column:
     """The lower-cased host of a URL, or null if it has none."""
@@ -47,8 +49,6 @@ def remove_boilerplate_lines(
     ratio: float = 0.02,
     min_pages: int = 3,
     text_column: str = "text",
-    *,
-    spare_copies: bool = False,
 ) -> DataFrame:
     """Drop each line that is on more than ``ratio`` of its site's pages, and on ``min_pages``.
 
@@ -56,30 +56,19 @@ def remove_boilerplate_lines(
     ``\\n`` and are compared without the white space around them. Replaces the text by its
     remaining lines, and adds ``n_lines`` and ``n_removed_lines``.
 
-    A text that a site holds in many copies is as frequent as a menu, and vanishes from all of them.
-    With ``spare_copies``, a line must be that frequent without the copies: the pages that consist
-    of frequent lines wholly, or mostly and to ``MIN_COPIED_CHARS``. These then lose only what the
-    site's other pages repeat, so that a later dedup can keep one of them.
-
-    Every row is a page and is returned, repeated or not. A line counts once per page, and blank
-    lines always stay. Rows without a site form one site. A null text stays null and has no lines.
+    A site's pages are its different texts, and edited copies count as one page for a line. Every
+    row is returned, repeated or not. A line counts once per page, and blank lines always stay. Rows
+    without a site form one site. A null text stays null and has no lines, and a text of any length
+    is read whole. An empty table gives an empty one. A result column replaces an input column of
+    its name, and all others pass through.
     """
-    if not 0 < ratio <= 1:
-        raise ValueError("ratio must be above 0 and at most 1")
-    site = null_safe_key(column(site) if isinstance(site, str) else site)
-    lines, kept = F.split(column(text_column), "\n"), spare_name(docs, "kept")
-    totals = save(docs.groupBy(site.alias("site")).agg(F.count("*").alias("site_pages")))
-
-    def without_lines_frequent_in(pages: DataFrame) -> DataFrame:
-        counts = _line_counts(pages, site, lines).where(F.col("pages") >= min_pages)
-        counts = lookup(totals, "site").join(counts, salt=F.col("line_hash"))
-        frequent = _filed(counts.where(F.col("pages") / F.col("site_pages") > ratio))
-        rows = attach(docs, site, frequent, kept)
-        return rows.withColumn(kept, _other_lines(lines, F.col(kept)["slots"]))
-
-    rows = without_lines_frequent_in(docs)
-    if spare_copies:
-        rows = without_lines_frequent_in(rows.where(~_is_copy(lines, F.col(kept))))
+    site, text, kept = _site_key(site), column(text_column), spare_name(docs, "kept")
+    lines, boilerplate = F.split(text, "\n"), _boilerplate(docs, site, text, ratio, min_pages)
+
+    def stays(line: Column) -> Column:
+        return ~_is_filed(F.xxhash64(_trimmed(line)), F.col(kept))
+
+    rows = attach(docs, site, _filed(boilerplate), kept).withColumn(kept, F.filter(lines, stays))
     before, after = (F.coalesce(F.array_size(x), F.lit(0)).cast("long") for x in (lines, kept))
     result = F.struct(
         F.array_join(kept, "\n").alias(text_column),
@@ -89,22 +78,65 @@ def remove_boilerplate_lines(
     return with_fields(rows, result).drop(kept)
 
 
-def _line_counts(pages: DataFrame, site: Column, lines: Column) -> DataFrame:
-    """``site``, ``line_hash``, and the number of ``pages`` with that line."""
-    filled = F.array_remove(F.transform("lines", _trimmed), "")
-    hashes = F.array_distinct(F.transform(filled, lambda line: F.xxhash64(line)))
-    return (
-        pages.select(site.alias("site"), lines.alias("lines"))
-        .select("site", F.explode(hashes).alias("line_hash"))
-        .groupBy("site", "line_hash")
-        .agg(F.count("*").alias("pages"))
-    )
+def list_boilerplate_lines(
+    docs: DataFrame,
+    site: Column | str = "source",
+    ratio: float = 0.02,
+    min_pages: int = 3,
+    text_column: str = "text",
+) -> DataFrame:
+    """Each ``site`` and ``line`` that would be removed, with its ``pages`` of ``site_pages``."""
+    site, text = _site_key(site), column(text_column)
+    boilerplate = save(_boilerplate(docs, site, text, ratio, min_pages))
+    pages = docs.select(site, row_hash(docs), _filled_lines(text)).toDF("site", "page", "lines")
+    lines = pages.withColumn("line", F.explode("lines")).withColumn("line_hash", F.xxhash64("line"))
+    name = F.from_json("site", "array<string>")[0].alias("site")
+    found = lookup(boilerplate, "site", "line_hash").join(lines, salt=F.col("page"))
+    return found.select(name, "line", "pages", "site_pages").distinct()
 
 
-def _filed(frequent: DataFrame) -> Lookup:
+def _site_key(site: Column | str) -> Column:
+    return null_safe_key(column(site) if isinstance(site, str) else site)
+
+
+def _filled_lines(text: Column) -> Column:
+    return F.array_remove(F.transform(F.split(text, "\n"), _trimmed), "")
+
+
+def _boilerplate(
+    docs: DataFrame, site: Column, text: Column, ratio: float, min_pages: int
+) -> DataFrame:
+    """``site`` and ``line_hash`` of the lines to drop, with their ``pages`` of ``site_pages``."""
+    if not 0 < ratio <= 1:
+        raise ValueError("ratio must be above 0 and at most 1")
+    hashes = F.array_distinct(F.transform(_filled_lines(text), lambda line: F.xxhash64(line)))
+    pages = docs.select(site, F.xxhash64(text), hashes).toDF("site", "page", "hashes")
+    pages = save(pages.distinct()).rows
+    totals = lookup(save(pages.groupBy("site").agg(F.count("*").alias("site_pages"))), "site")
+
+    def frequent(marked: DataFrame) -> DataFrame:
+        holders = F.count_if(~F.col("is_copy")) + F.max("is_copy").cast("int")
+        lines = marked.select("site", "is_copy", F.explode("hashes").alias("line_hash"))
+        counts = lines.groupBy("site", "line_hash").agg(holders.alias("pages"))
+        counts = totals.join(counts.where(F.col("pages") >= min_pages), salt=F.col("line_hash"))
+        return counts.where(F.col("pages") / F.col("site_pages") > ratio)
+
+    def with_share_of(lines: DataFrame, own: Column) -> DataFrame:
+        known = F.filter(own, lambda line_hash: _is_filed(line_hash, F.col("filed")))
+        rows = attach(pages, F.col("site"), _filed(lines), "filed")
+        return rows.withColumn("share", F.try_divide(F.size(known), F.size("hashes")))
+
+    candidates = frequent(pages.withColumn("is_copy", F.lit(False)))
+    originals = with_share_of(candidates, F.col("hashes")).where("share = 1")
+    with_length = F.transform("hashes", lambda line_hash: F.xxhash64(line_hash, F.size("hashes")))
+    copied = originals.select("site", F.explode(with_length).alias("line_hash")).distinct()
+    return frequent(with_share_of(copied, with_length).withColumn("is_copy", F.col("share") > 0.5))
+
+
+def _filed(lines: DataFrame) -> Lookup:
     """For each ``site``, its line hashes in a map of ``slots``."""
     per_site = save(
-        frequent.groupBy("site", _slot(F.col("line_hash")).alias("slot"))
+        lines.groupBy("site", _slot(F.col("line_hash")).alias("slot"))
         .agg(F.collect_list("line_hash").alias("hashes"))
         .groupBy("site")
         .agg(F.collect_list(F.struct("slot", "hashes")).alias("slots"))
@@ -113,25 +145,6 @@ def _filed(frequent: DataFrame) -> Lookup:
     return lookup(replace(per_site, rows=maps), "site")
 
 
-def _other_lines(lines: Column, slots: Column) -> Column:
-    """The ``lines`` that are not filed in ``slots``."""
-
-    def stays(line: Column) -> Column:
-        line_hash = F.xxhash64(_trimmed(line))
-        hashes = F.try_element_at(slots, _slot(line_hash))
-        return ~F.coalesce(F.array_contains(hashes, line_hash), F.lit(False))
-
-    return F.filter(lines, stays)
-
-
-def _is_copy(lines: Column, own_lines: Column) -> Column:
-    def chars(some: Column) -> Column:
-        return F.aggregate(some, F.lit(0), lambda total, line: total + F.length(_trimmed(line)))
-
-    def judge(size: Column) -> Column:
-        own, copied = size["own"], size["all"] - size["own"]
-        return (own == 0) | (copied > own) & (copied >= MIN_COPIED_CHARS)
-
-    # As an array's only item, the sizes are worked out once however often the rule names them.
-    sizes = F.struct(chars(lines).alias("all"), chars(own_lines).alias("own"))
-    return F.exists(F.array(sizes), judge)
+def _is_filed(line_hash: Column, filed: Column) -> Column:
+    hashes = F.try_element_at(filed["slots"], _slot(line_hash))
+    return F.coalesce(F.array_contains(hashes, line_hash), F.lit(False))

@@ -13,7 +13,7 @@ from passagework.llm.html_extraction import MainTextExtractor
 from passagework.llm.jaccard_join import near_duplicate_groups
 from passagework.llm.license_notices import NAMES
 from passagework.llm.license_scan import WORD, LicenseScanner
-from passagework.llm.line_dedup import remove_boilerplate_lines
+from passagework.llm.line_dedup import list_boilerplate_lines, remove_boilerplate_lines
 from passagework.llm.quality_classifier import FtrlTrainer, QualityModel
 from passagework.llm.quality_rules import QualityRules
 from passagework.llm.spelling_variants import spelling_variants
@@ -110,23 +110,46 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_leaks(docs, read(spark, data_dir, "benchmark")).drop("text")
 
 
-def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that over 2% of its source's documents have."""
+def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that over 2% of its source's different documents have."""
     docs = read(spark, data_dir, "documents").select("doc_id", "source", "text")
     return remove_boilerplate_lines(docs)
 
 
-TEXTS_WITHOUT_BOILERPLATE_SQL = """
+def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that each source repeats on over 2% of its pages, where copies are one page."""
+    lines = list_boilerplate_lines(read(spark, data_dir, "documents"))
+    return lines.withColumnRenamed("site", "source")
+
+
+BOILERPLATE_LINES_SQL = """
+WITH pages AS (SELECT DISTINCT [source] AS site, text FROM documents),
+lines AS (
+    SELECT *, count(*) OVER (PARTITION BY site, page) AS length,
+           count(*) OVER (PARTITION BY site, line) AS holders
+    FROM (SELECT DISTINCT site, md5(text) AS page, site_pages,
+                 trim(unnest(string_split(text, '\n')), ' \t\v\f\r') AS line
+          FROM (SELECT *, count(*) OVER (PARTITION BY site) AS site_pages FROM pages))
+    WHERE line <> ''),
+copied AS (
+    SELECT DISTINCT site, line, length, true AS is_copied FROM lines
+    QUALIFY bool_and(holders >= 3 AND holders / site_pages > 0.02) OVER (PARTITION BY site, page)),
+marked AS (
+    SELECT *, 2 * count(is_copied) OVER (PARTITION BY site, page) > length AS is_copy
+    FROM lines LEFT JOIN copied USING (site, line, length))
+SELECT site[1] AS source, line, count(*) FILTER (NOT is_copy) + max(is_copy::INT) AS pages,
+       site_pages
+FROM marked GROUP BY site, line, site_pages HAVING pages >= 3 AND pages / site_pages > 0.02"""
+
+TEXTS_WITHOUT_BOILERPLATE_SQL = f"""
 WITH lines AS (
-    SELECT *, trim(line, ' \t\v\f\r') AS content
-    FROM (SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
-          FROM (SELECT *, string_split(text, '\n') AS parts FROM documents))),
-sites AS (SELECT source, count(*) AS pages FROM documents GROUP BY source),
+    SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+    FROM (SELECT *, string_split(text, '\n') AS parts FROM documents)),
+boilerplate AS ({BOILERPLATE_LINES_SQL}),
 judged AS (
-    SELECT doc_id, line, place, content <> '' AND holders >= 3 AND holders / pages > 0.02 AS goes
-    FROM (SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, content) AS holders
-          FROM lines) l
-    JOIN sites s ON l.source IS NOT DISTINCT FROM s.source)
+    SELECT doc_id, l.line, place, pages IS NOT NULL AS goes
+    FROM lines l LEFT JOIN boilerplate b
+    ON l.source IS NOT DISTINCT FROM b.source AND trim(l.line, ' \t\v\f\r') = b.line)
 SELECT doc_id, source,
        if(d.text IS NULL, NULL,
           coalesce(string_agg(line, '\n' ORDER BY place) FILTER (NOT goes), '')) AS text,

@@ -1,8 +1,12 @@
+import random
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from passagework.llm.line_dedup import host_of, remove_boilerplate_lines
 from tests.llm.support import collect_unharmed, prose, table, with_clashing_columns
-from tests.support import plan_of
+from tests.support import plan_of, tuples
 
 PAGES = "doc_id long, source string, text string"
 
@@ -22,7 +26,7 @@ def test_a_line_goes_only_where_its_share_exceeds_the_ratio(spark, any_limits):
         (None, None, f"{long}\nnameless"): (long, 50_001, 1),
         (9, None, "nameless\nd"): ("d", 2, 1),
         (10, "", "nameless"): ("nameless", 1, 0),
-        (11, "twice", "repeated row"): ("", 1, 1),
+        (11, "twice", "repeated row"): ("repeated row", 1, 0),
     }
     rows = [*expected, (11, "twice", "repeated row")]
     docs = with_clashing_columns(table(spark, rows, PAGES), "n_lines")
@@ -31,7 +35,7 @@ def test_a_line_goes_only_where_its_share_exceeds_the_ratio(spark, any_limits):
     assert sorted(results, key=repr) == sorted(((r[:2], expected[r]) for r in rows), key=repr)
 
 
-def test_spared_copies_lose_only_what_other_pages_repeat(spark, any_limits):
+def test_copies_lose_only_what_other_pages_repeat(spark, any_limits):
     article = [prose(f"paragraph {n}", 30) for n in range(5)]
     near_copies = [[*article[: n % 5], f"edit {n}", *article[n % 5 + 1 :]] for n in range(20)]
     bodies = ["\n".join(lines) for lines in [*[article] * 20, *near_copies]]
@@ -40,10 +44,50 @@ def test_spared_copies_lose_only_what_other_pages_repeat(spark, any_limits):
     expected += [(None, None), ("", "")]
     rows = [(number, "site", text) for number, (text, _) in enumerate(expected)]
     docs = with_clashing_columns(table(spark, rows, PAGES))
-    found = collect_unharmed(remove_boilerplate_lines(docs, ratio=0.1, spare_copies=True))
+    found = collect_unharmed(remove_boilerplate_lines(docs, ratio=0.1))
     assert [row.text for row in sorted(found)] == [text for _, text in expected]
 
 
+@pytest.mark.parametrize("menu", ["m" * 255, "m" * 256, prose(0, 900).replace(" ", "\n")], ids=len)
+def test_a_menu_of_any_length_goes_from_short_pages_and_copies_stay(spark, menu):
+    bodies = [*map(str, range(200)), *["an article\nin many copies"] * 100]
+    docs = table(spark, [(n, "site", f"{menu}\n{body}") for n, body in enumerate(bodies)], PAGES)
+    assert tuples(remove_boilerplate_lines(docs), "doc_id", "text") == list(enumerate(bodies))
+
+
+def boilerplate_by_brute_force(texts: list[str], ratio: float) -> set[str]:
+    pages = [{line.strip() for line in text.split("\n")} - {""} for text in set(texts)]
+
+    def frequent(counted: list[set]) -> set[str]:
+        holders = Counter(line for page in counted for line in page)
+        return {line for line, n in holders.items() if n >= 3 and n / len(pages) > ratio}
+
+    def is_copy(page: set) -> bool:
+        alike = (other for other in pages if len(other) == len(page) and other <= candidates)
+        return 2 * len(page & set().union(*alike)) > len(page)
+
+    candidates = frequent(pages)
+    return frequent([*(p for p in pages if not is_copy(p)), set().union(*filter(is_copy, pages))])
+
+
+def test_result_equals_brute_force(spark):
+    draw = random.Random(0)
+
+    def text() -> str:
+        lines = (int(draw.paretovariate(0.4)) for _ in range(draw.randrange(12)))
+        return "\n".join(f"{line}{draw.choice(['', ' ', chr(10)])}" for line in lines)
+
+    sites = {site: [text() for _ in range(size)] * 2 for site, size in enumerate([4, 30, 150])}
+    rows, expected = [], []
+    for site, texts in sites.items():
+        dropped = boilerplate_by_brute_force(texts, 0.1)
+        for given in texts:
+            rows.append((len(rows), str(site), given))
+            expected.append("\n".join(x for x in given.split("\n") if x.strip() not in dropped))
+    found = remove_boilerplate_lines(table(spark, rows, PAGES), ratio=0.1)
+    assert tuples(found, "doc_id", "text") == list(enumerate(expected)) and dropped
+
+
 def test_hosts_of_urls(spark):
     hosts = {
         "HTTPS://user@WWW.Example.com:8080/a?b#c": "www.example.com",

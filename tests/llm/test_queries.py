@@ -14,7 +14,8 @@ from tests.support import sample_rows, tuples
 
 STATEMENTS = {
     queries.repeated_passages: queries.REPEATED_PASSAGES_SQL,
-    queries.boilerplate_lines: queries.TEXTS_WITHOUT_BOILERPLATE_SQL,
+    queries.boilerplate_lines: queries.BOILERPLATE_LINES_SQL,
+    queries.texts_without_boilerplate: queries.TEXTS_WITHOUT_BOILERPLATE_SQL,
     queries.near_duplicates: queries.NEAR_DUPLICATE_GROUPS_SQL,
     queries.spelling_groups: queries.SPELLING_GROUPS_SQL,
     queries.collocations: queries.TOP_COLLOCATIONS_SQL,
