@@ -8,6 +8,8 @@ them until it fills a quarter of its group.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -32,6 +34,7 @@ _COUNTS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
     " n_lines long, n_upper long, n_lower long"
 )
+_SKETCHED = ["signal", "of_units"]
 _REPEAT_WINDOW = 3
 _SYMBOLS, _UPPER, _LOWER = (
     bytes(chr(byte) in characters for byte in range(256))
@@ -45,42 +48,48 @@ _NOT_LINE_END = bytes(byte != ord("\n") for byte in range(256))
 class Signal:
     """A non-negative SQL expression over the counts, which must not be unusually high.
 
-    A group's interquartile range is taken to be at least ``min_spread``. Where most documents
-    score zero, a single symbol would otherwise be an outlier.
+    It is a mean over a text's ``units``, of which another expression gives the number.
     """
 
     name: str
     expression: str
-    min_spread: float
+    units: str
     has_lower_limit: bool = False
 
 
 SIGNALS = (
-    Signal("word_length", "try_divide(word_chars, n_words)", 0.4, has_lower_limit=True),
-    Signal("symbols_per_word", "try_divide(n_symbols, n_words)", 0.03),
-    Signal("duplicate_lines", "try_divide(n_dup_lines, n_lines)", 0.12),
-    Signal("repeated_words", "try_divide(n_repeat_words, n_words)", 0.12),
-    Signal("capitals", "try_divide(n_upper, n_upper + n_lower)", 0.06),
+    Signal("word_length", "try_divide(word_chars, n_words)", "n_words", has_lower_limit=True),
+    Signal("symbols_per_word", "try_divide(n_symbols, n_words)", "n_words"),
+    Signal("duplicate_lines", "try_divide(n_dup_lines, n_lines)", "n_lines"),
+    Signal("repeated_words", "try_divide(n_repeat_words, n_words)", f"n_words / {_REPEAT_WINDOW}"),
+    Signal("capitals", "try_divide(n_upper, n_upper + n_lower)", "n_upper + n_lower"),
 )
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits ``reach`` interquartile ranges beyond the quartiles of each group of ``by``.
+    """Limits ``reach`` spreads beyond the quartiles of each group of ``by``.
+
+    The spread is the interquartile range plus what chance can add: the largest standard error of a
+    share in a short text of the group, one at the lower quartile of the units. Where most documents
+    score zero, a single symbol would otherwise be an outlier.
 
-    A group of fewer than ``min_group`` documents uses the merged sketch of the next wider group:
-    that of its language, and then that of all documents. Two base rules hold everywhere: a text
-    needs ``min_words``, of which at most ``max_repeat_percent`` lie in repeated phrases. Texts that
-    break them are left out of the sketches.
+    Each group's sketch is merged with ``prior_size`` values that stand for the next wider group:
+    its language, and for that all documents. A small group thus leans on the wider one, and less so
+    with each document of its own. Two base rules hold everywhere: a text needs ``min_words``, of
+    which at most ``max_repeat_percent`` lie in repeated phrases. Texts that break them are left out
+    of the sketches.
 
     A null text has no words and fails. A null language or source is a group like any other. Every
-    row is counted and judged, repeated or not, and a value exactly on a limit passes.
+    row is counted and judged, repeated or not, and a value exactly on a limit passes. A text of any
+    length is read whole, and an empty table gives an empty one. A result column replaces an input
+    column of its name, and all others pass through.
     """
 
     by: Sequence[str] = ("lang", "source")
     signals: Sequence[Signal] = SIGNALS
     reach: float = 3.0
-    min_group: int = 30
+    prior_size: int = 20
     min_words: int = 50
     max_repeat_percent: int = 50
     text_column: str = "text"
@@ -111,30 +120,51 @@ class QualityRules:
         return rows.withColumn("base_failed", failed)
 
     def sketch(self, counted: DataFrame) -> DataFrame:
-        """A sketch per ``group`` and ``signal``. Those of several deliveries may be unioned."""
-        values = F.array(*(F.struct(F.lit(s.name), F.expr(s.expression)) for s in self.signals))
-        group = F.array(*(column(name).cast("string") for name in self.by))
+        """Per ``group`` and ``signal``, a sketch of its values and one of its units.
+
+        Those of several deliveries may be unioned.
+        """
+        values = [
+            F.struct(F.lit(signal.name), F.lit(of_units), F.expr(expression).cast("double"))
+            for signal in self.signals
+            for of_units, expression in ((False, signal.expression), (True, signal.units))
+        ]
         rows = counted.select(
-            group.alias("group"),
-            F.inline(F.when(~F.col("base_failed"), values)).alias("signal", "value"),
+            F.array(*(column(name).cast("string") for name in self.by)).alias("group"),
+            F.inline(F.when(~F.col("base_failed"), F.array(*values))).alias(*_SKETCHED, "value"),
         )
-        return sketches.sketch(rows, ["group", "signal"], F.col("value"))
+        return sketches.sketch(rows, ["group", *_SKETCHED], F.col("value"))
 
     def limits(self, sketched: DataFrame) -> DataFrame:
-        """The ``low`` and ``high`` limit per ``scope`` and ``signal``, for the large groups."""
-        scopes = self._scopes([F.col("group")[index] for index in range(len(self.by))])
-        by = ["scope", "signal"]
-        merged = sketches.merge(sketched.withColumn("scope", F.explode(F.array(*scopes))), by)
-        found = sketches.quantiles(merged, by, first=0.25, third=0.75)
-        found = found.where((F.col("count") >= self.min_group) | (F.col("scope") == scopes[-1]))
-
-        def setting(field: str) -> Column:
-            pairs = (F.lit(x) for s in self.signals for x in (s.name, getattr(s, field)))
-            return F.create_map(*pairs)[F.col("signal")]
-
-        margin = self.reach * F.greatest(F.col("third") - F.col("first"), setting("min_spread"))
-        low = F.when(setting("has_lower_limit"), F.col("first") - margin).otherwise(0.0)
-        return found.select(*by, low.alias("low"), (F.col("third") + margin).alias("high"))
+        """The ``low`` and ``high`` limit per ``scope`` and ``signal``."""
+        blended = self._blended(save(sketched).rows)
+        found = sketches.quantiles(blended, ["scope", *_SKETCHED], first=0.25, third=0.75)
+
+        def quartile(name: str, of_units: bool = False) -> Column:
+            return F.max(F.when(F.col("of_units") == of_units, F.col(name)))
+
+        first = quartile("first") * (1 - sketches.RELATIVE_ERROR)
+        third = quartile("third") * (1 + sketches.RELATIVE_ERROR)
+        chance = 0.5 / F.sqrt(F.greatest(quartile("first", of_units=True), F.lit(1)))
+        margin = self.reach * (third - first + chance)
+        has_floor = F.col("signal").isin([s.name for s in self.signals if s.has_lower_limit])
+        low = F.when(has_floor, first - margin).otherwise(0.0).alias("low")
+        return found.groupBy("scope", "signal").agg(low, (third + margin).alias("high"))
+
+    def _blended(self, sketched: DataFrame) -> DataFrame:
+        """The sketches of every ``scope``, each merged with the condensed ones of the wider one."""
+        by, group = ["scope", *_SKETCHED], [F.col("group")[at] for at in range(len(self.by))]
+        scopes = self._scopes(group)[::-1]
+        levels = [sketches.merge(sketched.withColumn("scope", scopes[0]), by)]
+        for wider, scope in pairwise(scopes):
+            values = sketches.condense(levels[-1], by, self.prior_size)
+            listed = F.collect_list(F.struct(*_SKETCHED, "bin", "count")).alias("prior")
+            priors = save(values.groupBy(F.col("scope").alias("wider")).agg(listed))
+            members = sketched.select(scope.alias("scope"), wider.alias("wider")).distinct()
+            lent = lookup(priors, "wider").join(members).select("scope", F.inline("prior"))
+            own = sketched.withColumn("scope", scope).select(lent.columns)
+            levels.append(sketches.merge(own.union(lent), by))
+        return reduce(DataFrame.union, levels)
 
     def judge(self, counted: DataFrame, limits: DataFrame) -> DataFrame:
         """Add ``failed_signals``, the names of those beyond their ``limits``, and ``kept``."""

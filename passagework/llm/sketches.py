@@ -29,6 +29,14 @@ def merge(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*by, "bin").agg(F.sum("count").alias("count"))
 
 
+def condense(sketches: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    """Each sketch as one of ``size`` values, which lie at its evenly spaced quantiles."""
+    group = Window.partitionBy(*by)
+    reached, total = F.sum("count").over(group.orderBy("bin")), F.sum("count").over(group)
+    before, after = (F.floor(size * n / total + 0.5) for n in (reached - F.col("count"), reached))
+    return sketches.withColumn("count", after - before).where(F.col("count") > 0)
+
+
 def quantiles(sketches: DataFrame, by: Sequence[str], **shares: float) -> DataFrame:
     """Per sketch, the ``count`` of its values and a column for each quantile in ``shares``."""
     group = Window.partitionBy(*by)

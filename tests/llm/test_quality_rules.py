@@ -1,9 +1,11 @@
+import json
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from passagework.llm import sketches
-from passagework.llm.quality_rules import QualityRules
+from passagework.llm.quality_rules import SIGNALS, QualityRules
 from tests.llm import brute_force
 from tests.llm.support import (
     ODD_TEXTS,
@@ -68,5 +70,34 @@ def test_limits_follow_the_group_and_small_groups_borrow_them(spark, any_limits)
     assert sorted((row[:4] for row in kept), key=repr) == sorted(usual, key=repr)
 
 
+def high_limits(spark, counts: dict[str, list[int]]) -> dict[str, float]:
+    """Each source's limit on symbols, from the symbols in its texts of 400 words."""
+    rows = [("en", source, 400, count, False) for source in counts for count in counts[source]]
+    fields = "lang string, source string, n_words long, n_symbols long, base_failed boolean"
+    rules = QualityRules(signals=SIGNALS[1:2])
+    limits = rules.limits(rules.sketch(table(spark, rows, fields))).collect()
+    return {json.loads(row.scope)[-1]: row.high for row in limits}
+
+
+def test_limits_equal_those_from_sorted_values_at_every_size(spark):
+    def with_prior(own: list[float], wider: list[float]) -> list[float]:
+        return [*own, *np.quantile(wider, (np.arange(20) + 0.5) / 20, method="inverted_cdf")]
+
+    random = np.random.default_rng(0)
+    counts = {f"n{size}": random.poisson(size, size).tolist() for size in (1, 9, 29, 31, 401)}
+    everything, found = sum(counts.values(), []), high_limits(spark, counts)
+    for source, own in counts.items():
+        blended = with_prior(own, with_prior(everything, everything))
+        quartiles = np.quantile(blended, [0.25, 0.75], method="inverted_cdf") / 400
+        first, third = quartiles * [0.99, 1.01]
+        assert found[source] == pytest.approx(third + 3 * (third - first + 0.025), rel=0.05)
+
+
+def test_one_more_document_does_not_make_a_limit_jump(spark):
+    counts = {str(size): [60] * size for size in range(26, 34)} | {"usual": [0] * 900}
+    limits = high_limits(spark, counts)
+    assert len({limits[str(size)] for size in range(26, 34)}) == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert QualityRules().verdicts(table(spark, [], DOCS)).collect() == []
