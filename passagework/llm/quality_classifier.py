@@ -95,7 +95,7 @@ class QualityModel:
     weights: np.ndarray
 
     def score(self, text: Column) -> Column:
-        """The probability of label 1, from the text alone. Null and empty texts get the bias's."""
+        """The probability of label 1 from a whole text of any length, or the bias's without one."""
         ngrams, weights = self.ngrams, SparkSession.active().sparkContext.broadcast(self.weights)
 
         def probabilities(texts: pa.Array) -> pa.Array:
@@ -135,7 +135,8 @@ class FtrlTrainer:
 
         Null ids and labels other than 0 and 1 are ignored. Repeated rows count once, and an id
         with both labels is an example of each. Without examples, every text scores one half. The
-        model does not depend on the order or the partitioning of the rows.
+        model does not depend on the order or the partitioning of the rows. Labels without a
+        document use up none of ``max_examples``, and other columns are ignored.
         """
         examples = self._examples(docs, labels, column(label_column), id_column, text_column)
         shards = max(1, -(-examples.bytes // SHARD_BYTES))
@@ -158,6 +159,7 @@ class FtrlTrainer:
         ident = column(id_column).alias("id")
         known = labels.select(ident, label.cast("double").alias("label"))
         known = known.where(F.col("id").isNotNull() & F.col("label").isin(0, 1)).distinct()
+        known = known.join(docs.select(ident).distinct(), "id", "left_semi")
         sample = known.orderBy(F.xxhash64("id"), "id", "label").limit(self.max_examples)
         rows = docs.select(ident, column(text_column).alias("text")).join(F.broadcast(sample), "id")
         vector = text_function(vectors, "features array<int>, values array<float>")("text")

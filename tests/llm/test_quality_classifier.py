@@ -1,8 +1,12 @@
+import math
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from passagework.llm.quality_classifier import FtrlTrainer
-from tests.llm.support import ODD_TEXTS, prose, table, with_clashing_columns
+from tests.llm.support import DOCS, ODD_TEXTS, prose, table, with_clashing_columns
 
 LABELS = "doc_id long, quality int"
 
@@ -51,3 +55,31 @@ def test_without_examples_every_text_scores_one_half(spark):
     model = FtrlTrainer(epochs=1).fit(table(spark, []), table(spark, [], LABELS))
     assert scores(model, table(spark, [(1, "a b")])) == [0.5]
     assert scores(model, table(spark, [])) == []
+
+
+def test_labels_without_a_document_use_up_no_examples(spark):
+    docs, trainer = table(spark, [(n, example(n)) for n in range(20)]), FtrlTrainer(max_examples=20)
+    few, many = (table(spark, [(n, n % 2) for n in range(size)], LABELS) for size in (20, 5000))
+    assert np.array_equal(trainer.fit(docs, many).weights, trainer.fit(docs, few).weights)
+
+
+def test_training_equals_the_plain_algorithm(spark):
+    trainer = FtrlTrainer(epochs=1)
+    docs = table(spark, [(n, example(n), n % 2) for n in range(12)], f"{DOCS}, y double")
+    ordered = docs.orderBy(F.xxhash64("doc_id", "y", "text")).collect()
+    z, n = Counter(), Counter()
+
+    def weight(feature: int) -> float:
+        shrunk = math.copysign(max(abs(z[feature]) - trainer.l1, 0), z[feature])
+        return -shrunk / ((trainer.beta + math.sqrt(n[feature])) / trainer.alpha + trainer.l2)
+
+    for row in ordered * trainer.passes:
+        vector = dict(zip(*trainer.ngrams.vectors(pa.array([row.text]))[:2]))
+        chance = 1 / (1 + math.exp(-sum(weight(at) * x for at, x in vector.items())))
+        for at, x in vector.items():
+            gradient = (chance - row.y) * x
+            pull = (math.sqrt(n[at] + gradient**2) - math.sqrt(n[at])) / trainer.alpha
+            z[at] += gradient - pull * weight(at)
+            n[at] += gradient**2
+    weights = trainer.fit(docs, docs, "y").weights
+    assert np.allclose(weights[list(z)], list(map(weight, z)), atol=1e-5)
