@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from passagework.llm.arrays import ranges, window_hashes
+from passagework.llm.arrays import offsets_of, ranges, window_hashes
 from passagework.llm.corpus import Corpus, column, save, spare_name, with_fields
 from passagework.llm.repeats import Spans
-from passagework.llm.texts import Texts, Words, small_batches, struct_of, text_function
+from passagework.llm.texts import Texts, Words, row_slices, small_batches, struct_of, text_function
 from passagework.session import ship_package
 
 BLOCK_BYTES = 16 << 20
@@ -32,6 +32,9 @@ BLOCK_BYTES = 16 << 20
 _WORD_BYTES = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 _NON_ASCII_BREAK = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])|[^\pL\pN\pM\x00-\x7f]"
 _FILTER_BITS = 22
+_SPARE_PIECES = 3
+# A piece is taken to be this many times rarer in the corpus for each further word.
+_RARITY_PER_WORD = 8.0
 
 
 def least_edits(pattern: Sequence[Hashable], text: Iterable[Hashable]) -> int:
@@ -72,18 +75,39 @@ class _PieceIndex:
         self.words, self.offsets, self.sizes = words.hashes, words.offsets, words.counts
         self.budgets = self.sizes * error_rate.numerator // error_rate.denominator
 
-        counts = np.minimum(self.budgets + 1, self.sizes)
+        item, start, width, hashes = self._rarest_pieces()
+        self.widths = np.unique(width).tolist()
+        self.vocabulary = np.unique(_word_keys(words.rows, self.words))
+        order = np.argsort(hashes)
+        self.hashes, self.item, self.start = hashes[order], item[order], start[order]
+        self.may_hold = np.zeros(1 << _FILTER_BITS, bool)
+        self.may_hold[hashes >> 64 - _FILTER_BITS] = True
+
+    def _rarest_pieces(self) -> list[np.ndarray]:
+        """The item, start, width and hash of each piece.
+
+        Any ``k + 1`` pieces that do not overlap will do. An item may thus be cut into a few more,
+        to leave out those that many items share, such as the opening of a question.
+        """
+        cuts = [self._cut(spare) for spare in range(_SPARE_PIECES + 1)]
+        costs = [np.bincount(item, cost, len(self.sizes)) for item, *_, cost in cuts]
+        best = np.argmin(costs, axis=0)
+        chosen = [[part[best[cut[0]] == at] for part in cut[:-1]] for at, cut in enumerate(cuts)]
+        return list(map(np.concatenate, zip(*chosen)))
+
+    def _cut(self, spare: int) -> list[np.ndarray]:
+        """Even pieces without the ``spare`` ones of highest cost, and last the costs."""
+        counts = np.minimum(self.budgets + 1 + spare, self.sizes)
         item, number = np.repeat(np.arange(len(counts)), counts), ranges(0 * counts, counts)
         start, end = ((number + step) * self.sizes[item] // counts[item] for step in (0, 1))
-        self.widths = np.unique(end - start).tolist()
         hashes = np.zeros(len(item), np.uint64)
-        for width in self.widths:
+        for width in np.unique(end - start).tolist():
             same = end - start == width
             hashes[same] = window_hashes(self.words, width)[(self.offsets[item] + start)[same]]
-        order = np.argsort(hashes)
-        self.hashes, self.item, self.start = hashes[order], item[order], start[order]
-        self.may_hold = np.zeros(1 << _FILTER_BITS, bool)
-        self.may_hold[hashes >> 64 - _FILTER_BITS] = True
+        _, which, sharers = np.unique(hashes, return_inverse=True, return_counts=True)
+        cost = sharers[which] * _RARITY_PER_WORD ** (start - end)
+        kept = np.lexsort((cost, item))[number <= self.budgets[item]]
+        return [part[kept] for part in (item, start, end - start, hashes, cost)]
 
     def matches(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         row, item, edits = self._search(docs["text"])
@@ -101,7 +125,8 @@ class _PieceIndex:
     def _search(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, the item and the least edits of every match."""
         words, best = _plain_words(texts), {}
-        for pair, start, length in zip(*(values.tolist() for values in self._around_hits(words))):
+        stretches = self._with_enough_words(self._around_hits(words), words)
+        for pair, start, length in zip(*(values.tolist() for values in stretches)):
             item = pair % len(self.ids)
             pattern = self.words[self.offsets[item] : self.offsets[item + 1]]
             edits = least_edits(pattern.tolist(), words.hashes[start : start + length].tolist())
@@ -124,6 +149,21 @@ class _PieceIndex:
             found.append([row * len(self.ids) + item, start, end - start])
         return Spans(*np.concatenate(found, axis=1)).merged()
 
+    def _with_enough_words(self, stretches: Spans, words: Words) -> Spans:
+        """The stretches with as many of their item's words as a match leaves unedited."""
+        pair, start, length = stretches
+        item, held = pair % len(self.ids), np.zeros(len(pair), np.int64)
+        for some in row_slices(length):
+            hashes = words.hashes[ranges(start[some], length[some])]
+            keys = _word_keys(item[some].repeat(length[some]), hashes)
+            is_held = self.vocabulary.take(self.vocabulary.searchsorted(keys), mode="clip") == keys
+            held[some] = np.diff(offsets_of(is_held)[offsets_of(length[some])])
+        return stretches.take(held >= self.sizes[item] - self.budgets[item])
+
+
+def _word_keys(items: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return items << 32 | (hashes >> 32).view(np.int64)
+
 
 class _Blocks:
     """The distinct items of a benchmark, in ``count`` blocks that each fit a broadcast."""
@@ -188,6 +228,9 @@ def flag_leaks(
     Every row is returned and judged by its own text, also where ids are null or shared. With a
     benchmark of one block, rows are judged as they pass, in one scan and without a join. The finds
     of several blocks are added up by id and joined back.
+
+    A text of any length is read whole, and an empty table gives an empty one. A result column
+    replaces an input column of its name, and all others pass through.
     """
     blocks, text = _Blocks(benchmark, error_rate), F.make_valid_utf8(column(text_column))
 
