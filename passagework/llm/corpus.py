@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from passagework.frames import MIN_TASK_BYTES, Measured, measure
@@ -12,6 +12,9 @@ from passagework.session import ship_package
 
 MAX_BROADCAST_BYTES = 32 << 20
 FIRST_STAND_IN = 1 << 62
+MAX_TASKS = 200_000
+
+_BUCKETS_PER_TASK = 2
 
 
 def save(rows: DataFrame, **aggregates: Column) -> Measured:
@@ -30,6 +33,13 @@ def group_count(rows: DataFrame, size: int, limit: int) -> int:
     return max(1, -(-size // limit), min(4 * cores, 16 * size // MIN_TASK_BYTES))
 
 
+def in_buckets(rows: DataFrame, count: int, name: str = "bucket") -> GroupedData:
+    """``rows`` grouped by ``count`` numbered buckets, in tasks whose number follows that count."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(count, max(2 * cores, count // _BUCKETS_PER_TASK), MAX_TASKS)
+    return rows.repartition(tasks, name).groupBy(name)
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
     return F.col(f"`{name.replace('`', '``')}`")
@@ -74,8 +84,9 @@ def attach(rows: DataFrame, key: Column, facts: Lookup, name: str) -> DataFrame:
 class Corpus:
     """Documents with an added column ``key``, which is equal only in rows of equal id and text.
 
-    The key is the integer id. Where that is null, or shared by different texts, it is a stand-in
-    from ``FIRST_STAND_IN`` upwards, made from a hash of both. Such rows thus sort after the rest.
+    The key is the integer id. Where the id is null, no integer, or shared by different texts, it is
+    a stand-in from ``FIRST_STAND_IN`` upwards, made from a hash of id and text. Such rows thus sort
+    after the rest.
     """
 
     rows: DataFrame
@@ -87,7 +98,7 @@ class Corpus:
     @classmethod
     def of(cls, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> "Corpus":
         ship_package(docs.sparkSession)
-        ident, text = column(id_column).cast("long"), column(text_column)
+        ident, text = column(id_column).try_cast("long"), column(text_column)
         per_id = docs.groupBy(ident.alias("id")).agg(
             F.count("*").alias("rows"),
             F.sum(F.octet_length(text)).alias("size"),
@@ -99,7 +110,7 @@ class Corpus:
             shared = save(ids.rows.where("is_shared").select("id", "is_shared"))
             docs = attach(docs, ident, lookup(shared, "id"), key)
             is_unsound |= F.col(key).isNotNull()
-        stand_in = F.shiftrightunsigned(F.xxhash64(ident, text), 2) + FIRST_STAND_IN
+        stand_in = F.shiftrightunsigned(F.xxhash64(column(id_column), text), 2) + FIRST_STAND_IN
         rows = docs.withColumn(key, F.when(is_unsound, stand_in).otherwise(ident))
         return cls(rows, key, text, ids.facts["size"] or 0, (ids.facts["most"] or 0) > 1)
 

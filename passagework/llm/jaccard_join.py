@@ -51,7 +51,9 @@ def near_duplicate_groups(
     Words are separated by ASCII white space, and A-Z is lower-cased. A shorter text is one shingle.
 
     A null or blank text has no shingles and links to nothing. Repeated rows are one document and
-    get one result. A null id, or one shared by different texts, is replaced as ``Corpus`` says.
+    get one result. An id that is null, no integer or shared is replaced as ``Corpus`` says.
+    A text of any length is read whole, and an empty table gives an empty one. A result column
+    replaces an input column of its name, and all others pass through.
     """
     corpus = Corpus.of(docs, id_column, text_column)
     sets, roots = _join(corpus, similarity, shingle_words)

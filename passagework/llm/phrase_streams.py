@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from passagework.frames import Measured
 from passagework.llm.arrays import lists_of, offsets_of, runs
-from passagework.llm.corpus import group_count, save
+from passagework.llm.corpus import MAX_TASKS, group_count, save
 from passagework.llm.texts import Texts, binary_of, row_slices
 from passagework.session import ship_package
 
@@ -26,7 +26,6 @@ RANGE_BYTES = 8 << 20
 # The phrases that one merge holds in memory.
 BLOCK_PHRASES = 100_000
 
-_MAX_RANGES = 200_000
 _COUNTS = "phrase string, count long"
 _MERGED = "phrase string, counts array<long>, extension long"
 _SPACE = bytes(byte == ord(" ") for byte in range(256))
@@ -54,7 +53,7 @@ def count_phrases(texts: DataFrame, breaks: bytes, max_words: int, min_count: in
         return (_prefix_counts(batch, min_count) for batch in batches if len(batch))
 
     (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
-    ranges = min(group_count(texts, size or 0, RANGE_BYTES), _MAX_RANGES)
+    ranges = min(group_count(texts, size or 0, RANGE_BYTES), MAX_TASKS)
     parts = _sorted(texts.mapInArrow(windows, _COUNTS), ranges).mapInArrow(prefixes, _COUNTS)
     totals = parts.groupBy("phrase").agg(F.sum("count").alias("count"))
     return save(totals.where(F.col("count") >= min_count))

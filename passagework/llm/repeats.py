@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from passagework.frames import Measured
 from passagework.llm import arrays
 from passagework.llm.arrays import bucket_of, bucket_rows, flat, list_lengths, lists_of, mix, runs
-from passagework.llm.corpus import group_count, save
+from passagework.llm.corpus import group_count, in_buckets, save
 from passagework.llm.texts import struct_of
 
+_BOUNDS = "doc long, bounds array<int>"
 _SPANS = "bucket long, doc array<long>, start array<int>, length array<int>"
 SUBMISSIONS = f"{_SPANS}, fingerprint array<long>, is_settled boolean"
 SPAN_LIST = "array<struct<start: int, end: int>>"
@@ -111,8 +112,8 @@ class RepeatSearch:
             bounds = np.column_stack([start, start + length]).ravel().astype(np.int32)
             return pa.table({"doc": doc[first], "bounds": lists_of(bounds, 2 * counts)})
 
-        found = submissions.groupBy("bucket").applyInArrow(compare, _SPANS).groupBy("bucket")
-        return save(found.applyInArrow(by_document, "doc long, bounds array<int>"))
+        found = in_buckets(submissions, self.buckets).applyInArrow(compare, _SPANS)
+        return save(found.groupBy("bucket").applyInArrow(by_document, _BOUNDS))
 
     def _home(self, spans: Spans) -> np.ndarray:
         return bucket_of(mix(spans.doc), self.buckets)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from passagework.llm import arrays
 from passagework.llm.arrays import bucket_of, bucket_rows, flat, mix, offsets_of, ranges, runs
-from passagework.llm.corpus import Corpus, group_count, save
+from passagework.llm.corpus import Corpus, group_count, in_buckets, save
 from passagework.llm.texts import Texts, small_batches, struct_of
 
 _MIN_CROWD = 8
@@ -47,7 +47,7 @@ def shingle_sets(corpus: Corpus, width: int) -> DataFrame:
     shingles = corpus.text_bytes // _BYTES_PER_SHINGLE
     buckets = group_count(corpus.rows, shingles, arrays.BUCKET_RECORDS)
     postings = corpus.map_texts(lambda rows: _post(rows, width, buckets), _POSTINGS)
-    found = postings.groupBy("bucket").applyInArrow(_name_tokens, _FACTS)
+    found = in_buckets(postings, buckets).applyInArrow(_name_tokens, _FACTS)
     weight = F.sum("weight").alias("weight")
     facts = save(found.groupBy("kind", "holder", "value", "frequency").agg(weight)).rows
 

@@ -60,6 +60,7 @@ class TokenRollup:
         language that its document has under its tokenizer. Of several rows for one document and
         tokenizer, the largest count wins. A null count is zero, and a null source, language or
         tokenizer is a group like any other. A row without an id is added and cannot be taken back.
+        Other columns are ignored, and an empty batch changes nothing but uses up its number.
         """
         base, marker = self.versions.current(), f"batches of {feed}" if feed else "batches"
         done = base.properties.get(marker, [])

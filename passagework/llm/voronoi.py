@@ -15,7 +15,8 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from passagework.llm.arrays import flat, list_lengths, mix, offsets_of, ranges
+from passagework.linalg import slabs
+from passagework.llm.arrays import flat, list_lengths, mix, offsets_of, ranges, runs
 
 PIVOTS = 8
 LINKED, GUEST = 1, 2
@@ -92,9 +93,25 @@ class MetricSpace:
                 if _LEAF_SETS < len(members) <= MAX_SHARE * len(parent):
                     pending.append((members, bits))
                     continue
-                for done, one in enumerate(members[:-1], 1):
-                    later = members[done:]
-                    others = later[(bits[done:] & bits[done - 1] == 0) & (root[later] != root[one])]
-                    if len(others):
-                        unite(one, others[self.compare(one, others)[1]])
+                is_link = np.triu(self._links_among(members), 1)
+                for at in np.flatnonzero(is_link.any(axis=1)):
+                    if (root[members[is_link[at]]] != root[members[at]]).any():
+                        unite(members[at], members[is_link[at]])
         return root
+
+    def _links_among(self, members: np.ndarray) -> np.ndarray:
+        """Which sets of a leaf are linked, by matrix products over the tokens that they share."""
+        entries = ranges(self._starts[members], self._lengths[members])
+        owners = np.repeat(np.arange(len(members)), self._lengths[members])
+        order = np.argsort(self._tokens[entries])
+        starts, holders = runs(self._tokens[entries[order]])
+        starts, holders = starts[holders > 1], holders[holders > 1]
+        overlap = np.zeros((len(members), len(members)), np.int64)
+        for part in slabs(len(starts), 4 * len(members)):
+            shared = order[ranges(starts[part], holders[part])]
+            weights = np.zeros((len(members), len(starts[part])))
+            tokens = np.arange(weights.shape[1]).repeat(holders[part])
+            weights[owners[shared], tokens] = self._weights[entries[shared]]
+            overlap += (weights @ np.sign(weights).T).astype(np.int64)
+        union = self._sizes[members, None] + self._sizes[members] - overlap
+        return overlap * self._similarity.denominator >= union * self._similarity.numerator

@@ -74,6 +74,18 @@ def test_odd_ids_and_other_columns(spark):
     assert sorted(row[:2] for row in kept) == [(1, "b"), (3, "a"), (8, None), (9, None)]
 
 
+def test_texts_made_of_stock_paragraphs_equal_brute_force(spark):
+    draw, stock = random.Random(0), [prose(n, 30) for n in range(14)]
+    texts = [" ".join(sorted(draw.sample(stock, 7 + n % 2))) for n in range(200)]
+    assert groups_of(spark, texts) == brute_force.jaccard_groups(dict(enumerate(texts)), "0.8", 5)
+
+
+def test_ids_need_not_be_numbers(spark):
+    rows = [("urn:a", "x"), ("urn:b", "x"), ("urn:c", "y"), ("urn:d", "z"), ("7", "z")]
+    kept = drop_near_duplicates(table(spark, rows, "doc_id string, text string")).collect()
+    assert sorted(row.text for row in kept) == ["x", "y", "z"] and ("7", "z") in kept
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert groups_of(spark, []) == {}
 
