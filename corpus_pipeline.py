@@ -3,10 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of ``docs``. ``sf_dir`` holds ``documents``, their ``labels``, and the
 ``benchmark``.
+
+In every stage, a text of any length is read whole, an empty table gives an empty one, and further
+columns pass through whatever their names. Only ``token_ids`` and ``n_tokens`` would be replaced.
 """
 
 import argparse
 import json
+import logging
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
@@ -23,6 +27,8 @@ from passagework.session import build_session, scratch_folder, setting
 from passagework.sources.filesystem import FileSystem
 from passagework.sources.tables import FolderTable
 
+_logger = logging.getLogger("passagework")
+
 
 def _small_batches(spark: SparkSession) -> AbstractContextManager:
     """Send Python less at a time. All stages share executors, which keep their largest buffers."""
@@ -38,11 +44,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop what a classifier learned from the labels rejects. Null texts score as empty ones.
 
     It learns from the folder's own documents, which the labels describe, so ``docs`` may be any
-    others. Where there is nothing to learn from, nothing is rejected.
+    others. Where there is nothing to learn from, nothing is rejected, and a warning says so.
     """
     with _small_batches(spark):
         model = fit_quality_model(spark, sf_dir)
     if not model.weights.any():
+        _logger.warning("the labels in %s teach nothing, so no document is rejected", sf_dir)
         return docs
     return docs.where(model.score(F.col("text")) >= MIN_QUALITY_SCORE)
 
@@ -53,7 +60,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A much copied text is no boilerplate: its copies stay, and the next stage keeps one of them.
     ``n_chars`` follows the text. Texts that were null or blank already are passed on.
     """
-    cut = remove_boilerplate_lines(_packed(docs, "source", "text"), spare_copies=True)
+    cut = remove_boilerplate_lines(_packed(docs, "source", "text"))
     cut = cut.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))
     row = F.col("row").withField("text", F.col("text"))
     row = row.withField("n_chars", F.length("text").cast("long"))
