@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from passagework.frames import literal_rows
 from passagework.functions import records
+from passagework.indexes.bounded import BoundedIndex
+from passagework.indexes.cells import CellIndex
+from passagework.indexes.quantized import QuantizedIndex
 from passagework.models.calls import IN_PROCESS, RATE_LIMITED, CallPolicy
 from passagework.models.embedders import embedder_named
 from passagework.models.extractors import TEXT_LAYER, Extractor, pdf_extractor
@@ -19,6 +22,7 @@ from passagework.operators.chunking import DEFAULT_CHUNKING, Chunking
 from passagework.operators.embedding import embed
 from passagework.operators.monitoring import quality_by
 from passagework.operators.quality import PROFILES
+from passagework.operators.search import PASSAGE
 from passagework.operators.store_audits import embedding_profile
 from passagework.plans import asking, indexing
 from passagework.plans.end_to_end import answer_from_files
@@ -27,6 +31,7 @@ from passagework.plans.log_loading import load_log_files
 from passagework.plans.standing import StandingAnswers
 from passagework.schemas import SNAPSHOT_WIDTH, STORE_WIDTH
 from passagework.session import build_session
+from passagework.sources.discovery import Sharding
 from passagework.sources.json_lines import read_lines
 from passagework.sources.log_files import validate_log
 from passagework.sources.vector_store import VectorStore
@@ -36,6 +41,8 @@ from passagework.streaming.ingest import index_arriving_files
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
 
+_SEARCHES = {"near": CellIndex, "exact": BoundedIndex, "codes": QuantizedIndex}
+
 
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -66,6 +73,16 @@ def index(spark: SparkSession, args: Arguments) -> None:
     indexing.build_store(spark, args.chunks, _store(spark, args), model, _policy(args), gate)
 
 
+def cells(spark: SparkSession, args: Arguments) -> None:
+    """Build an index of the vector table, so that a search need not read all of it."""
+    store = _store(spark, args)
+    rows = store.read().select(*PASSAGE, "embedding")
+    if args.extend:
+        CellIndex(spark, args.index).add(rows)
+    else:
+        CellIndex.build(rows, args.index, store.embedder().width)
+
+
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Index reports as they appear in a folder."""
     index_arriving_files(
@@ -77,6 +94,7 @@ def watch(spark: SparkSession, args: Arguments) -> None:
         extractor=_extractor(args),
         gate=PROFILES[args.gate],
         policy=_policy(args),
+        sharding=Sharding(args.shards, args.depth),
     ).awaitTermination()
 
 
@@ -87,6 +105,10 @@ def ask(spark: SparkSession, args: Arguments) -> None:
     options = {"answerer": _answerer(args), "policy": _policy(args), "log_folder": args.log}
     if args.k is not None:
         options["k"] = args.k
+    if args.index and not args.store:
+        raise SystemExit("an index needs the --store that it was built from")
+    if args.index:
+        options["index"] = _SEARCHES[args.search](spark, args.index)
     if args.snapshot:
         answers = asking.ask_snapshot(_questions(spark, args), args.snapshot, **options)
     else:
@@ -192,8 +214,14 @@ def _parser() -> Parser:
     _add_indexing(options, STORE_WIDTH, "cloud")
     _add_table(options)
 
+    options = command(cells, "store", "index")
+    options.add_argument("--extend", action="store_true", help="only add the table's new chunks")
+    _add_table(options)
+
     options = command(watch, "reports", "store", "checkpoint")
     options.add_argument("--interval", help='such as "1 minute"; without it, catch up and stop')
+    options.add_argument("--shards", type=int, default=Sharding.shards, help="tasks that list")
+    options.add_argument("--depth", type=int, default=Sharding.depth, help="where folders fan out")
     _add_indexing(options, STORE_WIDTH, "local")
     _add_format(options)
 
@@ -201,6 +229,13 @@ def _parser() -> Parser:
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--snapshot", help="folder of a snapshot")
     source.add_argument("--store", help="folder of a vector table")
+    options.add_argument("--index", help="folder of an index of the store, to search in its place")
+    options.add_argument(
+        "--search",
+        choices=_SEARCHES,
+        default="near",
+        help="what to read of the index: near cells, all that can hold a hit, or near cells' codes",
+    )
     options.add_argument("-k", type=int, help="hits per question: 10 in a snapshot, 5 in a table")
     options.add_argument("--log", help="folder of the query log to append to")
     options.add_argument("--output", help="new folder for the answers, as Parquet")

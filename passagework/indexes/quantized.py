@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType
 from passagework import linalg
 from passagework.frames import is_one_of, measure
 from passagework.indexes.cells import CellIndex
+from passagework.joins import KeyedBatch
 from passagework.operators.blocks import DEFAULT_LIMITS, Limits
 from passagework.operators.centres import Centres, unit_vectors
 from passagework.operators.encodings import PackedVectors
@@ -33,7 +34,7 @@ ENTRIES = 256
 SAMPLE_ROWS = 256 * ENTRIES
 
 _STEPS = 12
-# A key may be stored with several vectors, so a code names its own by a hash.
+# A key may be stored with several texts and vectors, so a code names its own row by a hash.
 _ROW = [*CHUNK_KEY, "fingerprint", "cell"]
 
 
@@ -86,7 +87,7 @@ class QuantizedIndex(CellIndex):
 
         def encoded(rows: DataFrame) -> DataFrame:
             coded = F.arrow_udf(encode, "code binary, error double")("embedding", "cell")
-            rows = _identified(rows).withColumn("coded", coded)
+            rows = self._identified(rows).withColumn("coded", coded)
             return rows.select(*CHUNK_KEY, "fingerprint", "coded.*", "cell")
 
         key = self.rows().select(CHUNK_KEY).schema
@@ -127,9 +128,12 @@ class QuantizedIndex(CellIndex):
         codes = self.codes().select(*_ROW, F.col("code").alias("embedding"))
         picked = select_best(probed, codes, short_list, self.encoding, within="cell", limits=limits)
         pairs = measure(picked.drop("score"), cells=F.collect_set("cell"))
-        rows = _identified(self.rows().where(is_one_of("cell", pairs.facts["cells"])))
-        hits = rescore(pairs.rows, questions, rows, k, self._encoding)
-        return hits.select("query_id", "rank", *CHUNK_KEY, "score")
+        rows = self._identified(self.rows().where(is_one_of("cell", pairs.facts["cells"])))
+        hits = KeyedBatch.of(rescore(pairs.rows, questions, rows, k, self._encoding), _ROW)
+        found = hits.select_from(rows.drop("embedding")).dropDuplicates(_ROW)
+        payload, distance = self.rows().drop("embedding").columns, 1 - F.col("score")
+        hits = hits.join_per_key(found, "inner").withColumn("distance", distance)
+        return hits.select("query_id", "rank", *payload, "score", "distance")
 
     def record_quality(self, questions: DataFrame, k: int = 10, n_probe: int | None = None) -> None:
         """Compare a search with an exact one, and add a row to ``quality``.
@@ -167,6 +171,9 @@ class QuantizedIndex(CellIndex):
         entries = self._learned("entries", self._fit_entries)
         return ProductCodes(self.width, entries.reshape(-1, ENTRIES, SLICE_WIDTH), self._centres)
 
+    def _identified(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("fingerprint", F.xxhash64(*self._schema.names))
+
     def _fit_entries(self) -> np.ndarray:
         """A line for each slice, which a task of its own fits to that slice of the sample."""
         centres, width, slice_count = self._centres, self.width, self.width // SLICE_WIDTH
@@ -191,10 +198,6 @@ class QuantizedIndex(CellIndex):
         return entries
 
 
-def _identified(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("fingerprint", F.xxhash64("embedding"))
-
-
 def _fitted_entries(rows: np.ndarray) -> np.ndarray:
     """K-means. With too few different rows, repeats of the first entry fill up and never win."""
     entries = linalg.spread_rows(rows, ENTRIES)

@@ -7,6 +7,7 @@ rules out most of the later trees.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,11 @@ def unit_vectors(packed: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 class Centres:
     width: int
     slices: tuple[Broadcast, ...] = ()
-    count: int = 0
+    bounds: tuple[int, ...] = (0,)
+
+    @property
+    def count(self) -> int:
+        return self.bounds[-1]
 
     def extended(self, spark: SparkSession, vectors: np.ndarray) -> "Centres":
         """These centres and a further slice."""
@@ -56,7 +61,8 @@ class Centres:
             return self
         ship_package(spark)
         shared = spark.sparkContext.broadcast(CentreTree(self.count, vectors))
-        return Centres(self.width, (*self.slices, shared), self.count + len(vectors))
+        bounds = (*self.bounds, self.count + len(vectors))
+        return Centres(self.width, (*self.slices, shared), bounds)
 
     def rows(self, spark: SparkSession) -> DataFrame:
         """``cluster`` and ``centre``, each slice from a task of its own."""
@@ -82,9 +88,10 @@ class Centres:
     def vectors(self, numbers: np.ndarray) -> np.ndarray:
         """Within a task, the centres with these numbers, and zeros for those that do not exist."""
         found = np.zeros((len(numbers), self.width))
-        for tree in (shared.value for shared in self.slices):
-            is_own = (numbers >= tree.first) & (numbers < tree.first + len(tree.vectors))
-            found[is_own] = tree.vectors[numbers[is_own] - tree.first]
+        for shared, (first, end) in zip(self.slices, pairwise(self.bounds)):
+            # A slice is fetched only by the tasks that need it.
+            if (is_own := (numbers >= first) & (numbers < end)).any():
+                found[is_own] = shared.value.vectors[numbers[is_own] - first]
         return found
 
     def similarity(self, rows: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from passagework.operators.numbering import number_rows
 from passagework.schemas import DOUBLE, LONG, VECTOR, struct
 
 BINS = 1024
+_HISTOGRAMS_PER_TILE = 8192
 
 # A range is narrowed until it holds at most this share of k, and this many rows more.
 _SURPLUS_SHARE = 0.25
@@ -63,7 +64,8 @@ def contenders(
 ) -> tuple[DataFrame, int]:
     """All pairs that leave the scans, and the most of one question that compete for ``_places``."""
     counts = struct(_question=LONG, counts=VECTOR)
-    counting = BlockJoin(_Histograms(encoding), counts, encoding, within, limits, _added_up)
+    narrower = replace(limits, tile_questions=min(limits.tile_questions, _HISTOGRAMS_PER_TILE))
+    counting = BlockJoin(_Histograms(encoding), counts, encoding, within, narrower, _added_up)
     everything = {"_low": -int(SCORE_STEPS), "_high": int(SCORE_STEPS) + 1, "_places": k}
     numbered = questions.withColumn("_question", F.monotonically_increasing_id())
     start = {name: F.lit(value).cast("long") for name, value in everything.items()}
@@ -99,7 +101,9 @@ def _narrowed(counting: BlockJoin, asked: Measured, store: DataFrame, k: int) ->
     narrow = F.arrow_udf(_bin_of_last_place, _RANGE)("counts", "_low", "_high", "_places")
     settled = None
     while True:
-        parts = counting.run(asked, vectors).groupBy("_question")
+        # A task holds a histogram for each of its questions, which may outweigh their vectors.
+        loaded = replace(asked, bytes=asked.bytes + 8 * BINS * asked.count)
+        parts = counting.run(loaded, vectors).groupBy("_question")
         counted = asked.rows.join(parts.agg(sum_vectors("counts").alias("counts")), "_question")
         kept = asked.rows.drop("_low", "_high", "_inside", "_places").columns
         rows = counted.withColumn("_range", narrow).select(*kept, "_range.*")

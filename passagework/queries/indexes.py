@@ -17,9 +17,11 @@ from passagework.session import scratch_folder
 from passagework.sources.datasets import read_requests, read_table
 
 
-def _cell_index(spark: SparkSession, data_dir: str, cells: int | None = None) -> CellIndex:
+def _cell_index[Index: CellIndex](
+    spark: SparkSession, data_dir: str, cells: int | None = None, kind: type[Index] = CellIndex
+) -> Index:
     store = read_table(spark, data_dir, "vector_store").select(*CHUNK_KEY, "embedding")
-    return CellIndex.build(store, scratch_folder(spark, "index"), cells=cells)
+    return kind.build(store, scratch_folder(spark, "index"), cells=cells)
 
 
 def train_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +82,14 @@ def quantize_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The standing questions search the codes, and the index keeps a record of their recall.
     """
-    store = read_table(spark, data_dir, "vector_store").select(*CHUNK_KEY, "embedding")
-    index = QuantizedIndex.build(store, scratch_folder(spark, "index"))
+    index = _cell_index(spark, data_dir, kind=QuantizedIndex)
     index.record_quality(read_table(spark, data_dir, "questions"))
     return index.decoded()
+
+
+def quantized_search(
+    spark: SparkSession, data_dir: str, k: int = 10, n_probe: int | None = None
+) -> DataFrame:
+    """About each question's best ``k``, of a short list from the 48-byte codes of a few cells."""
+    index = _cell_index(spark, data_dir, kind=QuantizedIndex)
+    return index.search(read_table(spark, data_dir, "questions"), k, n_probe)

@@ -1,5 +1,7 @@
 """Queries that audit the vector table, or change a copy of it and return what was written."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,6 @@ from passagework.schemas import CHUNK_KEY, STORE_ROW, STORE_WIDTH, TEXT, struct
 from passagework.session import scratch_folder, scratch_table_name
 from passagework.sources.datasets import read_table
 from passagework.sources.snapshots import SplitSnapshot
-from passagework.sources.tables import clustered
 from passagework.sources.vector_store import VectorStore
 
 
@@ -39,8 +40,10 @@ QUALIFY row_number() OVER (PARTITION BY source, chunk_index ORDER BY insert_id)
 
 def screen_insert_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the store's key summary takes each arriving key for stored, and whether it is."""
+    rows = read_table(spark, data_dir, "vector_store")
     store = VectorStore.open(spark, scratch_folder(spark, "store"))
-    store.table.append(clustered(read_table(spark, data_dir, "vector_store"), CHUNK_KEY))
+    # A lookup opens whole files, so the copy gets about as many files as each has rows.
+    store.table.append(rows.repartitionByRange(max(1, math.isqrt(rows.count())), *CHUNK_KEY))
     screened, _ = maintenance.append_screened(store, read_table(spark, data_dir, "store_inserts"))
     return screened.keys
 

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from importlib import resources
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from passagework.sources.filesystem import FileSystem
 
@@ -84,6 +84,24 @@ def setting(spark: SparkSession, key: str, value: int | str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def session_with(spark: SparkSession, key: str, value: int | str) -> SparkSession:
+    """A session with the settings of ``spark`` but for one, which thus affects no other job."""
+    other = spark.newSession()
+    for name, current in (spark.conf.getAll | {key: value}).items() - other.conf.getAll.items():
+        other.conf.set(name, current)
+    return other
+
+
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same plan in another session of this application."""
+    view = f"passagework_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def limit_listing_tasks(spark: SparkSession) -> None:
     """List folders with about one task per core, unless the session has chosen a number.
 

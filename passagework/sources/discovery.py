@@ -36,15 +36,20 @@ _FILES = pa.schema({"path": pa.string(), "length": pa.int64(), "fault": pa.strin
 
 @dataclass(frozen=True)
 class Sharding:
-    """A path belongs to one of ``shards``, by default one per core, by its first ``depth`` parts.
+    """A path belongs to one of ``shards`` by its first ``depth`` parts.
 
     Every task sees the names down to that depth, and lists only its own folders below. Choose the
-    depth at which the folder fans out, such as 3 for ``year/month/day/report.pdf``.
+    depth at which the folder fans out, such as 3 for ``year/month/day/report.pdf``, and a shard
+    for every few million files.
     """
 
-    shards: int | None = None
+    shards: int = 8
     depth: int = 2
 
+    def __post_init__(self):
+        if min(self.shards, self.depth) < 1:
+            raise ValueError("shards and depth must be at least 1")
+
     def shard_of(self, path: str) -> int:
         start = "/".join(path.split("/")[: self.depth])
         return xxhash.xxh3_64_intdigest(start.encode()) % self.shards
@@ -68,8 +73,7 @@ def watch_folder(
     filesystem = FileSystem(spark, log_folder)
     layout = f"{log_folder}/sharding.json"
     if not filesystem.exists(layout):
-        shards = sharding.shards or spark.sparkContext.defaultParallelism
-        filesystem.create(layout, json.dumps(asdict(replace(sharding, shards=shards))).encode())
+        filesystem.create(layout, json.dumps(asdict(sharding)).encode())
     sharding = Sharding(**json.loads(filesystem.read(layout)))
     reader = FolderReader(folder, names, filesystem.qualify(log_folder), sharding)
 

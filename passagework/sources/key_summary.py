@@ -6,6 +6,7 @@ between sorted hashes in about two bytes, near the size of a Bloom filter. Unlik
 it costs a key one lookup however many files there are, and its errors do not add up with them.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -52,9 +53,9 @@ class KeySummary:
         return bool(self._entries.properties())
 
     def size(self) -> int:
-        """The bytes of the summary's files."""
-        versions = self._entries.versions
-        return sum(map(versions.filesystem.size, versions.current().paths))
+        """The bytes of the summary's hashes and of its list of files."""
+        filesystem, version = self._entries.versions.filesystem, self._entries.versions.current()
+        return sum(map(filesystem.size, version.paths)) + len(json.dumps(version.properties))
 
     def refresh(self) -> int:
         """Add the table's new files, without reading its others, and return their number of keys.

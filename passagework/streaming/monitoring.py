@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from passagework.frames import materialize
 from passagework.functions import records as R
 from passagework.functions.text import digest
 from passagework.functions.times import as_utc, utc_clock
@@ -54,10 +53,7 @@ def load_arriving_log_files(
 
     def handle(batch: Batch) -> None:
         for part, shards in file_instalments(batch, table):
-            read = materialize(shard_lines(folder, shards))
-            faults = read.dropna(subset="fault").select("file", F.lit("unreadable").alias("reason"))
-            lines = _identified(read).unionByName(faults.distinct(), allowMissingColumns=True)
-            arrived = KeyedBatch.of(lines, _LINE_KEY)
+            arrived = KeyedBatch.of(_identified(shard_lines(folder, shards)), _LINE_KEY)
             part.append_once(bad_lines, Validated(arrived.rows, LOADED_LINE.names).bad)
             new = Validated(arrived.new_to(table.read()), LOADED_LINE.names).good
             part.append_once(table, new.dropDuplicates(_LINE_KEY))
@@ -67,8 +63,15 @@ def load_arriving_log_files(
 
 
 def _identified(lines: DataFrame) -> DataFrame:
-    parsed = validate_log(lines).lines.withColumn("line_digest", digest("line"))
-    return parsed.select("file", "line", "reason", *LOADED_LINE.names)
+    # A fault stands in for its line while blank lines are dropped.
+    parsed = validate_log(lines.withColumn("line", F.coalesce("fault", "line"))).lines
+    is_read = F.col("fault").isNull()
+    return parsed.withColumn("line_digest", digest("line")).select(
+        "file",
+        F.when(is_read, F.col("line")).alias("line"),
+        F.when(is_read, F.col("reason")).otherwise("unreadable").alias("reason"),
+        *LOADED_LINE.names,
+    )
 
 
 def track_quality(

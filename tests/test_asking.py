@@ -190,11 +190,11 @@ def test_the_whole_job_resumes_after_each_stage(spark, folder, tmp_path):
 
 
 def test_the_answers_of_many_instalments_are_read_back_by_one_scan(spark):
-    questions = frame(spark, [(n, "q", [1.0, 0.0]) for n in range(40)], QUESTION)
+    questions = frame(spark, [(n, "q", [1.0, 0.0]) for n in range(200)], QUESTION)
     one_by_one = Answerer(policy=CallPolicy(rows_per_commit=1))
     answers = ask(questions, frame(spark, STORED, STORE_ROW), width=2, answerer=one_by_one)
-    assert tuples(answers, "query_id") == list(zip(range(40)))
-    assert len(answers.inputFiles()) >= 40 and plan_of(answers).count("Scan") == 1
+    assert tuples(answers, "query_id") == list(zip(range(200)))
+    assert len(answers.inputFiles()) >= 100 and plan_of(answers).count("Scan") == 1
 
 
 def test_instalments_grow_with_the_cores_that_the_rows_keep_busy(spark):

@@ -13,11 +13,12 @@ from passagework.queries.search import NEAREST_CHUNKS_SQL
 from tests.comparison import assert_matches_sql
 from tests.support import clustered_vectors, tuples, vector_frame
 
-HIT = ("id", "rank", "source", "chunk_index")
+HIT = ("id", "rank", "source", "chunk_index", "chunk_text")
 
 
 def chunks(spark, vectors: np.ndarray, source: str = "r"):
-    return vector_frame(spark, "chunk_index", vectors).select(F.lit(source).alias("source"), "*")
+    columns = f"'{source}' AS source", "chunk_index", "hex(chunk_index) AS chunk_text", "embedding"
+    return vector_frame(spark, "chunk_index", vectors).selectExpr(*columns)
 
 
 def shares(work) -> dict[str, float]:

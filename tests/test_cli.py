@@ -40,3 +40,20 @@ def test_one_run_for_a_table_of_questions(spark, reports, folder, tmp_path):
     main(["run", reports, f"{folder}/run", "--format", "txt", "--questions", questions])
     log = read_log(spark, f"{folder}/run/log")
     assert tuples(log, "query_id", "retrieved_chunks.chunk_index") == [(7, [1, 0])]
+
+
+def test_asking_through_an_index_and_refreshing_answers(spark, reports, folder, tmp_path, capsys):
+    chunks, store, index, answers = (f"{folder}/{name}" for name in "abcd")
+    for extend in [], ["--extend"]:
+        main(["ingest", reports, chunks, "--format", "txt"])
+        main(["index", chunks, store, "--adaptive"])
+        main(["cells", store, index, *extend])
+        write_files(reports, {"b.txt": f"{prose(200, 'loan')} {prose(60, 'yield')}"})
+    for search in "near", "exact", "codes":
+        main(["ask", "--store", store, "--index", index, "--search", search, "--question", "yield"])
+        assert "Rank 1 — Distance: 0.0000 — Chunk 2" in capsys.readouterr().out
+
+    spark.sql("SELECT 7L AS query_id, 'bond' AS question").write.parquet(f"{tmp_path}/questions")
+    for _ in range(2):
+        main(["refresh", store, answers, "--questions", f"{tmp_path}/questions"])
+    assert tuples(read_log(spark, f"{answers}/log"), "query_id") == [(7,)]

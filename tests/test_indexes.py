@@ -83,6 +83,7 @@ def test_centres_are_settled_and_describe_their_cells(spark, data_dir, monkeypat
     [
         (queries.indexed_search, "question_feed", "request_id", 5),
         (queries.compressed_search, "questions", "query_id", 10),
+        (queries.quantized_search, "questions", "query_id", 10),
     ],
 )
 def test_approximate_searches_find_nine_in_ten_true_hits(spark, data_dir, query, table, key, k):

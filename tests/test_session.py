@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import passagework
-from passagework.frames import is_one_of, measure, with_salt
+from passagework.frames import is_one_of, materialize, measure, with_salt
 from passagework.joins import KeyedBatch
-from passagework.session import scratch_folder, shared_folder, ship_package
+from passagework.session import moved_to, scratch_folder, session_with, shared_folder, ship_package
 from tests.support import frame, plan_of, tuples
 
 
@@ -64,3 +64,12 @@ def test_any_text_can_be_listed_as_a_value(spark):
     rows = frame(spark, zip([*values, "other", None]), "x string")
     assert tuples(rows.where(is_one_of("x", values))) == sorted(zip(values))
     assert rows.where(is_one_of("x", [])).isEmpty()
+
+
+def test_a_plan_runs_under_another_setting_without_changing_its_own_session(spark, settings):
+    settings({"spark.sql.shuffle.partitions": 3})
+    fixed = session_with(spark, "spark.sql.adaptive.enabled", "false")
+    saved = materialize(moved_to(fixed, spark.range(9)).repartition("id"))
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    counts = moved_to(spark, saved).groupBy("id").count()
+    assert "Exchange" not in plan_of(counts) and counts.rdd.getNumPartitions() == 3
