@@ -9,6 +9,7 @@ takes one entry per block.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from passagework.llm.byte_bpe import ByteBpe
 from passagework.llm.corpus import column, group_count, row_hash, save
 from passagework.llm.texts import Texts, binary_of, row_slices, struct_of
 from passagework.schemas import BYTES, INT, TEXT
-from passagework.session import setting
+from passagework.session import moved_to, session_with
 
 _BLOCKS = "block long, size long, words binary, slots binary, rows binary"
 _USES = "bucket long, block long, slots array<int>, lengths array<int>, words array<tinyint>"
@@ -116,8 +117,9 @@ def _packed(ids: pa.ListArray) -> pa.BinaryArray:
 def _by_block(blocks: DataFrame) -> Measured:
     """Checkpoint the blocks, partitioned so that the last join need not move them again."""
     # A checkpoint forgets the partitioning of an adaptive plan.
-    with setting(blocks.sparkSession, "spark.sql.adaptive.enabled", "false"):
-        return save(blocks.repartition("block"), words=F.sum("size"))
+    fixed = session_with(blocks.sparkSession, "spark.sql.adaptive.enabled", "false")
+    saved = save(moved_to(fixed, blocks).repartition("block"), words=F.sum("size"))
+    return replace(saved, rows=moved_to(blocks.sparkSession, saved.rows))
 
 
 def _pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,9 +37,8 @@ _COMMENTS_HEADING = re.compile(
 # Eight digits already lie beyond Unicode, and Python refuses to read thousands of them.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-# Words in class names and ids. The first kind points to furniture, and the second does so only
-# beside words of these three kinds: "related-posts" is furniture, and "related-work" is not.
-_COMMENT_WORDS = {"comment", "disqus", "replie", "reply"}
+# Words in class names and ids, without a final s. The first kind points to furniture. The second
+# does so at a name's end or among words of these kinds: "related-posts", but not "related-work".
 _TELLING_WORDS = set(
     "ad advert advertisement advertising breadcrumb comment consent cookie disqus footer masthead"
     " modal nav navbar navigation newsletter pagination popup promo sidebar sponsor sponsored"
@@ -51,6 +50,7 @@ _LAYOUT_WORDS = set(
     " left link list main media page panel post primary right section site slot storie tool top"
     " wrap wrapper".split()
 )
+_COMMENT_WORDS = {"comment", "disqus", "replie", "reply"}
 # A name that begins with one of these describes its element's content or surroundings.
 _DESCRIBING_WORDS = {"category", "has", "no", "tag", "topic", "with", "without"}
 
@@ -123,7 +123,7 @@ def _furniture_words(given: str, strictly: bool) -> set[str]:
         return set()
     if words <= _TELLING_WORDS | _VAGUE_WORDS:
         return words
-    return set() if strictly else words & _TELLING_WORDS
+    return set() if strictly else words & _TELLING_WORDS | set(others[-1:]) & _VAGUE_WORDS
 
 
 class Page:

@@ -46,6 +46,7 @@ def unmarked_page(site: str, number: int, body: str) -> str:
         ('<p title="a > b">text<script>never closed', ["text"]),
         ("<nav>n</nav><header>h</header><aside>s</aside><form>f</form><footer>e</footer>x", ["x"]),
         ('<div class="cookie-notice"><div>a</div>b</div><div class="download">c</div>', ["c"]),
+        ('<div class="gdpr-notice">a</div><div class="share-price">b</div>', ["b"]),
         ('<p>a <button>b</button><span class="ad">c</span>d<p hidden>e', ["a d"]),
         ('<p><span class="ad">first</span> second', ["second"]),
         ("<ul><li><a>Home</a><li>see <a>this</a> report</ul>", ["see this report"]),
