@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from enum import IntEnum
 from functools import lru_cache
 from itertools import batched
 from typing import NamedTuple
@@ -71,11 +72,20 @@ class Block(NamedTuple):
     in_main: bool
 
 
+class Suspicion(IntEnum):
+    """Whether a tag or part of a name points to furniture, a whole name does, or to comments."""
+
+    NONE = 0
+    HINTED = 1
+    NAMED = 2
+    COMMENTS = 3
+
+
 class Suspect(NamedTuple):
     """An element that only looks like furniture, and may as well wrap the whole page."""
 
     parent: int
-    is_comments: bool
+    suspicion: Suspicion
 
 
 class _Element(NamedTuple):
@@ -94,36 +104,36 @@ class _Marks(NamedTuple):
     is_furniture: bool
     is_article: bool
     is_main: bool
-    is_suspect: bool
-    is_comments: bool
+    suspicion: Suspicion
 
 
 @lru_cache(maxsize=4096)
 def _marks(name: str, attributes: str) -> _Marks:
     values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
-    role, words = values.get("role"), set()
+    role, suspicion = values.get("role"), Suspicion(name in ("form", "header"))
     for key in "class", "id":
         for given in values.get(key, "").split():
             # Ids are often made from headings, and inline names from what the text is about.
-            words |= _furniture_words(given, strictly=key == "id" or name not in _BLOCKS)
+            suspicion = max(suspicion, _suspicion(given, key == "id" or name not in _BLOCKS))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return _Marks(
         is_furniture=is_hidden or name in _FURNITURE or role in _FURNITURE_ROLES,
         is_article=name == "article" or values.get("itemprop") == "articlebody",
         is_main="main" in (name, role),
-        is_suspect=name in ("form", "header") or bool(words) and name not in ("html", "body"),
-        is_comments=bool(words & _COMMENT_WORDS),
+        suspicion=Suspicion.NONE if name in ("html", "body") else suspicion,
     )
 
 
-def _furniture_words(given: str, strictly: bool) -> set[str]:
+def _suspicion(given: str, needs_whole_name: bool) -> Suspicion:
     first, *others = re.findall("[a-z]+", given) or [""]
     words = {word.removesuffix("s") for word in (first, *others)} - _LAYOUT_WORDS
-    if first in _DESCRIBING_WORDS:
-        return set()
-    if words <= _TELLING_WORDS | _VAGUE_WORDS:
-        return words
-    return set() if strictly else words & _TELLING_WORDS | set(others[-1:]) & _VAGUE_WORDS
+    is_whole = bool(words) and words <= _TELLING_WORDS | _VAGUE_WORDS
+    is_hinted = not needs_whole_name and (words & _TELLING_WORDS or _VAGUE_WORDS & {*others[-1:]})
+    if first in _DESCRIBING_WORDS or not (is_whole or is_hinted):
+        return Suspicion.NONE
+    if words & _COMMENT_WORDS:
+        return Suspicion.COMMENTS
+    return Suspicion.NAMED if is_whole else Suspicion.HINTED
 
 
 class Page:
@@ -135,7 +145,7 @@ class Page:
 
     def __init__(self, markup: str | None):
         self.blocks: list[Block] = []
-        self.suspects, self.plain_articles = [Suspect(0, False)], set()
+        self.suspects, self.plain_articles = [Suspect(0, Suspicion.NONE)], set()
         self._open, self._open_names = [_Element("body")], Counter()
         self._parts: list[str] = []
         self._link_chars = self._joint = self._articles = 0
@@ -182,8 +192,8 @@ class Page:
             suspect, in_main = 0, True
         elif name == "h1" and (article or in_main):
             suspect = title_suspect
-        elif marks.is_suspect:
-            suspect, is_muted = self._new_suspect(suspect, marks.is_comments), True
+        elif marks.suspicion:
+            suspect, is_muted = self._new_suspect(suspect, marks.suspicion), True
         if marks.is_article or marks.is_main:
             title_suspect = suspect
         if marks.is_article and not article:
@@ -194,8 +204,8 @@ class Page:
         is_furniture |= marks.is_furniture
         return _Element(name, is_furniture, suspect, article, in_main, is_muted, title_suspect)
 
-    def _new_suspect(self, parent: int, is_comments: bool) -> int:
-        self.suspects.append(Suspect(parent, is_comments or self.suspects[parent].is_comments))
+    def _new_suspect(self, parent: int, suspicion: Suspicion) -> int:
+        self.suspects.append(Suspect(parent, max(suspicion, self.suspects[parent].suspicion)))
         return len(self.suspects) - 1
 
     def _end(self, name: str) -> None:
@@ -215,7 +225,7 @@ class Page:
         tag = "h1" if self._open_names["h1"] else place.name
         is_links = not place.article and tag != "h1" and 3 * self._link_chars > 2 * len(text)
         if tag in ("h2", "h3", "h4") and _COMMENTS_HEADING.fullmatch(text):
-            comments = self._new_suspect(place.suspect, is_comments=True)
+            comments = self._new_suspect(place.suspect, Suspicion.COMMENTS)
             self._open[-2:] = [element._replace(suspect=comments) for element in self._open[-2:]]
             place = self._open[-1]
         if text:

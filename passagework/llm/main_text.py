@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from itertools import groupby
 
-from passagework.llm.html_blocks import Block, Page
+from passagework.llm.html_blocks import Block, Page, Suspicion
 
 # Text counts this many times as much for having a title, for being marked as an article, and for
 # not being suspect.
@@ -53,8 +53,13 @@ def _cleared_suspects(page: Page, own: Iterable[Block]) -> set[int]:
     unfilled = page.plain_articles - {block.article for block in page.blocks}
     if _has_title(block for block in plain if block.article) or unfilled:
         return {0}
-    rivals = [number for number in held if not page.suspects[number].is_comments]
-    rivals = rivals if rivals or plain else list(held)
+    is_story = _has_title(plain) or any(block.article for block in plain)
+
+    def is_rival(number: int) -> bool:
+        most = Suspicion.HINTED if is_story and not _has_title(held[number]) else Suspicion.NAMED
+        return page.suspects[number].suspicion <= most
+
+    rivals = list(filter(is_rival, held)) or ([] if plain else held)
     best = max(rivals, key=lambda number: _weight(held[number]), default=0)
     cleared = {0}
     if best and _weight(held[best]) > _ADVANTAGE * _weight(plain):

@@ -96,6 +96,11 @@ def test_an_article_keeps_a_section_on_responses_and_an_empty_one_stays_empty():
     assert visible('<div class="ad">Buy this now</div><article><h1></h1></article>') == []
 
 
+@pytest.mark.parametrize("story", ["<article><p>Brief</p></article>", "<div><h1>Brief</h1></div>"])
+def test_long_furniture_does_not_displace_a_brief_story(story):
+    assert visible(f'{story}<div class="sidebar">{STORY}</div><div class="ad">{STORY}') == ["Brief"]
+
+
 def test_endless_references_and_unclosed_tags_do_no_harm():
     assert visible(f"a&#{'9' * 5000};&#{'0' * 5000}66;") == ["a\N{REPLACEMENT CHARACTER}B"]
     started = time.process_time()
