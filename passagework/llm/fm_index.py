@@ -116,6 +116,7 @@ class FmIndex:
             grown = self._transforms[towards].prepend(found.facing(towards), letters(found, step))
             return grown.facing(towards)
 
+        # An exact match with a single rank is the word itself, and is given up.
         zeros = np.zeros(len(words), np.int64)
         growing = Matches(np.arange(len(words)), zeros, zeros, zeros + len(self.lengths))
         exact = edited = whole = growing.take(slice(0))
@@ -123,11 +124,10 @@ class FmIndex:
         while len(growing.query):
             is_done = (lengths - ends)[growing.query] == step
             exact, step = exact.joined(growing.take(is_done)), step + 1
-            growing = extended(growing.take(~is_done), -1 - step, -side)
+            growing = extended(growing.take(~is_done & (growing.size > 1)), -1 - step, -side)
 
         step = 0
         while len(exact.query) or len(edited.query):
-            # An interval of one rank holds only the word itself.
             exact = exact.take((exact.size > 1) & (step < ends[exact.query]))
             free = exact.take(step >= starts[exact.query])
             replaced, symbols = self._transforms[side].prepend_any(free.facing(side))

@@ -292,7 +292,8 @@ NAMED_LICENSES_SQL = f"""
 WITH texts AS (SELECT doc_id, regexp_extract_all({LOWERED_TEXT_SQL}, '{WORD}') AS w FROM documents),
 places AS (
     SELECT doc_id, label,
-           unnest([i FOR i IN range(len(w)) IF w[i + 1 : i + len(name)] = name]) AS place
+           unnest([i FOR i IN [i FOR i IN range(len(w)) IF w[i + 1] = name[1]]
+                   IF w[i + 1 : i + len(name)] = name]) AS place
     FROM texts, (SELECT string_split(unnest({list(NAMES)}), ' ') AS name,
                         unnest({list(NAMES.values())}) AS label))
 SELECT doc_id, any_value(len(w)) AS n_words, count(place) AS n_base, min(place) AS first_word,

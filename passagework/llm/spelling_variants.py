@@ -27,6 +27,8 @@ LATIN_LETTERS = r"A-Za-zÀ-ÿ"
 # The letters in the index of one task, and the searches that advance through it together.
 SHARD_LETTERS = 600_000
 _SEARCHES_AT_ONCE = 8192
+# Two halves for each of two lengths.
+_SHARDS_PER_WORD = 4
 
 _NEIGHBOURS = "word string, n_near long, best string, best_n long"
 
@@ -61,24 +63,24 @@ def count_words(occurrences: DataFrame, min_length: int = 7, min_count: int = 2)
 
 
 def group_variants(vocabulary: DataFrame, min_ratio: int = 10) -> DataFrame:
-    """For each distinct ``word`` with its positive count ``n``, the spelling that it is a form of.
+    """For each ``word`` with its count ``n``, the spelling that it is a form of.
 
     ``n_near`` counts the words that differ by one inserted, deleted or replaced code point. The
     most frequent of them, or of equals the first in code-point order, is the word's ``form`` if its
     count ``form_n`` is at least ``min_ratio`` times ``n``; otherwise both are null. Following forms
     to the last one gives the ``root``, which names the group.
 
-    Words of any length are compared whole. Rows with a null or an empty word or without a positive
-    count are left out, other columns are ignored, and an empty table gives an empty one.
+    Words of any length are compared whole, and the counts of repeated ones add up. Rows with a null
+    or an empty word or without a positive count are left out. Other columns are ignored, and an
+    empty table gives an empty one.
     """
     if min_ratio <= 1:
         raise ValueError("min_ratio must be above 1, or two words could be each other's form")
     ship_package(vocabulary.sparkSession)
-    words = save(
-        vocabulary.select("word", F.col("n").cast("long")).where("word != '' AND n > 0"),
-        letters=F.coalesce(F.sum(F.length("word")), F.lit(0)),
-    )
-    shards = group_count(words.rows, 4 * words.facts["letters"], SHARD_LETTERS)
+    counted = vocabulary.where("word != '' AND n > 0").groupBy("word").agg(F.sum("n").alias("n"))
+    words = save(counted, letters=F.sum(F.length("word")))
+    letters = _SHARDS_PER_WORD * (words.facts["letters"] or 0)
+    shards = group_count(words.rows, letters, SHARD_LETTERS)
     best = F.min(F.struct((-F.col("best_n")).alias("rarity"), "best"))
     neighbours = (
         _searches(words.rows)

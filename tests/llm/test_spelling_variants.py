@@ -94,9 +94,9 @@ def test_odd_texts_long_words_and_clashing_columns(spark):
     assert {row.word for row in collect_unharmed(words_of(docs.limit(9)))} < set(counts)
 
 
-def test_unusable_rows_empty_tables_and_huge_counts(spark):
-    rows = [(None, 5), ("", 5), ("a", None), ("b", 0), ("c", 2**62), ("d", 2**62)]
-    expected = groups_by_brute_force(dict(rows[-2:]))
+def test_unusable_and_repeated_rows_empty_tables_and_huge_counts(spark):
+    rows = [(None, 5), ("", 5), ("a", None), ("b", 0), ("c", 2**62), ("d", 2**61), ("d", 2**61)]
+    expected = groups_by_brute_force({"c": 2**62, "d": 2**62})
     assert tuples(group_variants(table(spark, rows, WORDS))) == expected
     assert spelling_variants(table(spark, [])).collect() == []
     with pytest.raises(ValueError, match="min_ratio"):
