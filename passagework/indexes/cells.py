@@ -20,8 +20,9 @@ from passagework.operators.centres import Centres, collect_slices
 from passagework.operators.clustering import SAMPLE_PER_CLUSTER, fit_clusters
 from passagework.operators.encodings import PackedVectors
 from passagework.operators.search import nearest
+from passagework.operators.seeding import sample_directions
 from passagework.schemas import CHUNK_KEY, DOUBLE, INT, LONG, STORE_WIDTH, VECTOR, struct
-from passagework.session import limit_listing_tasks
+from passagework.session import limit_listing_tasks, ship_package
 from passagework.sources.filesystem import escape_glob
 from passagework.sources.tables import FolderTable, parquet_writer
 from passagework.sources.versions import VersionedFolder
@@ -48,6 +49,7 @@ class CellIndex:
         self._schema = StructType.fromJson(self._version.properties["schema"])
         self._listed: dict[str, DataFrame] = {}
         limit_listing_tasks(spark)
+        ship_package(spark)
 
     @classmethod
     def build(
@@ -229,10 +231,9 @@ class CellIndex:
         return reduce(DataFrame.union, parts)
 
     def _sample(self, size: int) -> DataFrame:
-        """``embedding`` and ``cell`` of up to about ``size`` different vectors of the build."""
-        turn = F.pmod(F.xxhash64("embedding"), F.lit(max(1, -(-self._built_rows // size))))
-        chosen = self.rows().where(~F.col("added") & (turn == 0))
-        return chosen.select("embedding", "cell").distinct()
+        """The ``embedding`` of about ``size`` rows of the build that differ in direction."""
+        built = self.rows().where(~F.col("added")).select("embedding")
+        return sample_directions(built, self._built_rows, size, self.width).rows.select("embedding")
 
     @property
     def _built_rows(self) -> int:

@@ -189,9 +189,9 @@ class QuantizedIndex(CellIndex):
             entries = _fitted_entries(rows[np.lexsort(rows.T)]).reshape(1, -1)
             return pa.table({"at": parts["at"][:1], "entries": linalg.to_lists(entries)})
 
-        slices = self._sample(SAMPLE_ROWS).mapInArrow(cut, "at int, rows binary")
+        sample = centres.assign(self._sample(SAMPLE_ROWS)).select("embedding", "cluster")
         tasks = min(slice_count, self._spark.sparkContext.defaultParallelism)
-        slices = slices.repartitionById(tasks, "at")
+        slices = sample.mapInArrow(cut, "at int, rows binary").repartitionById(tasks, "at")
         fitted = slices.groupBy("at").applyInArrow(fit, "at int, entries array<double>").toArrow()
         entries = np.zeros((slice_count, ENTRIES * SLICE_WIDTH))
         entries[np.asarray(fitted["at"])] = linalg.to_matrix(fitted["entries"], entries.shape[1])
