@@ -42,8 +42,8 @@ def screen_insert_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the store's key summary takes each arriving key for stored, and whether it is."""
     rows = read_table(spark, data_dir, "vector_store")
     store = VectorStore.open(spark, scratch_folder(spark, "store"))
-    # A lookup opens whole files, so the copy gets about as many files as each has rows.
-    store.table.append(rows.repartitionByRange(max(1, math.isqrt(rows.count())), *CHUNK_KEY))
+    # A lookup opens whole files, so their number grows with the root of the rows.
+    store.table.append(rows.repartitionByRange(math.isqrt(rows.count()) // 2 + 1, *CHUNK_KEY))
     screened, _ = maintenance.append_screened(store, read_table(spark, data_dir, "store_inserts"))
     return screened.keys
 

@@ -18,9 +18,9 @@ from passagework.joins import Lookup
 from passagework.schemas import CHUNK_KEY, INT, LONG, struct
 from passagework.sources.tables import FolderTable, Table, clustered
 
-# A hash has this many bits more than it takes to number the keys, so about one new key in 2,000
+# A hash has this many bits more than it takes to number the keys, so under one new key in 1,000
 # meets a stored one. Each doubling of the table by appends adds as much again.
-SPARE_BITS = 11
+SPARE_BITS = 10
 MAX_PARTS = 50
 
 _ENTRY = struct(hash=LONG, file=INT)
