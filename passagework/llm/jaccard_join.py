@@ -22,13 +22,23 @@ from pyspark.sql import functions as F
 from passagework.frames import Measured
 from passagework.llm.arrays import mix
 from passagework.llm.components import smallest_reachable
-from passagework.llm.corpus import Corpus, attach, lookup, save, spare_name, with_fields
+from passagework.llm.corpus import (
+    MAX_TASKS,
+    Corpus,
+    attach,
+    group_count,
+    lookup,
+    save,
+    spare_name,
+    with_fields,
+)
 from passagework.llm.shingle_sets import shingle_sets
 from passagework.llm.voronoi import LINKED, MAX_SHARE, PIVOTS, MetricSpace
 
 # The most that one task joins at a time, in tokens. Each set counts for some more.
 REGION_LOAD = 1 << 18
 _SET_LOAD = 256
+_REGIONS_PER_TASK = 8
 
 _SET = ["doc", "size", "tokens", "weights"]
 _MEMBER = ["region", *_SET, "settled"]
@@ -122,7 +132,7 @@ def _first_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _links(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Links that connect the same documents as all links within the regions of ``members``."""
-    members, links, small = save(members).rows, [], []
+    members, links, small, load = save(members).rows, [], [], 0
     while True:
         is_large = _load() > REGION_LOAD
         is_stuck = _load() > MAX_SHARE * F.max("parent_load")
@@ -132,8 +142,10 @@ def _links(members: DataFrame, threshold: Fraction) -> DataFrame:
             members.groupBy("region")
             .agg(_load().alias("load"), F.when(is_open, plan).alias("plan"))
             .where(F.col("plan").isNotNull()),
+            load=F.sum("load"),
             **{plan: F.count_if(F.col("plan") == plan) for plan in ("tile", "split")},
         )
+        load += regions.facts["load"] or 0
         planned = lookup(regions, "region").join(members, salt=F.xxhash64("doc"))
         small.append(planned.where("plan = 'join'").select(_MEMBER))
         if regions.facts["tile"]:
@@ -142,7 +154,10 @@ def _links(members: DataFrame, threshold: Fraction) -> DataFrame:
             break
         members = save(_split(planned.where("plan = 'split'"), threshold)).rows
         links.append(members.where(F.col("settled").bitwiseAND(LINKED) != 0).select("doc", "pivot"))
-    return reduce(DataFrame.union, links, _join_regions(reduce(DataFrame.union, small), threshold))
+    # Joining takes far longer than a region's bytes suggest, so Spark must not merge these tasks.
+    tasks = min(group_count(members, load // _REGIONS_PER_TASK, REGION_LOAD), MAX_TASKS)
+    regions = reduce(DataFrame.union, small).repartition(tasks, "region")
+    return reduce(DataFrame.union, links, _join_regions(regions, threshold))
 
 
 def _oddness() -> Column:

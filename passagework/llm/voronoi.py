@@ -82,21 +82,29 @@ class MetricSpace:
             is_joined[root[others]] = True
             root[is_joined[root]] = root[one]
 
+        def join_directly(members: np.ndarray) -> None:
+            is_link = np.triu(self._links_among(members), 1)
+            for at in np.flatnonzero(is_link.any(axis=1)):
+                if (root[members[is_link[at]]] != root[members[at]]).any():
+                    unite(members[at], members[is_link[at]])
+
         pending = [(root.copy(), settled)]
         while pending:
             parent, parent_bits = pending.pop()
-            candidates = parent[:: -(-len(parent) // PIVOTS)]
+            candidates, regions = parent[:: -(-len(parent) // PIVOTS)], []
             for pivot, members, bits in self.split(parent, parent_bits, candidates):
                 unite(pivot, members[bits & LINKED != 0])
-                if len(members) < 2 or np.bitwise_and.reduce(bits):
-                    continue
-                if _LEAF_SETS < len(members) <= MAX_SHARE * len(parent):
+                if len(members) > 1 and not np.bitwise_and.reduce(bits):
+                    regions.append((members, bits))
+            # Regions that overlap widely have more pairs between them than their parent.
+            if sum(len(members) ** 2 for members, _ in regions) > MAX_SHARE * len(parent) ** 2:
+                join_directly(parent)
+                continue
+            for members, bits in regions:
+                if len(members) > _LEAF_SETS:
                     pending.append((members, bits))
-                    continue
-                is_link = np.triu(self._links_among(members), 1)
-                for at in np.flatnonzero(is_link.any(axis=1)):
-                    if (root[members[is_link[at]]] != root[members[at]]).any():
-                        unite(members[at], members[is_link[at]])
+                else:
+                    join_directly(members)
         return root
 
     def _links_among(self, members: np.ndarray) -> np.ndarray:
