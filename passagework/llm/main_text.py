@@ -2,7 +2,7 @@
 
 Repetition cannot reveal reader comments, teasers or changing adverts, which are as unique as the
 article. The markup therefore decides between the unique parts, but it is weighed against their
-text: no name, and no ``<article>`` elsewhere, is enough to remove most of what is a page's own.
+text: a name that sounds like furniture is overruled where the page has no other story to keep.
 """
 
 from collections import defaultdict
