@@ -17,7 +17,7 @@ from passagework.functions.vectors import is_usable
 from passagework.joins import KeyedBatch
 from passagework.operators.blocks import DEFAULT_LIMITS, Limits
 from passagework.operators.centres import Centres, collect_slices
-from passagework.operators.clustering import SAMPLE_PER_CLUSTER, fit_clusters
+from passagework.operators.clustering import SAMPLE_PER_CLUSTER, Clusters, fit_clusters
 from passagework.operators.encodings import PackedVectors
 from passagework.operators.search import nearest
 from passagework.operators.seeding import sample_directions
@@ -25,7 +25,7 @@ from passagework.schemas import CHUNK_KEY, DOUBLE, INT, LONG, STORE_WIDTH, VECTO
 from passagework.session import limit_listing_tasks, ship_package
 from passagework.sources.filesystem import escape_glob
 from passagework.sources.tables import FolderTable, parquet_writer
-from passagework.sources.versions import VersionedFolder
+from passagework.sources.versions import Version, VersionedFolder
 
 _CELL = struct(cell=INT, centre=VECTOR, members=LONG, mean_cosine=DOUBLE)
 _PROBES = struct(cell=ArrayType(INT), cosine=VECTOR)
@@ -40,10 +40,10 @@ _ROWS_PER_HIT = 30
 class CellIndex:
     """A saved index. Each cell is a folder of its own, and later additions are further folders."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, version: Version | None = None):
         self._spark, self.folder = spark, folder
         self._versions = VersionedFolder(spark, folder)
-        self._version = self._versions.committed()
+        self._version = version or self._versions.committed()
         self.width = self._version.properties["width"]
         self._encoding = PackedVectors(self.width)
         self._schema = StructType.fromJson(self._version.properties["schema"])
@@ -72,7 +72,7 @@ class CellIndex:
         schema = packed.schema.jsonValue()
         properties = {"width": width, "cells": clusters.directions.count, "schema": schema}
         with VersionedFolder(spark, folder).replacing(**properties) as segment:
-            clusters.describe(spark).toDF(*_CELL.names).write.parquet(f"{segment}/cells")
+            write_cells(spark, clusters, segment)
             write_by_cell(clusters.label(packed), f"{segment}/rows")
         return cls(spark, folder)
 
@@ -93,7 +93,7 @@ class CellIndex:
     def add(self, rows: DataFrame) -> int:
         """Index the usable rows with new keys and return their number. Nothing else is written."""
         packed = self._encoding.pack(rows.select(self._schema.names))
-        fresh = KeyedBatch.of(packed, CHUNK_KEY).new_to(self.rows())
+        fresh = KeyedBatch.of(packed, CHUNK_KEY).new_to(CellIndex.rows(self))
         segment = self._versions.new_segment()
         count = write_by_cell(self._centres.assign(fresh), f"{segment}/rows")
         if count:
@@ -216,24 +216,10 @@ class CellIndex:
         lines = table.read().toArrow().sort_by("line")
         return linalg.to_matrix(lines["values"], table.properties()["width"])
 
-    def _derived(
-        self, name: str, schema: StructType, derive: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Another form of the rows, which is derived once for the build and for each addition."""
-        parts = []
-        for segment in self._version.paths:
-            saved = VersionedFolder(self._spark, f"{segment}/{name}")
-            if not saved.current().number:
-                rows = derive(self._rows_in(segment, struct(self._schema, cell=INT)))
-                with saved.replacing() as folder:
-                    write_by_cell(rows.toDF(*schema.names), f"{folder}/rows")
-            parts.append(self._rows_in(*saved.current().paths, schema))
-        return reduce(DataFrame.union, parts)
-
     def _sample(self, size: int) -> DataFrame:
-        """The ``embedding`` of about ``size`` rows of the build that differ in direction."""
-        built = self.rows().where(~F.col("added")).select("embedding")
-        return sample_directions(built, self._built_rows, size, self.width).rows.select("embedding")
+        """The ``embedding`` of about ``size`` rows that differ in direction."""
+        rows = self.rows().select("embedding")
+        return sample_directions(rows, rows.count(), size, self.width).rows.select("embedding")
 
     @property
     def _built_rows(self) -> int:
@@ -262,6 +248,11 @@ class CellIndex:
         return self._spark.read.schema(schema).parquet(escape_glob(f"{segment}/{name}"))
 
 
+def write_cells(spark: SparkSession, clusters: Clusters, segment: str) -> None:
+    """Save the centres of a build, with the number and mean cosine of their rows."""
+    clusters.describe(spark).toDF(*_CELL.names).write.parquet(f"{segment}/cells")
+
+
 def write_by_cell(placed: DataFrame, path: str) -> int:
     """Write rows by their ``cluster``: one file for a small cell, and several for a large one."""
     return write_counted(

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from passagework import linalg
 from passagework.frames import is_one_of, measure
-from passagework.indexes.cells import CellIndex
+from passagework.indexes.live import Form, LiveIndex
 from passagework.joins import KeyedBatch
 from passagework.operators.blocks import DEFAULT_LIMITS, Limits
 from passagework.operators.centres import Centres, unit_vectors
@@ -71,28 +71,12 @@ class ProductCodes(PackedVectors):
         return totals.T.clip(-1, 1)
 
 
-class QuantizedIndex(CellIndex):
-    """A cell index with codes. They are saved on first use, also for rows added later."""
+class QuantizedIndex(LiveIndex):
+    """A cell index with codes. They are saved on first use, and follow inserts and deletes."""
 
     def codes(self) -> DataFrame:
         """Each row's key, ``fingerprint``, ``code``, squared ``error`` and ``cell``."""
-        encoding, width = self.encoding, self.width
-
-        def encode(packed: pa.Array, cells: pa.Array) -> pa.Array:
-            units, cells = unit_vectors(packed, width), np.asarray(cells)
-            codes = encoding.encode(units, cells)
-            errors = np.square(units - encoding.decode(codes, cells)).sum(axis=1)
-            columns = [pa.array(map(bytes, codes), pa.binary()), errors]
-            return pa.StructArray.from_arrays(columns, ["code", "error"])
-
-        def encoded(rows: DataFrame) -> DataFrame:
-            coded = F.arrow_udf(encode, "code binary, error double")("embedding", "cell")
-            rows = self._identified(rows).withColumn("coded", coded)
-            return rows.select(*CHUNK_KEY, "fingerprint", "coded.*", "cell")
-
-        key = self.rows().select(CHUNK_KEY).schema
-        schema = struct(key, fingerprint=LONG, code=BYTES, error=DOUBLE, cell=INT)
-        return self._derived("codes", schema, encoded)
+        return self._rows_and(self._code_form())[1]
 
     def decoded(self) -> DataFrame:
         """The ``codes`` as numbers, with the ``decoded`` vector that each stands for."""
@@ -125,14 +109,15 @@ class QuantizedIndex(CellIndex):
         short_list = max(k, short_list or max(200, self._built_rows // 500))
         questions = questions.select("query_id", "embedding")
         probed = self.probe_for_hits(questions, k, n_probe)
-        codes = self.codes().select(*_ROW, F.col("code").alias("embedding"))
+        rows, codes = self._rows_and(self._code_form())
+        payload = rows.drop("embedding").columns
+        codes = codes.select(*_ROW, F.col("code").alias("embedding"))
         picked = select_best(probed, codes, short_list, self.encoding, within="cell", limits=limits)
         pairs = measure(picked.drop("score"), cells=F.collect_set("cell"))
-        rows = self._identified(self.rows().where(is_one_of("cell", pairs.facts["cells"])))
+        rows = self._identified(rows.where(is_one_of("cell", pairs.facts["cells"])))
         hits = KeyedBatch.of(rescore(pairs.rows, questions, rows, k, self._encoding), _ROW)
         found = hits.select_from(rows.drop("embedding")).dropDuplicates(_ROW)
-        payload, distance = self.rows().drop("embedding").columns, 1 - F.col("score")
-        hits = hits.join_per_key(found, "inner").withColumn("distance", distance)
+        hits = hits.join_per_key(found, "inner").withColumn("distance", 1 - F.col("score"))
         return hits.select("query_id", "rank", *payload, "score", "distance")
 
     def record_quality(self, questions: DataFrame, k: int = 10, n_probe: int | None = None) -> None:
@@ -171,6 +156,24 @@ class QuantizedIndex(CellIndex):
         entries = self._learned("entries", self._fit_entries)
         return ProductCodes(self.width, entries.reshape(-1, ENTRIES, SLICE_WIDTH), self._centres)
 
+    def _code_form(self) -> Form:
+        encoding, width = self.encoding, self.width
+        fields = struct(code=BYTES, error=DOUBLE)
+
+        def encode(packed: pa.Array, cells: pa.Array) -> pa.Array:
+            units, cells = unit_vectors(packed, width), np.asarray(cells)
+            codes = encoding.encode(units, cells)
+            errors = np.square(units - encoding.decode(codes, cells)).sum(axis=1)
+            columns = [pa.array(map(bytes, codes), pa.binary()), errors]
+            return pa.StructArray.from_arrays(columns, fields.names)
+
+        def encoded(rows: DataFrame) -> DataFrame:
+            coded = F.arrow_udf(encode, fields)("embedding", "cell")
+            rows = self._identified(rows).withColumn("coded", coded)
+            return rows.withColumns({name: F.col("coded")[name] for name in fields.names})
+
+        return Form("codes", struct(struct(fingerprint=LONG), fields), encoded)
+
     def _identified(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("fingerprint", F.xxhash64(*self._schema.names))
 

@@ -18,6 +18,9 @@ from passagework.operators.seeding import sample_directions, seed_centres
 
 SAMPLE_PER_CLUSTER = 128
 
+# Centres count as settled once a step would raise the mean cosine by less than this.
+MIN_GAIN = 0.004
+
 _MAX_PASSES = 100
 
 
@@ -71,7 +74,7 @@ def fit_clusters(
     row_count: int,
     cluster_count: int,
     width: int,
-    min_gain: float = 0.004,
+    min_gain: float = MIN_GAIN,
     max_moved: float | None = None,
 ) -> Clusters:
     """Refine at most ``cluster_count`` centres over all ``packed`` rows until they are settled.

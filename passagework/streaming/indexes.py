@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from passagework.frames import materialize
 from passagework.indexes.live import MAX_DRIFT, LiveIndex
 from passagework.operators import store_rows
+from passagework.operators.clustering import MIN_GAIN
 from passagework.sources.tables import FolderTable, quarantine
 from passagework.streaming.batches import Batch, Schedule, start
 
@@ -17,18 +18,23 @@ def follow_changes(
     index_folder: str,
     schedule: Schedule,
     max_drift: float = MAX_DRIFT,
+    rebuild: bool = False,
 ) -> StreamingQuery:
     """Apply arriving rows and deletes to a saved index, which stays searchable throughout.
 
     Incomplete rows go to the index's quarantine, and each batch adds a row to ``drift_history``.
     Order, redelivery and restarts do not change the index. Whenever the stream tidies up, it folds
-    the index's layers, so that reading it does not slow down with every batch.
+    the index's layers, so that reading it does not slow down with every batch. With ``rebuild``,
+    it also fits new centres after each batch that takes the drift beyond ``max_drift``.
     """
+    if rebuild and max_drift < MIN_GAIN:
+        raise ValueError(f"new centres may leave a drift of {MIN_GAIN}; allow at least that much")
     spark = inserts.sparkSession
     index, rejected = LiveIndex(spark, index_folder), quarantine(spark, index_folder)
     history = drift_history(spark, index_folder)
 
     def handle(batch: Batch) -> None:
+        nonlocal index
         changes = materialize(batch.rows)
         rows = changes.dropna(subset="insert_id").select(inserts.columns)
         batch.append_once(rejected, store_rows.incomplete(rows).dropDuplicates(["insert_id"]))
@@ -37,6 +43,8 @@ def follow_changes(
             index.fold_layers()
         verdict = index.health(max_drift).select("mean_drift", "rebuild").limit(1)
         batch.append_once(history, verdict.withColumn("batch", F.lit(batch.number).cast("long")))
+        if rebuild and not verdict.where("rebuild").isEmpty():
+            index = index.rebuild()
 
     both = inserts.unionByName(notifications, allowMissingColumns=True)
     return start(both, handle, schedule, [rejected, history])
