@@ -14,11 +14,11 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagework.frames import MAX_BROADCAST_BYTES, measure
-from passagework.functions.text import all_terms, digest, terms
+from passagework.functions.text import all_terms, terms
 from passagework.functions.vectors import SCORE_STEPS
 from passagework.joins import Lookup
 from passagework.operators.kernels import BestRows
@@ -54,6 +54,11 @@ class Bm25:
         hits = reduce(DataFrame.union, (self._scan(q, passages, k, mean_length) for q in slices))
         return first_hits(hits, k, ["query_id"], passages.columns)
 
+    def weight[T: (np.ndarray, Column)](self, count: T, length: T, mean_length: float) -> T:
+        """What a term adds, per unit of rarity, if a text of ``length`` terms has it so often."""
+        damping = 1 - self.length_bias + self.length_bias * length / mean_length
+        return (self.saturation + 1) * count / (count + self.saturation * damping)
+
     def _scan(self, asked: DataFrame, passages: DataFrame, k: int, mean_length: float) -> DataFrame:
         shared = passages.sparkSession.sparkContext.broadcast(asked.toArrow())
         ranking = BestRows(k, ["query_id"], passages.columns)
@@ -99,12 +104,16 @@ class Bm25:
         pairs, counts = np.unique(pairs[numbers >= 0], return_counts=True)
         numbers, rows = np.divmod(pairs, len(texts))
         lengths = np.asarray(texts.value_lengths())[rows]
-        damping = 1 - self.length_bias + self.length_bias * lengths / mean_length
-        weights = (self.saturation + 1) * counts / (counts + self.saturation * damping)
+        weights = self.weight(counts, lengths, mean_length)
         cuts = np.searchsorted(numbers, np.arange(1, len(vocabulary)))
         return np.split(rows, cuts), np.split(weights, cuts)
 
 
+def rarity_of(holders: Column, passage_count: int) -> Column:
+    """The inverse frequency of a term that this many of the passages hold. Always positive."""
+    return F.log(1 + (passage_count - holders + 0.5) / (holders + 0.5))
+
+
 def _weighed_terms(questions: DataFrame, passages: DataFrame, passage_count: int) -> DataFrame:
     """Per ``query_id``, those of its ``terms`` that any passage holds, and their ``rarities``."""
     asked = questions.select("query_id", F.explode(terms(F.col("question"))).alias("term"))
@@ -112,7 +121,7 @@ def _weighed_terms(questions: DataFrame, passages: DataFrame, passage_count: int
     held = texts.select("passage", F.explode(terms(F.col("chunk_text"))).alias("term"))
     wanted = Lookup.of(asked.select("term").distinct(), ["term"])
     holders = wanted.join(held, salt=F.col("passage")).groupBy("term").count()
-    rarity = F.log(1 + (passage_count - F.col("count") + 0.5) / (F.col("count") + 0.5))
+    rarity = rarity_of(F.col("count"), passage_count)
     known = Lookup.of(holders.select("term", rarity.alias("rarity")), ["term"])
     listed = F.sort_array(F.collect_list(F.struct("term", "rarity")))
     per_question = known.join(asked, salt=F.xxhash64("query_id")).groupBy("query_id")
@@ -148,11 +157,9 @@ def hybrid_hits(
     """
     store = store.dropna(subset="chunk_text")
     passages = store.select(PASSAGE).union(unembedded.select(PASSAGE).dropna(subset="chunk_text"))
-    passage_id = digest(F.to_json(F.struct(*PASSAGE))).alias("id")
-    identified = store.select(*PASSAGE, passage_id, "embedding")
-    vectors = questions.select("query_id", "embedding")
+    asked, stored = questions.select("query_id", "embedding"), store.select(*PASSAGE, "embedding")
     lists = {
         "keyword_rank": Bm25().search(questions, passages.distinct(), depth),
-        "vector_rank": nearest(vectors, identified, depth, width, one_per="id"),
+        "vector_rank": nearest(asked, stored, depth, width, copies_once=True),
     }
     return fuse_rankings(lists, k).select("query_id", "rank", *PASSAGE, *lists, "score")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from passagework import linalg
 from passagework.frames import Measured, materialize, measure
+from passagework.functions.text import digest
 from passagework.functions.vectors import is_usable, ranking_score
 from passagework.joins import KeyedBatch, Lookup
 from passagework.models.embedders import Embedder
@@ -21,7 +22,7 @@ from passagework.operators.blocks import DEFAULT_LIMITS, BlockJoin, Limits
 from passagework.operators.embedding import embed
 from passagework.operators.encodings import EmbeddedTexts, Vectors
 from passagework.operators.kernels import BestRows, BestRowsAndTies, Histogram
-from passagework.operators.selection import rank_hits, select_best
+from passagework.operators.selection import contenders, rank_hits, select_best
 from passagework.schemas import DOUBLE, INT, LONG, STORE_WIDTH, struct
 from passagework.session import ship_package
 
@@ -40,6 +41,7 @@ def nearest(
     *,
     within: str | None = None,
     one_per: str | None = None,
+    copies_once: bool = False,
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Join each question to its ``k`` most similar stored rows.
@@ -50,31 +52,47 @@ def nearest(
 
     ``vectors`` is the width of the vectors, or their encoding. ``within`` names a column on which
     question and row must agree. Of rows that agree in the column ``one_per``, only the best counts.
+    ``copies_once`` does the same for rows that agree in all but their vector.
 
     Each task keeps a running best ``k`` per question, and only those are shuffled. For many
     questions, ``chunk_text`` and the columns after it stay behind, and are fetched for the winners.
-    A very large ``k`` is left to ``select_best``. The result is the same in all three ways.
+    A very large ``k`` is cut by histograms, without texts too. The result is the same in all ways.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
+    if one_per and copies_once:
+        raise ValueError("give one_per or copies_once, not both")
     encoding = Vectors.of(vectors)
     keys = [name for name in questions.columns if name not in ("embedding", within)]
-    payload = [name for name in store.columns if name != "embedding"]
-    if k > MAX_RUNNING_K and not one_per:
+    payload = ties = [name for name in store.columns if name != "embedding"]
+    if copies_once:
+        one_per, ties = "_copy", [*payload, "_copy"]
+        store = store.select(*payload, row_digest(payload).alias(one_per), "embedding")
+    late = ties[ties.index("chunk_text") :] if "chunk_text" in ties[1:] else []
+    if k > MAX_RUNNING_K and not one_per and late:
+        narrow = _without(store, late, within)
+        pairs, tied = contenders(questions, narrow, k, encoding, within=within, limits=limits)
+        hits = rank_hits(_fetched(pairs, keys, store, late), keys, ties, k + tied)
+        hits = hits.where(F.col("rank") <= k)
+    elif k > MAX_RUNNING_K and not one_per:
         pairs = select_best(questions, store, k, encoding, within=within, limits=limits)
-        hits = rank_hits(pairs, keys, payload, k)
+        hits = rank_hits(pairs, keys, ties, k)
     else:
-        join = BlockJoin(BestRows(k, keys, payload, one_per), struct(), encoding, within, limits)
+        join = BlockJoin(BestRows(k, keys, ties, one_per), struct(), encoding, within, limits)
         asked = join.prepare(questions)
         is_bulk = limits.call_for_tiles(asked) or asked.count * k > limits.tile_rows
-        late = payload[payload.index("chunk_text") :] if "chunk_text" in payload[1:] else []
-        if is_bulk and late and (not one_per or late == [one_per]):
-            hits = first_hits(_with_late_columns(join, asked, store, late), k, keys, payload)
+        if is_bulk and late and (copies_once or not one_per or late == [one_per]):
+            hits = first_hits(_with_late_columns(join, asked, store, late), k, keys, ties)
         else:
-            hits = _running_best(join, asked, store, payload, F.row_number())
+            hits = _running_best(join, asked, store, ties, F.row_number())
     return hits.select(*keys, "rank", *payload, "score", (1 - F.col("score")).alias("distance"))
 
 
+def row_digest(columns: list[str]) -> Column:
+    """32 bytes that are equal for the rows that agree in ``columns``, nulls included."""
+    return digest(F.to_json(F.struct(*columns)))
+
+
 def first_hits(
     hits: DataFrame, k: int, keys: list[str], ties: list[str], rank: Column | None = None
 ) -> DataFrame:
@@ -107,15 +125,29 @@ def _with_late_columns(
 ) -> DataFrame:
     """The winners and their ties at the cut, found with a hash in place of the ``late`` columns."""
     k, keys, early = join.kernel.k, join.kernel.keys, join.kernel.payload[: -len(late)]
-    rest = F.xxhash64(*late, *map(F.isnull, late)).alias("_rest")
-    narrow = store.select(*early, *{join.within} & {*late}, rest, "embedding")
+    narrow = _without(store, late, join.within)
     kernel = BestRowsAndTies(k, keys, [*early, "_rest"], join.kernel.one_per and "_rest")
     hits = _running_best(replace(join, kernel=kernel), asked, narrow, early, F.rank())
     hits = first_hits(hits, k, [*keys, *kernel.payload], [])
-    hits = materialize(hits.select(*keys, "score", F.struct(*kernel.payload).alias("_row")))
+    return _fetched(materialize(hits.select(*keys, *kernel.payload, "score")), keys, store, late)
+
+
+def _hash_of(late: list[str]) -> Column:
+    return F.xxhash64(*late, *map(F.isnull, late)).alias("_rest")
+
+
+def _without(store: DataFrame, late: list[str], within: str | None) -> DataFrame:
+    """The store with the hash ``_rest`` in place of its ``late`` columns."""
+    early = store.drop(*late, "embedding").columns
+    return store.select(*early, *{within} & {*late}, _hash_of(late), "embedding")
+
 
+def _fetched(hits: DataFrame, keys: list[str], store: DataFrame, late: list[str]) -> DataFrame:
+    """Materialised ``hits`` with the ``late`` columns of the store in place of their hash."""
+    early = store.drop(*late, "embedding").columns
+    hits = hits.select(*keys, "score", F.struct(*early, "_rest").alias("_row"))
     wanted = Lookup.of(hits.select("_row").distinct(), ["_row"])
-    rows = store.select(F.struct(*early, rest).alias("_row"), *late)
+    rows = store.select(F.struct(*early, _hash_of(late)).alias("_row"), *late)
     fetched = wanted.join(rows, "left_semi").dropDuplicates(["_row"])
     found = Lookup.of(fetched, ["_row"]).join(hits, salt=F.xxhash64(*keys))
     return found.select(*keys, "_row.*", *late, "score")

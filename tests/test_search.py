@@ -250,6 +250,30 @@ def test_texts_that_are_fetched_late_still_settle_ties(
     assert "embedding" in scanned and "chunk_text" not in scanned
 
 
+@pytest.mark.parametrize("copies_once", [False, True], ids=["large k", "copies once"])
+def test_no_tile_carries_text_for_a_large_k_or_merged_copies(
+    spark, questions, monkeypatch, copies_once
+):
+    expected, scanned, run = [], [], BlockJoin.run
+    for query_id, _, vector in ASKED:
+        scored = [(-round(cosine(vector, row[3]), 9), *row[:3]) for row in REVISED]
+        scored.sort(key=lambda row: [(value is not None, value) for value in row])
+        ranked = [row[1:] for row in scored]
+        ranked = list(dict.fromkeys(ranked)) if copies_once else ranked
+        expected += [(query_id, rank, *row) for rank, row in enumerate(ranked[:9], 1)]
+
+    def watched_run(join, prepared, rows):
+        scanned.extend(rows.columns)
+        return run(join, prepared, rows)
+
+    monkeypatch.setattr(BlockJoin, "run", watched_run)
+    monkeypatch.setattr("passagework.operators.search.MAX_RUNNING_K", 5)
+    sides = questions.drop("source"), frame(spark, REVISED, STORE, 3)
+    hits = nearest(*sides, 9, 3, copies_once=copies_once, limits=TILED)
+    assert tuples(hits.drop("score", "distance")) == expected
+    assert "embedding" in scanned and "chunk_text" not in scanned
+
+
 def test_only_ties_at_the_cut_join_the_winners():
     rows = pa.table({"key": [0] * 50 + [1] * 4 + [2] * 9, "hash": [7] * 50 + [*range(13)]})
     stored = Block(rows, np.array([[1.0, 0.0]] * 50 + [[0.0, 1.0]] * 13))
