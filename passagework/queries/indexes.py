@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from passagework.indexes.bounded import BoundedIndex
 from passagework.indexes.cells import CellIndex
 from passagework.indexes.codes import CodeIndex
+from passagework.indexes.live import LiveIndex
+from passagework.indexes.postings import KeywordIndex
 from passagework.indexes.quantized import QuantizedIndex
 from passagework.joins import KeyedBatch
 from passagework.operators.search import PASSAGE
-from passagework.operators.store_rows import first_delivered
+from passagework.operators.store_rows import deciding_events, first_delivered, newest
+from passagework.queries import sql_parts as sql
 from passagework.schemas import CHUNK_KEY
 from passagework.session import scratch_folder
 from passagework.sources.datasets import read_requests, read_table
@@ -93,3 +96,54 @@ def quantized_search(
     """About each question's best ``k``, of a short list from the 48-byte codes of a few cells."""
     index = _cell_index(spark, data_dir, kind=QuantizedIndex)
     return index.search(read_table(spark, data_dir, "questions"), k, n_probe)
+
+
+def _changed_index[Index: LiveIndex](
+    spark: SparkSession, data_dir: str, columns: list[str], kind: type[Index]
+) -> Index:
+    store = read_table(spark, data_dir, "vector_store").select(*columns, "embedding")
+    index = kind.build(store, scratch_folder(spark, "index"))
+    inserts = read_table(spark, data_dir, "store_inserts")
+    index.apply(inserts, read_table(spark, data_dir, "file_notifications"))
+    return index
+
+
+def search_live_index(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each question's exact hits in an index that has since taken in inserts and deletes."""
+    index = _changed_index(spark, data_dir, PASSAGE, BoundedIndex)
+    questions = read_table(spark, data_dir, "questions").select("query_id", "embedding")
+    return index.search(questions, k).select("query_id", "rank", *PASSAGE, "score")
+
+
+HITS_AFTER_CHANGES_SQL = f"""
+SELECT query_id, rank, source, chunk_index, chunk_text, score
+FROM {sql.best(sql.scored("questions", sql.CHANGED_STORE), 10)}"""
+
+
+def rebuild_live_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size, tightness and drift of each cell of a changed index, before and after a rebuild."""
+    index = _changed_index(spark, data_dir, CHUNK_KEY, LiveIndex)
+    stages = {"before": index.health(), "after": index.rebuild().health()}
+    columns = "cell", "members", "inserted", "mean_cosine", "drift", "mean_drift"
+    parts = (cells.select(F.lit(name).alias("stage"), *columns) for name, cells in stages.items())
+    return reduce(DataFrame.union, parts)
+
+
+def keyword_index_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each question's best passages by BM25, from postings that took in inserts and deletes.
+
+    ``read_share`` is the part of its terms' postings that the question had to read.
+    """
+    index = KeywordIndex(spark, scratch_folder(spark, "keywords"))
+    index.update(read_table(spark, data_dir, "vector_store"))
+    inserts = read_table(spark, data_dir, "store_inserts").drop("embedding")
+    revised = KeyedBatch.of(newest(inserts).select(PASSAGE), CHUNK_KEY)
+    index.update(revised.rows, within=revised)
+    events = deciding_events(read_table(spark, data_dir, "file_notifications"))
+    index.remove(KeyedBatch.of(events.where("event_type = 'delete'").selectExpr("path AS source")))
+    return index.search(read_table(spark, data_dir, "questions"), k)
+
+
+KEYWORD_HITS_AFTER_CHANGES_SQL = f"""
+SELECT query_id, rank, source, chunk_index, chunk_text, score
+FROM {sql.best(sql.keyword_scores(sql.CHANGED_STORE), 10)}"""

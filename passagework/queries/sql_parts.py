@@ -39,6 +39,13 @@ DECIDING_EVENTS = """(
     SELECT * FROM file_notifications WHERE event_type IN ('finalize', 'delete')
     QUALIFY row_number() OVER (PARTITION BY path ORDER BY event_time DESC, event_id DESC) = 1)"""
 
+CHANGED_STORE = f"""(
+    SELECT * FROM (
+        SELECT {STORE_COLUMNS} FROM {NEWEST_INSERTS}
+        UNION ALL SELECT * FROM vector_store ANTI JOIN {NEWEST_INSERTS} USING (source, chunk_index))
+    ANTI JOIN (SELECT path AS source FROM {DECIDING_EVENTS} WHERE event_type = 'delete')
+    USING (source))"""
+
 CONTEXT = """coalesce(string_agg(
     'Source ' || rank || concat(' (chunk ', chunk_index, '):\n', chunk_text, '\n\n'),
     '' ORDER BY rank), '')"""
@@ -143,6 +150,26 @@ def scored(questions: str, store: str, key="query_id", width=768, on="true") ->
     FROM q JOIN s ON {on})"""
 
 
+def keyword_scores(passages: str) -> str:
+    """The BM25 ``score`` of each question for each distinct passage that shares a term with it."""
+    return f"""(
+    WITH texts AS (
+        SELECT *, {all_terms("chunk_text")} AS terms
+        FROM (SELECT DISTINCT source, chunk_index, chunk_text FROM {passages})),
+    postings AS (
+        SELECT source, chunk_index, chunk_text, term, length, count(*) AS f,
+               count(*) OVER (PARTITION BY term) AS n
+        FROM (SELECT *, unnest(terms) AS term, len(terms) AS length FROM texts)
+        GROUP BY source, chunk_index, chunk_text, term, length)
+    SELECT query_id, source, chunk_index, chunk_text,
+           sum(ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * f
+               / (f + 1.2 * (0.25 + 0.75 * length / mean_length))) AS score
+    FROM (SELECT DISTINCT query_id, unnest({all_terms("question")}) AS term FROM questions)
+    JOIN postings USING (term),
+         (SELECT count(*) AS total, avg(len(terms)) AS mean_length FROM texts)
+    GROUP BY ALL)"""
+
+
 def best(scores: str, k: int, key="query_id", ties="source, chunk_index, chunk_text") -> str:
     """Each question's first ``k`` rows, with ``rank`` and ``distance``."""
     return f"""(
