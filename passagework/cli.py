@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,8 @@ from passagework.frames import literal_rows
 from passagework.functions import records
 from passagework.indexes.bounded import BoundedIndex
 from passagework.indexes.cells import CellIndex
+from passagework.indexes.live import LiveIndex
+from passagework.indexes.postings import KeywordIndex
 from passagework.indexes.quantized import QuantizedIndex
 from passagework.models.calls import IN_PROCESS, RATE_LIMITED, CallPolicy
 from passagework.models.embedders import embedder_named
@@ -25,6 +27,7 @@ from passagework.operators.quality import PROFILES
 from passagework.operators.search import PASSAGE
 from passagework.operators.store_audits import embedding_profile
 from passagework.plans import asking, indexing
+from passagework.plans.counts import report
 from passagework.plans.end_to_end import answer_from_files
 from passagework.plans.ingest import ingest_folder, retry_unreadable
 from passagework.plans.log_loading import load_log_files
@@ -41,7 +44,7 @@ from passagework.streaming.ingest import index_arriving_files
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
 
-_SEARCHES = {"near": CellIndex, "exact": BoundedIndex, "codes": QuantizedIndex}
+_SEARCHES = {"near": LiveIndex, "exact": BoundedIndex, "codes": QuantizedIndex}
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -83,6 +86,27 @@ def cells(spark: SparkSession, args: Arguments) -> None:
         CellIndex.build(rows, args.index, store.embedder().width)
 
 
+def rebuild(spark: SparkSession, args: Arguments) -> None:
+    """Fit new cells to an index whose rows have drifted, keeping its inserts and deletes."""
+    LiveIndex(spark, args.index).rebuild()
+
+
+def keywords(spark: SparkSession, args: Arguments) -> None:
+    """Build a keyword index of the vector table's texts, or bring it up to date."""
+    saved = KeywordIndex(spark, args.index)
+    report("keywords", **asdict(saved.update(_store(spark, args).read())))
+    if args.merge:
+        saved.merge_segments()
+
+
+def find(spark: SparkSession, args: Arguments) -> None:
+    """Show the passages of a keyword index that match some words best."""
+    asked = [{"query_id": 1, "question": " ".join(args.words)}]
+    questions = literal_rows(spark, asked, "query_id bigint, question string")
+    hits = KeywordIndex(spark, args.index).search(questions, args.k)
+    hits.select("rank", "score", *PASSAGE).orderBy("rank").show(args.k, truncate=80)
+
+
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Index reports as they appear in a folder."""
     index_arriving_files(
@@ -218,6 +242,16 @@ def _parser() -> Parser:
     options.add_argument("--extend", action="store_true", help="only add the table's new chunks")
     _add_table(options)
 
+    command(rebuild, "index")
+
+    options = command(keywords, "store", "index")
+    options.add_argument("--merge", action="store_true", help="then rewrite it as one segment")
+    _add_table(options)
+
+    options = command(find, "index")
+    options.add_argument("words", nargs="+")
+    options.add_argument("-k", type=int, default=10, help="passages to show")
+
     options = command(watch, "reports", "store", "checkpoint")
     options.add_argument("--interval", help='such as "1 minute"; without it, catch up and stop')
     options.add_argument("--shards", type=int, default=Sharding.shards, help="tasks that list")

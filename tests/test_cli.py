@@ -49,6 +49,7 @@ def test_asking_through_an_index_and_refreshing_answers(spark, reports, folder,
         main(["index", chunks, store, "--adaptive"])
         main(["cells", store, index, *extend])
         write_files(reports, {"b.txt": f"{prose(200, 'loan')} {prose(60, 'yield')}"})
+    main(["rebuild", index])
     for search in "near", "exact", "codes":
         main(["ask", "--store", store, "--index", index, "--search", search, "--question", "yield"])
         assert "Rank 1 — Distance: 0.0000 — Chunk 2" in capsys.readouterr().out
@@ -57,3 +58,13 @@ def test_asking_through_an_index_and_refreshing_answers(spark, reports, folder,
     for _ in range(2):
         main(["refresh", store, answers, "--questions", f"{tmp_path}/questions"])
     assert tuples(read_log(spark, f"{answers}/log"), "query_id") == [(7,)]
+
+
+def test_finding_passages_by_keywords(reports, folder, capsys):
+    chunks, store, index = (f"{folder}/{name}" for name in "abc")
+    main(["ingest", reports, chunks, "--format", "txt"])
+    main(["index", chunks, store])
+    main(["keywords", store, index, "--merge"])
+    main(["find", index, "Bond", "yields"])
+    shown = capsys.readouterr().out
+    assert "bond bond" in shown and "loan" not in shown
