@@ -19,7 +19,7 @@ from functools import cached_property
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagework.frames import literal_rows, materialize, measure
@@ -36,6 +36,9 @@ MAX_TEMPLATE_WORDS = 500_000
 # A mark is a token and the place of its first word, as ``place * _PLACE + token``.
 _PLACE = 1 << 20
 _TEXT_END = _PLACE - 1
+_NOWHERE = 1 << 62
+
+_MATCH = ["template", "family", "label", "containment"]
 
 
 @dataclass(frozen=True)
@@ -107,11 +110,40 @@ class LicenseScanner:
         ``label`` and ``containment``.
         """
         matches = self._matches(self._blocks(docs))
-        match = F.struct((F.col("block") * self.stride).alias("first_word"), *matches.columns[2:])
-        per_text = measure(matches.groupBy("key").agg(F.collect_list(match).alias("matches")))
+        first_word = (F.col("block") * self.stride).alias("first_word")
+        return self._by_id(docs, id_column, matches.select("key", first_word, *_MATCH))
+
+    def notices(self, docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
+        """Where the matches stand: ``matching_blocks`` with a ``first_word`` and a ``last_word``.
+
+        They bound the block's shortest run of words that has all the tokens it shares with the
+        template, and the first of equals. Of overlapping runs from adjacent blocks, only the
+        better one is given, or else the earlier. Texts without a match give no rows.
+        """
+        blocks, match = self._blocks(docs), ["key", "block", *_MATCH]
+        wanted = [
+            {"template": number, "token": token}
+            for number, template in enumerate(self.templates)
+            for token in set(self._tokens(template.text))
+        ]
+        wanted = literal_rows(docs.sparkSession, wanted, "template int, token int")
+        shared = (
+            self._matches(blocks)
+            .join(blocks, ["key", "block"])
+            .select(*match, F.explode("marks").alias("mark"))
+            .withColumns({"token": _token(F.col("mark")), "place": _place(F.col("mark"))})
+            .join(F.broadcast(wanted), ["template", "token"])
+        )
+        runs = _unrivalled(_shortest_runs(shared, match))
+        return self._by_id(docs, id_column, runs.select("key", "first_word", "last_word", *_MATCH))
+
+    def _by_id(self, docs: DataFrame, id_column: str, finds: DataFrame) -> DataFrame:
+        """The ``finds`` of each text, once for every document that has this text."""
+        listed = F.collect_list(F.struct(*finds.drop("key").columns)).alias("finds")
+        per_text = measure(finds.groupBy("key").agg(listed))
         rows = docs.select(column(id_column).alias("id"), self._key().alias("key"))
         rows = lookup(per_text, "key").join(rows, salt=F.xxhash64("id"))
-        return rows.select(F.col("id").alias(id_column), F.inline("matches"))
+        return rows.select(F.col("id").alias(id_column), F.inline("finds"))
 
     @cached_property
     def _wordings(self) -> list[list[str]]:
@@ -225,6 +257,41 @@ def _prefix(ordered: str, needed: Column) -> Column:
     return F.posexplode(F.slice(ordered, 1, F.greatest(F.size(ordered) - needed + 1, F.lit(0))))
 
 
+def _shortest_runs(shared: DataFrame, match: list[str]) -> DataFrame:
+    """For each ``match``, the shortest run of words in which each of its tokens has a ``place``.
+
+    A run must reach every token's first place, and the next place of each that it starts after.
+    """
+    block = Window.partitionBy(match)
+    same_token = Window.partitionBy(*match, "token").orderBy("place")
+    passed = block.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    last_word = F.greatest(F.max("first").over(block), F.max("next").over(passed)) + 1
+    run = F.struct(F.expr("last_word - place"), F.col("place").alias("first_word"), "last_word")
+    return (
+        shared.withColumn("first", F.first("place").over(same_token))
+        .withColumn("next", F.lead("place", 1, _NOWHERE).over(same_token))
+        .withColumn("last_word", last_word)
+        .groupBy(match)
+        .agg(F.min(run).alias("run"))
+        .select(*match, "run.first_word", "run.last_word")
+    )
+
+
+def _unrivalled(runs: DataFrame) -> DataFrame:
+    """The runs that no better one of the same template overlaps. A window spans a single text."""
+    by_block = Window.partitionBy("key", "template").orderBy("block")
+    merit = F.struct("containment", (-F.col("block")).alias("earliness"))
+    own = F.struct("first_word", "last_word", merit.alias("merit"))
+
+    def beats(rival: Column) -> Column:
+        start = F.greatest(rival["first_word"], "first_word")
+        overlaps = start <= F.least(rival["last_word"], "last_word")
+        return rival.isNotNull() & overlaps & (rival["merit"] > merit)
+
+    rivals = {"before": F.lag(own).over(by_block), "after": F.lead(own).over(by_block)}
+    return runs.withColumns(rivals).where(~beats(F.col("before")) & ~beats(F.col("after")))
+
+
 def _best_of_families(matches: Column) -> Column:
     def is_unbeaten(match: Column) -> Column:
         def beats(rival: Column) -> Column:

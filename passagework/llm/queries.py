@@ -16,7 +16,7 @@ from passagework.llm.license_scan import WORD, LicenseScanner
 from passagework.llm.line_dedup import list_boilerplate_lines, remove_boilerplate_lines
 from passagework.llm.quality_classifier import FtrlTrainer, QualityModel
 from passagework.llm.quality_rules import QualityRules
-from passagework.llm.spelling_variants import spelling_variants
+from passagework.llm.spelling_variants import respell, spelling_variants
 from passagework.llm.substring_dedup import remove_repeated_passages
 from passagework.llm.suffix_dedup import remove_repeated_bytes
 from passagework.llm.token_counts import TokenRollup, count_tokens
@@ -214,6 +214,12 @@ def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling_variants(read(spark, data_dir, "documents"))
 
 
+def respelled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its rare spellings replaced by the usual ones of their groups."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return respell(docs, spelling_variants(docs))
+
+
 def spelling_groups_sql(occurrences: str) -> str:
     """The groups of the words in a relation, whose near words are found by deleting letters."""
     return f"""
@@ -288,6 +294,11 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.withColumns(joined).drop("text")
 
 
+def located_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each license notice in the documents, with the words at which it begins and ends."""
+    return LicenseScanner().notices(read(spark, data_dir, "documents"))
+
+
 NAMED_LICENSES_SQL = f"""
 WITH texts AS (SELECT doc_id, regexp_extract_all({LOWERED_TEXT_SQL}, '{WORD}') AS w FROM documents),
 places AS (

@@ -7,7 +7,9 @@ own searches can find. A half that too many words share is split by halving the
 Near words are counted where they are found, and no pair of words is ever shuffled.
 """
 
+import re
 from dataclasses import replace
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passagework.functions.text import lower_ascii
+from passagework.functions.text import digest, lower_ascii
 from passagework.llm.components import flattened
-from passagework.llm.corpus import column, group_count, lookup, save
+from passagework.llm.corpus import (
+    attach,
+    column,
+    group_count,
+    lookup,
+    save,
+    spare_name,
+    with_fields,
+)
 from passagework.llm.fm_index import LEFT, RIGHT, FmIndex
 from passagework.session import ship_package
 
@@ -31,6 +41,7 @@ _SEARCHES_AT_ONCE = 8192
 _SHARDS_PER_WORD = 4
 
 _NEIGHBOURS = "word string, n_near long, best string, best_n long"
+_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
 def spelling_variants(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -109,6 +120,51 @@ def group_variants(vocabulary: DataFrame, min_ratio: int = 10) -> DataFrame:
     )
 
 
+def respell(
+    docs: DataFrame, groups: DataFrame, text_column: str = "text", letters: str = LATIN_LETTERS
+) -> DataFrame:
+    """Write each ``word`` of ``groups`` as its ``root``, and add how often as ``n_respelled``.
+
+    A word in capitals or with a first capital stays so, and all else in a text is left as it is.
+    A null text stays null, and one of any length is handled whole. Every row is returned, repeated
+    or not, with its other columns. Only a text's own variants reach the task that rewrites it.
+    """
+    ship_package(docs.sparkSession)
+    text, pattern = column(text_column), f"[{letters}]+"
+    variants = groups.where("word != root").groupBy("word").agg(F.min("root").alias("root"))
+    words = F.array_distinct(F.regexp_extract_all(lower_ascii(text), F.lit(pattern), 0))
+    held = docs.select(digest(text).alias("key"), words.alias("words"))
+    held = held.select("key", F.explode("words").alias("word"))
+    found = lookup(save(variants), "word").join(held, salt=F.xxhash64("key"))
+    per_text = save(found.groupBy("key").agg(F.collect_set(F.struct("word", "root")).alias("own")))
+
+    def rewrite(texts: pa.Array, own: pa.Array) -> pa.Array:
+        results = [
+            _rewritten(text, {pair["word"]: pair["root"] for pair in pairs or ()}, pattern)
+            for text, pairs in zip(texts.to_pylist(), own.to_pylist())
+        ]
+        return pa.array(results, pa.struct({"text": pa.string(), "count": pa.int64()}))
+
+    name = spare_name(docs, "variants")
+    rows = attach(docs, digest(text), lookup(per_text, "key"), name)
+    result = F.arrow_udf(rewrite, "text string, count long")(text, F.col(name)["own"])
+    fields = F.col(name)["text"].alias(text_column), F.col(name)["count"].alias("n_respelled")
+    return with_fields(rows.withColumn(name, result), F.struct(*fields)).drop(name)
+
+
+def _rewritten(text: str | None, roots: dict[str, str], pattern: str) -> tuple[str | None, int]:
+    if not roots:
+        return text, 0
+    pieces, count = re.split(f"({pattern})", text), 0
+    for place in range(1, len(pieces), 2):
+        written = pieces[place]
+        if root := roots.get(written.translate(_LOWER)):
+            capitals = len(root) if written.isupper() else int(written[0].isupper())
+            pieces[place] = root[:capitals].upper() + root[capitals:]
+            count += pieces[place] != written
+    return "".join(pieces), count
+
+
 def _searches(words: DataFrame) -> DataFrame:
     """Each word with every range from ``start`` to ``end`` in which a search allows the error.
 
