@@ -117,8 +117,9 @@ class LicenseScanner:
         """Where the matches stand: ``matching_blocks`` with a ``first_word`` and a ``last_word``.
 
         They bound the block's shortest run of words that has all the tokens it shares with the
-        template, and the first of equals. Of overlapping runs from adjacent blocks, only the
-        better one is given, or else the earlier. Texts without a match give no rows.
+        template, and the first of equals. A run is left out if one of its family with a higher
+        containment overlaps it, or an equally good one of its template from an earlier block. A
+        notice is thus not also listed as another version. Texts without a match give no rows.
         """
         blocks, match = self._blocks(docs), ["key", "block", *_MATCH]
         wanted = [
@@ -278,18 +279,19 @@ def _shortest_runs(shared: DataFrame, match: list[str]) -> DataFrame:
 
 
 def _unrivalled(runs: DataFrame) -> DataFrame:
-    """The runs that no better one of the same template overlaps. A window spans a single text."""
-    by_block = Window.partitionBy("key", "template").orderBy("block")
-    merit = F.struct("containment", (-F.col("block")).alias("earliness"))
-    own = F.struct("first_word", "last_word", merit.alias("merit"))
+    """The runs that no better one of their family overlaps. Only three blocks can hold one."""
+    nearby = Window.partitionBy("key", "family").orderBy("block").rangeBetween(-1, 1)
+    own = F.struct("first_word", "last_word", "containment", "template", "block")
 
     def beats(rival: Column) -> Column:
         start = F.greatest(rival["first_word"], "first_word")
         overlaps = start <= F.least(rival["last_word"], "last_word")
-        return rival.isNotNull() & overlaps & (rival["merit"] > merit)
+        is_earlier = (rival["template"] == F.col("template")) & (rival["block"] < F.col("block"))
+        lead = rival["containment"] - F.col("containment")
+        return overlaps & ((lead > 0) | (lead == 0) & is_earlier)
 
-    rivals = {"before": F.lag(own).over(by_block), "after": F.lead(own).over(by_block)}
-    return runs.withColumns(rivals).where(~beats(F.col("before")) & ~beats(F.col("after")))
+    rivals = F.collect_list(own).over(nearby)
+    return runs.withColumn("rivals", rivals).where(~F.exists("rivals", beats))
 
 
 def _best_of_families(matches: Column) -> Column:

@@ -47,3 +47,9 @@ def test_a_notice_is_placed_once_wherever_it_stands(spark):
     found = tuples(LicenseScanner().notices(docs), "doc_id", "first_word", "last_word", "label")
     assert found == [(start, start, start + 10, "unlicense") for start in starts]
     assert LicenseScanner().notices(docs.limit(0)).isEmpty()
+
+
+def test_each_notice_gets_only_its_own_version(spark):
+    notice = "Licensed under the GNU General Public License, version"
+    found = LicenseScanner().notices(table(spark, [(1, f"{notice} 3. {prose(200)} {notice} 2.")]))
+    assert tuples(found, "first_word", "label") == [(0, "gpl-3.0"), (209, "gpl-2.0")]
