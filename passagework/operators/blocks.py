@@ -128,10 +128,11 @@ class BlockJoin:
             results, waiting = [], 0
             for batch in batches:
                 stored = Block(*self.encoding.usable(pa.table(batch)))
-                for result in starmap(self.kernel, meetings(stored)):
-                    if not self.merge:
+                if not self.merge:
+                    for result in starmap(self.kernel, _in_slabs(meetings(stored))):
                         yield from result.combine_chunks().to_batches()
-                        continue
+                    continue
+                for result in starmap(self.kernel, meetings(stored)):
                     results.append(result)
                     waiting += len(result)
                     if waiting > 3 * len(results[0]):
@@ -199,6 +200,13 @@ class BlockJoin:
         ]
 
 
+def _in_slabs(meetings: Iterator[tuple[Block, Block]]) -> Iterator[tuple[Block, Block]]:
+    """So few questions at a time that a kernel's result fits even if it keeps every pair."""
+    for asked, stored in meetings:
+        for part in linalg.slabs(len(asked), len(stored)):
+            yield Block(asked.rows[part], asked.vectors[part]), stored
+
+
 def _place(questions: DataFrame, stored: DataFrame) -> Iterator[DataFrame]:
     """Turn both block counts into block numbers: one on a row's own side, all on the other."""
     for rows, own, other in (questions, "_across", "_down"), (stored, "_down", "_across"):

@@ -124,6 +124,24 @@ class BestRowsAndTies(BestRows):
         return hits.take(order[(rank - tied < self.k) & (copies < self.k)])
 
 
+@dataclass(frozen=True)
+class RowsAbove:
+    """The ``keys``, ``payload`` and score of each pair that reaches ``min_score``."""
+
+    min_score: float
+    keys: list[str]
+    payload: list[str]
+
+    def __call__(self, asked: Block, stored: Block) -> pa.Table:
+        cosines = linalg.cosines(asked.vectors, stored.vectors)
+        least = round(self.min_score * SCORE_STEPS)
+        lines, rows = np.nonzero(np.rint(cosines * SCORE_STEPS) >= least)
+        askers = asked.rows.select(self.keys).take(lines)
+        found = stored.rows.select(self.payload).take(rows)
+        names = [*self.keys, *self.payload, "score"]
+        return pa.table([*askers.columns, *found.columns, cosines[lines, rows]], names)
+
+
 @dataclass(frozen=True)
 class Histogram:
     """For each question, its ``keys`` and the number of rows in each bucket of scores."""

@@ -4,6 +4,7 @@ Questions and stored rows take part only if their ``embedding`` has the expected
 and is not zero.
 """
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -21,7 +22,7 @@ from passagework.models.embedders import Embedder
 from passagework.operators.blocks import DEFAULT_LIMITS, BlockJoin, Limits
 from passagework.operators.embedding import embed
 from passagework.operators.encodings import EmbeddedTexts, Vectors
-from passagework.operators.kernels import BestRows, BestRowsAndTies, Histogram
+from passagework.operators.kernels import BestRows, BestRowsAndTies, Histogram, RowsAbove
 from passagework.operators.selection import contenders, rank_hits, select_best
 from passagework.schemas import DOUBLE, INT, LONG, STORE_WIDTH, struct
 from passagework.session import ship_package
@@ -183,6 +184,30 @@ def distinct_passages(
     return found.join_per_key(found.select_from(store).groupBy("chunk_text").agg(copies), "inner")
 
 
+def similar_rows(
+    questions: DataFrame,
+    store: DataFrame,
+    min_score: float,
+    vectors: int | Vectors = STORE_WIDTH,
+    *,
+    within: str | None = None,
+    limits: Limits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """Join each question to every stored row whose ``score`` reaches ``min_score``.
+
+    The arguments and columns are those of ``nearest``, without rank and distance. The number of
+    matches is not limited, so pass narrow rows. A task holds only a bounded number at a time.
+    """
+    keys = [name for name in questions.columns if name not in ("embedding", within)]
+    payload, side = store.drop("embedding").schema, math.isqrt(linalg.SLAB_VALUES)
+    schema = struct(questions.select(keys).schema, payload, score=DOUBLE).toNullable()
+    across, down = min(side, limits.tile_questions), min(side, limits.tile_rows)
+    limits = replace(limits, tile_questions=across, tile_rows=down)
+    kernel = RowsAbove(min_score, keys, payload.names)
+    join = BlockJoin(kernel, schema, Vectors.of(vectors), within, limits)
+    return join.run(join.prepare(questions), store)
+
+
 def score_histogram(
     questions: DataFrame,
     store: DataFrame,

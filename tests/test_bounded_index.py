@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from passagework.indexes.bounded import BoundedIndex
 from passagework.operators import centres
 from passagework.operators.blocks import Limits
-from passagework.operators.search import nearest
+from passagework.operators.search import nearest, similar_rows
 from passagework.queries.indexes import pruned_search
 from passagework.queries.search import NEAREST_CHUNKS_SQL
 from tests.comparison import assert_matches_sql
@@ -62,3 +62,23 @@ def test_rows_added_later_widen_the_bounds(spark, folder, built_rows):
     index.add(new)
     hits = BoundedIndex(spark, folder).search_exactly(asked, 12).hits
     assert tuples(hits, *HIT) == tuples(nearest(asked, old.union(new), 12, 32), *HIT)
+
+
+def test_all_rows_above_a_score_equal_brute_force(spark, folder):
+    questions, rows = np.split(clustered_vectors(830, 20, 0.3), [30])
+    rows = np.vstack([rows, questions[:1].repeat(300, axis=0)])
+    asked, stored = vector_frame(spark, "id", questions), chunks(spark, rows)
+    index = BoundedIndex.build(stored, folder, width=32)
+    for min_score, limits in (0.9, Limits(0, 9, 100)), (1, Limits()):
+        expected = list(zip(*np.nonzero((questions @ rows.T).round(9) >= min_score)))
+        found = index.search_above(asked, min_score, limits)
+        for hits in found.hits, similar_rows(asked, stored, min_score, 32, limits=limits):
+            assert tuples(hits, "id", "chunk_index") == expected
+        assert len(expected) >= 300 and shares(found.work)["scored"] < 0.3
+
+
+def test_a_score_that_all_pairs_reach_loses_none_between_slabs(spark):
+    questions, rows = np.split(clustered_vectors(4300, 3, 0.3, 4), [2100])
+    sides = vector_frame(spark, "id", questions), vector_frame(spark, "row", rows).coalesce(1)
+    counts = similar_rows(*sides, -1, 4).groupBy("id").count()
+    assert tuples(counts) == [(asker, len(rows)) for asker in range(len(questions))]
