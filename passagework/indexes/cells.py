@@ -40,6 +40,8 @@ _ROWS_PER_HIT = 30
 class CellIndex:
     """A saved index. Each cell is a folder of its own, and later additions are further folders."""
 
+    is_restricted = False
+
     def __init__(self, spark: SparkSession, folder: str, version: Version | None = None):
         self._spark, self.folder = spark, folder
         self._versions = VersionedFolder(spark, folder)
@@ -76,6 +78,10 @@ class CellIndex:
             write_by_cell(clusters.label(packed), f"{segment}/rows")
         return cls(spark, folder)
 
+    @property
+    def cell_count(self) -> int:
+        return self._version.properties["cells"]
+
     def cells(self) -> DataFrame:
         """Each cell's unit centre, and the number and mean cosine of the rows it was built from."""
         return self._read(self._version.paths[0], "cells", _CELL)
@@ -110,7 +116,7 @@ class CellIndex:
         if n_probe is not None and n_probe < 1:
             raise ValueError(f"n_probe must be at least 1, not {n_probe}")
         questions = questions.where(is_usable("embedding", self.width))
-        centres, sizes = self._centres_and_sizes
+        centres, sizes, numbers = self._open_cells
         if not centres.count:
             return questions.withColumn("cell", F.array(F.lit(0)))
         most = n_probe or math.ceil(_EFFORT * math.sqrt(centres.count))
@@ -133,6 +139,7 @@ class CellIndex:
                     if n_probe is None:
                         is_kept[:, 1:] &= cosines[:, 1:] >= _CLOSENESS * cosines[:, :1]
                     is_kept |= sizes[cells].cumsum(axis=1) - sizes[cells] < min_rows
+                    cells = numbers[cells]
                 offsets = pa.array(np.append(0, is_kept.sum(axis=1).cumsum()), pa.int32())
                 lists = [pa.ListArray.from_arrays(offsets, x[is_kept]) for x in (cells, cosines)]
                 return pa.StructArray.from_arrays(lists, _PROBES.names)
@@ -144,9 +151,15 @@ class CellIndex:
         return centres.fold(unprobed, with_slice).withColumn("cell", F.col("cell.cell"))
 
     def probe_for_hits(self, questions: DataFrame, k: int, n_probe: int | None = None) -> DataFrame:
-        """``probe`` as a search for ``k`` hits does."""
+        """``probe`` as a search for ``k`` hits does, by default with the effort saved for it."""
+        if n_probe is None and not self.is_restricted:
+            n_probe = self._efforts.current().properties.get(str(k))
         return self.probe(questions, n_probe, min_rows=k if n_probe else _ROWS_PER_HIT * k)
 
+    def save_effort(self, k: int, n_probe: int) -> None:
+        """Have searches of this build for ``k`` hits read ``n_probe`` cells by default."""
+        self._efforts.commit(self._efforts.current(), [], {str(k): n_probe})
+
     def search(
         self,
         questions: DataFrame,
@@ -218,9 +231,16 @@ class CellIndex:
 
     def _sample(self, size: int) -> DataFrame:
         """The ``embedding`` of about ``size`` rows that differ in direction."""
-        rows = self.rows().select("embedding")
+        rows = self._unrestricted_rows().select("embedding")
         return sample_directions(rows, rows.count(), size, self.width).rows.select("embedding")
 
+    def _unrestricted_rows(self) -> DataFrame:
+        return self.rows()
+
+    @cached_property
+    def _efforts(self) -> VersionedFolder:
+        return VersionedFolder(self._spark, f"{self._version.paths[0]}/efforts")
+
     @property
     def _built_rows(self) -> int:
         return int(self._centres_and_sizes[1].sum())
@@ -231,12 +251,20 @@ class CellIndex:
 
     @cached_property
     def _centres_and_sizes(self) -> tuple[Centres, np.ndarray]:
-        centres, count = Centres(self.width), self._version.properties["cells"]
-        sizes = np.zeros(count, np.int64)
-        for cells in collect_slices(self.cells(), "cell", count, self.width):
-            centres = centres.extended(self._spark, linalg.to_matrix(cells["centre"], self.width))
-            sizes[np.asarray(cells["cell"])] = cells["members"]
-        return centres, sizes
+        return self._collected(self.cells())[:2]
+
+    @cached_property
+    def _open_cells(self) -> tuple[Centres, np.ndarray, np.ndarray]:
+        """The centres, sizes and numbers of the cells among which a probe chooses."""
+        return *self._centres_and_sizes, np.arange(self.cell_count, dtype=np.int32)
+
+    def _collected(self, cells: DataFrame) -> tuple[Centres, np.ndarray, np.ndarray]:
+        """The centres, sizes and numbers of ``cells``, which all have ``members``."""
+        centres, sizes = Centres(self.width), np.zeros(self.cell_count, np.int64)
+        for some in collect_slices(cells, "cell", self.cell_count, self.width):
+            centres = centres.extended(self._spark, linalg.to_matrix(some["centre"], self.width))
+            sizes[np.asarray(some["cell"])] = some["members"]
+        return centres, sizes[sizes > 0], np.flatnonzero(sizes).astype(np.int32)
 
     def _rows_in(self, segment: str, schema: StructType) -> DataFrame:
         """Written rows never change, so their many folders are listed only once."""

@@ -11,6 +11,7 @@ from passagework.indexes.codes import CodeIndex
 from passagework.indexes.live import LiveIndex
 from passagework.indexes.postings import KeywordIndex
 from passagework.indexes.quantized import QuantizedIndex
+from passagework.indexes.tuning import tune
 from passagework.joins import KeyedBatch
 from passagework.operators.search import PASSAGE
 from passagework.operators.store_rows import deciding_events, first_delivered, newest
@@ -147,3 +148,59 @@ def keyword_index_search(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 KEYWORD_HITS_AFTER_CHANGES_SQL = f"""
 SELECT query_id, rank, source, chunk_index, chunk_text, score
 FROM {sql.best(sql.keyword_scores(sql.CHANGED_STORE), 10)}"""
+
+
+def tune_index_effort(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The standing questions' recall at each number of cells, and the number ``chosen`` for it."""
+    tuning = tune(_cell_index(spark, data_dir), read_table(spark, data_dir, "questions"), k)
+    return tuning.curve.withColumn("chosen", F.col("n_probe") == tuning.n_probe)
+
+
+def tuned_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """About each request's nearest chunks, with the effort that the standing questions call for."""
+    index = _cell_index(spark, data_dir)
+    n_probe = F.lit(tune(index, read_table(spark, data_dir, "questions"), k).n_probe)
+    hits = index.search(read_requests(spark, data_dir, "embedding"), k)
+    return hits.select("request_id", "rank", *CHUNK_KEY, "distance", n_probe.alias("n_probe"))
+
+
+def search_recent_reports(
+    spark: SparkSession, data_dir: str, k: int = 10, days: int = 14
+) -> DataFrame:
+    """Each question's exact hits among the reports written in the last ``days`` of the events."""
+    events = deciding_events(read_table(spark, data_dir, "file_notifications"))
+    since = events.agg(F.max("event_time")).scalar() - F.make_dt_interval(F.lit(days))
+    recent = events.where((F.col("event_type") == "finalize") & (F.col("event_time") >= since))
+    index = _changed_index(spark, data_dir, PASSAGE, BoundedIndex)
+    questions = read_table(spark, data_dir, "questions").select("query_id", "embedding")
+    hits = index.restricted_to(recent.selectExpr("path AS source")).search(questions, k)
+    return hits.select("query_id", "rank", *PASSAGE, "score")
+
+
+_RECENT_ROWS = f"""(
+    SELECT * FROM {sql.CHANGED_STORE} WHERE source IN (
+        SELECT path FROM {sql.DECIDING_EVENTS}
+        QUALIFY event_type = 'finalize'
+            AND event_time >= max(event_time) OVER () - INTERVAL 14 DAY))"""
+HITS_IN_RECENT_REPORTS_SQL = f"""
+SELECT query_id, rank, source, chunk_index, chunk_text, score
+FROM {sql.best(sql.scored("questions", _RECENT_ROWS), 10)}"""
+
+
+def evidence_by_report(spark: SparkSession, data_dir: str, min_score: float = 0.5) -> DataFrame:
+    """Every report with chunks that reach ``min_score`` for a question: how many, and where."""
+    index = _cell_index(spark, data_dir, kind=BoundedIndex)
+    questions = read_table(spark, data_dir, "questions").select("query_id", "embedding")
+    per_report = index.search_above(questions, min_score).hits.groupBy("query_id", "source")
+    return per_report.agg(
+        F.count("*").alias("matches"),
+        F.min("chunk_index").alias("first_chunk"),
+        F.max("chunk_index").alias("last_chunk"),
+        F.max("score").alias("top_score"),
+    )
+
+
+EVIDENCE_BY_REPORT_SQL = f"""
+SELECT query_id, source, count(*) AS matches, min(chunk_index) AS first_chunk,
+       max(chunk_index) AS last_chunk, max(score) AS top_score
+FROM {sql.scored("questions", "vector_store")} WHERE round(score, 9) >= 0.5 GROUP BY ALL"""
