@@ -17,7 +17,7 @@ from functools import cached_property, partial
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -90,10 +90,14 @@ class Listing:
 
 @dataclass(frozen=True)
 class Folder:
-    """A qualified ``root``, and the function by which tasks connect to its storage."""
+    """A qualified ``root``, and the function by which tasks connect to its storage.
+
+    If ``dated``, ``find`` also tells when each file was ``modified``, in nanoseconds since 1970.
+    """
 
     root: str
     connect: Callable[[str], tuple] = arrow_filesystem
+    dated: bool = False
 
     @classmethod
     def at(cls, spark: SparkSession, folder: "str | Folder") -> "Folder":
@@ -113,16 +117,17 @@ class Folder:
         paths may be given as ``below`` to list only them. ``path_regex`` may narrow down the paths.
         """
         names, budgets = Names(patterns, path_regex), (FOLDERS_PER_TASK, LENGTHS_PER_TASK)
+        schema = struct(_ENTRY, modified=LONG) if self.dated else _ENTRY
 
         def walk(batches):
             paths = (path for batch in batches for path in batch["path"].to_pylist())
             for entries in batched(self._walk(paths, names, *budgets), 10_000):
-                yield pa.RecordBatch.from_pylist(entries, to_arrow_schema(_ENTRY))
+                yield pa.RecordBatch.from_pylist(entries, to_arrow_schema(schema))
 
         folders = literal_rows(spark, [{"path": ""}], "path string") if below is None else below
         found = None
         while True:
-            entries = _measure_files(folders.mapInArrow(walk, _ENTRY), left=F.count("is_left"))
+            entries = _measure_files(folders.mapInArrow(walk, schema), left=F.count("is_left"))
             size, largest, left = (entries.facts[name] for name in ("size", "largest", "left"))
             files = entries.rows.where(F.col("is_left").isNull()).drop("is_left")
             level = Listing(files, entries.count - left, size, largest)
@@ -199,7 +204,7 @@ class Folder:
             else:
                 for entry in storage.get_file_info(FileSelector(f"{base}/{folder}")):
                     path = folder + entry.base_name + "/" * (entry.type == FileType.Directory)
-                    yield {"path": path, "length": entry.size}
+                    yield {"path": path} | self._stamps(entry)
         except OSError as error:
             if not folder:
                 raise
@@ -233,10 +238,13 @@ class Folder:
             return {}
         storage, base = self._storage
         try:
-            return {"length": storage.get_file_info(f"{base}/{path}").size}
+            return self._stamps(storage.get_file_info(f"{base}/{path}"))
         except OSError as error:
             return {} if error.errno in _NO_SUCH_FILE else {"fault": ascii(error)}
 
+    def _stamps(self, file: FileInfo) -> dict:
+        return {"length": file.size} | ({"modified": file.mtime_ns} if self.dated else {})
+
     def _read(self, files: DataFrame, tasks: int, reader: Callable, suffix: str = "") -> DataFrame:
         def outcome(row: dict) -> tuple[str | None, bytes | None]:
             if row["length"] is None or not row["path"].endswith(suffix):
