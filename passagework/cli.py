@@ -14,6 +14,7 @@ from passagework.indexes.cells import CellIndex
 from passagework.indexes.live import LiveIndex
 from passagework.indexes.postings import KeywordIndex
 from passagework.indexes.quantized import QuantizedIndex
+from passagework.indexes.tuning import tune as tune_effort
 from passagework.models.calls import IN_PROCESS, RATE_LIMITED, CallPolicy
 from passagework.models.embedders import embedder_named
 from passagework.models.extractors import TEXT_LAYER, Extractor, pdf_extractor
@@ -32,6 +33,7 @@ from passagework.plans.end_to_end import answer_from_files
 from passagework.plans.ingest import ingest_folder, retry_unreadable
 from passagework.plans.log_loading import load_log_files
 from passagework.plans.standing import StandingAnswers
+from passagework.plans.syncing import FolderSync
 from passagework.schemas import SNAPSHOT_WIDTH, STORE_WIDTH
 from passagework.session import build_session
 from passagework.sources.discovery import Sharding
@@ -91,6 +93,28 @@ def rebuild(spark: SparkSession, args: Arguments) -> None:
     LiveIndex(spark, args.index).rebuild()
 
 
+def tune(spark: SparkSession, args: Arguments) -> None:
+    """Find how many cells typical questions must read for a recall, and make that the default."""
+    model = _store(spark, args).embedder()
+    typical = embed(_questions(spark, args), "question", model, _policy(args), "double")
+    saved = LiveIndex(spark, args.index)
+    tuning = tune_effort(saved, typical, args.k, args.recall)
+    report("tune", cells=saved.cell_count, n_probe=tuning.n_probe)
+    tuning.curve.where(f"n_probe <= {tuning.n_probe}").orderBy("n_probe", ascending=False).show()
+
+
+def sync(spark: SparkSession, args: Arguments) -> None:
+    """Bring the vector table in line with a folder's new, revised, moved and deleted reports."""
+    FolderSync(
+        _store(spark, args),
+        embedder_named(args.embedder, args.width),
+        _extractor(args),
+        gate=PROFILES[args.gate],
+        policy=_policy(args),
+        max_deleted=args.max_deleted,
+    ).run(spark, args.reports, args.reread)
+
+
 def keywords(spark: SparkSession, args: Arguments) -> None:
     """Build a keyword index of the vector table's texts, or bring it up to date."""
     saved = KeywordIndex(spark, args.index)
@@ -131,8 +155,13 @@ def ask(spark: SparkSession, args: Arguments) -> None:
         options["k"] = args.k
     if args.index and not args.store:
         raise SystemExit("an index needs the --store that it was built from")
+    if args.reports and not args.index:
+        raise SystemExit("--reports restricts an --index")
     if args.index:
         options["index"] = _SEARCHES[args.search](spark, args.index)
+    if args.reports:
+        options["index"] = options["index"].restricted_to(spark.read.parquet(args.reports))
+    options["neighbours"] = args.neighbours
     if args.snapshot:
         answers = asking.ask_snapshot(_questions(spark, args), args.snapshot, **options)
     else:
@@ -244,6 +273,24 @@ def _parser() -> Parser:
 
     command(rebuild, "index")
 
+    options = command(tune, "store", "index", "questions")
+    options.add_argument("-k", type=int, default=5, help="hits per question")
+    options.add_argument("--recall", type=float, default=0.95, help="share of true hits to find")
+    _add_callers(options)
+    _add_table(options)
+
+    options = command(sync, "reports", "store")
+    options.add_argument("--reread", action="store_true", help="take every file for revised")
+    options.add_argument(
+        "--max-deleted",
+        type=float,
+        default=FolderSync.max_deleted,
+        help="stop if a greater share of the known reports is gone",
+    )
+    _add_indexing(options, STORE_WIDTH, "local")
+    _add_format(options)
+    _add_table(options)
+
     options = command(keywords, "store", "index")
     options.add_argument("--merge", action="store_true", help="then rewrite it as one segment")
     _add_table(options)
@@ -271,6 +318,8 @@ def _parser() -> Parser:
         help="what to read of the index: near cells, all that can hold a hit, or near cells' codes",
     )
     options.add_argument("-k", type=int, help="hits per question: 10 in a snapshot, 5 in a table")
+    options.add_argument("--reports", help="Parquet table of each source that hits may come from")
+    options.add_argument("--neighbours", type=int, default=0, help="chunks shown around each hit")
     options.add_argument("--log", help="folder of the query log to append to")
     options.add_argument("--output", help="new folder for the answers, as Parquet")
     _add_callers(options)

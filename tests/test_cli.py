@@ -68,3 +68,16 @@ def test_finding_passages_by_keywords(reports, folder, capsys):
     main(["find", index, "Bond", "yields"])
     shown = capsys.readouterr().out
     assert "bond bond" in shown and "loan" not in shown
+
+
+def test_syncing_tuning_and_asking_within_some_reports(spark, reports, folder, tmp_path, capsys):
+    store, index, table = f"{folder}/store", f"{folder}/index", f"{tmp_path}/table"
+    spark.sql("SELECT 7L AS query_id, 'bond' AS question, 'b.txt' AS source").write.parquet(table)
+    write_files(reports, {"b.txt": f"{prose(100, 'yield')} bond {prose(60, 'rate')}"})
+    main(["sync", reports, store, "--format", "txt"])
+    main(["cells", store, index])
+    main(["tune", store, index, table])
+    assert "recall_floor" in capsys.readouterr().out
+    options = "--index", index, "--reports", table, "-k", "1", "--neighbours", "1"
+    main(["ask", "--store", store, "--question", "bond", *options])
+    assert "yield bond rate" in capsys.readouterr().out
