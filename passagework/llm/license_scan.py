@@ -12,6 +12,7 @@ few numbers per text are ever shuffled, and the copies of a text are merged befo
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
@@ -29,6 +30,9 @@ from passagework.llm.license_notices import NAMES, TEMPLATES, Template
 
 # In lower-cased text: digits, a-z, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# In text as written: what stands between words, and what does so within a line.
+_GAP = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_INLINE_GAP = rf"[{_GAP}&&[^\r\n]]"
 
 # Templates are broadcast, and these many words of them make a few dozen megabytes.
 MAX_TEMPLATE_WORDS = 500_000
@@ -38,6 +42,9 @@ _PLACE = 1 << 20
 _TEXT_END = _PLACE - 1
 _NOWHERE = 1 << 62
 
+# In any one place, a notice that is to be cut out may have this many words more or fewer.
+_LEEWAY = 3
+
 _MATCH = ["template", "family", "label", "containment"]
 
 
@@ -121,22 +128,53 @@ class LicenseScanner:
         containment overlaps it, or an equally good one of its template from an earlier block. A
         notice is thus not also listed as another version. Texts without a match give no rows.
         """
-        blocks, match = self._blocks(docs), ["key", "block", *_MATCH]
-        wanted = [
-            {"template": number, "token": token}
-            for number, template in enumerate(self.templates)
-            for token in set(self._tokens(template.text))
-        ]
-        wanted = literal_rows(docs.sparkSession, wanted, "template int, token int")
-        shared = (
+        runs = _unrivalled(_shortest_runs(self._shared_tokens(docs), ["key", "block", *_MATCH]))
+        return self._by_id(docs, id_column, runs.select("key", "first_word", "last_word", *_MATCH))
+
+    def remove_notices(self, docs: DataFrame) -> DataFrame:
+        """Cut the notices out of each text, and add ``n_notices`` and ``n_removed_words``.
+
+        What goes is every run of words that holds ``min_containment`` of a template in that
+        template's order. Runs that overlap or touch are one notice. Comment marks that open its
+        first line go too, as does the punctuation after it on its last. Other words of its
+        sentence stay, as does a mere name of a license. ``scan`` first, to keep the labels.
+        """
+        runs, span = _ordered_runs(self._shared_tokens(docs)), F.struct("first_word", "last_word")
+        per_text = _merged(runs.where(F.col("share") >= self.min_containment)).groupBy("key")
+        per_text = measure(per_text.agg(F.sort_array(F.collect_list(span)).alias("spans")))
+
+        name, text = spare_name(docs, "notices"), column(self.text_column)
+        spans, none = F.col(name)["spans"], F.lit(0).cast("long")
+        removed = F.aggregate(spans, none, lambda n, at: n + at["last_word"] - at["first_word"] + 1)
+        result = F.struct(
+            F.when(spans.isNull(), text).otherwise(_without(text, spans)).alias(self.text_column),
+            F.coalesce(F.array_size(spans), none).alias("n_notices"),
+            F.coalesce(removed, none).alias("n_removed_words"),
+        )
+        rows = attach(docs, self._key(), lookup(per_text, "key"), name)
+        return with_fields(rows, result).drop(name)
+
+    def _shared_tokens(self, docs: DataFrame) -> DataFrame:
+        """Each match, with every ``place`` in its block at which a ``token`` of the template is.
+
+        ``origins`` are that token's places in the template, which has ``size`` different ones.
+        """
+        blocks, match, wanted = self._blocks(docs), ["key", "block", *_MATCH], []
+        for number, template in enumerate(self.templates):
+            origins = defaultdict(list)
+            for place, token in enumerate(self._tokens(template.text)):
+                origins[token].append(place)
+            for token, places in origins.items():
+                wanted.append(dict(template=number, token=token, origins=places, size=len(origins)))
+        fields = "template int, token int, origins array<int>, size int"
+        wanted = literal_rows(docs.sparkSession, wanted, fields)
+        return (
             self._matches(blocks)
             .join(blocks, ["key", "block"])
             .select(*match, F.explode("marks").alias("mark"))
             .withColumns({"token": _token(F.col("mark")), "place": _place(F.col("mark"))})
             .join(F.broadcast(wanted), ["template", "token"])
         )
-        runs = _unrivalled(_shortest_runs(shared, match))
-        return self._by_id(docs, id_column, runs.select("key", "first_word", "last_word", *_MATCH))
 
     def _by_id(self, docs: DataFrame, id_column: str, finds: DataFrame) -> DataFrame:
         """The ``finds`` of each text, once for every document that has this text."""
@@ -278,6 +316,63 @@ def _shortest_runs(shared: DataFrame, match: list[str]) -> DataFrame:
     )
 
 
+def _ordered_runs(shared: DataFrame) -> DataFrame:
+    """The runs of tokens that keep their template's order and spacing, and their ``share`` of it.
+
+    Sets alone would take the end of one notice and the start of the next for a third one.
+    """
+    match = ["key", "block", "template", "size"]
+    in_order = Window.partitionBy(match).orderBy("place")
+    step, before = F.col("place") - F.col("previous.place"), F.col("previous.origins")
+
+    def follows(origin: Column) -> Column:
+        return F.exists(before, lambda at: (at < origin) & (F.abs(origin - at - step) <= _LEEWAY))
+
+    return (
+        shared.withColumn("previous", F.lag(F.struct("place", "origins")).over(in_order))
+        .withColumn("is_break", ~F.exists("origins", follows))
+        .withColumn("run", F.count_if("is_break").over(in_order))
+        .groupBy(*match, "run")
+        .agg(
+            F.min("place").alias("first_word"),
+            (F.max("place") + 1).alias("last_word"),
+            (F.size(F.collect_set("token")) / F.col("size")).alias("share"),
+        )
+    )
+
+
+def _merged(runs: DataFrame) -> DataFrame:
+    """The runs of each ``key``, with those that overlap or touch made one."""
+    in_order = Window.partitionBy("key").orderBy("first_word")
+    reach = F.max("last_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        runs.withColumn("is_apart", F.col("first_word") > reach + 1)
+        .withColumn("notice", F.count_if("is_apart").over(in_order))
+        .groupBy("key", "notice")
+        .agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
+    )
+
+
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` less the sorted, separate ``spans`` of words, and the marks around each of them."""
+
+    def rest(pieces: Column) -> Column:
+        def before_span(number: Column) -> Column:
+            start = F.coalesce(F.get(spans, number - 1)["last_word"] + 1, F.lit(0))
+            end = F.coalesce(F.get(spans, number)["first_word"] + 1, F.size(pieces))
+            stretch = F.slice(pieces, (start + 1).cast("int"), (end - start).cast("int"))
+            kept = F.regexp_replace(F.array_join(stretch, ""), rf"\A[^{_GAP}]+{_INLINE_GAP}*", "")
+            unmarked = F.regexp_replace(kept, rf"(?<=\n){_INLINE_GAP}++\z", "")
+            return F.when(number < F.size(spans), unmarked).otherwise(kept)
+
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.size(spans)), before_span), "")
+
+    # A piece is a word and the gap after it. An added line end makes piece 0 what precedes them.
+    pieces = F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(f"[^{_GAP}]*[{_GAP}]*"), 0)
+    # Passing the pieces through a function has them computed once, rather than for every span.
+    return F.substr(F.transform(F.array(pieces), rest)[0], F.lit(2))
+
+
 def _unrivalled(runs: DataFrame) -> DataFrame:
     """The runs that no better one of their family overlaps. Only three blocks can hold one."""
     nearby = Window.partitionBy("key", "family").orderBy("block").rangeBetween(-1, 1)

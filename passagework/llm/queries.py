@@ -14,6 +14,7 @@ from passagework.llm.jaccard_join import near_duplicate_groups
 from passagework.llm.license_notices import NAMES
 from passagework.llm.license_scan import WORD, LicenseScanner
 from passagework.llm.line_dedup import list_boilerplate_lines, remove_boilerplate_lines
+from passagework.llm.phrase_joining import join_collocations
 from passagework.llm.quality_classifier import FtrlTrainer, QualityModel
 from passagework.llm.quality_rules import QualityRules
 from passagework.llm.spelling_variants import respell, spelling_variants
@@ -287,6 +288,12 @@ JOIN totals USING (lang) LEFT JOIN extended USING (lang, p)
 WHERE 100 * coalesce(extension, 0) < 80 * a QUALIFY rank <= 2000"""
 
 
+def phrased_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the words of its language's collocations joined by underscores."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    return join_collocations(docs, collocations(spark, data_dir))
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: where it names a license, and the licenses whose notices it holds."""
     scanned = LicenseScanner().scan(read(spark, data_dir, "documents").select("doc_id", "text"))
@@ -299,6 +306,12 @@ def located_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return LicenseScanner().notices(read(spark, data_dir, "documents"))
 
 
+def texts_without_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without its license notices, which a model would otherwise learn by heart."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return LicenseScanner().remove_notices(docs)
+
+
 NAMED_LICENSES_SQL = f"""
 WITH texts AS (SELECT doc_id, regexp_extract_all({LOWERED_TEXT_SQL}, '{WORD}') AS w FROM documents),
 places AS (
