@@ -13,7 +13,7 @@ from passagework import linalg
 from passagework.models.calls import IN_PROCESS
 from passagework.models.embedders import Embedder, checked_vectors
 from passagework.schemas import BYTES, struct
-from passagework.session import ship_package
+from passagework.session import limit_batch_bytes, ship_package
 
 
 @dataclass(frozen=True)
@@ -85,6 +85,7 @@ class PackedVectors(Vectors):
                 yield from pa.table(columns, [*others.column_names, "embedding"]).to_batches()
 
         ship_package(rows.sparkSession)
+        limit_batch_bytes(rows.sparkSession)
         schema = struct(rows.drop("embedding").schema, embedding=BYTES).toNullable()
         return rows.where(given.fits()).mapInArrow(convert, schema)
 

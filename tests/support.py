@@ -71,3 +71,12 @@ def vector_frame(spark: SparkSession, key: str, vectors: np.ndarray) -> DataFram
     """The vectors as ``embedding``, numbered in the column ``key``."""
     rows = pa.table({key: range(len(vectors)), "embedding": list(vectors)})
     return spark.createDataFrame(rows).coalesce(3)
+
+
+def largest_batch(rows: DataFrame) -> int:
+    """The most bytes of these rows that Spark hands to Python at once."""
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    return max(size for (size,) in rows.mapInArrow(sizes, "size long").collect())

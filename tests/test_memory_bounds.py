@@ -3,10 +3,12 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from passagework.indexes.bounded import BoundedIndex
 from passagework.operators.blocks import BlockJoin
-from tests.support import clustered_vectors, plan_of, tuples, vector_frame
+from passagework.operators.encodings import PackedVectors
+from tests.support import clustered_vectors, largest_batch, plan_of, tuples, vector_frame
 
 VECTORS = clustered_vectors(330, 6, 0.8)
 HIT = ("id", "rank", "source", "chunk_index", "chunk_text")
@@ -45,3 +47,19 @@ def test_a_pruned_search_keeps_a_large_feed_off_the_driver(spark, folder, large_
     found = BoundedIndex.build(chunks(spark), folder, width=32).search_exactly(questions(spark), 5)
     assert tuples(found.hits, *HIT) == true_hits(5)
     assert "Broadcast" not in plan_of(found.work)
+
+
+def wide_rows(spark):
+    """One partition with 24 MB of vectors, in a session that has chosen no batch size."""
+    vector = F.array_repeat(F.col("id") + 0.1, 768).alias("embedding")
+    return spark.newSession().range(4000, numPartitions=1).select("id", vector)
+
+
+def test_an_index_build_reads_vectors_in_small_batches(spark):
+    assert largest_batch(PackedVectors(768).pack(wide_rows(spark))) < 9 << 20
+
+
+def test_a_chosen_batch_size_is_kept(spark):
+    rows = wide_rows(spark)
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 16 << 20)
+    assert largest_batch(PackedVectors(768).pack(rows)) > 15 << 20
