@@ -22,7 +22,7 @@ from passagework.operators.encodings import PackedVectors
 from passagework.operators.search import nearest
 from passagework.operators.seeding import sample_directions
 from passagework.schemas import CHUNK_KEY, DOUBLE, INT, LONG, STORE_WIDTH, VECTOR, struct
-from passagework.session import limit_listing_tasks, ship_package
+from passagework.session import limit_batch_bytes, limit_listing_tasks, ship_package
 from passagework.sources.filesystem import escape_glob
 from passagework.sources.tables import FolderTable, parquet_writer
 from passagework.sources.versions import Version, VersionedFolder
@@ -50,6 +50,7 @@ class CellIndex:
         self._encoding = PackedVectors(self.width)
         self._schema = StructType.fromJson(self._version.properties["schema"])
         self._listed: dict[str, DataFrame] = {}
+        limit_batch_bytes(spark)
         limit_listing_tasks(spark)
         ship_package(spark)
 

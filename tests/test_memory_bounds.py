@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from passagework.indexes.bounded import BoundedIndex
+from passagework.indexes.live import LiveIndex
 from passagework.operators.blocks import BlockJoin
 from passagework.operators.encodings import PackedVectors
 from tests.support import clustered_vectors, largest_batch, plan_of, tuples, vector_frame
@@ -63,3 +64,10 @@ def test_a_chosen_batch_size_is_kept(spark):
     rows = wide_rows(spark)
     rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 16 << 20)
     assert largest_batch(PackedVectors(768).pack(rows)) > 15 << 20
+
+
+def test_a_session_that_only_opens_an_index_gets_small_batches(spark, folder):
+    LiveIndex.build(chunks(spark), folder, width=32)
+    rows = wide_rows(spark)
+    LiveIndex(rows.sparkSession, folder)
+    assert largest_batch(rows) < 9 << 20
