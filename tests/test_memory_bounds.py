@@ -9,6 +9,9 @@ from passagework.indexes.bounded import BoundedIndex
 from passagework.indexes.live import LiveIndex
 from passagework.operators.blocks import BlockJoin
 from passagework.operators.encodings import PackedVectors
+from passagework.sources.tables import FolderTable
+from passagework.streaming.asking import answer_arriving_questions
+from passagework.streaming.batches import Schedule
 from tests.support import clustered_vectors, largest_batch, plan_of, tuples, vector_frame
 
 VECTORS = clustered_vectors(330, 6, 0.8)
@@ -71,3 +74,16 @@ def test_a_session_that_only_opens_an_index_gets_small_batches(spark, folder):
     rows = wide_rows(spark)
     LiveIndex(rows.sparkSession, folder)
     assert largest_batch(rows) < 9 << 20
+
+
+def test_a_stream_keeps_a_large_batch_of_requests_off_the_driver(spark, tmp_path, large_feed):
+    feed, log, progress = (str(tmp_path / name) for name in ("feed", "log", "progress"))
+    columns = "id AS request_id", "localtimestamp() AS asked_at", "'why' AS question", "embedding"
+    requests = questions(spark).selectExpr(*columns)
+    requests.write.parquet(feed)
+    stream, stored = spark.readStream.schema(requests.schema).parquet(feed), chunks(spark)
+    query = answer_arriving_questions(stream, lambda: stored, log, Schedule(progress), width=32)
+    query.awaitTermination()
+    logged = FolderTable(spark, log).read()
+    best = logged.selectExpr("request_id", "retrieved_chunks[0].chunk_index")
+    assert tuples(best) == [(hit[0], hit[3]) for hit in true_hits(1)]
