@@ -9,6 +9,7 @@ from passagework.indexes.bounded import BoundedIndex
 from passagework.indexes.live import LiveIndex
 from passagework.operators.blocks import BlockJoin
 from passagework.operators.encodings import PackedVectors
+from passagework.operators.search import nearest
 from passagework.sources.tables import FolderTable
 from passagework.streaming.asking import answer_arriving_questions
 from passagework.streaming.batches import Schedule
@@ -87,3 +88,7 @@ def test_a_stream_keeps_a_large_batch_of_requests_off_the_driver(spark, tmp_path
     logged = FolderTable(spark, log).read()
     best = logged.selectExpr("request_id", "retrieved_chunks[0].chunk_index")
     assert tuples(best) == [(hit[0], hit[3]) for hit in true_hits(1)]
+
+
+def test_an_exact_search_keeps_a_large_feed_off_the_driver(spark, large_feed):
+    assert tuples(nearest(questions(spark), chunks(spark), 5, 32), *HIT) == true_hits(5)
