@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from passagework.indexes.bounded import BoundedIndex
+from passagework.indexes.cells import CellIndex
 from passagework.indexes.live import LiveIndex
 from passagework.operators.blocks import BlockJoin
 from passagework.operators.encodings import PackedVectors
@@ -92,3 +93,8 @@ def test_a_stream_keeps_a_large_batch_of_requests_off_the_driver(spark, tmp_path
 
 def test_an_exact_search_keeps_a_large_feed_off_the_driver(spark, large_feed):
     assert tuples(nearest(questions(spark), chunks(spark), 5, 32), *HIT) == true_hits(5)
+
+
+def test_an_index_search_keeps_a_large_feed_off_the_driver(spark, folder, large_feed):
+    index = CellIndex.build(chunks(spark), folder, width=32)
+    assert tuples(index.search(questions(spark), 5, index.cell_count), *HIT) == true_hits(5)
