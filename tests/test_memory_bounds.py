@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from passagework.indexes.bounded import BoundedIndex
 from passagework.indexes.cells import CellIndex
 from passagework.indexes.live import LiveIndex
+from passagework.indexes.tuning import tune
 from passagework.operators.blocks import BlockJoin
 from passagework.operators.encodings import PackedVectors
 from passagework.operators.search import nearest
@@ -98,3 +99,9 @@ def test_an_exact_search_keeps_a_large_feed_off_the_driver(spark, large_feed):
 def test_an_index_search_keeps_a_large_feed_off_the_driver(spark, folder, large_feed):
     index = CellIndex.build(chunks(spark), folder, width=32)
     assert tuples(index.search(questions(spark), 5, index.cell_count), *HIT) == true_hits(5)
+
+
+def test_a_tuned_search_keeps_a_large_feed_off_the_driver(spark, folder, large_feed):
+    index = CellIndex.build(chunks(spark), folder, width=32, cells=6)
+    tune(index, questions(spark), 5, recall=1)
+    assert tuples(index.search(questions(spark), 5), *HIT) == true_hits(5)
