@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,9 +10,10 @@ from passagework.indexes.bounded import BoundedIndex
 from passagework.indexes.cells import CellIndex
 from passagework.indexes.live import LiveIndex
 from passagework.indexes.tuning import tune
-from passagework.operators.blocks import BlockJoin
-from passagework.operators.encodings import PackedVectors
+from passagework.operators.blocks import Block, BlockJoin
+from passagework.operators.encodings import PackedVectors, Vectors
 from passagework.operators.search import nearest
+from passagework.schemas import LONG, struct
 from passagework.sources.tables import FolderTable
 from passagework.streaming.asking import answer_arriving_questions
 from passagework.streaming.batches import Schedule
@@ -105,3 +107,12 @@ def test_a_tuned_search_keeps_a_large_feed_off_the_driver(spark, folder, large_f
     index = CellIndex.build(chunks(spark), folder, width=32, cells=6)
     tune(index, questions(spark), 5, recall=1)
     assert tuples(index.search(questions(spark), 5), *HIT) == true_hits(5)
+
+
+def test_a_scan_for_few_questions_holds_few_stored_vectors(spark):
+    def size(asked: Block, stored: Block) -> pa.Table:
+        return pa.table({"size": [stored.vectors.nbytes]})
+
+    rows, join = wide_rows(spark), BlockJoin(size, struct(size=LONG), Vectors(768))
+    sizes = [row.size for row in join.run(join.prepare(rows.limit(2)), rows).collect()]
+    assert max(sizes) < 9 << 20 and sum(sizes) == 4000 * 768 * 8
