@@ -18,7 +18,7 @@ from passagework.frames import materialize
 from passagework.functions.text import lower_ascii
 from passagework.llm.collocations import BREAKS, UNKNOWN_LANGUAGE
 from passagework.llm.corpus import column, save, spare_name, with_fields
-from passagework.session import ship_package
+from passagework.session import limit_batch_bytes, ship_package
 
 # About 100,000 phrases.
 SLICE_BYTES = 6 << 20
@@ -46,6 +46,7 @@ def join_collocations(
     replaces an input column of its name, and all others pass through.
     """
     ship_package(docs.sparkSession)
+    limit_batch_bytes(docs.sparkSession)
     listed = save(phrases.select("lang", "phrase", "rank").dropna())
     slices, name = -(-listed.bytes // SLICE_BYTES), spare_name(docs, "places")
     text = F.make_valid_utf8(column(text_column))

@@ -18,7 +18,7 @@ from passagework.frames import Measured
 from passagework.llm.arrays import lists_of, offsets_of, runs
 from passagework.llm.corpus import MAX_TASKS, group_count, save
 from passagework.llm.texts import Texts, binary_of, row_slices
-from passagework.session import ship_package
+from passagework.session import limit_batch_bytes, ship_package
 
 # The text whose windows are combined before the shuffle, and the text of one range after it.
 RUN_BYTES = 2 << 20
@@ -42,6 +42,7 @@ def count_phrases(texts: DataFrame, breaks: bytes, max_words: int, min_count: in
     run of those (Berberich and Bedathur, 2013). Rare phrases are thus never shuffled on their own.
     """
     ship_package(texts.sparkSession)
+    limit_batch_bytes(texts.sparkSession)
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
