@@ -72,7 +72,9 @@ class Lookup:
         salted = with_salt(table, "_salt") if salt is None else table.withColumn("_salt", salt)
         dealt = heavy.with_parts(salted).withColumn("_part", one_part)
         copied = heavy.with_parts(self.rows).withColumn("_part", every_part)
-        return dealt.join(copied, [*self.key, "_part"], how).drop("_salt", "_part", "_parts")
+        # The rows measured large. Spark's estimate ignores the lengths of arrays and texts.
+        joined = dealt.join(copied.hint("merge"), [*self.key, "_part"], how)
+        return joined.drop("_salt", "_part", "_parts")
 
 
 @dataclass(frozen=True)

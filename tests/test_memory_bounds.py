@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from passagework import joins
 from passagework.indexes.bounded import BoundedIndex
 from passagework.indexes.cells import CellIndex
 from passagework.indexes.live import LiveIndex
@@ -116,3 +117,10 @@ def test_a_scan_for_few_questions_holds_few_stored_vectors(spark):
     rows, join = wide_rows(spark), BlockJoin(size, struct(size=LONG), Vectors(768))
     sizes = [row.size for row in join.run(join.prepare(rows.limit(2)), rows).collect()]
     assert max(sizes) < 9 << 20 and sum(sizes) == 4000 * 768 * 8
+
+
+def test_rows_that_measured_large_are_not_broadcast_on_an_estimate(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    joined = joins.Lookup.of(questions(spark), ["id"]).join(spark.range(40))
+    assert sorted(row.id for row in joined.collect()) == [*range(30)]
+    assert "SortMergeJoin [id" in plan_of(joined)
