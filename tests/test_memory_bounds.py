@@ -124,3 +124,9 @@ def test_rows_that_measured_large_are_not_broadcast_on_an_estimate(spark, monkey
     joined = joins.Lookup.of(questions(spark), ["id"]).join(spark.range(40))
     assert sorted(row.id for row in joined.collect()) == [*range(30)]
     assert "SortMergeJoin [id" in plan_of(joined)
+
+
+def test_a_search_within_reports_keeps_a_large_feed_off_the_driver(spark, large_feed):
+    asked = questions(spark).withColumn("source", F.expr("string(id % 3)"))
+    hits = nearest(asked, chunks(spark), 5, 32, within="source")
+    assert tuples(hits, *HIT) == true_hits(5, own_source=True)
