@@ -4,7 +4,7 @@ Null or wordless text gets a null ``embedding``. Spark repeats model calls with
 materialise a result that is used twice.
 """
 
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,9 @@ from passagework.operators.numbering import number_rows
 from passagework.schemas import DOUBLE, INT, LONG, VECTOR, struct
 from passagework.session import ship_package
 
+# Vectors can be far larger than their texts, so they leave a task in pieces of this many values.
+PIECE_VALUES = 1 << 19
+
 _DTYPES = {"float": np.float32, "double": np.float64}
 _OUTCOME = "struct<embedding: array<{}>, error: string, attempts: int, waited_seconds: int>"
 _SENT = struct(
@@ -138,12 +141,17 @@ def embed_with_schedule(
     def send_all(batches):
         for batch in batches:
             starts = range(0, len(batch), policy.batch_size)
-            yield pa.concat_batches([send(batch.slice(at, policy.batch_size)) for at in starts])
+            for piece in batched(starts, _calls_per_piece(embedder, policy)):
+                yield pa.concat_batches([send(batch.slice(at, policy.batch_size)) for at in piece])
 
     ship_package(rows.sparkSession)
     return policy.assign_callers(rows).mapInArrow(send_all, struct(others, _SENT).toNullable())
 
 
+def _calls_per_piece(embedder: Embedder, policy: CallPolicy) -> int:
+    return max(1, PIECE_VALUES // (embedder.width * policy.batch_size))
+
+
 def _have_words(texts: list[str | None]) -> np.ndarray:
     return np.array([bool(text) and not text.isspace() for text in texts], bool)
 

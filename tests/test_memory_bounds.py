@@ -1,6 +1,7 @@
 """What the driver and a Python worker hold at once does not grow with the tables."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,10 @@ from passagework.indexes.bounded import BoundedIndex
 from passagework.indexes.cells import CellIndex
 from passagework.indexes.live import LiveIndex
 from passagework.indexes.tuning import tune
+from passagework.models.embedders import HashingEmbedder
+from passagework.models.pacing import AdaptivePolicy
 from passagework.operators.blocks import Block, BlockJoin
+from passagework.operators.embedding import embed_with_schedule
 from passagework.operators.encodings import PackedVectors, Vectors
 from passagework.operators.search import nearest
 from passagework.schemas import LONG, struct
@@ -130,3 +134,15 @@ def test_a_search_within_reports_keeps_a_large_feed_off_the_driver(spark, large_
     asked = questions(spark).withColumn("source", F.expr("string(id % 3)"))
     hits = nearest(asked, chunks(spark), 5, 32, within="source")
     assert tuples(hits, *HIT) == true_hits(5, own_source=True)
+
+
+def test_paced_vectors_leave_a_task_in_small_pieces(spark, monkeypatch):
+    rows = spark.sql("SELECT 0L id, 'word' text")
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda _, function, schema: function)
+    task = SimpleNamespace(partitionId=lambda: 0)
+    monkeypatch.setattr("pyspark.TaskContext.get", lambda: task)
+    policy = AdaptivePolicy(sleep=lambda seconds: None)
+    in_task = embed_with_schedule(rows, "text", HashingEmbedder(768), policy)
+    pieces = list(in_task([pa.record_batch({"id": range(3000), "text": ["word"] * 3000})]))
+    assert max(piece.nbytes for piece in pieces) < 5 << 20
+    assert pa.concat_batches(pieces)["id"].to_pylist() == [*range(3000)]
