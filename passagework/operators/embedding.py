@@ -4,6 +4,7 @@ Null or wordless text gets a null ``embedding``. Spark repeats model calls with
 materialise a result that is used twice.
 """
 
+from collections.abc import Iterator
 from itertools import batched, pairwise
 
 import numpy as np
@@ -47,9 +48,16 @@ def try_embed(
         calls = [wanted[start : start + size] for start in range(0, len(wanted), size)]
         return _call_model(values, calls, embedder, policy, precision)
 
+    def embed_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        step = policy.batch_size * _calls_per_piece(embedder, policy)
+        for texts in batches:
+            cuts = np.flatnonzero(_have_words(texts.to_pylist()))[step::step]
+            for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+                yield embed_batch(texts[start:end])
+
     ship_package(rows.sparkSession)
     # Calling it nondeterministic stops the optimiser from copying the model into later filters.
-    outcome = F.arrow_udf(embed_batch, _OUTCOME.format(precision)).asNondeterministic()
+    outcome = F.arrow_udf(embed_pieces, _OUTCOME.format(precision)).asNondeterministic()
     return (
         policy.assign_callers(rows)
         .withColumn("_outcome", outcome(text))

@@ -12,10 +12,11 @@ from passagework.indexes.bounded import BoundedIndex
 from passagework.indexes.cells import CellIndex
 from passagework.indexes.live import LiveIndex
 from passagework.indexes.tuning import tune
+from passagework.models.calls import CallPolicy
 from passagework.models.embedders import HashingEmbedder
 from passagework.models.pacing import AdaptivePolicy
 from passagework.operators.blocks import Block, BlockJoin
-from passagework.operators.embedding import embed_with_schedule
+from passagework.operators.embedding import embed_with_schedule, try_embed
 from passagework.operators.encodings import PackedVectors, Vectors
 from passagework.operators.search import nearest
 from passagework.schemas import LONG, struct
@@ -146,3 +147,19 @@ def test_paced_vectors_leave_a_task_in_small_pieces(spark, monkeypatch):
     pieces = list(in_task([pa.record_batch({"id": range(3000), "text": ["word"] * 3000})]))
     assert max(piece.nbytes for piece in pieces) < 5 << 20
     assert pa.concat_batches(pieces)["id"].to_pylist() == [*range(3000)]
+
+
+def test_vectors_leave_a_task_in_small_pieces_of_full_calls(spark, monkeypatch):
+    functions, calls, arrow_udf = [], [], F.arrow_udf
+
+    class Counting(HashingEmbedder):
+        def __call__(self, texts):
+            calls.append(len(texts))
+            return super().__call__(texts)
+
+    monkeypatch.setattr(F, "arrow_udf", lambda f, kind: functions.append(f) or arrow_udf(f, kind))
+    try_embed(spark.sql("SELECT 'word' text"), "text", Counting(768), CallPolicy(batch_size=50))
+    pieces = list(functions[0](iter([pa.array(["word", None, " "] * 2000)])))
+    assert max(piece.nbytes for piece in pieces) < 3 << 20 and calls == [50] * 40
+    embedded = pa.concat_arrays(pieces).field("embedding").is_valid()
+    assert embedded.to_pylist() == [True, False, False] * 2000
