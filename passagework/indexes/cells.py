@@ -18,7 +18,7 @@ from passagework.joins import KeyedBatch
 from passagework.operators.blocks import DEFAULT_LIMITS, Limits
 from passagework.operators.centres import Centres, collect_slices
 from passagework.operators.clustering import SAMPLE_PER_CLUSTER, Clusters, fit_clusters
-from passagework.operators.encodings import PackedVectors
+from passagework.operators.encodings import PackedVectors, Vectors
 from passagework.operators.search import nearest
 from passagework.operators.seeding import sample_directions
 from passagework.schemas import CHUNK_KEY, DOUBLE, INT, LONG, STORE_WIDTH, VECTOR, struct
@@ -68,15 +68,18 @@ class CellIndex:
         if store.count() <= (2 * SAMPLE_PER_CLUSTER) ** 2:
             # So few rows are their own sample, which is read often enough to be worth a copy.
             copy = measure(packed)
-            packed, count = copy.rows, copy.count
+            rows, count, given = copy.rows, copy.count, None
         else:
-            count = packed.count()
-        clusters = fit_clusters(packed, count, cells or math.ceil(math.sqrt(count)), width)
+            # Packing them ahead of each pass would take a second Python worker for every core.
+            rows, given = store, Vectors(width)
+            count = store.where(is_usable("embedding", width)).count()
+        cells = cells or math.ceil(math.sqrt(count))
+        clusters = fit_clusters(rows, count, cells, width, given=given)
         schema = packed.schema.jsonValue()
         properties = {"width": width, "cells": clusters.directions.count, "schema": schema}
         with VersionedFolder(spark, folder).replacing(**properties) as segment:
             write_cells(spark, clusters, segment)
-            write_by_cell(clusters.label(packed), f"{segment}/rows")
+            write_by_cell(clusters.label(rows, given), f"{segment}/rows")
         return cls(spark, folder)
 
     @property

@@ -19,7 +19,8 @@ from passagework import linalg
 from passagework.frames import materialize
 from passagework.functions.vectors import sum_vectors
 from passagework.operators.centre_tree import MAX_CENTRES, CentreTree
-from passagework.operators.encodings import PackedVectors
+from passagework.operators.encodings import PackedVectors, Vectors
+from passagework.schemas import DOUBLE, INT
 from passagework.session import ship_package
 
 SLICE_BYTES = 256 << 20
@@ -77,9 +78,20 @@ class Centres:
         indexes = spark.range(len(slices), numPartitions=max(1, len(slices)))
         return indexes.mapInArrow(unfold, "cluster int, centre array<double>")
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the ``cluster`` of highest cosine, the lowest of equals, and that ``similarity``."""
-        return self.assign_counting(rows).drop("products")
+    def assign(self, rows: DataFrame, given: Vectors | None = None) -> DataFrame:
+        """Add the ``cluster`` of highest cosine, the lowest of equals, and that ``similarity``.
+
+        Of rows that are ``given`` in another encoding, the usable ones are packed in the same step.
+        """
+        packed = PackedVectors(self.width)
+        if given is None or self._is_large:
+            rows = packed.pack(rows, given) if given else rows
+            return self.assign_counting(rows).drop("products")
+
+        def place(matrix: np.ndarray) -> list[np.ndarray]:
+            return self._nearest(linalg.unit_rows(matrix))
+
+        return packed.pack(rows, given, place, cluster=INT, similarity=DOUBLE)
 
     def assign_counting(self, rows: DataFrame) -> DataFrame:
         """``assign``, with the number of dot ``products`` that each row took."""
@@ -98,20 +110,21 @@ class Centres:
         """Set ``similarity`` to the cosine of each row to the centre of its given ``cluster``."""
         return self.fold(rows, _compared)
 
-    def summarize(self, rows: DataFrame, marked: Column | None = None) -> DataFrame:
+    def summarize(
+        self, rows: DataFrame, marked: Column | None = None, given: Vectors | None = None
+    ) -> DataFrame:
         """``cluster_sums`` of the rows as ``assign`` places them."""
         if marked is not None or self._is_large:
-            return cluster_sums(self.assign(rows), self.width, marked)
-        width, slices = self.width, self.slices
+            return cluster_sums(self.assign(rows, given), self.width, marked)
+        encoding = given or PackedVectors(self.width)
 
         def place(batches):
             for batch in filter(len, batches):
-                units = unit_vectors(batch["embedding"], width)
-                best = [np.full(len(units), value) for value in _UNPLACED.values()]
-                for shared in slices:
-                    best = _closer(units, shared.value, *best)
-                yield units, *best[:2], np.zeros(len(units))
+                units = linalg.unit_rows(encoding.usable(pa.table(batch))[1])
+                if len(units):
+                    yield units, *self._nearest(units), np.zeros(len(units))
 
+        rows = rows.where(encoding.fits())
         return _added_up(rows.mapInArrow(lambda batches: _running_sums(place(batches)), _SUMS))
 
     def fold(self, rows: DataFrame, step: Callable[[DataFrame, Broadcast], DataFrame]) -> DataFrame:
@@ -120,6 +133,13 @@ class Centres:
             rows = step(materialize(rows) if index and self._is_large else rows, shared)
         return rows
 
+    def _nearest(self, units: np.ndarray) -> list[np.ndarray]:
+        """Within a task, each row's cluster and its similarity."""
+        best = [np.full(len(units), value) for value in _UNPLACED.values()]
+        for shared in self.slices:
+            best = _closer(units, shared.value, *best)
+        return [best[0].astype(np.int32), best[1]]
+
     @property
     def _is_large(self) -> bool:
         return self.count > slice_size(self.width)

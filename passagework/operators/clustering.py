@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from passagework import linalg
 from passagework.operators.centres import Centres, collect_slices
+from passagework.operators.encodings import Vectors
 from passagework.operators.seeding import sample_directions, seed_centres
 
 SAMPLE_PER_CLUSTER = 128
@@ -42,9 +43,9 @@ class Clusters:
     def mean_cosine(self) -> float:
         return self.cosines.sum() / self.members.sum()
 
-    def label(self, rows: DataFrame) -> DataFrame:
+    def label(self, rows: DataFrame, given: Vectors | None = None) -> DataFrame:
         """Add each clustered row's ``cluster``, and its ``similarity`` to the centre."""
-        placed = self.centres.assign(rows)
+        placed = self.centres.assign(rows, given)
         if self.members.all():
             return placed
         numbers = F.from_json(F.lit(str(self._numbers.tolist())), "array<int>")
@@ -76,28 +77,35 @@ def fit_clusters(
     width: int,
     min_gain: float = MIN_GAIN,
     max_moved: float | None = None,
+    given: Vectors | None = None,
 ) -> Clusters:
     """Refine at most ``cluster_count`` centres over all ``packed`` rows until they are settled.
 
     Settled means that one more step, which has been tried, raises the mean cosine by less than
-    ``min_gain`` and, if ``max_moved`` is given, moves at most that share of the rows.
+    ``min_gain`` and, if ``max_moved`` is given, moves at most that share of the rows. Rows that
+    are not packed yet are read as they are, in the ``given`` encoding.
     """
     if row_count == 0:
         return Clusters(Centres(width), np.empty(0, np.int64), np.empty(0), Centres(width))
     vectors, size = packed.select("embedding"), SAMPLE_PER_CLUSTER * cluster_count
-    sample = sample_directions(vectors, row_count, size, width)
+    sample = sample_directions(vectors, row_count, size, width, given)
     centres = seed_centres(sample, cluster_count, width)
     if row_count > 2 * size:
         centres = _settled(sample.rows.select("embedding"), centres, min_gain).directions
-    return _settled(vectors, centres, min_gain, max_moved)
+    return _settled(vectors, centres, min_gain, max_moved, given)
 
 
 def _settled(
-    vectors: DataFrame, centres: Centres, min_gain: float, max_moved: float | None = None
+    vectors: DataFrame,
+    centres: Centres,
+    min_gain: float,
+    max_moved: float | None = None,
+    given: Vectors | None = None,
 ) -> Clusters:
-    current = _step(vectors, centres)
+    current = _step(vectors, centres, given=given)
     for _ in range(_MAX_PASSES):
-        following = _step(vectors, current.directions, None if max_moved is None else current)
+        previous = None if max_moved is None else current
+        following = _step(vectors, current.directions, previous, given)
         gain = following.mean_cosine - current.mean_cosine
         if gain < min_gain and following.moved <= (max_moved or 0) * current.members.sum():
             return current
@@ -105,12 +113,17 @@ def _settled(
     raise RuntimeError(f"the centres did not settle in {_MAX_PASSES} passes")
 
 
-def _step(vectors: DataFrame, centres: Centres, previous: Clusters | None = None) -> Clusters:
+def _step(
+    vectors: DataFrame,
+    centres: Centres,
+    previous: Clusters | None = None,
+    given: Vectors | None = None,
+) -> Clusters:
     """One pass: the clusters of ``centres``, and how many rows ``previous`` put elsewhere."""
     if previous is None:
-        sums = centres.summarize(vectors)
+        sums = centres.summarize(vectors, given=given)
     else:
-        labelled = previous.label(vectors).select("embedding", F.col("cluster").alias("before"))
+        labelled = previous.label(vectors, given).selectExpr("embedding", "cluster AS before")
         sums = centres.summarize(labelled, marked=F.col("cluster") != F.col("before"))
     members, cosines = np.zeros(centres.count, np.int64), np.zeros(centres.count)
     directions, moved = Centres(centres.width), 0

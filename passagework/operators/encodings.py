@@ -1,6 +1,6 @@
 """The forms in which an ``embedding`` column reaches NumPy."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import batched
 
@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from passagework import linalg
 from passagework.models.calls import IN_PROCESS
@@ -74,21 +75,38 @@ class PackedVectors(Vectors):
     many times are packed first.
     """
 
-    def pack(self, rows: DataFrame, given: Vectors | None = None) -> DataFrame:
-        """The rows with a usable ``embedding``, which is converted from the ``given`` encoding."""
+    def pack(
+        self,
+        rows: DataFrame,
+        given: Vectors | None = None,
+        derive: Callable[[np.ndarray], list[np.ndarray]] | None = None,
+        **fields: DataType,
+    ) -> DataFrame:
+        """The rows with a usable ``embedding``, which is converted from the ``given`` encoding.
+
+        ``derive`` computes further ``fields`` from a matrix of the vectors. As a step of its own,
+        that would take a second Python worker for every core.
+        """
         given = given or Vectors(self.width)
 
         def convert(batches):
             for batch in batches:
                 others, matrix = given.usable(pa.table(batch))
-                columns = [*others.columns, pa.array(self.to_bytes(matrix), pa.binary())]
-                yield from pa.table(columns, [*others.column_names, "embedding"]).to_batches()
+                if len(matrix):
+                    packed = self.attached(others, matrix)
+                    columns = [*packed.columns, *(derive(matrix) if derive else [])]
+                    yield from pa.table(columns, [*packed.column_names, *fields]).to_batches()
 
         ship_package(rows.sparkSession)
         limit_batch_bytes(rows.sparkSession)
-        schema = struct(rows.drop("embedding").schema, embedding=BYTES).toNullable()
+        schema = struct(rows.drop("embedding").schema, embedding=BYTES, **fields).toNullable()
         return rows.where(given.fits()).mapInArrow(convert, schema)
 
+    def attached(self, rows: pa.Table, matrix: np.ndarray) -> pa.Table:
+        """Within a task, ``rows`` with the lines of ``matrix`` as their packed ``embedding``."""
+        columns = [*rows.columns, pa.array(self.to_bytes(matrix), pa.binary())]
+        return pa.table(columns, [*rows.column_names, "embedding"])
+
     def to_bytes(self, matrix: np.ndarray) -> Iterable[bytes]:
         with np.errstate(over="ignore"):
             single = matrix.astype("<f4")

@@ -5,6 +5,7 @@ and a task of its own that fits them to its rows. No step compares all rows with
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from passagework import linalg
 from passagework.frames import Measured, literal_array, measure
 from passagework.operators.centres import Centres, collect_slices, unit_vectors
+from passagework.operators.encodings import PackedVectors, Vectors
+from passagework.session import limit_batch_bytes, ship_package
 
 # The most bytes of vectors to which one task fits centres.
 TASK_BYTES = 192 << 20
@@ -22,23 +25,32 @@ TASK_BYTES = 192 << 20
 _ROWS_PER_BRANCH = 64
 
 
-def sample_directions(vectors: DataFrame, row_count: int, size: int, width: int) -> Measured:
+def sample_directions(
+    vectors: DataFrame, row_count: int, size: int, width: int, given: Vectors | None = None
+) -> Measured:
     """About ``size`` of the packed ``vectors`` that differ in direction, or all that do.
 
     A row's ``draw`` is a hash of its direction, so copies and multiples of a vector enter once,
-    and the sample does not depend on how the rows are partitioned.
+    and the sample does not depend on how the rows are partitioned. Of vectors that are ``given``
+    in another encoding, only those that are drawn get packed.
     """
-
-    def draws(packed: pa.Array) -> pa.Array:
-        directions = unit_vectors(packed, width).round(9) + 0.0
-        return pa.array([xxhash.xxh3_64_intdigest(row) / 2**64 for row in directions])
-
-    # Calling it nondeterministic stops the optimiser from copying the function into the filter.
-    draw = F.arrow_udf(draws, "double").asNondeterministic()
-    drawn, share = vectors.withColumn("draw", draw("embedding")), size / max(1, row_count)
+    packed = PackedVectors(width)
+    encoding = given or packed
+
+    def drawn(share: float, batches):
+        for batch in batches:
+            _, matrix = encoding.usable(pa.table(batch))
+            directions = linalg.unit_rows(matrix).round(9) + 0.0
+            draws = np.array([xxhash.xxh3_64_intdigest(row) / 2**64 for row in directions])
+            kept = draws <= share
+            yield from packed.attached(pa.table({"draw": draws[kept]}), matrix[kept]).to_batches()
+
+    ship_package(vectors.sparkSession)
+    limit_batch_bytes(vectors.sparkSession)
+    fitting, share = vectors.select("embedding").where(encoding.fits()), size / max(1, row_count)
     while True:
-        chosen = drawn.where(F.col("draw") <= share).groupBy("draw")
-        sample = measure(chosen.agg(F.min("embedding").alias("embedding")))
+        chosen = fitting.mapInArrow(partial(drawn, share), "draw double, embedding binary")
+        sample = measure(chosen.groupBy("draw").agg(F.min("embedding").alias("embedding")))
         if share >= 1 or 2 * sample.count >= size:
             return sample
         share *= min(16, size / max(1, sample.count))
