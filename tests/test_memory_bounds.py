@@ -163,3 +163,9 @@ def test_vectors_leave_a_task_in_small_pieces_of_full_calls(spark, monkeypatch):
     assert max(piece.nbytes for piece in pieces) < 3 << 20 and calls == [50] * 40
     embedded = pa.concat_arrays(pieces).field("embedding").is_valid()
     assert embedded.to_pylist() == [True, False, False] * 2000
+
+
+def test_the_texts_found_for_a_large_feed_stay_off_the_driver(spark, large_feed):
+    hits = nearest(questions(spark), chunks(spark), 5, 32).select(*HIT)
+    assert tuples(hits) == true_hits(5)
+    assert "SortMergeJoin [_row" in plan_of(hits) and "BroadcastHashJoin [_row" not in plan_of(hits)
