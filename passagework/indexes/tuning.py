@@ -71,8 +71,9 @@ def _curve(probed: DataFrame, truth: DataFrame, sizes: Measured) -> DataFrame:
     so_far = Window.partitionBy("id").orderBy("place")
     found = F.sum("hits").over(so_far) / F.max("all").over(so_far)
     scanned = F.sum("rows").over(so_far) / (sizes.facts["total"] or 1)
+    # No list is empty. To check that for a plain explode, Spark would probe in a second worker.
     return (
-        probed.select("id", F.posexplode("cell").alias("place", "cell"))
+        probed.select("id", F.posexplode_outer("cell").alias("place", "cell"))
         .join(sizes.for_join(), "cell", "left")
         .join(truth, ["id", "cell"], "left")
         .select("place", found.alias("found"), scanned.alias("scanned"))
