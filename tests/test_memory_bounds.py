@@ -169,3 +169,10 @@ def test_the_texts_found_for_a_large_feed_stay_off_the_driver(spark, large_feed)
     hits = nearest(questions(spark), chunks(spark), 5, 32).select(*HIT)
     assert tuples(hits) == true_hits(5)
     assert "SortMergeJoin [_row" in plan_of(hits) and "BroadcastHashJoin [_row" not in plan_of(hits)
+
+
+def test_the_texts_found_within_reports_stay_off_the_driver(spark, large_feed):
+    asked = questions(spark).withColumn("source", F.expr("string(id % 3)"))
+    hits = nearest(asked, chunks(spark), 5, 32, within="source").select(*HIT)
+    assert tuples(hits) == true_hits(5, own_source=True)
+    assert "SortMergeJoin [_row" in plan_of(hits) and "BroadcastHashJoin [_row" not in plan_of(hits)
