@@ -159,16 +159,18 @@ class BlockJoin:
         questions = materialize(_question_blocks(asked.rows, count, packed))
 
         def meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Block, Block]]:
-            held = None
+            held = {}
             for rows, turn, some in (pair for batch in batches for pair in zip(*batch.columns)):
-                if turn.as_py() != held:
-                    held, asking = turn.as_py(), Block(*packed.usable(_from_bytes(some)))
-                    askers = self._askers(asking)
+                if some.is_valid:
+                    asking = Block(*packed.usable(_from_bytes(some)))
+                    held[turn.as_py()] = asking, self._askers(asking)
                 block = Block(*encoding.usable(_from_bytes(rows)))
-                yield from self._meetings(asking, askers, block)
+                yield from self._meetings(*held[turn.as_py()], block)
 
         # Without the hint, Spark takes the few rows of either side for small and broadcasts them.
         pairs = blocks.crossJoin(questions.hint("shuffle_replicate_nl"))
+        # A task reads one saved partition in order, and needs its questions only at the start.
+        pairs = pairs.select("stored", "_turn", F.expr("if(is_first, asked, null) AS asked"))
         return pairs.mapInArrow(lambda batches: self._results(meetings(batches)), self.schema)
 
     def _tile_by_group(self, asked: Measured, store: DataFrame) -> DataFrame:
@@ -265,11 +267,11 @@ def _stored_blocks(store: DataFrame, size: int, given: Vectors) -> DataFrame:
         tables = map(pa.table, batches)
         if not is_packed:
             tables = starmap(packed.attached, map(given.usable, tables))
-        for run in _in_runs(tables, size):
-            yield pa.record_batch({"stored": _to_bytes(run)})
+        for number, run in enumerate(_in_runs(tables, size)):
+            yield pa.record_batch({"stored": _to_bytes(run), "is_first": [number == 0]})
 
     fitting = store if is_packed else store.where(given.fits())
-    return fitting.mapInArrow(blocks, "stored binary")
+    return fitting.mapInArrow(blocks, "stored binary, is_first boolean")
 
 
 def _in_runs(tables: Iterator[pa.Table], size: int) -> Iterator[pa.Table]:
