@@ -5,7 +5,10 @@ and a task of its own that fits them to its rows. No step compares all rows with
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby, starmap
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -88,16 +91,26 @@ def _shares(sizes: np.ndarray, count: int, capacity: int) -> list[dict]:
 
 
 def _fit_groups(rows: DataFrame, total: int, width: int) -> Centres:
-    """The rows with the same ``first`` yield ``count`` centres, which are numbered from there."""
+    """The rows with the same ``first`` yield ``count`` centres, which are numbered from there.
 
-    def fit(group: pa.Table) -> pa.Table:
-        units = unit_vectors(group.sort_by("draw")["embedding"], width)
-        first, count = (group[name][0].as_py() for name in ("first", "count"))
+    Spark sorts the rows and sends them in batches, so a task holds its group once, as unit vectors.
+    """
+
+    def lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+        for first, count, packed in (batch.columns for batch in batches):
+            yield from zip(first.to_pylist(), count.to_pylist(), unit_vectors(packed, width))
+
+    def fit(key: tuple[int, int], group: Iterator[tuple]) -> pa.RecordBatch:
+        (first, count), units = key, np.fromiter(map(itemgetter(2), group), (float, (width,)))
         centres = linalg.refined_directions(units, linalg.spread_rows(units, count), steps=10)
         numbers = first + np.arange(len(centres))
-        return pa.table({"number": numbers, "centre": linalg.to_lists(centres)})
+        return pa.record_batch({"number": numbers, "centre": linalg.to_lists(centres)})
 
-    fitted = rows.groupBy("first").applyInArrow(fit, "number long, centre array<double>")
+    ordered = rows.repartition("first").sortWithinPartitions("first", "draw")
+    fitted = ordered.select("first", "count", "embedding").mapInArrow(
+        lambda batches: starmap(fit, groupby(lines(batches), itemgetter(0, 1))),
+        "number long, centre array<double>",
+    )
     centres = Centres(width)
     for part in collect_slices(fitted, "number", total, width):
         centres = centres.extended(rows.sparkSession, linalg.to_matrix(part["centre"], width))
